@@ -46,11 +46,11 @@ def catalog_ensure(spark: SparkSession, source_dir: str, store_dir: str | None =
     mapping = RecordMapping(
         DECLARATIONS,
         key={"kind": "kind", "name": "name"},
-        values={"declaration": first(F.struct("entry_id", "definition", "run"))},
+        values={"declaration": first("declaration")},
         order=F.struct("run", ~F.col("installed"), "entry_id"),
         source="catalog_entries",
     )
-    store.merge("catalog", mapping.apply(declared))
+    store.merge("catalog", mapping.apply(declared.withColumn("declaration", F.struct("entry_id", "definition", "run"))))
     stored = store.read(DECLARATIONS).selectExpr(
         "kind",
         "name",

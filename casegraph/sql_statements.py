@@ -1,26 +1,73 @@
 """The ``.sql`` files that state, in DuckDB's dialect, what each job must return.
 
-Each file is one query over the source tables and is named for what it computes. A file can build on
-others, which it names in a first line like ``-- uses: feed_rows, short_dates``. The tests run these
-statements and compare the jobs' results with them; the jobs themselves never use them.
+The tests run these statements and compare the jobs' results with them; the jobs never use them. Each
+file is one query, named for what it computes, and may call the macros of ``functions/cell_macros.sql``.
+Comment lines at its top compose it with others:
+
+``-- uses: a, b``
+    makes the statements ``a`` and ``b`` available as tables. Besides the files there are ``raw_<feed>``,
+    the data rows of a feed, and ``clean_<feed or table>``, its text trimmed with null for blank.
+``-- then: member_facts``
+    passes the file's rows, as the table ``members``, to that statement.
 """
 
 import re
 from pathlib import Path
 
+from pyspark.sql.types import StringType
+
+from casegraph.sources.feeds import FEED_COLUMNS, HEADERS
+from casegraph.sources.schemas import TABLES
+
+_MACROS_FILE = Path(__file__).parent / "functions" / "cell_macros.sql"
+
+
+def macros() -> str:
+    """The ``CREATE MACRO`` statements to run before any of the others."""
+    return _MACROS_FILE.read_text(encoding="utf-8")
+
 
 def statements(*further_folders: Path) -> dict[str, str]:
-    """Every file as one self-contained statement, with those that it uses as common table expressions."""
-    folders = (Path(__file__).parent, *further_folders)
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
+    """Every file as a single statement, with what it builds on as common table expressions."""
+    paths = [path for folder in (Path(__file__).parent, *further_folders) for path in folder.rglob("*.sql")]
+    files = {path.stem: path.read_text(encoding="utf-8") for path in paths if path != _MACROS_FILE}
+    texts = _source_views() | files
+
+    def named_by(directive: str, name: str) -> list[str]:
+        return [used for line in re.findall(rf"^-- {directive}: (.*)", texts[name], re.M) for used in line.split(", ")]
 
     def needed(name: str) -> list[str]:
-        uses = re.match(r"-- uses: (.*)", texts[name])
-        direct = uses[1].split(", ") if uses else []
-        return list(dict.fromkeys(other for used in direct for other in (*needed(used), used)))
+        return list(dict.fromkeys(other for used in named_by("uses", name) for other in (*needed(used), used)))
+
+    def body(name: str) -> str:
+        text = texts[name]
+        for following in named_by("then", name):
+            text = f"WITH members AS (\n{text}\n)\nSELECT * FROM (\n{texts[following]}\n)"
+        return text
 
     def statement(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in (*needed(name), name))
-        return f"WITH {parts}\nSELECT * FROM {name}"
+        tables = ",\n".join(f"{part} AS (\n{body(part)}\n)" for part in (*needed(name), name))
+        return f"WITH {tables}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in files}
+
+
+def _source_views() -> dict[str, str]:
+    def literal(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    def cleaned(table: str, columns: list[str]) -> str:
+        replaced = ", ".join(f'cleaned("{name}") AS "{name}"' for name in columns)
+        return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
-    return {name: statement(name) for name in texts}
+    headers = ", ".join(
+        f"('{feed}', {literal(HEADERS[feed])}, [{', '.join(map(literal, names))}])" for feed, names in FEED_COLUMNS.items()
+    )
+    views = {"feed_headers": f"SELECT * FROM (VALUES {headers}) AS listed (feed, header_line, names)"}
+    for table, schema in TABLES.items():
+        views[f"clean_{table}"] = cleaned(table, [field.name for field in schema if field.dataType == StringType()])
+    for feed, names in FEED_COLUMNS.items():
+        cells = ", ".join(f'cells[{position}] AS "{name}"' for position, name in enumerate(names, start=1))
+        views[f"raw_{feed}"] = f"-- uses: data_rows\nSELECT record_id, file_name, {cells} FROM data_rows WHERE feed = '{feed}'"
+        views[f"clean_{feed}"] = f"-- uses: raw_{feed}\n" + cleaned(f"raw_{feed}", names)
+    return views
