@@ -27,6 +27,13 @@ class Folder:
         listed = self._files.listStatus(self._path(self.path(name)))
         return sorted(status.getPath().getName() for status in listed)
 
+    def size_if_few_files(self, name: str, most: int) -> int | None:
+        """The bytes of a file, or of a flat folder with at most so many entries; otherwise ``None``."""
+        listed = self._files.listStatus(self._path(self.path(name)))
+        if len(listed) > most or any(status.isDirectory() for status in listed):
+            return None
+        return sum(status.getLen() for status in listed)
+
     def qualified(self) -> str:
         """The location with its scheme, as Spark reports it in file paths."""
         return self._files.makeQualified(self._path(self.location)).toString()

@@ -22,8 +22,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """A SQL string constant that needs no escaping, whatever the text holds."""
-    return f"string(X'{text.encode().hex()}')"
+    """A SQL string constant. Text that would need escaping, which depends on settings, is given as bytes."""
+    return f"'{text}'" if set(text).isdisjoint("'\\$") else f"string(X'{text.encode().hex()}')"
 
 
 def trim_sql(expression: str) -> str:

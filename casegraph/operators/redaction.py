@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.functions.text import column
-from casegraph.session import setting
+from casegraph.session import UsageError, setting
 
 _SHA256_BLOCK_BYTES = 64
 
@@ -17,7 +17,7 @@ def redaction_secret(spark: SparkSession) -> str:
     """The configured secret. There is no default: tokens under a known secret can be guessed back."""
     secret = setting(spark, "redaction.secret")
     if not secret:
-        raise ValueError("set spark.casegraph.redaction.secret or CASEGRAPH_REDACTION_SECRET")
+        raise UsageError("set spark.casegraph.redaction.secret or CASEGRAPH_REDACTION_SECRET")
     return secret
 
 

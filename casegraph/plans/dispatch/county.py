@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casegraph.operators.graph import GraphMapping, map_graph
 from casegraph.operators.graph_views import set_summary
 from casegraph.plans.dispatch import mappings
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread
 from casegraph.store import Store
 
 # A unit's id holds its times, so an edited assignment would leave an outdated unit behind if merged.
@@ -14,7 +14,7 @@ REPLACED_SETS = ("units", "unit_in")
 
 def load_dispatch(store: Store, source_dir: str, *selected: GraphMapping) -> DataFrame:
     """Run mappings over every row version of their tables as one load; return the sets that they fill."""
-    graph = map_graph(*((mapping, read_table(store.spark, source_dir, mapping.source)) for mapping in selected))
+    graph = map_graph(*((mapping, read_spread(store.spark, source_dir, mapping.source)) for mapping in selected))
     store.merge("dispatch", graph, replacing=REPLACED_SETS)
     return store.graph(*graph.sets)
 

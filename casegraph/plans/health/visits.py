@@ -6,7 +6,7 @@ from casegraph.functions.dates import iso_date
 from casegraph.functions.identifiers import prefixed_id
 from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.sources.schemas import TABLES, span
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread
 from casegraph.store import Store
 
 
@@ -38,5 +38,5 @@ def visit_mapping() -> GraphMapping:
 def health_visits_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load health visits as patients, admission records and medical assessments."""
     store, mapping = Store(spark, store_dir), visit_mapping()
-    store.replace("health_visits", mapping.apply(read_table(spark, source_dir, "health_visits")))
+    store.replace("health_visits", mapping.apply(read_spread(spark, source_dir, "health_visits")))
     return store.graph(*mapping.sets)

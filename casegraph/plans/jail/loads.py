@@ -5,21 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.operators.graph_views import edges_of
+from casegraph.operators.graph_views import edges_of, loose_ends
 from casegraph.operators.joins import count_reachable
 from casegraph.plans.jail.mappings import booking_mapping, charge_mapping
 from casegraph.plans.jail.photos import load_photos
 from casegraph.plans.steps import run_steps
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread
 from casegraph.store import Load, Snapshot, Store
 
 
 def load_bookings(load: Load, source_dir: str) -> None:
-    load.replace(booking_mapping().apply(read_table(load.spark, source_dir, "jail_bookings")))
+    load.replace(booking_mapping().apply(read_spread(load.spark, source_dir, "jail_bookings")))
 
 
 def load_charges(load: Load, source_dir: str) -> None:
-    load.merge(charge_mapping().apply(read_table(load.spark, source_dir, "jail_charges")))
+    load.merge(charge_mapping().apply(read_spread(load.spark, source_dir, "jail_charges")))
 
 
 LOADS = {"bookings": load_bookings, "charges": load_charges, "photos": load_photos}
@@ -62,3 +62,17 @@ def jail_charges_graph(spark: SparkSession, source_dir: str, store_dir: str | No
     with store.load("charges") as load:
         load_charges(load, source_dir)
     return store.graph(*load.sets)
+
+
+def jail_graph_integrity(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, loads: Sequence[str] = ("charges", "bookings")
+) -> DataFrame:
+    """Run the chosen loads, then list edge ends that are no stored entity of a type that the edge allows.
+
+    A load never makes such an edge itself. They arise as in the default order here: a new version of the
+    bookings lacks some that the charges stored before it point to.
+    """
+    store = Store(spark, store_dir)
+    run_steps(store, source_dir, LOADS, loads)
+    stored = store.snapshot()
+    return loose_ends(stored.graph(), stored.catalog)

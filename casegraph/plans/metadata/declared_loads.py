@@ -6,26 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casegraph.catalog.entries import read_modules
 from casegraph.catalog.mappings import resolve_mappings
-from casegraph.operators.graph import FACT_SCHEMA, GraphMapping, map_graph
+from casegraph.catalog.model import PropertyType, normal_name
+from casegraph.operators.graph import FACT_SCHEMA, Entity, GraphMapping, map_graph
+from casegraph.operators.graph_views import entity_table
+from casegraph.sources.csv_files import read_delivered_csv
 from casegraph.sources.feeds import HEADERS, read_feed
 from casegraph.sources.literals import literal_table
-from casegraph.sources.tables import read_table
+from casegraph.sources.schemas import TABLES
+from casegraph.sources.tables import read_spread
 from casegraph.store import Store
 
 DECLARED_MODULES = ("jail_bookings", "jail_charges", "police_arrests", "health_visits")
 
 
+def _module_rows(spark: SparkSession, source_dir: str, module: str) -> DataFrame:
+    """The known table or feed of a module's name, or else any CSV files in a folder of that name."""
+    if module in TABLES:
+        return read_spread(spark, source_dir, module)
+    if module in HEADERS:
+        return read_feed(spark, source_dir, module)
+    return read_delivered_csv(spark, f"{source_dir}/{module}")
+
+
 def catalog_driven_load(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, modules: Sequence[str] = DECLARED_MODULES
 ) -> DataFrame:
-    """Run each module's declared mappings over the table or feed of its name, with keys from the catalogue.
+    """Run each module's declared mappings over the source of its name, with keys from the catalogue.
 
     Mappings that do not resolve are skipped before any data is read; the store's note
     ``skipped_mappings`` says why.
     """
     inputs, skipped = [], {}
     for module, catalog in read_modules(spark, source_dir, *modules).items():
-        rows = (read_feed if module in HEADERS else read_table)(spark, source_dir, module)
+        rows = _module_rows(spark, source_dir, module)
         members, skipped[module] = resolve_mappings(catalog, rows.columns)
         if members:
             inputs.append((GraphMapping(module, members, catalog), rows))
@@ -36,3 +49,22 @@ def catalog_driven_load(
         if inputs:
             load.replace(map_graph(*inputs))
     return store.graph(*load.sets) if inputs else literal_table(spark, [], FACT_SCHEMA)
+
+
+def typed_entity_table(
+    spark: SparkSession, source_dir: str, module: str = "health_visits", set_name: str = "HealthVisitsAdmission"
+) -> DataFrame:
+    """One declared entity set as a wide table: a row per entity, and a typed array per mapped property.
+
+    Columns are named by the properties' qualified names, with ``_`` for the dot. Values that do not fit the
+    declared datatype are left out; ``catalog_conform`` reports them.
+    """
+    catalog, rows = read_modules(spark, source_dir, module)[module], _module_rows(spark, source_dir, module)
+    members = resolve_mappings(catalog, rows.columns).members
+    entities = [member for member in members if isinstance(member, Entity) and member.set_name == normal_name(set_name)]
+    if not entities:
+        return literal_table(spark, [], "id string")
+    fqns = dict.fromkeys(fqn for entity in entities for fqn in entity.property_names)
+    datatypes = {fqn: catalog.properties.get(fqn, PropertyType()).datatype for fqn in fqns}
+    table = entity_table(GraphMapping(module, entities).apply(rows).rows, normal_name(set_name), datatypes)
+    return table.toDF(*(name.replace(".", "_") for name in table.columns))

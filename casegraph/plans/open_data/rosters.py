@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casegraph.functions.dates import iso_date, month_name_date, short_us_date
+from casegraph.functions.identifiers import surrogate_guid
 from casegraph.functions.names import split_at_first_comma, split_at_last_comma, split_surname_first
-from casegraph.operators.records import RecordMapping, every, last, row_count
+from casegraph.operators.records import RecordMapping, every, last, row_count, unique_rows
 from casegraph.plans.steps import replace_from_feed
+from casegraph.sources.feeds import read_feed
 from casegraph.store import Store
 
 
@@ -40,6 +42,25 @@ def city_jail_load(spark: SparkSession, source_dir: str, store_dir: str | None =
     return replace_from_feed(Store(spark, store_dir), source_dir, mapping)
 
 
+def city_jail_rows_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load every row of the city jail roster under a surrogate id, its dates as text.
+
+    Unlike :func:`city_jail_load` this keeps incomplete rows, such as those of people still in custody.
+    """
+    name = split_at_first_comma("Name")
+    values = {
+        "first_name": name.given,
+        "last_name": name.surname,
+        "born": "Date of Birth",
+        "booked": "Date Booked",
+        "released": "Date Released",
+    }
+    key = {"guid": surrogate_guid("city_jail_rows", "file_name", "record_id")}
+    store, records = Store(spark, store_dir), read_feed(spark, source_dir, "city_jail")
+    store.replace("city_jail_rows", unique_rows(records, "city_jail_rows", key, values))
+    return store.read("city_jail_rows")
+
+
 def county_roster_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fold the county's jail roster, which has a row per charge, into one multi-valued record per person."""
     name = split_surname_first("Name")

@@ -12,7 +12,7 @@ from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import skew_join
 from casegraph.operators.records import RecordMapping, every, least
 from casegraph.sources.schemas import TABLES, span
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread, read_table
 from casegraph.store import Store
 
 # The departments' systems keep standard time all year.
@@ -56,7 +56,7 @@ def _read_exports(spark: SparkSession, source_dir: str, export_date: date | None
 def police_arrests_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load all departments' arrests with one mapping. Only the departments present get new versions."""
     store, mapping = Store(spark, store_dir), arrest_mapping()
-    store.replace("police_arrests", mapping.apply(read_table(spark, source_dir, "police_arrests")))
+    store.replace("police_arrests", mapping.apply(read_spread(spark, source_dir, "police_arrests")))
     return store.graph(*mapping.sets)
 
 

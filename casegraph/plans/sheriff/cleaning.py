@@ -84,6 +84,17 @@ def cad_export_clean(spark: SparkSession, source_dir: str, store_dir: str | None
     return _clean_job(Store(spark, store_dir), source_dir, "cad", "record_id", "piece_no")
 
 
+def cad_related_expand(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Export the calls with one row per related person, leaving every other cell exactly as delivered."""
+    records = read_feed(spark, source_dir, "cad")
+    exploded = explode_list(_renamed(accepted(records), "cad"), "related_xref", position="piece_no")
+    expanded = trim_cells(exploded, ["related_xref"])
+    with Store(spark, store_dir).load("cad") as load:
+        load.quarantine(records)
+        load.export_csv("cad_expanded", expanded.select(*CLEAN_COLUMNS["cad"]).toDF(*FEED_COLUMNS["cad"]))
+    return expanded.select("record_id", "piece_no", *CLEAN_COLUMNS["cad"])
+
+
 def custody_export_clean(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Clean the custody report: drop repeated header rows, repair the header and squeeze spaces."""
     return _clean_job(Store(spark, store_dir), source_dir, "custody", "record_id")

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from casegraph.operators.records import RecordMapping
-from casegraph.session import submit
+from casegraph.session import UsageError, submit
 from casegraph.sources.feeds import read_feed
 from casegraph.store import Load, Store
 
@@ -24,7 +24,7 @@ def run_steps(store: Store, source_dir: str, steps: Mapping[str, Step], chosen:
     """Run the chosen steps side by side, each as a load of its own, and commit them in the order chosen."""
     unknown = [name for name in chosen if name not in steps]
     if unknown:
-        raise ValueError(f"unknown load {', '.join(unknown)}; usage: loads={','.join(steps)} or any of them")
+        raise UsageError(f"unknown load {', '.join(unknown)}; usage: loads={','.join(steps)} or any of them")
     with store.loads(chosen) as loads, ThreadPoolExecutor(len(steps)) as pool:
         for running in [submit(pool, store.spark, steps[name], load, source_dir) for name, load in loads.items()]:
             running.result()

@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+class UsageError(ValueError):
+    """A job was called with an unknown choice, or without a setting that it needs."""
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
     builder = SparkSession.builder.appName("casegraph").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from casegraph.functions.text import quoted
-from casegraph.session import setting
+from casegraph.session import UsageError, setting
 
 DEFAULT_READERS = 8
 
@@ -32,7 +32,7 @@ class Database:
         """Connect by the settings ``database.url``, ``.user``, ``.password`` and ``.readers``."""
         url = url or setting(spark, "database.url")
         if not url:
-            raise ValueError("set spark.casegraph.database.url or CASEGRAPH_DATABASE_URL")
+            raise UsageError("set spark.casegraph.database.url or CASEGRAPH_DATABASE_URL")
         readers = int(setting(spark, "database.readers") or DEFAULT_READERS)
         return cls(spark, url, setting(spark, "database.user"), setting(spark, "database.password"), readers)
 
