@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
-from casegraph.functions.text import quoted
 from casegraph.session import UsageError, setting
 
 DEFAULT_READERS = 8
@@ -50,11 +49,9 @@ class Database:
                 reader = reader.options(
                     partitionColumn=first.name, lowerBound=low, upperBound=high, numPartitions=self.readers
                 )
-        typed = (f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
-        return reader.load().selectExpr(*typed)
+        return reader.option("customSchema", schema.toDDL()).load().toDF(*schema.names)
 
     def _reader(self, query: str) -> DataFrameReader:
         login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
-        return self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=f"({query}) selected", fetchsize=10_000, preferTimestampNTZ=True, **login
-        )
+        reader = self.spark.read.format("jdbc")
+        return reader.options(url=self.url, dbtable=f"({query}) selected", fetchsize=10_000, **login)

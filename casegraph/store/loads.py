@@ -22,7 +22,7 @@ from casegraph.operators.rejects import REJECT, rejected
 from casegraph.operators.set_rows import SetRows
 from casegraph.session import submit
 from casegraph.sources.csv_files import write_csv
-from casegraph.store.manifest import Manifest, StoredSet
+from casegraph.store.manifest import Layout, Manifest, Version
 from casegraph.store.snapshot import SCOPE_MARK, Snapshot, quarantine_set
 
 MAX_PARTS = 24
@@ -31,7 +31,6 @@ _CONCURRENT_WRITES = 4
 _COMMIT_ATTEMPTS = 10
 _PARTITION = "set"
 _QUARANTINE_FOLDER = "quarantine~"
-_QUARANTINE_RULE = MergeRule((REJECT,))
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,7 @@ class _Part:
     """What one write holds for one set. ``path`` is ``None`` if no row went there."""
 
     set_name: str
-    schema: StructType
-    rule: MergeRule | None
+    layout: Layout
     path: str | None
     new_version: bool
 
@@ -133,14 +131,14 @@ class Load:
         """Wait for the writes and enter them in a manifest."""
         started = set()
         for part in self.finished_parts():
-            stored = manifest.sets.setdefault(part.set_name, StoredSet(part.schema, part.rule))
-            if not stored.fits(part.schema, part.rule):
-                raise ValueError(f"set {part.set_name!r} is stored with other columns or another merge rule")
-            if not stored.versions or part.new_version and part.set_name not in started:
-                stored.versions.append([])
+            versions = manifest.sets.setdefault(part.set_name, [])
+            if not versions or (part.new_version and part.set_name not in started):
+                versions.append(Version(part.layout))
                 started.add(part.set_name)
+            if not versions[-1].layout.fits(part.layout):
+                raise ValueError(f"set {part.set_name!r} is stored with other columns or another merge rule")
             if part.path:
-                stored.versions[-1].append(part.path)
+                versions[-1].parts.append(part.path)
         manifest.catalog = manifest.catalog.ensure(self._catalog)
         manifest.exports.update(self._exports)
         manifest.notes.update(self._notes)
@@ -168,12 +166,12 @@ class Load:
 
         parts = []
         if rejects := written.pop(_QUARANTINE_FOLDER, None):
-            schema = StructType([frame.schema[REJECT]])
-            parts.append(_Part(quarantine_set(self.name), schema, _QUARANTINE_RULE, rejects, False))
+            layout = Layout(StructType([frame.schema[REJECT]]), MergeRule((REJECT,)))
+            parts.append(_Part(quarantine_set(self.name), layout, rejects, new_version=False))
         scopes = {""} | {"".join(folder.partition(SCOPE_MARK)[1:]) for folder in written}
         paths = {name + scope: written.get(_folder_name(name) + scope) for name in rows.sets for scope in scopes}
-        schema = StructType([column for column in rows.frame.schema if column.name != REJECT])
-        return parts + [_Part(name, schema, rows.rule, path, is_new_version(name)) for name, path in paths.items()]
+        layout = Layout(StructType([column for column in rows.frame.schema if column.name != REJECT]), rows.rule)
+        return parts + [_Part(name, layout, path, is_new_version(name)) for name, path in paths.items()]
 
 
 class Store:
@@ -210,7 +208,7 @@ class Store:
             touched = {part.set_name for part in load.finished_parts()}
         manifest = self._commit(load.apply_to)
         for set_name in sorted(touched):
-            if len(manifest.sets[set_name].versions[-1]) > self.max_parts:
+            if len(manifest.sets[set_name][-1].parts) > self.max_parts:
                 self.compact(set_name)
 
     @contextmanager
@@ -233,16 +231,16 @@ class Store:
     def compact(self, name: str) -> None:
         """Fold the parts of a set's current version into one, so that reading it needs no shuffle."""
         snapshot = self.snapshot()
-        version, folded = snapshot.versions(name), len(snapshot.parts(name))
-        if folded < 2:
+        number, folded = snapshot.versions(name), snapshot.version(name).parts
+        if len(folded) < 2:
             return
         path = f"data/{_folder_name(name)}-{uuid.uuid4().hex}"
         snapshot.states(name).write.parquet(self.folder.path(path))
 
         def swap_parts(manifest: Manifest) -> None:
-            parts = manifest.sets[name].versions[version - 1]
-            if parts[:folded] == snapshot.parts(name):
-                parts[:folded] = [path]
+            parts = manifest.sets[name][number - 1].parts
+            if parts[: len(folded)] == folded:
+                parts[: len(folded)] = [path]
 
         self._commit(swap_parts)
 

@@ -11,27 +11,35 @@ from casegraph.folders import Folder
 from casegraph.operators.merge import MergeRule, Policy
 
 
-@dataclass
-class StoredSet:
-    """A set's layout and, for each version, the folders (*parts*) that were merged into it."""
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a set's files, and how rows of the same key merge."""
 
     schema: StructType
     rule: MergeRule | None
-    versions: list[list[str]] = field(default_factory=list)
 
-    def fits(self, schema: StructType, rule: MergeRule | None) -> bool:
-        return self.rule == rule and self.schema.simpleString() == schema.simpleString()
+    def fits(self, other: "Layout") -> bool:
+        return self.rule == other.rule and self.schema.simpleString() == other.schema.simpleString()
 
-    def to_json(self) -> dict[str, Any]:
+    def to_json(self) -> str:
         rule = self.rule and {"key": self.rule.key, "policies": self.rule.policies}
-        return {"schema": self.schema.jsonValue(), "rule": rule, "versions": self.versions}
+        return json.dumps({"schema": self.schema.jsonValue(), "rule": rule})
 
     @classmethod
-    def from_json(cls, data: dict[str, Any]) -> "StoredSet":
+    def from_json(cls, text: str) -> "Layout":
+        data = json.loads(text)
         rule = data["rule"] and MergeRule(
             tuple(data["rule"]["key"]), {name: Policy(policy) for name, policy in data["rule"]["policies"].items()}
         )
-        return cls(StructType.fromJson(data["schema"]), rule, data["versions"])
+        return cls(StructType.fromJson(data["schema"]), rule)
+
+
+@dataclass
+class Version:
+    """One version of a set: the folders (*parts*), relative to the store, that were merged into it."""
+
+    layout: Layout
+    parts: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -39,7 +47,7 @@ class Manifest:
     """The state of a store after ``number`` commits."""
 
     number: int = 0
-    sets: dict[str, StoredSet] = field(default_factory=dict)
+    sets: dict[str, list[Version]] = field(default_factory=dict)
     catalog: Catalog = field(default_factory=Catalog)
     exports: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -51,13 +59,23 @@ class Manifest:
         if number == 0:
             return cls()
         data = json.loads(folder.read_text(_file_name(number)))
-        sets = {name: StoredSet.from_json(stored) for name, stored in data["sets"].items()}
+        layouts = [Layout.from_json(text) for text in data["layouts"]]
+        sets = {
+            name: [Version(layouts[version["layout"]], version["parts"]) for version in versions]
+            for name, versions in data["sets"].items()
+        }
         return cls(number, sets, Catalog.from_json(data["catalog"]), data["exports"], data["notes"])
 
     def publish_next(self, folder: Folder) -> bool:
         """Commit this state on top of ``number``. False if another writer got there first."""
+        layouts: dict[str, int] = {}
+
+        def entry(version: Version) -> dict[str, Any]:
+            return {"layout": layouts.setdefault(version.layout.to_json(), len(layouts)), "parts": version.parts}
+
         data = {
-            "sets": {name: stored.to_json() for name, stored in self.sets.items()},
+            "sets": {name: [entry(version) for version in versions] for name, versions in self.sets.items()},
+            "layouts": list(layouts),
             "catalog": self.catalog.to_json(),
             "exports": self.exports,
             "notes": self.notes,

@@ -10,7 +10,7 @@ from casegraph.catalog.model import Catalog
 from casegraph.folders import Folder
 from casegraph.operators.graph import FACT_RULE, FACT_SCHEMA
 from casegraph.operators.rejects import REJECT, REJECT_TYPE
-from casegraph.store.manifest import Manifest, StoredSet
+from casegraph.store.manifest import Manifest, Version
 
 SCOPE_MARK = "@"
 
@@ -51,24 +51,32 @@ class Snapshot:
 
     def versions(self, name: str) -> int:
         """How many versions a set has. They are numbered from 1, and the last is the current one."""
-        return len(self._stored(name).versions)
+        return len(self._manifest.sets.get(name, ()))
+
+    def version(self, name: str, number: int | None = None) -> Version:
+        """A version of a set, by default the current one."""
+        if name not in self:
+            raise KeyError(f"{self._folder.location} has no set {name!r}; it has {self.sets}")
+        if number is not None and not 1 <= number <= self.versions(name):
+            raise KeyError(f"{name} has versions 1 to {self.versions(name)}, not {number}")
+        return self._manifest.sets[name][-1 if number is None else number - 1]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a set, by default in its current version."""
-        rule, states = self._stored(name).rule, self.states(name, version)
+        rule, states = self.version(name, version).layout.rule, self.states(name, version)
         return rule.finish(states) if rule else states
 
     def states(self, name: str, version: int | None = None) -> DataFrame:
         """A set with one merge state per key. A version with a single part is read without a shuffle."""
-        stored, parts = self._stored(name), self.parts(name, version)
-        rows = self._scan(stored.schema, parts)
-        return stored.rule.combine(rows) if stored.rule and len(parts) > 1 else rows
+        stored = self.version(name, version)
+        rule, rows = stored.layout.rule, self._scan(stored.layout.schema, stored.parts)
+        return rule.combine(rows) if rule and len(stored.parts) > 1 else rows
 
     def read_unmerged(self, name: str) -> DataFrame:
         """Each load's records of a set, without the shuffle that merges them: a key may occur once per part."""
-        stored = self._stored(name)
-        rows = self._scan(stored.schema, self.parts(name))
-        return stored.rule.finish(rows) if stored.rule else rows
+        stored = self.version(name)
+        rule, rows = stored.layout.rule, self._scan(stored.layout.schema, stored.parts)
+        return rule.finish(rows) if rule else rows
 
     def graph(self, *names: str) -> DataFrame:
         """The current facts of the named entity and edge sets that exist, or else of all of them.
@@ -76,10 +84,10 @@ class Snapshot:
         A name without a scope stands for that set in every scope.
         """
         current = defaultdict(list)
-        for name, stored in self._manifest.sets.items():
+        for name, versions in self._manifest.sets.items():
             unscoped = name.partition(SCOPE_MARK)[0]
-            if stored.rule == FACT_RULE and (not names or name in names or unscoped in names):
-                current[unscoped] += stored.versions[-1]
+            if versions[-1].layout.rule == FACT_RULE and (not names or name in names or unscoped in names):
+                current[unscoped] += versions[-1].parts
         settled = [parts[0] for parts in current.values() if len(parts) == 1]
         overlapping = [part for parts in current.values() if len(parts) > 1 for part in parts]
         facts = self._scan(FACT_SCHEMA, settled)
@@ -95,18 +103,6 @@ class Snapshot:
         """The folder of the newest complete export of this name."""
         return self._folder.path(self._manifest.exports[name])
 
-    def parts(self, name: str, version: int | None = None) -> list[str]:
-        """The folders, relative to the store, that make up a version of a set."""
-        versions = self._stored(name).versions
-        if version is not None and not 1 <= version <= len(versions):
-            raise KeyError(f"{name} has versions 1 to {len(versions)}, not {version}")
-        return versions[-1 if version is None else version - 1]
-
-    def _stored(self, name: str) -> StoredSet:
-        if name not in self:
-            raise KeyError(f"{self._folder.location} has no set {name!r}; it has {self.sets}")
-        return self._manifest.sets[name]
-
     def _scan(self, schema: StructType | str, parts: list[str]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], schema).where("false")
