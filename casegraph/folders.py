@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,15 @@ class Folder:
         listed = self._files.listStatus(self._path(self.path(name)))
         return sorted(status.getPath().getName() for status in listed)
 
-    def size_if_few_files(self, name: str, most: int) -> int | None:
-        """The bytes of a file, or of a flat folder with at most so many entries; otherwise ``None``."""
-        listed = self._files.listStatus(self._path(self.path(name)))
-        if len(listed) > most or any(status.isDirectory() for status in listed):
-            return None
-        return sum(status.getLen() for status in listed)
+    def file_sizes(self, name: str) -> Iterator[int]:
+        """The bytes of a file, or of each file below a folder. Lists only as far as it is consumed."""
+        listed = self._files.listStatusIterator(self._path(self.path(name)))
+        while listed.hasNext():
+            status = listed.next()
+            if status.isDirectory():
+                yield from self.file_sizes(f"{name}/{status.getPath().getName()}")
+            else:
+                yield status.getLen()
 
     def qualified(self) -> str:
         """The location with its scheme, as Spark reports it in file paths."""

@@ -56,11 +56,12 @@ def _advance(walks: DataFrame) -> DataFrame:
     ahead = walks.select(F.col("id").alias("next"), F.struct("at", "depth", "status").alias("ahead"))
     moving = walks.where("status IS NULL")
     for _ in range(_JUMPS_PER_PASS):
-        asking = moving.selectExpr("*", "if(status IS NULL, at, NULL) AS next")
-        moving = skew_join(asking, ahead, "next", "left").selectExpr(
+        # A walk that has just ended looks itself up: a shared dummy key would gather them all in one task.
+        asking = moving.selectExpr("*", "if(status IS NULL, at, id) AS next")
+        moving = skew_join(asking, ahead, "next").selectExpr(
             "id",
-            "ifnull(ahead.at, at) AS at",
-            "depth + ifnull(ahead.depth, 0) AS depth",
+            "if(status IS NULL, ahead.at, at) AS at",
+            "depth + if(status IS NULL, ahead.depth, 0) AS depth",
             "ifnull(status, ahead.status) AS status",
         )
     return walks.where("status IS NOT NULL").union(moving)

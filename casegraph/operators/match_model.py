@@ -13,29 +13,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.functions.codes import decode
+from casegraph.operators.selection import route
 
+# For each comparison, its levels with the SQL conditions that are tried in order.
+Comparisons = Mapping[str, Mapping[str, str]]
 Weights = dict[str, dict[str, float]]
 
+OTHER_LEVEL = "other"
+
 _PENALTY = 0.5
 _NEWTON_STEPS = 50
 
 
-def fit_folds(labelled: DataFrame, levels: Mapping[str, Sequence[str]], folds: int) -> list[Weights]:
-    """A model per fold, trained on the other folds only.
+def comparison_levels(comparisons: Comparisons) -> list[Column]:
+    """A column per comparison with the first level whose condition a pair meets, or else ``other``."""
+    return [
+        route({level: F.expr(condition) for level, condition in levels.items()}, OTHER_LEVEL).alias(name)
+        for name, levels in comparisons.items()
+    ]
+
 
-    ``labelled`` has a column per comparison, ``fold``, and the numbers of ``pairs`` and ``matches``.
-    """
-    patterns = labelled.groupBy("fold", *levels).agg(F.sum("pairs").alias("pairs"), F.sum("matches").alias("matches"))
-    rows = sorted(patterns.collect())
-    features = [(name, level) for name in levels for level in levels[name]]
-    design = np.array([[row[name] == level for name, level in features] for row in rows], float).reshape(-1, len(features))
-    fold, pairs, matches = (np.array([row[name] for row in rows], float) for name in ("fold", "pairs", "matches"))
+def fit_folds(pairs: DataFrame, comparisons: Comparisons, is_match: Column, fold: Column, folds: int) -> list[Weights]:
+    """A model for each fold of the labelled, compared pairs, trained on the other folds only."""
+    patterns = pairs.groupBy(fold.alias("fold"), *comparisons)
+    rows = sorted(patterns.agg(F.count("*").alias("trials"), F.count_if(is_match).alias("matches")).collect())
+    features = [(name, level) for name, levels in comparisons.items() for level in (*levels, OTHER_LEVEL)]
+    design = np.array([row[name] == level for row in rows for name, level in features], float).reshape(-1, len(features))
+    folded, trials, matches = (np.array([row[name] for row in rows], float) for name in ("fold", "trials", "matches"))
 
     def fit(used: np.ndarray) -> Weights:
-        solution = iter(_logistic_regression(design[used], pairs[used], matches[used]))
-        return {name: {level: round(float(next(solution)), 6) for level in levels[name]} for name in levels}
+        model: Weights = {name: {} for name in comparisons}
+        for (name, level), weight in zip(features, _logistic_regression(design[used], trials[used], matches[used])):
+            model[name][level] = float(weight)
+        return model
 
-    return [fit(fold != held_out) for held_out in range(folds)]
+    return [fit(folded != held_out) for held_out in range(folds)]
 
 
 def _logistic_regression(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:

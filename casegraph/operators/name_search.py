@@ -10,6 +10,7 @@ advance, and a search never scans everyone who has a common name.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casegraph.folders import materialize
 from casegraph.functions.phonetics import metaphone, without_accents
 from casegraph.functions.text import non_empty
 from casegraph.operators.cleaning import computed_once
@@ -25,9 +26,9 @@ def _word_pairs(words: str) -> str:
     return f"if(size({words}) > 1, {pairs}, array())"
 
 
-def name_keys(names: DataFrame, name: str) -> DataFrame:
-    """Each row once per key of its name, with ``kind`` (a position in ``MATCH_KINDS``) and ``key``."""
-    spelled = F.regexp_extract_all(F.replace(without_accents(name), F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
+def name_keys(names: DataFrame) -> DataFrame:
+    """Each row once per key of its ``name``, with ``kind`` (a position in ``MATCH_KINDS``) and ``key``."""
+    spelled = F.regexp_extract_all(F.replace(without_accents("name"), F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
     sounds = F.transform("_words", lambda word: F.ifnull(non_empty(metaphone(word)), word))
     worded = computed_once(computed_once(names, _words=spelled), _sounds=sounds)
     kinds = f"array({_word_pairs('_words')}, {_word_pairs('_sounds')}, _words, _sounds)"
@@ -35,19 +36,21 @@ def name_keys(names: DataFrame, name: str) -> DataFrame:
     return listed.selectExpr(*names.columns, "kind", "explode(array_distinct(keys)) AS key")
 
 
-def index_names(people: DataFrame) -> DataFrame:
-    """The search index of ``person, name, mentions`` rows, where ``mentions`` is the person's total."""
-    keyed = name_keys(people, "name")
-    return keyed.groupBy("kind", "key", "person", "mentions").agg(F.min("name").alias("name"))
+def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> DataFrame:
+    """The ``top`` people for each distinct name in ``queries``: ``query, rank, person, name, match, mentions``.
 
+    ``people`` has ``person, name, mentions``, where ``mentions`` is the person's total. Without ``queries``
+    their own names are searched for.
+    """
+    filed = materialize(name_keys(people))
+    asked = (filed if queries is None else name_keys(queries)).selectExpr("name AS query", "kind", "key").distinct()
 
-def search_names(index: DataFrame, queries: DataFrame, top: int) -> DataFrame:
-    """The ``top`` people for each distinct ``query``: ``query, rank, person, name, match, mentions``."""
+    index = filed.groupBy("kind", "key", "person", "mentions").agg(F.min("name").alias("name"))
     by_mentions = [F.desc("mentions"), "person"]
     place = F.row_number().over(Window.partitionBy("kind", "key").orderBy(*by_mentions))
     leaders = index.withColumn("place", place).where(F.col("place") <= top)
 
-    hits = skew_join(name_keys(queries.select("query").distinct(), "query"), leaders, ["kind", "key"])
+    hits = skew_join(asked, leaders, ["kind", "key"])
     best = hits.groupBy("query", "person", "mentions").agg(F.min(F.struct("kind", "name")).alias("best"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("best.kind", *by_mentions))
     match = F.get(F.lit(MATCH_KINDS), F.col("best.kind"))

@@ -7,7 +7,7 @@ from casegraph.catalog.conformance import conform, conformance_report, personal_
 from casegraph.catalog.entries import read_modules
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.redaction import redaction_secret, tokenize
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread
 from casegraph.store import Store
 
 
@@ -18,7 +18,7 @@ def catalog_conform(
 
     Every row is stored in ``conformed.<table>``; cells that do not fit are null there and quarantined.
     """
-    rows, catalog = read_table(spark, source_dir, table), read_modules(spark, source_dir, table)[table]
+    rows, catalog = read_spread(spark, source_dir, table), read_modules(spark, source_dir, table)[table]
     with Store(spark, store_dir).load(f"conform.{table}") as load:
         load.declare(catalog)
         load.put(f"conformed.{table}", conform(rows, table, catalog))
@@ -34,7 +34,7 @@ def pii_redact(
     lists the exported cells. The secret comes from the setting ``redaction.secret``.
     """
     secret = redaction_secret(spark)
-    rows = read_table(spark, source_dir, table)
+    rows = read_spread(spark, source_dir, table)
     exported = personal_columns(rows, read_modules(spark, source_dir, table)[table])
     hidden = [name for name, personal in exported.items() if personal]
     cells = clean_cells(rows.select(rows.columns[0], *exported))

@@ -10,7 +10,7 @@ from casegraph.operators.joins import lookup, union_all
 from casegraph.operators.rejects import report_alongside, unparsable
 from casegraph.operators.selection import stable_sample
 from casegraph.sources.schemas import OFFICER_ROLES
-from casegraph.sources.tables import read_table
+from casegraph.sources.tables import read_spread, read_table
 from casegraph.store import Store
 
 DATE_COLUMNS = {
@@ -73,7 +73,7 @@ def date_columns_standardize(spark: SparkSession, source_dir: str, store_dir: st
 
     Both tables are stored as ``typed.<table>``; the result has the verdict on each non-blank cell.
     """
-    tables = {table: read_table(spark, source_dir, table) for table in DATE_COLUMNS}
+    tables = {table: read_spread(spark, source_dir, table) for table in DATE_COLUMNS}
     with Store(spark, store_dir).load("jail_dates") as load:
         for table, rows in tables.items():
             load.put(f"typed.{table}", with_typed_dates(rows, table))

@@ -1,7 +1,10 @@
 """Learning from clerks' lookups which jail subject a dispatch party is.
 
-Parties with the same description are compared as one. Candidates are the subjects that agree in two of
-given name, surname and birth, and each candidate is scored by a logistic model of how it compares.
+Subjects are indexed under several match keys, each of which tolerates a different error: a misspelt
+surname, a wrong birth year, no birth date at all. A key proposes the subject that it most likely means,
+and tells how many others it fits as well. A logistic model then weighs each proposal by how it compares
+with the party and by how distinctive the key was. Namesakes are thus counted rather than paired up, and
+the work stays linear however common a name or birth date is.
 """
 
 from collections.abc import Sequence
@@ -16,19 +19,30 @@ from casegraph.functions.names import Name, split_either_order, split_surname_fi
 from casegraph.functions.numbers import truncated_int
 from casegraph.functions.text import clean, piece
 from casegraph.operators.cleaning import computed_once
-from casegraph.operators.joins import skew_join, union_all
-from casegraph.operators.match_model import Weights, fit_folds, match_probability
-from casegraph.operators.similarity import tiled_join
+from casegraph.operators.joins import skew_join
+from casegraph.operators.match_model import Weights, comparison_levels, fit_folds, match_probability
 from casegraph.operators.versions import newest
 from casegraph.plans.linking.signatures import UNIDENTIFIED
-from casegraph.sources.tables import read_table
+from casegraph.session import UsageError
+from casegraph.sources.tables import read_spread, read_table
 from casegraph.store import Store
 
 FOLDS = 5
 MIN_SCORE = 0.5
 MODEL_NOTE = "party_link_model"
 
-_TRAITS = ("sex", "race", "eyes", "hair")
+MATCH_KEYS = (
+    ("given", "surname"),
+    ("given", "surname", "birth_year"),
+    ("given", "surname", "birthday"),
+    ("given", "surname", "born"),
+    ("given", "surname", "born", "height"),
+    ("given", "surname", "height", "eyes", "hair"),
+    ("given", "born"),
+    ("given", "born", "height"),
+    ("surname", "born"),
+    ("sound", "born"),
+)
 
 
 def _spelling(part: str) -> dict[str, str]:
@@ -39,13 +53,12 @@ def _agreement(condition: str) -> dict[str, str]:
     return {"equal": condition, "unknown": f"({condition}) IS NULL"}
 
 
-# The levels of each comparison, as SQL conditions tried in order. A pair that meets none is "other".
 COMPARISONS = {
     "given": _spelling("given"),
-    "surname": _spelling("surname"),
+    "surname": {"placeholder": f"party.surname = '{UNIDENTIFIED}'", **_spelling("surname")},
     "birth": {
         "equal": "party.born = subject.born",
-        "close": "abs(datediff(party.born, subject.born)) <= 31 OR abs(months_between(party.born, subject.born)) = 12",
+        "close": "abs(datediff(party.born, subject.born)) <= 31 OR party.birthday = subject.birthday",
         "same_age": "party.born IS NULL AND abs(party.birth_year - subject.birth_year) <= 1",
         "unknown": "party.birth_year + subject.birth_year IS NULL",
     },
@@ -53,105 +66,100 @@ COMPARISONS = {
     "race": _agreement("party.race = subject.race"),
     "colouring": _agreement("party.eyes = subject.eyes AND party.hair = subject.hair"),
     "build": _agreement("abs(party.height - subject.height) <= 1 AND abs(party.weight - subject.weight) <= 20"),
+    "ambiguity": {"none": "namesakes = 1", "slight": "namesakes <= 3"},
 }
-LEVELS = {name: [*conditions, "other"] for name, conditions in COMPARISONS.items()}
 
 
 def _described(rows: DataFrame, name: Name, born: Column, year_by_age: Column, cells: Sequence[str]) -> DataFrame:
-    """Add a ``description``, null without a usable name. ``cells`` are the traits, then height and weight."""
+    """Add a comparable ``description``. ``cells`` are those of sex, race, eyes, hair, height and weight."""
     *traits, height, weight = cells
+    parsed = rows.withColumns(
+        {"_given": F.upper(name.given), "_surname": F.upper(piece(name.surname, " ", -1)), "_born": born}
+    )
     parts = {
-        "given": F.upper(name.given),
-        "surname": F.upper(piece(name.surname, " ", -1)),
-        "born": born,
-        "birth_year": F.ifnull(F.year(born), year_by_age).cast("bigint"),
-        **{trait: F.upper(clean(cell)) for trait, cell in zip(_TRAITS, traits)},
+        **{part: F.col(f"_{part}") for part in ("given", "surname", "born")},
+        "sound": F.concat(F.soundex("_given"), F.soundex("_surname")),
+        "birthday": F.month("_born") * 100 + F.day("_born"),
+        "birth_year": F.ifnull(F.year("_born"), year_by_age).cast("bigint"),
+        **{trait: F.upper(clean(cell)) for trait, cell in zip(("sex", "race", "eyes", "hair"), traits)},
         "height": height_inches(height),
         "weight": truncated_int(weight).cast("bigint"),
     }
-    described = computed_once(rows, description=F.struct(*(value.alias(part) for part, value in parts.items())))
-    return described.withColumn("description", F.expr(f"if(description.surname != '{UNIDENTIFIED}', description, NULL)"))
+    return computed_once(parsed, description=F.struct(*(value.alias(part) for part, value in parts.items())))
+
+
+def _match_keys() -> Column:
+    """The hashes of those ``MATCH_KEYS`` of which a description has every part."""
+    keys = []
+    for number, parts in enumerate(MATCH_KEYS):
+        fields = [f"description.{part}" for part in parts]
+        complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+        keys.append(f"if({complete}, xxhash64({number}, {', '.join(fields)}), NULL)")
+    return F.expr(f"array_compact(array({', '.join(keys)}))")
+
+
+def party_fold() -> Column:
+    """The fold of a party. It depends on the party's id alone, never on a label."""
+    return F.pmod(F.xxhash64("person_row_id"), FOLDS)
 
 
 def describe_parties(persons: DataFrame) -> DataFrame:
-    """``person_row_id, label, fold, party, party_id`` for the current version of each party."""
+    """``person_row_id, label, description`` for the current version of each party."""
     cells = ["osex", "orace", "eyes", "hair", "height", "weight"]
     rows = newest(persons, "snapshot_at", "mni_no", "oname", "dob", "age", *cells)
     born = F.ifnull(database_date("dob"), short_us_date("dob"))
     year_by_age = F.year(utc_clock("snapshot_at")) - truncated_int("age").cast("bigint")
-    return _described(rows, split_either_order("oname"), born, year_by_age, cells).select(
-        "person_row_id",
-        clean("mni_no").alias("label"),
-        F.pmod(F.xxhash64("person_row_id"), FOLDS).alias("fold"),
-        F.col("description").alias("party"),
-        F.xxhash64(F.to_json("description")).alias("party_id"),
-    )
+    described = _described(rows, split_either_order("oname"), born, year_by_age, cells)
+    return described.select("person_row_id", clean("mni_no").alias("label"), "description")
 
 
-def describe_subjects(bookings: DataFrame) -> DataFrame:
-    """``mni_no, subject, bookings`` for each name and birth date under which a subject was booked."""
+def index_subjects(bookings: DataFrame) -> DataFrame:
+    """Per match ``key``: the ``mni_no`` booked most often under it, that ``subject``, and its ``namesakes``."""
     cells = ["sex", "race", "oeyes", "ohair", "oheight", "oweight"]
-    described = _described(bookings, split_surname_first("jname"), us_date("dob"), F.lit(None), cells)
-    usable = described.withColumn("mni_no", clean("mni_no")).dropna(subset=["mni_no", "description"])
-    by_name = usable.groupBy("mni_no", "description.given", "description.surname", "description.born")
-    latest = by_name.agg(F.max_by("description", "row_id").alias("subject"), F.count("*").alias("bookings"))
-    return latest.select("mni_no", "subject", "bookings")
-
-
-def _blocks(side: str, years: str) -> str:
-    """SQL for the blocks of a description: birth date with either name or both sounds, and name with year."""
-    given, surname, born = (f"{side}.{part}" for part in ("given", "surname", "born"))
-    dated = f"xxhash64(1, {born}, {given}), xxhash64(2, {born}, {surname}), xxhash64(3, {born}, soundex({given}), soundex({surname}))"
-    named = f"transform({years}, year -> xxhash64(4, {given}, {surname}, year))"
-    return f"explode(concat(if({born} IS NULL, array(), array({dated})), {named})) AS block"
-
-
-def compare_candidates(parties: DataFrame, subjects: DataFrame) -> DataFrame:
-    """``party_id, mni_no, bookings`` and the level of each comparison, for every candidate pair."""
-    # Year 0 is where a party without a birth year looks, and -1 where a subject without one is found.
-    sought = "nvl2(party.birth_year, array(party.birth_year - 1, party.birth_year, party.birth_year + 1, -1), array(0L))"
-    asking = parties.where("party IS NOT NULL").select("party_id", "party").distinct()
-    pairs = tiled_join(
-        asking.selectExpr("*", _blocks("party", sought)),
-        subjects.selectExpr("*", _blocks("subject", "array(ifnull(subject.birth_year, -1), 0)")),
-        "block",
+    identified = bookings.withColumn("mni_no", clean("mni_no")).where("mni_no IS NOT NULL")
+    described = _described(identified, split_surname_first("jname"), us_date("dob"), F.lit(None), cells)
+    return (
+        described.withColumn("key", F.explode(_match_keys()))
+        .groupBy("key", "mni_no")
+        .agg(F.count("*").alias("bookings"), F.max_by("description", "row_id").alias("subject"))
+        .groupBy("key")
+        .agg(F.max(F.struct("bookings", "mni_no", "subject")).alias("usual"), F.count("*").alias("namesakes"))
+        .select("key", "usual.*", "namesakes")
     )
-    levels = (
-        "CASE " + " ".join(f"WHEN {test} THEN '{level}'" for level, test in tests.items()) + f" ELSE 'other' END AS {name}"
-        for name, tests in COMPARISONS.items()
-    )
-    return pairs.selectExpr("party_id", "mni_no", "bookings", *levels).distinct()
 
 
-def _labelled_pairs(parties: DataFrame, candidates: DataFrame) -> DataFrame:
-    """How many labelled parties of each fold have each candidate, and for how many it is the right one."""
-    labels = parties.where("label IS NOT NULL").groupBy("party_id", "fold", F.col("label").alias("mni_no")).count()
-    totals = labels.groupBy("party_id", "fold").agg(F.sum("count").alias("pairs"))
-    right = skew_join(candidates, labels.withColumnRenamed("count", "matches"), ["party_id", "mni_no"])
-    return union_all([skew_join(candidates, totals, "party_id"), right]).fillna(0, ["pairs", "matches"])
+def propose_subjects(parties: DataFrame, index: DataFrame) -> DataFrame:
+    """Each party with each subject that its keys propose, compared. A party with none has a null ``mni_no``."""
+    keyed = parties.withColumn("key", F.explode_outer(_match_keys()))
+    proposals = (
+        skew_join(keyed, index, "key", "left")
+        .groupBy("person_row_id", "label", F.col("description").alias("party"), "mni_no", "subject")
+        .agg(F.min("namesakes").alias("namesakes"), F.max("bookings").alias("bookings"))
+    )
+    return proposals.select("person_row_id", "label", "mni_no", "bookings", *comparison_levels(COMPARISONS))
 
 
-def predict_subjects(parties: DataFrame, candidates: DataFrame, models: Sequence[Weights]) -> DataFrame:
-    """Add ``predicted_mni`` and ``score`` to each party, by the model of its fold.
+def train(proposals: DataFrame) -> list[Weights]:
+    """A model for each fold, learned from the labelled parties of the other folds."""
+    labelled = proposals.where("label IS NOT NULL AND mni_no IS NOT NULL")
+    return fit_folds(labelled, COMPARISONS, F.col("label") == F.col("mni_no"), party_fold(), FOLDS)
 
-    Of equally likely subjects, such as two ids of one person, the one booked more often is proposed.
-    """
-    needed = parties.select("party_id", "fold").distinct()
-    scored = computed_once(skew_join(candidates, needed, "party_id"), score=match_probability(models, F.col("fold")))
-    likely = scored.where(F.col("score") > MIN_SCORE).groupBy("party_id", "fold")
-    best = likely.agg(F.max(F.struct("score", "bookings", "mni_no")).alias("best"))
-    return skew_join(parties, best, ["party_id", "fold"], "left").selectExpr(
-        "person_row_id", "best.mni_no AS predicted_mni", "round(best.score, 6) AS score", "label"
-    )
+
+def predict_subjects(proposals: DataFrame, models: Sequence[Weights]) -> DataFrame:
+    """``person_row_id, predicted_mni, score, label``: each party's best proposal, if it is likelier than not."""
+    scored = proposals.withColumn("score", F.round(match_probability(models, party_fold()), 6))
+    likely = F.when(F.isnotnull("mni_no") & (F.col("score") > MIN_SCORE), F.struct("score", "bookings", "mni_no"))
+    best = scored.groupBy("person_row_id", "label").agg(F.max(likely).alias("best"))
+    return best.selectExpr("person_row_id", "best.mni_no AS predicted_mni", "best.score", "label")
 
 
 def link_quality(links: DataFrame, bookings: DataFrame) -> DataFrame:
     """``precision`` and ``recall`` of proposed links on the parties that a clerk has looked up."""
     known = bookings.select(clean("mni_no").alias("label"), F.lit(True).alias("is_booked")).distinct()
     counts = skew_join(links.where("label IS NOT NULL"), known, "label", "left").selectExpr(
-        "count(is_booked) AS findable", "count(predicted_mni) AS proposed", "count_if(predicted_mni = label) AS correct"
+        "count(is_booked) AS findable", "count(predicted_mni) AS linked", "count_if(predicted_mni = label) AS correct"
     )
-    return counts.selectExpr("*", "try_divide(correct, proposed) AS precision", "try_divide(correct, findable) AS recall")
+    return counts.selectExpr("*", "try_divide(correct, linked) AS precision", "try_divide(correct, findable) AS recall")
 
 
 def link_dispatch_jail_learned(
@@ -163,14 +171,17 @@ def link_dispatch_jail_learned(
     the precision and recall in ``report.party_links`` are those on unseen labels. The models are saved with
     the store; with ``retrain`` off, a later load uses them as they are.
     """
-    store, bookings = Store(spark, store_dir), read_table(spark, source_dir, "jail_bookings")
-    parties = materialize(describe_parties(read_table(spark, source_dir, "dispatch_persons")))
-    candidates = materialize(compare_candidates(parties, describe_subjects(bookings)))
-    models = fit_folds(_labelled_pairs(parties, candidates), LEVELS, FOLDS) if retrain else store.snapshot().notes[MODEL_NOTE]
+    store, bookings = Store(spark, store_dir), read_spread(spark, source_dir, "jail_bookings")
+    saved = store.snapshot().notes.get(MODEL_NOTE)
+    if not retrain and not saved:
+        raise UsageError("the store holds no model yet; run with retrain first")
+    parties = describe_parties(read_table(spark, source_dir, "dispatch_persons"))
+    proposals = materialize(propose_subjects(parties, index_subjects(bookings)))
+    models = train(proposals) if retrain else saved
 
     with store.load("party_links") as load:
         load.note(MODEL_NOTE, models)
-        load.put("party_links", predict_subjects(parties, candidates, models))
+        load.put("party_links", predict_subjects(proposals, models))
         links = load.preview().read("party_links")
         load.put("report.party_links", link_quality(links, bookings))
     return links.drop("label")

@@ -9,13 +9,12 @@ from pyspark.sql.types import ArrayType
 from casegraph.catalog.entries import read_modules
 from casegraph.catalog.mappings import resolve_mappings
 from casegraph.catalog.model import Catalog, PropertyType
-from casegraph.folders import materialize
 from casegraph.functions.phonetics import plain_letters
 from casegraph.functions.text import Cell, clean, piece
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Entity
 from casegraph.operators.joins import skew_join, union_all, with_group_size
-from casegraph.operators.name_search import index_names, search_names
+from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import trigram_join
 from casegraph.plans.linking.signatures import SYSTEM_TABLES, source_id
 from casegraph.sources.literals import literal_table
@@ -95,7 +94,6 @@ def sound_alike_search(
 
     Without ``names``, every name on record is searched for, which lists whom each may be confused with.
     """
-    people = materialize(phonetic_people(spark, source_dir))
-    asked = literal_table(spark, [[name] for name in names], "name string") if names else people
-    found = search_names(index_names(people), asked.selectExpr("name AS query"), top)
+    queries = literal_table(spark, [[name] for name in names], "name string") if names else None
+    found = search_names(phonetic_people(spark, source_dir), queries, top)
     return found.select("query", "rank", "person.*", "name", "match", "mentions")

@@ -1,5 +1,8 @@
 """Finding a named table at a source location."""
 
+import math
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,6 @@ from casegraph.sources.schemas import TABLES
 
 _BYTES_PER_BUSY_TASK = 128 << 10
 _BYTES_PER_SPLIT = 4 << 20
-_FEW_FILES = 64
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -39,7 +41,7 @@ def read_spread(spark: SparkSession, source: str, name: str) -> DataFrame:
     rows, cores = read_table(spark, source, name), spark.sparkContext.defaultParallelism
     if str(source).startswith("jdbc:") or not (folder := Folder(spark, source)).exists(f"{name}.parquet"):
         return rows
-    size = folder.size_if_few_files(f"{name}.parquet", _FEW_FILES)
-    if size is None or not 2 * _BYTES_PER_BUSY_TASK <= size < cores * _BYTES_PER_SPLIT / 2:
-        return rows
-    return rows.repartition(min(cores, size // _BYTES_PER_BUSY_TASK))
+    sizes = list(islice(folder.file_sizes(f"{name}.parquet"), cores))
+    splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
+    tasks = min(cores, sum(sizes) // _BYTES_PER_BUSY_TASK)
+    return rows.repartition(tasks) if len(sizes) < cores and 0 < 2 * splits <= tasks else rows

@@ -1,5 +1,6 @@
 """Reading a store as it stood at one commit."""
 
+from bisect import bisect
 from collections import defaultdict
 from typing import Any
 
@@ -9,11 +10,14 @@ from pyspark.sql.types import StructType
 from casegraph.catalog.model import Catalog
 from casegraph.folders import Folder
 from casegraph.operators.graph import FACT_RULE, FACT_SCHEMA
+from casegraph.operators.joins import union_all
 from casegraph.operators.rejects import REJECT, REJECT_TYPE
 from casegraph.store.manifest import Manifest, Version
 
 SCOPE_MARK = "@"
 
+_FILE_SIZE_CLASSES = (128 << 10, 1 << 20)
+
 
 def quarantine_set(load_name: str) -> str:
     return f"quarantine.{load_name}"
@@ -90,8 +94,8 @@ class Snapshot:
                 current[unscoped] += versions[-1].parts
         settled = [parts[0] for parts in current.values() if len(parts) == 1]
         overlapping = [part for parts in current.values() if len(parts) > 1 for part in parts]
-        facts = self._scan(FACT_SCHEMA, settled)
-        return facts.union(self._scan(FACT_SCHEMA, overlapping).distinct()) if overlapping else facts
+        facts = self._scan_facts(settled)
+        return facts.union(self._scan_facts(overlapping).distinct()) if overlapping else facts
 
     def quarantine(self, load_name: str) -> DataFrame:
         """What the runs of a load rejected: ``source, source_row, set_name, field, reason, text``."""
@@ -103,6 +107,17 @@ class Snapshot:
         """The folder of the newest complete export of this name."""
         return self._folder.path(self._manifest.exports[name])
 
+    def _scan_facts(self, parts: list[str]) -> DataFrame:
+        """Scan sets of very different sizes separately.
+
+        Within one scan Spark deals small files to tasks in equal numbers, largest first, which would give
+        all files of the largest set to a single task.
+        """
+        by_size = defaultdict(list)
+        for part in parts:
+            by_size[bisect(_FILE_SIZE_CLASSES, next(filter(None, self._folder.file_sizes(part)), 0))].append(part)
+        return union_all(self._scan(FACT_SCHEMA, alike) for alike in by_size.values() or [[]])
+
     def _scan(self, schema: StructType | str, parts: list[str]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], schema).where("false")

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from casegraph.operators.name_search import index_names, search_names
+from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import LONG_TEXT, edit_distance_join, near_date_join, tiled_join, trigram_join
 from tests.support.tables import rows_of
 
@@ -85,8 +85,8 @@ def test_search_ranks_by_kind_of_match_then_by_mentions(spark):
         (5, "BO SMYTHE", 50),
         (6, "ZOË O'NEIL", 1),
     ]
-    index = index_names(spark.createDataFrame(people, "person int, name string, mentions int"))
-    queries = spark.createDataFrame([("catherine smith",), ("ONEIL, ZOE",), ("123",), (None,)], "query string")
+    known = spark.createDataFrame(people, "person int, name string, mentions int")
+    queries = spark.createDataFrame([("catherine smith",), ("ONEIL, ZOE",), ("123",), (None,)], "name string")
     ranked = [
         ("ONEIL, ZOE", 1, 6, "same_name"),
         ("catherine smith", 1, 1, "same_name"),
@@ -96,5 +96,5 @@ def test_search_ranks_by_kind_of_match_then_by_mentions(spark):
         ("catherine smith", 5, 5, "word_sounds_alike"),
     ]
     for top in (9, 3, 1):
-        found = search_names(index, queries, top)
+        found = search_names(known, queries, top)
         assert rows_of(found, "query", "rank", "person", "match") == [hit for hit in ranked if hit[1] <= top]

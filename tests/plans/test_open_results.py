@@ -5,12 +5,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from casegraph import Store
 from casegraph.plans.health.exports import pii_redact
 from casegraph.plans.jail.tables import trial_sample
-from casegraph.plans.linking.learned import describe_parties, link_dispatch_jail_learned
+from casegraph.plans.linking.learned import link_dispatch_jail_learned, party_fold
 from casegraph.plans.linking.names import link_names_approx, sound_alike_search
 from casegraph.plans.metadata.declared_loads import typed_entity_table
 from casegraph.plans.police.exports import MEMBER_KEYS, composite_entity_ids
@@ -157,8 +156,8 @@ class TestLearnedLinks:
         assert rows_of(store.read("report.party_links"), "precision", "recall") == [(precision, recall)]
 
     def test_labels_do_not_influence_the_predictions_of_their_own_fold(self, learned, spark, source, sample_tables):
-        parties = describe_parties(read_table(spark, sample_tables, "dispatch_persons"))
-        fold = {party for (party,) in parties.where(F.col("fold") == 0).select("person_row_id").collect()}
+        parties = read_table(spark, sample_tables, "dispatch_persons")
+        fold = {party for (party,) in parties.where(party_fold() == 0).select("person_row_id").collect()}
         rows = pq.read_table(f"{sample_tables}/dispatch_persons.parquet").to_pylist()
         source.table("dispatch_persons", [{**row, "mni_no": "wrong"} if row["person_row_id"] in fold else row for row in rows])
         source.table("jail_bookings", pq.read_table(f"{sample_tables}/jail_bookings.parquet").to_pylist())
