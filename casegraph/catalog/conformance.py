@@ -11,6 +11,7 @@ from casegraph.functions.text import clean, column, quoted
 from casegraph.operators.cleaning import text_columns
 from casegraph.operators.joins import union_all
 from casegraph.operators.rejects import REJECT, report_alongside, unparsable
+from casegraph.operators.selection import route
 from casegraph.sources.literals import literal_table
 
 
@@ -23,7 +24,9 @@ class MappedProperty(NamedTuple):
 def mapped_properties(rows: DataFrame, catalog: Catalog) -> list[MappedProperty]:
     """The declared properties that the catalogue's mappings fill from text columns of the rows."""
     pairs = catalog.mapped_columns(text_columns(rows))
-    return [MappedProperty(name, fqn, catalog.properties[fqn].datatype) for name, fqn in pairs if fqn in catalog.properties]
+    return [
+        MappedProperty(name, fqn, catalog.properties[fqn].datatype) for name, fqn in pairs if fqn in catalog.properties
+    ]
 
 
 def personal_columns(rows: DataFrame, catalog: Catalog) -> dict[str, bool]:
@@ -50,6 +53,20 @@ def conform(rows: DataFrame, source: str, catalog: Catalog) -> DataFrame:
 def conformance_report(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Per mapped property, how many cells are blank, valid and rejected, and its distinct typed values."""
     mapped = mapped_properties(rows, catalog)
+    listed = [(position, *held) for position, held in enumerate(mapped)]
+    names = literal_table(rows.sparkSession, listed, "position int, source_column string, fqn string, datatype string")
+    by_property = union_all([names, _counted_values(rows, mapped)]).groupBy("position")
+    report = by_property.agg(
+        *(F.max(name).alias(name) for name in MappedProperty._fields),
+        *(F.expr(f"sum(if(state = '{state}', cells, 0)) AS {state}") for state in ("blank", "valid", "rejected")),
+        F.expr("count_if(state = 'valid') AS distinct_values"),
+        F.expr("min(row_id) FILTER (WHERE state = 'rejected') AS first_rejected"),
+    )
+    return report.drop("position")
+
+
+def _counted_values(rows: DataFrame, mapped: list[MappedProperty]) -> DataFrame:
+    """A row per property and distinct typed value, plus one each for its blank and its rejected cells."""
     cells = F.array(*(clean(held.source_column) for held in mapped)).cast("array<string>")
     texts = (
         rows.select(column(rows.columns[0]).alias("row_id"), F.posexplode(cells).alias("position", "text"))
@@ -58,24 +75,14 @@ def conformance_report(rows: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
     # Each distinct text is cast once. One column per datatype lets values be compared in their own type.
-    datatypes = list(dict.fromkeys(held.datatype for held in mapped))
-    positions = [[at for at, held in enumerate(mapped) if held.datatype == datatype] for datatype in datatypes]
-    casts = {
-        f"value{number}": F.when(F.col("position").isin(own), cast_cell("text", datatype))
-        for number, (datatype, own) in enumerate(zip(datatypes, positions))
-    }
-    fits = " OR ".join(f"{name} IS NOT NULL" for name in casts) or "false"
-    values = (
+    casts = {}
+    for number, datatype in enumerate(dict.fromkeys(held.datatype for held in mapped)):
+        positions = [position for position, held in enumerate(mapped) if held.datatype == datatype]
+        casts[f"value{number}"] = F.when(F.col("position").isin(positions), cast_cell("text", datatype))
+    fits = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in casts) or "false")
+    return (
         texts.withColumns(casts)
-        .withColumn("verdict", F.expr(f"CASE WHEN text IS NULL THEN 'blank' WHEN {fits} THEN 'valid' ELSE 'rejected' END"))
-        .groupBy("position", "verdict", *casts)
+        .withColumn("state", route({"blank": F.isnull("text"), "valid": fits}, "rejected"))
+        .groupBy("position", "state", *casts)
         .agg(F.sum("cells").alias("cells"), F.min("row_id").alias("row_id"))
     )
-    listed = [(position, *held) for position, held in enumerate(mapped)]
-    names = literal_table(rows.sparkSession, listed, "position int, source_column string, fqn string, datatype string")
-    return union_all([names, values]).groupBy("position").agg(
-        *(F.max(name).alias(name) for name in MappedProperty._fields),
-        *(F.expr(f"sum(if(verdict = '{verdict}', cells, 0)) AS {verdict}") for verdict in ("blank", "valid", "rejected")),
-        F.expr("count_if(verdict = 'valid') AS distinct_values"),
-        F.expr("min(row_id) FILTER (WHERE verdict = 'rejected') AS first_rejected"),
-    ).drop("position")

@@ -11,6 +11,7 @@ from casegraph.functions.text import Cell, column, non_empty, or_empty, trim
 from casegraph.operators.joins import lookup, skew_join, union_all
 
 INSTALLED_MODULE = "installed"
+DEFAULT_ANALYZER = "STANDARD"
 
 _RELATIONS = {"member": "members.fqn", "key": "key_fqns", "src": "src", "dst": "dst", "contact": "contacts"}
 
@@ -56,7 +57,7 @@ def flatten_entries(entries: DataFrame) -> DataFrame:
         "title": F.get("members.title", "index"),
         "datatype": column("datatype"),
         "pii": F.ifnull("pii", F.lit(False)),
-        "analyzer": F.ifnull("analyzer", F.lit("STANDARD")),
+        "analyzer": F.ifnull("analyzer", F.lit(DEFAULT_ANALYZER)),
     }
     return items.select(
         "entry_id",
@@ -70,6 +71,26 @@ def flatten_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def catalog_tables(entries: DataFrame) -> dict[str, DataFrame]:
+    """The declarations as four tables, each with the columns of its own kind."""
+    entries = _comparable(entries)
+    origin = ["entry_id", "module_name"]
+    typed = [*origin, "name", "key_fqns", "fqns AS properties"]
+    properties = _of_kind(entries, "properties").selectExpr(
+        *origin,
+        "inline(arrays_zip(fqns, members.title)) AS (name, title)",
+        "datatype",
+        "ifnull(pii, false) AS pii",
+        f"ifnull(analyzer, '{DEFAULT_ANALYZER}') AS analyzer",
+    )
+    return {
+        "property_types": properties,
+        "entity_types": _of_kind(entries, "entity_type").selectExpr(*typed),
+        "association_types": _of_kind(entries, "association_type").selectExpr(*typed, "src", "dst", "bidirectional"),
+        "entity_sets": _of_kind(entries, "entity_set").selectExpr(*origin, "name", "refers_to AS type", "contacts"),
+    }
+
+
 def declarations(entries: DataFrame) -> DataFrame:
     """``entry_id, name, kind, definition, installed`` for every named property, type and set.
 

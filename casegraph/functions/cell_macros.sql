@@ -36,13 +36,15 @@ CREATE MACRO guid_of(cell) AS
 CREATE MACRO phone_of(cell) AS nullif(translate(cell, '()- ', ''), '');
 CREATE MACRO flag_of(cell) AS
     CASE WHEN lower(cell) IN ('1', 'true', 'yes') THEN true WHEN lower(cell) IN ('0', 'false', 'no') THEN false END;
+-- The words that mark a name as an organisation's.
 CREATE MACRO names_organisation(cell) AS
-    list_has_any(
-        regexp_split_to_array(translate(cell, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '[^\pL\p{Nd}_]'),
-        ['ADT', 'AMB', 'BLDG', 'CELLULAR', 'CENTER', 'DPS', 'EMS', 'ENGINE', 'FIRE', 'HONDA', 'INC', 'INTERNATIONAL',
-         'IOWA', 'JCAS', 'JCSO', 'LP', 'REHABILITATION', 'RESCUE', 'SANDWICHES', 'SCIENCES', 'SPRINT', 'UI', 'UNITS',
-         'UNIVERSITY', 'VERIZON']
-    ) OR regexp_matches(cell, '(^|[^\pL\p{Nd}_])[Aa][Tt]&[Tt]($|[^\pL\p{Nd}_])');
+    regexp_matches(
+        cell,
+        '(?i)(^|[^\pL\p{Nd}_])('
+        || 'UNIVERSITY|EMS|ENGINE|FIRE|RESCUE|JCAS|AMB|JCSO|UNITS|UI|DPS|HONDA|LP|REHABILITATION|INC|IOWA|ADT|VERIZON|'
+        || 'SPRINT|SANDWICHES|AT&T|BLDG|CENTER|CELLULAR|INTERNATIONAL|SCIENCES'
+        || ')($|[^\pL\p{Nd}_])'
+    );
 
 CREATE MACRO all_values(cell) AS list_sort(list_distinct(coalesce(list(cell), [])));
 CREATE MACRO last_filled(cell) AS arg_max(cell, CASE WHEN cell IS NOT NULL THEN record_id END);

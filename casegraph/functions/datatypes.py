@@ -25,7 +25,7 @@ def _point(cell: Cell) -> Column:
     return trailing_coordinates(F.concat(F.lit("("), matching(cell, "[^()]*?"), F.lit(")")))
 
 
-# Datatypes with a single accepted text form, so that a raw cell can be judged without knowing its source.
+# Datatypes with a single accepted text form, so that a raw cell can be checked without knowing its source.
 SCALAR_CASTS = {
     "boolean": flag,
     "date": iso_date,

@@ -20,8 +20,8 @@ from casegraph.functions.text import (
 
 # Words that mark a dispatch name as a business, an agency or a vehicle rather than a person.
 ORGANISATION_WORDS = (
-    "ADT AMB AT&T BLDG CELLULAR CENTER DPS EMS ENGINE FIRE HONDA INC INTERNATIONAL IOWA JCAS JCSO LP "
-    "REHABILITATION RESCUE SANDWICHES SCIENCES SPRINT UI UNITS UNIVERSITY VERIZON"
+    "UNIVERSITY EMS ENGINE FIRE RESCUE JCAS AMB JCSO UNITS UI DPS HONDA LP REHABILITATION INC IOWA ADT VERIZON "
+    "SPRINT SANDWICHES AT&T BLDG CENTER CELLULAR INTERNATIONAL SCIENCES"
 ).split()
 
 # Generational suffixes as arrest logs spell them.

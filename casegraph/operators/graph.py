@@ -210,7 +210,7 @@ def _facts(mapping: GraphMapping, rows: DataFrame) -> DataFrame:
     listed = [name for name, datatype in evaluated.dtypes if datatype.startswith("array")]
     arrays = {*listed, *map(quoted, listed)}
     offers = ", ".join(offer for member in mapping.members for offer in _offers(member, slots, arrays))
-    details = f"struct({text_literal(mapping.source)}, _row, set_name, property, reason, value)"
+    reject = f"CAST(struct({text_literal(mapping.source)}, _row, set_name, property, reason, value) AS {REJECT_TYPE})"
     scope = ["scope"] if mapping.scope else []
     if mapping.scope:
         evaluated = evaluated.withColumn("scope", path_safe(mapping.scope))
@@ -223,5 +223,5 @@ def _facts(mapping: GraphMapping, rows: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "inline_outer(pairs)")
         .where(f"value IS NOT NULL OR property IS NULL AND (set_name IS NOT NULL OR {REJECT} IS NOT NULL)")
-        .selectExpr(*FACT_COLUMNS, *scope, f"if(reason IS NULL, {REJECT}, CAST({details} AS {REJECT_TYPE})) AS {REJECT}")
+        .selectExpr(*FACT_COLUMNS, *scope, f"if(reason IS NULL, {REJECT}, {reject}) AS {REJECT}")
     )

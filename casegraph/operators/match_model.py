@@ -38,7 +38,8 @@ def fit_folds(pairs: DataFrame, comparisons: Comparisons, is_match: Column, fold
     patterns = pairs.groupBy(fold.alias("fold"), *comparisons)
     rows = sorted(patterns.agg(F.count("*").alias("trials"), F.count_if(is_match).alias("matches")).collect())
     features = [(name, level) for name, levels in comparisons.items() for level in (*levels, OTHER_LEVEL)]
-    design = np.array([row[name] == level for row in rows for name, level in features], float).reshape(-1, len(features))
+    indicators = [row[name] == level for row in rows for name, level in features]
+    design = np.array(indicators, float).reshape(len(rows), len(features))
     folded, trials, matches = (np.array([row[name] for row in rows], float) for name in ("fold", "trials", "matches"))
 
     def fit(used: np.ndarray) -> Weights:

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.functions.text import clean, column
+from casegraph.functions.text import clean, column, quoted
 
 HOT_SHARE = 0.01
 
 _HLL_LOG_BUCKETS = 14
+_MERGE_GROUPS = 512
 
 
 def profile_cells(cells: DataFrame, column_key: Sequence[str], value: str) -> DataFrame:
@@ -39,25 +40,31 @@ def profile_cells(cells: DataFrame, column_key: Sequence[str], value: str) -> Da
 def sketch_keys(frame: DataFrame, columns: Sequence[str], hot_share: float = HOT_SHARE) -> DataFrame:
     """``column_name, filled, distinct_estimate, hot_values`` per candidate key, from one scan.
 
-    Only fixed-size sketches leave the scan. The HyperLogLog estimate has a standard error near 1%.
-    ``hot_values`` has every value with at least ``hot_share`` of the filled rows and none with less than
-    half of that: the frequent-items sketch is sized to err by under a quarter of it, and the cut lies midway.
+    Only fixed-size sketches leave the scan, and they are merged in two steps so that no task receives one
+    from every input split. The HyperLogLog estimate has a standard error near 1%. ``hot_values`` has every
+    value with at least ``hot_share`` of the filled rows and none with less than half of that: the
+    frequent-items sketch is sized to err by under a quarter of it, and the cut lies midway.
     """
     listed, tracked = int(2 / hot_share), int(20 / hot_share)
-    values = frame.select(*(clean(column(name).cast("string")) for name in columns))
-    values = values.toDF(*(f"_{position}" for position in range(len(columns))))
-    summaries = (
-        F.struct(
+    cells = frame.select(*(clean(column(name).cast("string")) for name in columns)).toDF(*columns)
+    # A row of nulls gives even an empty table a sketch per column.
+    values = cells.union(frame.sparkSession.range(1, numPartitions=1).select([F.lit(None)] * len(columns)))
+
+    def sketches(name: str) -> Column:
+        value = quoted(name)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("filled"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, _HLL_LOG_BUCKETS)).alias("distinct_estimate"),
-            F.expr(f"approx_top_k({value}, {listed}, {tracked}) FILTER (WHERE {value} IS NOT NULL)").alias("top"),
+            F.hll_sketch_agg(value, _HLL_LOG_BUCKETS).alias("seen"),
+            F.expr(f"approx_top_k_accumulate({value}, {tracked}) FILTER (WHERE {value} IS NOT NULL) AS frequent"),
         )
-        for name, value in zip(columns, values.columns)
+
+    groups = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    partial = groups.agg(F.array(*map(sketches, columns)).alias("sketches")).select(F.inline("sketches"))
+    merged = partial.groupBy("column_name").agg(
+        F.sum("filled").alias("filled"),
+        F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("distinct_estimate"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(frequent, {tracked}), {listed}) AS top"),
     )
     hot = F.filter("top", lambda entry: entry["count"] >= F.col("filled") * (0.75 * hot_share))
-    return (
-        values.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", "filled", "distinct_estimate", F.sort_array(hot["item"]).alias("hot_values"))
-    )
+    return merged.withColumn("hot_values", F.sort_array(hot["item"])).drop("top")

@@ -24,7 +24,7 @@ HASHES_PER_BAND = 6
 def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join on a blocking key that spreads the work of crowded buckets over many tasks.
 
-    Adaptive execution judges skew by input bytes, but a bucket's work is the product of its two sides.
+    Adaptive execution measures skew by input bytes, but a bucket's work is the product of its two sides.
     So a crowded bucket's left rows are dealt into tiles, and its right rows are sent to each of them.
     """
     sizes = left.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))

@@ -7,7 +7,6 @@ from casegraph.functions.dates import short_us_date
 from casegraph.functions.identifiers import base64_id
 from casegraph.functions.names import split_given_first
 from casegraph.operators.graph import Edge, Entity, GraphMapping, map_graph
-from casegraph.operators.joins import union_all
 from casegraph.operators.records import RecordMapping, every, greatest, last
 from casegraph.operators.rejects import REJECT
 from casegraph.sources.feeds import FEED_COLUMNS, read_feed
@@ -27,7 +26,9 @@ def case_mapping() -> GraphMapping:
     )
     case = Entity("cases", "Case", columns=["ATN"])
     charge = Entity("charges", "ATN")
-    edges = [Edge("person_in", defendant, case), Edge("charge_in", charge, case), Edge("charged_with", charge, defendant)]
+    edges = [
+        Edge("person_in", defendant, case), Edge("charge_in", charge, case), Edge("charged_with", charge, defendant)
+    ]
     return GraphMapping("court_cases", [defendant, case, charge, *edges])
 
 
@@ -64,11 +65,13 @@ def court_charges_upsert(spark: SparkSession, source_dir: str, store_dir: str |
     origins = {"has_case": greatest("is_stub"), "has_details": greatest(~F.col("is_stub"))}
     charges = read_feed(spark, source_dir, "court_charges").withColumn("is_stub", F.lit(False))
     named = read_feed(spark, source_dir, "court_cases").selectExpr("record_id", "ATN", "true AS is_stub", REJECT)
-    inputs = {"court_cases": union_all([charges.limit(0), named]), "court_charges": charges}
+    unknown = {name: F.lit("") for name in FEED_COLUMNS["court_charges"] if name != "ATN"}
+    inputs = {"court_cases": named.withColumns(unknown), "court_charges": charges}
 
     store = Store(spark, store_dir)
     with store.loads(list(inputs)) as loads:
         for feed, rows in inputs.items():
-            loads[feed].merge(RecordMapping("charge_records", {"atn": "ATN"}, details | origins, source=feed).apply(rows))
+            mapping = RecordMapping("charge_records", {"atn": "ATN"}, details | origins, source=feed)
+            loads[feed].merge(mapping.apply(rows))
     outcome = "CASE WHEN NOT has_details THEN 'stub' WHEN has_case THEN 'filled' ELSE 'inserted' END"
     return store.read("charge_records").selectExpr("atn", f"{outcome} AS outcome", *details)

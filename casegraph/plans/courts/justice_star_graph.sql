@@ -1,7 +1,8 @@
 -- uses: clean_justice
 -- then: member_facts
 WITH r AS (FROM clean_justice)
-SELECT 'suspects' AS set_name, [SubjectIdentification] AS ends, FirstName, LastName, Sex, us_date(BirthDate) AS BirthDate
+SELECT 'suspects' AS set_name, [SubjectIdentification] AS ends, FirstName, LastName, Sex,
+       us_date(BirthDate) AS BirthDate
 FROM r
 UNION ALL BY NAME
 SELECT 'incidents' AS set_name, [IncidentID] AS ends, us_date(IncidentDate) AS IncidentDate, IncidentStreet FROM r

@@ -5,5 +5,6 @@ SELECT
     CASE WHEN laddress LIKE '%/%' THEN replace(laddress, '/', ' & ') END AS intersection,
     lcity AS city,
     CASE WHEN concat(laddress, laddress_apt, lcity, lstate, lzip) <> ''
-         THEN replace(concat(street, laddress_apt, ',', city, ',', lstate, lzip, intersection), ' ', '') END AS address_id
+         THEN replace(concat(street, laddress_apt, ',', city, ',', lstate, lzip, intersection), ' ', '')
+             END AS address_id
 FROM clean_dispatch_calls

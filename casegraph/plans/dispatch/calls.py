@@ -24,7 +24,13 @@ def call_merge_policies(spark: SparkSession, source_dir: str) -> DataFrame:
         "dis_id", "false AS is_unit", "upsize_ts", "type_id", "case_number", "clearedby AS disposition"
     )
     units = read_table(spark, source_dir, "dispatch_units").selectExpr(
-        "dis_id", "true AS is_unit", "upsize_ts", "type_id", "case_num AS case_number", "disposition", "dispatch_type_id"
+        "dis_id",
+        "true AS is_unit",
+        "upsize_ts",
+        "type_id",
+        "case_num AS case_number",
+        "disposition",
+        "dispatch_type_id",
     )
     values = {
         "dispositions": every("disposition"),
@@ -58,5 +64,7 @@ def calls_in_bounding_box(
         F.to_date("cfs_datetime").alias("call_date"),
     ).where(area.holds("longitude", "latitude"))
     with Store(spark, store_dir).load("call_map") as load:
-        load.export_csv("call_map", inside)
-    return inside
+        load.put("call_map", inside)
+        selected = load.preview().read("call_map")
+        load.export_csv("call_map", selected)
+    return selected

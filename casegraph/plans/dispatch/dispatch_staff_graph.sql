@@ -2,7 +2,8 @@
 -- then: member_facts
 SELECT 'personnel' AS set_name, [officerid] AS ends, title, ori,
        CASE WHEN lower(s.employeeid[:2]) = 'x_' THEN s.employeeid[3:] ELSE s.employeeid END AS employeeid,
-       CASE WHEN lower(s.employeeid[:2]) = 'x_' THEN 'inactive' WHEN s.employeeid IS NOT NULL THEN 'active' END AS status
+       CASE WHEN lower(s.employeeid[:2]) = 'x_' THEN 'inactive' WHEN s.employeeid IS NOT NULL
+           THEN 'active' END AS status
 FROM clean_dispatch_staff AS s
 UNION ALL BY NAME
 SELECT 'people' AS set_name, [systemuserid] AS ends, f.given, l.surname

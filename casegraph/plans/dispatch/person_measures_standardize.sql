@@ -1,6 +1,7 @@
 SELECT
     person_row_id,
-    CASE WHEN regexp_matches(trimmed(height), '^\d{3}') THEN whole(trimmed(height)[1]) * 12 + whole(trimmed(height)[2:3])
+    CASE WHEN regexp_matches(trimmed(height), '^\d{3}')
+        THEN whole(trimmed(height)[1]) * 12 + whole(trimmed(height)[2:3])
          WHEN regexp_full_match(trimmed(height), '\d\d?') THEN whole(trimmed(height)) END AS height_in,
     truncated(weight) AS weight,
     truncated(age) AS age,

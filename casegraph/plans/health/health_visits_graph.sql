@@ -1,7 +1,8 @@
 -- uses: clean_health_visits
 -- then: member_facts
 WITH r AS (
-    SELECT * REPLACE (iso_date(birthdate) AS birthdate, iso_date(visitdate) AS visitdate, iso_date(lastused) AS lastused),
+    SELECT * REPLACE (iso_date(birthdate) AS birthdate, iso_date(visitdate) AS visitdate,
+        iso_date(lastused) AS lastused),
            'PERSON-' || subject_id AS patient, 'ASSESSMENT-' || visit_id AS assessment
     FROM clean_health_visits
 )

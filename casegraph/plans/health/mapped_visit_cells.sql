@@ -4,7 +4,8 @@ WITH cells AS (
     UNPIVOT (SELECT row_id, coalesce(COLUMNS(* EXCLUDE (row_id)), '') FROM health_visits)
     ON COLUMNS(* EXCLUDE (row_id)) INTO NAME source_column VALUE written
 ), own AS (FROM named_entries WHERE module_name = 'health_visits'),
-mapped AS (SELECT DISTINCT unnest(columns_read) AS source_column, unnest(fqns) AS fqn FROM own WHERE entry_kind = 'mapping'),
+mapped AS (SELECT DISTINCT unnest(columns_read) AS source_column, unnest(fqns) AS fqn
+    FROM own WHERE entry_kind = 'mapping'),
 declared AS (
     SELECT fqn, first(datatype ORDER BY entry_id) AS datatype, bool_or(coalesce(pii, false)) AS pii
     FROM (SELECT *, unnest(fqns) AS fqn FROM own WHERE entry_kind = 'properties') WHERE fqn <> '' GROUP BY fqn

@@ -1,6 +1,6 @@
 """Health visits as a graph."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from casegraph.functions.dates import iso_date
 from casegraph.functions.identifiers import prefixed_id
@@ -10,12 +10,17 @@ from casegraph.sources.tables import read_spread
 from casegraph.store import Store
 
 
+def patient_id() -> Column:
+    """A patient's entity id, from the column ``subject_id``."""
+    return prefixed_id("PERSON", "subject_id")
+
+
 def visit_mapping() -> GraphMapping:
     """A patient, and their visit seen both as an admission record and as a medical assessment."""
     columns = TABLES["health_visits"].names
     patient = Entity(
         "patients",
-        prefixed_id("PERSON", "subject_id"),
+        patient_id(),
         columns=span(columns, "firstname", "ethnicity"),
         parsed={"birthdate": iso_date},
     )

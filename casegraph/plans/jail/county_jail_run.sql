@@ -7,6 +7,7 @@ SELECT
         WHERE mni_no = s.subject_id
     ) AS charges,
     (SELECT count(DISTINCT id) FROM booking_officers WHERE mni_no = s.subject_id) AS officers,
-    (SELECT count(DISTINCT nullif(mugshot, '')) FROM jail_photos_attach AS p WHERE p.subject_id = s.subject_id) AS photos
+    (SELECT count(DISTINCT nullif(mugshot, ''))
+        FROM jail_photos_attach AS p WHERE p.subject_id = s.subject_id) AS photos
 FROM (SELECT mni_no AS subject_id FROM clean_jail_bookings UNION SELECT subject_id FROM jail_photos_attach) AS s
 WHERE subject_id IS NOT NULL

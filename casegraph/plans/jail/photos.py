@@ -34,10 +34,10 @@ def index_problems(index: DataFrame) -> DataFrame:
                       WHEN index_id IS NULL THEN 'blank_index'
                       WHEN index_id = winner_index_id THEN 'repeat'
                       ELSE 'conflict' END"""
-    judged = skew_join(index, index_winners(index), "image_id", "left").selectExpr(
+    classified = skew_join(index, index_winners(index), "image_id", "left").selectExpr(
         "record_id", "image_id", "index_id", f"{problem} AS problem", "winner_record_id", "winner_index_id", REJECT
     )
-    return keep_where(judged, F.expr("record_id IS DISTINCT FROM winner_record_id"))
+    return keep_where(classified, F.expr("record_id IS DISTINCT FROM winner_record_id"))
 
 
 def attach_photos(listed: DataFrame, index: DataFrame, files: DataFrame) -> DataFrame:

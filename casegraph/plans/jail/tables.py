@@ -79,7 +79,7 @@ def date_columns_standardize(spark: SparkSession, source_dir: str, store_dir: st
             load.put(f"typed.{table}", with_typed_dates(rows, table))
 
     cells = union_all(
-        rows.withColumn("source", F.lit(table)).unpivot(["source", "row_id"], DATE_COLUMNS[table], "column_name", "cell")
+        rows.unpivot("row_id", DATE_COLUMNS[table], "column_name", "cell").withColumn("source", F.lit(table))
         for table, rows in tables.items()
     )
     status = F.when(F.isnotnull("parsed"), "ok").when(_is_meant_as_date("cell"), "rejected").otherwise("placeholder")

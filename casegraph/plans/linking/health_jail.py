@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.catalog.model import Catalog
 from casegraph.folders import materialize
+from casegraph.operators.cleaning import computed_once
+from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import skew_join, union_all
 from casegraph.operators.similarity import edit_distance_join, near_date_join
+from casegraph.plans.health.visits import patient_id
 from casegraph.plans.linking.signatures import person_mentions
 from casegraph.store import Store
 
@@ -15,25 +17,30 @@ MAX_DAY_GAP = 31
 
 
 def _signed(mentions: DataFrame) -> DataFrame:
-    return mentions.where("signature IS NOT NULL").select("system", "source_id", "signature").distinct()
+    """The distinct signatures of each id."""
+    parsed = computed_once(mentions, signed=F.col("signature")).where("signed IS NOT NULL")
+    return parsed.selectExpr("system", "source_id", "signed AS signature").distinct()
 
 
 def link_health_jail_exact(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find the people in both the health and the jail data, and store the pairs as the edge set ``same_person``."""
+    """Find the people who appear in both the health and the jail data, by name and birth date.
+
+    The pairs become the edge set ``same_person``, between the entities of the health and the jail graphs.
+    """
     health, jail = (person_mentions(spark, source_dir, system) for system in ("health", "jail"))
     patients = _signed(health).selectExpr("source_id AS subject_id", "signature")
     subjects = _signed(jail).selectExpr("source_id AS mni_no", "signature")
-    pairs = skew_join(patients, subjects, "signature").groupBy("subject_id", "mni_no").agg(F.count("*").alias("signatures"))
+    shared = skew_join(patients, subjects, "signature").groupBy("subject_id", "mni_no")
+    pairs = shared.agg(F.count("*").alias("signatures"))
     for mentions, end, name in ((health, "subject_id", "visits"), (jail, "mni_no", "bookings")):
         contacts = mentions.groupBy(F.col("source_id").alias(end)).agg(F.count_distinct("contact").alias(name))
         pairs = skew_join(pairs, contacts, end)
+    links = materialize(pairs.select("subject_id", "mni_no", "signatures", "visits", "bookings"))
 
-    ends, counts = ["subject_id", "mni_no"], ["signatures", "visits", "bookings"]
-    store = Store(spark, store_dir)
-    with store.load("health_jail_links") as load:
-        load.declare(Catalog.for_set("same_person", tuple(ends), dict.fromkeys(counts, "int64"), ("patients", "subjects")))
-        load.put("same_person", pairs.select(*ends, *counts))
-    return store.read("same_person")
+    patient, subject = Entity("patients", patient_id()), Entity("subjects", "mni_no")
+    mapping = GraphMapping("links", [patient, subject, Edge("same_person", patient, subject, columns=["signatures"])])
+    Store(spark, store_dir).merge("health_jail_links", mapping.apply(links), replacing=["same_person"])
+    return links
 
 
 def link_health_jail_fuzzy(
@@ -45,7 +52,8 @@ def link_health_jail_fuzzy(
     birth dates within ``max_day_gap``. No match is missed. Only distinct signatures are compared, and ids
     are attached afterwards.
     """
-    signed = materialize(union_all(_signed(person_mentions(spark, source_dir, system)) for system in ("health", "jail")))
+    mentions = union_all(person_mentions(spark, source_dir, system) for system in ("health", "jail"))
+    signed = materialize(_signed(mentions))
     patients = signed.where("system = 'health'").selectExpr("source_id AS subject_id", "signature AS left")
     subjects = signed.where("system = 'jail'").selectExpr("source_id AS mni_no", "signature AS right")
     ours, theirs = patients.select("left.*").distinct(), subjects.select("right.*").distinct()

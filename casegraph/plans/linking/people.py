@@ -45,7 +45,10 @@ def master_person_index(spark: SparkSession, source_dir: str, store_dir: str | N
         F.expr("min(struct(-count, signature)) FILTER (WHERE signature IS NOT NULL) AS best"),
         F.expr("count(identity) AS identities"),
         F.expr("size(collect_set(system)) AS systems"),
-        *(F.expr(f"count(contact) FILTER (WHERE system = '{system}') AS {name}") for system, name in _CONTACT_COUNTS.items()),
+        *(
+            F.expr(f"count(contact) FILTER (WHERE system = '{system}') AS {name}")
+            for system, name in _CONTACT_COUNTS.items()
+        ),
     )
     signature = [f"best.signature.{part}" for part in ("given", "surname", "birth_date")]
 

@@ -1,5 +1,6 @@
 -- uses: person_rows
-WITH RECURSIVE named AS (SELECT DISTINCT system || ':' || id AS identity, given, surname, born, signed FROM person_rows),
+WITH RECURSIVE named AS (SELECT DISTINCT system || ':' || id AS identity, given, surname, born, signed
+    FROM person_rows),
 links AS (
     SELECT DISTINCT a.identity AS near, b.identity AS far FROM named AS a JOIN named AS b USING (given, surname, born)
     WHERE a.signed

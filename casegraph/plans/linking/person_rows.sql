@@ -6,7 +6,8 @@ FROM (
            upper(cleaned(string_split(jname, ',')[1])) AS surname, us_date(dob) AS born
     FROM clean_jail_bookings
     UNION ALL
-    SELECT 'health', subject_id, visit_id, upper(firstname), upper(lastname), iso_date(birthdate) FROM clean_health_visits
+    SELECT 'health', subject_id, visit_id, upper(firstname), upper(lastname), iso_date(birthdate)
+    FROM clean_health_visits
     UNION ALL
     SELECT 'police', agency || '-' || suspect_id, md5(agency) || arrest_number, upper(firstname), upper(lastname),
            short_us_date(dateofbirth)

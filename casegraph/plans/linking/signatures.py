@@ -7,7 +7,6 @@ from casegraph.functions.dates import iso_date, short_us_date, us_date
 from casegraph.functions.identifiers import joined_id
 from casegraph.functions.names import split_surname_first
 from casegraph.functions.text import clean
-from casegraph.operators.cleaning import computed_once
 from casegraph.sources.tables import read_table
 
 # The surname under which unidentified people are recorded.
@@ -39,18 +38,13 @@ def person_mentions(spark: SparkSession, source_dir: str, system: str) -> DataFr
     birth_date`` with names in upper case; it is null if a part is missing or the person is unidentified.
     """
     given, surname, birth_date, contact = _details(system)
-    parsed = computed_once(
-        read_table(spark, source_dir, SYSTEM_TABLES[system]),
-        source_id=source_id(system),
-        contact=F.array(*map(clean, contact)),
-        surname=F.upper(surname),
-        given=F.upper(given),
-        birth_date=birth_date,
-    )
+    rows = read_table(spark, source_dir, SYSTEM_TABLES[system]).withColumn("source_id", source_id(system))
+    parts = {"surname": F.upper(surname), "given": F.upper(given), "birth_date": birth_date}
+    parsed = rows.where("source_id IS NOT NULL").withColumns({"contact": F.array(*map(clean, contact)), **parts})
     complete = f"surname != '{UNIDENTIFIED}' AND given IS NOT NULL AND birth_date IS NOT NULL"
-    return parsed.where("source_id IS NOT NULL").selectExpr(
+    return parsed.selectExpr(
         f"'{system}' AS system",
         "source_id",
         "if(element_at(contact, -1) IS NULL, NULL, contact) AS contact",
-        f"if({complete}, struct(surname, given, birth_date), NULL) AS signature",
+        f"if({complete}, struct({', '.join(parts)}), NULL) AS signature",
     )

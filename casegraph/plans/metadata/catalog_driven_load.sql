@@ -10,7 +10,8 @@ WITH source_rows AS (
     WHERE refers_to <> '' AND type_name <> '' AND type_fqns IS NOT NULL AND list_has_all(map_keys(cells), columns_read)
 ), entities AS (
     SELECT *, array_to_string(parts, '|') AS id
-    FROM (SELECT *, [held[list_position(fqns, nullif(k, ''))] FOR k IN type_key] AS parts FROM applied WHERE len(src) = 0)
+    FROM (SELECT *, [held[list_position(fqns, nullif(k, ''))] FOR k IN type_key] AS parts
+        FROM applied WHERE len(src) = 0)
     WHERE len(parts) > 0 AND list_count(parts) = len(parts)
 ), present AS (
     SELECT refers_to AS set_name, id, NULL AS target, fqns, held FROM entities

@@ -5,33 +5,29 @@ from pyspark.sql import functions as F
 
 from casegraph.catalog.entries import read_entries
 from casegraph.catalog.maintenance import (
+    catalog_tables,
     compare_with_stored,
     declarations,
     flatten_entries,
     mapping_problems,
     merge_types,
 )
-from casegraph.functions.codes import decode
 from casegraph.operators.records import RecordMapping, first
-from casegraph.operators.set_rows import SetRows
 from casegraph.store import Store
 
-CATALOG_TABLES = {
-    "properties": "catalog.property_types",
-    "entity_type": "catalog.entity_types",
-    "association_type": "catalog.association_types",
-    "entity_set": "catalog.entity_sets",
-}
 DECLARATIONS = "catalog.declarations"
 
 
 def catalog_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Flatten the nested catalogues into four plain tables: property, entity and association types, and sets."""
-    items = flatten_entries(read_entries(spark, source_dir))
-    table = decode("entry_kind", CATALOG_TABLES)
-    known = items.where(table.isNotNull())
-    Store(spark, store_dir).replace("catalog", SetRows.routed(known, table, CATALOG_TABLES.values()))
-    return items
+    """Flatten the nested catalogues into plain tables, and list every item that they declare.
+
+    Property types, entity types, association types and entity sets are stored as ``catalog.<kind>``.
+    """
+    entries = read_entries(spark, source_dir)
+    with Store(spark, store_dir).load("catalog") as load:
+        for name, table in catalog_tables(entries).items():
+            load.put(f"catalog.{name}", table)
+    return flatten_entries(entries)
 
 
 def catalog_ensure(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ ends AS (
 )
 SELECT entry_id, 'undeclared_property' AS problem, fqn AS detail, module_name
 FROM used ANTI JOIN declared USING (module_name, fqn)
-UNION SELECT entry_id, 'unknown_alias', name, module_name FROM ends ANTI JOIN resolved_mappings USING (module_name, name)
+UNION SELECT entry_id, 'unknown_alias', name, module_name
+FROM ends ANTI JOIN resolved_mappings USING (module_name, name)
 UNION SELECT entry_id, 'unknown_set', refers_to, module_name FROM resolved_mappings WHERE type_name IS NULL
 UNION
 SELECT entry_id, 'unknown_type', type_name, module_name FROM resolved_mappings

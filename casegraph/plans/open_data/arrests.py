@@ -16,8 +16,8 @@ def state_arrests_load(spark: SparkSession, source_dir: str, store_dir: str | No
     """Load decades of anonymous state arrests. Equal rows are different arrests, so each gets a surrogate id."""
     key = {"guid": surrogate_guid("state_arrests", "file_name", "record_id")}
     values = {name: name for name in FEED_COLUMNS["state_arrests"]} | {"year": whole_number("year", "smallint")}
-    store = Store(spark, store_dir)
-    store.replace("state_arrests", unique_rows(read_feed(spark, source_dir, "state_arrests"), "state_arrests", key, values))
+    store, records = Store(spark, store_dir), read_feed(spark, source_dir, "state_arrests")
+    store.replace("state_arrests", unique_rows(records, "state_arrests", key, values))
     return store.read("state_arrests")
 
 

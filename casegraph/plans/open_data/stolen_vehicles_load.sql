@@ -1,6 +1,7 @@
 -- uses: clean_stolen_vehicles
 WITH split AS (
-    SELECT *, string_split(regexp_extract(LOCATION, '\(([^(\x00-\x1f]*)\)$', 1), ',') AS numbers FROM clean_stolen_vehicles
+    SELECT *, string_split(regexp_extract(LOCATION, '\(([^(\x00-\x1f]*)\)$', 1), ',') AS numbers
+    FROM clean_stolen_vehicles
 ), r AS (
     SELECT *, CASE WHEN len(numbers) = 2 AND decimal_of(numbers[1]) IS NOT NULL AND decimal_of(numbers[2]) IS NOT NULL
                    THEN [decimal_of(numbers[1]), decimal_of(numbers[2])] END AS point

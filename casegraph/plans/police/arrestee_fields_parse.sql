@@ -6,7 +6,8 @@ WITH pieces AS (
         words_of(regexp_extract(Name, '^([^,]*),', 1)) AS family,
         words_of(regexp_extract(Name, ',([^,]*)', 1)) AS personal,
         regexp_extract(sex_race, '(?s)^(.*) - (.*)$', ['sex', 'race']) AS described,
-        regexp_extract("Height- Weight", '^(\d)''(\d{1,3})'''' - (\d{1,3}) LBS\.$', ['feet', 'inches', 'pounds']) AS build,
+        regexp_extract("Height- Weight", '^(\d)''(\d{1,3})'''' - (\d{1,3}) LBS\.$',
+            ['feet', 'inches', 'pounds']) AS build,
         regexp_extract(arrest_incident_addresses, '(?s)^(.+)\|(.+)$', ['arrest', 'incident']) AS places
     FROM clean_arrest_log
 )

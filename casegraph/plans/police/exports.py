@@ -77,10 +77,10 @@ def arrest_exports_upsert(
     one after another: any number of them is a single merge, in any order and any number of times.
     """
     store = Store(spark, store_dir)
-    pairs = ", ".join(["'export', string(export_date)", *(f"'{name}', {name}" for name in ARREST_VALUES)])
     offered = (
         clean_cells(_read_exports(spark, source_dir, export_date))
-        .selectExpr("row_id", *ARREST_KEY, "export_date", f"stack({len(ARREST_VALUES) + 1}, {pairs}) AS (property, value)")
+        .withColumn("export", F.col("export_date").cast("string"))
+        .unpivot(["row_id", *ARREST_KEY, "export_date"], ["export", *ARREST_VALUES], "property", "value")
         .where("value IS NOT NULL")
     )
     key = {name: name for name in (*ARREST_KEY, "property", "value")}

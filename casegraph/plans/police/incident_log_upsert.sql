@@ -9,7 +9,8 @@ WITH r AS (
 )
 SELECT
     incident_id,
-    CASE WHEN count(was_stored) = 0 THEN 'inserted' WHEN count(record_id) = 0 THEN 'untouched' ELSE 'updated' END AS outcome,
+    CASE WHEN count(was_stored) = 0 THEN 'inserted' WHEN count(record_id) = 0
+        THEN 'untouched' ELSE 'updated' END AS outcome,
     timezone('UTC', from_new_york(last_filled(reported))) AS reported_at,
     timezone('UTC', from_new_york(last_filled(started))) AS started_at,
     timezone('UTC', from_new_york(last_filled(ended))) AS ended_at,

@@ -57,7 +57,9 @@ def arrest_log_mapping() -> GraphMapping:
         derived=arrestee_fields(),
     )
     address = Entity("addresses", incident_address)
-    incident = Entity("incidents", prefixed_id(LOG_PREFIX, "Case Number"), derived={"incident_address": incident_address})
+    incident = Entity(
+        "incidents", prefixed_id(LOG_PREFIX, "Case Number"), derived={"incident_address": incident_address}
+    )
     offense = Entity("offenses", prefixed_id(LOG_PREFIX, "bookingnum"), columns=["Charge"])
     arrest = Edge(
         "arrested_in",
@@ -66,7 +68,8 @@ def arrest_log_mapping() -> GraphMapping:
         columns=["bookingnum", "Charge", "type_charge"],
         derived={"arrest_address": arrest_address, "arrested": utc_text(_logged_at("arr_date", "Time"))},
     )
-    return GraphMapping("arrest_log", [suspect, address, incident, offense, arrest, Edge("occurred_at", incident, address)])
+    edges = [arrest, Edge("occurred_at", incident, address)]
+    return GraphMapping("arrest_log", [suspect, address, incident, offense, *edges])
 
 
 def arrest_log_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -109,9 +112,8 @@ def incident_log_upsert(spark: SparkSession, source_dir: str, store_dir: str | N
     origins = {"has_arrest": greatest("is_stub"), "has_report": greatest(~F.col("is_stub"))}
     key = {"incident_id": prefixed_id(LOG_PREFIX, _CASE_CELL)}
     incidents = RecordMapping("incident_records", key, details | origins, source="incident_log")
-    addresses = RecordMapping(
-        "incident_addresses", {"address": "Location"}, {"beats": every("Beat Sector Neighborhood")}, source="incident_log"
-    )
+    beats = {"beats": every("Beat Sector Neighborhood")}
+    addresses = RecordMapping("incident_addresses", {"address": "Location"}, beats, source="incident_log")
 
     reports = read_feed(spark, source_dir, "incident_log").withColumn("is_stub", F.lit(False))
     stubs = read_feed(spark, source_dir, "arrest_log").selectExpr(

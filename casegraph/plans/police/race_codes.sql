@@ -1,8 +1,9 @@
+-- Each feed's race codes and their standard terms.
 SELECT * FROM (VALUES
-    ('arrest_log', 'ASIAN', 'asian'), ('arrest_log', 'BLACK', 'black'), ('arrest_log', 'HISPANIC', ''),
-    ('arrest_log', 'N.A.', ''), ('arrest_log', 'WHITE', 'white'),
-    ('intake', 'ASN', 'asian'), ('intake', 'BLA', 'black'), ('intake', 'CAU', 'white'), ('intake', 'HSP', ''),
-    ('intake', 'IND', 'amindian'), ('intake', 'OTR', 'other'),
+    ('intake', 'ASN', 'asian'), ('intake', 'BLA', 'black'), ('intake', 'CAU', 'white'), ('intake', 'IND', 'amindian'),
+    ('intake', 'OTR', 'other'), ('intake', 'HSP', ''),
     ('town_arrests', 'A', 'asian'), ('town_arrests', 'B', 'black'), ('town_arrests', 'I', 'asian'),
-    ('town_arrests', 'P', 'pacisland'), ('town_arrests', 'U', ''), ('town_arrests', 'W', 'white')
+    ('town_arrests', 'W', 'white'), ('town_arrests', 'P', 'pacisland'), ('town_arrests', 'U', ''),
+    ('arrest_log', 'ASIAN', 'asian'), ('arrest_log', 'BLACK', 'black'), ('arrest_log', 'WHITE', 'white'),
+    ('arrest_log', 'HISPANIC', ''), ('arrest_log', 'N.A.', '')
 ) AS listed (feed, code, term)

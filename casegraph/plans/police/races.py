@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from casegraph.functions.codes import decode
 from casegraph.functions.descriptions import sex_and_race
-from casegraph.functions.text import Cell, column, or_empty, trim
+from casegraph.functions.text import Cell, column, or_empty, quoted, trim
 from casegraph.operators.joins import lookup, union_all
 from casegraph.operators.rejects import REJECT
-from casegraph.sources.feeds import read_feed
+from casegraph.sources.feeds import FEED_COLUMNS, read_feed
 from casegraph.sources.literals import literal_table
 from casegraph.store import Store
 
 # Each feed's race codes and their standard terms; '' is a known code that names no race. The town's
 # "I" is filed as asian, as in the records already loaded; pass another code list to change that.
 RACE_TERMS: Mapping[str, Mapping[str, str]] = {
-    "arrest_log": {"ASIAN": "asian", "BLACK": "black", "HISPANIC": "", "N.A.": "", "WHITE": "white"},
-    "intake": {"ASN": "asian", "BLA": "black", "CAU": "white", "HSP": "", "IND": "amindian", "OTR": "other"},
-    "town_arrests": {"A": "asian", "B": "black", "I": "asian", "P": "pacisland", "U": "", "W": "white"},
+    "intake": {"ASN": "asian", "BLA": "black", "CAU": "white", "IND": "amindian", "OTR": "other", "HSP": ""},
+    "town_arrests": {"A": "asian", "B": "black", "I": "asian", "W": "white", "P": "pacisland", "U": ""},
+    "arrest_log": {"ASIAN": "asian", "BLACK": "black", "WHITE": "white", "HISPANIC": "", "N.A.": ""},
 }
 HISPANIC_CODES = ["HISPANIC", "HSP"]
 
@@ -43,24 +43,27 @@ def decode_races(rows: DataFrame, code_list: DataFrame) -> DataFrame:
     )
 
 
+def _coded_rows(records: DataFrame, feed: str) -> DataFrame:
+    """A feed's rows in a layout that all feeds share: their race code, and their cells as JSON."""
+    code = or_empty(sex_and_race("sex_race")[1]) if feed == "arrest_log" else trim("race")
+    cells = F.to_json(F.struct(*map(quoted, FEED_COLUMNS[feed])))
+    return records.select("record_id", F.lit(feed).alias("feed"), cells.alias("cells"), code.alias("code"), REJECT)
+
+
 def race_codes_decode(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, code_list_path: str | None = None
 ) -> DataFrame:
     """Decode three agencies' race codes through one code list, and count every code, unlisted ones too.
 
     ``code_list_path`` is a CSV with the header ``feed,code,race`` that replaces the built-in list. Every
-    record's terms are stored in the set ``race_terms``.
+    row is stored with its terms in the set ``race_terms``.
     """
     if code_list_path:
         code_list = spark.read.csv(code_list_path, header=True)
     else:
         entries = [(feed, code, race) for feed, terms in RACE_TERMS.items() for code, race in terms.items()]
         code_list = literal_table(spark, entries, "feed string, code string, race string")
-    codes = {"intake": trim("race"), "town_arrests": trim("race"), "arrest_log": or_empty(sex_and_race("sex_race")[1])}
-    rows = union_all(
-        read_feed(spark, source_dir, feed).select("record_id", F.lit(feed).alias("feed"), code.alias("code"), REJECT)
-        for feed, code in codes.items()
-    )
+    rows = union_all(_coded_rows(read_feed(spark, source_dir, feed), feed) for feed in RACE_TERMS)
     store = Store(spark, store_dir)
     with store.load("race_terms") as load:
         load.put("race_terms", decode_races(rows, code_list))

@@ -1,7 +1,6 @@
 """Suspects and their arrests from the two agencies that export in layouts of their own."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casegraph.functions.dates import parse_date, parse_instant, us_date, utc_text, with_time
 from casegraph.functions.identifiers import prefixed_id

@@ -22,7 +22,7 @@ RECORD_VERDICTS = ("blank", "repeated_headers", BAD_QUOTING, WRONG_WIDTH, "accep
 _WIDTHS = {feed: len(columns) for feed, columns in FEED_COLUMNS.items()}
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame) -> DataFrame:
     """Add a ``verdict``: ``header`` or ``bad_header`` on line 1, and one of ``RECORD_VERDICTS`` below it."""
     line, text = F.col("line_no"), F.col("record_text")
     is_header = text.eqNullSafe(decode("feed", HEADERS))
@@ -64,13 +64,13 @@ def csv_feed_validation(spark: SparkSession, source_dir: str, store_dir: str | N
 
     Accepted records become the export ``accepted_feeds``; the others are quarantined with file and line.
     """
-    judged = judge_records(read_table(spark, source_dir, "export_records"))
+    classified = classify_records(read_table(spark, source_dir, "export_records"))
     verdict = F.col("verdict")
     reject = rejection(F.col("file_name"), F.col("line_no"), verdict, text=F.col("record_text"))
     with Store(spark, store_dir).load("feed_validation") as load:
-        load.export("accepted_feeds", lambda path: write_feed_folders(judged.where(verdict == "accepted"), path))
-        load.quarantine(judged.where(~verdict.isin("header", "accepted")).select(reject.alias(REJECT)))
-    return judged.groupBy("feed", "file_name").agg(
+        load.export("accepted_feeds", lambda path: write_feed_folders(classified.where(verdict == "accepted"), path))
+        load.quarantine(classified.where(~verdict.isin("header", "accepted")).select(reject.alias(REJECT)))
+    return classified.groupBy("feed", "file_name").agg(
         F.expr("count_if(verdict = 'header') > 0 AND count_if(verdict = 'bad_header') = 0 AS header_ok"),
         F.expr("count_if(line_no > 1) AS records"),
         *(F.count_if(verdict == name).alias(name) for name in RECORD_VERDICTS),

@@ -5,9 +5,10 @@ WITH offered AS (
     UNION ALL SELECT 'health_visits', [visit_id], NULL FROM clean_health_visits
     UNION ALL
     SELECT feed, [cleaned(cells[list_position(names, 'Arrest #')])],
-           CASE WHEN len(cells) IS DISTINCT FROM len(names) THEN 'malformed' WHEN cells[1] <> 'Suspect' THEN 'filtered' END
+           CASE WHEN len(cells) IS DISTINCT FROM len(names) THEN 'malformed' WHEN cells[1] <> 'Suspect'
+               THEN 'filtered' END
     FROM split_records WHERE feed = 'city_police' AND line_no > 1
-), judged AS (SELECT *, coalesce(refusal, if(list_count(id) < len(id), 'no_id', 'loaded')) AS fate FROM offered)
+), classified AS (SELECT *, coalesce(refusal, if(list_count(id) < len(id), 'no_id', 'loaded')) AS fate FROM offered)
 SELECT
     source,
     count(fate) AS rows_in,
@@ -18,5 +19,5 @@ SELECT
     count(DISTINCT id) FILTER (fate = 'loaded') AS entities,
     loaded / nullif(rows_in, 0) AS loaded_ratio
 FROM (SELECT unnest(['jail_bookings', 'police_arrests', 'health_visits', 'city_police']) AS source)
-LEFT JOIN judged USING (source)
+LEFT JOIN classified USING (source)
 GROUP BY source

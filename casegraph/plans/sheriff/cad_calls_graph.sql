@@ -1,7 +1,8 @@
 -- uses: cad_export_clean, street_address_parts
 -- then: member_facts
 WITH r AS (
-    SELECT * REPLACE (cleaned(xref) AS xref, cleaned(related_xref) AS related_xref, cleaned(event_number) AS event_number),
+    SELECT * REPLACE (cleaned(xref) AS xref, cleaned(related_xref) AS related_xref,
+        cleaned(event_number) AS event_number),
            nullif(concat(street_number, '|', street_name, '|', street_suffix, '|', apt), '|||') AS location_id
     FROM cad_export_clean LEFT JOIN street_address_parts USING (address)
 )

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casegraph.functions.addresses import street_parts
 from casegraph.functions.text import clean, piece

@@ -119,7 +119,9 @@ def sheriff_records_run(
     """
     store = Store(spark, store_dir)
     run_steps(store, source_dir, LOADS, loads)
-    edges = {"member_of": "gangs", "subject_in": "subject_calls", "related_to": "related_calls", "was_booked": "bookings"}
+    edges = {
+        "member_of": "gangs", "subject_in": "subject_calls", "related_to": "related_calls", "was_booked": "bookings"
+    }
     return store.graph("people", MEMBERSHIP_ROLL, *edges).groupBy(F.col("id").alias("xref")).agg(
         *(F.count_if(F.col("set_name") == edge_set).alias(name) for edge_set, name in edges.items()),
         F.count_if(F.col("property") == "mugshot").alias("mugshots"),

@@ -49,7 +49,9 @@ def _custody_time(cell: str) -> Column:
 def custody_mapping() -> GraphMapping:
     """A person's booking and one of its charges, which is identified by its code and release time."""
     person = Entity("people", "xref")
-    booking = Entity("bookings", "custody_id", columns=["event_number", "booking_code"], parsed={"booked": _custody_time})
+    booking = Entity(
+        "bookings", "custody_id", columns=["event_number", "booking_code"], parsed={"booked": _custody_time}
+    )
     charge = Entity(
         "charges",
         joined_id("|", "arrest_charge", _custody_time("released")),

@@ -1,7 +1,7 @@
 -- uses: raw_cad
 WITH counted AS (
     SELECT cleaned(split_part(LocationAddress, '[', 1)) AS address, count(*) AS mentions FROM raw_cad GROUP BY 1
-), judged AS (
+), classified AS (
     SELECT *, regexp_matches(address, '/|VARIOUS|HOMELESS|LAT:|TRANSIENTS') AS special,
            address[1] BETWEEN '0' AND '9' AS numbered, string_split(address, ' ') AS parts
     FROM counted WHERE address IS NOT NULL
@@ -13,4 +13,4 @@ SELECT
          ELSE address END AS street_name,
     CASE WHEN NOT special THEN parts[-1] END AS street_suffix,
     mentions
-FROM judged
+FROM classified

@@ -61,13 +61,15 @@ def _source_views() -> dict[str, str]:
         return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
     headers = ", ".join(
-        f"('{feed}', {literal(HEADERS[feed])}, [{', '.join(map(literal, names))}])" for feed, names in FEED_COLUMNS.items()
+        f"('{feed}', {literal(HEADERS[feed])}, [{', '.join(map(literal, names))}])"
+        for feed, names in FEED_COLUMNS.items()
     )
     views = {"feed_headers": f"SELECT * FROM (VALUES {headers}) AS listed (feed, header_line, names)"}
     for table, schema in TABLES.items():
         views[f"clean_{table}"] = cleaned(table, [field.name for field in schema if field.dataType == StringType()])
     for feed, names in FEED_COLUMNS.items():
         cells = ", ".join(f'cells[{position}] AS "{name}"' for position, name in enumerate(names, start=1))
-        views[f"raw_{feed}"] = f"-- uses: data_rows\nSELECT record_id, file_name, {cells} FROM data_rows WHERE feed = '{feed}'"
+        own_rows = f"SELECT record_id, file_name, {cells} FROM data_rows WHERE feed = '{feed}'"
+        views[f"raw_{feed}"] = f"-- uses: data_rows\n{own_rows}"
         views[f"clean_{feed}"] = f"-- uses: raw_{feed}\n" + cleaned(f"raw_{feed}", names)
     return views

@@ -89,19 +89,17 @@ def link_parties(calls: DataFrame, persons: DataFrame, store: Store, interval: s
     edges = RecordMapping("party_edges", edge_key, {"party": greatest("party"), "call": greatest("call")})
     known = RecordMapping("arrived_calls", {"dis_id": "dis_id"}, {"call": greatest("call")})
 
-    def newest_calls(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dis_id").agg(F.max("call").alias("call"))
-
     def link(load: Load, batch: DataFrame) -> None:
         stored = store.snapshot()
-        new_calls = batch.where("NOT is_party").select("dis_id", "call")
+        new_calls = known.apply(batch.where("NOT is_party").select("dis_id", "call"))
         new_edges = batch.where("is_party").select(*edge_key, "party")
-        ends = new_edges.select(*edge_key)
-        changes = [new_edges, skew_join(ends, newest_calls(new_calls), "dis_id")]
+        all_ends = new_ends = new_edges.select(*edge_key)
+        changes = [new_edges]
         if edges.set_name in stored:
-            changes.append(skew_join(ends, stored.read_unmerged(known.set_name), "dis_id"))
-            changes.append(skew_join(stored.read_unmerged(edges.set_name).select(*edge_key), newest_calls(new_calls), "dis_id"))
-        load.merge(known.apply(new_calls))
+            changes.append(skew_join(new_ends, stored.read_unmerged(known.set_name), "dis_id"))
+            all_ends = new_ends.union(stored.read_unmerged(edges.set_name).select(*edge_key))
+        changes.append(skew_join(all_ends, new_calls.rows, "dis_id"))
+        load.merge(new_calls)
         load.merge(edges.apply(union_all(changes)))
 
     arrivals = [

@@ -12,7 +12,9 @@ from tests.support.tables import rows_of
 
 
 def mapping(alias, set_name, columns, **ends):
-    return {"alias": alias, "set": set_name, "properties": [{"type": fqn, "column": name} for fqn, name in columns], **ends}
+    return {
+        "alias": alias, "set": set_name, "properties": [{"type": fqn, "column": name} for fqn, name in columns], **ends
+    }
 
 
 LICENCES = {
@@ -26,7 +28,10 @@ LICENCES = {
         {"type": "pet.Dog", "key": ["pet.Tag"], "properties": ["pet.Tag"]},
     ],
     "associationTypes": [{"type": {"type": "pet.Owns"}, "src": ["who.Owner"], "dst": ["pet.Dog"]}],
-    "entitySets": [{"name": name, "type": kind} for name, kind in [("Owners", "WHO.owner"), ("Dogs", "pet.Dog"), ("Owns", "pet.Owns")]],
+    "entitySets": [
+        {"name": name, "type": kind}
+        for name, kind in [("Owners", "WHO.owner"), ("Dogs", "pet.Dog"), ("Owns", "pet.Owns")]
+    ],
     "mappings": [
         mapping("owner", "Owners", [("who.Born", "Born"), ("who.Name", "Owner's name")]),
         mapping("dog", "Dogs", [("pet.Tag", "Tag no.")]),
@@ -54,7 +59,9 @@ def test_a_new_source_needs_only_a_catalogue_file(spark, store, licences):
         ("owners", "Doe|1980-01-02", None),
         ("owns", "Doe|1980-01-02", "7"),
     ]
-    assert store.snapshot().notes["skipped_mappings"] == {"licences": ["mapping 'backwards': there is no column 'colour'"]}
+    assert store.snapshot().notes["skipped_mappings"] == {
+        "licences": ["mapping 'backwards': there is no column 'colour'"]
+    }
     assert rows_of(store.quarantine("declared_mappings"), "text") == [(None,), ("Roe",)]
 
     owners = typed_entity_table(spark, licences, "licences", "Owners")
@@ -81,7 +88,9 @@ def test_ensuring_never_overwrites_and_survives_storage():
     held = Catalog.for_set("people", ("id",), {"age": "int16"})
     completed = held.ensure(Catalog.for_set("People", ("ssn",), {"age": "string", "name": "string"}))
     assert completed.type_of("people").key == ("people.id",)
-    assert completed.properties["people.age"].datatype == "int16" and "people.name" in completed.type_of("people").properties
+    assert completed.properties[
+        "people.age"
+    ].datatype == "int16" and "people.name" in completed.type_of("people").properties
     assert Catalog.from_json(json.loads(json.dumps(completed.to_json()))) == completed
 
 
@@ -90,7 +99,14 @@ def test_a_second_run_of_ensure_creates_nothing(spark, store, sample_tables):
     assert rows_of(second) == rows_of(first.replace("created", "exists", "action")) != rows_of(first)
 
 
-def test_the_flattened_catalogue_is_stored_as_four_tables(spark, store, sample_tables):
-    items = catalog_load(spark, sample_tables, store.folder.location)
-    counts = [store.read(name).count() for name in store.snapshot().sets]
-    assert len(counts) == 4 and all(counts) and sum(counts) == items.count()
+def test_the_flattened_catalogue_is_stored_as_four_tables(spark, store, licences):
+    items = catalog_load(spark, licences, store.folder.location)
+    assert items.where("relation = 'key'").count() == 3
+    assert rows_of(store.read("catalog.property_types"), "name", "datatype", "pii", "analyzer") == [
+        ("pet.tag", "int16", False, "STANDARD"),
+        ("who.born", "date", False, "STANDARD"),
+        ("who.name", "string", True, "METAPHONE"),
+    ]
+    assert rows_of(store.read("catalog.entity_types"), "key_fqns") == [(["pet.tag"],), (["who.name", "who.born"],)]
+    assert rows_of(store.read("catalog.association_types"), "src", "dst") == [(["who.owner"], ["pet.dog"])]
+    assert rows_of(store.read("catalog.entity_sets"), "type") == [("pet.dog",), ("pet.owns",), ("who.owner",)]

@@ -7,8 +7,6 @@ from casegraph import Store, build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import SourceFolder
 
-pytest.register_assert_rewrite("tests.support.expected")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -36,11 +36,19 @@ EXAMPLES = {
         numbers.decimal_number,
         {"-1.5e2": -150.0, ".5": 0.5, "NaN": None, "Infinity": None, "1e999": None, "1d": None, "98,6": None},
     ),
-    "truncated_int": (numbers.truncated_int, {"2.7": 2, "-2.7": -2, "2147483647.5": 2147483647, "3e9": None, "x": None}),
+    "truncated_int": (
+        numbers.truncated_int, {"2.7": 2, "-2.7": -2, "2147483647.5": 2147483647, "3e9": None, "x": None}
+    ),
     "year_number": (numbers.year_number, {"01/02/1999": 1999, "2005.0": 2005, "DOB 1990": None}),
     "us_date": (
         dates.us_date,
-        {"3/4/2010": date(2010, 3, 4), " 03/04/2010": date(2010, 3, 4), "2/29/2017": None, "3/4/10": None, "1/1/0000": None},
+        {
+            "3/4/2010": date(2010, 3, 4),
+            " 03/04/2010": date(2010, 3, 4),
+            "2/29/2017": None,
+            "3/4/10": None,
+            "1/1/0000": None,
+        },
     ),
     "short_us_date": (
         dates.short_us_date,
@@ -67,14 +75,20 @@ EXAMPLES = {
         dates.database_date,
         {"1996-06-08 00:00:00.0": date(1996, 6, 8), "1996-06-08": None, "1980-02-30 00:00:00": None},
     ),
-    "leading_timestamp": (dates.leading_timestamp, {"2017-01-02 03:04:05 or so": datetime(2017, 1, 2, 3, 4, 5), "abc": None}),
+    "leading_timestamp": (
+        dates.leading_timestamp, {"2017-01-02 03:04:05 or so": datetime(2017, 1, 2, 3, 4, 5), "abc": None}
+    ),
     "printing": (
-        lambda cell: tuple(show(dates.leading_timestamp(cell)) for show in (dates.iso_text, dates.time_text, dates.weekday_name)),
+        lambda cell: tuple(
+            show(dates.leading_timestamp(cell)) for show in (dates.iso_text, dates.time_text, dates.weekday_name)
+        ),
         {"2016-03-13 02:30:00": ("2016-03-13T02:30:00", "02:30:00", "SUNDAY")},
     ),
     "military_time": (dates.military_time, {"905": "09:05", "0": "00:00", "2400": None, "960": None, "12345": None}),
     "partial_moment": (
-        lambda cell: dates.partial_moment(dates.us_date(text.piece(cell, "@", 1)), dates.military_time(text.piece(cell, "@", 2))),
+        lambda cell: dates.partial_moment(
+            dates.us_date(text.piece(cell, "@", 1)), dates.military_time(text.piece(cell, "@", 2))
+        ),
         {"3/4/2010@905": "2010-03-04T09:05:00.000", "3/4/2010@": "2010-03-04", "@905": "09:05:00.000", "@": None},
     ),
     "default_time": (lambda cell: dates.with_time(F.lit("1/2"), cell, "12:00"), {" ": "1/2 12:00", "7:05": "1/2 7:05"}),
@@ -103,7 +117,9 @@ EXAMPLES = {
         },
     ),
     "first_comma": (names.split_at_first_comma, {"DOE, JOHN Q, X": ("JOHN Q", [], "DOE"), "DOE": (None, [], "DOE")}),
-    "last_comma": (names.split_at_last_comma, {"DOE, JR,\tJOHN": ("JOHN", [], "DOE, JR"), "DOE,JOHN": (None, [], None)}),
+    "last_comma": (
+        names.split_at_last_comma, {"DOE, JR,\tJOHN": ("JOHN", [], "DOE, JR"), "DOE,JOHN": (None, [], None)}
+    ),
     "suffixed_surname": (
         names.split_with_suffixed_surname,
         {"DOE, JOHN SR. Q": ("JOHN", ["Q"], "DOE Sr"), "DOE, Jrue": ("Jrue", [], "DOE"), "Jr": (None, [], "Jr")},
@@ -119,13 +135,19 @@ EXAMPLES = {
     ),
     "street_parts": (
         addresses.street_parts,
-        {"123 MAIN ST": ("123", "MAIN ST", "ST"), "1 A ST/B ST": (None, "1 A ST/B ST", None), "9 VARIOUS": ("9", "9 VARIOUS", None)},
+        {
+            "123 MAIN ST": ("123", "MAIN ST", "ST"),
+            "1 A ST/B ST": (None, "1 A ST/B ST", None),
+            "9 VARIOUS": ("9", "9 VARIOUS", None),
+        },
     ),
     "standard_address": (
         lambda cell: addresses.standard_address(cell, *map(F.lit, (None, "ELM CITY", "ZA", "00901")))[:3],
         {"12 main st": ("12MAINST,ELMCITY,ZA00901", "12 MAIN ST", None), "a/B": (",ELMCITY,ZA00901a&B", None, "a & B")},
     ),
-    "address_line": (lambda cell: addresses.address_line("%s, %s", cell, F.lit(" ")), {"1 A ST ": "1 A ST, null", "": None}),
+    "address_line": (
+        lambda cell: addresses.address_line("%s, %s", cell, F.lit(" ")), {"1 A ST ": "1 A ST, null", "": None}
+    ),
     "address_pair": (addresses.address_pair, {"1 A | 2 B": ("1 A", "2 B"), "A|B|": ("A", "B|"), "|B": (None, None)}),
     "coordinates": (
         addresses.trailing_coordinates,
@@ -147,13 +169,19 @@ EXAMPLES = {
         lambda cell: identifiers.base64_id(cell, F.lit("M"), F.lit("1/1/80")),
         {"A ": "QQ==|TQ==|MS8xLzgw", " ": None},
     ),
-    "partial_id": (lambda cell: identifiers.partial_id("|", cell, F.lit(""), missing="null"), {"a": "a|null", None: None}),
+    "partial_id": (
+        lambda cell: identifiers.partial_id("|", cell, F.lit(""), missing="null"), {"a": "a|null", None: None}
+    ),
     "height_inches": (descriptions.height_inches, {"509": 69, "509.0": 69, "72": 72, "5'9": None}),
     "height_and_weight": (descriptions.height_and_weight, {"5'11'' - 180 LBS.": (71, 180), "5'11''": (None, None)}),
     "sex_and_race": (descriptions.sex_and_race, {"MALE - WHITE": ("MALE", "WHITE"), "MALE -": (None, None)}),
     "statute": (
         descriptions.statute_and_qualifier,
-        {"A - 265/13A ASSAULT": ("265/13A", "ASSAULT"), "A - 1 B C": ("1 B", "C"), "a - b " * 20_000 + "\nc": (None, None)},
+        {
+            "A - 265/13A ASSAULT": ("265/13A", "ASSAULT"),
+            "A - 1 B C": ("1 B", "C"),
+            "a - b " * 20_000 + "\nc": (None, None),
+        },
     ),
     "metaphone": (
         phonetics.metaphone,
@@ -173,7 +201,11 @@ EXAMPLES = {
     "time_of_day": (lambda cell: cast_stored(cell, "TimeOfDay"), {"23:59:00": "23:59:00", "24:00:00": None}),
     "instant": (
         lambda cell: dates.utc_text(cast_stored(cell, "DateTimeOffset")),
-        {"2017-01-02 03:04:05": "2017-01-02 03:04:05", "2017-01-02T03:04:05.000-06:00": "2017-01-02 09:04:05", "1/2/17": None},
+        {
+            "2017-01-02 03:04:05": "2017-01-02 03:04:05",
+            "2017-01-02T03:04:05.000-06:00": "2017-01-02 09:04:05",
+            "1/2/17": None,
+        },
     ),
 }
 
@@ -185,8 +217,12 @@ def test_examples(spark, name):
 
 
 def test_hashed_ids_keep_parts_and_sets_apart(spark):
-    keys = [("s", "a-b", "c"), ("s", "a", "b-c"), ("t", "a", "b-c"), ("s", "1:a", ""), ("s", "", "1:a"), ("s", "a", None)]
-    *ids, incomplete = spark.range(1).select(*(identifiers.hashed_id(s, F.lit(a), F.lit(b)) for s, a, b in keys)).first()
+    keys = [
+        ("s", "a-b", "c"), ("s", "a", "b-c"), ("t", "a", "b-c"), ("s", "1:a", ""), ("s", "", "1:a"), ("s", "a", None)
+    ]
+    *ids, incomplete = spark.range(1).select(
+        *(identifiers.hashed_id(s, F.lit(a), F.lit(b)) for s, a, b in keys)
+    ).first()
     assert len(set(ids)) == len(ids) and {len(one) for one in ids} == {64}
     assert incomplete is None
 

@@ -34,8 +34,12 @@ def test_keys_of_different_types_are_refused(spark):
 
 def test_a_lookup_takes_the_first_match_and_keeps_every_row(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
-    table = spark.createDataFrame([("a", 2, "late"), ("a", 1, None), (None, 0, "never")], "key string, at int, v string")
-    assert rows_of(lookup(rows, table, "key", "at")) == [(None, None, None), ("a", 1, None), ("a", 1, None), ("b", None, None)]
+    table = spark.createDataFrame(
+        [("a", 2, "late"), ("a", 1, None), (None, 0, "never")], "key string, at int, v string"
+    )
+    assert rows_of(lookup(rows, table, "key", "at")) == [
+        (None, None, None), ("a", 1, None), ("a", 1, None), ("b", None, None)
+    ]
 
 
 def test_reachable_ends_are_counted_once_each(spark):

@@ -23,7 +23,9 @@ def brute_force(rows):
 
 def test_policies_match_a_brute_force_merge_in_one_step_or_in_any_stages(spark, store):
     chance = random.Random(1)
-    rows = [(number, chance.choice([*"abcdefgh", None]), chance.choice([*"xyz", " x", "", None])) for number in range(40)]
+    rows = [
+        (number, chance.choice([*"abcdefgh", None]), chance.choice([*"xyz", " x", "", None])) for number in range(40)
+    ]
     rows.append((40, "only_blanks", " "))
     assert rows_of(all_policies().apply(spark.createDataFrame(rows, SCHEMA)).rows) == brute_force(rows)
 

@@ -29,14 +29,20 @@ def test_a_sample_depends_on_the_seed_but_not_on_partitioning(spark):
 
 
 def test_lists_and_notes(spark):
-    rows = spark.createDataFrame([("1, 2,", "12 MAIN [CAFE]", "X"), ("", "A [", ""), ("3", "B", "")], ["ids", "at", "note"])
+    rows = spark.createDataFrame(
+        [("1, 2,", "12 MAIN [CAFE]", "X"), ("", "A [", ""), ("3", "B", "")], ["ids", "at", "note"]
+    )
     pieces = [("", 1), ("", 3), (" 2", 2), ("1", 1), ("3", 1)]
     assert rows_of(explode_list(rows, "ids", "position"), "ids", "position") == pieces
-    assert rows_of(move_bracketed_note(rows, "at", "note"), "at", "note") == [("12 MAIN ", "CAFE], X"), ("A ", ""), ("B", "")]
+    assert rows_of(move_bracketed_note(rows, "at", "note"), "at", "note") == [
+        ("12 MAIN ", "CAFE], X"), ("A ", ""), ("B", "")
+    ]
 
 
 def test_a_column_computed_once_is_not_copied_into_filters(spark):
-    rows = computed_once(spark.range(9), digest=F.md5(F.col("id").cast("string"))).where("digest > '2' AND digest < 'a'")
+    rows = computed_once(
+        spark.range(9), digest=F.md5(F.col("id").cast("string"))
+    ).where("digest > '2' AND digest < 'a'")
     assert physical_plan(rows).count("md5(") == 1
 
 
@@ -53,7 +59,9 @@ def test_row_functions_that_fail_or_return_the_wrong_type_cost_no_row(spark):
     rows = spark.createDataFrame([(1, "4"), (2, "x"), (3, "99999999999")], "row_id int, text string").coalesce(1)
     functions = {
         "number": RowFunction(lambda row: int(row["text"]), ["text"], "int"),
-        "digits": RowFunction(lambda row: set(row["text"]) if row["row_id"] > 1 else "oops", ["row_id", "text"], "array<string>"),
+        "digits": RowFunction(
+            lambda row: set(row["text"]) if row["row_id"] > 1 else "oops", ["row_id", "text"], "array<string>"
+        ),
     }
     mapped = apply_row_functions(rows, "notes", functions)
     assert rows_of(accepted(mapped), "row_id", "number", "digits", "failures") == [

@@ -34,7 +34,9 @@ def test_edit_distance_join_misses_no_pair_whether_blocks_count_as_crowded_or_no
     long_names = [("AL", "".join(chance.choices("ABCDEF", k=LONG_TEXT + extra))) for extra in (-4, -2, 20)]
     originals = [("A", "B"), ("ANNA", "LEE"), ("ÉLISE", "BANNER"), *long_names]
     left, right = (
-        sorted({(chance.randrange(2), *(mistyped(part, chance) for part in chance.choice(originals))) for _ in range(90)})
+        sorted(
+            {(chance.randrange(2), *(mistyped(part, chance) for part in chance.choice(originals))) for _ in range(90)}
+        )
         for _ in range(2)
     )
     scored = [(a, b, edits(a[1], b[1]) + edits(a[2], b[2])) for a, b in product(left, right) if a[0] == b[0]]
@@ -44,7 +46,9 @@ def test_edit_distance_join_misses_no_pair_whether_blocks_count_as_crowded_or_no
 
 
 def test_near_date_join_matches_comparing_all_pairs(spark):
-    days = [(name, date(1969, 11, 1) + timedelta(step)) for name in "ab" for step in (0, 1, 31, 32, 60, 63, 64, 95, 200)]
+    days = [
+        (name, date(1969, 11, 1) + timedelta(step)) for name in "ab" for step in (0, 1, 31, 32, 60, 63, 64, 95, 200)
+    ]
     frame = spark.createDataFrame(days, "name string, day date")
     gaps = [(a, b, abs((a[1] - b[1]).days)) for a, b in product(days, days) if a[0] == b[0]]
     assert rows_of(near_date_join(frame, frame, ["name"], "day", 31)) == [pair for pair in gaps if pair[2] <= 31]
@@ -69,7 +73,10 @@ def test_trigram_join_is_exact_in_what_it_returns_and_finds_nearly_everything(sp
     similarity = {(a, b): len(ours[a] & theirs[b]) / len(ours[a] | theirs[b]) for a, b in product(ours, theirs)}
     expected = {(*pair, value) for pair, value in similarity.items() if value >= 0.7}
 
-    frames = (spark.createDataFrame([(text,) for text in (*side, None)], f"{name} string") for name, side in (("a", left), ("b", right)))
+    frames = (
+        spark.createDataFrame([(text,) for text in (*side, None)], f"{name} string")
+        for name, side in (("a", left), ("b", right))
+    )
     found = rows_of(trigram_join(*frames, 0.7))
     missed = expected - set(found)
     assert len(found) == len(set(found)) and set(found) <= expected

@@ -73,7 +73,9 @@ def test_tokens_stand_for_exactly_the_personal_cells(spark, store, tables):
     assert cells.keys() == expected.keys()
     for place, (personal, text) in expected.items():
         cell = cells[place]
-        assert (cell.personal, cell.value, len(cell.token or "")) == ((True, None, 64) if personal else (False, text, 0))
+        assert (cell.personal, cell.value, len(cell.token or "")) == (
+            (True, None, 64) if personal else (False, text, 0)
+        )
     assert is_one_to_one((cells[place].token, text) for place, (personal, text) in expected.items() if personal)
     hidden = {name for (_, name), (personal, _) in expected.items() if personal}
     assert hidden and not hidden & set(store.read("anonymous.health_visits").columns)
@@ -91,7 +93,9 @@ def test_key_estimates_are_within_their_bounds(spark, tables):
     profile = approx_key_profile(spark, tables).collect()
     assert len(profile) == 9
     for table, name, filled, estimate, hot in profile:
-        counts = Counter(value for (value,) in expected_rows(tables, f"SELECT cleaned({name}::VARCHAR) FROM {table}") if value)
+        counts = Counter(
+            value for (value,) in expected_rows(tables, f"SELECT cleaned({name}::VARCHAR) FROM {table}") if value
+        )
         assert filled == counts.total() and abs(estimate - len(counts)) <= max(2, 0.05 * len(counts))
         assert {value for value, rows in counts.items() if rows >= 0.01 * filled} <= set(hot)
         assert hot == sorted(hot) and all(counts[value] >= 0.005 * filled for value in hot)
@@ -117,8 +121,12 @@ def test_searching_every_name_finds_its_bearer_first(spark, sample_tables):
 
 def test_a_name_is_found_by_its_sound(spark, source, sample_tables):
     source.table("catalog_entries", pq.read_table(f"{sample_tables}/catalog_entries.parquet").to_pylist())
-    source.table("jail_bookings", [{"mni_no": "m1", "jname": "PHILLIPS, CATHERINE"}, {"mni_no": "m2", "jname": "DOE, JO"}])
-    source.table("health_visits", [{"subject_id": "p1", "firstname": "Bo", "lastname": "Philips", "provider": "Kathryn"}])
+    source.table(
+        "jail_bookings", [{"mni_no": "m1", "jname": "PHILLIPS, CATHERINE"}, {"mni_no": "m2", "jname": "DOE, JO"}]
+    )
+    source.table(
+        "health_visits", [{"subject_id": "p1", "firstname": "Bo", "lastname": "Philips", "provider": "Kathryn"}]
+    )
     found = sound_alike_search(spark, source.path, names=["Kathryn Filips"])
     assert rows_of(found, "rank", "id", "match") == [(1, "m1", "name_sounds_alike"), (2, "p1", "word_sounds_alike")]
 
@@ -141,9 +149,10 @@ class TestLearnedLinks:
 
     def test_precision_and_recall_on_unseen_labels(self, learned, sample_tables):
         store, links = learned
-        newest = "FROM dispatch_persons QUALIFY row_number() OVER (PARTITION BY person_row_id ORDER BY upsize_ts DESC) = 1"
-        parties = {row[0]: row[1:] for row in expected_rows(sample_tables, f"SELECT person_row_id, cleaned(mni_no), cleaned(oname) {newest}")}
-        booked = {subject for (subject,) in expected_rows(sample_tables, "SELECT cleaned(mni_no) FROM jail_bookings")} - {None}
+        newest = """SELECT person_row_id, cleaned(mni_no), cleaned(oname) FROM dispatch_persons
+                    QUALIFY row_number() OVER (PARTITION BY person_row_id ORDER BY upsize_ts DESC) = 1"""
+        parties = {row[0]: row[1:] for row in expected_rows(sample_tables, newest)}
+        booked = {mni for (mni,) in expected_rows(sample_tables, "SELECT cleaned(mni_no) FROM jail_bookings") if mni}
 
         assert [party for party, _, _ in links] == sorted(parties)
         for party, subject, score in links:
@@ -159,7 +168,9 @@ class TestLearnedLinks:
         parties = read_table(spark, sample_tables, "dispatch_persons")
         fold = {party for (party,) in parties.where(party_fold() == 0).select("person_row_id").collect()}
         rows = pq.read_table(f"{sample_tables}/dispatch_persons.parquet").to_pylist()
-        source.table("dispatch_persons", [{**row, "mni_no": "wrong"} if row["person_row_id"] in fold else row for row in rows])
+        source.table(
+            "dispatch_persons", [{**row, "mni_no": "wrong"} if row["person_row_id"] in fold else row for row in rows]
+        )
         source.table("jail_bookings", pq.read_table(f"{sample_tables}/jail_bookings.parquet").to_pylist())
         relabelled = rows_of(link_dispatch_jail_learned(spark, source.path))
         assert [link for link in relabelled if link[0] in fold] == [link for link in learned[1] if link[0] in fold]
@@ -172,4 +183,6 @@ class TestLearnedLinks:
 
     def test_awkward_rows_do_not_stop_it(self, spark, awkward_tables):
         links = link_dispatch_jail_learned(spark, awkward_tables)
-        assert [(links.count(),)] == expected_rows(awkward_tables, "SELECT count(DISTINCT person_row_id) FROM dispatch_persons")
+        assert [(links.count(),)] == expected_rows(
+            awkward_tables, "SELECT count(DISTINCT person_row_id) FROM dispatch_persons"
+        )

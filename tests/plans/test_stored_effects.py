@@ -44,7 +44,9 @@ def test_reloading_the_dispatch_graph_changes_nothing_and_no_edge_is_loose(run,
     before = store.snapshot()
     run("county_dispatch_load", str(data_dir / "sf0.001"))
     after = store.snapshot()
-    assert same_rows(before.graph(), after.graph()) and same_rows(before.quarantine("dispatch"), after.quarantine("dispatch"))
+    assert same_rows(before.graph(), after.graph()) and same_rows(
+        before.quarantine("dispatch"), after.quarantine("dispatch")
+    )
     assert (after.versions("calls"), after.versions("units"), after.versions("unit_in")) == (1, 2, 2)
     assert loose_ends(after.graph(), after.catalog).isEmpty()
 
@@ -53,14 +55,18 @@ def test_routes_hold_whole_rows(run, source, store):
     source.table("dispatch_persons", [{"oname": "JO DOE", "osq": "kept"}, {"oname": "ELM INC", "lic": "X1"}, {}])
     run("dispatch_row_routes")
     assert rows_of(store.read("route.person"), "person_row_id", "osq") == [(1, "kept")]
-    assert [store.read(f"route.{way}").count() for way in ("vehicle", "neither", "person_vehicle", "unit")] == [1, 1, 0, 0]
+    assert [
+        store.read(f"route.{way}").count() for way in ("vehicle", "neither", "person_vehicle", "unit")
+    ] == [1, 1, 0, 0]
 
 
 def test_calls_that_left_the_window_stay_and_incomplete_ones_are_quarantined(run, source, store):
     october = datetime(2017, 10, 5)
     source.table("dispatch_calls", [{"dis_no": "a", "cfs_datetime": october}, {"dis_no": " ", "cfs_datetime": october}])
     run("recent_calls_load")
-    source.table("dispatch_calls", [{"dis_id": 3, "dis_no": "c", "cfs_datetime": datetime(2018, 5, 1), "lcity": " Elm"}])
+    source.table(
+        "dispatch_calls", [{"dis_id": 3, "dis_no": "c", "cfs_datetime": datetime(2018, 5, 1), "lcity": " Elm"}]
+    )
     assert rows_of(run("recent_calls_load", run_date=date(2018, 6, 1)), "dis_id") == [(1,), (3,)]
     assert rows_of(store.read("recent_calls"), "lcity") == [(None,), ("Elm",)]
     assert rows_of(store.quarantine("recent_calls"), "source_row", "field") == [("2", "dis_no")]
@@ -132,7 +138,10 @@ def test_exports_can_be_applied_one_by_one_in_any_order_and_again(run, source, s
     arrests = [(spring, "1", "THEFT"), (spring, "2", None), (summer, "1", "FRAUD"), (summer, "3", None)]
     source.table(
         "police_arrests",
-        [{"agency": "Elm", "export_date": day, "arrest_number": number, "offense": offense} for day, number, offense in arrests],
+        [
+            {"agency": "Elm", "export_date": day, "arrest_number": number, "offense": offense}
+            for day, number, offense in arrests
+        ],
     )
     for day in (summer, spring, summer):
         changes = run("arrest_exports_upsert", export_date=day)
@@ -145,7 +154,9 @@ def test_exports_can_be_applied_one_by_one_in_any_order_and_again(run, source, s
     assert rows_of(arrest_version(store, 1), "arrest_number", "offenses") == [("1", ["THEFT"]), ("2", [])]
 
 
-@pytest.mark.parametrize("job", ["court_charges_upsert", "incident_log_upsert", "mugshots_upsert", "state_arrests_load"])
+@pytest.mark.parametrize(
+    "job", ["court_charges_upsert", "incident_log_upsert", "mugshots_upsert", "state_arrests_load"]
+)
 def test_a_rerun_leaves_the_stored_rows_unchanged(run, sample_tables, job):
     assert same_rows(run(job, sample_tables), run(job, sample_tables))
 
@@ -174,7 +185,9 @@ def test_a_code_list_can_be_replaced(run, source, tmp_path):
 def test_a_callers_function_replaces_a_built_in_one_and_its_failures_are_reported(run, source, store):
     source.table("health_visits", [{"visit_id": "v1", "age": "4"}, {"visit_id": "v2", "age": "0"}])
     functions = {"systolic": RowFunction(lambda row: 400 // int(row["age"]), ["age"], "int")}
-    assert rows_of(run("user_function_mapping", functions=functions), "systolic", "failed") == [(None, True), (100, False)]
+    assert rows_of(run("user_function_mapping", functions=functions), "systolic", "failed") == [
+        (None, True), (100, False)
+    ]
     ((row, message),) = rows_of(store.quarantine("visit_assessments"), "source_row", "text")
     assert row == "2" and message.startswith("ZeroDivisionError")
 
@@ -198,7 +211,9 @@ def test_conformed_rows_are_typed_and_each_rejected_cell_is_quarantined(run, sto
 
 def test_accepted_records_read_back_to_the_same_cells_and_the_rest_is_quarantined(run, store, awkward_tables):
     report = run("csv_feed_validation", awkward_tables).collect()
-    accepted = expected_rows(awkward_tables, f"SELECT feed, cells FROM ({STATEMENTS['data_rows']}) WHERE record_text <> header_line")
+    accepted = expected_rows(
+        awkward_tables, f"SELECT feed, cells FROM ({STATEMENTS['data_rows']}) WHERE record_text <> header_line"
+    )
     for feed, columns in FEED_COLUMNS.items():
         written = exported_rows(f"{store.snapshot().export_path('accepted_feeds')}/feed={feed}")
         assert written == (columns, sorted(cells for other, cells in accepted if other == feed))
@@ -212,7 +227,9 @@ def test_a_drafted_stub_is_a_catalogue_that_the_library_reads(run, source, store
     run("source_scaffold_profile")
     (stub,) = Path(store.snapshot().export_path("catalog_stubs")).glob("feed=airports/part-*")
     catalog = Catalog.from_entries(document_entries(parse_document(stub.read_text(), "stub.yaml")))
-    assert [catalog.properties[f"airports.{name}"].datatype for name in ("airportid", "name", "latitude")] == ["int64", "string", "double"]
+    assert [catalog.properties[f"airports.{name}"].datatype for name in ("airportid", "name", "latitude")] == [
+        "int64", "string", "double"
+    ]
     assert catalog.mappings[0].members[1] == ("airports.name", "name")
 
 

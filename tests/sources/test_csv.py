@@ -59,7 +59,9 @@ def test_a_feed_can_be_a_folder_of_files_with_further_columns(spark, source):
     (folder / "2017.csv").write_bytes(b'Index_ID,x,Image_ID\r\nc,,3\r\nshort\r\n,,"4"\r\n')
     (folder / "2016.csv").write_bytes(b'Index_ID,x,Image_ID\n"a\n""b""",,1\n')
     records = read_feed(spark, source.path, "photo_index")
-    assert rows_of(accepted(records), "record_id", "Image_ID", "Index_ID") == [(1, "1", 'a\n"b"'), (2, "3", "c"), (4, "4", "")]
+    assert rows_of(accepted(records), "record_id", "Image_ID", "Index_ID") == [
+        (1, "1", 'a\n"b"'), (2, "3", "c"), (4, "4", "")
+    ]
     assert rows_of(rejected(records), "reject.source_row", "reject.reason") == [("3", "malformed")]
     with pytest.raises(ValueError, match="lacks the columns"):
         read_delivered_csv(spark, str(folder), ["image_id"])

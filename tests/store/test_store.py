@@ -13,7 +13,9 @@ from tests.support.tables import physical_plan, rows_of
 @pytest.fixture
 def people(spark):
     def graph(*rows, set_name="people", scope=None):
-        person, friend = Entity(set_name, "id", columns=["name"]), Entity(set_name, "friend", when=F.isnotnull("friend"))
+        person, friend = Entity(set_name, "id", columns=["name"]), Entity(
+            set_name, "friend", when=F.isnotnull("friend")
+        )
         mapping = GraphMapping("list", [person, friend, Edge("knows", person, friend)], scope=scope)
         padded = [(*row, None)[:3] for row in rows]
         return mapping.apply(spark.createDataFrame(padded, "id string, name string, friend string"))

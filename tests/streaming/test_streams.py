@@ -37,12 +37,18 @@ def test_a_late_older_version_of_a_call_never_wins(store, drop_folder):
     ):
         calls.drop(*delivery)
         dispatch.upsert_calls(calls.stream, store).awaitTermination()
-    assert rows_of(dispatch.current_calls(store), "dis_id", "type_id", "clearedby") == [(1, "FIRE", None), (2, None, None)]
+    assert rows_of(dispatch.current_calls(store), "dis_id", "type_id", "clearedby") == [
+        (1, "FIRE", None), (2, None, None)
+    ]
 
 
 def test_each_unit_version_passes_once_and_old_ones_are_forgotten(store, drop_folder):
     def version(unit, number, day):
-        return {"dispatch_type_id": unit, "upsize_ts": number, "snapshot_at": datetime(2017, 1, 1, tzinfo=UTC) + timedelta(day)}
+        return {
+            "dispatch_type_id": unit,
+            "upsize_ts": number,
+            "snapshot_at": datetime(2017, 1, 1, tzinfo=UTC) + timedelta(day),
+        }
 
     units = drop_folder("dispatch_units")
     for delivery in (

@@ -24,14 +24,35 @@ TEXT_BY_COLUMN = {
     "date|dob|birth|^dt_|bookdt|occ year": [
         *("2/29/2016", "2/29/2017", "13/1/2017", "001/2/2017", "1/1/0000", "1/1/1500", "12/31/29", "1/1/30", "2/29/00"),
         *("01-JAN-30", "31-dec-29", "1-Mar-17", "31-Apr-17", "01-Sept-17", "2016-02-29", "2017-2-3", "0000-00-00"),
-        *("2016/3/13", "2016/11/06", "20160229", "20170229", "2016029", "3/13/16 2:30", "11/6/16 01:30", "1/1/17 24:00"),
+        *(
+            "2016/3/13",
+            "2016/11/06",
+            "20160229",
+            "20170229",
+            "2016029",
+            "3/13/16 2:30",
+            "11/6/16 01:30",
+            "1/1/17 24:00",
+        ),
         *("12/31/29 23:59", "1/1/17 7:5", "1980-02-03 04:05:06", "1980-02-03 04:05:06.789", "1980-02-30 00:00:00"),
         *("1980-02-03 24:00:00", "1980-02-03 04:05:06 or so", "2016-03-13 02:30:00.000", "1980-02-03 04:05:06."),
     ],
-    "time": ["2:30", "01:30", "24:00", "0:00", "9:5", "12:00:00 AM", "12:00:00 pm", "0:10:00 AM", "905", "2400", "5", "0"],
+    "time": [
+        "2:30", "01:30", "24:00", "0:00", "9:5", "12:00:00 AM", "12:00:00 pm", "0:10:00 AM", "905", "2400", "5", "0"
+    ],
     "name|officer$": [
         *("DOE", "DOE,", ", JO", "DOE,J", "DOE, J", "doe,  jo  an b", "DOE JR., JO III B, X", "JR, I", "DOE,\tJO"),
-        *("DOE Jr JO Sr.", "O'DOE, ÉLISE", "12A DOE, JO", "ENGINE4", "engine 4", "AT&T STORE", "FIREMAN", "ÉEMS", "123"),
+        *(
+            "DOE Jr JO Sr.",
+            "O'DOE, ÉLISE",
+            "12A DOE, JO",
+            "ENGINE4",
+            "engine 4",
+            "AT&T STORE",
+            "FIREMAN",
+            "ÉEMS",
+            "123",
+        ),
         *("X_EMS", "UNKNOWN", "unknown, unknown", "A B C D", "DOE, JR, JO", "ASHCRAFT", "PFISTER", "Hwb", "A,B,C"),
     ],
     "address|location|street|city": [
@@ -49,10 +70,13 @@ TEXT_BY_COLUMN = {
     ],
 }
 HOT_COLUMNS = re.compile(
-    "dis_id|officerid|mni_no|jail_id|subject_id|arrest_number|xref|custodyid|atn|case|court case #|image_id", re.IGNORECASE
+    "dis_id|officerid|mni_no|jail_id|subject_id|arrest_number|xref|custodyid|atn|case|court case #|image_id",
+    re.IGNORECASE,
 )
 PROMISED_COLUMNS = {"upsize_ts", "snapshot_at", "export_date", "entry_kind", "module_name"}
-EDGE_TIMES = [datetime(2017, 10, 3), datetime(2017, 9, 2), datetime(2016, 3, 13, 2, 30), datetime(2017, 11, 5, 1, 30, 0, 5)]
+EDGE_TIMES = [
+    datetime(2017, 10, 3), datetime(2017, 9, 2), datetime(2016, 3, 13, 2, 30), datetime(2017, 11, 5, 1, 30, 0, 5)
+]
 FILE_PATHS = ["mugshots/.jpg", "mugshots/ . 7 .png", "mugshots/a b.c.gif", "mugshots/x.jpg.txt", "mugshots2/1.jpg"]
 
 
@@ -65,8 +89,12 @@ def write_awkward_tables(sample: Path, folder: Path, seed: int) -> None:
 
 
 def _spoil_text(text, column, chance):
-    fitting = [value for pattern, values in TEXT_BY_COLUMN.items() if re.search(pattern, column.lower()) for value in values]
-    return chance.choice(chance.choice([fitting or ANY_TEXT, fitting or [text], ANY_TEXT, [f"\t {text} ", text.swapcase()]]))
+    fitting = [
+        value for pattern, values in TEXT_BY_COLUMN.items() if re.search(pattern, column.lower()) for value in values
+    ]
+    return chance.choice(
+        chance.choice([fitting or ANY_TEXT, fitting or [text], ANY_TEXT, [f"\t {text} ", text.swapcase()]])
+    )
 
 
 def _spoil_row(row, others, spared, chance):
@@ -109,7 +137,9 @@ def _spoil_records(records, seed):
             broken = [f'{text}"', f'"a"b{text}', f"{text}\n", f"{text},", " \t", HEADERS[feed], "," * (len(names) - 1)]
             record["record_text"] = chance.choice(broken) if chance.random() < 0.05 else text
     for record in chance.sample(records, 30):
-        record.update(chance.choice([{"line_no": 0}, {"line_no": 1}, {"feed": "unlisted"}, {"file_name": "a/b c%.csv"}]))
+        record.update(
+            chance.choice([{"line_no": 0}, {"line_no": 1}, {"feed": "unlisted"}, {"file_name": "a/b c%.csv"}])
+        )
     return records
 
 
@@ -131,10 +161,15 @@ def _spoil_catalog(entries, seed):
 
     repeats = [{**entry, "entry_id": -entry["entry_id"]} for entry in chance.sample(entries, 100)]
     spared = {"entry_id", *PROMISED_COLUMNS}
-    return [{name: value if name in spared else spoil(value) for name, value in entry.items()} for entry in entries + repeats]
+    return [
+        {name: value if name in spared else spoil(value) for name, value in entry.items()}
+        for entry in entries + repeats
+    ]
 
 
 def _spoil_files(files, seed):
     chance = random.Random(seed)
     added = [{**files[0], "file_path": path} for path in FILE_PATHS]
-    return [{**file, "file_bytes": chance.choice([file["file_bytes"]] * 4 + [b"", b"\xff" * 99])} for file in files + added]
+    return [
+        {**file, "file_bytes": chance.choice([file["file_bytes"]] * 4 + [b"", b"\xff" * 99])} for file in files + added
+    ]

@@ -19,7 +19,17 @@ def test_a_job_takes_its_locations_from_a_file_and_options_from_both(spark, sour
     source.table("dispatch_calls", [{"dis_no": "a", "cfs_datetime": datetime(2016, 1, day)} for day in (1, 20)])
     config = {"source": source.path, "store": store.folder.location, "options": {"run_date": "2016-01-25", "days": 90}}
     (tmp_path / "job.json").write_text(json.dumps(config))
-    main(["run", "recent_calls_load", "days=10", "--config", str(tmp_path / "job.json"), "--output", str(tmp_path / "out")])
+    main(
+        [
+            "run",
+            "recent_calls_load",
+            "days=10",
+            "--config",
+            str(tmp_path / "job.json"),
+            "--output",
+            str(tmp_path / "out"),
+        ]
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "dis_id") == [(2,)]
 
     main(["show", "--store", store.folder.location])
