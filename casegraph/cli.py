@@ -41,7 +41,11 @@ _OPTION_PARSERS: dict[Any, Callable[[str], Any]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
-    chosen = parser.parse_args(arguments)
+    chosen, options = parser.parse_known_args(arguments)
+    stray = [text for text in options if chosen.command is not _run or "=" not in text or text.startswith("-")]
+    if stray:
+        parser.error(f"unrecognized arguments: {' '.join(stray)}")
+    chosen.options = dict(text.split("=", 1) for text in options)
     try:
         chosen.command(chosen)
     except UsageError as error:
@@ -61,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that 'list' prints")
-    run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job; lists are comma-separated")
+    run.epilog = "Give the job's own options as NAME=VALUE, with commas between the items of a list."
     run.add_argument("--config", type=Path, help="a JSON file with any of source, store, output and options")
     run.add_argument("--source", help="the folder or JDBC URL to read")
     run.add_argument("--store", help="the store to load into")
@@ -117,7 +121,7 @@ def _run(chosen: argparse.Namespace) -> None:
     job = JOBS[chosen.job]
     config = json.loads(chosen.config.read_text()) if chosen.config else {}
     source, store, output = (getattr(chosen, name) or config.get(name) for name in ("source", "store", "output"))
-    given = config.get("options", {}) | dict(option.partition("=")[::2] for option in chosen.options)
+    given = config.get("options", {}) | chosen.options
     if not source:
         raise UsageError("give --source, or a configuration with a source")
     if "store_dir" in _option_types(job):

@@ -27,11 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def components_by_shared_value(memberships: DataFrame) -> DataFrame:
     """Like :func:`connected_components`, for ``(node, value)`` rows where a shared value connects nodes.
 
-    Each node is tied to the least one with its value, never to all the others.
+    Each node is tied to the least one with its value, the *hub*, never to all the others. Most nodes have a
+    single hub and need only follow it, so just the links between the hubs of the rest enter the passes.
     """
     rows = memberships.toDF("node", "value").where("value IS NOT NULL")
     hubs = rows.groupBy("value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    return connected_components(skew_join(rows, hubs, "value").select("node", "hub"))
+    tied = materialize(skew_join(rows, hubs, "value").select("node", "hub"))
+    homes = tied.groupBy("node").agg(F.min("hub").alias("home"))
+    merged = connected_components(skew_join(tied, homes, "node").select("hub", "home")).toDF("home", "component")
+    placed = skew_join(homes, merged, "home", "left").selectExpr("node", "ifnull(component, home) AS component")
+    return placed.where("node != component")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

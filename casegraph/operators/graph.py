@@ -15,19 +15,20 @@ sets a mapping fills, it costs one scan and one shuffle, and edges need no join
 ends come from the same row.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog
 from casegraph.functions.identifiers import path_safe
-from casegraph.functions.text import Cell, clean_sql, column, quoted, text_literal
+from casegraph.functions.text import Cell, clean, column, quoted, text_literal
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.joins import union_all
 from casegraph.operators.merge import MergeRule
-from casegraph.operators.rejects import MISSING_ID, REJECT, REJECT_TYPE, UNPARSABLE, with_reject_column
+from casegraph.operators.rejects import MISSING_ID, REJECT, UNPARSABLE, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
 
 FACT_COLUMNS = ("set_name", "id", "target", "property", "value")
@@ -36,6 +37,8 @@ FACT_RULE = MergeRule(FACT_COLUMNS)
 
 Parser = Callable[[str], Column]
 
+_OFFER_FIELDS = ("set_name", "ends", "reason", "properties", "values")
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class _Member:
@@ -126,102 +129,103 @@ class GraphMapping:
 
 def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
     """Run several mappings, each over its own rows, into one graph with a single shuffle."""
-    facts = union_all(_facts(mapping, rows) for mapping, rows in inputs).distinct()
+    facts = union_all(_FanOut(mapping, rows).facts() for mapping, rows in inputs).distinct()
     sets = dict.fromkeys(name for mapping, _ in inputs for name in mapping.sets)
     catalog = reduce(Catalog.ensure, (mapping.declarations() for mapping, _ in inputs))
     scope = column("scope") if "scope" in facts.columns else None
     return SetRows(facts, column("set_name"), tuple(sets), FACT_RULE, catalog, scope)
 
 
-@dataclass(frozen=True)
-class _Slots:
-    """The names of the columns that hold one member's evaluated condition, id and values."""
+class _FanOut:
+    """One mapping applied to one frame: each row fans out into its members, and each member into its facts.
 
-    when: str | None
-    id: str | None
-    values: dict[str, str]
+    Every expression is first evaluated into a column of its own (a *slot*). That way an id is computed once
+    for an entity and all its edges, and Spark shares the work that, say, the parts of a name have in common.
+    """
 
+    def __init__(self, mapping: GraphMapping, rows: DataFrame):
+        self._mapping = mapping
+        self._row_id = rows.columns[0]
+        self._slots: dict[str, Column] = {}
+        members = mapping.members
+        self._conditions = {member: self._slot(member.when) for member in members if member.when is not None}
+        self._ids = {member: self._slot(member.id) for member in members if isinstance(member, Entity)}
+        self._values = {
+            member: {name: self._slot(value) for name, value in member.properties().items()} for member in members
+        }
+
+        evaluated = clean_cells(with_reject_column(rows)).withColumns(self._slots)
+        self._types = {name.lower(): datatype for name, datatype in evaluated.dtypes}
+        self._rows = clean_cells(evaluated, [slot for slot in self._slots if self._types[slot] == "string"])
+
+    def facts(self) -> DataFrame:
+        """The facts, with repeats, and the rejects. Rows that came in rejected pass through."""
+        mapping = self._mapping
+        offers = F.array_compact(F.array(*(offer for member in mapping.members for offer in self._offers(member))))
+        scope = [path_safe(mapping.scope).alias("scope")] if mapping.scope else []
+        offered = F.inline_outer(F.when(F.isnull(REJECT), offers)).alias(*_OFFER_FIELDS)
+        facts = (
+            self._rows.select(column(self._row_id).alias("row_id"), *scope, REJECT, offered)
+            .selectExpr("*", "ends[0] AS id", "ends[1] AS target")
+            .selectExpr("*", "inline_outer(arrays_zip(properties, values)) AS (property, value)")
+            .where(f"value IS NOT NULL OR property IS NULL AND (set_name IS NOT NULL OR {REJECT} IS NOT NULL)")
+        )
+        reject = rejection(mapping.source, *map(column, ("row_id", "reason", "set_name", "property", "value")))
+        kept = [*FACT_COLUMNS, "scope"] if mapping.scope else FACT_COLUMNS
+        return facts.select(*kept, F.nvl2("reason", reject, REJECT).alias(REJECT))
+
+    def _offers(self, member: Entity | Edge) -> Iterator[Column]:
+        """What one member takes from a row: itself with its values, then each cell that it could not parse."""
+        ends = [member] if isinstance(member, Entity) else [member.source, member.target]
+        ids = [self._ids[end] for end in ends]
+        applies = [slot for part, slot in self._conditions.items() if part in (member, *ends)]
+        if isinstance(member, Edge):
+            applies += [f"{quoted(slot)} IS NOT NULL" for slot in ids]
+
+        reason = F.expr(f"if({quoted(ids[0])} IS NULL, '{MISSING_ID}', NULL)")
+        yield _offer(applies, member.set_name, ids, reason, *self._properties_and_values(member))
+        for name, (cell, _) in member.parsers().items():
+            refused = [*applies, f"{quoted(self._values[member][name])} IS NULL", f"{quoted(cell)} IS NOT NULL"]
+            yield _offer(refused, member.set_name, [], F.lit(UNPARSABLE), _constants([name]), _texts([cell]))
+
+    def _properties_and_values(self, member: Entity | Edge) -> tuple[Column, Column]:
+        """Two arrays of equal length. Their leading nulls become the fact that the member exists."""
+        slots = self._values[member]
+        single = [name for name, slot in slots.items() if not self._type(slot).startswith("array")]
+        properties, values = _constants([None, *single]), _texts([None, *(slots[name] for name in single)])
+        for name in (name for name in slots if name not in single):
+            items = F.ifnull(column(slots[name]), F.array())
+            properties = F.concat(properties, F.array_repeat(F.lit(name), F.size(items)))
+            values = F.concat(values, F.transform(items, lambda item: clean(item.cast("string"))))
+        return properties, values
+
+    def _slot(self, value: Cell) -> str:
+        if isinstance(value, str):
+            return value
+        slot = f"_slot{len(self._slots)}"
+        self._slots[slot] = value
+        return slot
 
-def _evaluate(mapping: GraphMapping, rows: DataFrame) -> tuple[DataFrame, dict[_Member, _Slots]]:
-    """Evaluate each expression of the mapping once per row, into a column of its own."""
-    conditions: dict[str, Column] = {}
-    computed: dict[str, Column] = {}
+    def _type(self, slot: str) -> str:
+        if slot.lower() not in self._types:
+            raise ValueError(f"the mapping of {self._mapping.source} reads {slot!r}, which is not a column of its rows")
+        return self._types[slot.lower()]
 
-    def slot(value: Cell, among: dict[str, Column]) -> str:
-        if isinstance(value, str):
-            return quoted(value)
-        name = f"_slot{len(conditions) + len(computed)}"
-        among[name] = value
-        return name
-
-    slots = {
-        member: _Slots(
-            when=None if member.when is None else slot(member.when, conditions),
-            id=slot(member.id, computed) if isinstance(member, Entity) else None,
-            values={name: slot(value, computed) for name, value in member.properties().items()},
-        )
-        for member in mapping.members
-    }
-    evaluated = clean_cells(with_reject_column(rows)).withColumns(conditions | computed)
-    texts = [name for name, datatype in evaluated.dtypes if name in computed and datatype == "string"]
-    return clean_cells(evaluated, texts), slots
-
-
-def _pair(name: str | None, value: str) -> str:
-    label = "string(NULL)" if name is None else text_literal(name)
-    return f"named_struct('property', {label}, 'value', string({value}))"
-
-
-def _offer(when: list[str], set_name: str, pairs: str, ends: Sequence[str] = (), reason: str = "NULL") -> str:
-    source, target = [*ends, "NULL", "NULL"][:2]
-    return (
-        f"if({' AND '.join(when) or 'true'}, named_struct('set_name', {text_literal(set_name)}, "
-        f"'id', string({source}), 'target', string({target}), 'reason', string({reason}), 'pairs', {pairs}), NULL)"
-    )
-
-
-def _offers(member: Entity | Edge, slots: dict[_Member, _Slots], arrays: set[str]) -> list[str]:
-    """SQL for what one member takes from a row: itself with its values, and the cells it could not parse."""
-    own = slots[member]
-    ends = [own] if isinstance(member, Entity) else [slots[member.source], slots[member.target]]
-    when = [slot.when for slot in (own, *ends) if slot.when]
-    if isinstance(member, Edge):
-        when += [f"{end.id} IS NOT NULL" for end in ends]
-
-    single = [_pair(name, value) for name, value in own.values.items() if value not in arrays]
-    lists = [f"array({', '.join([_pair(None, 'NULL'), *single])})"] + [
-        f"transform(ifnull({value}, array()), item -> {_pair(name, clean_sql('string(item)'))})"
-        for name, value in own.values.items()
-        if value in arrays
-    ]
-    ids = [end.id for end in ends]
-    reason = f"if({ids[0]} IS NULL, '{MISSING_ID}', NULL)"
-    offers = [_offer(when, member.set_name, f"concat({', '.join(lists)})", ids, reason)]
-
-    for name, (cell, _) in member.parsers().items():
-        refused = [*when, f"{own.values[name]} IS NULL", f"{quoted(cell)} IS NOT NULL"]
-        offers.append(_offer(refused, member.set_name, f"array({_pair(name, quoted(cell))})", reason=f"'{UNPARSABLE}'"))
-    return offers
-
-
-def _facts(mapping: GraphMapping, rows: DataFrame) -> DataFrame:
-    """Fan each row out into its members, and each member into its facts. Rejected input passes through."""
-    evaluated, slots = _evaluate(mapping, rows)
-    listed = [name for name, datatype in evaluated.dtypes if datatype.startswith("array")]
-    arrays = {*listed, *map(quoted, listed)}
-    offers = ", ".join(offer for member in mapping.members for offer in _offers(member, slots, arrays))
-    reject = f"CAST(struct({text_literal(mapping.source)}, _row, set_name, property, reason, value) AS {REJECT_TYPE})"
-    scope = ["scope"] if mapping.scope else []
-    if mapping.scope:
-        evaluated = evaluated.withColumn("scope", path_safe(mapping.scope))
-    return (
-        evaluated.selectExpr(
-            f"{quoted(rows.columns[0])} AS _row",
-            *scope,
-            REJECT,
-            f"inline_outer(if({REJECT} IS NULL, array_compact(array({offers})), NULL))",
-        )
-        .selectExpr("*", "inline_outer(pairs)")
-        .where(f"value IS NOT NULL OR property IS NULL AND (set_name IS NOT NULL OR {REJECT} IS NOT NULL)")
-        .selectExpr(*FACT_COLUMNS, *scope, f"if(reason IS NULL, {REJECT}, {reject}) AS {REJECT}")
-    )
+
+def _constants(texts: list[str | None]) -> Column:
+    """An array of text constants."""
+    return F.expr(f"array({', '.join('string(NULL)' if text is None else text_literal(text) for text in texts)})")
+
+
+def _texts(columns: list[str | None]) -> Column:
+    """An array of the named columns as text, with null for ``None``."""
+    items = ("NULL" if name is None else quoted(name) for name in columns)
+    return F.expr(f"array({', '.join(f'string({item})' for item in items)})")
+
+
+def _offer(
+    conditions: list[str], set_name: str, ids: list[str], reason: Column, properties: Column, values: Column
+) -> Column:
+    """One member of one row as a struct, or null unless all the SQL conditions hold."""
+    offer = F.struct(F.lit(set_name), _texts([*ids, None, None][:2]), reason, properties, values)
+    return F.when(F.expr(" AND ".join(conditions)), offer) if conditions else offer

@@ -11,9 +11,9 @@ from casegraph.operators.joins import skew_join
 from casegraph.sources.literals import literal_table
 
 
-def edges_of(facts: DataFrame, set_name: str) -> DataFrame:
-    """The distinct ``id, target`` pairs of one edge set."""
-    return facts.where((F.col("set_name") == set_name) & F.isnull("property")).select("id", "target")
+def edge_ends(facts: DataFrame) -> DataFrame:
+    """The ``id, target`` pair of each edge."""
+    return facts.where("target IS NOT NULL AND property IS NULL").select("id", "target")
 
 
 def set_summary(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.operators.graph_views import edges_of, loose_ends
+from casegraph.operators.graph_views import edge_ends, loose_ends
 from casegraph.operators.joins import count_reachable
 from casegraph.plans.jail.mappings import booking_mapping, charge_mapping
 from casegraph.plans.jail.photos import load_photos
@@ -32,8 +32,8 @@ def subject_summary(stored: Snapshot) -> DataFrame:
         F.expr("count_if(set_name = 'interacted_with') AS officers"),
         F.expr("count_if(property = 'mugshot') AS photos"),
     )
-    bookings = edges_of(stored.graph("booked_in"), "booked_in")
-    charges = edges_of(stored.graph("appears_in"), "appears_in").select("target", "id")
+    bookings = edge_ends(stored.graph("booked_in"))
+    charges = edge_ends(stored.graph("appears_in")).select("target", "id")
     return own.join(count_reachable(bookings, charges, "charges"), "id", "left").selectExpr(
         "id AS subject_id", "bookings", "ifnull(charges, 0) AS charges", "officers", "photos"
     )

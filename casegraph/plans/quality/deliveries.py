@@ -11,7 +11,7 @@ from casegraph.functions.codes import decode
 from casegraph.functions.text import trim
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.profiling import profile_cells
-from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, rejection
+from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, rejection, report_alongside
 from casegraph.sources.feeds import FEED_COLUMNS, HEADERS, split_record
 from casegraph.sources.literals import literal_table
 from casegraph.sources.tables import read_table
@@ -62,19 +62,23 @@ def write_feed_folders(records: DataFrame, path: str) -> None:
 def csv_feed_validation(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check every delivered file against its feed's header, and count its records by what is wrong with them.
 
-    Accepted records become the export ``accepted_feeds``; the others are quarantined with file and line.
+    Accepted records become the export ``accepted_feeds``; the others are quarantined with file and line. The
+    counts come from the same pass as the quarantine and are kept as ``report.feed_validation``.
     """
     classified = classify_records(read_table(spark, source_dir, "export_records"))
     verdict = F.col("verdict")
     reject = rejection(F.col("file_name"), F.col("line_no"), verdict, text=F.col("record_text"))
-    with Store(spark, store_dir).load("feed_validation") as load:
-        load.export("accepted_feeds", lambda path: write_feed_folders(classified.where(verdict == "accepted"), path))
-        load.quarantine(classified.where(~verdict.isin("header", "accepted")).select(reject.alias(REJECT)))
-    return classified.groupBy("feed", "file_name").agg(
+    reported = report_alongside(classified, [F.when(~verdict.isin("header", "accepted"), reject)])
+    counts = reported.groupBy("feed", "file_name", REJECT).agg(
         F.expr("count_if(verdict = 'header') > 0 AND count_if(verdict = 'bad_header') = 0 AS header_ok"),
         F.expr("count_if(line_no > 1) AS records"),
         *(F.count_if(verdict == name).alias(name) for name in RECORD_VERDICTS),
     )
+    store = Store(spark, store_dir)
+    with store.load("feed_validation") as load:
+        load.export("accepted_feeds", lambda path: write_feed_folders(classified.where(verdict == "accepted"), path))
+        load.put("report.feed_validation", counts)
+    return store.read("report.feed_validation")
 
 
 def catalog_stubs(profile: DataFrame) -> DataFrame:

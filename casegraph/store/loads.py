@@ -168,8 +168,10 @@ class Load:
         if rejects := written.pop(_QUARANTINE_FOLDER, None):
             layout = Layout(StructType([frame.schema[REJECT]]), MergeRule((REJECT,)))
             parts.append(_Part(quarantine_set(self.name), layout, rejects, new_version=False))
-        scopes = {""} | {"".join(folder.partition(SCOPE_MARK)[1:]) for folder in written}
-        paths = {name + scope: written.get(_folder_name(name) + scope) for name in rows.sets for scope in scopes}
+        scopes = {""} if rows.scope is None else {SCOPE_MARK + folder.partition(SCOPE_MARK)[2] for folder in written}
+        paths = {name + scope: written.pop(_folder_name(name) + scope, None) for name in rows.sets for scope in scopes}
+        if written:
+            raise ValueError(f"rows were sent to {sorted(written)}, which are not among the sets {rows.sets}")
         layout = Layout(StructType([column for column in rows.frame.schema if column.name != REJECT]), rows.rule)
         return parts + [_Part(name, layout, path, is_new_version(name)) for name, path in paths.items()]
 

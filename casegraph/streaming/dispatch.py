@@ -96,8 +96,10 @@ def link_parties(calls: DataFrame, persons: DataFrame, store: Store, interval: s
         all_ends = new_ends = new_edges.select(*edge_key)
         changes = [new_edges]
         if edges.set_name in stored:
-            changes.append(skew_join(new_ends, stored.read_unmerged(known.set_name), "dis_id"))
-            all_ends = new_ends.union(stored.read_unmerged(edges.set_name).select(*edge_key))
+            # Call ids grow with time, so this range lets Parquet statistics skip most of what is stored.
+            nearby = F.col("dis_id").between(*batch.selectExpr("min(dis_id)", "max(dis_id)").first())
+            changes.append(skew_join(new_ends, stored.read_unmerged(known.set_name).where(nearby), "dis_id"))
+            all_ends = new_ends.union(stored.read_unmerged(edges.set_name).where(nearby).select(*edge_key))
         changes.append(skew_join(all_ends, new_calls.rows, "dis_id"))
         load.merge(new_calls)
         load.merge(edges.apply(union_all(changes)))

@@ -54,10 +54,10 @@ def test_a_condition_routes_rows_without_rejecting_the_others(rows):
 
 
 def test_mappings_meet_in_shared_sets(mapping, rows, spark):
-    details = GraphMapping("court", [Entity("cases", "case", columns=["judge"])])
-    graph = map_graph((mapping, rows), (details, spark.createDataFrame([("c1", "Doe")], "case string, judge string")))
+    details = GraphMapping("court", [Entity("cases", "case", columns=["clerk"])])
+    graph = map_graph((mapping, rows), (details, spark.createDataFrame([("c1", "Doe")], "case string, clerk string")))
     assert rows_of(graph.rows.where("set_name = 'cases'"), "id", "value") == [("c1", None), ("c1", "Doe")]
-    assert graph.catalog.type_of("cases").properties == ("cases.id", "cases.judge")
+    assert graph.catalog.type_of("cases").properties == ("cases.id", "cases.clerk")
 
 
 def test_any_number_of_sets_costs_one_scan_and_one_shuffle(mapping, rows):
@@ -72,6 +72,11 @@ def test_an_edge_to_an_entity_outside_the_mapping_is_refused():
         GraphMapping("report", [inside, Edge("e", inside, outside)])
 
 
+def test_a_misspelt_column_is_named_before_any_data_is_read(rows):
+    with pytest.raises(ValueError, match="'clerk'"):
+        GraphMapping("report", [Entity("cases", "CASE", columns=["clerk"])]).apply(rows)
+
+
 def test_views_of_a_graph(mapping, rows):
     graph = mapping.apply(rows)
     assert rows_of(set_summary(graph.rows)) == [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from casegraph import Edge, Entity, GraphMapping, RecordMapping, Store
 from casegraph.folders import scratch_folder
 from casegraph.operators.records import row_count
+from casegraph.operators.set_rows import SetRows
 from tests.support.tables import physical_plan, rows_of
 
 
@@ -53,6 +54,17 @@ def test_only_the_scopes_present_get_new_versions(store, people):
     assert store.graph("knows").isEmpty()
 
 
+def test_a_scoped_load_leaves_the_unscoped_set_of_that_name_alone(store, people):
+    store.replace("list", people(("1", "Ann")))
+    store.replace("list", people(("2", "Elm"), scope="name"))
+    assert names(store.read("people")) == [("1", "Ann")]
+
+
+def test_rows_sent_to_an_unlisted_set_fail_the_load_rather_than_vanish(spark, store):
+    with pytest.raises(ValueError, match="not among the sets"):
+        store.replace("routes", SetRows.routed(spark.range(1), F.lit("elsewhere"), ["here"]))
+
+
 def test_a_set_may_have_any_name(store, people):
     store.merge("a/b", people(("1", "Ann"), set_name="../é {x}*"))
     assert names(store.read("../é {x}*")) == [("1", "Ann")]

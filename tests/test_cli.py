@@ -49,10 +49,11 @@ def test_a_stream_loads_what_has_arrived(store, tmp_path):
         (["sheriff_records_run", "loads=parking"], "usage: loads=gangs,cad,jail,mugshots"),
         (["trial_sample", "size=3"], "no option size"),
         (["trial_sample", "seed=many"], "cannot read 'many'"),
+        (["trial_sample", "--seed=1"], "unrecognized arguments"),
         (["no_such_job"], "invalid choice"),
     ],
 )
 def test_a_wrong_call_gives_a_usage_message(source, store, capsys, arguments, message):
     with pytest.raises(SystemExit):
-        main(["run", *arguments, "--source", source.path, "--store", store.folder.location])
+        main(["run", arguments[0], "--source", source.path, "--store", store.folder.location, *arguments[1:]])
     assert message in capsys.readouterr().err
