@@ -16,6 +16,8 @@ from casegraph.sources.literals import literal_table
 
 
 class MappedProperty(NamedTuple):
+    """A property, the column that fills it and its declared datatype."""
+
     source_column: str
     fqn: str
     datatype: str | None

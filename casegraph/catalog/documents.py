@@ -34,6 +34,7 @@ Document = Mapping[str, Any]
 
 
 def parse_document(text: str, file_name: str) -> Document:
+    """A catalogue file as plain data, read as JSON or YAML by its ending."""
     if file_name.endswith(".json"):
         return json.loads(text)
     if yaml is None:

@@ -46,6 +46,8 @@ def _united(first: Iterable[str], second: Iterable[str]) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class PropertyType:
+    """A datatype in lower case, and whether values are personal data or searched by sound."""
+
     datatype: str | None = "string"
     personal: bool = False
     phonetic: bool = False
@@ -64,6 +66,8 @@ class EntityType:
 
 @dataclass(frozen=True)
 class EntitySet:
+    """A named collection of one entity or association type, and whom to ask about it."""
+
     type_name: str
     contacts: tuple[str, ...] = ()
 
@@ -81,6 +85,8 @@ class DeclaredMapping:
 
 @dataclass
 class Catalog:
+    """Declarations by normalised name, and the mappings in the order declared."""
+
     properties: dict[str, PropertyType] = field(default_factory=dict)
     types: dict[str, EntityType] = field(default_factory=dict)
     sets: dict[str, EntitySet] = field(default_factory=dict)
@@ -109,6 +115,7 @@ class Catalog:
         return cls(properties, {name: declared}, {name: EntitySet(name)})
 
     def type_of(self, set_name: str) -> EntityType | None:
+        """The type of a set; ``None`` if the set or its type is not declared."""
         declared = self.sets.get(normal_name(set_name))
         return self.types.get(declared.type_name) if declared else None
 
@@ -140,6 +147,7 @@ class Catalog:
 
     @classmethod
     def from_json(cls, data: Mapping[str, Any]) -> "Catalog":
+        """The inverse of :meth:`to_json`."""
         def section(name: str, kind: type) -> dict[str, Any]:
             return {
                 key: kind(**{part: tuple(held) if isinstance(held, list) else held for part, held in item.items()})

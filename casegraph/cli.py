@@ -1,8 +1,9 @@
-"""The command line: ``python -m casegraph list | run | stream | show``."""
+"""The command line: ``python -m casegraph list | run | stream | show | history | check``."""
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casegraph.operators.graph_views import loose_ends
 from casegraph.operators.selection import BoundingBox
 from casegraph.plans.registry import JOBS, JOBS_BY_AREA, Job
 from casegraph.session import UsageError, build_session
@@ -40,6 +42,9 @@ _OPTION_PARSERS: dict[Any, Callable[[str], Any]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command, by default the one given on the command line."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("casegraph").setLevel(logging.INFO)
     parser = _parser()
     chosen, options = parser.parse_known_args(arguments)
     stray = [text for text in options if chosen.command is not _run or "=" not in text or text.startswith("-")]
@@ -81,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("set", nargs="?", help="the set to print; without it, all sets are listed")
     show.add_argument("--store", required=True)
     show.add_argument("--version", type=int)
+
+    for name, action in (("history", _history), ("check", _check)):
+        command(name, action).add_argument("--store", required=True)
     return parser
 
 
@@ -168,3 +176,18 @@ def _show(chosen: argparse.Namespace) -> None:
         stored.read(chosen.set, chosen.version).show()
     else:
         raise UsageError(f"the store has no set {chosen.set}")
+
+
+def _history(chosen: argparse.Namespace) -> None:
+    """List a store's commits, newest first."""
+    for commit in Store(_session(), chosen.store).history():
+        print(*commit, sep="\t")
+
+
+def _check(chosen: argparse.Namespace) -> None:
+    """Fail if any stored edge lacks an end of a type that it allows."""
+    stored = Store(_session(), chosen.store).snapshot()
+    loose = loose_ends(stored.graph(), stored.catalog).groupBy("set_name", "side").sum("edges").collect()
+    if loose:
+        raise SystemExit("\n".join(f"{name}: {edges} edge(s) without a {side}" for name, side, edges in sorted(loose)))
+    print("every edge has both its ends")

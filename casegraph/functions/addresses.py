@@ -14,6 +14,8 @@ SPECIAL_LOCATIONS = ("/", "HOMELESS", "LAT:", "TRANSIENTS", "VARIOUS")
 
 
 class StreetParts(NamedTuple):
+    """The parts of a street address. ``name`` includes the suffix."""
+
     number: Column
     name: Column
     suffix: Column

@@ -10,6 +10,7 @@ from casegraph.operators.rejects import keep_where
 
 
 def text_columns(frame: DataFrame) -> list[str]:
+    """The names of the string columns."""
     return [name for name, datatype in frame.dtypes if datatype == "string"]
 
 

@@ -60,9 +60,11 @@ class _Member:
         return list(dict.fromkeys([*self.columns, *self.parsed, *self.derived]))
 
     def parsers(self) -> dict[str, tuple[str, Parser]]:
+        """The source column and parser of each parsed property."""
         return {name: (name, entry) if callable(entry) else entry for name, entry in self.parsed.items()}
 
     def properties(self) -> dict[str, Cell]:
+        """The column or expression behind each property."""
         parsed = {name: parse(cell) for name, (cell, parse) in self.parsers().items()}
         return {**{name: name for name in self.columns}, **parsed, **self.derived}
 
@@ -75,6 +77,7 @@ class Entity(_Member):
     id: Cell
 
     def declaration(self) -> Catalog:
+        """The set and type that this member implies."""
         return Catalog.for_set(self.set_name, ("id",), dict.fromkeys(self.property_names, "string"))
 
 
@@ -87,6 +90,7 @@ class Edge(_Member):
     target: Entity
 
     def declaration(self) -> Catalog:
+        """The set and type that this member implies."""
         datatypes = dict.fromkeys(self.property_names, "string")
         ends = (self.source.set_name, self.target.set_name)
         return Catalog.for_set(self.set_name, ("id", "target"), datatypes, ends)
@@ -116,9 +120,11 @@ class GraphMapping:
 
     @property
     def sets(self) -> tuple[str, ...]:
+        """The names of the sets that the mapping fills."""
         return tuple(dict.fromkeys(member.set_name for member in self.members))
 
     def declarations(self) -> Catalog:
+        """The given catalogue, completed for the sets that it lacks."""
         undeclared = (member for member in self.members if self.catalog.type_of(member.set_name) is None)
         return reduce(Catalog.ensure, (member.declaration() for member in undeclared), self.catalog)
 

@@ -18,6 +18,8 @@ ORDER = "_order"
 
 
 class Policy(StrEnum):
+    """How the values of one key become one. :mod:`casegraph.operators.records` describes each."""
+
     ALL = "all"
     LAST = "last"
     FIRST = "first"

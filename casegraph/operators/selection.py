@@ -11,6 +11,8 @@ from casegraph.functions.text import Cell, column
 
 
 class BoundingBox(NamedTuple):
+    """An area between two longitudes and two latitudes, in degrees."""
+
     west: float
     east: float
     south: float
@@ -29,10 +31,12 @@ class LookBack(NamedTuple):
 
     @property
     def start(self) -> datetime:
+        """The first wall-clock time in the window."""
         return datetime.combine(self.run_date - timedelta(days=self.days), time.min)
 
     @property
     def start_column(self) -> Column:
+        """The start as a ``timestamp_ntz`` constant."""
         return F.lit(self.start.isoformat()).cast("timestamp_ntz")
 
 

@@ -44,8 +44,10 @@ class SetRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The accepted rows of all the sets."""
         return accepted(self.finished)
 
     @property
     def rejects(self) -> DataFrame:
+        """What was left out: ``source, source_row, set_name, field, reason, text``."""
         return rejected(self.frame).select(f"{REJECT}.*")

@@ -24,11 +24,13 @@ Row = Mapping[str, str | None]
 
 
 def assessment_id(row: Row) -> str | None:
+    """An id function: the prefixed visit id, or none for a blank."""
     visit = (row["visit_id"] or "").strip(PADDING)
     return f"ASSESSMENT-{visit}" if visit else None
 
 
 def systolic_pressure(row: Row) -> int | None:
+    """A value function that can fail: the first number of a reading like ``120/80``."""
     reading = (row["bloodpressure"] or "").strip(PADDING)
     if not reading:
         return None
@@ -38,6 +40,7 @@ def systolic_pressure(row: Row) -> int | None:
 
 
 def symptom_terms(row: Row) -> set[str]:
+    """A collection function: the words of the symptoms in lower case."""
     return {word.lower() for word in re.findall("[A-Za-z]+", row["symptoms"] or "")}
 
 

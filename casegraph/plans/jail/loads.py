@@ -15,10 +15,12 @@ from casegraph.store import Load, Snapshot, Store
 
 
 def load_bookings(load: Load, source_dir: str) -> None:
+    """Write subjects, bookings, records and officers as new versions."""
     load.replace(booking_mapping().apply(read_spread(load.spark, source_dir, "jail_bookings")))
 
 
 def load_charges(load: Load, source_dir: str) -> None:
+    """Merge charges, offences and sentences, and what they add to bookings."""
     load.merge(charge_mapping().apply(read_spread(load.spark, source_dir, "jail_charges")))
 
 
@@ -64,15 +66,13 @@ def jail_charges_graph(spark: SparkSession, source_dir: str, store_dir: str | No
     return store.graph(*load.sets)
 
 
-def jail_graph_integrity(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, loads: Sequence[str] = ("charges", "bookings")
-) -> DataFrame:
-    """Run the chosen loads, then list edge ends that are no stored entity of a type that the edge allows.
+def jail_graph_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rehearse loading a new version of the bookings over stored charges, and list the edge ends that it loses.
 
-    A load never makes such an edge itself. They arise as in the default order here: a new version of the
-    bookings lacks some that the charges stored before it point to.
+    A load never makes an edge without both ends, but a new version of a set may lack entities that edges of
+    other loads point to. The rehearsal uses a scratch store and changes no real one.
     """
-    store = Store(spark, store_dir)
-    run_steps(store, source_dir, LOADS, loads)
+    store = Store(spark)
+    run_steps(store, source_dir, LOADS, ["charges", "bookings"])
     stored = store.snapshot()
     return loose_ends(stored.graph(), stored.catalog)

@@ -13,7 +13,7 @@ from casegraph.functions.phonetics import plain_letters
 from casegraph.functions.text import Cell, clean, piece
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Entity
-from casegraph.operators.joins import skew_join, union_all, with_group_size
+from casegraph.operators.joins import skew_join, union_all
 from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import trigram_join
 from casegraph.plans.linking.signatures import SYSTEM_TABLES, source_id
@@ -50,7 +50,9 @@ def phonetic_name_index(spark: SparkSession, source_dir: str, store_dir: str | N
         .groupBy("source", "source_id", F.soundex("spelling").alias("code"))
         .agg(F.sort_array(F.collect_set("spelling")).alias("spellings"))
     )
-    index = with_group_size(entries, "code", "block_size").select(*entries.columns, "block_size")
+    # A letter and three digits up to 6 make at most 8,918 codes, so their sizes are safe to broadcast.
+    sizes = F.broadcast(entries.groupBy("code").agg(F.count("*").alias("block_size")))
+    index = entries.join(sizes, "code").select(*entries.columns, "block_size")
     store = Store(spark, store_dir)
     with store.load(SOUNDEX_INDEX) as load:
         load.put(SOUNDEX_INDEX, index.orderBy("code", "source_id"))

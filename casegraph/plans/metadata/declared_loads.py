@@ -1,5 +1,6 @@
 """Loads whose mappings are data, not code."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from casegraph.store import Store
 
 DECLARED_MODULES = ("jail_bookings", "jail_charges", "police_arrests", "health_visits")
 
+_log = logging.getLogger(__name__)
+
 
 def _module_rows(spark: SparkSession, source_dir: str, module: str) -> DataFrame:
     """The known table or feed of a module's name, or else any CSV files in a folder of that name."""
@@ -40,6 +43,8 @@ def catalog_driven_load(
     for module, catalog in read_modules(spark, source_dir, *modules).items():
         rows = _module_rows(spark, source_dir, module)
         members, skipped[module] = resolve_mappings(catalog, rows.columns)
+        for problem in skipped[module]:
+            _log.warning("module %s skips %s", module, problem)
         if members:
             inputs.append((GraphMapping(module, members, catalog), rows))
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casegraph.folders import materialize
 from casegraph.functions.dates import parse_instant, short_us_date, utc_text
 from casegraph.functions.identifiers import hashed_id, joined_id
 from casegraph.operators.cleaning import clean_cells
@@ -106,7 +107,8 @@ def numbered_versions(exports: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("agency").orderBy("export_date")
     versions = exports.select("agency", "export_date").distinct().withColumn("version", F.row_number().over(by_date))
     aged = versions.withColumn("age", F.max("version").over(Window.partitionBy("agency")) - F.col("version"))
-    return skew_join(exports, aged, ["agency", "export_date"])
+    # Written out, the list of versions has a measured size, so Spark can broadcast it and shuffle no arrest.
+    return skew_join(exports, materialize(aged), ["agency", "export_date"])
 
 
 def arrest_version(store: Store, version: int | None = None) -> DataFrame:

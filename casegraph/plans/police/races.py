@@ -62,7 +62,7 @@ def race_codes_decode(
         code_list = spark.read.csv(code_list_path, header=True)
     else:
         entries = [(feed, code, race) for feed, terms in RACE_TERMS.items() for code, race in terms.items()]
-        code_list = literal_table(spark, entries, "feed string, code string, race string")
+        code_list = F.broadcast(literal_table(spark, entries, "feed string, code string, race string"))
     rows = union_all(_coded_rows(read_feed(spark, source_dir, feed), feed) for feed in RACE_TERMS)
     store = Store(spark, store_dir)
     with store.load("race_terms") as load:

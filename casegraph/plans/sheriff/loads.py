@@ -45,18 +45,22 @@ def _export_mugshots(load: Load, mugshots: DataFrame) -> Future[str]:
 
 
 def load_gangs(load: Load, source_dir: str) -> None:
+    """Clean the membership export and write its sets as new versions."""
     load.replace(_clean_and_map(load, source_dir, gang_mapping()))
 
 
 def load_cad(load: Load, source_dir: str) -> None:
+    """Clean the call export and merge it."""
     load.merge(_clean_and_map(load, source_dir, cad_mapping()))
 
 
 def load_custody(load: Load, source_dir: str) -> None:
+    """Clean the custody report and merge it."""
     load.merge(_clean_and_map(load, source_dir, custody_mapping()))
 
 
 def load_mugshots(load: Load, source_dir: str) -> None:
+    """Convert the image folder to CSV and merge that into the people."""
     exported = _export_mugshots(load, _mugshots(load.spark, source_dir))
     load.merge(mugshot_mapping().apply(read_written_csv(load.spark, exported.result(), ["xref", "mugshot"])))
 

@@ -1,6 +1,7 @@
 """Writing to a store."""
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -32,6 +33,8 @@ _COMMIT_ATTEMPTS = 10
 _PARTITION = "set"
 _QUARANTINE_FOLDER = "quarantine~"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -188,17 +191,26 @@ class Store:
         self.folder = Folder(spark, location or scratch_folder(spark, "store"))
         self.max_parts = max_parts
 
-    def snapshot(self) -> Snapshot:
-        """The store as of its newest commit."""
-        return Snapshot(self.spark, self.folder, Manifest.read(self.folder))
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The store as of one commit, by default the newest."""
+        return Snapshot(self.spark, self.folder, Manifest.read(self.folder, number))
+
+    def history(self) -> Iterator[tuple[int, str, str]]:
+        """The number, time and load of each commit, newest first."""
+        for number in range(self.snapshot().number, 0, -1):
+            manifest = Manifest.read(self.folder, number)
+            yield number, manifest.made_at, manifest.made_by
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
+        """:meth:`Snapshot.read` on the newest commit."""
         return self.snapshot().read(name, version)
 
     def graph(self, *names: str) -> DataFrame:
+        """:meth:`Snapshot.graph` on the newest commit."""
         return self.snapshot().graph(*names)
 
     def quarantine(self, load_name: str) -> DataFrame:
+        """:meth:`Snapshot.quarantine` on the newest commit."""
         return self.snapshot().quarantine(load_name)
 
     @contextmanager
@@ -208,7 +220,8 @@ class Store:
             load = Load(self.spark, self.folder, name, pool)
             yield load
             touched = {part.set_name for part in load.finished_parts()}
-        manifest = self._commit(load.apply_to)
+        manifest = self._commit(name, load.apply_to)
+        _log.info("load %s committed %s to %s", name, ", ".join(sorted(touched)) or "no set", self.folder.location)
         for set_name in sorted(touched):
             if len(manifest.sets[set_name][-1].parts) > self.max_parts:
                 self.compact(set_name)
@@ -244,12 +257,12 @@ class Store:
             if parts[: len(folded)] == folded:
                 parts[: len(folded)] = [path]
 
-        self._commit(swap_parts)
+        self._commit(f"compaction of {name}", swap_parts)
 
-    def _commit(self, change: Callable[[Manifest], None]) -> Manifest:
+    def _commit(self, made_by: str, change: Callable[[Manifest], None]) -> Manifest:
         for _ in range(_COMMIT_ATTEMPTS):
             manifest = Manifest.read(self.folder)
             change(manifest)
-            if manifest.publish_next(self.folder):
+            if manifest.publish_next(self.folder, made_by):
                 return manifest
         raise OSError(f"could not commit to {self.folder.location}")

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ class Layout:
     rule: MergeRule | None
 
     def fits(self, other: "Layout") -> bool:
+        """Whether files of both layouts can be read as one set."""
         return self.rule == other.rule and self.schema.simpleString() == other.schema.simpleString()
 
     def to_json(self) -> str:
@@ -44,18 +46,20 @@ class Version:
 
 @dataclass
 class Manifest:
-    """The state of a store after ``number`` commits."""
+    """The state of a store after ``number`` commits, and which load made the last of them when."""
 
     number: int = 0
     sets: dict[str, list[Version]] = field(default_factory=dict)
     catalog: Catalog = field(default_factory=Catalog)
     exports: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    made_by: str | None = None
+    made_at: str | None = None
 
     @classmethod
-    def read(cls, folder: Folder) -> "Manifest":
-        """The newest commit, or an empty store."""
-        number = _newest_number(folder)
+    def read(cls, folder: Folder, number: int | None = None) -> "Manifest":
+        """One commit, by default the newest. Number 0 is the empty store."""
+        number = _newest_number(folder) if number is None else number
         if number == 0:
             return cls()
         data = json.loads(folder.read_text(_file_name(number)))
@@ -64,9 +68,10 @@ class Manifest:
             name: [Version(layouts[version["layout"]], version["parts"]) for version in versions]
             for name, versions in data["sets"].items()
         }
-        return cls(number, sets, Catalog.from_json(data["catalog"]), data["exports"], data["notes"])
+        catalog = Catalog.from_json(data["catalog"])
+        return cls(number, sets, catalog, data["exports"], data["notes"], data["made_by"], data["made_at"])
 
-    def publish_next(self, folder: Folder) -> bool:
+    def publish_next(self, folder: Folder, made_by: str) -> bool:
         """Commit this state on top of ``number``. False if another writer got there first."""
         layouts: dict[str, int] = {}
 
@@ -79,6 +84,8 @@ class Manifest:
             "catalog": self.catalog.to_json(),
             "exports": self.exports,
             "notes": self.notes,
+            "made_by": made_by,
+            "made_at": datetime.now(UTC).isoformat(timespec="seconds"),
         }
         return folder.publish_text(_file_name(self.number + 1), json.dumps(data))
 

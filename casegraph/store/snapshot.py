@@ -20,6 +20,7 @@ _FILE_SIZE_CLASSES = (128 << 10, 1 << 20)
 
 
 def quarantine_set(load_name: str) -> str:
+    """The name of the set that holds a load's rejects."""
     return f"quarantine.{load_name}"
 
 
@@ -41,6 +42,7 @@ class Snapshot:
 
     @property
     def sets(self) -> list[str]:
+        """The names of all sets, reports and quarantines."""
         return sorted(self._manifest.sets)
 
     @property

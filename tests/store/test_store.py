@@ -98,6 +98,13 @@ def test_overlapping_loads_both_take_effect_in_the_order_given(store, people):
     assert names(store.graph()) == [("1", "Ann"), ("2", "Bo")]
 
 
+def test_every_earlier_commit_stays_readable(store, people):
+    store.merge("monday", people(("1", "Ann")))
+    store.merge("tuesday", people(("2", "Bo")))
+    assert [(number, load) for number, _, load in store.history()] == [(2, "tuesday"), (1, "monday")]
+    assert names(store.snapshot(1).graph()) == [("1", "Ann")]
+
+
 def test_parts_are_folded_once_there_are_too_many(spark, tmp_path):
     store = Store(spark, str(tmp_path), max_parts=2)
     counted = RecordMapping("counts", {"id": "id"}, {"rows": row_count()}).apply(spark.range(2))

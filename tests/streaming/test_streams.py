@@ -97,8 +97,8 @@ def custody_file(folder, name, *records):
 
 def test_no_custody_file_counts_twice_even_if_the_stream_dies_just_after_storing_it(spark, store, tmp_path):
     class DyingStore(Store):
-        def _commit(self, change):
-            super()._commit(change)
+        def _commit(self, made_by, change):
+            super()._commit(made_by, change)
             raise OSError("stopped before Spark could record the batch")
 
     folder = tmp_path / "drop"

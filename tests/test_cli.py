@@ -36,6 +36,22 @@ def test_a_job_takes_its_locations_from_a_file_and_options_from_both(spark, sour
     assert "recent_calls\t1 version(s)" in capsys.readouterr().out
 
 
+def test_a_check_fails_once_a_new_version_has_left_edges_without_an_end(source, store, capsys):
+    source.table("jail_charges", [{"charge_id": "c", "jail_id": "never booked"}])
+    at_store = ["--store", store.folder.location]
+    main(["run", "jail_charges_graph", "--source", source.path, *at_store])
+    main(["check", *at_store])
+    main(["run", "jail_bookings_graph", "--source", source.path, *at_store])
+    with pytest.raises(SystemExit, match="appears_in: 1 edge"):
+        main(["check", *at_store])
+
+    capsys.readouterr()
+    main(["history", *at_store])
+    assert [line.split("\t")[::2] for line in capsys.readouterr().out.splitlines()] == [
+        ["2", "bookings"], ["1", "charges"]
+    ]
+
+
 def test_a_stream_loads_what_has_arrived(store, tmp_path):
     (tmp_path / "custody").mkdir()
     (tmp_path / "custody" / "a.csv").write_text(HEADERS["custody"] + "\n1,9,,,,,,,,,,\n")
