@@ -6,11 +6,17 @@ Nothing here forces a broadcast: Spark chooses one by itself when it measures a
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casegraph.functions.text import quoted
+
 Keys = str | Sequence[str]
 
+HOT_SHARE = 0.01
+
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -21,13 +27,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split across tasks.
+def splittable_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """An equi-join whose oversized partitions adaptive execution can always split across tasks.
 
-    Spark splits an oversized join partition only if both inputs come straight from the join's own
-    shuffles and no later step relies on the join's partitioning. An aggregate on the same key just
-    before or after the join, the usual case, silently turns that off. Joining on a hash of the key as
-    well gives the join a partitioning of its own, and a cheap numeric sort prefix.
+    Spark splits one only if both inputs come straight from the join's own shuffles and no later step relies
+    on the join's partitioning. An aggregate on the same key just before or after the join, the usual case,
+    silently turns that off. Joining on a hash of the key as well gives the join a partitioning of its own.
 
     Only ``left`` can be split in a left, semi or anti join, so there ``right`` should be unique by key.
     """
@@ -41,6 +46,42 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return joined.drop("_spread")
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """A :func:`splittable_join` for a ``left`` that may have hot keys and is cheap to read twice.
+
+    If a side is small enough to broadcast, nothing more is needed. Otherwise one pass over the keys of
+    ``left`` finds those with at least ``HOT_SHARE`` of its rows. Their rows are salted over all partitions,
+    and only their own matches in ``right`` are copied to each.
+    """
+    if how not in _SALTABLE_JOINS:
+        raise ValueError(f"how must be one of {_SALTABLE_JOINS}")
+    keys = _names(on)
+    if _fits_broadcast(right) or _fits_broadcast(left) or not (hot := _hot_values(left, F.xxhash64(*keys))):
+        return splittable_join(left, right, keys, how)
+
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1).cast("bigint")
+    # The salt is a hash of the row, not a random number, so a retried task sends each row to the same place.
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark estimates a frame to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_values(frame: DataFrame, value: Column) -> list[int]:
+    """The values that hold ``HOT_SHARE`` of the rows or more, by a sketch; there are at most a hundred."""
+    most = int(1 / HOT_SHARE)
+    rows, frequent = frame.select(value.alias("v")).selectExpr(
+        "count(*)", f"approx_top_k(v, {most}, {5 * most})"
+    ).first()
+    return [item for item, count in frequent if count >= HOT_SHARE * rows]
+
+
 def first_per_key(frame: DataFrame, key: Keys, order: str) -> DataFrame:
     """The row with the least ``order`` per key, reduced before the shuffle so a hot key costs nothing."""
     keys = _names(key)
@@ -75,6 +116,6 @@ def count_reachable(first_hop: DataFrame, second_hop: DataFrame, name: str) -> D
     widest = hops.groupBy(start).agg(F.max(F.struct("_width", "_via")).alias("_widest"))
 
     others = skew_join(hops, widest, start).where("_via != _widest._via")
-    offered = skew_join(others, ends, "_via").select(start, "_widest._via", "_end").distinct()
+    offered = skew_join(ends, others, "_via").select(start, "_widest._via", "_end").distinct()
     added = offered.join(ends, ["_via", "_end"], "left_anti").select(start, F.lit(1).alias("_width"))
     return widest.select(start, "_widest._width").union(added).groupBy(start).agg(F.sum("_width").alias(name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.text import Cell, column
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import skew_join, splittable_join
 
 TILE_ROWS = 2_000
 SMALL_BLOCK = 32
@@ -151,7 +151,7 @@ def trigram_join(
     theirs = texts.where("NOT is_left").selectExpr("text", "grams", "set_id AS right_set_id")
     shared = F.size(F.array_intersect("left_grams", "grams"))
     similarity = shared / (F.size("left_grams") + F.size("grams") - shared)
-    pairs = skew_join(skew_join(candidates, ours, "left_set_id"), theirs, "right_set_id")
+    pairs = splittable_join(splittable_join(candidates, ours, "left_set_id"), theirs, "right_set_id")
     scored = pairs.select("left_text", "text", similarity).toDF(left_name, right_name, "similarity")
     return scored.where(F.col("similarity") >= threshold)
 

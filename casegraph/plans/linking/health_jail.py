@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casegraph.folders import materialize
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import skew_join, union_all
+from casegraph.operators.joins import skew_join, splittable_join, union_all
 from casegraph.operators.similarity import edit_distance_join, near_date_join
 from casegraph.plans.health.visits import patient_id
 from casegraph.plans.linking.signatures import person_mentions
@@ -34,7 +34,7 @@ def link_health_jail_exact(spark: SparkSession, source_dir: str, store_dir: str
     pairs = shared.agg(F.count("*").alias("signatures"))
     for mentions, end, name in ((health, "subject_id", "visits"), (jail, "mni_no", "bookings")):
         contacts = mentions.groupBy(F.col("source_id").alias(end)).agg(F.count_distinct("contact").alias(name))
-        pairs = skew_join(pairs, contacts, end)
+        pairs = splittable_join(pairs, contacts, end)
     links = materialize(pairs.select("subject_id", "mni_no", "signatures", "visits", "bookings"))
 
     patient, subject = Entity("patients", patient_id()), Entity("subjects", "mni_no")
@@ -61,6 +61,6 @@ def link_health_jail_fuzzy(
     misspelt = edit_distance_join(ours, theirs, "birth_date", ["given", "surname"], max_edits)
     misdated = near_date_join(ours, theirs, ["given", "surname"], "birth_date", max_day_gap).where("day_gap > 0")
     matches = union_all([misspelt, misdated]).fillna(0)
-    linked = skew_join(skew_join(matches, patients, "left"), subjects, "right")
+    linked = splittable_join(splittable_join(matches, patients, "left"), subjects, "right")
     best = linked.groupBy("subject_id", "mni_no").agg(F.min(F.struct("day_gap", "edits")).alias("best"))
     return best.select("subject_id", "mni_no", "best.edits", "best.day_gap")

@@ -19,14 +19,31 @@ def small_cluster(spark):
     return session
 
 
-def test_a_hot_key_is_split_where_a_plain_join_would_not_be(small_cluster):
-    rows = small_cluster.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
-    plain = rows.join(rows.groupBy("key").count(), "key", "left")
-    split = with_group_size(rows, "key", "count")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_and_null_keys_are_salted_evenly_without_changing_the_result(small_cluster, how):
+    small_cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    key = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN 0 WHEN 2 THEN 1 WHEN 3 THEN NULL ELSE id END AS key"
+    left = small_cluster.range(0, 30_000, 1, 1).selectExpr(key, "id AS `row.id`")
+    right = small_cluster.range(0, 60_000).selectExpr("id - id % 2 AS key", "id AS other")
+    joined = skew_join(left, right, "key", how)
+    assert rows_of(joined) == rows_of(left.join(right, "key", how))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 8
+
+
+def test_identical_rows_are_split_adaptively_where_a_plain_join_would_not_be(small_cluster):
+    rows = small_cluster.range(0, 600_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key")
+    plain = rows.join(rows.groupBy("key").count(), "key", "left").groupBy("count").agg(F.sum("key"))
+    split = with_group_size(rows, "key", "count").groupBy("count").agg(F.sum("key"))
     assert sorted(plain.collect()) == sorted(split.collect())
     assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
 
 
+def test_a_join_with_a_small_side_reads_nothing_in_advance(spark):
+    unreadable = spark.range(10**9).select(F.raise_error("read too early").cast("bigint").alias("id"))
+    assert "BroadcastHashJoin" in physical_plan(skew_join(unreadable, spark.range(5), "id", "left"))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
