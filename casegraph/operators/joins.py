@@ -76,9 +76,8 @@ def _fits_broadcast(frame: DataFrame) -> bool:
 def _hot_values(frame: DataFrame, value: Column) -> list[int]:
     """The values that hold ``HOT_SHARE`` of the rows or more, by a sketch; there are at most a hundred."""
     most = int(1 / HOT_SHARE)
-    rows, frequent = frame.select(value.alias("v")).selectExpr(
-        "count(*)", f"approx_top_k(v, {most}, {5 * most})"
-    ).first()
+    sketched = frame.select(value.alias("value")).selectExpr("count(*)", f"approx_top_k(value, {most}, {5 * most})")
+    rows, frequent = sketched.first()
     return [item for item, count in frequent if count >= HOT_SHARE * rows]
 
 

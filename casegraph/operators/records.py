@@ -13,14 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog, declared_datatype
-from casegraph.functions.text import Cell, column, quoted, text_literal
+from casegraph.functions.text import Cell, column, quoted
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.merge import ORDER, MergeRule, Policy
-from casegraph.operators.rejects import MISSING_ID, REJECT, REJECT_TYPE, with_reject_column
+from casegraph.operators.rejects import MISSING_ID, REJECT, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
 
 
@@ -88,22 +88,17 @@ class RecordMapping:
         inputs = [*fields.values(), row_id if self.order is None else self.order, row_id, REJECT]
         mapped = clean_cells(with_reject_column(rows)).select(*map(column, inputs))
         mapped = mapped.toDF(*fields, ORDER, "_row", REJECT)
-        checked = mapped.selectExpr(
-            *map(quoted, fields), ORDER, f"coalesce({REJECT}, {self._missing_key(list(fields))}) AS {REJECT}"
-        )
+        checked = mapped.withColumn(REJECT, F.coalesce(REJECT, self._missing_key(list(fields))))
 
         rule = MergeRule(tuple(self.key), {name: merged.policy for name, merged in self.values.items()})
         return SetRows(rule.fold(checked, REJECT), F.lit(self.set_name), (self.set_name,), rule, self._declare(mapped))
 
-    def _missing_key(self, fields: list[str]) -> str:
-        """SQL for the reject of a row that lacks key parts: their names, and the row's values as JSON."""
-        incomplete = " OR ".join(f"{quoted(name)} IS NULL" for name in self.key)
-        absent = ", ".join(f"if({quoted(name)} IS NULL, {text_literal(name)}, NULL)" for name in self.key)
-        details = (
-            f"{text_literal(self.source or self.set_name)}, _row, {text_literal(self.set_name)}, "
-            f"concat_ws(',', {absent}), '{MISSING_ID}', to_json(struct({', '.join(map(quoted, fields))}))"
-        )
-        return f"if({incomplete}, CAST(struct({details}) AS {REJECT_TYPE}), NULL)"
+    def _missing_key(self, fields: list[str]) -> Column:
+        """The reject of a row that lacks key parts: their names, and the row's values as JSON."""
+        absent = F.concat_ws(",", *(F.when(F.isnull(column(name)), name) for name in self.key))
+        values = F.to_json(F.struct(*map(quoted, fields)))
+        reject = rejection(self.source or self.set_name, column("_row"), MISSING_ID, self.set_name, absent, values)
+        return F.when(absent != "", reject)
 
     def _declare(self, mapped: DataFrame) -> Catalog:
         fields = [mapped.schema[name] for name in self.key]

@@ -28,6 +28,13 @@ from casegraph.store import Load, Store
 
 MUGSHOT_FOLDER = "mugshots"
 
+_EDGE_COUNTS = {
+    "member_of": "gangs",
+    "subject_in": "subject_calls",
+    "related_to": "related_calls",
+    "was_booked": "bookings",
+}
+
 
 def _clean_and_map(load: Load, source_dir: str, mapping: GraphMapping) -> SetRows:
     feed = mapping.source
@@ -123,11 +130,8 @@ def sheriff_records_run(
     """
     store = Store(spark, store_dir)
     run_steps(store, source_dir, LOADS, loads)
-    edges = {
-        "member_of": "gangs", "subject_in": "subject_calls", "related_to": "related_calls", "was_booked": "bookings"
-    }
-    return store.graph("people", MEMBERSHIP_ROLL, *edges).groupBy(F.col("id").alias("xref")).agg(
-        *(F.count_if(F.col("set_name") == edge_set).alias(name) for edge_set, name in edges.items()),
+    return store.graph("people", MEMBERSHIP_ROLL, *_EDGE_COUNTS).groupBy(F.col("id").alias("xref")).agg(
+        *(F.count_if(F.col("set_name") == edge_set).alias(name) for edge_set, name in _EDGE_COUNTS.items()),
         F.count_if(F.col("property") == "mugshot").alias("mugshots"),
         F.every(F.col("set_name") != MEMBERSHIP_ROLL).alias("is_stub"),
     )

@@ -239,3 +239,39 @@ def test_one_soundex_code_can_be_looked_up(run, source, store):
     found = surnames_like(store, "Ashcroft")
     assert rows_of(found, "source_id", "code") == [("m1", "A261")]
     assert "EqualTo(code,A261)" in physical_plan(found)
+
+
+def test_exact_links_join_the_health_and_jail_graphs_and_people_can_be_traced_to_their_ids(run, source, store):
+    source.table(
+        "health_visits", [{"subject_id": "p", "firstname": "Jo", "lastname": "Doe", "birthdate": "1980-01-02"}]
+    )
+    source.table("jail_bookings", [{"mni_no": "m", "jname": "DOE, JO A", "dob": "1/2/1980"}])
+    run("link_health_jail_exact")
+    assert rows_of(store.graph("same_person"), "id", "target", "value") == [
+        ("PERSON-p", "m", None), ("PERSON-p", "m", "1")
+    ]
+    run("master_person_index")
+    assert rows_of(store.read("person_identities")) == [("health:p", "health:p"), ("jail:m", "health:p")]
+
+
+def test_a_department_that_sends_nothing_keeps_its_version(run, source, store):
+    source.table("police_arrests", [{"agency": agency, "arrest_number": "1"} for agency in ("Elm", "Oak")])
+    run("police_arrests_graph")
+    source.table("police_arrests", [{"agency": "Elm", "arrest_number": "2"}])
+    assert rows_of(run("police_arrests_graph"), "id") == [("Elm-2",), ("Oak-1",)]
+
+
+def test_incident_locations_gather_their_beats(run, source, store):
+    source.feed("incident_log", "1,,,,,,,,,1 A ST,north,", file_name="2016.csv")
+    source.feed("incident_log", "2,,,,,,,,,1 A ST,east,", file_name="2017.csv")
+    run("incident_log_upsert")
+    assert rows_of(store.read("incident_addresses")) == [("1 A ST", ["east", "north"])]
+
+
+def test_the_map_extract_is_a_csv_and_includes_the_border(run, source, store):
+    source.table(
+        "dispatch_calls", [{"longitude": "-118", "latitude": latitude} for latitude in ("45", "45.001", "NaN")]
+    )
+    run("calls_in_bounding_box")
+    header, rows = exported_rows(store.snapshot().export_path("call_map"))
+    assert header[:3] == ["dis_id", "longitude", "latitude"] and rows == [["1", "-118.0", "45.0", "", ""]]

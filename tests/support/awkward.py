@@ -16,57 +16,38 @@ from casegraph.sources.feeds import FEED_COLUMNS, HEADERS
 from casegraph.sources.schemas import TABLES
 
 ANY_TEXT = [
-    *("", " ", "\t", "\x01x\x1f", "NULL", " NULL ", "null", "########", "0.00", "a,b", '"', 'say "hi"', '""', "'"),
-    *("back\\slash\\", "two\nlines", "cr\r\nlf", "É é", "😀", "￮", "x|y", "|", "a-b", "a   b", " x", "${x}"),
-    *("true", "TRUE", "Yes", "no", "0", "1", "x_", "X_ 7", "CustodyID", 'long, "text" - ' * 900),
+    "", " ", "\t", "\x01x\x1f", "NULL", " NULL ", "null", "########", "0.00", "a,b", '"', 'say "hi"', '""', "'",
+    "back\\slash\\", "two\nlines", "cr\r\nlf", "É é", "😀", "￮", "x|y", "|", "a-b", "a   b", "\xa0x", "${x}", "true",
+    "TRUE", "Yes", "no", "0", "1", "x_", "X_ 7", "CustodyID", 'long, "text" - ' * 900,
 ]
 TEXT_BY_COLUMN = {
     "date|dob|birth|^dt_|bookdt|occ year": [
-        *("2/29/2016", "2/29/2017", "13/1/2017", "001/2/2017", "1/1/0000", "1/1/1500", "12/31/29", "1/1/30", "2/29/00"),
-        *("01-JAN-30", "31-dec-29", "1-Mar-17", "31-Apr-17", "01-Sept-17", "2016-02-29", "2017-2-3", "0000-00-00"),
-        *(
-            "2016/3/13",
-            "2016/11/06",
-            "20160229",
-            "20170229",
-            "2016029",
-            "3/13/16 2:30",
-            "11/6/16 01:30",
-            "1/1/17 24:00",
-        ),
-        *("12/31/29 23:59", "1/1/17 7:5", "1980-02-03 04:05:06", "1980-02-03 04:05:06.789", "1980-02-30 00:00:00"),
-        *("1980-02-03 24:00:00", "1980-02-03 04:05:06 or so", "2016-03-13 02:30:00.000", "1980-02-03 04:05:06."),
+        "2/29/2016", "2/29/2017", "13/1/2017", "001/2/2017", "1/1/0000", "1/1/1500", "12/31/29", "1/1/30", "2/29/00",
+        "01-JAN-30", "31-dec-29", "1-Mar-17", "31-Apr-17", "01-Sept-17", "2016-02-29", "2017-2-3", "0000-00-00",
+        "2016/3/13", "2016/11/06", "20160229", "20170229", "2016029", "3/13/16 2:30", "11/6/16 01:30", "1/1/17 24:00",
+        "12/31/29 23:59", "1/1/17 7:5", "1980-02-03 04:05:06", "1980-02-03 04:05:06.789", "1980-02-30 00:00:00",
+        "1980-02-03 24:00:00", "1980-02-03 04:05:06 or so", "2016-03-13 02:30:00.000", "1980-02-03 04:05:06.",
     ],
     "time": [
-        "2:30", "01:30", "24:00", "0:00", "9:5", "12:00:00 AM", "12:00:00 pm", "0:10:00 AM", "905", "2400", "5", "0"
+        "2:30", "01:30", "24:00", "0:00", "9:5", "12:00:00 AM", "12:00:00 pm", "0:10:00 AM", "905", "2400", "5", "0",
     ],
     "name|officer$": [
-        *("DOE", "DOE,", ", JO", "DOE,J", "DOE, J", "doe,  jo  an b", "DOE JR., JO III B, X", "JR, I", "DOE,\tJO"),
-        *(
-            "DOE Jr JO Sr.",
-            "O'DOE, ÉLISE",
-            "12A DOE, JO",
-            "ENGINE4",
-            "engine 4",
-            "AT&T STORE",
-            "FIREMAN",
-            "ÉEMS",
-            "123",
-        ),
-        *("X_EMS", "UNKNOWN", "unknown, unknown", "A B C D", "DOE, JR, JO", "ASHCRAFT", "PFISTER", "Hwb", "A,B,C"),
+        "DOE", "DOE,", ", JO", "DOE,J", "DOE, J", "doe,  jo  an b", "DOE JR., JO III B, X", "JR, I", "DOE,\tJO",
+        "DOE Jr JO Sr.", "O'DOE, ÉLISE", "12A DOE, JO", "ENGINE4", "engine 4", "AT&T STORE", "FIREMAN", "ÉEMS", "123",
+        "X_EMS", "UNKNOWN", "unknown, unknown", "A B C D", "DOE, JR, JO", "ASHCRAFT", "PFISTER", "Hwb", "A,B,C",
     ],
     "address|location|street|city": [
-        *("A ST/B ST", "/", "12", "12  MAIN  st", "12 VARIOUS ST", "1/2 ELM", "1 A [x] [y]", "[", "é,b,", "A|B|", "|B"),
-        *("X\n( 1.5 , -2e1 )", "(1,2", "(1, NaN)", "(1e999, 2)", "(1,2)(3,4,5)", "(.5,+5.)"),
+        "A ST/B ST", "/", "12", "12  MAIN  st", "12 VARIOUS ST", "1/2 ELM", "1 A [x] [y]", "[", "é,b,", "A|B|", "|B",
+        "X\n( 1.5 , -2e1 )", "(1,2", "(1, NaN)", "(1e999, 2)", "(1,2)(3,4,5)", "(.5,+5.)",
     ],
     "height|weight|age$|year|liy|priority|itude|days|day of|temperature|npi|type$": [
-        *("+7", "-0", "007", "2.0", "-2.9", ".5", "5.", "1e2", "1E400", "NaN", "Infinity", "1d", "0x1F", "1_0", "٣"),
-        *("32767", "32768", "2147483647", "2147483648", "-2147483648.5", "12/31/2017", "/", "509.0", "-110", "40"),
-        *("5'11'' - 180 LBS.", "12'1'' - 1 LBS.", "9" * 30),
+        "+7", "-0", "007", "2.0", "-2.9", ".5", "5.", "1e2", "1E400", "NaN", "Infinity", "1d", "0x1F", "1_0", "٣",
+        "32767", "32768", "2147483647", "2147483648", "-2147483648.5", "12/31/2017", "/", "509.0", "-110", "40",
+        "5'11'' - 180 LBS.", "12'1'' - 1 LBS.", "9" * 30,
     ],
     "charge|sex_race|casenum|pressure|related": [
-        *("A - B - C D", "A -  B", "A - B  C", "A - B C\nD", "MALE - WHITE - HISPANIC", "MALE -", "FEMALE  -  BLACK"),
-        *("17-1 -AR-x", "-A", "1/2", "1200/80", ",,1, 1 ,"),
+        "A - B - C D", "A -  B", "A - B  C", "A - B C\nD", "MALE - WHITE - HISPANIC", "MALE -", "FEMALE  -  BLACK",
+        "17-1 -AR-x", "-A", "1/2", "1200/80", ",,1, 1 ,",
     ],
 }
 HOT_COLUMNS = re.compile(
