@@ -39,6 +39,10 @@ class Folder:
             else:
                 yield status.getLen()
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._files.getContentSummary(self._path(self.path(name))).getLength()
+
     def qualified(self) -> str:
         """The location with its scheme, as Spark reports it in file paths."""
         return self._files.makeQualified(self._path(self.location)).toString()

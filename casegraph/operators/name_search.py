@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.phonetics import metaphone, without_accents
-from casegraph.functions.text import non_empty
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.joins import skew_join
 
@@ -29,7 +28,8 @@ def _word_pairs(words: str) -> str:
 def name_keys(names: DataFrame) -> DataFrame:
     """Each row once per key of its ``name``, with ``kind`` (a position in ``MATCH_KINDS``) and ``key``."""
     spelled = F.regexp_extract_all(F.replace(without_accents("name"), F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
-    sounds = F.transform("_words", lambda word: F.ifnull(non_empty(metaphone(word)), word))
+    # A word of only silent letters stands for itself.
+    sounds = F.transform("_words", lambda word: F.regexp_replace(metaphone(word), F.lit(r"\A\z"), word))
     worded = computed_once(computed_once(names, _words=spelled), _sounds=sounds)
     kinds = f"array({_word_pairs('_words')}, {_word_pairs('_sounds')}, _words, _sounds)"
     listed = worded.selectExpr(*names.columns, f"posexplode({kinds}) AS (kind, keys)")

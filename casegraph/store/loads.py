@@ -60,7 +60,11 @@ def _partition(rows: SetRows) -> Column:
 
 
 class Load:
-    """The writes of one load. They run side by side and become visible together."""
+    """The writes of one load. They run side by side and become visible together.
+
+    Writing mapped rows first declares any of their types and sets that the store lacks, and files their
+    rejects in the load's quarantine.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, name: str, pool: Executor):
         self.name = name
@@ -182,8 +186,9 @@ class Load:
 class Store:
     """The sets at one location; without a location, a new and empty store in shared scratch space.
 
-    A merge adds a part to a set and readers combine the parts. When a set has more than ``max_parts``
-    they are folded into one, so a whole set is rewritten only once in that many merges.
+    A merge adds a part to a set and readers combine the parts. When a set has more than ``max_parts``, the
+    recent ones are folded into one. An older part joins in only once those after it have grown to its size,
+    so a stream of small batches does not keep rewriting a large history.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, max_parts: int = MAX_PARTS):
@@ -223,8 +228,9 @@ class Store:
         manifest = self._commit(name, load.apply_to)
         _log.info("load %s committed %s to %s", name, ", ".join(sorted(touched)) or "no set", self.folder.location)
         for set_name in sorted(touched):
-            if len(manifest.sets[set_name][-1].parts) > self.max_parts:
-                self.compact(set_name)
+            parts = manifest.sets[set_name][-1].parts
+            if len(parts) > self.max_parts:
+                self.compact(set_name, keep=self._dominant_parts(parts))
 
     @contextmanager
     def loads(self, names: Sequence[str]) -> Iterator[dict[str, Load]]:
@@ -243,22 +249,30 @@ class Store:
         with self.load(load_name) as load:
             load.merge(rows, replacing)
 
-    def compact(self, name: str) -> None:
-        """Fold the parts of a set's current version into one, so that reading it needs no shuffle."""
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Fold the parts of a set's current version, after the first ``keep``, into one.
+
+        A set with a single part is read without a shuffle.
+        """
         snapshot = self.snapshot()
-        number, folded = snapshot.versions(name), snapshot.version(name).parts
-        if len(folded) < 2:
+        number, current = snapshot.versions(name), snapshot.version(name)
+        if len(current.parts) - keep < 2:
             return
         path = f"data/{_folder_name(name)}-{uuid.uuid4().hex}"
-        snapshot.states(name).write.parquet(self.folder.path(path))
+        snapshot.states(Version(current.layout, current.parts[keep:])).write.parquet(self.folder.path(path))
 
         def swap_parts(manifest: Manifest) -> None:
             parts = manifest.sets[name][number - 1].parts
-            if parts[: len(folded)] == folded:
-                parts[: len(folded)] = [path]
+            if parts[: len(current.parts)] == current.parts:
+                parts[keep : len(current.parts)] = [path]
 
         self._commit(f"compaction of {name}", swap_parts)
 
+    def _dominant_parts(self, parts: list[str]) -> int:
+        """How many leading parts are each larger than all that follow them; never the last two."""
+        sizes = [self.folder.size(part) for part in parts]
+        return next((at for at in range(len(parts) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(parts) - 2)
+
     def _commit(self, made_by: str, change: Callable[[Manifest], None]) -> Manifest:
         for _ in range(_COMMIT_ATTEMPTS):
             manifest = Manifest.read(self.folder)

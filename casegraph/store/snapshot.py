@@ -69,12 +69,12 @@ class Snapshot:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a set, by default in its current version."""
-        rule, states = self.version(name, version).layout.rule, self.states(name, version)
+        stored = self.version(name, version)
+        rule, states = stored.layout.rule, self.states(stored)
         return rule.finish(states) if rule else states
 
-    def states(self, name: str, version: int | None = None) -> DataFrame:
-        """A set with one merge state per key. A version with a single part is read without a shuffle."""
-        stored = self.version(name, version)
+    def states(self, stored: Version) -> DataFrame:
+        """The parts of a version with one merge state per key. A single part is read without a shuffle."""
         rule, rows = stored.layout.rule, self._scan(stored.layout.schema, stored.parts)
         return rule.combine(rows) if rule and len(stored.parts) > 1 else rows
 

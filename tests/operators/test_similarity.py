@@ -105,3 +105,8 @@ def test_search_ranks_by_kind_of_match_then_by_mentions(spark):
     for top in (9, 3, 1):
         found = search_names(known, queries, top)
         assert rows_of(found, "query", "rank", "person", "match") == [hit for hit in ranked if hit[1] <= top]
+
+
+def test_words_without_a_sound_do_not_all_sound_alike(spark):
+    known = spark.createDataFrame([(1, "WY", 1), (2, "HY", 1)], "person int, name string, mentions int")
+    assert rows_of(search_names(known, None, 5), "query", "person") == [("HY", 2), ("WY", 1)]

@@ -115,6 +115,18 @@ def test_parts_are_folded_once_there_are_too_many(spark, tmp_path):
     assert "Exchange" not in physical_plan(reopened.read("counts"))
 
 
+def test_small_merges_do_not_rewrite_a_large_history(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_parts=2)
+    counted = RecordMapping("counts", {"id": "id"}, {"rows": row_count()})
+    store.merge("history", counted.apply(spark.range(50_000)))
+    (history,) = store.snapshot().version("counts").parts
+    for _ in range(3):
+        store.merge("batch", counted.apply(spark.range(1)))
+    kept, _ = store.snapshot().version("counts").parts
+    assert kept == history
+    assert rows_of(store.read("counts").groupBy("rows").count()) == [(1, 49_999), (4, 1)]
+
+
 def test_rows_of_another_layout_cannot_be_merged_but_can_be_a_new_version(spark, store):
     by_id, by_other = (RecordMapping("things", {name: "id"}).apply(spark.range(1)) for name in ("id", "other"))
     store.merge("things", by_id)
