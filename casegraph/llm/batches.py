@@ -1,16 +1,19 @@
 """Running Python over texts in Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 SLICE_BYTES = 4 << 20
 
+Built = TypeVar("Built")
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -38,21 +41,32 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[run]
 
 
-def text_function(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: pa.DataType, limit: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """A column function of texts. Each task calls ``prepare`` once, and its result on each slice of texts."""
+def text_function(function: Callable[[pa.Array], pa.Array], returns: pa.DataType) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to slices of at most ``SLICE_BYTES`` of text, or one text."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
         for texts in batches:
-            function = function or prepare()
-            for run in bounded_runs(pc.binary_length(texts).to_numpy(), limit):
+            for run in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield function(texts[run])
 
     return F.arrow_udf(apply, from_arrow_type(returns))
 
 
+def once_per_worker(spark: SparkSession, definition: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
+    """Broadcast a small ``definition``. In a task, the returned function gives ``build(definition)``.
+
+    A Python worker keeps its copy of a broadcast from task to task, so what is built and remembered lives there.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built
+
+
 def map_batches(frame: DataFrame, function: Callable[..., Iterator[dict]], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that yields its batches as dictionaries of columns."""
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casegraph.llm.keys import prefilter
+
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``rows`` whose ``doc_id`` has a 0 or 1 in ``labels`` (``doc_id, label``), with that ``label``.
@@ -11,7 +13,7 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
     votes = known.where(F.col("label").isin(0, 1)).groupBy("doc_id")
-    return rows.join(votes.agg(majority("label").alias("label")), "doc_id")
+    return prefilter(rows, known, "doc_id").join(votes.agg(majority("label").alias("label")), "doc_id")
 
 
 def majority(label: str) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.llm.batches import binary_runs, id_and_text, map_batches, ranges, text_slices
+from casegraph.llm.batches import binary_runs, id_and_text, map_batches, once_per_worker, ranges, text_slices
 from casegraph.llm.packing_plan import PackingPlan, Placement
-from casegraph.llm.tokenization import DocumentEncoder, once_per_worker, read_tokenizer
+from casegraph.llm.tokenization import DocumentEncoder, read_tokenizer
 
 _PIECES = pa.schema(
     {

@@ -1,7 +1,6 @@
 """Scoring the quality of documents with a byte-level convolutional network."""
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +49,11 @@ def score_quality(documents: DataFrame, network: ByteNetwork, name: str = "score
     or empty text is scored as one chunk of padding. Other columns are kept, but one called ``name`` is replaced.
     """
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
+    def score(texts: pa.Array) -> pa.Array:
         # Rounding hides the last bits, which depend on what shares a matrix product with a text.
-        return lambda texts: pa.array(network.probabilities(Texts(*flat_bytes(texts))).round(6))
+        return pa.array(network.probabilities(Texts(*flat_bytes(texts))).round(6))
 
-    return documents.withColumn(name, text_function(prepare, pa.float64())(whole_text()))
+    return documents.withColumn(name, text_function(score, pa.float64())(whole_text()))
 
 
 def _draw(distinct: DataFrame, label: int, max_texts: int, max_bytes: int) -> pa.Table:

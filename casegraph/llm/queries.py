@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from casegraph.folders import scratch_folder
 from casegraph.llm.batches import whole_text
+from casegraph.llm.decontamination import flag_contaminated
+from casegraph.llm.html_extraction import extract_main_text, infer_wrappers
+from casegraph.llm.jaccard_join import jaccard_join
 from casegraph.llm.labels import in_fold
 from casegraph.llm.packing import pack_documents
 from casegraph.llm.quality import fit_quality_model, score_quality
+from casegraph.llm.search import build_index, search
 from casegraph.llm.secret_scan import SHAPES, scan_secrets
 from casegraph.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from casegraph.llm.token_files import read_token_documents, write_token_files
+from casegraph.llm.toxicity import fit_toxicity_model, score_toxicity
 
 CONTEXT_TOKENS = 1024
 BYTE_TOKENIZER, PACKED_END_ID = "byte_bpe_50k.json", 2
@@ -33,6 +38,17 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, by the wrapper that all pages of its host give."""
+    pages = read_corpus_table(spark, source_dir, "pages")
+    return extract_main_text(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, on five-word shingles at 0.8."""
+    return jaccard_join(read_corpus_table(spark, source_dir, "documents"))
+
+
 def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document's place and checksum as read back."""
     folder = scratch_folder(spark, "tokens")
@@ -40,6 +56,17 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_token_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document, whether it leaks an item of the benchmark, and which."""
+    return flag_contaminated(*(read_corpus_table(spark, source_dir, name) for name in ("documents", "benchmark")))
+
+
+def most_relevant_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of every twentieth document, itself included."""
+    documents = read_corpus_table(spark, source_dir, "documents")
+    return search(build_index(documents), documents.where("doc_id % 20 = 0").selectExpr("doc_id AS query_id", "text"))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality, by a network that has not seen the labels of a held-out third."""
     documents, held_out = read_corpus_table(spark, source_dir, "documents"), in_fold(1, folds=3)
@@ -65,6 +92,13 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity, by a grammar that has not seen the labels of a held-out fifth."""
+    documents, held_out = read_corpus_table(spark, source_dir, "documents"), in_fold(0, folds=5)
+    model = fit_toxicity_model(documents, read_labels(spark, source_dir, "toxic").where(~held_out))
+    return _predictions(score_toxicity(documents, model), held_out)
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's size, whether it exceeds the context, and how many of its code points fit."""
     return count_prefix_tokens(read_corpus_table(spark, source_dir, "documents"), BYTE_TOKENIZER).select(

@@ -66,7 +66,7 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text, min_score) for text in strings(texts)], pa.list_(_SECRET))
 
-    return documents.withColumn("secrets", text_function(lambda: scan, pa.list_(_SECRET))(whole_text()))
+    return documents.withColumn("secrets", text_function(scan, pa.list_(_SECRET))(whole_text()))
 
 
 def redact_secrets(documents: DataFrame, min_score: float = 0.5, mask: str = "[REDACTED]") -> DataFrame:
@@ -86,7 +86,7 @@ def redact_secrets(documents: DataFrame, min_score: float = 0.5, mask: str = "[R
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([masked(text) for text in strings(texts)], pa.string())
 
-    redacted = text_function(lambda: redact, pa.string())(whole_text())
+    redacted = text_function(redact, pa.string())(whole_text())
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 

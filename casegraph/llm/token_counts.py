@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.llm.batches import text_function, whole_text
-from casegraph.llm.tokenization import SegmentMemo, load_tokenizer, once_per_worker, read_tokenizer, stands_alone
+from casegraph.llm.batches import once_per_worker, text_function, whole_text
+from casegraph.llm.tokenization import SegmentMemo, load_tokenizer, read_tokenizer, stands_alone
 from casegraph.session import UsageError
 
 # Pieces of the byte-level split pattern that fall in two when their last letter is cut off.
@@ -37,7 +37,7 @@ def count_prefix_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     definition = read_tokenizer(tokenizer)
     _require_byte_level_bpe(definition)
     counter = once_per_worker(documents.sparkSession, definition, PrefixCounter)
-    counts = text_function(counter, pa.list_(pa.int32()))(whole_text())
+    counts = text_function(lambda texts: counter()(texts), pa.list_(pa.int32()))(whole_text())
     return documents.withColumn("prefix_tokens", counts).withColumn("n_tokens", F.element_at("prefix_tokens", -1))
 
 

@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casegraph.llm.addressable_codes import CodedBlock, Level, encode_block
-from casegraph.llm.batches import binary_runs, bounded_runs, bounds_of, id_and_text, map_batches, text_slices
-from casegraph.llm.tokenization import DocumentEncoder, once_per_worker, read_tokenizer
+from casegraph.llm.batches import (
+    binary_runs,
+    bounded_runs,
+    bounds_of,
+    id_and_text,
+    map_batches,
+    once_per_worker,
+    text_slices,
+)
+from casegraph.llm.tokenization import DocumentEncoder, read_tokenizer
 
 _LEVEL = pa.struct(
     {"width": pa.int32(), "size": pa.int64(), "chunks": pa.binary(), "continues": pa.binary(), "ranks": pa.binary()}

@@ -2,12 +2,10 @@
 
 import os
 from collections.abc import Callable
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from casegraph.llm.batches import binary_runs, flat_bytes, strings
@@ -18,8 +16,6 @@ MEMO_BYTES = 64 << 20
 _ENCODINGS_AT_ONCE = 512
 _PROBE = "It's one of the  best.\n\nWe'll pay 12,50 €, naïve \n friend...  \tOK, go\n"
 
-Built = TypeVar("Built")
-
 
 def read_tokenizer(path: str) -> str:
     """The JSON of a tokenizer. A relative path starts in the folder that ``TOKENIZER_DIR`` names."""
@@ -30,21 +26,6 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def once_per_worker(spark: SparkSession, definition: str, build: Callable[[str], Built]) -> Callable[[], Built]:
-    """Broadcast a tokenizer's JSON. In a task, the returned function gives ``build(definition)``.
-
-    A Python worker keeps its copy of a broadcast from task to task, so what is built and remembered lives there.
-    """
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def built() -> Built:
-        if "built" not in shared.value:
-            shared.value["built"] = build(shared.value["definition"])
-        return shared.value["built"]
-
-    return built
-
-
 def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
