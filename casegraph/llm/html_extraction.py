@@ -15,7 +15,7 @@ from casegraph.llm.article_slots import article_blocks, mark_article
 from casegraph.llm.batches import map_batches, strings, text_slices, whole_text
 from casegraph.llm.html_tokens import parse_page
 from casegraph.llm.wrappers import Term, expression_of, generalise, prune
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 
 MERGE_GROUPS = 32
 _OPEN_TERMS = 200_000  # A task hands on its wrappers when they hold this many terms.
@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     page_id, url = F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url")
     rows = pages.select(page_id, url, _host().alias("host"), whole_text("html").alias("text"))
-    return map_batches(skew_join(rows, wrappers.select("host", "wrapper"), "host", "left"), extract, _TEXTS)
+    return map_batches(splittable_join(rows, wrappers.select("host", "wrapper"), "host", "left"), extract, _TEXTS)
 
 
 def _host() -> Column:
