@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casegraph.catalog.model import TYPE_KINDS
 from casegraph.functions.text import Cell, column, non_empty, or_empty, trim
-from casegraph.operators.joins import lookup, skew_join, union_all
+from casegraph.operators.joins import lookup, splittable_join, union_all
 
 INSTALLED_MODULE = "installed"
 DEFAULT_ANALYZER = "STANDARD"
@@ -119,7 +119,7 @@ def compare_with_stored(required: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` has ``kind, name, stored_entry_id, stored_definition`` and ``is_new``. The action is
     ``created`` for the very declaration that was newly stored, else ``exists`` or ``conflict``.
     """
-    return skew_join(required, stored, ["kind", "name"]).selectExpr(
+    return splittable_join(required, stored, ["kind", "name"]).selectExpr(
         "entry_id",
         "name",
         "kind",
@@ -157,7 +157,7 @@ def merge_types(entries: DataFrame) -> DataFrame:
         return F.expr(f"sort_array(collect_set(item) FILTER (WHERE {condition})) AS {name}")
 
     return (
-        skew_join(items, disputed, ["list", "item"], "left")
+        splittable_join(items, disputed, ["list", "item"], "left")
         .groupBy("entry_kind", "name")
         .agg(
             F.count_distinct("module_name").alias("modules"),
@@ -189,7 +189,7 @@ def mapping_problems(entries: DataFrame) -> DataFrame:
     used = _of_kind(entries, "mapping").selectExpr(
         "entry_id", "module_name", "'undeclared_property' AS problem", "explode(fqns) AS detail"
     )
-    undeclared = skew_join(used, declared, ["module_name", "detail"], "left_anti")
+    undeclared = splittable_join(used, declared, ["module_name", "detail"], "left_anti")
 
     problems = (own, undeclared, _endpoint_problems(mappings))
     return union_all(found.select("entry_id", "problem", "detail", "module_name") for found in problems).distinct()

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +28,6 @@ class Folder:
         listed = self._files.listStatus(self._path(self.path(name)))
         return sorted(status.getPath().getName() for status in listed)
 
-    def file_sizes(self, name: str) -> Iterator[int]:
-        """The bytes of a file, or of each file below a folder. Lists only as far as it is consumed."""
-        listed = self._files.listStatusIterator(self._path(self.path(name)))
-        while listed.hasNext():
-            status = listed.next()
-            if status.isDirectory():
-                yield from self.file_sizes(f"{name}/{status.getPath().getName()}")
-            else:
-                yield status.getLen()
-
     def size(self, name: str) -> int:
         """The bytes of all files below a folder."""
         return self._files.getContentSummary(self._path(self.path(name))).getLength()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,10 +32,10 @@ def components_by_shared_value(memberships: DataFrame) -> DataFrame:
     """
     rows = memberships.toDF("node", "value").where("value IS NOT NULL")
     hubs = rows.groupBy("value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    tied = materialize(skew_join(rows, hubs, "value").select("node", "hub"))
+    tied = materialize(splittable_join(rows, hubs, "value").select("node", "hub"))
     homes = tied.groupBy("node").agg(F.min("hub").alias("home"))
-    merged = connected_components(skew_join(tied, homes, "node").select("hub", "home")).toDF("home", "component")
-    placed = skew_join(homes, merged, "home", "left").selectExpr("node", "ifnull(component, home) AS component")
+    merged = connected_components(splittable_join(tied, homes, "node").select("hub", "home")).toDF("home", "component")
+    placed = splittable_join(homes, merged, "home", "left").selectExpr("node", "ifnull(component, home) AS component")
     return placed.where("node != component")
 
 
@@ -46,12 +46,12 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return skew_join(links, onward, "low", "left").selectExpr("high", "ifnull(least, low) AS low")
+    return splittable_join(links, onward, "low", "left").selectExpr("high", "ifnull(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
-    joined = skew_join(links, _least_neighbours(links), "high")
+    joined = splittable_join(links, _least_neighbours(links), "high")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog
 from casegraph.functions.datatypes import cast_stored
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 from casegraph.sources.literals import literal_table
 
 
@@ -58,6 +58,6 @@ def loose_ends(facts: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy("set_name", "side", "id")
         .agg(F.count("*").alias("edges"))
     )
-    options = skew_join(ends.withColumn("edge_set", F.lower("set_name")), allowed, ["edge_set", "side"], "left")
+    options = splittable_join(ends.withColumn("edge_set", F.lower("set_name")), allowed, ["edge_set", "side"], "left")
     searched = options.join(entities, ["entity_set", "id"], "left").groupBy(*ends.columns)
     return searched.agg(F.count("found").alias("found")).where("found = 0").drop("found")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 
 ROOTED, BROKEN, CYCLE = "rooted", "broken", "cycle"
 
@@ -44,7 +44,7 @@ def _first_step(nodes: DataFrame) -> DataFrame:
     """Start a walk from each node that has a parent. Later passes then need only these rows."""
     parents = nodes.select(F.col("id").alias("parent"), F.col("parent").isNull().alias("is_root"))
     missing = F.col("is_root").isNull()
-    return skew_join(nodes.where("parent IS NOT NULL"), parents, "parent", "left").select(
+    return splittable_join(nodes.where("parent IS NOT NULL"), parents, "parent", "left").select(
         "id",
         F.when(missing, F.col("id")).otherwise(F.col("parent")).alias("at"),
         F.when(missing, 0).otherwise(1).cast("bigint").alias("depth"),
@@ -58,7 +58,7 @@ def _advance(walks: DataFrame) -> DataFrame:
     for _ in range(_JUMPS_PER_PASS):
         # A walk that has just ended looks itself up: a shared dummy key would gather them all in one task.
         asking = moving.selectExpr("*", "if(status IS NULL, at, id) AS next")
-        moving = skew_join(asking, ahead, "next").selectExpr(
+        moving = splittable_join(asking, ahead, "next").selectExpr(
             "id",
             "if(status IS NULL, ahead.at, at) AS at",
             "depth + if(status IS NULL, ahead.depth, 0) AS depth",

@@ -1,22 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark chooses one by itself when it measures a side as small.
+Each has one plan for every size and reads nothing in advance. Spark chooses a broadcast by itself when it
+measures a side as small.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.functions.text import quoted
-
 Keys = str | Sequence[str]
 
-HOT_SHARE = 0.01
-
-_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
-
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -46,41 +41,6 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inn
     return joined.drop("_spread")
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """A :func:`splittable_join` for a ``left`` that may have hot keys and is cheap to read twice.
-
-    If a side is small enough to broadcast, nothing more is needed. Otherwise one pass over the keys of
-    ``left`` finds those with at least ``HOT_SHARE`` of its rows. Their rows are salted over all partitions,
-    and only their own matches in ``right`` are copied to each.
-    """
-    if how not in _SALTABLE_JOINS:
-        raise ValueError(f"how must be one of {_SALTABLE_JOINS}")
-    keys = _names(on)
-    if _fits_broadcast(right) or _fits_broadcast(left) or not (hot := _hot_values(left, F.xxhash64(*keys))):
-        return splittable_join(left, right, keys, how)
-
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1).cast("bigint")
-    # The salt is a hash of the row, not a random number, so a retried task sends each row to the same place.
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark estimates a frame to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _hot_values(frame: DataFrame, value: Column) -> list[int]:
-    """The values that hold ``HOT_SHARE`` of the rows or more, by a sketch; there are at most a hundred."""
-    most = int(1 / HOT_SHARE)
-    sketched = frame.select(value.alias("value")).selectExpr("count(*)", f"approx_top_k(value, {most}, {5 * most})")
-    rows, frequent = sketched.first()
-    return [item for item, count in frequent if count >= HOT_SHARE * rows]
-
-
 def first_per_key(frame: DataFrame, key: Keys, order: str) -> DataFrame:
     """The row with the least ``order`` per key, reduced before the shuffle so a hot key costs nothing."""
     keys = _names(key)
@@ -90,7 +50,7 @@ def first_per_key(frame: DataFrame, key: Keys, order: str) -> DataFrame:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, order: str) -> DataFrame:
     """Give every row the columns of its first match in ``table`` by ``order``, or nulls."""
-    return skew_join(rows, first_per_key(table, on, order), on, "left")
+    return splittable_join(rows, first_per_key(table, on, order), on, "left")
 
 
 def with_group_size(rows: DataFrame, key: Keys, name: str) -> DataFrame:
@@ -98,7 +58,7 @@ def with_group_size(rows: DataFrame, key: Keys, name: str) -> DataFrame:
 
     A window would gather a whole group in one task; this counts first and joins back.
     """
-    return skew_join(rows, rows.groupBy(*_names(key)).agg(F.count("*").alias(name)), key, "left")
+    return splittable_join(rows, rows.groupBy(*_names(key)).agg(F.count("*").alias(name)), key, "left")
 
 
 def count_reachable(first_hop: DataFrame, second_hop: DataFrame, name: str) -> DataFrame:
@@ -111,10 +71,10 @@ def count_reachable(first_hop: DataFrame, second_hop: DataFrame, name: str) -> D
     start = first_hop.columns[0]
     ends = second_hop.toDF("_via", "_end")
     widths = ends.groupBy("_via").agg(F.count("*").alias("_width"))
-    hops = skew_join(first_hop.toDF(start, "_via"), widths, "_via")
+    hops = splittable_join(first_hop.toDF(start, "_via"), widths, "_via")
     widest = hops.groupBy(start).agg(F.max(F.struct("_width", "_via")).alias("_widest"))
 
-    others = skew_join(hops, widest, start).where("_via != _widest._via")
-    offered = skew_join(ends, others, "_via").select(start, "_widest._via", "_end").distinct()
+    others = splittable_join(hops, widest, start).where("_via != _widest._via")
+    offered = splittable_join(ends, others, "_via").select(start, "_widest._via", "_end").distinct()
     added = offered.join(ends, ["_via", "_end"], "left_anti").select(start, F.lit(1).alias("_width"))
     return widest.select(start, "_widest._width").union(added).groupBy(start).agg(F.sum("_width").alias(name))

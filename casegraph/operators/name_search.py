@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casegraph.folders import materialize
 from casegraph.functions.phonetics import metaphone, without_accents
 from casegraph.operators.cleaning import computed_once
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 
 MATCH_KINDS = ["same_name", "name_sounds_alike", "same_word", "word_sounds_alike"]
 
@@ -50,7 +50,7 @@ def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> Data
     place = F.row_number().over(Window.partitionBy("kind", "key").orderBy(*by_mentions))
     leaders = index.withColumn("place", place).where(F.col("place") <= top)
 
-    hits = skew_join(asked, leaders, ["kind", "key"])
+    hits = splittable_join(asked, leaders, ["kind", "key"])
     best = hits.groupBy("query", "person", "mentions").agg(F.min(F.struct("kind", "name")).alias("best"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("best.kind", *by_mentions))
     match = F.get(F.lit(MATCH_KINDS), F.col("best.kind"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.text import Cell, column
-from casegraph.operators.joins import skew_join, splittable_join
+from casegraph.operators.joins import splittable_join
 
 TILE_ROWS = 2_000
 SMALL_BLOCK = 32
@@ -30,8 +30,8 @@ def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int =
     sizes = left.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     crowded = materialize(sizes.where("_tiles > 1"))
     tiles = F.ifnull("_tiles", F.lit(1))
-    dealt = skew_join(left, crowded, bucket, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = skew_join(right, crowded, bucket, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = splittable_join(left, crowded, bucket, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
+    copied = splittable_join(right, crowded, bucket, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [bucket, "_tile"]).drop(bucket, "_tile")
 
 
@@ -56,7 +56,7 @@ def edit_distance_join(
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         keys = F.nvl2("_smaller", _deletion_keys(F.col("_text"), max_edits), F.array(F.lit(0).cast("bigint")))
-        sized = skew_join(rows, crowded, block, "left").withColumn("_text", F.concat_ws("|", *texts))
+        sized = splittable_join(rows, crowded, block, "left").withColumn("_text", F.concat_ws("|", *texts))
         return sized.select(block, F.struct(*rows.columns).alias(name), F.explode(keys).alias("_key"))
 
     distances = [F.levenshtein(f"left.{text}", f"right.{text}", max_edits) for text in texts]

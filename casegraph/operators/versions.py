@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.operators.joins import splittable_join
-
 ROW_VERSION = "upsize_ts"
 
 
@@ -28,4 +26,4 @@ def only_newest(selected: DataFrame, extracts: DataFrame, version: str = ROW_VER
     """Those of the selected rows whose id has no greater version anywhere in ``extracts``."""
     key = extracts.columns[0]
     latest = extracts.groupBy(key).agg(F.max(version).alias(version))
-    return splittable_join(selected, latest, [key, version], "left_semi").select(*extracts.columns)
+    return selected.join(latest, [key, version], "left_semi").select(*extracts.columns)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegraph.folders import materialize
 from casegraph.operators.cleaning import clean_cells
-from casegraph.operators.joins import count_reachable, skew_join, union_all
+from casegraph.operators.joins import count_reachable, splittable_join, union_all
 from casegraph.sources.feeds import read_data_rows
 from casegraph.sources.tables import read_table
 
@@ -12,21 +13,21 @@ from casegraph.sources.tables import read_table
 def arrest_to_court_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each police arrest: its court cases, their referrals, its dispositions, and how far it got."""
 
-    def pairs(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.selectExpr(*columns).dropna().distinct()
+    def parsed_once(feed: str, *columns: str) -> DataFrame:
+        return materialize(clean_cells(read_data_rows(spark, source_dir, feed)).selectExpr(*columns).distinct())
 
-    court, charges, prosecutor = (
-        clean_cells(read_data_rows(spark, source_dir, feed)) for feed in ("court_cases", "court_charges", "prosecutor")
-    )
     police = clean_cells(read_table(spark, source_dir, "police_arrests")).dropna(subset=["agency", "arrest_number"])
     arrests = police.selectExpr("struct(agency, arrest_number) AS arrest", "true AS is_known")
-    court = court.dropna(subset=["Agency", "ArrestorCitationNumber"]).withColumn(
-        "arrest", F.expr("struct(Agency AS agency, ArrestorCitationNumber AS arrest_number)")
+    arrest = "struct(Agency AS agency, ArrestorCitationNumber AS arrest_number) AS arrest"
+    court = parsed_once("court_cases", arrest, "`Case` AS court_case", "ATN").where(
+        "arrest.agency IS NOT NULL AND arrest.arrest_number IS NOT NULL"
     )
+    prosecutions = parsed_once("prosecutor", "`Court Case #` AS court_case", "`DA Case #` AS referral").dropna()
+    charges = clean_cells(read_data_rows(spark, source_dir, "court_charges")).select("ATN", "Dispo").dropna().distinct()
 
-    cases = pairs(court, "arrest", "`Case` AS court_case")
-    referrals = count_reachable(cases, pairs(prosecutor, "`Court Case #`", "`DA Case #`"), "referrals")
-    dispositions = skew_join(pairs(court, "arrest", "ATN"), pairs(charges, "ATN", "Dispo"), "ATN")
+    cases = court.select("arrest", "court_case").dropna().distinct()
+    referrals = count_reachable(cases, prosecutions, "referrals")
+    dispositions = splittable_join(court.select("arrest", "ATN").distinct(), charges, "ATN")
 
     traced = union_all([arrests, cases, referrals, dispositions]).groupBy("arrest").agg(
         F.expr("any(is_known) AS is_known"),

@@ -7,7 +7,7 @@ from casegraph.functions.identifiers import in_braces
 from casegraph.functions.text import base64_text, or_empty
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Entity, GraphMapping
-from casegraph.operators.joins import first_per_key, skew_join
+from casegraph.operators.joins import first_per_key, splittable_join
 from casegraph.operators.rejects import REJECT, accepted, keep_where, rejection, report_alongside
 from casegraph.sources.feeds import read_feed
 from casegraph.sources.images import read_files
@@ -34,7 +34,7 @@ def index_problems(index: DataFrame) -> DataFrame:
                       WHEN index_id IS NULL THEN 'blank_index'
                       WHEN index_id = winner_index_id THEN 'repeat'
                       ELSE 'conflict' END"""
-    classified = skew_join(index, index_winners(index), "image_id", "left").selectExpr(
+    classified = splittable_join(index, index_winners(index), "image_id", "left").selectExpr(
         "record_id", "image_id", "index_id", f"{problem} AS problem", "winner_record_id", "winner_index_id", REJECT
     )
     return keep_where(classified, F.expr("record_id IS DISTINCT FROM winner_record_id"))
@@ -45,12 +45,12 @@ def attach_photos(listed: DataFrame, index: DataFrame, files: DataFrame) -> Data
     photos = clean_cells(listed).selectExpr(
         "record_id", "Image_ID AS image_id", f"concat('{PHOTO_FOLDER}/', ExtractFilePath) AS file_path", REJECT
     )
-    indexed = skew_join(photos, index_winners(index), "image_id", "left")
+    indexed = splittable_join(photos, index_winners(index), "image_id", "left")
     status = """CASE WHEN image_id IS NULL THEN 'blank_id'
                      WHEN winner_index_id IS NULL THEN 'not_indexed'
                      WHEN file_bytes IS NULL THEN 'no_file'
                      ELSE 'ok' END"""
-    return skew_join(indexed, files, "file_path", "left").select(
+    return splittable_join(indexed, files, "file_path", "left").select(
         "record_id",
         F.expr(status).alias("status"),
         in_braces("winner_index_id").alias("subject_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casegraph.folders import materialize
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import skew_join, splittable_join, union_all
+from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.similarity import edit_distance_join, near_date_join
 from casegraph.plans.health.visits import patient_id
 from casegraph.plans.linking.signatures import person_mentions
@@ -30,7 +30,7 @@ def link_health_jail_exact(spark: SparkSession, source_dir: str, store_dir: str
     health, jail = (person_mentions(spark, source_dir, system) for system in ("health", "jail"))
     patients = _signed(health).selectExpr("source_id AS subject_id", "signature")
     subjects = _signed(jail).selectExpr("source_id AS mni_no", "signature")
-    shared = skew_join(patients, subjects, "signature").groupBy("subject_id", "mni_no")
+    shared = splittable_join(patients, subjects, "signature").groupBy("subject_id", "mni_no")
     pairs = shared.agg(F.count("*").alias("signatures"))
     for mentions, end, name in ((health, "subject_id", "visits"), (jail, "mni_no", "bookings")):
         contacts = mentions.groupBy(F.col("source_id").alias(end)).agg(F.count_distinct("contact").alias(name))

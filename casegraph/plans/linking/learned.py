@@ -19,12 +19,12 @@ from casegraph.functions.names import Name, split_either_order, split_surname_fi
 from casegraph.functions.numbers import truncated_int
 from casegraph.functions.text import clean, piece
 from casegraph.operators.cleaning import computed_once
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 from casegraph.operators.match_model import Weights, comparison_levels, fit_folds, match_probability
 from casegraph.operators.versions import newest
 from casegraph.plans.linking.signatures import UNIDENTIFIED
 from casegraph.session import UsageError
-from casegraph.sources.tables import read_spread, read_table
+from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
 FOLDS = 5
@@ -132,7 +132,7 @@ def propose_subjects(parties: DataFrame, index: DataFrame) -> DataFrame:
     """Each party with each subject that its keys propose, compared. A party with none has a null ``mni_no``."""
     keyed = parties.withColumn("key", F.explode_outer(_match_keys()))
     proposals = (
-        skew_join(keyed, index, "key", "left")
+        splittable_join(keyed, index, "key", "left")
         .groupBy("person_row_id", "label", F.col("description").alias("party"), "mni_no", "subject")
         .agg(F.min("namesakes").alias("namesakes"), F.max("bookings").alias("bookings"))
     )
@@ -156,7 +156,7 @@ def predict_subjects(proposals: DataFrame, models: Sequence[Weights]) -> DataFra
 def link_quality(links: DataFrame, bookings: DataFrame) -> DataFrame:
     """``precision`` and ``recall`` of proposed links on the parties that a clerk has looked up."""
     known = bookings.select(clean("mni_no").alias("label"), F.lit(True).alias("is_booked")).distinct()
-    counts = skew_join(links.where("label IS NOT NULL"), known, "label", "left").selectExpr(
+    counts = splittable_join(links.where("label IS NOT NULL"), known, "label", "left").selectExpr(
         "count(is_booked) AS findable", "count(predicted_mni) AS linked", "count_if(predicted_mni = label) AS correct"
     )
     return counts.selectExpr("*", "try_divide(correct, linked) AS precision", "try_divide(correct, findable) AS recall")
@@ -171,7 +171,7 @@ def link_dispatch_jail_learned(
     the precision and recall in ``report.party_links`` are those on unseen labels. The models are saved with
     the store; with ``retrain`` off, a later load uses them as they are.
     """
-    store, bookings = Store(spark, store_dir), read_spread(spark, source_dir, "jail_bookings")
+    store, bookings = Store(spark, store_dir), read_table(spark, source_dir, "jail_bookings")
     saved = store.snapshot().notes.get(MODEL_NOTE)
     if not retrain and not saved:
         raise UsageError("the store holds no model yet; run with retrain first")

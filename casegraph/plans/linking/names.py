@@ -13,7 +13,7 @@ from casegraph.functions.phonetics import plain_letters
 from casegraph.functions.text import Cell, clean, piece
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Entity
-from casegraph.operators.joins import skew_join, union_all
+from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import trigram_join
 from casegraph.plans.linking.signatures import SYSTEM_TABLES, source_id
@@ -82,7 +82,7 @@ def phonetic_people(spark: SparkSession, source_dir: str) -> DataFrame:
 
     names = union_all(mentions).where("person.id IS NOT NULL AND name != ''").groupBy("person", "name").count()
     totals = names.groupBy("person").agg(F.sum("count").alias("mentions"))
-    return skew_join(names, totals, "person").select("person", "name", "mentions")
+    return splittable_join(names, totals, "person").select("person", "name", "mentions")
 
 
 def _phonetic_values(entity: Entity, catalog: Catalog) -> list[Cell]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.operators.components import components_by_shared_value
-from casegraph.operators.joins import skew_join, union_all, with_group_size
+from casegraph.operators.joins import splittable_join, union_all, with_group_size
 from casegraph.plans.linking.signatures import SYSTEM_TABLES, person_mentions
 from casegraph.store import Store
 
@@ -21,7 +21,7 @@ def with_person_ids(mentions: DataFrame) -> DataFrame:
     """Add ``person_id``: the least ``identity`` that any chain of shared signatures leads to."""
     mentions = materialize(mentions)
     people = components_by_shared_value(mentions.select("identity", "signature")).toDF("identity", "person_id")
-    return skew_join(mentions, people, "identity", "left").withColumn("person_id", F.ifnull("person_id", "identity"))
+    return splittable_join(mentions, people, "identity", "left").withColumn("person_id", F.ifnull("person_id", "identity"))
 
 
 def person_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from casegraph.sources.csv_files import read_delivered_csv
 from casegraph.sources.feeds import HEADERS, read_feed
 from casegraph.sources.literals import literal_table
 from casegraph.sources.schemas import TABLES
-from casegraph.sources.tables import read_spread
+from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
 DECLARED_MODULES = ("jail_bookings", "jail_charges", "police_arrests", "health_visits")
@@ -25,7 +25,7 @@ _log = logging.getLogger(__name__)
 def _module_rows(spark: SparkSession, source_dir: str, module: str) -> DataFrame:
     """The known table or feed of a module's name, or else any CSV files in a folder of that name."""
     if module in TABLES:
-        return read_spread(spark, source_dir, module)
+        return read_table(spark, source_dir, module)
     if module in HEADERS:
         return read_feed(spark, source_dir, module)
     return read_delivered_csv(spark, f"{source_dir}/{module}")

@@ -10,10 +10,10 @@ from casegraph.functions.dates import parse_instant, short_us_date, utc_text
 from casegraph.functions.identifiers import hashed_id, joined_id
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 from casegraph.operators.records import RecordMapping, every, least
 from casegraph.sources.schemas import TABLES, span
-from casegraph.sources.tables import read_spread, read_table
+from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
 # The departments' systems keep standard time all year.
@@ -57,7 +57,7 @@ def _read_exports(spark: SparkSession, source_dir: str, export_date: date | None
 def police_arrests_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load all departments' arrests with one mapping. Only the departments present get new versions."""
     store, mapping = Store(spark, store_dir), arrest_mapping()
-    store.replace("police_arrests", mapping.apply(read_spread(spark, source_dir, "police_arrests")))
+    store.replace("police_arrests", mapping.apply(read_table(spark, source_dir, "police_arrests")))
     return store.graph(*mapping.sets)
 
 
@@ -108,7 +108,7 @@ def numbered_versions(exports: DataFrame) -> DataFrame:
     versions = exports.select("agency", "export_date").distinct().withColumn("version", F.row_number().over(by_date))
     aged = versions.withColumn("age", F.max("version").over(Window.partitionBy("agency")) - F.col("version"))
     # Written out, the list of versions has a measured size, so Spark can broadcast it and shuffle no arrest.
-    return skew_join(exports, materialize(aged), ["agency", "export_date"])
+    return splittable_join(exports, materialize(aged), ["agency", "export_date"])
 
 
 def arrest_version(store: Store, version: int | None = None) -> DataFrame:

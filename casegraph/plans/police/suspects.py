@@ -6,7 +6,7 @@ from casegraph.functions.dates import parse_date, parse_instant, us_date, utc_te
 from casegraph.functions.identifiers import prefixed_id
 from casegraph.functions.text import column
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 from casegraph.operators.records import RecordMapping, last
 from casegraph.operators.rejects import accepted, keep_where
 from casegraph.operators.selection import filter_report
@@ -86,5 +86,5 @@ def sheriff_arrests_load(spark: SparkSession, source_dir: str, store_dir: str |
             load.replace(mapping.apply(records))
 
     suspects, arrests, edges = map(store.snapshot().read, (mapping.set_name for mapping in mappings))
-    joined = skew_join(skew_join(edges, suspects, "subject_id"), arrests, "arrest_id")
+    joined = splittable_join(splittable_join(edges, suspects, "subject_id"), arrests, "arrest_id")
     return joined.select(*suspect_key, *arrest_key, *suspect, *arrest)

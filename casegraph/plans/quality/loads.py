@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.functions.text import clean, column
-from casegraph.operators.joins import skew_join, union_all
+from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.profiling import sketch_keys
 from casegraph.operators.rejects import REJECT
 from casegraph.operators.selection import route
@@ -78,7 +78,7 @@ def dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
         return rows.select(comparable, rows.columns[0]).toDF("missing_id", "source_id").where("missing_id IS NOT NULL")
 
     unmatched = union_all(
-        skew_join(ids(referring, name), ids(target, name).select("missing_id").distinct(), "missing_id", "left_anti")
+        splittable_join(ids(referring, name), ids(target, name).select("missing_id").distinct(), "missing_id", "left_anti")
         .selectExpr(f"'{relation}' AS relation", "string(missing_id) AS missing_id", "source_id")
         for relation, (referring, target, name) in RELATIONS.items()
     )

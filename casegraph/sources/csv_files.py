@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casegraph.folders import materialize
 from casegraph.functions.text import quoted
-from casegraph.operators.joins import skew_join
+from casegraph.operators.joins import splittable_join
 from casegraph.operators.rejects import MALFORMED, REJECT, rejection
 
 # Quoted cells may span lines, so a file cannot be split: this keeps each one a reasonable task.
@@ -66,7 +66,7 @@ def read_delivered_csv(
     files = landed.groupBy("file_name").agg(F.min("_at").alias("_first"), F.count("*").alias("_records"))
     files = files.withColumn("_before", F.sum("_records").over(Window.orderBy("file_name")) - F.col("_records"))
     position = F.col("_at") - F.col("_first") + 1
-    return skew_join(landed, files, "file_name").select(
+    return splittable_join(landed, files, "file_name").select(
         (F.col("_before") + position).alias("record_id"),
         "file_name",
         *map(quoted, columns or header),

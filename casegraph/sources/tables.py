@@ -1,8 +1,5 @@
 """Finding a named table at a source location."""
 
-import math
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +8,6 @@ from casegraph.sources.csv_files import read_delivered_csv
 from casegraph.sources.database import Database
 from casegraph.sources.schemas import TABLES
 
-_BYTES_PER_BUSY_TASK = 128 << 10
-_BYTES_PER_SPLIT = 4 << 20
-
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one of ``TABLES`` with its declared schema.
@@ -30,18 +24,3 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     rows = read_delivered_csv(spark, folder.path(name), exported, strict=True)
     numbered = rows.withColumnRenamed("record_id", "row_id")
     return numbered.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-
-
-def read_spread(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for jobs that do much work per row.
-
-    Spark gives a scan one task per few megabytes at most, so a table of that size would keep a single core
-    busy. Only such a table is dealt out over the cores; a larger one is read as it is, with no shuffle.
-    """
-    rows, cores = read_table(spark, source, name), spark.sparkContext.defaultParallelism
-    if str(source).startswith("jdbc:") or not (folder := Folder(spark, source)).exists(f"{name}.parquet"):
-        return rows
-    sizes = list(islice(folder.file_sizes(f"{name}.parquet"), cores))
-    splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
-    tasks = min(cores, sum(sizes) // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if len(sizes) < cores and 0 < 2 * splits <= tasks else rows

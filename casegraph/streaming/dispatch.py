@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import skew_join, union_all
+from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.records import RecordMapping, greatest, whole_rows
 from casegraph.operators.versions import ROW_VERSION
 from casegraph.sources.schemas import TABLES
@@ -98,9 +98,9 @@ def link_parties(calls: DataFrame, persons: DataFrame, store: Store, interval: s
         if edges.set_name in stored:
             # Call ids grow with time, so this range lets Parquet statistics skip most of what is stored.
             nearby = F.col("dis_id").between(*batch.selectExpr("min(dis_id)", "max(dis_id)").first())
-            changes.append(skew_join(new_ends, stored.read_unmerged(known.set_name).where(nearby), "dis_id"))
+            changes.append(splittable_join(new_ends, stored.read_unmerged(known.set_name).where(nearby), "dis_id"))
             all_ends = new_ends.union(stored.read_unmerged(edges.set_name).where(nearby).select(*edge_key))
-        changes.append(skew_join(all_ends, new_calls.rows, "dis_id"))
+        changes.append(splittable_join(all_ends, new_calls.rows, "dis_id"))
         load.merge(new_calls)
         load.merge(edges.apply(union_all(changes)))
 

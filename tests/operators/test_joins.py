@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from casegraph.operators.joins import count_reachable, lookup, skew_join, with_group_size
+from casegraph.operators.joins import count_reachable, lookup, splittable_join, with_group_size
 from casegraph.operators.versions import newest, newest_where
 from tests.support.tables import physical_plan, rows_of
 
@@ -20,15 +20,13 @@ def small_cluster(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_and_null_keys_are_salted_evenly_without_changing_the_result(small_cluster, how):
-    small_cluster.conf.set("spark.sql.adaptive.enabled", "false")
+def test_hot_and_null_keys_are_split_without_changing_the_result(small_cluster, how):
     key = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN 0 WHEN 2 THEN 1 WHEN 3 THEN NULL ELSE id END AS key"
-    left = small_cluster.range(0, 30_000, 1, 1).selectExpr(key, "id AS `row.id`")
+    left = small_cluster.range(0, 60_000, 1, 8).selectExpr(key, "id AS `row.id`")
     right = small_cluster.range(0, 60_000).selectExpr("id - id % 2 AS key", "id AS other")
-    joined = skew_join(left, right, "key", how)
+    joined = splittable_join(left, right, "key", how)
     assert rows_of(joined) == rows_of(left.join(right, "key", how))
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 8
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_identical_rows_are_split_adaptively_where_a_plain_join_would_not_be(small_cluster):
@@ -39,14 +37,15 @@ def test_identical_rows_are_split_adaptively_where_a_plain_join_would_not_be(sma
     assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
 
 
-def test_a_join_with_a_small_side_reads_nothing_in_advance(spark):
+def test_a_join_reads_nothing_in_advance_whatever_the_sizes(spark):
     unreadable = spark.range(10**9).select(F.raise_error("read too early").cast("bigint").alias("id"))
-    assert "BroadcastHashJoin" in physical_plan(skew_join(unreadable, spark.range(5), "id", "left"))
+    assert "BroadcastHashJoin" in physical_plan(splittable_join(unreadable, spark.range(5), "id", "left"))
+    assert "SortMergeJoin" in physical_plan(splittable_join(unreadable, spark.range(10**9), "id", "left"))
 
 
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
-        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+        splittable_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
 
 
 def test_a_lookup_takes_the_first_match_and_keeps_every_row(spark):
