@@ -58,10 +58,10 @@ def standard_address(address: Cell, apartment: Cell, city: Cell, state: Cell, po
     return Address(F.when(known, replace(key, " ", "")), street, intersection, city)
 
 
-def address_line(template: str, *cells: Cell, missing: str = "null") -> Column:
-    """The trimmed cells filled into the ``%s`` slots of a template; null if all of them are blank."""
-    parts = [F.ifnull(clean(cell), F.lit(missing)) for cell in cells]
-    return F.when(any_filled(*cells), F.format_string(template, *parts))
+def address_line(template: str, *cells: Cell, missing: str = "null", allow_all_blank: bool = False) -> Column:
+    """The trimmed cells filled into the ``%s`` slots of a template; null if all are blank, unless allowed."""
+    line = F.format_string(template, *(F.ifnull(clean(cell), F.lit(missing)) for cell in cells))
+    return line if allow_all_blank else F.when(any_filled(*cells), line)
 
 
 def address_pair(cell: Cell) -> tuple[Column, Column]:

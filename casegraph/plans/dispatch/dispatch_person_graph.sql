@@ -10,7 +10,7 @@ people AS (
 SELECT 'calls' AS set_name, [dis_id] AS ends, osq FROM r
 UNION ALL BY NAME SELECT 'addresses' AS set_name, [address_id] AS ends, street, intersection, city FROM r
 UNION ALL BY NAME
-SELECT 'person_contacts' AS set_name, [person_row_id] AS ends, unnest([phone_of(ophone), phone_of(cellphone)]) AS phone
+SELECT 'person_contacts' AS set_name, [person_row_id] AS ends, unnest([ophone, cellphone]) AS phone
 FROM r
 UNION ALL BY NAME SELECT 'address_in' AS set_name, [address_id, dis_id] AS ends FROM r
 UNION ALL BY NAME

@@ -143,8 +143,7 @@ def person_mapping() -> GraphMapping:
     call = Entity("calls", "dis_id", columns=["osq"])
     home = home_address()
     address = Entity("addresses", home.id, derived=_address_parts(home))
-    phones = F.array(phone_number("ophone"), phone_number("cellphone"))
-    contact = Entity("person_contacts", "person_row_id", derived={"phone": phones})
+    contact = Entity("person_contacts", "person_row_id", derived={"phone": F.array("ophone", "cellphone")})
 
     is_person = names_a_person()
     person_id = F.coalesce("officerid", F.col("person_row_id").cast("string"))

@@ -20,7 +20,7 @@ def intake_mapping() -> GraphMapping:
         "insno_a",
         columns=span(columns, "f_name", "hair"),
         parsed={"dt_ob": short_us_date},
-        derived={"sex": F.lit("M"), "race": race_term("race", "intake"), "ethnicity": ethnicity_term("race")},
+        derived={"sex": F.lit("M"), "race": race_term("race", "intake"), "ethnicity": ethnicity_term("race", "intake")},
     )
     home = span(columns, "addr", "zip")
     address = Entity("addresses", address_line("%s %s, %s %s", *home), columns=home)

@@ -37,7 +37,7 @@ def arrestee_fields() -> dict[str, Column]:
         "suffixes": suffixes,
         "sex": decode(sex, SEX_CODES),
         "race": race_term(race, "arrest_log"),
-        "ethnicity": ethnicity_term(race),
+        "ethnicity": ethnicity_term(race, "arrest_log"),
         "height_in": height,
         "weight_lb": weight,
     }

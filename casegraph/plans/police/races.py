@@ -21,7 +21,7 @@ RACE_TERMS: Mapping[str, Mapping[str, str]] = {
     "town_arrests": {"A": "asian", "B": "black", "I": "asian", "W": "white", "P": "pacisland", "U": ""},
     "arrest_log": {"ASIAN": "asian", "BLACK": "black", "WHITE": "white", "HISPANIC": "", "N.A.": ""},
 }
-HISPANIC_CODES = ["HISPANIC", "HSP"]
+HISPANIC_CODES = {"intake": "HSP", "arrest_log": "HISPANIC"}
 
 
 def race_term(code: Cell, feed: str) -> Column:
@@ -29,17 +29,18 @@ def race_term(code: Cell, feed: str) -> Column:
     return decode(code, {listed: term for listed, term in RACE_TERMS[feed].items() if term})
 
 
-def ethnicity_term(code: Cell) -> Column:
-    """``hispanic`` where an agency records that as a race, else null."""
-    return F.when(column(code).isin(HISPANIC_CODES), "hispanic")
+def ethnicity_term(code: Cell, feed: str) -> Column:
+    """``hispanic`` for the code by which one feed records that as a race, else null."""
+    return F.when(column(code) == HISPANIC_CODES.get(feed), "hispanic")
 
 
 def decode_races(rows: DataFrame, code_list: DataFrame) -> DataFrame:
     """Add ``listed, race, ethnicity`` to rows with ``feed`` and ``code``, from a ``feed, code, race`` table."""
     terms = code_list.select("feed", or_empty("code").alias("code"), or_empty("race").alias("race"))
     listed = F.isnotnull("race")
+    ethnicity = F.when(listed & F.col("code").isin(*HISPANIC_CODES.values()), "hispanic")
     return lookup(rows, terms, ["feed", "code"], order="race").select(
-        *rows.columns, listed.alias("listed"), "race", F.when(listed, ethnicity_term("code")).alias("ethnicity")
+        *rows.columns, listed.alias("listed"), "race", ethnicity.alias("ethnicity")
     )
 
 

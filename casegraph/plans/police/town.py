@@ -22,7 +22,7 @@ def _scene() -> tuple[Entity, Entity, Edge]:
     incident = Entity(
         "incidents", case_root("casenum"), columns=["casenum", "ibrcode"], parsed={"reporteddate": _compact_date}
     )
-    line = address_line("%s %s %s, %s", "StreetNum", "StreetName", "City", "State")
+    line = address_line("%s %s %s, %s", "StreetNum", "StreetName", "City", "State", allow_all_blank=True)
     address = Entity("addresses", line, columns=["City", "State"])
     return incident, address, Edge("occurred_at", incident, address)
 
