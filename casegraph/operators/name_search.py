@@ -1,39 +1,40 @@
-"""Ranked search for people by how their names sound.
+"""Ranked search for people by how their names sound. Word order does not matter.
 
-A name is filed under four kinds of key, from strong to weak: two of its words as spelled, two of its
-words by sound, one word as spelled, and one word by sound. Word order does not matter. A hit is as good
-as the strongest key that it shares with the query, and equal hits are ranked by how often the person is
-mentioned. That order does not depend on the query, so the best few people under each key are known in
-advance, and a search never scans everyone who has a common name.
+A hit is ranked by how much of the whole name matches: the very text, then all its words as spelled, then all
+by sound, then by the number of words that sound alike and that are spelled alike. Among equal hits, the name
+with fewer other words and then the person who is mentioned more often comes first.
+
+Every name that shares two sounds with a query, or all of them, is compared with it in full. That leaves the
+names with a single word in common, which are very many. But their order does not depend on the query, so one
+that is not among the first ``top`` under that word cannot be among the query's first ``top`` either.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.phonetics import metaphone, without_accents
+from casegraph.functions.text import clean
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.joins import splittable_join
+from casegraph.operators.similarity import tiled_join
 
-MATCH_KINDS = ["same_name", "name_sounds_alike", "same_word", "word_sounds_alike"]
-
-
-def _word_pairs(words: str) -> str:
-    """SQL for each word paired with the next, and the last with the first: all pairs of up to three words."""
-    following = f"concat(slice({words}, 2, size({words})), slice({words}, 1, 1))"
-    pairs = f"zip_with({words}, {following}, (a, b) -> concat(least(a, b), ' ', greatest(a, b)))"
-    return f"if(size({words}) > 1, {pairs}, array())"
+_WHOLE_MATCH = """CASE WHEN asked.text = filed.text THEN 3 WHEN asked.words = filed.words THEN 2
+                       WHEN asked.sounds = filed.sounds THEN 1 ELSE 0 END"""
+_KIND_OF_MATCH = """CASE WHEN whole > 1 THEN 'same_name' WHEN whole = 1 THEN 'name_sounds_alike'
+                         WHEN sounds > 1 THEN if(words = sounds, 'same_words', 'words_sound_alike')
+                         ELSE if(words = 1, 'same_word', 'word_sounds_alike') END"""
 
 
-def name_keys(names: DataFrame) -> DataFrame:
-    """Each row once per key of its ``name``, with ``kind`` (a position in ``MATCH_KINDS``) and ``key``."""
-    spelled = F.regexp_extract_all(F.replace(without_accents("name"), F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
+def name_forms(names: DataFrame) -> DataFrame:
+    """The rows with a ``name``, and its ``form``: the plain ``text``, and its sorted ``words`` and ``sounds``."""
+    text = without_accents(clean("name"))
+    spelled = F.regexp_extract_all(F.replace(text, F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
     # A word of only silent letters stands for itself.
     sounds = F.transform("_words", lambda word: F.regexp_replace(metaphone(word), F.lit(r"\A\z"), word))
-    worded = computed_once(computed_once(names, _words=spelled), _sounds=sounds)
-    kinds = f"array({_word_pairs('_words')}, {_word_pairs('_sounds')}, _words, _sounds)"
-    listed = worded.selectExpr(*names.columns, f"posexplode({kinds}) AS (kind, keys)")
-    return listed.selectExpr(*names.columns, "kind", "explode(array_distinct(keys)) AS key")
+    form = F.struct(text.alias("text"), F.sort_array("_words").alias("words"), F.sort_array(sounds).alias("sounds"))
+    worded = computed_once(names.where(F.isnotnull(clean("name"))), _words=F.array_distinct(spelled))
+    return worded.select(*names.columns, form.alias("form"))
 
 
 def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> DataFrame:
@@ -42,17 +43,53 @@ def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> Data
     ``people`` has ``person, name, mentions``, where ``mentions`` is the person's total. Without ``queries``
     their own names are searched for.
     """
-    filed = materialize(name_keys(people))
-    asked = (filed if queries is None else name_keys(queries)).selectExpr("name AS query", "kind", "key").distinct()
-
-    index = filed.groupBy("kind", "key", "person", "mentions").agg(F.min("name").alias("name"))
-    by_mentions = [F.desc("mentions"), "person"]
-    place = F.row_number().over(Window.partitionBy("kind", "key").orderBy(*by_mentions))
-    leaders = index.withColumn("place", place).where(F.col("place") <= top)
-
-    hits = splittable_join(asked, leaders, ["kind", "key"])
-    best = hits.groupBy("query", "person", "mentions").agg(F.min(F.struct("kind", "name")).alias("best"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy("best.kind", *by_mentions))
-    match = F.get(F.lit(MATCH_KINDS), F.col("best.kind"))
-    ranked = best.select("query", rank.alias("rank"), "person", "best.name", match.alias("match"), "mentions")
-    return ranked.where(F.col("rank") <= top)
+    known = materialize(name_forms(people))
+    wanted = known.select("name", "form") if queries is None else name_forms(queries.select("name").distinct())
+    asked = materialize(wanted.distinct()).toDF("query", "asked")
+    filed = known.withColumnRenamed("form", "filed")
+
+    close = tiled_join(asked.withColumn("key", _close_keys("asked")), filed.withColumn("key", _close_keys("filed")), "key")
+    distant = splittable_join(asked.withColumn("key", _word_keys("asked")), _first_under_each_word(filed, top), "key")
+    hits = close.unionByName(distant.drop("key")).selectExpr(
+        "query",
+        "person",
+        "mentions",
+        "name",
+        f"""struct({_WHOLE_MATCH} + int(name = query) AS whole, {_shared("sounds")} AS sounds,
+                   {_shared("words")} AS words, -size(filed.words) AS brevity) AS fit""",
+    )
+    best = hits.groupBy("query", "person", "mentions").agg(F.max(F.struct("fit", "name")).alias("best"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("best.fit"), F.desc("mentions"), "person"))
+    ranked = best.select("query", rank.alias("rank"), "person", "best.name", "best.fit.*", "mentions")
+    return ranked.where(F.col("rank") <= top).selectExpr(
+        "query", "rank", "person", "name", f"{_KIND_OF_MATCH} AS match", "mentions"
+    )
+
+
+def _close_keys(form: str) -> Column:
+    """A row for the sound of the whole name, and one for that of each two of its words."""
+    sounds = f"{form}.sounds"
+    pairs = f"transform({sounds}, (one, at) -> transform(slice({sounds}, 1, at), other -> xxhash64(one, other)))"
+    whole = f"xxhash64(0, if(size({sounds}) > 0, {sounds}, array({form}.text)))"
+    return F.expr(f"explode(array_distinct(array_append(flatten({pairs}), {whole})))")
+
+
+def _word_keys(form: str) -> Column:
+    """A row for each word as spelled, and one for each by sound."""
+    keys = (f"transform({form}.{part}, item -> xxhash64('{part}', item))" for part in ("words", "sounds"))
+    return F.expr(f"explode(array_union({', '.join(keys)}))")
+
+
+def _first_under_each_word(filed: DataFrame, top: int) -> DataFrame:
+    keyed = filed.withColumn("key", _word_keys("filed")).groupBy("key", "person", "mentions")
+    shortest = keyed.agg(F.expr("max(struct(-size(filed.words) AS brevity, name, filed)) AS own"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("own.brevity"), F.desc("mentions"), "person"))
+    first = shortest.withColumn("place", place).where(F.col("place") <= top)
+    return first.select("key", "person", "mentions", "own.name", "own.filed")
+
+
+def _shared(part: str) -> str:
+    """SQL for how many words or sounds the two names have in common."""
+    sides = (("asked", "filed"), ("filed", "asked"))
+    counts = (f"size(filter({one}.{part}, item -> array_contains({other}.{part}, item)))" for one, other in sides)
+    return f"least({', '.join(counts)})"

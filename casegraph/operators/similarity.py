@@ -2,23 +2,18 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.text import Cell, column
-from casegraph.operators.joins import splittable_join
+from casegraph.operators.joins import splittable_join, with_group_size
 
 TILE_ROWS = 2_000
 SMALL_BLOCK = 32
 LONG_TEXT = 60
 
-# 40 bands of 6 min-hashes find a pair of Jaccard similarity 0.7 with probability 99.3%, one of 0.8
-# all but always, and make a candidate of a pair at 0.3 (say, only the given name in common) with 2.9%.
-BANDS = 40
-HASHES_PER_BAND = 6
+_SLACK = 1e-9
 
 
 def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -57,11 +52,12 @@ def edit_distance_join(
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         keys = F.nvl2("_smaller", _deletion_keys(F.col("_text"), max_edits), F.array(F.lit(0).cast("bigint")))
         sized = splittable_join(rows, crowded, block, "left").withColumn("_text", F.concat_ws("|", *texts))
-        return sized.select(block, F.struct(*rows.columns).alias(name), F.explode(keys).alias("_key"))
+        listed = sized.select(block, F.struct(*rows.columns).alias(name), F.explode(keys).alias("_key"))
+        return listed.select(name, F.struct(block, "_key").alias("_bucket"))
 
     distances = [F.levenshtein(f"left.{text}", f"right.{text}", max_edits) for text in texts]
     edits = sum(F.nullif(distance, F.lit(-1)) for distance in distances)
-    pairs = keyed(left, "left").join(keyed(right, "right").hint("merge"), [block, "_key"])
+    pairs = tiled_join(materialize(keyed(left, "left")), keyed(right, "right"), "_bucket")
     return pairs.select("left", "right", edits.alias("edits")).where(F.col("edits") <= max_edits).distinct()
 
 
@@ -91,11 +87,14 @@ def near_date_join(left: DataFrame, right: DataFrame, on: Sequence[str], day: st
     Dates are cut into periods just longer than the gap, so a row meets only three periods of its key.
     """
     period = F.floor(F.unix_date(day) / (max_days + 1))
-    ours = left.select(*on, F.struct(*left.columns).alias("left"), period.alias("_period"))
-    nearby = F.explode(F.sequence(period - 1, period + 1)).alias("_period")
-    theirs = right.select(*on, F.struct(*right.columns).alias("right"), nearby)
+
+    def keyed(rows: DataFrame, name: str, periods: Column) -> DataFrame:
+        listed = rows.dropna(subset=[*on, day]).withColumn("_period", F.explode(periods))
+        return listed.select(F.struct(*rows.columns).alias(name), F.struct(*on, "_period").alias("_bucket"))
+
+    ours, theirs = keyed(left, "left", F.array(period)), keyed(right, "right", F.sequence(period - 1, period + 1))
     gap = F.abs(F.datediff(f"left.{day}", f"right.{day}"))
-    return ours.join(theirs, [*on, "_period"]).where(gap <= max_days).select("left", "right", gap.alias("day_gap"))
+    return tiled_join(ours, theirs, "_bucket").where(gap <= max_days).select("left", "right", gap.alias("day_gap"))
 
 
 def word_trigrams(text: Cell) -> Column:
@@ -105,70 +104,54 @@ def word_trigrams(text: Cell) -> Column:
     return F.sort_array(F.array_distinct(pieces))
 
 
-def trigram_join(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    bands: int = BANDS,
-    hashes_per_band: int = HASHES_PER_BAND,
-) -> DataFrame:
-    """Pairs from two single-column frames whose ``word_trigrams`` have Jaccard ``similarity >= threshold``.
-
-    Candidates come from MinHash bands (Broder, 1997), so a few pairs near the threshold may be missed,
-    but never equal sets; every similarity returned is exact. Texts with equal sets are hashed as one.
-    """
+def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """All pairs from two single-column frames whose ``word_trigrams`` have Jaccard ``similarity >= threshold``."""
     left_name, right_name = left.columns[0], right.columns[0]
     sides = left.select(left_name, F.lit(True)).union(right.select(right_name, F.lit(False)))
     split = sides.toDF("text", "is_left").where(F.col("text").rlike(r"\p{L}")).distinct()
     texts = materialize(split.withColumn("grams", word_trigrams("text")).withColumn("set_id", F.xxhash64("grams")))
 
-    hashed = texts.selectExpr("is_left", "set_id", "transform(grams, gram -> xxhash64(gram)) AS hashes").distinct()
-    sketches = materialize(
-        hashed.withColumn("buckets", _band_buckets(F.col("hashes"), bands, hashes_per_band)).selectExpr(
-            "is_left",
-            "set_id",
-            "size(hashes) AS size",
-            "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63))) AS bits",
-            "buckets",
-        )
-    )
-
-    def bucketed(side: str, condition: str) -> DataFrame:
-        named = (f"{name} AS {side}_{name}" for name in ("set_id", "size", "bits"))
-        return sketches.where(condition).selectExpr(*named, "explode(buckets) AS bucket")
-
-    # Each bit in which two fingerprints differ stands for at least one trigram that only one set has.
-    # That bound discards nearly all false candidates inside the join, before anything is shuffled again.
-    allowed = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
-    candidates = (
-        tiled_join(bucketed("left", "is_left"), bucketed("right", "NOT is_left"), "bucket")
-        .where(F.expr("bit_count(left_bits ^ right_bits)") <= allowed)
-        .select("left_set_id", "right_set_id")
-        .distinct()
-    )
-
     ours = texts.where("is_left").selectExpr("text AS left_text", "grams AS left_grams", "set_id AS left_set_id")
     theirs = texts.where("NOT is_left").selectExpr("text", "grams", "set_id AS right_set_id")
     shared = F.size(F.array_intersect("left_grams", "grams"))
     similarity = shared / (F.size("left_grams") + F.size("grams") - shared)
-    pairs = splittable_join(splittable_join(candidates, ours, "left_set_id"), theirs, "right_set_id")
+    # Each bit in which two fingerprints differ stands for at least one trigram that only one set has.
+    # That bound discards nearly all false candidates inside the join, before anything is shuffled again.
+    allowed = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold)) + _SLACK
+    unshared = F.expr("greatest(bit_count(left_bits ^ right_bits), abs(left_size - right_size))")
+    candidates = rare_gram_pairs(texts, threshold).where(unshared <= allowed).select("left_set_id", "right_set_id")
+    pairs = splittable_join(splittable_join(candidates.distinct(), ours, "left_set_id"), theirs, "right_set_id")
     scored = pairs.select("left_text", "text", similarity).toDF(left_name, right_name, "similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _band_buckets(hashes: Column, bands: int, hashes_per_band: int) -> Column:
-    """One bucket per band from a non-empty array of element hashes."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band), dtype=np.uint64) | 1
+def rare_gram_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The left and right sets of ``texts`` (``is_left, set_id, grams``) that share two of their rarest grams.
+
+    A similar set lacks only so many grams of another. With all grams ordered from rare to common, the first two
+    that both have therefore lie in a short prefix of each (Wang, Li and Feng, "Can we beat the prefix filtering?",
+    2012). No similar pair is missed, and the grams of a common name come too late to bring any sets together.
+    """
+    grams = texts.select("is_left", "set_id", F.explode("grams").alias("gram"))
+    needed = f"ceil(size(grams) * {threshold}D - {_SLACK})"
+    sets = materialize(
+        with_group_size(grams.withColumn("gram", F.xxhash64("gram")), "gram", "uses")
+        .groupBy("is_left", "set_id")
+        .agg(F.sort_array(F.collect_set(F.struct("uses", "gram")))["gram"].alias("grams"))
+        .selectExpr(
+            "is_left",
+            "set_id",
+            "size(grams) AS size",
+            "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63))) AS bits",
+            f"slice(grams, 1, int(size(grams) - {needed} + 2)) AS rarest",
+            # Where a single shared gram can suffice, each is paired with itself too.
+            f"int({needed} < 2) AS with_itself",
+        )
+    )
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(sets: pa.Array) -> pa.Array:
-        elements = sets.flatten().to_numpy().view(np.uint64)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((bands, len(sets)), np.uint64)
-        for band, key in zip(multipliers, keys):
-            for multiplier in band:
-                key += np.minimum.reduceat(elements * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands, keys.T.ravel().view(np.int64))
+    def bucketed(side: str, condition: str) -> DataFrame:
+        named = (f"{name} AS {side}_{name}" for name in ("set_id", "size", "bits"))
+        pairs = "transform(rarest, (one, at) -> transform(slice(rarest, 1, at + with_itself), it -> xxhash64(one, it)))"
+        return sets.where(condition).selectExpr(*named, f"explode(flatten({pairs})) AS bucket")
 
-    return buckets(hashes)
+    return tiled_join(bucketed("left", "is_left"), bucketed("right", "NOT is_left"), "bucket")

@@ -1,10 +1,9 @@
 """Learning from clerks' lookups which jail subject a dispatch party is.
 
 Subjects are indexed under several match keys, each of which tolerates a different error: a misspelt
-surname, a wrong birth year, no birth date at all. A key proposes the subject that it most likely means,
-and tells how many others it fits as well. A logistic model then weighs each proposal by how it compares
-with the party and by how distinctive the key was. Namesakes are thus counted rather than paired up, and
-the work stays linear however common a name or birth date is.
+surname, a wrong birth year, no birth date at all. A key proposes every subject under it, and tells how many
+they are. A logistic model then weighs each proposal by how it compares with the party and by how distinctive
+the key was. Only ids meet under the keys, and a crowded key is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -21,6 +20,7 @@ from casegraph.functions.text import clean, piece
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.joins import splittable_join
 from casegraph.operators.match_model import Weights, comparison_levels, fit_folds, match_probability
+from casegraph.operators.similarity import tiled_join
 from casegraph.operators.versions import newest
 from casegraph.plans.linking.signatures import UNIDENTIFIED
 from casegraph.session import UsageError
@@ -113,29 +113,45 @@ def describe_parties(persons: DataFrame) -> DataFrame:
     return described.select("person_row_id", clean("mni_no").alias("label"), "description")
 
 
-def index_subjects(bookings: DataFrame) -> DataFrame:
-    """Per match ``key``: the ``mni_no`` booked most often under it, that ``subject``, and its ``namesakes``."""
+def describe_bookings(bookings: DataFrame) -> DataFrame:
+    """``row_id, mni_no, description`` for each booking that names its subject."""
     cells = ["sex", "race", "oeyes", "ohair", "oheight", "oweight"]
     identified = bookings.withColumn("mni_no", clean("mni_no")).where("mni_no IS NOT NULL")
     described = _described(identified, split_surname_first("jname"), us_date("dob"), F.lit(None), cells)
-    return (
-        described.withColumn("key", F.explode(_match_keys()))
+    return described.select("row_id", "mni_no", "description")
+
+
+def index_subjects(bookings: DataFrame) -> DataFrame:
+    """Per match ``key`` and subject: their last ``row_id`` and number of ``bookings`` there, and all ``namesakes``.
+
+    Subjects whose descriptions are equal score equally with every party, and then the one booked most often
+    wins. So that one stands for them all, which cannot change any winner.
+    """
+    subjects = (
+        bookings.withColumn("key", F.explode(_match_keys()))
         .groupBy("key", "mni_no")
-        .agg(F.count("*").alias("bookings"), F.max_by("description", "row_id").alias("subject"))
-        .groupBy("key")
-        .agg(F.max(F.struct("bookings", "mni_no", "subject")).alias("usual"), F.count("*").alias("namesakes"))
-        .select("key", "usual.*", "namesakes")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.max("row_id").alias("row_id"),
+            F.max_by(F.xxhash64(F.col("description").cast("string")), "row_id").alias("looks"),
+        )
+        .groupBy("key", "looks")
+        .agg(F.max(F.struct("bookings", "mni_no", "row_id")).alias("usual"), F.count("*").alias("alike"))
     )
+    crowds = subjects.groupBy("key").agg(F.sum("alike").alias("namesakes"))
+    return splittable_join(subjects, crowds, "key").select("key", "usual.row_id", "usual.bookings", "namesakes")
 
 
-def propose_subjects(parties: DataFrame, index: DataFrame) -> DataFrame:
-    """Each party with each subject that its keys propose, compared. A party with none has a null ``mni_no``."""
-    keyed = parties.withColumn("key", F.explode_outer(_match_keys()))
-    proposals = (
-        splittable_join(keyed, index, "key", "left")
-        .groupBy("person_row_id", "label", F.col("description").alias("party"), "mni_no", "subject")
+def propose_subjects(parties: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each party with each subject that shares a key with it, compared. A party with none has a null ``mni_no``."""
+    keyed = parties.select("person_row_id", F.explode(_match_keys()).alias("key"))
+    pairs = (
+        tiled_join(keyed, index_subjects(bookings), "key")
+        .groupBy("person_row_id", "row_id")
         .agg(F.min("namesakes").alias("namesakes"), F.max("bookings").alias("bookings"))
     )
+    with_subjects = splittable_join(pairs, bookings.withColumnRenamed("description", "subject"), "row_id")
+    proposals = parties.withColumnRenamed("description", "party").join(with_subjects, "person_row_id", "left")
     return proposals.select("person_row_id", "label", "mni_no", "bookings", *comparison_levels(COMPARISONS))
 
 
@@ -175,8 +191,8 @@ def link_dispatch_jail_learned(
     saved = store.snapshot().notes.get(MODEL_NOTE)
     if not retrain and not saved:
         raise UsageError("the store holds no model yet; run with retrain first")
-    parties = describe_parties(read_table(spark, source_dir, "dispatch_persons"))
-    proposals = materialize(propose_subjects(parties, index_subjects(bookings)))
+    parties = materialize(describe_parties(read_table(spark, source_dir, "dispatch_persons")))
+    proposals = materialize(propose_subjects(parties, materialize(describe_bookings(bookings))))
     models = train(proposals) if retrain else saved
 
     with store.load("party_links") as load:

@@ -90,12 +90,16 @@ def _phonetic_values(entity: Entity, catalog: Catalog) -> list[Cell]:
 
 
 def sound_alike_search(
-    spark: SparkSession, source_dir: str, names: Sequence[str] = (), top: int = TOP_MATCHES
+    spark: SparkSession, source_dir: str, names: Sequence[str] = (), top: int = TOP_MATCHES, logged: bool = False
 ) -> DataFrame:
     """Search people by every property that the catalogue marks METAPHONE, giving the best matches per name.
 
-    Without ``names``, every name on record is searched for, which lists whom each may be confused with.
+    With ``logged``, the names are all that clerks typed, from the table ``name_searches``. With neither that nor
+    ``names``, every name on record is searched for, which lists whom each may be confused with.
     """
-    queries = literal_table(spark, [[name] for name in names], "name string") if names else None
+    if logged:
+        queries = read_table(spark, source_dir, "name_searches").selectExpr("search_text AS name")
+    else:
+        queries = literal_table(spark, [[name] for name in names], "name string") if names else None
     found = search_names(phonetic_people(spark, source_dir), queries, top)
     return found.select("query", "rank", "person.*", "name", "match", "mentions")

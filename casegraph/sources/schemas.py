@@ -108,6 +108,9 @@ TABLES = {
         + _fields("delivered_at", TimestampType())
         + _fields("record_text")
     ),
+    "name_searches": StructType(
+        _fields("search_id", LongType()) + _fields("searched_at", TimestampType()) + _fields("search_text")
+    ),
 }
 
 

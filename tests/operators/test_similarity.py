@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from datetime import date, timedelta
 from functools import cache
 from itertools import product
@@ -7,7 +8,15 @@ from itertools import product
 import pytest
 
 from casegraph.operators.name_search import search_names
-from casegraph.operators.similarity import LONG_TEXT, edit_distance_join, near_date_join, tiled_join, trigram_join
+from casegraph.operators.similarity import (
+    LONG_TEXT,
+    edit_distance_join,
+    near_date_join,
+    rare_gram_pairs,
+    tiled_join,
+    trigram_join,
+    word_trigrams,
+)
 from tests.support.tables import rows_of
 
 
@@ -64,23 +73,55 @@ def trigrams(text):
     return {f"_{word}_"[at : at + 3] for word in re.findall(r"[^\W\d_]+", text) for at in range(len(word))}
 
 
-def test_trigram_join_is_exact_in_what_it_returns_and_finds_nearly_everything(spark):
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
     chance = random.Random(6)
     people = [["".join(chance.choices("ABCDEÉFGHIK", k=chance.randint(5, 9))) for _ in range(2)] for _ in range(300)]
     left = {f"{mistyped(given, chance)} {surname}" for given, surname in people} | {"12", "A_B", "A"}
     right = {f"{surname}, {given}" for given, surname in people} | {"12", "B 1 A", "A"}
     ours, theirs = ({text: trigrams(text) for text in side if trigrams(text)} for side in (left, right))
     similarity = {(a, b): len(ours[a] & theirs[b]) / len(ours[a] | theirs[b]) for a, b in product(ours, theirs)}
-    expected = {(*pair, value) for pair, value in similarity.items() if value >= 0.7}
+    expected = {(*pair, value) for pair, value in similarity.items() if value >= threshold}
 
     frames = (
         spark.createDataFrame([(text,) for text in (*side, None)], f"{name} string")
         for name, side in (("a", left), ("b", right))
     )
-    found = rows_of(trigram_join(*frames, 0.7))
-    missed = expected - set(found)
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(missed) <= 0.02 * len(expected) and all(value < 1 for *_, value in missed)
+    assert rows_of(trigram_join(*frames, threshold)) == sorted(expected)
+
+
+def test_candidates_grow_about_linearly_under_one_common_given_name(spark):
+    def candidates(names):
+        chance = random.Random(names)
+        surnames = ["".join(chance.choices(string.ascii_uppercase, k=8)) for _ in range(names)]
+        rows = [(f"ELIZABETH {surname}", is_left) for surname in surnames for is_left in (True, False)]
+        texts = spark.createDataFrame(rows, "text string, is_left boolean").withColumn("grams", word_trigrams("text"))
+        return rare_gram_pairs(texts.selectExpr("*", "xxhash64(grams) AS set_id"), 0.7).count()
+
+    assert candidates(5000) < 11 * candidates(500)
+
+
+def test_a_whole_name_ranks_above_more_mentioned_partial_matches(spark):
+    others = [(number, f"MARY ANN {surname}", 50) for number, surname in enumerate(["AL", "BO", "CY", "DI", "ED", "FU"])]
+    people = [*others, (7, "SMITH, MARY ANN", 1), (8, "MARY ANN SMYTH", 1), (9, "MARY LOU JO SMITH", 60)]
+    known = spark.createDataFrame(people, "person int, name string, mentions int")
+    queries = spark.createDataFrame([("MARY ANN SMITH",), ("JO MARY",)], "name string")
+    assert rows_of(search_names(known, queries, 3), "query", "rank", "person", "match") == [
+        ("JO MARY", 1, 9, "same_words"),
+        ("JO MARY", 2, 0, "same_word"),
+        ("JO MARY", 3, 1, "same_word"),
+        ("MARY ANN SMITH", 1, 7, "same_name"),
+        ("MARY ANN SMITH", 2, 8, "name_sounds_alike"),
+        ("MARY ANN SMITH", 3, 0, "same_words"),
+    ]
+
+
+def test_the_first_few_hits_are_those_of_the_uncut_ranking(spark):
+    chance, words = random.Random(3), ["ANN", "ANNE", "SMITH", "SMYTH", "JON", "JOHN", "LEE", "KIM", "RAY", "Q"]
+    people = {(chance.randrange(80), " ".join(chance.sample(words, chance.randint(1, 5)))) for _ in range(150)}
+    known = spark.createDataFrame([(*row, row[0] % 7) for row in people], "person int, name string, mentions int")
+    queries = spark.createDataFrame([(f"{word} {other}",) for word in words for other in ("", "OTT", "LEE")], ["name"])
+    assert rows_of(search_names(known, queries, 3)) == rows_of(search_names(known, queries, 80).where("rank <= 3"))
 
 
 def test_search_ranks_by_kind_of_match_then_by_mentions(spark):

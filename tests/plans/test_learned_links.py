@@ -7,9 +7,8 @@ import pytest
 
 from casegraph import Store
 from casegraph.plans.linking.learned import (
-    MATCH_KEYS,
+    describe_bookings,
     describe_parties,
-    index_subjects,
     link_dispatch_jail_learned,
     party_fold,
     propose_subjects,
@@ -69,15 +68,32 @@ def test_awkward_rows_do_not_stop_it(spark, awkward_tables):
     )
 
 
-def test_a_thousand_namesakes_are_told_apart_without_pairing_them_all(spark, source):
-    births = [date(1970, 1, 1) + timedelta(days) for days in range(1000)]
-    source.table(
-        "dispatch_persons", [{"oname": "JO DOE", "dob": f"{day} 00:00:00", "mni_no": str(day)} for day in births]
-    )
+def proposals_in(spark, source):
+    persons, bookings = (read_table(spark, source.path, name) for name in ("dispatch_persons", "jail_bookings"))
+    return rows_of(propose_subjects(describe_parties(persons), describe_bookings(bookings)), "mni_no")
+
+
+def test_every_namesake_is_proposed(spark, source):
+    births = [date(1970, 1, 1) + timedelta(days) for days in range(300)]
+    source.table("dispatch_persons", [{"oname": "JO DOE"}])
     source.table(
         "jail_bookings", [{"jname": "DOE, JO", "dob": f"{day:%m/%d/%Y}", "mni_no": str(day)} for day in births]
     )
-    persons, bookings = (read_table(spark, source.path, name) for name in ("dispatch_persons", "jail_bookings"))
-    proposals = propose_subjects(describe_parties(persons), index_subjects(bookings)).collect()
-    assert sum(proposal.label == proposal.mni_no for proposal in proposals) == len(births)
-    assert len(proposals) <= len(MATCH_KEYS) * len(births)
+    assert proposals_in(spark, source) == [(str(day),) for day in births]
+
+
+def test_of_subjects_that_nothing_tells_apart_only_the_possible_winner_is_proposed(spark, source):
+    source.table("dispatch_persons", [{"oname": "JO DOE"}])
+    source.table("jail_bookings", [{"jname": "DOE, JO", "mni_no": mni} for mni in ("a", "b", "b", "c")])
+    assert proposals_in(spark, source) == [("b",)]
+
+
+def test_a_less_booked_namesake_with_better_traits_wins(learned, spark, source):
+    party = {"osex": "M", "orace": "W", "eyes": "BLU", "hair": "RED", "height": "70", "weight": "170"}
+    alike = {"sex": "M", "race": "W", "oeyes": "BLU", "ohair": "RED", "oheight": "71", "oweight": "175"}
+    unlike = {"sex": "F", "race": "B", "oeyes": "BRO", "ohair": "BLK", "oheight": "60", "oweight": "110"}
+    both = {"jname": "DOE, JOHN", "dob": "1/2/1980"}
+    source.table("dispatch_persons", [{"oname": "JOHN DOE", "dob": "1980-01-02 00:00:00", **party}])
+    source.table("jail_bookings", [{"mni_no": "rare", **both, **alike}, *[{"mni_no": "usual", **both, **unlike}] * 5])
+    links = link_dispatch_jail_learned(spark, source.path, learned[0].folder.location, retrain=False)
+    assert rows_of(links, "predicted_mni") == [("rare",)]

@@ -9,7 +9,7 @@ import pytest
 from casegraph.plans.health.exports import pii_redact
 from casegraph.plans.jail.tables import trial_sample
 from casegraph.plans.linking.learned import link_dispatch_jail_learned
-from casegraph.plans.linking.names import link_names_approx, sound_alike_search
+from casegraph.plans.linking.names import link_names_approx, phonetic_people, sound_alike_search
 from casegraph.plans.metadata.declared_loads import typed_entity_table
 from casegraph.plans.police.exports import MEMBER_KEYS, composite_entity_ids
 from casegraph.plans.quality.loads import approx_key_profile
@@ -109,7 +109,8 @@ def test_approximate_name_links_against_all_pairs(spark, tables):
 
 def test_searching_every_name_finds_its_bearer_first(spark, sample_tables):
     hits = sound_alike_search(spark, sample_tables)
-    assert hits.where("rank = 1 AND match NOT IN ('same_name', 'same_word')").isEmpty()
+    on_record = rows_of(phonetic_people(spark, sample_tables).select("name").distinct())
+    assert rows_of(hits.where("rank = 1"), "query", "name") == [(name, name) for (name,) in on_record]
     assert {name for (name,) in hits.select("set_name").distinct().collect()} == {
         "healthvisitspatient",
         "jailbookingsofficer",
@@ -128,6 +129,8 @@ def test_a_name_is_found_by_its_sound(spark, source, sample_tables):
     )
     found = sound_alike_search(spark, source.path, names=["Kathryn Filips"])
     assert rows_of(found, "rank", "id", "match") == [(1, "m1", "name_sounds_alike"), (2, "p1", "word_sounds_alike")]
+    source.table("name_searches", [{"search_text": text} for text in ("Kathryn Filips", "???", None)])
+    assert rows_of(sound_alike_search(spark, source.path, logged=True)) == rows_of(found)
 
 
 def test_the_typed_table_holds_the_declared_graphs_values(spark, sample_tables):
