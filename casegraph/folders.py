@@ -36,6 +36,10 @@ class Folder:
         """The location with its scheme, as Spark reports it in file paths."""
         return self._files.makeQualified(self._path(self.location)).toString()
 
+    def uri(self) -> str:
+        """The qualified location with special characters escaped."""
+        return self._files.makeQualified(self._path(self.location)).toUri().toASCIIString()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.path(name)))
         try:

@@ -15,7 +15,6 @@ REJECT = "reject"
 REJECT_TYPE = "struct<source:string,source_row:string,set_name:string,field:string,reason:string,text:string>"
 
 BAD_QUOTING = "bad_quoting"
-MALFORMED = "malformed"
 MISSING_ID = "missing_id"
 UNPARSABLE = "unparsable"
 WRONG_WIDTH = "wrong_width"

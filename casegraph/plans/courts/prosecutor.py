@@ -8,6 +8,7 @@ from casegraph.functions.identifiers import surrogate_guid
 from casegraph.functions.names import split_with_suffixed_surname
 from casegraph.operators.records import RecordMapping, last, unique_rows
 from casegraph.operators.rejects import report_alongside, unparsable
+from casegraph.sources.csv_records import place_in_file
 from casegraph.sources.feeds import read_feed
 from casegraph.store import Store
 
@@ -36,7 +37,7 @@ def prosecutor_cases_load(spark: SparkSession, source_dir: str, store_dir: str |
     records = report_alongside(
         read_feed(spark, source_dir, "prosecutor"), [unparsable("prosecutor", "record_id", "Ref Date", referred)]
     )
-    key = {"defendant_id": surrogate_guid("da_defendants", "file_name", "record_id")}
+    key = {"defendant_id": surrogate_guid("da_defendants", "file_name", place_in_file())}
     case_values = {name: last(name) for name in ("status", "agency", "court_case", "referral_date")}
     cases = RecordMapping("da_cases", {"case_number": "case_number"}, case_values, source="prosecutor")
     ends = {"defendant_id": "defendant_id", "case_number": "case_number"}

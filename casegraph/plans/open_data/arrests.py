@@ -8,13 +8,14 @@ from casegraph.functions.identifiers import surrogate_guid
 from casegraph.functions.numbers import whole_number
 from casegraph.operators.records import RecordMapping, every, last, unique_rows
 from casegraph.plans.steps import replace_from_feed
+from casegraph.sources.csv_records import place_in_file
 from casegraph.sources.feeds import FEED_COLUMNS, read_feed
 from casegraph.store import Store
 
 
 def state_arrests_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load decades of anonymous state arrests. Equal rows are different arrests, so each gets a surrogate id."""
-    key = {"guid": surrogate_guid("state_arrests", "file_name", "record_id")}
+    key = {"guid": surrogate_guid("state_arrests", "file_name", place_in_file())}
     values = {name: name for name in FEED_COLUMNS["state_arrests"]} | {"year": whole_number("year", "smallint")}
     store, records = Store(spark, store_dir), read_feed(spark, source_dir, "state_arrests")
     store.replace("state_arrests", unique_rows(records, "state_arrests", key, values))

@@ -7,6 +7,7 @@ from casegraph.functions.identifiers import surrogate_guid
 from casegraph.functions.names import split_at_first_comma, split_at_last_comma, split_surname_first
 from casegraph.operators.records import RecordMapping, every, last, row_count, unique_rows
 from casegraph.plans.steps import replace_from_feed
+from casegraph.sources.csv_records import place_in_file
 from casegraph.sources.feeds import read_feed
 from casegraph.store import Store
 
@@ -55,7 +56,7 @@ def city_jail_rows_load(spark: SparkSession, source_dir: str, store_dir: str | N
         "booked": "Date Booked",
         "released": "Date Released",
     }
-    key = {"guid": surrogate_guid("city_jail_rows", "file_name", "record_id")}
+    key = {"guid": surrogate_guid("city_jail_rows", "file_name", place_in_file())}
     store, records = Store(spark, store_dir), read_feed(spark, source_dir, "city_jail")
     store.replace("city_jail_rows", unique_rows(records, "city_jail_rows", key, values))
     return store.read("city_jail_rows")

@@ -12,7 +12,8 @@ from casegraph.functions.text import trim
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.profiling import profile_cells
 from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, rejection, report_alongside
-from casegraph.sources.feeds import FEED_COLUMNS, HEADERS, split_record
+from casegraph.sources.csv_records import split_record
+from casegraph.sources.feeds import FEED_COLUMNS, HEADERS
 from casegraph.sources.literals import literal_table
 from casegraph.sources.tables import read_table
 from casegraph.store import Store

@@ -1,95 +1,79 @@
-"""RFC 4180 CSV files, with every cell kept as text."""
+"""RFC 4180 CSV files, with every cell kept as text.
 
+Delivered files are scanned as plain lines. So a large one is read by many tasks, and a record that is cut off
+inside quotes cannot swallow those after it, as it would in Spark's own multi-line reader.
+"""
+
+import csv
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casegraph.folders import materialize
-from casegraph.functions.text import quoted
-from casegraph.operators.joins import splittable_join
-from casegraph.operators.rejects import MALFORMED, REJECT, rejection
+from casegraph.folders import Folder
+from casegraph.functions.text import non_empty
+from casegraph.operators.rejects import REJECT
+from casegraph.sources.csv_records import join_lines, record_cells, split_record
 
-# Quoted cells may span lines, so a file cannot be split: this keeps each one a reasonable task.
+# The library's own files are read back whole, which is faster: this keeps each one a reasonable task.
 RECORDS_PER_FILE = 1_000_000
 
-_UNSPLIT = "_unsplit_record"
-_DIALECT = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorruptRecord": _UNSPLIT}
-
-
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
-
-
-def _malformed(source_row: Column | None) -> Column:
-    record = F.col(_UNSPLIT)
-    return F.when(record.isNotNull(), rejection(F.col("file_name"), source_row, MALFORMED, text=record))
+_DIALECT = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write files with a header, in parallel, keeping padding, quotes and line breaks."""
     frame.write.options(
-        **_DIALECT,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=RECORDS_PER_FILE,
+        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=RECORDS_PER_FILE
     ).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back what :func:`write_csv` wrote, naming the cells by position. Empty cells are null."""
-    return spark.read.options(**_DIALECT, lineSep="\n").schema(_text_schema(columns)).csv(path)
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return spark.read.options(**_DIALECT).schema(schema).csv(path)
 
 
 def read_delivered_csv(
     spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read files that share one header as ``record_id, file_name, <columns>, reject``.
+    """Read files that share one header as ``record_id, file_name, <columns>, reject``. Empty cells are null.
 
-    Columns are picked by their exact header names, so the files may hold more of them in any order.
-    ``record_id`` counts records by file name and position, and so is the same on every read. A record
-    of the wrong width has ``reject`` filled in or, with ``strict``, fails the read.
+    Columns are picked by their exact header names, so the files may hold more of them in any order. ``file_name``
+    is relative to what the paths have in common, so moving the folder changes nothing. A malformed record has
+    ``reject`` filled in or, with ``strict``, fails the read unless it is an empty line.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST" if strict else "PERMISSIVE")
-    header = reader.csv(paths).columns
+    paths = [paths] if isinstance(paths, str) else paths
+    scan = spark.read.text(paths, lineSep="\n")
+    header = next(csv.reader(row.value for row in scan.take(1)), list(columns or ()))
     absent = [name for name in columns or () if name not in header]
     if absent:
         raise ValueError(f"{paths} lacks the columns {absent}; its header is {header}")
 
-    scanned = reader.schema(_text_schema([*header, _UNSPLIT])).csv(paths)
-    landed = materialize(
-        scanned.withColumns({"file_name": F.col("_metadata.file_path"), "_at": F.monotonically_increasing_id()})
-    )
-    # One row per file, so this ordered window is no larger than the file listing itself.
-    files = landed.groupBy("file_name").agg(F.min("_at").alias("_first"), F.count("*").alias("_records"))
-    files = files.withColumn("_before", F.sum("_records").over(Window.orderBy("file_name")) - F.col("_records"))
-    position = F.col("_at") - F.col("_first") + 1
-    return splittable_join(landed, files, "file_name").select(
-        (F.col("_before") + position).alias("record_id"),
-        "file_name",
-        *map(quoted, columns or header),
-        _malformed(source_row=position + 1).alias(REJECT),
-    )
-
-
-def watch_csv_folder(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    files_per_batch: int | None = None,
-    line_end: str | None = None,
-) -> DataFrame:
-    """Stream the files dropped into a folder as ``file_name, <columns>, reject``, cells by position.
+    other_header = F.raise_error(F.concat("file_name", F.lit(f" does not have the header {header}")))
+    is_data = F.when(F.col("line_no") > 1, True).when(split_record("record_text") == F.lit(header), False)
+    records = join_lines(_lines(scan, paths), max(1, len(header))).where(is_data.otherwise(other_header))
+    rows = record_cells(records.where("record_text != ''") if strict else records, header, columns)
+    if strict:
+        rows = rows.where(F.nvl2(REJECT, F.raise_error(F.to_json(REJECT)), F.lit(True)))
+    return rows.withColumns({name: non_empty(name) for name in columns or header})
 
-    A large delivery may be a folder of ``part-`` files, which then share that folder's ``file_name``.
-    Line ends are detected per file unless ``line_end`` is given.
-    """
-    optional = {"maxFilesPerTrigger": files_per_batch, "lineSep": line_end}
-    reader = spark.readStream.options(
-        **_DIALECT, recursiveFileLookup=True, **{name: value for name, value in optional.items() if value}
-    )
-    records = reader.schema(_text_schema([*columns, _UNSPLIT])).csv(path)
-    named = records.withColumn("file_name", F.regexp_replace("_metadata.file_path", "/part-[^/]*$", ""))
-    return named.select("file_name", *map(quoted, columns), _malformed(source_row=None).alias(REJECT))
+
+def watch_csv_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of the files that are dropped into a folder, for :func:`read_csv_batch`."""
+    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n")
+    return _lines((reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).text(path), [path])
+
+
+def read_csv_batch(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``record_id, file_name, <columns>, reject`` below the header lines of one batch, with cells by position."""
+    return record_cells(join_lines(lines, len(columns)).where("line_no > 1"), columns)
+
+
+def _lines(scan: DataFrame, paths: list[str]) -> DataFrame:
+    qualified = (Folder(scan.sparkSession, path).qualified() for path in paths)
+    shared = len(os.path.commonprefix([list(filter(None, path.split("/"))) for path in qualified]))
+    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{0,{shared}}}", "")
+    return scan.select(relative, "_metadata.file_block_start", "value").toDF("file_name", "split", "line")

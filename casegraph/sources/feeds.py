@@ -7,14 +7,14 @@ in the frame with ``reject`` filled in, so that a load can quarantine it in the
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.folders import Folder
-from casegraph.functions.text import Cell, column, quoted, replace
-from casegraph.operators.cleaning import computed_once
-from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, accepted, rejection
+from casegraph.functions.text import quoted
+from casegraph.operators.rejects import REJECT, accepted
 from casegraph.sources.csv_files import read_delivered_csv
+from casegraph.sources.csv_records import record_cells
 from casegraph.sources.tables import read_table
 
 # The header line of each feed, exactly as its sender writes it, misspellings included.
@@ -84,43 +84,10 @@ HEADERS = {
 }
 FEED_COLUMNS = {feed: next(csv.reader([header])) for feed, header in HEADERS.items()}
 
-# Every quantifier is possessive, so matching is linear and needs no stack however long the record is.
-_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_QUOTED_BODY}"|[^",\r\n]*+)'
-_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_CELL_BODY = rf'"?+((?<="){_QUOTED_BODY}|[^,]*+)"?+,'
-
-
-def split_record(record: Cell) -> Column:
-    """The cells of one RFC 4180 record, or null if its quoting is invalid.
-
-    Spark's ``from_csv`` cannot serve here: it repairs bad quoting silently.
-    """
-    text = column(record)
-    bodies = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_BODY), 1)
-    return F.when(F.regexp_like(text, F.lit(r'\A[^"\r\n]*+\z')), F.split(text, ",")).when(
-        F.regexp_like(text, F.lit(_RECORD)), F.transform(bodies, lambda body: replace(body, '""', '"'))
-    )
-
 
 def parse_feed(records: DataFrame, feed: str) -> DataFrame:
     """Split the records of one feed that lie below a header line into its columns."""
-    names = FEED_COLUMNS[feed]
-    own = records.where((F.col("feed") == feed) & (F.col("line_no") > 1))
-    reason = F.expr(
-        f"CASE WHEN _cells IS NULL THEN '{BAD_QUOTING}' WHEN size(_cells) != {len(names)} THEN '{WRONG_WIDTH}' END"
-    )
-    reject = rejection(column("file_name"), column("line_no"), reason, text=column("record_text"))
-    return (
-        computed_once(own, _cells=split_record("record_text"))
-        .withColumn(REJECT, F.when(F.isnotnull(reason), reject))
-        .selectExpr(
-            "record_id",
-            "file_name",
-            *(f"get(_cells, {position}) AS {quoted(name)}" for position, name in enumerate(names)),
-            REJECT,
-        )
-    )
+    return record_cells(records.where((F.col("feed") == feed) & (F.col("line_no") > 1)), FEED_COLUMNS[feed])
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:

@@ -1,30 +1,76 @@
 """Image files, read as bytes and never decoded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.folders import Folder
+from casegraph.folders import Folder, materialize
+from casegraph.operators.joins import union_all
+from casegraph.sources.literals import literal_table
 from casegraph.sources.tables import read_table
 
 IMAGE_ENDINGS = ("gif", "jpg", "png")
 
+_BYTES_PER_BATCH = 16 << 20
+
 
-def read_files(spark: SparkSession, source: str, subfolder: str) -> DataFrame:
-    """``file_path`` (starting with ``subfolder``) and ``file_bytes`` of every file below a folder.
+def read_files(spark: SparkSession, source: str, subfolder: str, wanted: Column | None = None) -> DataFrame:
+    """``file_path`` (starting with ``subfolder``) and ``file_bytes`` of every ``wanted`` file below a folder.
 
-    The files come from ``<source>/<subfolder>/`` or, if that does not exist, from the table
-    ``photo_files``, which packs a tree of many small files. Spark skips empty files in a real folder.
+    The files come from ``<source>/<subfolder>/`` or, if that does not exist, from the table ``photo_files``, which
+    packs a tree of many small files. Spark's own file source would skip empty files and those whose names start
+    with a dot or an underscore. So tasks list and read a real folder themselves, through PyArrow's file systems.
     """
-    folder = Folder(spark, source)
+    folder, wanted = Folder(spark, source), F.lit(True) if wanted is None else wanted
     if folder.exists(subfolder):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path(subfolder))
-        relative = F.substr("path", F.lit(len(folder.qualified()) + 2))
-        return files.select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
+        root = folder.uri().replace("s3a://", "s3://", 1)
+        return _read_listed(_list_files(spark, root, subfolder).where(wanted), root)
     packed = read_table(spark, source, "photo_files")
-    return packed.where(F.col("file_path").startswith(f"{subfolder}/")).select("file_path", "file_bytes")
+    return packed.where(F.col("file_path").startswith(f"{subfolder}/") & wanted).select("file_path", "file_bytes")
 
 
 def read_images(spark: SparkSession, source: str, subfolder: str) -> DataFrame:
     """The files directly in a folder whose names have one of the lower-case ``IMAGE_ENDINGS``."""
     name = F.substr("file_path", F.lit(len(subfolder) + 2))
-    return read_files(spark, source, subfolder).where(name.rlike(rf"\A[^/]*\.(?:{'|'.join(IMAGE_ENDINGS)})\z"))
+    return read_files(spark, source, subfolder, name.rlike(rf"\A[^/]*\.(?:{'|'.join(IMAGE_ENDINGS)})\z"))
+
+
+def _list_files(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
+    """The ``file_path`` of all files in a tree, whose folders are listed side by side, level by level."""
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(root)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            found = files.get_file_info(fs.FileSelector(f"{base}/{parent}"))
+            kept = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+            paths = pa.array([f"{parent}/{entry.base_name}" for entry in kept], pa.string())
+            yield pa.record_batch({"file_path": paths, "is_file": pa.array([entry.is_file for entry in kept], pa.bool_())})
+
+    levels, folders = [], literal_table(spark, [[subfolder]], "file_path string")
+    while not folders.isEmpty():
+        levels.append(materialize(_dealt_out(folders).mapInArrow(children, "file_path string, is_file boolean")))
+        folders = levels[-1].where("NOT is_file")
+    return union_all(levels).where("is_file").select("file_path")
+
+
+def _read_listed(listed: DataFrame, root: str) -> DataFrame:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, base), rows, size = fs.FileSystem.from_uri(root), [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with files.open_input_stream(f"{base}/{path}", compression=None) as file:
+                rows.append({"file_path": path, "file_bytes": file.read()})
+            if (size := size + len(path) + len(rows[-1]["file_bytes"])) > _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return _dealt_out(listed).mapInArrow(contents, "file_path string, file_bytes binary")
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    """Paths are tiny beside the work that they stand for, so adaptive execution must not gather them."""
+    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path")

@@ -5,21 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casegraph.operators.records import RecordMapping, every, row_count
 from casegraph.plans.sheriff.cleaning import clean_custody
-from casegraph.sources.csv_files import watch_csv_folder
+from casegraph.sources.csv_files import read_csv_batch, watch_csv_folder
 from casegraph.sources.feeds import FEED_COLUMNS
-from casegraph.store import Store
+from casegraph.store import Load, Store
 from casegraph.streaming.runner import stream_loads
 
 
 def load_custody_files(
-    drop_folder: str,
-    store: Store,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
-    line_end: str | None = None,
+    drop_folder: str, store: Store, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Clean each new custody CSV file once, and merge its rows into the set ``custody_bookings``."""
-    records = watch_csv_folder(store.spark, drop_folder, FEED_COLUMNS["custody"], files_per_batch, line_end)
     values = {
         "xrefs": every("xref"),
         "charges": every("arrest_charge"),
@@ -27,9 +22,12 @@ def load_custody_files(
         "file_names": every("file_name"),
     }
     mapping = RecordMapping("custody_bookings", {"custody_id": "custody_id"}, values, source="custody")
-    return stream_loads(
-        clean_custody(records), store, "custody_files", lambda load, batch: load.merge(mapping.apply(batch)), interval
-    )
+
+    def merge(load: Load, lines: DataFrame) -> None:
+        load.merge(mapping.apply(clean_custody(read_csv_batch(lines, FEED_COLUMNS["custody"]))))
+
+    lines = watch_csv_folder(store.spark, drop_folder, files_per_batch)
+    return stream_loads(lines, store, "custody_files", merge, interval)
 
 
 def custody_bookings(store: Store) -> DataFrame:

@@ -5,9 +5,11 @@ import random
 import pytest
 
 from casegraph.operators.rejects import accepted, rejected
+from casegraph.plans.open_data.arrests import state_arrests_load
 from casegraph.plans.open_data.places import airport_files_load
 from casegraph.sources.csv_files import read_delivered_csv, read_written_csv, write_csv
-from casegraph.sources.feeds import HEADERS, read_feed, split_record
+from casegraph.sources.csv_records import join_lines, split_record
+from casegraph.sources.feeds import HEADERS, read_feed
 from casegraph.sources.schemas import TABLES
 from casegraph.sources.tables import read_table
 from tests.support.tables import physical_plan, results_of, rows_of
@@ -59,10 +61,9 @@ def test_a_feed_can_be_a_folder_of_files_with_further_columns(spark, source):
     (folder / "2017.csv").write_bytes(b'Index_ID,x,Image_ID\r\nc,,3\r\nshort\r\n,,"4"\r\n')
     (folder / "2016.csv").write_bytes(b'Index_ID,x,Image_ID\n"a\n""b""",,1\n')
     records = read_feed(spark, source.path, "photo_index")
-    assert rows_of(accepted(records), "record_id", "Image_ID", "Index_ID") == [
-        (1, "1", 'a\n"b"'), (2, "3", "c"), (4, "4", "")
-    ]
-    assert rows_of(rejected(records), "reject.source_row", "reject.reason") == [("3", "malformed")]
+    in_order = [row[1:] for row in rows_of(accepted(records), "record_id", "file_name", "Image_ID", "Index_ID")]
+    assert in_order == [("2016.csv", "1", 'a\n"b"'), ("2017.csv", "3", "c"), ("2017.csv", "4", "")]
+    assert rows_of(rejected(records), "reject.source_row", "reject.reason") == [("3", "wrong_width")]
     with pytest.raises(ValueError, match="lacks the columns"):
         read_delivered_csv(spark, str(folder), ["image_id"])
 
@@ -73,7 +74,7 @@ def test_a_table_can_be_a_folder_of_files(spark, tmp_path):
     (tmp_path / "police_arrests" / "q1.csv").write_text(",".join(names) + "\n2017-04-01,Elm" + "," * (len(names) - 2))
     rows = read_table(spark, str(tmp_path), "police_arrests")
     assert rows.schema.simpleString() == TABLES["police_arrests"].simpleString()
-    assert rows_of(rows, "row_id", "agency") == [(1, "Elm")]
+    assert rows_of(rows, "row_id", "agency") == [(2, "Elm")]
 
 
 def test_airports_load_from_a_file_by_exact_header_names(spark, tmp_path):
@@ -82,6 +83,49 @@ def test_airports_load_from_a_file_by_exact_header_names(spark, tmp_path):
     assert rows_of(loaded) == [("1", 'Elm "Field"', "Elm", "Za", "\\N", "QELM", 1.5, -2.0, None)]
 
 
+def test_a_record_cut_off_inside_quotes_takes_no_other_with_it(spark, store, tmp_path):
+    good = [f'{number},"Field, {number}",Elm,Za,,,1,2,3' for number in range(101)]
+    (tmp_path / "airports.csv").write_text("\n".join([HEADERS["airports"], good[0], '7,"Cut Fie', *good[1:]]))
+    assert airport_files_load(spark, str(tmp_path / "airports.csv"), store.folder.location).count() == 101
+    assert rows_of(store.quarantine("airports"), "source", "source_row", "reason", "text") == [
+        ("airports.csv", "3", "bad_quoting", '7,"Cut Fie')
+    ]
+
+
+def test_a_large_file_is_read_by_several_tasks_and_records_may_cross_splits_and_pages(spark, tmp_path):
+    records = [as_record([str(number), *cells]) for number, cells in enumerate(awkward_rows(3, 3000))]
+    records[100:3000:97] = ['cut,"off'] * len(records[100:3000:97])
+    (tmp_path / "large.csv").write_bytes("\r\n".join(["n,a,b,c", *records]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    scan = session.read.text(str(tmp_path), lineSep="\n")
+    lines = scan.selectExpr("'f' AS file_name", "_metadata.file_block_start AS split", "value AS line")
+    assert lines.select("split").distinct().count() > 5
+    joined = rows_of(join_lines(lines, 4, page_lines=300, max_lines=20), "record_id", "record_text")
+    assert [text for _, text in joined] == ["n,a,b,c", *records]
+    assert rejected(read_delivered_csv(session, str(tmp_path))).count() == records.count('cut,"off')
+
+
+def test_a_file_with_another_header_or_a_bad_table_row_stops_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n\n3\n")
+    with pytest.raises(Exception, match="wrong_width"):
+        read_delivered_csv(spark, str(tmp_path), strict=True).collect()
+    (tmp_path / "b.csv").write_text("y,x\n1,2\n")
+    with pytest.raises(Exception, match="does not have the header"):
+        read_delivered_csv(spark, str(tmp_path)).collect()
+
+
+def test_surrogate_ids_survive_moving_the_folder_and_adding_earlier_files(spark, tmp_path):
+    def ids(folder, *names):
+        (folder / "state_arrests").mkdir(parents=True)
+        for name in names:
+            (folder / "state_arrests" / name).write_text(HEADERS["state_arrests"] + "\n1990,Elm,,,,,," * 2)
+        return set(rows_of(state_arrests_load(spark, str(folder)), "guid"))
+
+    before, after = ids(tmp_path / "old", "b.csv"), ids(tmp_path / "new place" / "deeper", "a.csv", "b.csv")
+    assert len(before) == 2 and len(after) == 4 and before < after
+
+
 def test_the_known_headers_are_those_of_the_sample_deliveries(spark, sample_tables):
     first_lines = read_table(spark, sample_tables, "export_records").where("line_no = 1")
     assert rows_of(first_lines.select("feed", "record_text").distinct()) == sorted(HEADERS.items())

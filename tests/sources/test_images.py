@@ -1,4 +1,5 @@
 from casegraph.plans.sheriff.loads import image_folder_to_csv
+from casegraph.sources.images import read_files
 from tests.support.tables import rows_of
 
 
@@ -11,3 +12,15 @@ def test_a_real_folder_of_images_becomes_a_csv(spark, store, tmp_path):
     assert rows_of(images) == [("mugshots/7 b%20.side.png", "7 b%20", "/wA="), ("mugshots/7.jpg", "7", "/wA=")]
     exported = spark.read.csv(store.snapshot().export_path("mugshots"), header=True)
     assert exported.columns == ["XREF", "mugshot"] and rows_of(exported) == [("7", "/wA="), ("7 b%20", "/wA=")]
+
+
+def test_empty_and_hidden_looking_files_are_read_too(spark, tmp_path):
+    contents = {".3.jpg": b"c", "1.jpg": b"a", "2.jpg": b"", "_4.jpg": b"d", "_old/5.gz": b"e"}
+    (tmp_path / "mugshots" / "_old").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "mugshots" / name).write_bytes(content)
+    files = [(f"mugshots/{name}", content) for name, content in contents.items()]
+    assert rows_of(read_files(spark, str(tmp_path), "mugshots")) == files
+    assert rows_of(image_folder_to_csv(spark, str(tmp_path)), "xref", "mugshot") == [
+        ("1", "YQ=="), ("2", ""), ("3", "Yw=="), ("_4", "ZA==")
+    ]

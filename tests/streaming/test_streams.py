@@ -103,11 +103,12 @@ def test_no_custody_file_counts_twice_even_if_the_stream_dies_just_after_storing
 
     folder = tmp_path / "drop"
     folder.mkdir()
-    custody_file(folder, "a.csv", '1,9,,,,,"PC   1",,,,,', HEADERS["custody"], "2, ,,,,,,,,,,", "too,short")
+    custody_file(folder, "part-1.csv", '4,"cut', '1,9,,,,,"PC   1",,,,,', HEADERS["custody"], "2, ,,,,,,,,,,", "a,b")
     with pytest.raises(StreamingQueryException):
         custody.load_custody_files(str(folder), DyingStore(spark, store.folder.location)).awaitTermination()
 
-    custody_file(folder, "b.csv", "3,9 ,,,,,PC 1,,,,,")
+    custody_file(folder, "part-2.csv", "3,9 ,,,,,PC 1,,,,,", '5,9,a"b,,,,,,,,,')
     custody.load_custody_files(str(folder), store).awaitTermination()
     assert rows_of(custody.custody_bookings(store)) == [("9", ["1", "3"], ["PC 1"], 2, 2)]
-    assert rows_of(store.quarantine("custody_files"), "reason") == [("malformed",), ("missing_id",)]
+    reasons = [reason for (reason,) in rows_of(store.quarantine("custody_files"), "reason")]
+    assert reasons == ["bad_quoting", "bad_quoting", "missing_id", "wrong_width"]
