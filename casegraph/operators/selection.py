@@ -64,3 +64,15 @@ def stable_sample(frame: DataFrame, row_id: Cell, fraction: float, seed: int) ->
         raise ValueError("fraction must be from 0 to 1")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(row_id)), 11)
     return frame.where(draw < int(fraction * 2**53))
+
+
+def id_ranges(rows: DataFrame, name: str, at_most: int = 32, cells: int = 4096) -> list[tuple[int, int]]:
+    """A few ranges, ends included, that cover all values of an integer column and leave out its widest gaps."""
+    least, greatest = rows.select(F.min(name), F.max(name)).first()
+    if least is None:
+        return []
+    cell = F.call_function("div", F.col(name), F.lit((greatest - least) // cells + 1))
+    filled = sorted(row[1:] for row in rows.dropna(subset=name).groupBy(cell).agg(F.min(name), F.max(name)).collect())
+    by_gap = sorted(range(1, len(filled)), key=lambda at: filled[at - 1][1] - filled[at][0])
+    cuts = [0, *sorted(by_gap[: at_most - 1]), len(filled)]
+    return [(filled[first][0], filled[end - 1][1]) for first, end in zip(cuts, cuts[1:])]

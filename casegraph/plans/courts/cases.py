@@ -53,7 +53,10 @@ def court_cases_graph(spark: SparkSession, source_dir: str, store_dir: str | Non
 
 
 def court_charges_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a stub for each charge that a case names, then fill the stubs and add the charges no case names."""
+    """Store a stub for each charge that a case names, then fill the stubs and add the charges no case names.
+
+    The graph's set ``charges`` gains every value. ``charge_records`` keeps track of which one is the latest.
+    """
     details = {
         "incident_date": last(short_us_date("Incident Date")),
         "referral_date": last(short_us_date("Referral Date")),
@@ -73,5 +76,6 @@ def court_charges_upsert(spark: SparkSession, source_dir: str, store_dir: str |
         for feed, rows in inputs.items():
             mapping = RecordMapping("charge_records", {"atn": "ATN"}, details | origins, source=feed)
             loads[feed].merge(mapping.apply(rows))
+            loads[feed].merge(GraphMapping(feed, charge_mapping().members).apply(rows))
     outcome = "CASE WHEN NOT has_details THEN 'stub' WHEN has_case THEN 'filled' ELSE 'inserted' END"
     return store.read("charge_records").selectExpr("atn", f"{outcome} AS outcome", *details)

@@ -15,8 +15,8 @@ from casegraph.store import Load, Snapshot, Store
 
 
 def load_bookings(load: Load, source_dir: str) -> None:
-    """Write subjects, bookings, records and officers as new versions."""
-    load.replace(booking_mapping().apply(read_table(load.spark, source_dir, "jail_bookings")))
+    """Write subjects, bookings, records and officers as new versions, which keep the charges and photos."""
+    load.refresh(booking_mapping().apply(read_table(load.spark, source_dir, "jail_bookings")))
 
 
 def load_charges(load: Load, source_dir: str) -> None:
@@ -67,12 +67,14 @@ def jail_charges_graph(spark: SparkSession, source_dir: str, store_dir: str | No
 
 
 def jail_graph_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rehearse loading a new version of the bookings over stored charges, and list the edge ends that it loses.
+    """Rehearse purging the jail's sets down to the latest bookings export, and list the edge ends that it loses.
 
-    A load never makes an edge without both ends, but a new version of a set may lack entities that edges of
-    other loads point to. The rehearsal uses a scratch store and changes no real one.
+    A load never makes an edge without both ends, but a version that drops what other loads merged may lack
+    entities that their edges point to. The rehearsal uses a scratch store and changes no real one.
     """
     store = Store(spark)
-    run_steps(store, source_dir, LOADS, ["charges", "bookings"])
+    with store.loads(["charges", "purge"]) as loads:
+        load_charges(loads["charges"], source_dir)
+        loads["purge"].replace(booking_mapping().apply(read_table(spark, source_dir, "jail_bookings")))
     stored = store.snapshot()
     return loose_ends(stored.graph(), stored.catalog)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.functions.identifiers import in_braces
-from casegraph.functions.text import base64_text, or_empty
+from casegraph.functions.text import or_empty
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Entity, GraphMapping
 from casegraph.operators.joins import first_per_key, splittable_join
@@ -12,6 +12,7 @@ from casegraph.operators.rejects import REJECT, accepted, keep_where, rejection,
 from casegraph.sources.feeds import read_feed
 from casegraph.sources.images import read_files
 from casegraph.store import Load, Store
+from casegraph.store.images import image_digest, store_images, with_base64
 
 PHOTO_FOLDER = "booking"
 
@@ -41,20 +42,21 @@ def index_problems(index: DataFrame) -> DataFrame:
 
 
 def attach_photos(listed: DataFrame, index: DataFrame, files: DataFrame) -> DataFrame:
-    """``record_id, status, subject_id, mugshot`` for each listed photo; the images are shuffled only once."""
+    """``record_id, status, subject_id, mugshot`` for each listed photo, where ``mugshot`` is the image's digest."""
+    digests = files.select("file_path", F.lit(True).alias("has_file"), image_digest("file_bytes").alias("digest"))
     photos = clean_cells(listed).selectExpr(
         "record_id", "Image_ID AS image_id", f"concat('{PHOTO_FOLDER}/', ExtractFilePath) AS file_path", REJECT
     )
     indexed = splittable_join(photos, index_winners(index), "image_id", "left")
     status = """CASE WHEN image_id IS NULL THEN 'blank_id'
                      WHEN winner_index_id IS NULL THEN 'not_indexed'
-                     WHEN file_bytes IS NULL THEN 'no_file'
+                     WHEN has_file IS NULL THEN 'no_file'
                      ELSE 'ok' END"""
-    return splittable_join(indexed, files, "file_path", "left").select(
+    return splittable_join(indexed, digests, "file_path", "left").select(
         "record_id",
         F.expr(status).alias("status"),
         in_braces("winner_index_id").alias("subject_id"),
-        F.when(F.isnotnull("winner_index_id"), or_empty(base64_text("file_bytes"))).alias("mugshot"),
+        F.when(F.isnotnull("winner_index_id"), F.col("digest")).alias("mugshot"),
         REJECT,
     )
 
@@ -64,13 +66,16 @@ def load_photos(load: Load, source_dir: str) -> None:
     spark = load.spark
     index = _index_rows(spark, source_dir)
     listed = read_feed(spark, source_dir, "photo_list")
-    photos = attach_photos(listed, index, read_files(spark, source_dir, PHOTO_FOLDER))
+    files = read_files(spark, source_dir, PHOTO_FOLDER)
+    photos = attach_photos(listed, index, files)
     no_subject = rejection("photo_list", F.col("record_id"), F.col("status"), set_name="subjects")
     load.put("photo_index_problems", index_problems(index))
     load.put("photos", report_alongside(photos, [F.when(F.isnull("subject_id"), no_subject)]))
 
     subject = Entity("subjects", "subject_id", columns=["mugshot"], when=F.isnotnull("subject_id"))
-    load.merge(GraphMapping("photo_list", [subject]).apply(load.preview().read("photos")))
+    attached = load.preview().read("photos")
+    load.merge(GraphMapping("photo_list", [subject]).apply(attached))
+    store_images(load, files.select("file_bytes"), only=attached.select("mugshot"))
 
 
 def jail_photos_attach(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -78,7 +83,8 @@ def jail_photos_attach(spark: SparkSession, source_dir: str, store_dir: str | No
     store = Store(spark, store_dir)
     with store.load("photos") as load:
         load_photos(load, source_dir)
-    return store.read("photos")
+    photos = with_base64(store.read("photos"), store.snapshot(), "mugshot")
+    return photos.withColumn("mugshot", F.when(F.isnotnull("subject_id"), or_empty("mugshot")))
 
 
 def photo_index_audit(spark: SparkSession, source_dir: str) -> DataFrame:

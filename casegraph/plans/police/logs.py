@@ -9,14 +9,15 @@ from casegraph.functions.dates import parse_date, parse_instant, utc_text, with_
 from casegraph.functions.descriptions import height_and_weight, sex_and_race, statute_and_qualifier
 from casegraph.functions.identifiers import joined_id, prefixed_id
 from casegraph.functions.names import split_off_suffixes
-from casegraph.functions.text import clean, quoted
+from casegraph.functions.text import clean
 from casegraph.operators.graph import Edge, Entity, GraphMapping
-from casegraph.operators.joins import union_all
-from casegraph.operators.records import RecordMapping, every, greatest, last
-from casegraph.operators.rejects import REJECT
+from casegraph.operators.graph_views import edge_ends
+from casegraph.operators.joins import count_reachable, union_all
+from casegraph.operators.records import Merged, RecordMapping, every, last
 from casegraph.plans.police.races import ethnicity_term, race_term
+from casegraph.plans.steps import run_steps
 from casegraph.sources.feeds import read_data_rows, read_feed
-from casegraph.store import Store
+from casegraph.store import Load, Snapshot, Store
 
 LOG_PREFIX = "LPD"
 LOG_ZONE = "America/New_York"
@@ -72,11 +73,17 @@ def arrest_log_mapping() -> GraphMapping:
     return GraphMapping("arrest_log", [suspect, address, incident, offense, *edges])
 
 
+def load_arrest_log(load: Load, source_dir: str) -> None:
+    """Write the arrest log's sets as new versions, which keep what incident files have added."""
+    load.refresh(arrest_log_mapping().apply(read_feed(load.spark, source_dir, "arrest_log")))
+
+
 def arrest_log_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the arrest log as suspects, incidents, addresses and offences."""
-    store, mapping = Store(spark, store_dir), arrest_log_mapping()
-    store.replace("arrest_log", mapping.apply(read_feed(spark, source_dir, "arrest_log")))
-    return store.graph(*mapping.sets)
+    store = Store(spark, store_dir)
+    with store.load("arrest_log") as load:
+        load_arrest_log(load, source_dir)
+    return store.graph(*load.sets)
 
 
 def arrestee_fields_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,12 +102,9 @@ def charge_text_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.toDF("charge", "statute", "qualifier", "mentions")
 
 
-def incident_log_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all incident files into the incidents that the arrest log names; a missing time means noon.
-
-    Each location is merged, with its beats, into the set ``incident_addresses``.
-    """
-    details = {
+def incident_details() -> dict[str, Merged]:
+    """What an incident report says, and how several reports of one incident merge. A missing time means noon."""
+    return {
         "reported_at": last(_logged_at("Rpt. Date Rpt. Time Rpt. Day", "OLrep-time", "12:00")),
         "started_at": last(_logged_at("From Date From Time From Day", "OLstart-time", "12:00")),
         "ended_at": last(_logged_at("To Date To Time To Day", "OLend-time", "12:00")),
@@ -109,19 +113,63 @@ def incident_log_upsert(spark: SparkSession, source_dir: str, store_dir: str | N
         "narrative": last("comments"),
         "classes": every("Class"),
     }
-    origins = {"has_arrest": greatest("is_stub"), "has_report": greatest(~F.col("is_stub"))}
-    key = {"incident_id": prefixed_id(LOG_PREFIX, _CASE_CELL)}
-    incidents = RecordMapping("incident_records", key, details | origins, source="incident_log")
-    beats = {"beats": every("Beat Sector Neighborhood")}
-    addresses = RecordMapping("incident_addresses", {"address": "Location"}, beats, source="incident_log")
-
-    reports = read_feed(spark, source_dir, "incident_log").withColumn("is_stub", F.lit(False))
-    stubs = read_feed(spark, source_dir, "arrest_log").selectExpr(
-        "record_id", f"`Case Number` AS {quoted(_CASE_CELL)}", "true AS is_stub", REJECT
-    )
+
+
+def incident_mapping() -> GraphMapping:
+    """A report adds its details to an incident and its beat to an address, in the sets of the arrest log."""
+    details = {name: utc_text(value) if name.endswith("_at") else value for name, (_, value) in incident_details().items()}
+    incident = Entity("incidents", prefixed_id(LOG_PREFIX, _CASE_CELL), derived=details)
+    address = Entity("addresses", "Location", derived={"beat": "Beat Sector Neighborhood"})
+    return GraphMapping("incident_log", [incident, address])
+
+
+def load_incident_log(load: Load, source_dir: str) -> None:
+    """Merge all incident files into the graph. ``incident_records`` keeps track of which value is the latest."""
+    reports, key = read_feed(load.spark, source_dir, "incident_log"), {"incident_id": prefixed_id(LOG_PREFIX, _CASE_CELL)}
+    load.merge(incident_mapping().apply(reports))
+    load.merge(RecordMapping("incident_records", key, incident_details(), source="incident_log").apply(reports))
+
+
+def _load_incident_stubs(load: Load, source_dir: str) -> None:
+    stubs = GraphMapping("arrest_log", [Entity("incidents", prefixed_id(LOG_PREFIX, "Case Number"))])
+    load.merge(stubs.apply(read_feed(load.spark, source_dir, "arrest_log")))
+
+
+def incident_log_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge all incident files into the incidents that the arrest log names, and their beats into the addresses."""
     store = Store(spark, store_dir)
-    with store.load("incident_log") as load:
-        load.merge(addresses.apply(reports))
-        load.merge(incidents.apply(union_all([reports, stubs])))
-    outcome = "CASE WHEN NOT has_report THEN 'untouched' WHEN has_arrest THEN 'updated' ELSE 'inserted' END"
-    return store.read("incident_records").selectExpr("incident_id", f"{outcome} AS outcome", *details)
+    steps = {"incident_stubs": _load_incident_stubs, "incident_log": load_incident_log}
+    run_steps(store, source_dir, steps, list(steps))
+    named = read_data_rows(spark, source_dir, "arrest_log").select(prefixed_id(LOG_PREFIX, "Case Number"), F.lit(True))
+    arrests = named.toDF("incident_id", "has_arrest").dropna().distinct()
+    reports = store.read("incident_records").withColumn("has_report", F.lit(True))
+    outcome = "CASE WHEN has_report IS NULL THEN 'untouched' WHEN has_arrest THEN 'updated' ELSE 'inserted' END"
+    return reports.join(arrests, "incident_id", "full").selectExpr(
+        "incident_id", f"{outcome} AS outcome", *incident_details()
+    )
+
+
+def address_summary(stored: Snapshot) -> DataFrame:
+    """Each stored address with its beats, and what is known of the incidents that occurred there."""
+    occurred = edge_ends(stored.graph("occurred_at")).selectExpr("target AS address", "id AS incident_id")
+    arrested = edge_ends(stored.graph("arrested_in")).select("target", "id")
+    reports = stored.read("incident_records").select("incident_id", "reported_at", "classes")
+    incidents = occurred.join(reports, "incident_id", "left").selectExpr(
+        "address", "incident_id", "reported_at", "classes IS NULL AS is_stub", "posexplode_outer(classes) AS (nth, class)"
+    )
+    beats = stored.graph("addresses").selectExpr("id AS address", "if(property = 'beat', value, NULL) AS beat")
+    return union_all([beats, incidents, count_reachable(occurred, arrested, "suspects")]).groupBy("address").agg(
+        F.expr("sort_array(collect_set(beat)) AS beats"),
+        F.expr("count_if(incident_id IS NOT NULL AND ifnull(nth, 0) = 0) AS incidents"),
+        F.expr("count_if(is_stub) AS stubs"),
+        F.expr("ifnull(max(suspects), 0) AS suspects"),
+        F.expr("sort_array(collect_set(class)) AS classes"),
+        F.expr("max(reported_at) AS last_reported_at"),
+    )
+
+
+def police_logs_run(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the arrest log and all incident files into one graph, and summarise each address across both."""
+    store, steps = Store(spark, store_dir), {"arrest_log": load_arrest_log, "incident_log": load_incident_log}
+    run_steps(store, source_dir, steps, list(steps))
+    return address_summary(store.snapshot())

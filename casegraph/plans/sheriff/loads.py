@@ -25,6 +25,7 @@ from casegraph.sources.csv_files import read_written_csv
 from casegraph.sources.feeds import read_feed
 from casegraph.sources.images import read_images
 from casegraph.store import Load, Store
+from casegraph.store.images import image_digest, store_images, with_base64
 
 MUGSHOT_FOLDER = "mugshots"
 
@@ -69,7 +70,9 @@ def load_custody(load: Load, source_dir: str) -> None:
 def load_mugshots(load: Load, source_dir: str) -> None:
     """Convert the image folder to CSV and merge that into the people."""
     exported = _export_mugshots(load, _mugshots(load.spark, source_dir))
-    load.merge(mugshot_mapping().apply(read_written_csv(load.spark, exported.result(), ["xref", "mugshot"])))
+    rows = read_written_csv(load.spark, exported.result(), ["xref", "mugshot"])
+    load.merge(mugshot_mapping().apply(rows.withColumn("mugshot", image_digest(F.unbase64("mugshot")))))
+    store_images(load, rows.select(F.unbase64("mugshot")))
 
 
 def _load_members(load: Load, source_dir: str) -> None:
@@ -114,7 +117,9 @@ def mugshots_upsert(spark: SparkSession, source_dir: str, store_dir: str | None
     steps = {"gangs": _load_members, "mugshots": load_mugshots}
     run_steps(store, source_dir, steps, list(steps))
     stored, incoming = (F.bool_or(F.col("set_name") == roll) for roll in (MEMBERSHIP_ROLL, MUGSHOT_ROLL))
-    return store.graph("people", MEMBERSHIP_ROLL, MUGSHOT_ROLL).groupBy(F.col("id").alias("xref")).agg(
+    facts, is_image = store.graph("people", MEMBERSHIP_ROLL, MUGSHOT_ROLL), F.col("property").eqNullSafe("mugshot")
+    with_images = facts.where(~is_image).union(with_base64(facts.where(is_image), store.snapshot(), "value"))
+    return with_images.groupBy(F.col("id").alias("xref")).agg(
         F.expr("sort_array(collect_list(value) FILTER (WHERE property = 'name_sur')) AS surnames"),
         F.expr("sort_array(collect_list(value) FILTER (WHERE property = 'mugshot')) AS mugshots"),
         F.when(~incoming, "untouched").when(stored, "updated").otherwise("inserted").alias("outcome"),

@@ -91,5 +91,5 @@ def gang_mapping() -> GraphMapping:
 
 
 def mugshot_mapping() -> GraphMapping:
-    """An image as one more property of a person."""
+    """An image's digest as one more property of a person."""
     return GraphMapping("mugshots", [Entity("people", "xref", columns=["mugshot"]), Entity(MUGSHOT_ROLL, "xref")])

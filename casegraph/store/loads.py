@@ -18,6 +18,7 @@ from casegraph.catalog.model import Catalog
 from casegraph.folders import Folder, scratch_folder
 from casegraph.functions.codes import decode
 from casegraph.functions.identifiers import PATH_SAFE
+from casegraph.functions.text import column
 from casegraph.operators.merge import MergeRule
 from casegraph.operators.rejects import REJECT, rejected
 from casegraph.operators.set_rows import SetRows
@@ -76,6 +77,7 @@ class Load:
         self._catalog = Catalog()
         self._exports: dict[str, str] = {}
         self._notes: dict[str, Any] = {}
+        self._refreshed: set[str] = set()
 
     @property
     def sets(self) -> list[str]:
@@ -90,6 +92,11 @@ class Load:
         """Write each of the sets as a new version. Earlier versions stay readable."""
         self._store(rows, lambda name: True)
 
+    def refresh(self, rows: SetRows) -> None:
+        """Like :meth:`replace`, but the new versions keep what was merged into the current ones."""
+        self._refreshed.update(rows.sets)
+        self.replace(rows)
+
     def merge(self, rows: SetRows, replacing: Collection[str] = ()) -> None:
         """Merge into the current version of each set, but start new versions of those in ``replacing``.
 
@@ -128,6 +135,10 @@ class Load:
         """Keep a small JSON value with this load's commit."""
         self._notes[name] = value
 
+    def committed(self) -> Snapshot:
+        """The store without this load's writes."""
+        return Snapshot(self.spark, self._folder, Manifest.read(self._folder))
+
     def preview(self) -> Snapshot:
         """The store as it would be after the writes so far, for checks that must precede the commit."""
         manifest = Manifest.read(self._folder)
@@ -140,11 +151,16 @@ class Load:
         for part in self.finished_parts():
             versions = manifest.sets.setdefault(part.set_name, [])
             if not versions or (part.new_version and part.set_name not in started):
-                versions.append(Version(part.layout))
+                refreshes = versions and part.set_name.partition(SCOPE_MARK)[0] in self._refreshed
+                merged = versions[-1].parts[versions[-1].base_parts :] if refreshes else []
+                versions.append(Version(versions[-1].layout if merged else part.layout, merged))
                 started.add(part.set_name)
             if not versions[-1].layout.fits(part.layout):
                 raise ValueError(f"set {part.set_name!r} is stored with other columns or another merge rule")
-            if part.path:
+            if part.path and part.new_version:
+                versions[-1].parts.insert(0, part.path)
+                versions[-1].base_parts += 1
+            elif part.path:
                 versions[-1].parts.append(part.path)
         manifest.catalog = manifest.catalog.ensure(self._catalog)
         manifest.exports.update(self._exports)
@@ -179,7 +195,7 @@ class Load:
         paths = {name + scope: written.pop(_folder_name(name) + scope, None) for name in rows.sets for scope in scopes}
         if written:
             raise ValueError(f"rows were sent to {sorted(written)}, which are not among the sets {rows.sets}")
-        layout = Layout(StructType([column for column in rows.frame.schema if column.name != REJECT]), rows.rule)
+        layout = Layout(StructType([field for field in rows.frame.schema if field.name != REJECT]), rows.rule)
         return parts + [_Part(name, layout, path, is_new_version(name)) for name, path in paths.items()]
 
 
@@ -250,16 +266,18 @@ class Store:
             load.merge(rows, replacing)
 
     def compact(self, name: str, keep: int = 0) -> None:
-        """Fold the parts of a set's current version, after the first ``keep``, into one.
+        """Fold the merged parts of a set's current version into one, sparing at least the first ``keep`` parts.
 
-        A set with a single part is read without a shuffle.
+        The new part is in order of the key. A set with a single part is read without a shuffle.
         """
         snapshot = self.snapshot()
         number, current = snapshot.versions(name), snapshot.version(name)
+        keep = max(keep, current.base_parts)
         if len(current.parts) - keep < 2:
             return
         path = f"data/{_folder_name(name)}-{uuid.uuid4().hex}"
-        snapshot.states(Version(current.layout, current.parts[keep:])).write.parquet(self.folder.path(path))
+        folded, rule = snapshot.states(Version(current.layout, current.parts[keep:])), current.layout.rule
+        (folded.orderBy(*map(column, rule.key)) if rule else folded).write.parquet(self.folder.path(path))
 
         def swap_parts(manifest: Manifest) -> None:
             parts = manifest.sets[name][number - 1].parts

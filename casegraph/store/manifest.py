@@ -38,10 +38,14 @@ class Layout:
 
 @dataclass
 class Version:
-    """One version of a set: the folders (*parts*), relative to the store, that were merged into it."""
+    """One version of a set: its folders (*parts*), relative to the store.
+
+    The first ``base_parts`` of them were written by the load that started the version; the rest were merged in.
+    """
 
     layout: Layout
     parts: list[str] = field(default_factory=list)
+    base_parts: int = 0
 
 
 @dataclass
@@ -65,7 +69,7 @@ class Manifest:
         data = json.loads(folder.read_text(_file_name(number)))
         layouts = [Layout.from_json(text) for text in data["layouts"]]
         sets = {
-            name: [Version(layouts[version["layout"]], version["parts"]) for version in versions]
+            name: [Version(**version | {"layout": layouts[version["layout"]]}) for version in versions]
             for name, versions in data["sets"].items()
         }
         catalog = Catalog.from_json(data["catalog"])
@@ -76,7 +80,7 @@ class Manifest:
         layouts: dict[str, int] = {}
 
         def entry(version: Version) -> dict[str, Any]:
-            return {"layout": layouts.setdefault(version.layout.to_json(), len(layouts)), "parts": version.parts}
+            return vars(version) | {"layout": layouts.setdefault(version.layout.to_json(), len(layouts))}
 
         data = {
             "sets": {name: [entry(version) for version in versions] for name, versions in self.sets.items()},

@@ -1,13 +1,19 @@
 """Keeping a store current from the dispatch system's 15-minute extracts, with their resends and late versions."""
 
+from dataclasses import replace
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casegraph.folders import materialize
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.records import RecordMapping, greatest, whole_rows
+from casegraph.operators.selection import id_ranges
 from casegraph.operators.versions import ROW_VERSION
 from casegraph.sources.schemas import TABLES
 from casegraph.store import Load, Store
@@ -84,25 +90,27 @@ def link_parties(calls: DataFrame, persons: DataFrame, store: Store, interval: s
     An edge may wait for any length of time, which a stream-to-stream join could only do by holding all of
     history in executor state. Here the store holds it. A batch writes its new edges, plus the call details
     for edges of which it brought either end; the merge keeps the newest version of each end.
+
+    Both sets are written in order of call id, and a batch asks only for the ranges of ids that it touches. So
+    Parquet's statistics skip the rest of history, even when one very late row lies far from the others.
     """
-    edge_key = {"person_row_id": "person_row_id", "dis_id": "dis_id"}
+    edge_key = {"dis_id": "dis_id", "person_row_id": "person_row_id"}
     edges = RecordMapping("party_edges", edge_key, {"party": greatest("party"), "call": greatest("call")})
     known = RecordMapping("arrived_calls", {"dis_id": "dis_id"}, {"call": greatest("call")})
 
     def link(load: Load, batch: DataFrame) -> None:
-        stored = store.snapshot()
+        stored, batch = store.snapshot(), materialize(batch)
         new_calls = known.apply(batch.where("NOT is_party").select("dis_id", "call"))
         new_edges = batch.where("is_party").select(*edge_key, "party")
         all_ends = new_ends = new_edges.select(*edge_key)
         changes = [new_edges]
         if edges.set_name in stored:
-            # Call ids grow with time, so this range lets Parquet statistics skip most of what is stored.
-            nearby = F.col("dis_id").between(*batch.selectExpr("min(dis_id)", "max(dis_id)").first())
+            nearby = reduce(or_, (F.col("dis_id").between(*ends) for ends in id_ranges(batch, "dis_id")), F.lit(False))
             changes.append(splittable_join(new_ends, stored.read_unmerged(known.set_name).where(nearby), "dis_id"))
             all_ends = new_ends.union(stored.read_unmerged(edges.set_name).where(nearby).select(*edge_key))
         changes.append(splittable_join(all_ends, new_calls.rows, "dis_id"))
-        load.merge(new_calls)
-        load.merge(edges.apply(union_all(changes)))
+        for rows in (new_calls, edges.apply(union_all(changes))):
+            load.merge(replace(rows, frame=rows.frame.orderBy("dis_id")))
 
     arrivals = [
         persons.selectExpr(*edge_key, f"struct({ROW_VERSION}, person_type) AS party", "true AS is_party"),
