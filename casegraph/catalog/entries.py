@@ -1,14 +1,15 @@
 """Reading the table of catalogue entries, in which every list item of every module is a row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.catalog.documents import read_documents
 from casegraph.catalog.model import Catalog
 from casegraph.folders import Folder
+from casegraph.session import UsageError, setting
 from casegraph.sources.tables import read_table
 
-MAX_MODULE_ENTRIES = 50_000
+MAX_ENTRIES = 50_000
 
 
 def read_entries(spark: SparkSession, source: str) -> DataFrame:
@@ -19,11 +20,18 @@ def read_entries(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "catalog_entries")
 
 
+def in_memory(declarations: DataFrame) -> list[Row]:
+    """Collect catalogue rows. They describe columns, not data, so the setting ``catalog.max_entries`` bounds them."""
+    most = int(setting(declarations.sparkSession, "catalog.max_entries") or MAX_ENTRIES)
+    rows = declarations.take(most + 1)
+    if len(rows) > most:
+        raise UsageError(f"the catalogue has more than {most} entries; raise spark.casegraph.catalog.max_entries")
+    return rows
+
+
 def read_modules(spark: SparkSession, source: str, *modules: str) -> dict[str, Catalog]:
-    """The catalogues of the named modules in memory. They describe columns, not rows, and so are small."""
-    wanted = read_entries(spark, source).where(F.col("module_name").isin(*modules))
-    rows = wanted.orderBy("entry_id").take(MAX_MODULE_ENTRIES + 1)
-    if len(rows) > MAX_MODULE_ENTRIES:
-        raise ValueError(f"the modules {modules} have more than {MAX_MODULE_ENTRIES} catalogue entries")
-    entries = [row.asDict(recursive=True) for row in rows]
-    return {name: Catalog.from_entries(entry for entry in entries if entry["module_name"] == name) for name in modules}
+    """The catalogues of the named modules, or else of all, in memory."""
+    entries, by_module = read_entries(spark, source), {name: [] for name in modules}
+    for row in in_memory((entries.where(F.col("module_name").isin(*modules)) if modules else entries).orderBy("entry_id")):
+        by_module.setdefault(row.module_name, []).append(row.asDict(recursive=True))
+    return {name: Catalog.from_entries(own) for name, own in by_module.items()}

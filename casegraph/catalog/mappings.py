@@ -1,6 +1,7 @@
 """Mappings whose types and keys come from a catalogue rather than from code."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
@@ -22,8 +23,13 @@ class Resolved(NamedTuple):
     problems: list[str]
 
 
-def resolve_mappings(catalog: Catalog, columns: Sequence[str]) -> Resolved:
-    """Check a catalogue's mappings against its types and a table's columns, reading no data."""
+def resolve_mappings(
+    catalog: Catalog, columns: Sequence[str], destination: Callable[[DeclaredMapping], str] = attrgetter("set_name")
+) -> Resolved:
+    """Check a catalogue's mappings against its types and a table's columns, reading no data.
+
+    ``destination`` names where the facts of each mapping go, by default to its set.
+    """
     known = {normal_name(name): name for name in columns}
     resolved = Resolved([], [])
     entities: dict[DeclaredMapping, Entity] = {}
@@ -33,10 +39,11 @@ def resolve_mappings(catalog: Catalog, columns: Sequence[str]) -> Resolved:
             values = {fqn: _all_of(names) for fqn, names in sources.items() if fqn}
             if mapping.src:
                 ends = (_endpoint(catalog, entities, aliases) for aliases in (mapping.src, mapping.dst))
-                resolved.members.append(Edge(mapping.set_name, *ends, derived=values))
+                resolved.members.append(Edge(destination(mapping), *ends, derived=values))
             else:
                 key = declared_id(catalog, mapping.set_name, {fqn: names[0] for fqn, names in sources.items()})
-                resolved.members.append(entities.setdefault(mapping, Entity(mapping.set_name, key, derived=values)))
+                entity = Entity(destination(mapping), key, derived=values)
+                resolved.members.append(entities.setdefault(mapping, entity))
         except UnresolvedMapping as problem:
             resolved.problems.append(f"mapping {mapping.alias!r}: {problem}")
     return resolved

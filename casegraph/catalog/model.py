@@ -81,6 +81,7 @@ class DeclaredMapping:
     members: tuple[tuple[str, str], ...]
     src: tuple[str, ...] = ()
     dst: tuple[str, ...] = ()
+    entry_id: int | None = None
 
 
 @dataclass
@@ -135,6 +136,36 @@ class Catalog:
             )
         return Catalog(required.properties | self.properties, types, required.sets | self.sets, self.mappings)
 
+    def definitions(self) -> list[tuple[str, str, str]]:
+        """``kind, name, definition`` for each element: a property's datatype, a type's key or a set's type."""
+        return [
+            *(("property", name, held.datatype or "") for name, held in self.properties.items()),
+            *((TYPE_KINDS[bool(held.src)], name, ",".join(held.key)) for name, held in self.types.items()),
+            *(("entity_set", name, held.type_name) for name, held in self.sets.items()),
+        ]
+
+    def redefined(self, definitions: Iterable[tuple[str, str, str]]) -> "Catalog":
+        """This catalogue with the given :meth:`definitions` in place of its own. Of several, the last one holds."""
+        changed = Catalog(dict(self.properties), dict(self.types), dict(self.sets))
+        for kind, name, text in definitions:
+            if kind == "property":
+                changed.properties[name] = replace(self.properties.get(name, PropertyType()), datatype=text)
+            elif kind == "entity_set":
+                changed.sets[name] = replace(self.sets.get(name, EntitySet(text)), type_name=text)
+            else:
+                key = tuple(text.split(",")) if text else ()
+                changed.types[name] = replace(self.types.get(name, EntityType(key, key)), key=key)
+        return changed
+
+    def clashes(self, required: "Catalog") -> list[dict[str, str]]:
+        """The elements that ``required`` defines otherwise, with both definitions. :meth:`ensure` keeps its own."""
+        held = {(kind in TYPE_KINDS or kind, name): text for kind, name, text in self.definitions()}
+        return [
+            {"kind": kind, "name": name, "stored": stored, "required": text}
+            for kind, name, text in required.definitions()
+            if (stored := held.get((kind in TYPE_KINDS or kind, name), text)) != text
+        ]
+
     def mapped_columns(self, columns: Iterable[str]) -> list[tuple[str, str]]:
         """The distinct ``(column, fqn)`` pairs that the mappings make from the given columns."""
         known = {normal_name(name): name for name in columns}
@@ -167,7 +198,8 @@ class Catalog:
                 self._declare_property(fqn, entry)
         elif kind == "mapping":
             columns = _normal_names(member.get("source_column") for member in members)
-            self.mappings.append(DeclaredMapping(name, refers_to, tuple(zip(fqns, columns)), src, dst))
+            pairs = tuple(zip(fqns, columns))
+            self.mappings.append(DeclaredMapping(name, refers_to, pairs, src, dst, entry.get("entry_id")))
         elif name and kind in TYPE_KINDS:
             key = _normal_names(entry.get("key_fqns"))
             self.types.setdefault(name, EntityType(key, fqns, src, dst, bool(entry.get("bidirectional"))))

@@ -1,19 +1,29 @@
 """Casts from text to the datatypes that a catalogue can declare."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casegraph.functions.addresses import trailing_coordinates
 from casegraph.functions.codes import flag
-from casegraph.functions.dates import iso_date, layout_shape
+from casegraph.functions.dates import iso_date, layout_shape, parse_instant, time_text, utc_clock
 from casegraph.functions.identifiers import guid
 from casegraph.functions.numbers import decimal_number, whole_number
-from casegraph.functions.text import Cell, clean, matching
+from casegraph.functions.text import Cell, clean, column, matching
 
 _TIME = layout_shape("HH:mm:ss") + r"(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
+class SourceFormats(NamedTuple):
+    """The layouts in which a source writes instants and times of day, and the zone or offset of its clocks."""
+
+    instant: str
+    zone: str
+    time_of_day: str
+
+
 def _instant(cell: Cell) -> Column:
     """An ISO date and time; one without an offset is in UTC."""
     text = matching(cell, f"{layout_shape('yyyy-MM-dd')}[T ]{_TIME}{_OFFSET}?")
@@ -21,8 +31,15 @@ def _instant(cell: Cell) -> Column:
 
 
 def _point(cell: Cell) -> Column:
-    """``latitude, longitude`` as a struct."""
-    return trailing_coordinates(F.concat(F.lit("("), matching(cell, "[^()]*?"), F.lit(")")))
+    """``latitude, longitude`` as a struct, if they are a place on earth."""
+    point = trailing_coordinates(F.concat(F.lit("("), matching(cell, "[^()]*?"), F.lit(")")))
+    return F.when((F.abs(point["latitude"]) <= 90) & (F.abs(point["longitude"]) <= 180), point)
+
+
+def _bytes(cell: Cell) -> Column:
+    """Standard Base64 with its padding. Spark's decoder alone would pass over stray characters."""
+    text = matching(cell, "[A-Za-z0-9+/]++={0,2}")
+    return F.when(F.octet_length(text) % 4 == 0, F.unbase64(text))
 
 
 # Datatypes with a single accepted text form, so that a raw cell can be checked without knowing its source.
@@ -38,7 +55,7 @@ SCALAR_CASTS = {
 
 # Datatypes that every source spells in its own way; these casts read the form that mappings store.
 STORED_FORM_CASTS = {
-    "binary": lambda cell: F.try_to_binary(clean(cell), F.lit("base64")),
+    "binary": _bytes,
     "datetimeoffset": _instant,
     "geographypoint": _point,
     "timeofday": lambda cell: matching(cell, _TIME),
@@ -53,3 +70,19 @@ def cast_cell(cell: Cell, datatype: str | None) -> Column:
 def cast_stored(cell: Cell, datatype: str | None) -> Column:
     """A stored property value as any declared datatype, or null if it does not fit."""
     return (SCALAR_CASTS | STORED_FORM_CASTS).get((datatype or "").lower(), clean)(cell)
+
+
+def cast_written(cell: Cell, datatype: str | None, formats: SourceFormats) -> Column:
+    """A cell as any declared datatype, read as its source writes it; null if it does not fit."""
+    match (datatype or "").lower():
+        case "datetimeoffset":
+            return parse_instant(cell, formats.instant, zone=formats.zone)
+        case "timeofday":
+            return time_text(utc_clock(parse_instant(cell, formats.time_of_day)))
+    return cast_stored(cell, datatype)
+
+
+def fits_datatype(cell: Cell, datatype: Cell) -> Column:
+    """Whether :func:`cast_cell` would accept a filled cell, where the lower-case datatype varies by row."""
+    checks = (F.when(column(datatype) == name, F.isnotnull(cast(cell))) for name, cast in SCALAR_CASTS.items())
+    return F.coalesce(*checks, F.lit(True))

@@ -7,7 +7,8 @@
     GraphMapping("arrest_report", [person, arrest, Edge("arrested_in", person, arrest)]).apply(rows)
 
 A graph is a table of *facts*, ``set_name, id, target, property, value``. An entity is a row with only
-the first two, an edge also has a ``target``, and each value of either is a further row.
+the first two, an edge also has a ``target``, and each value of either is a further row. Where edges
+have a key of their own, a sixth column, ``edge_id``, tells those between the same two ends apart.
 
 Merging graphs is then a plain ``DISTINCT``. It pre-aggregates before the shuffle and partitions by the
 whole fact, so an entity with millions of mentions or values is never gathered in one task. However many
@@ -23,17 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog
-from casegraph.functions.identifiers import path_safe
+from casegraph.functions.identifiers import hashed_id, path_safe
 from casegraph.functions.text import Cell, clean, column, quoted, text_literal
 from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.joins import union_all
 from casegraph.operators.merge import MergeRule
-from casegraph.operators.rejects import MISSING_ID, REJECT, UNPARSABLE, rejection, with_reject_column
+from casegraph.operators.rejects import MISSING_ID, MISSING_KEY, REJECT, UNPARSABLE, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
 
 FACT_COLUMNS = ("set_name", "id", "target", "property", "value")
 FACT_SCHEMA = ", ".join(f"{name} string" for name in FACT_COLUMNS)
 FACT_RULE = MergeRule(FACT_COLUMNS)
+EDGE_ID = "edge_id"
+KEYED_FACT_RULE = MergeRule((*FACT_COLUMNS, EDGE_ID))
 
 Parser = Callable[[str], Column]
 
@@ -83,17 +86,41 @@ class Entity(_Member):
 
 @dataclass(frozen=True, eq=False)
 class Edge(_Member):
-    """An edge between two entities of the same row. It exists only where both of them do."""
+    """An edge between two entities of the same row. It exists only where both of them do.
+
+    Edges with the same ends merge into one, unless they differ in their ``key`` or their generated ``id``. The
+    parts of a key are properties too. An edge that lacks one of them, or its id, goes to quarantine.
+    """
 
     set_name: str
     source: Entity
     target: Entity
+    key: Mapping[str, Cell] = field(default_factory=dict)
+    id: Cell | None = None
+
+    @property
+    def is_keyed(self) -> bool:
+        return bool(self.key) or self.id is not None
+
+    @property
+    def property_names(self) -> list[str]:
+        return list(dict.fromkeys([*self.key, *super().property_names]))
+
+    def properties(self) -> dict[str, Cell]:
+        return {**super().properties(), **self.key}
+
+    def own_id(self) -> Cell:
+        """The generated id, or else a digest of the set, both ends and the key."""
+        if self.id is not None:
+            return self.id
+        parts = (self.source.id, self.target.id, *self.key.values())
+        return hashed_id(self.set_name, *(clean(column(part).cast("string")) for part in parts))
 
     def declaration(self) -> Catalog:
         """The set and type that this member implies."""
         datatypes = dict.fromkeys(self.property_names, "string")
         ends = (self.source.set_name, self.target.set_name)
-        return Catalog.for_set(self.set_name, ("id", "target"), datatypes, ends)
+        return Catalog.for_set(self.set_name, ("id", "target", *self.key), datatypes, ends)
 
 
 @dataclass(frozen=True)
@@ -123,6 +150,10 @@ class GraphMapping:
         """The names of the sets that the mapping fills."""
         return tuple(dict.fromkeys(member.set_name for member in self.members))
 
+    @property
+    def keyed_edges(self) -> list[Edge]:
+        return [member for member in self.members if isinstance(member, Edge) and member.is_keyed]
+
     def declarations(self) -> Catalog:
         """The given catalogue, completed for the sets that it lacks."""
         undeclared = (member for member in self.members if self.catalog.type_of(member.set_name) is None)
@@ -139,7 +170,9 @@ def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
     sets = dict.fromkeys(name for mapping, _ in inputs for name in mapping.sets)
     catalog = reduce(Catalog.ensure, (mapping.declarations() for mapping, _ in inputs))
     scope = column("scope") if "scope" in facts.columns else None
-    return SetRows(facts, column("set_name"), tuple(sets), FACT_RULE, catalog, scope)
+    keyed = {edge.set_name for mapping, _ in inputs for edge in mapping.keyed_edges}
+    unkeyed = {name: FACT_RULE for name in sets if name not in keyed}
+    return SetRows(facts, column("set_name"), tuple(sets), KEYED_FACT_RULE if keyed else FACT_RULE, catalog, scope, unkeyed)
 
 
 class _FanOut:
@@ -156,6 +189,7 @@ class _FanOut:
         members = mapping.members
         self._conditions = {member: self._slot(member.when) for member in members if member.when is not None}
         self._ids = {member: self._slot(member.id) for member in members if isinstance(member, Entity)}
+        self._edge_ids = {edge: self._slot(edge.own_id()) for edge in mapping.keyed_edges}
         self._values = {
             member: {name: self._slot(value) for name, value in member.properties().items()} for member in members
         }
@@ -172,12 +206,13 @@ class _FanOut:
         offered = F.inline_outer(F.when(F.isnull(REJECT), offers)).alias(*_OFFER_FIELDS)
         facts = (
             self._rows.select(column(self._row_id).alias("row_id"), *scope, REJECT, offered)
-            .selectExpr("*", "ends[0] AS id", "ends[1] AS target")
+            .selectExpr("*", "ends[0] AS id", "ends[1] AS target", f"get(ends, 2) AS {EDGE_ID}")
             .selectExpr("*", "inline_outer(arrays_zip(properties, values)) AS (property, value)")
             .where(f"value IS NOT NULL OR property IS NULL AND (set_name IS NOT NULL OR {REJECT} IS NOT NULL)")
         )
         reject = rejection(mapping.source, *map(column, ("row_id", "reason", "set_name", "property", "value")))
-        kept = [*FACT_COLUMNS, "scope"] if mapping.scope else FACT_COLUMNS
+        columns = (KEYED_FACT_RULE if self._edge_ids else FACT_RULE).key
+        kept = [*columns, "scope"] if mapping.scope else columns
         return facts.select(*kept, F.nvl2("reason", reject, REJECT).alias(REJECT))
 
     def _offers(self, member: Entity | Edge) -> Iterator[Column]:
@@ -189,6 +224,8 @@ class _FanOut:
             applies += [f"{quoted(slot)} IS NOT NULL" for slot in ids]
 
         reason = F.expr(f"if({quoted(ids[0])} IS NULL, '{MISSING_ID}', NULL)")
+        if edge_id := self._edge_ids.get(member):
+            ids, reason = [*ids, edge_id], F.expr(f"if({quoted(edge_id)} IS NULL, '{MISSING_KEY}', NULL)")
         yield _offer(applies, member.set_name, ids, reason, *self._properties_and_values(member))
         for name, (cell, _) in member.parsers().items():
             refused = [*applies, f"{quoted(self._values[member][name])} IS NULL", f"{quoted(cell)} IS NOT NULL"]
@@ -233,5 +270,5 @@ def _offer(
     conditions: list[str], set_name: str, ids: list[str], reason: Column, properties: Column, values: Column
 ) -> Column:
     """One member of one row as a struct, or null unless all the SQL conditions hold."""
-    offer = F.struct(F.lit(set_name), _texts([*ids, None, None][:2]), reason, properties, values)
+    offer = F.struct(F.lit(set_name), _texts([*ids, None, None][: max(2, len(ids))]), reason, properties, values)
     return F.when(F.expr(" AND ".join(conditions)), offer) if conditions else offer

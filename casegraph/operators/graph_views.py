@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog
 from casegraph.functions.datatypes import cast_stored
+from casegraph.operators.graph import EDGE_ID
 from casegraph.operators.joins import splittable_join
+from casegraph.operators.rejects import REJECT, UNPARSABLE, rejection
 from casegraph.sources.literals import literal_table
 
 
@@ -18,12 +20,13 @@ def edge_ends(facts: DataFrame) -> DataFrame:
 
 def set_summary(facts: DataFrame) -> DataFrame:
     """Per set: its ``kind``, ``members``, ``property_values``, and members with a ``multi_valued`` property."""
-    counted = facts.groupBy("set_name", "id", "target", "property").agg(F.count("value").alias("held"))
+    member = [name for name in ("id", "target", EDGE_ID) if name in facts.columns]
+    counted = facts.groupBy("set_name", *member, "property").agg(F.count("value").alias("held"))
     return counted.groupBy("set_name").agg(
         F.expr("if(count(target) > 0, 'edge', 'entity') AS kind"),
         F.expr("count_if(property IS NULL) AS members"),
         F.expr("sum(held) AS property_values"),
-        F.expr("count(DISTINCT if(held > 1, struct(id, target), NULL)) AS multi_valued"),
+        F.expr(f"count(DISTINCT if(held > 1, struct({', '.join(member)}), NULL)) AS multi_valued"),
     )
 
 
@@ -36,6 +39,15 @@ def entity_table(facts: DataFrame, set_name: str, datatypes: Mapping[str, str |
     return facts.where(F.col("set_name") == set_name).groupBy("id").agg(*values)
 
 
+def uncastable_values(facts: DataFrame, source: str, datatypes: Mapping[str, str | None]) -> DataFrame:
+    """A ``reject`` for each value that :func:`entity_table` leaves out because it does not fit its datatype."""
+    fails = F.lit(False)
+    for name, datatype in datatypes.items():
+        fails |= (F.col("property") == name) & F.isnull(cast_stored("value", datatype))
+    reject = rejection(source, F.col("id"), UNPARSABLE, F.col("set_name"), F.col("property"), F.col("value"))
+    return facts.where(fails).select(reject.alias(REJECT))
+
+
 def loose_ends(facts: DataFrame, catalog: Catalog) -> DataFrame:
     """Edge ends that are no entity of a type that the edge's association type allows there.
 

@@ -16,6 +16,7 @@ REJECT_TYPE = "struct<source:string,source_row:string,set_name:string,field:stri
 
 BAD_QUOTING = "bad_quoting"
 MISSING_ID = "missing_id"
+MISSING_KEY = "missing_key"
 UNPARSABLE = "unparsable"
 WRONG_WIDTH = "wrong_width"
 

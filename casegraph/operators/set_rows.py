@@ -1,6 +1,6 @@
 """What a mapping produces: rows bound for named sets, together with the rejects of the same pass."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ class SetRows:
 
     ``destination`` names each row's set. ``sets`` lists those that exist even if no row goes there.
     ``rule`` says how the rows merge with others of their set; without one they are simply appended.
-    With a ``scope``, each of its values has sets of its own, named ``<set>@<scope>``.
+    With a ``scope``, each of its values has sets of its own, named ``<set>@<scope>``. A set in
+    ``narrower`` merges by a shorter key, and is read without the key columns that it lacks.
     """
 
     frame: DataFrame
@@ -26,6 +27,7 @@ class SetRows:
     rule: MergeRule | None = None
     catalog: Catalog = field(default_factory=Catalog)
     scope: Column | None = None
+    narrower: Mapping[str, MergeRule] = field(default_factory=dict)
 
     @classmethod
     def table(cls, name: str, frame: DataFrame) -> "SetRows":

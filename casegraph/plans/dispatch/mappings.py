@@ -50,6 +50,11 @@ def _coordinate_text(name: str) -> Column:
     return F.when(F.isnotnull(decimal_number(name)), column(name))
 
 
+def party_id() -> Column:
+    """A party is known by its officer id if it has one, else by its row."""
+    return F.coalesce("officerid", F.col("person_row_id").cast("string"))
+
+
 def staff_mapping() -> GraphMapping:
     """Each login is a person; logins that share an officer id work as the same personnel record."""
     status = decode(is_active_employee("employeeid"), {True: "active", False: "inactive"})
@@ -146,7 +151,7 @@ def person_mapping() -> GraphMapping:
     contact = Entity("person_contacts", "person_row_id", derived={"phone": F.array("ophone", "cellphone")})
 
     is_person = names_a_person()
-    person_id = F.coalesce("officerid", F.col("person_row_id").cast("string"))
+    person_id = party_id()
     person = Entity(
         "people",
         person_id,

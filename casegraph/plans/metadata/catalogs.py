@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.catalog.entries import read_entries
+from casegraph.catalog.entries import in_memory, read_entries
 from casegraph.catalog.maintenance import (
+    INSTALLED_MODULE,
     catalog_tables,
     compare_with_stored,
     declarations,
@@ -12,7 +13,10 @@ from casegraph.catalog.maintenance import (
     mapping_problems,
     merge_types,
 )
-from casegraph.operators.records import RecordMapping, first
+from casegraph.catalog.model import Catalog
+from casegraph.operators.joins import union_all
+from casegraph.operators.records import RecordMapping, least
+from casegraph.sources.literals import literal_table
 from casegraph.store import Store
 
 DECLARATIONS = "catalog.declarations"
@@ -33,20 +37,27 @@ def catalog_load(spark: SparkSession, source_dir: str, store_dir: str | None = N
 def catalog_ensure(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create the catalogue elements that modules require unless they exist, and report clashing definitions.
 
-    The first declaration of a name holds for good: that of an earlier run, else of the module
-    ``installed``, else the earliest entry.
+    The first declaration of a name holds for good: that of an earlier run or load, else of the module
+    ``installed``, else the earliest entry. The outcome becomes the store's catalogue, which loads read;
+    ``catalog.declarations`` tells which entry each definition came from.
     """
-    store = Store(spark, store_dir)
-    run = store.snapshot().number
-    declared = declarations(read_entries(spark, source_dir)).withColumn("run", F.lit(run))
+    store, entries = Store(spark, store_dir), read_entries(spark, source_dir)
+    before = store.snapshot()
+    run = before.number
+    declared = declarations(entries).withColumn("run", F.lit(run))
+    by_loads = literal_table(spark, before.catalog.definitions(), "kind string, name string, definition string")
+    rivals = union_all([declared, by_loads.withColumn("run", F.lit(run))])
+    # What loads declared has neither module nor entry, and so sorts before the entries of this run.
+    precedence = F.struct("run", (~F.col("installed")).alias("is_required"), "entry_id", "definition")
     mapping = RecordMapping(
-        DECLARATIONS,
-        key={"kind": "kind", "name": "name"},
-        values={"declaration": first("declaration")},
-        order=F.struct("run", ~F.col("installed"), "entry_id"),
-        source="catalog_entries",
+        DECLARATIONS, {"kind": "kind", "name": "name"}, {"declaration": least(precedence)}, source="catalog_entries"
     )
-    store.merge("catalog", mapping.apply(declared.withColumn("declaration", F.struct("entry_id", "definition", "run"))))
+    with store.load("catalog") as load:
+        load.merge(mapping.apply(rivals))
+        in_order = in_memory(entries.orderBy(F.col("module_name") != INSTALLED_MODULE, "entry_id"))
+        winners = load.preview().read(DECLARATIONS).orderBy(F.desc("declaration"))
+        catalog = Catalog.from_entries(entry.asDict(recursive=True) for entry in in_order)
+        load.declare(catalog.redefined(in_memory(winners.select("kind", "name", "declaration.definition"))))
     stored = store.read(DECLARATIONS).selectExpr(
         "kind",
         "name",

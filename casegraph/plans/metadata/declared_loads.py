@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casegraph.catalog.entries import read_modules
 from casegraph.catalog.mappings import resolve_mappings
 from casegraph.catalog.model import PropertyType, normal_name
+from casegraph.folders import materialize
 from casegraph.operators.graph import FACT_SCHEMA, Entity, GraphMapping, map_graph
-from casegraph.operators.graph_views import entity_table
+from casegraph.operators.graph_views import entity_table, uncastable_values
+from casegraph.operators.rejects import accepted, rejected
 from casegraph.sources.csv_files import read_delivered_csv
 from casegraph.sources.feeds import HEADERS, read_feed
 from casegraph.sources.literals import literal_table
@@ -57,12 +59,16 @@ def catalog_driven_load(
 
 
 def typed_entity_table(
-    spark: SparkSession, source_dir: str, module: str = "health_visits", set_name: str = "HealthVisitsAdmission"
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    module: str = "health_visits",
+    set_name: str = "HealthVisitsAdmission",
 ) -> DataFrame:
     """One declared entity set as a wide table: a row per entity, and a typed array per mapped property.
 
-    Columns are named by the properties' qualified names, with ``_`` for the dot. Values that do not fit the
-    declared datatype are left out; ``catalog_conform`` reports them.
+    Columns are named by the properties' qualified names, with ``_`` for the dot. The table is stored as
+    ``typed.<set>``, and values that do not fit their declared datatype go to the quarantine of that name.
     """
     catalog, rows = read_modules(spark, source_dir, module)[module], _module_rows(spark, source_dir, module)
     members = resolve_mappings(catalog, rows.columns).members
@@ -71,5 +77,9 @@ def typed_entity_table(
         return literal_table(spark, [], "id string")
     fqns = dict.fromkeys(fqn for entity in entities for fqn in entity.property_names)
     datatypes = {fqn: catalog.properties.get(fqn, PropertyType()).datatype for fqn in fqns}
-    table = entity_table(GraphMapping(module, entities).apply(rows).rows, normal_name(set_name), datatypes)
-    return table.toDF(*(name.replace(".", "_") for name in table.columns))
+    facts, name = materialize(GraphMapping(module, entities).apply(rows).frame), f"typed.{normal_name(set_name)}"
+    table, store = entity_table(accepted(facts), normal_name(set_name), datatypes), Store(spark, store_dir)
+    with store.load(name) as load:
+        load.put(name, table.toDF(*(column.replace(".", "_") for column in table.columns)))
+        load.quarantine(rejected(facts).union(uncastable_values(accepted(facts), module, datatypes)))
+    return store.read(name)

@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casegraph.plans.courts import cases, justice, prosecutor, trace
-from casegraph.plans.dispatch import calls, center, county, extract, fields
+from casegraph.plans.dispatch import calls, center, county, extract, fields, organisations
 from casegraph.plans.health import assessments, visits
 from casegraph.plans.health import exports as health_exports
-from casegraph.plans.jail import intake, photos
+from casegraph.plans.jail import encounters, intake, photos
 from casegraph.plans.jail import loads as jail_loads
 from casegraph.plans.jail import tables as jail_tables
 from casegraph.plans.linking import health_jail, learned, names, people
-from casegraph.plans.metadata import catalogs, declared_loads
+from casegraph.plans.metadata import catalogs, declared_loads, shared_loads, typed_loads
 from casegraph.plans.open_data import arrests, places, rosters
 from casegraph.plans.police import exports as police_exports
 from casegraph.plans.police import logs, races, suspects, town
@@ -31,6 +31,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         county.dispatch_unit_graph,
         county.dispatch_person_graph,
         county.dispatch_vehicle_graph,
+        organisations.dispatch_organisations_load,
         fields.dispatch_names_parse,
         fields.dispatch_address_keys,
         fields.dispatch_row_routes,
@@ -50,6 +51,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         jail_loads.jail_bookings_graph,
         jail_loads.jail_charges_graph,
         jail_loads.jail_graph_integrity,
+        encounters.officer_encounters_load,
         photos.jail_photos_attach,
         photos.photo_index_audit,
         intake.jail_intake_graph,
@@ -77,6 +79,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         police_exports.composite_entity_ids,
         suspects.city_suspects_graph,
         suspects.sheriff_arrests_load,
+        logs.police_logs_run,
         logs.arrest_log_graph,
         logs.arrestee_fields_parse,
         logs.charge_text_parse,
@@ -124,6 +127,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         catalogs.mapping_validate,
         declared_loads.catalog_driven_load,
         declared_loads.typed_entity_table,
+        shared_loads.shared_catalog_run,
+        typed_loads.checked_datatypes_load,
     ],
     "linking": [
         health_jail.link_health_jail_exact,

@@ -60,6 +60,12 @@ def _partition(rows: SetRows) -> Column:
     return F.nvl2(REJECT, F.lit(_QUARANTINE_FOLDER), folder) if REJECT in rows.frame.columns else folder
 
 
+def _layout(rows: SetRows, name: str) -> Layout:
+    rule = rows.narrower.get(name, rows.rule)
+    unused = {REJECT, *(set(rows.rule.key) - set(rule.key) if rule else ())}
+    return Layout(StructType([field for field in rows.frame.schema if field.name not in unused]), rule)
+
+
 class Load:
     """The writes of one load. They run side by side and become visible together.
 
@@ -85,7 +91,10 @@ class Load:
         return sorted({part.set_name for part in self.finished_parts()} - {quarantine_set(self.name)})
 
     def declare(self, catalog: Catalog) -> None:
-        """Create the types and sets of a catalogue unless the store has them."""
+        """Create the types and sets of a catalogue unless the store has them.
+
+        A definition that clashes with the stored one is logged, and kept in the note ``clashes.<load>``.
+        """
         self._catalog = self._catalog.ensure(catalog)
 
     def replace(self, rows: SetRows) -> None:
@@ -162,6 +171,9 @@ class Load:
                 versions[-1].base_parts += 1
             elif part.path:
                 versions[-1].parts.append(part.path)
+        if clashes := manifest.catalog.clashes(self._catalog):
+            _log.warning("load %s clashes with the stored catalogue: %s", self.name, clashes)
+            manifest.notes[f"clashes.{self.name}"] = clashes
         manifest.catalog = manifest.catalog.ensure(self._catalog)
         manifest.exports.update(self._exports)
         manifest.notes.update(self._notes)
@@ -195,8 +207,9 @@ class Load:
         paths = {name + scope: written.pop(_folder_name(name) + scope, None) for name in rows.sets for scope in scopes}
         if written:
             raise ValueError(f"rows were sent to {sorted(written)}, which are not among the sets {rows.sets}")
-        layout = Layout(StructType([field for field in rows.frame.schema if field.name != REJECT]), rows.rule)
-        return parts + [_Part(name, layout, path, is_new_version(name)) for name, path in paths.items()]
+        layouts = {name: _layout(rows, name) for name in rows.sets}
+        named = ((name + scope, layouts[name]) for name in rows.sets for scope in scopes)
+        return parts + [_Part(name, layout, paths[name], is_new_version(name)) for name, layout in named]
 
 
 class Store:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from casegraph.catalog.model import Catalog
 from casegraph.folders import Folder
-from casegraph.operators.graph import FACT_RULE, FACT_SCHEMA
+from casegraph.operators.graph import EDGE_ID, FACT_RULE, FACT_SCHEMA, KEYED_FACT_RULE
 from casegraph.operators.rejects import REJECT, REJECT_TYPE
 from casegraph.store.manifest import Manifest, Version
 
@@ -83,17 +83,18 @@ class Snapshot:
     def graph(self, *names: str) -> DataFrame:
         """The current facts of the named entity and edge sets that exist, or else of all of them.
 
-        A name without a scope stands for that set in every scope.
+        A name without a scope stands for that set in every scope. If any has keyed edges, there is ``edge_id``.
         """
-        current = defaultdict(list)
+        current, schema = defaultdict(list), FACT_SCHEMA
         for name, versions in self._manifest.sets.items():
-            unscoped = name.partition(SCOPE_MARK)[0]
-            if versions[-1].layout.rule == FACT_RULE and (not names or name in names or unscoped in names):
+            unscoped, rule = name.partition(SCOPE_MARK)[0], versions[-1].layout.rule
+            if rule in (FACT_RULE, KEYED_FACT_RULE) and (not names or name in names or unscoped in names):
                 current[unscoped] += versions[-1].parts
+                schema = f"{FACT_SCHEMA}, {EDGE_ID} string" if rule == KEYED_FACT_RULE else schema
         settled = [parts[0] for parts in current.values() if len(parts) == 1]
         overlapping = [part for parts in current.values() if len(parts) > 1 for part in parts]
-        facts = self._scan(FACT_SCHEMA, settled)
-        return facts.union(self._scan(FACT_SCHEMA, overlapping).distinct()) if overlapping else facts
+        facts = self._scan(schema, settled)
+        return facts.union(self._scan(schema, overlapping).distinct()) if overlapping else facts
 
     def quarantine(self, load_name: str) -> DataFrame:
         """What the runs of a load rejected: ``source, source_row, set_name, field, reason, text``."""

@@ -11,6 +11,7 @@ from tests.support.tables import SourceFolder
 # Jobs with a surrogate id, which SQL cannot state: that column, and the statement for the others.
 SURROGATES = {
     "city_jail_rows_load": ("guid", "city_jail_rows"),
+    "officer_encounters_load": ("edge_id", "officer_encounters"),
     "prosecutor_cases_load": ("defendant_id", "prosecutor_referrals"),
     "state_arrests_load": ("guid", "state_arrest_rows"),
 }
