@@ -61,8 +61,8 @@ def build_index(documents: DataFrame, shard_words: int = SHARD_WORDS) -> SearchI
             yield {name: [own.astype("<i4").tobytes() if name in _POSTINGS else own] for name, own in shard.items()}
 
     shards = materialize(map_batches(id_and_text(documents).where("doc_id IS NOT NULL"), index, _SHARDS))
-    lists = shards.select(F.posexplode("terms").alias("place", "term"), "list_sizes")
-    terms = materialize(lists.groupBy("term").agg(F.expr("sum(list_sizes[place]) AS n_documents")))
+    lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
+    terms = materialize(lists.groupBy("term").agg(F.sum("size").alias("n_documents")))
     totals = shards.select(F.explode("lengths").alias("length")).selectExpr("count(*)", "ifnull(sum(length), 0)")
     return SearchIndex(shards, terms, *totals.first())
 
