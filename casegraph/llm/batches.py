@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 
@@ -48,7 +49,9 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: pa.DataType
         for texts in batches:
             for run in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield function(texts[run])
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(returns))
 
 
@@ -73,10 +76,18 @@ def map_batches(frame: DataFrame, function: Callable[..., Iterator[dict]], schem
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(frame.sparkSession)
     return frame.mapInArrow(apply, from_arrow_schema(schema))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a slice at a time: a batch is held several times off-heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def strings(values: pa.Array) -> list[str]:
     """Like ``to_pylist``, but several times faster."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -14,7 +14,7 @@ from casegraph.session import UsageError
 TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 64 << 20
 _ENCODINGS_AT_ONCE = 512
-_PROBE = "It's one of the  best.\n\nWe'll pay 12,50 €, naïve \n friend...  \tOK, go\n"
+_PROBE = "It's one of the  best.\n\nWe'll pay 12,50 €, naïve \n friend...  \tOK, go(\"now\")!\n"
 
 
 def read_tokenizer(path: str) -> str:
@@ -36,14 +36,15 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a word-splitting tokenizer always starts anew. Also returns each text's segment bounds.
 
-    That is before a space or line break that follows a visible character, and before a comma or full stop
-    that follows a lower-case ASCII letter.
+    That is before a space or line break that follows a visible character, and before any of ``!"#$%&()*+,.``
+    that follows an ASCII letter.
     """
     data, bounds = flat_bytes(texts)
     starts = np.zeros(len(data) + 1, bool)
     before, here = data[:-1], data[1:]
     starts[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
-    starts[1:-1] |= ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    is_mark = (here >= ord("!")) & (here <= ord(".")) & (here != ord("'")) & (here != ord("-"))
+    starts[1:-1] |= is_mark & ((before | 0x20) - np.uint8(ord("a")) < 26)
     # All white space outside ASCII has one of these lead bytes, so there is no cut after such a character.
     starts[2:] &= before != 0xC2
     starts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
