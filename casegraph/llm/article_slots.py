@@ -23,7 +23,8 @@ def mark_article(wrapper: Term) -> Term:
     layout.keep(members, varies)
     if not any(term.token.tag == "h1" for member in members for term in layout.walk(member)):
         titles = [term for term in layout.walk(wrapper) if term.token.tag == "h1" and not _is_menu(term)]
-        layout.keep([title for title in titles if not any(_is_constant(text, 2) for text in title.body)][:1], varies)
+        own_titles = [title for title in titles if not (varies and any(_is_constant(text, 2) for text in title.body))]
+        layout.keep(own_titles[:1], varies)
     return wrapper
 
 

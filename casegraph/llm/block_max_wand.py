@@ -109,7 +109,7 @@ class ShardSearcher:
             damping = weighting.k1 * (1 - weighting.b + weighting.b * shard.lengths / weighting.mean_length)
             impacts = np.repeat(weighting.idf[terms] * (weighting.k1 + 1) / SCORE_UNIT, sizes[terms])
             impacts *= frequencies / (frequencies + damping[documents])
-            return documents, np.ceil(impacts) * SCORE_UNIT
+            return documents.astype(np.int32, copy=False), np.ceil(impacts) * SCORE_UNIT
 
         long = np.flatnonzero(sizes > len(self._block_starts))
         long = long[np.argsort(-sizes[long], kind="stable")[:LONG_LISTS]]

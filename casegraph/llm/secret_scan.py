@@ -25,7 +25,7 @@ KINDS = (*SHAPES, "literal")
 SENSITIVE_ENDINGS = {
     1.0: "password passwd passphrase pwd secret apikey accesskey secretkey privatekey signingkey encryptionkey",
     0.9: "token credential credentials authorization authkey masterkey accountkey licensekey sessionkey",
-    0.7: "pass auth bearer",
+    0.8: "pass auth bearer",
     0.55: "key salt signature",
 }
 # Last words that leave a name's meaning to the word before them, and words that make any name harmless.
