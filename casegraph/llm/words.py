@@ -13,7 +13,8 @@ def hashed_words(texts: pa.Array, separator: str | None = None) -> tuple[np.ndar
 
     Words end at white space, and also at matches of the regular expression ``separator`` if there is one.
     """
-    tokens = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Without the trim, Arrow can take white space at the very end of a batch for a word.
+    tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     coded = tokens.flatten().dictionary_encode()
     words, token_bounds = coded.dictionary, np.arange(len(coded.dictionary) + 1)
     if separator:
