@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+
 
 class Folder:
-    """Small-file access below one location, through the session's Hadoop file system. Never deletes."""
+    """Small-file access below one location, through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
@@ -40,6 +42,13 @@ class Folder:
         """The qualified location with special characters escaped."""
         return self._files.makeQualified(self._path(self.location)).toUri().toASCIIString()
 
+    def new_temporary(self, prefix: str) -> str:
+        """Make a subfolder under a name of its own, which goes again when this program ends."""
+        made = self.path(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path(made))
+        self._files.deleteOnExit(self._path(made))
+        return made
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.path(name)))
         try:
@@ -62,6 +71,7 @@ class Folder:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``.
 
+    Scratch tables hold personal data, so they lie in a folder of this run that is removed when the run ends.
     Only a local session falls back on a temporary folder; on a cluster, executors would not share it.
     """
     context = spark.sparkContext
@@ -71,7 +81,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="casegraph-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/casegraph/{purpose}-{uuid.uuid4().hex}"
+    if root not in _own_folders:
+        _own_folders[root] = Folder(spark, root).new_temporary("casegraph")
+    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
