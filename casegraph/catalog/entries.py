@@ -32,6 +32,7 @@ def in_memory(declarations: DataFrame) -> list[Row]:
 def read_modules(spark: SparkSession, source: str, *modules: str) -> dict[str, Catalog]:
     """The catalogues of the named modules, or else of all, in memory."""
     entries, by_module = read_entries(spark, source), {name: [] for name in modules}
-    for row in in_memory((entries.where(F.col("module_name").isin(*modules)) if modules else entries).orderBy("entry_id")):
+    wanted = entries.where(F.col("module_name").isin(*modules)) if modules else entries
+    for row in in_memory(wanted.orderBy("entry_id")):
         by_module.setdefault(row.module_name, []).append(row.asDict(recursive=True))
     return {name: Catalog.from_entries(own) for name, own in by_module.items()}

@@ -83,6 +83,6 @@ def cast_written(cell: Cell, datatype: str | None, formats: SourceFormats) -> Co
 
 
 def fits_datatype(cell: Cell, datatype: Cell) -> Column:
-    """Whether :func:`cast_cell` would accept a filled cell, where the lower-case datatype varies by row."""
+    """Whether :func:`cast_cell` accepts a cell, where the lower-case datatype varies by row. Null fits all."""
     checks = (F.when(column(datatype) == name, F.isnotnull(cast(cell))) for name, cast in SCALAR_CASTS.items())
-    return F.coalesce(*checks, F.lit(True))
+    return F.isnull(column(cell)) | F.coalesce(*checks, F.lit(True))

@@ -172,7 +172,8 @@ def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
     scope = column("scope") if "scope" in facts.columns else None
     keyed = {edge.set_name for mapping, _ in inputs for edge in mapping.keyed_edges}
     unkeyed = {name: FACT_RULE for name in sets if name not in keyed}
-    return SetRows(facts, column("set_name"), tuple(sets), KEYED_FACT_RULE if keyed else FACT_RULE, catalog, scope, unkeyed)
+    rule = KEYED_FACT_RULE if keyed else FACT_RULE
+    return SetRows(facts, column("set_name"), tuple(sets), rule, catalog, scope, unkeyed)
 
 
 class _FanOut:

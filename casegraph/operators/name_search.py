@@ -48,7 +48,9 @@ def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> Data
     asked = materialize(wanted.distinct()).toDF("query", "asked")
     filed = known.withColumnRenamed("form", "filed")
 
-    close = tiled_join(asked.withColumn("key", _close_keys("asked")), filed.withColumn("key", _close_keys("filed")), "key")
+    close = tiled_join(
+        asked.withColumn("key", _close_keys("asked")), filed.withColumn("key", _close_keys("filed")), "key"
+    )
     distant = splittable_join(asked.withColumn("key", _word_keys("asked")), _first_under_each_word(filed, top), "key")
     hits = close.unionByName(distant.drop("key")).selectExpr(
         "query",

@@ -26,7 +26,8 @@ def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int =
     crowded = materialize(sizes.where("_tiles > 1"))
     tiles = F.ifnull("_tiles", F.lit(1))
     dealt = splittable_join(left, crowded, bucket, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = splittable_join(right, crowded, bucket, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    copied = splittable_join(right, crowded, bucket, "left").withColumn("_tile", each_tile)
     return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [bucket, "_tile"]).drop(bucket, "_tile")
 
 

@@ -33,7 +33,8 @@ def dispatch_organisations_load(spark: SparkSession, source_dir: str, store_dir:
         "addresses": every(home_address().id),
     }
     names = RecordMapping("organisation_names", {"organisation": F.upper("oname")}, mentions, source="dispatch_persons")
-    store, rows = Store(spark, store_dir), read_table(spark, source_dir, "dispatch_persons").where(is_organisation("oname"))
+    rows = read_table(spark, source_dir, "dispatch_persons").where(is_organisation("oname"))
+    store = Store(spark, store_dir)
     with store.load("organisations") as load:
         load.merge(organisation_mapping().apply(rows))
         load.merge(names.apply(rows))

@@ -21,7 +21,8 @@ def with_person_ids(mentions: DataFrame) -> DataFrame:
     """Add ``person_id``: the least ``identity`` that any chain of shared signatures leads to."""
     mentions = materialize(mentions)
     people = components_by_shared_value(mentions.select("identity", "signature")).toDF("identity", "person_id")
-    return splittable_join(mentions, people, "identity", "left").withColumn("person_id", F.ifnull("person_id", "identity"))
+    resolved = splittable_join(mentions, people, "identity", "left")
+    return resolved.withColumn("person_id", F.ifnull("person_id", "identity"))
 
 
 def person_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ WITH ranked AS (
     WHERE entry_kind IN ('entity_type', 'association_type') AND name <> '' GROUP BY name
 ), properties AS (
     SELECT property, arg_min(coalesce(datatype, ''), place) AS datatype
-    FROM (SELECT unnest(fqns) AS property, datatype, place FROM ranked WHERE entry_kind = 'properties') GROUP BY property
+    FROM (SELECT unnest(fqns) AS property, datatype, place FROM ranked WHERE entry_kind = 'properties')
+    GROUP BY property
 ), source_rows AS (
     SELECT 1 AS table_no, row_id, to_json(t)::MAP(VARCHAR, VARCHAR) AS cells FROM jail_bookings AS t
     UNION ALL SELECT 2, row_id, to_json(t)::MAP(VARCHAR, VARCHAR) FROM jail_charges AS t

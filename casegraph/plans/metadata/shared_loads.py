@@ -41,10 +41,9 @@ def shared_catalog_run(spark: SparkSession, source_dir: str, store_dir: str | No
         usable, skipped[module] = resolve_mappings(catalog, TABLES[table].names, lambda mapping: str(mapping.entry_id))
         members[table] += usable
         loaded = {int(member.set_name) for member in usable}
-        described += [
-            (mapping.entry_id, module, mapping.set_name or None, mapping.entry_id in loaded, _names_used(mapping, shared))
-            for mapping in own.mappings
-        ]
+        for mapping in own.mappings:
+            names = _names_used(mapping, shared)
+            described.append((mapping.entry_id, module, mapping.set_name or None, mapping.entry_id in loaded, names))
     mappings = literal_table(spark, described, _MAPPINGS)
     facts = materialize(_checked(_facts_by_mapping(spark, source_dir, members), mappings, shared))
 
@@ -76,13 +75,15 @@ def _facts_by_mapping(spark: SparkSession, source_dir: str, members: dict[str, l
 def _checked(facts: DataFrame, mappings: DataFrame, shared: Catalog) -> DataFrame:
     """Name each fact's set, and reject values that do not fit. What is broadcast came from the bounded catalogue."""
     declared = [(fqn, held.datatype) for fqn, held in shared.properties.items()]
+    datatypes = literal_table(facts.sparkSession, declared, "property string, datatype string")
     named = (
         facts.selectExpr("bigint(set_name) AS entry_id", "* EXCEPT (set_name)")
         .join(F.broadcast(mappings.select("entry_id", "module_name", "set_name")), "entry_id")
-        .join(F.broadcast(literal_table(facts.sparkSession, declared, "property string, datatype string")), "property", "left")
+        .join(F.broadcast(datatypes), "property", "left")
     )
     misfit = rejection(F.col("module_name"), F.col("id"), UNPARSABLE, *map(F.col, ("set_name", "property", "value")))
-    reject = F.ifnull(F.col(REJECT).withField("set_name", F.col("set_name")), F.when(~fits_datatype("value", "datatype"), misfit))
+    earlier = F.col(REJECT).withField("set_name", F.col("set_name"))
+    reject = F.ifnull(earlier, F.when(~fits_datatype("value", "datatype"), misfit))
     return named.select("entry_id", *FACT_COLUMNS, reject.alias(REJECT))
 
 

@@ -36,7 +36,7 @@ def _cells(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         "mugshot_bytes": (read_images(spark, source_dir, "mugshots"), base64_text("file_bytes")),
     }
     return {
-        name: with_reject_column(rows).select(F.col(rows.columns[0]).cast("string").alias("id"), text.alias("text"), REJECT)
+        name: with_reject_column(rows).select(rows[0].cast("string").alias("id"), text.alias("text"), REJECT)
         for name, (rows, text) in sources.items()
     }
 
@@ -52,7 +52,8 @@ def checked_datatypes_load(spark: SparkSession, source_dir: str, store_dir: str
             fqn = f"{name}.value"
             typed = cells.withColumn("value", cast_written("text", declared[fqn].datatype, FORMATS))
             checked = report_alongside(typed, [unparsable(name, "id", "text", F.col("value"), fqn)])
-            load.put(name, checked.select("id", "value", F.when(F.isnull("value"), clean("text")).alias("refused"), REJECT))
+            refused = F.when(F.isnull("value"), clean("text")).alias("refused")
+            load.put(name, checked.select("id", "value", refused, REJECT))
 
     status = "CASE WHEN value IS NOT NULL THEN 'valid' WHEN refused IS NULL THEN 'blank' ELSE 'rejected' END AS status"
     report = union_all(

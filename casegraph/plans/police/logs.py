@@ -117,7 +117,8 @@ def incident_details() -> dict[str, Merged]:
 
 def incident_mapping() -> GraphMapping:
     """A report adds its details to an incident and its beat to an address, in the sets of the arrest log."""
-    details = {name: utc_text(value) if name.endswith("_at") else value for name, (_, value) in incident_details().items()}
+    values = {name: merged.value for name, merged in incident_details().items()}
+    details = {name: utc_text(value) if name.endswith("_at") else value for name, value in values.items()}
     incident = Entity("incidents", prefixed_id(LOG_PREFIX, _CASE_CELL), derived=details)
     address = Entity("addresses", "Location", derived={"beat": "Beat Sector Neighborhood"})
     return GraphMapping("incident_log", [incident, address])
@@ -125,7 +126,8 @@ def incident_mapping() -> GraphMapping:
 
 def load_incident_log(load: Load, source_dir: str) -> None:
     """Merge all incident files into the graph. ``incident_records`` keeps track of which value is the latest."""
-    reports, key = read_feed(load.spark, source_dir, "incident_log"), {"incident_id": prefixed_id(LOG_PREFIX, _CASE_CELL)}
+    reports = read_feed(load.spark, source_dir, "incident_log")
+    key = {"incident_id": prefixed_id(LOG_PREFIX, _CASE_CELL)}
     load.merge(incident_mapping().apply(reports))
     load.merge(RecordMapping("incident_records", key, incident_details(), source="incident_log").apply(reports))
 
@@ -155,7 +157,7 @@ def address_summary(stored: Snapshot) -> DataFrame:
     arrested = edge_ends(stored.graph("arrested_in")).select("target", "id")
     reports = stored.read("incident_records").select("incident_id", "reported_at", "classes")
     incidents = occurred.join(reports, "incident_id", "left").selectExpr(
-        "address", "incident_id", "reported_at", "classes IS NULL AS is_stub", "posexplode_outer(classes) AS (nth, class)"
+        "* EXCEPT (classes)", "classes IS NULL AS is_stub", "posexplode_outer(classes) AS (nth, class)"
     )
     beats = stored.graph("addresses").selectExpr("id AS address", "if(property = 'beat', value, NULL) AS beat")
     return union_all([beats, incidents, count_reachable(occurred, arrested, "suspects")]).groupBy("address").agg(

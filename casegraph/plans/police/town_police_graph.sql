@@ -6,7 +6,8 @@ WITH reports AS (
 ), r AS (
     SELECT *, cleaned(regexp_split_to_array(casenum, '-[A-Za-z]')[1]) AS incident,
            coalesce(StreetNum, 'null') || ' '
-                || coalesce(StreetName, 'null') || ' ' || coalesce(City, 'null') || ', ' || coalesce(State, 'null') AS address
+                || coalesce(StreetName, 'null') || ' ' || coalesce(City, 'null')
+                || ', ' || coalesce(State, 'null') AS address
     FROM reports LEFT JOIN race_codes ON feed = 'town_arrests' AND code = race
 )
 SELECT 'incidents' AS set_name, [incident] AS ends, casenum, ibrcode, compact_date(reporteddate) AS reporteddate FROM r

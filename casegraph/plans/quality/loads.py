@@ -78,7 +78,9 @@ def dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
         return rows.select(comparable, rows.columns[0]).toDF("missing_id", "source_id").where("missing_id IS NOT NULL")
 
     unmatched = union_all(
-        splittable_join(ids(referring, name), ids(target, name).select("missing_id").distinct(), "missing_id", "left_anti")
+        splittable_join(
+            ids(referring, name), ids(target, name).select("missing_id").distinct(), "missing_id", "left_anti"
+        )
         .selectExpr(f"'{relation}' AS relation", "string(missing_id) AS missing_id", "source_id")
         for relation, (referring, target, name) in RELATIONS.items()
     )

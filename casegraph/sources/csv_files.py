@@ -64,7 +64,8 @@ def read_delivered_csv(
 def watch_csv_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the files that are dropped into a folder, for :func:`read_csv_batch`."""
     reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n")
-    return _lines((reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).text(path), [path])
+    limited = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return _lines(limited.text(path), [path])
 
 
 def read_csv_batch(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -84,10 +84,11 @@ def join_lines(
                 if well_formed.fullmatch(joined.removesuffix("\r")):
                     texts[opening], starts_record[opening + 1 : closing + 1] = joined, False
         is_own = page["line_no"].to_numpy() // page_lines == page["page"].to_numpy()
-        records = page.select(["file_number", "file_name", "line_no"]).append_column("text", pa.array(texts, pa.string()))
+        records = page.drop_columns(["page", "line"]).append_column("text", pa.array(texts, pa.string()))
         return records.filter(starts_record & is_own)
 
-    pages = F.expr(f"sequence((line_no - {2 * max_lines}) DIV {page_lines}, (line_no + {2 * max_lines}) DIV {page_lines})")
+    margin = 2 * max_lines
+    pages = F.expr(f"sequence((line_no - {margin}) DIV {page_lines}, (line_no + {margin}) DIV {page_lines})")
     paged = _numbered(lines).withColumn("page", F.explode(pages)).groupBy("file_number", "page")
     return paged.applyInArrow(join_page, "file_number long, file_name string, line_no long, text string").select(
         (F.col("file_number") * _LINES_PER_FILE + F.col("line_no")).alias("record_id"),
@@ -103,7 +104,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     splits = scanned.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
     earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
     number = F.dense_rank().over(Window.orderBy("file_name")).cast("long") - 1
-    shifts = splits.select("file_name", "split", number.alias("file_number"), (earlier + 1 - F.col("first")).alias("shift"))
+    shifts = splits.withColumns({"file_number": number, "shift": earlier + 1 - F.col("first")}).drop("first", "lines")
     return scanned.join(materialize(shifts), ["file_name", "split"]).selectExpr(
         "file_number", "file_name", "at + shift AS line_no", "line"
     )

@@ -47,7 +47,8 @@ def _list_files(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
             found = files.get_file_info(fs.FileSelector(f"{base}/{parent}"))
             kept = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
             paths = pa.array([f"{parent}/{entry.base_name}" for entry in kept], pa.string())
-            yield pa.record_batch({"file_path": paths, "is_file": pa.array([entry.is_file for entry in kept], pa.bool_())})
+            is_file = pa.array([entry.is_file for entry in kept], pa.bool_())
+            yield pa.record_batch({"file_path": paths, "is_file": is_file})
 
     levels, folders = [], literal_table(spark, [[subfolder]], "file_path string")
     while not folders.isEmpty():

@@ -94,3 +94,11 @@ def test_an_end_that_exists_only_in_a_set_of_another_type_is_loose(mapping, rows
     assert loose_ends(graph.rows, graph.catalog).isEmpty()
     misfiled = graph.rows.replace("cases", "people", "set_name")
     assert rows_of(loose_ends(misfiled, graph.catalog)) == [("named_in", "dst", "c1", 1)]
+
+
+def test_edges_with_a_generated_id_keep_their_own_values(spark):
+    rows = spark.createDataFrame([("p", "1", "Mon"), ("p", "2", "Tue"), ("p", " ", "Wed")], ["who", "visit", "day"])
+    person = Entity("people", "who")
+    graph = GraphMapping("visits", [person, Edge("saw", person, person, id="visit", columns=["day"])]).apply(rows)
+    assert rows_of(graph.rows.where("property = 'day'"), "edge_id", "value") == [("1", "Mon"), ("2", "Tue")]
+    assert ("missing_key", "Wed") in rows_of(graph.rejects, "reason", "text")

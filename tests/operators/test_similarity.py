@@ -102,7 +102,7 @@ def test_candidates_grow_about_linearly_under_one_common_given_name(spark):
 
 
 def test_a_whole_name_ranks_above_more_mentioned_partial_matches(spark):
-    others = [(number, f"MARY ANN {surname}", 50) for number, surname in enumerate(["AL", "BO", "CY", "DI", "ED", "FU"])]
+    others = [(number, f"MARY ANN {surname}", 50) for number, surname in enumerate("AL BO CY DI ED FU".split())]
     people = [*others, (7, "SMITH, MARY ANN", 1), (8, "MARY ANN SMYTH", 1), (9, "MARY LOU JO SMITH", 60)]
     known = spark.createDataFrame(people, "person int, name string, mentions int")
     queries = spark.createDataFrame([("MARY ANN SMITH",), ("JO MARY",)], "name string")

@@ -1,6 +1,7 @@
 """What the jobs' physical plans must look like for them to hold up on large tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from casegraph.plans.dispatch import mappings
 from casegraph.plans.dispatch.center import recent_units
 from casegraph.plans.registry import JOBS
 from casegraph.sources.tables import read_table
+from tests.support.expected import assert_equals_statement
 from tests.support.tables import physical_plan
 
 
@@ -57,3 +59,27 @@ def test_a_window_filters_the_wide_scan_and_reads_only_versions_of_the_rest(sess
 def test_no_group_is_gathered_by_a_window_and_no_row_leaves_the_jvm(spark, sample_tables, job):
     plan = physical_plan(JOBS[job](spark, sample_tables))
     assert not re.search("Window|CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
+
+
+@pytest.fixture
+def without_broadcast(spark):
+    """A session that joins as it would with large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_join_heavy_jobs_give_the_same_results_without_broadcast(without_broadcast, awkward_tables):
+    jobs = """arrest_to_court_trace county_jail_run dangling_edges jail_photos_attach link_health_jail_fuzzy
+        officer_encounters_load person_identity_clusters police_logs_run recent_persons_load""".split()
+    with ThreadPoolExecutor(5) as pool:
+        results = pool.map(lambda job: JOBS[job](without_broadcast, awkward_tables).toArrow(), jobs)
+        for job, result in zip(jobs, results):
+            keyed = "edge_id" in result.column_names
+            statement, rows = ("officer_encounters", result.drop_columns("edge_id")) if keyed else (job, result)
+            assert_equals_statement(rows, awkward_tables, statement)
+
+
+def test_the_trace_parses_no_feed_again_for_each_join(without_broadcast, sample_tables):
+    plan = physical_plan(JOBS["arrest_to_court_trace"](without_broadcast, sample_tables))
+    assert len(re.findall(r"FileScan parquet \[[^]]*record_text", plan)) == 1

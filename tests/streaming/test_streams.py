@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casegraph import Store
+from casegraph.operators.selection import id_ranges
 from casegraph.sources.feeds import HEADERS
 from casegraph.streaming import custody, dispatch
 from casegraph.streaming.runner import watch_extracts
@@ -91,6 +92,13 @@ def test_an_edge_waits_for_its_call_and_follows_both_ends_newest_versions(store,
     assert edges() == [(1, "linked", "2", "FIRE"), (2, "linked", None, "FIRE")]
 
 
+def test_one_late_row_does_not_widen_the_ids_that_a_batch_asks_for(spark):
+    batch = spark.range(9_000_000, 9_000_500).union(spark.sql("VALUES (17), (NULL)"))
+    ranges = id_ranges(batch, "id")
+    assert ranges[0] == (17, 17) and sum(last - first + 1 for first, last in ranges) == 501
+    assert id_ranges(batch, "id", at_most=1) == [(17, 9_000_499)] and id_ranges(batch.limit(0), "id") == []
+
+
 def custody_file(folder, name, *records):
     (folder / name).write_text("\r\n".join([HEADERS["custody"], *records]) + "\r\n", newline="")
 
