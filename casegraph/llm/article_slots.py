@@ -87,7 +87,8 @@ class _Layout:
         last_paragraph = max((at for at, term in enumerate(terms) if term.token.tag == "p"), default=len(terms))
         for at, term in enumerate(terms):
             is_list = term.token.tag in ("ul", "ol") or term.token.tag not in PROSE_TAGS | _TABLE_TAGS
-            is_comments = at > last_paragraph and term.token.tag not in PROSE_TAGS and any(map(_is_record, self.walk(term)))
+            trails = at > last_paragraph and term.token.tag not in PROSE_TAGS
+            is_comments = trails and any(map(_is_record, self.walk(term)))
             is_template = article_varies and _is_constant(term, TEMPLATE_COUNT)
             if not (self._is_furniture(term) or is_list and _is_menu(term) or is_comments or is_template):
                 term.keep = True
@@ -110,7 +111,8 @@ class _Layout:
 
     def _is_marked(self, term: Term) -> bool:
         """Whether a tag at or below a term claims to be the one article or the main part of the page."""
-        return not term.repeated and (term.token.role in (ARTICLE, MAIN) or any(map(self._is_marked, self._content(term))))
+        claims = term.token.role in (ARTICLE, MAIN)
+        return not term.repeated and (claims or any(map(self._is_marked, self._content(term))))
 
     def _weight(self, term: Term, parent: Term) -> float:
         """Unlinked characters. A constant counts once, and a list of records like one of them."""

@@ -7,13 +7,14 @@ the places that bind a name, reads the expression that follows, and propagates c
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TYPE = r"(?:&?str|[Ss]tring|bytes|Final|Optional)(?:\[\w+\])?"
 _BINDING = re.compile(
     rf"""
-      (?<![\w.-]) -* (?P<assigned>{_NAME}) ["']?\]? (?:[ \t]*:?[ \t]*{_TYPE})? [ \t]*+ (?::=|=>|<-|=(?!=)|:(?![:/]))
+      (?<![\w.-]) -* (?P<assigned>{_NAME}) ["']?\]? (?:[ \t]*+:?[ \t]*+{_TYPE})? [ \t]*+ (?::=|=>|<-|=(?!=)|:(?![:/]))
     | (?<![\w-]) -- (?P<option>{_NAME}) [ \t]
     | (?:\#define|\bENV) [ \t]++ (?P<defined>{_NAME}) [ \t]
     | \( ["'] (?P<argument>{_NAME}) ["'] ,
@@ -57,14 +58,15 @@ def assignments(text: str) -> list[Assignment]:
         return []
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = 0
+    position = read_until = 0
     while binding := _BINDING.search(text, position):
-        assignment, position = Assignment(binding[binding.lastgroup], [], []), binding.end()
-        for operand in _operands(text, position):
-            for part in _parts(text, operand, latest):
-                (assignment.literals if isinstance(part, Literal) else assignment.sources).append(part)
-            if operand["bare"] and position == binding.end():
-                position = operand.end("bare")  # A quoted value is searched again: it may hold bindings itself.
+        # A quoted value may hold bindings itself. They get one operand each, so nothing is read over and over.
+        operands = list(islice(_operands(text, binding.end()), 1 if binding.end() < read_until else None))
+        parts = [part for operand in operands if not operand["call"] for part in _parts(text, operand, latest)]
+        literals, sources = ([part for part in parts if isinstance(part, kind)] for kind in (Literal, int))
+        assignment = Assignment(binding[binding.lastgroup], literals, sources)
+        position = operands[0].end("bare") if operands and operands[0]["bare"] else binding.end()
+        read_until = max(read_until, *(operand.end() for operand in operands), position)
         latest[_variable(assignment.name)] = len(found)
         found.append(assignment)
     return found
@@ -88,11 +90,11 @@ def strongest_targets(bound: list[Assignment], weigh: Callable[[str], float]) ->
 
 
 def _operands(text: str, position: int) -> Iterator[re.Match]:
-    """The operands of the concatenation that starts at ``position``. A call or subscript is no constant."""
-    while (operand := _OPERAND.match(text, position)) and not operand["call"]:
+    """The operands of the concatenation that starts at ``position``, up to the first call or subscript."""
+    while operand := _OPERAND.match(text, position):
         yield operand
         joiner = _JOINER.match(text, operand.end())
-        if not joiner or operand["bare"] and not joiner[0].strip():
+        if not joiner or operand["call"] or (operand["bare"] and not joiner[0].strip()):
             return
         position = joiner.end()
 

@@ -135,7 +135,8 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     kinds, values = ([F.get(name, F.col("position") + at) for at in range(size)] for name in ("kinds", "values"))
     template = [F.when(kind == FIXED, value).otherwise(kind) for kind, value in zip(kinds, values)]
     fixed_minus_slots = sum(F.when(kind == FIXED, 1).when(kind != FIXED, -1).otherwise(0) for kind in kinds)
-    return rows.withColumn("window", F.when(fixed_minus_slots >= 0, F.xxhash64(*template)).otherwise(F.xxhash64(*values)))
+    window = F.when(fixed_minus_slots >= 0, F.xxhash64(*template)).otherwise(F.xxhash64(*values))
+    return rows.withColumn("window", window)
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading a page as a well-nested stream of block tags and texts, however broken its markup is."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -108,7 +109,7 @@ class _OpenPage:
         self._open = [Node(PAGE)]
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
-        self._muted: list[str] = []  # open inline tags, from one that is furniture on
+        self._muted: Counter[str] = Counter()  # open inline tags, from one that is furniture on
 
     def add_text(self, text: str) -> None:
         if not self._muted:
@@ -133,14 +134,14 @@ class _OpenPage:
             role = _token(tag, attributes).role
             # In highlighted code, a class such as "comment" marks content.
             if self._muted or role == FURNITURE or role == HINTED and self._open[-1].token.tag != "pre":
-                self._muted.append(tag)
+                self._muted[tag] += 1
 
     def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
             self._close_nearest({tag}, set())
         elif tag in self._muted:
-            self._muted.remove(tag)
+            self._muted -= Counter([tag])
         self._in_link &= tag not in ("a", "li", "ul", "nav", "div")
 
     def finish(self) -> Node:
@@ -151,7 +152,8 @@ class _OpenPage:
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self._add(Node(TEXT, [], len(text), min(self._link_chars, len(text)), text))
-        self._parts, self._link_chars, self._muted = [], 0, []
+        self._parts, self._link_chars = [], 0
+        self._muted.clear()
 
     def _add(self, node: Node) -> None:
         parent = self._open[-1]

@@ -65,7 +65,8 @@ def _signed_rows(documents: DataFrame, forest: Forest) -> DataFrame:
 def _classes_of_texts(documents: DataFrame, rows: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
     """``digest, class_id, n_links, leads_class`` for each distinct text."""
     kept = [F.any_value(name).alias(name) for name in ("size", "signature")]
-    texts = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *kept))
+    merged = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
+    texts = materialize(rows.groupBy("digest").agg(*merged, *kept))
     leaves = materialize(_shared_leaves(texts, forest))
     found = materialize(_check_tiles(_tile_members(documents, texts, leaves, block_bytes), forest))
 
@@ -103,7 +104,8 @@ def _shared_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
         "digest", "size", "tree", F.posexplode("path").alias("step", "node")
     )
     depth = (F.col("step") + forest.least_depth).alias("depth")
-    counted = nodes.groupBy("node", depth).agg(F.count("*").alias("members"), F.min(F.xxhash64("digest")).alias("least_member"))
+    least_member = F.min(F.xxhash64("digest")).alias("least_member")
+    counted = nodes.groupBy("node", depth).agg(F.count("*").alias("members"), least_member)
     eligible = counted.where(f"members > 1 AND (members <= {forest.sparse_texts} OR depth = {forest.depth})")
     leaf = [F.min_by(name, "depth").alias(name) for name in ("depth", "node", "members", "least_member")]
     return splittable_join(nodes, eligible, "node").groupBy("digest", "size", "tree").agg(*leaf)
@@ -125,7 +127,8 @@ def _tile_members(documents: DataFrame, texts: DataFrame, leaves: DataFrame, blo
 
     wanted = blocks.join(texts, "digest").withColumn("row_key", row_key(F.col("first_id"), F.col("digest")))
     bodies = prefilter(id_and_text(documents).withColumn("digest", text_digest()), blocks, "digest")
-    bodies = bodies.select(row_key(F.col("doc_id"), F.col("digest")).alias("row_key"), "text").dropDuplicates(["row_key"])
+    own_key = row_key(F.col("doc_id"), F.col("digest")).alias("row_key")
+    bodies = bodies.select(own_key, "text").dropDuplicates(["row_key"])
     return (
         wanted.join(meetings, "digest")
         .join(bodies, "row_key")

@@ -37,7 +37,8 @@ def fit_quality_model(
     chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn))
     sample = texts.join(chosen, ["doc_id", "draw"]).select("draw", "label", "text").distinct().toArrow().sort_by("draw")
 
-    network = train_network(Texts(*flat_bytes(sample["text"].combine_chunks())), sample["label"].to_numpy(), steps, seed)
+    examples = Texts(*flat_bytes(sample["text"].combine_chunks()))
+    network = train_network(examples, sample["label"].to_numpy(), steps, seed)
     counts = dict(distinct.groupBy("label").count().collect())
     return network._replace(output_bias=network.output_bias + math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
 

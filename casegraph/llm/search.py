@@ -68,7 +68,12 @@ def build_index(documents: DataFrame, shard_words: int = SHARD_WORDS) -> SearchI
 
 
 def search(
-    index: SearchIndex, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = BLOCK_TERMS
+    index: SearchIndex,
+    queries: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best documents for each row of ``queries`` (``query_id, text``).
 

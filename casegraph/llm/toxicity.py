@@ -53,8 +53,10 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_insults: int
     """
     labelled = materialize(with_labels(id_and_text(documents), labels))
     model = ToxicityModel(_learn_insults(labelled, max_insults))
+    # Both features are logarithms, so rounding leaves a bounded number of cells to count and collect.
     rounded = [F.round(feature, 1) for feature in _features(_matches(labelled, model))]
-    cells = labelled.select(*rounded, "label").toDF("one", "weight", "length", "label").groupBy("one", "weight", "length")
+    names = ["one", "weight", "length"]
+    cells = labelled.select(*rounded, "label").toDF(*names, "label").groupBy(names)
     counts = np.array(sorted(cells.agg(F.count("*"), F.sum("label")).collect()), float).reshape(-1, 5)
     return replace(model, coefficients=_fit_logistic(counts[:, :3], counts[:, 3], counts[:, 4], model.coefficients))
 
@@ -95,7 +97,8 @@ def _learn_insults(labelled: DataFrame, max_insults: int) -> dict[str, float]:
     insults, so for the words that remain a second pass counts only uses in unrelated contexts.
     """
     counts = map_batches(labelled, _count_words, _WORD_COUNTS).groupBy("word")
-    counts = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))).where("clean + toxic > 1"))
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = materialize(counts.where("clean + toxic > 1"))
     toxic_share = labelled.agg(F.avg("label")).first()[0] or 0
     if not 0 < toxic_share < INSULT_PRECISION:
         return {}

@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, source_dir)``. All but the last return the columns that they were
 given. How null, empty and repeated rows fare is told by the operator that each stage calls.
+
+Run it as ``spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,11 @@ from casegraph.folders import materialize
 from casegraph.llm.decontamination import drop_contaminated
 from casegraph.llm.jaccard_join import drop_near_duplicates
 from casegraph.llm.keys import unused_name
-from casegraph.llm.packing import pack_documents
+from casegraph.llm.packing import assemble_sequences, pack_documents
 from casegraph.llm.quality import fit_quality_model, score_quality
 from casegraph.llm.queries import BYTE_TOKENIZER, CONTEXT_TOKENS, PACKED_END_ID, read_corpus_table, read_labels
 from casegraph.llm.secret_scan import redact_secrets
+from casegraph.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, source_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the sequences, as Parquet")
+    chosen = parser.parse_args()
+    assemble_sequences(run(build_session(), chosen.source_dir)).write.parquet(chosen.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,8 @@ from casegraph.sources.literals import literal_table
 
 # Pieces from which to build texts that are hard on a tokenizer.
 TRICKY_PIECES = [
-    *("a", "the", "Word", "naïve", "中", "😀", "e\u0301", "İ", "ΟΣ", "12", ".", ",", "$$", "(", "-", "_", "\0"),
+    *("a", "the", "Word", "naïve", " Été", " Мир", "中", "😀", "e\u0301", "İ", "ΟΣ"),
+    *("12", ".", ",", "$$", "(", "-", "_", "\0"),
     *(" ", "  ", "\n", "\n\n", "\r\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c"),
     *("'", "re", "'s", "'ll", "'ve", "<|endoftext|>", "<|startoftext|>", "<|"),
 ]
@@ -22,7 +23,7 @@ def tricky_texts(count, seed=0):
 
 def invented_words(count, seed=0):
     chance = random.Random(seed)
-    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8))) for _ in range(count)]
+    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 7))) + "q" for _ in range(count)]
 
 
 def prose(words, seed=0):
@@ -62,5 +63,5 @@ def ids_of(tokenizer, text):
 def held_out_outcomes(spark, predictions, folder, label):
     """How many held-out rows there are of each ``(label, predicted)``."""
     known = predictions.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    counts = {(truth, predicted): rows for truth, predicted, rows in known.groupBy(label, "predicted").count().collect()}
+    counts = {row[:2]: row[2] for row in known.groupBy(label, "predicted").count().collect()}
     return {(truth, predicted): counts.get((truth, predicted), 0) for truth in (0, 1) for predicted in (0, 1)}

@@ -43,7 +43,8 @@ def test_a_missing_tokenizer_file_is_explained():
 
 
 def test_runs_respect_their_limit_and_an_oversized_item_stands_alone():
-    assert list(bounded_runs(np.array([2, 3, 9, 0, 4, 1, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
+    runs = bounded_runs(np.array([2, 3, 9, 0, 4, 1, 1]), 5)
+    assert list(runs) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
 
 
 def test_words_ignore_case_and_the_kind_of_white_space():

@@ -105,7 +105,7 @@ def test_a_lone_page_with_any_markup(page, blocks):
     assert article_blocks(parse_page(page), None) == blocks
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "</p>", "<div>x</div>", "<span class=ad></a>"])
+@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "</p>", "<div>x</div>", "<a id=ad></b>"])
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     article_blocks(parse_page(unit * 30_000), None)

@@ -78,7 +78,8 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     chance = random.Random(1)
     counts = {length: chance.randrange(2 * 10**9) for length in range(1, 1024)}
     plan = PackingPlan(counts, 1024)
-    assert len(plan.placements) < 10_000 and sum(placement.pieces for placement in plan.placements) == sum(counts.values())
+    assert len(plan.placements) < 10_000
+    assert sum(placement.pieces for placement in plan.placements) == sum(counts.values())
 
 
 def expected_pieces(tokenizer, rows, capacity):
@@ -90,7 +91,8 @@ def expected_pieces(tokenizer, rows, capacity):
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_tables, sample_texts, byte_tokenizer):
     pieces = packed_pieces(spark, sample_tables)
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in expected_pieces(byte_tokenizer, sample_texts.items(), 1024)]
+    encoded = expected_pieces(byte_tokenizer, sample_texts.items(), 1024)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in encoded]
     assert rows_of(pieces, "doc_id", "piece", "start", "ids_crc32") == sorted(expected)
     places = rows_of(pieces, "sequence_id", "offset", "length")
     assert assert_gapless(places, 1024) < 1.005 * sum(length for *_, length in places) / 1024

@@ -98,7 +98,9 @@ def test_every_shape_is_reported_by_code_points(spark, tmp_path, sample_texts):
     assert not texts and spans == "literal:5:13,assign:34:46" and physical_plan(scanned).count("EvalPython") == 1
 
 
-@pytest.mark.parametrize("unit", ['a="', "a=", "a", "-", "a ", "a=a;", '"', "<a>", "a=b+", "a='''", " ", "a:\t", 'a="b""'])
+@pytest.mark.parametrize(
+    "unit", ['a="', "a=", "a", "-", "a ", "a=a;", '"', "<a>", "a=b+", "a='''", " ", "a:\t", 'a="b""', '"a=" + ']
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_secrets("x=" + unit * 50_000, 0.5)

@@ -48,7 +48,8 @@ def test_odd_rows_are_counted_one_by_one(spark, byte_tokenizer):
     assert counted.columns == ["doc_id", "text", "n_tokens", "prefix_tokens", "other"]
     assert len(rows := counted.collect()) == len(ODD_ROWS)
     for row in rows:
-        assert (row.n_tokens, len(row.prefix_tokens)) == (len(ids_of(byte_tokenizer, row.text)), len(row.text or "") + 1)
+        assert row.n_tokens == len(ids_of(byte_tokenizer, row.text))
+        assert len(row.prefix_tokens) == len(row.text or "") + 1
     assert count_prefix_tokens(documents(spark, []), BYTE_TOKENIZER).collect() == []
 
 
