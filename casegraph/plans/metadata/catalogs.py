@@ -50,10 +50,10 @@ def catalog_ensure(spark: SparkSession, source_dir: str, store_dir: str | None =
     # What loads declared has neither module nor entry, and so sorts before the entries of this run.
     precedence = F.struct("run", (~F.col("installed")).alias("is_required"), "entry_id", "definition")
     mapping = RecordMapping(
-        DECLARATIONS, {"kind": "kind", "name": "name"}, {"declaration": least(precedence)}, source="catalog_entries"
+        DECLARATIONS, {"kind": "kind", "name": "name"}, {"declaration": least("declaration")}, source="catalog_entries"
     )
     with store.load("catalog") as load:
-        load.merge(mapping.apply(rivals))
+        load.merge(mapping.apply(rivals.withColumn("declaration", precedence)))
         in_order = in_memory(entries.orderBy(F.col("module_name") != INSTALLED_MODULE, "entry_id"))
         winners = load.preview().read(DECLARATIONS).orderBy(F.desc("declaration"))
         catalog = Catalog.from_entries(entry.asDict(recursive=True) for entry in in_order)

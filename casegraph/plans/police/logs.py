@@ -146,9 +146,8 @@ def incident_log_upsert(spark: SparkSession, source_dir: str, store_dir: str | N
     arrests = named.toDF("incident_id", "has_arrest").dropna().distinct()
     reports = store.read("incident_records").withColumn("has_report", F.lit(True))
     outcome = "CASE WHEN has_report IS NULL THEN 'untouched' WHEN has_arrest THEN 'updated' ELSE 'inserted' END"
-    return reports.join(arrests, "incident_id", "full").selectExpr(
-        "incident_id", f"{outcome} AS outcome", *incident_details()
-    )
+    incidents = reports.join(arrests, "incident_id", "full").withColumn("classes", F.ifnull("classes", F.array()))
+    return incidents.selectExpr("incident_id", f"{outcome} AS outcome", *incident_details())
 
 
 def address_summary(stored: Snapshot) -> DataFrame:

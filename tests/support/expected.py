@@ -34,7 +34,8 @@ def assert_equals_statement(result, source_dir, statement):
         return [row[:2] for row in database.execute(f"DESCRIBE {table}").fetchall()]
 
     def only_in(table, other):
-        return database.execute(f"SELECT COLUMNS(*)::VARCHAR FROM (FROM {table} EXCEPT ALL FROM {other})").fetchmany(5)
+        difference = f"SELECT COLUMNS(*)::VARCHAR FROM (FROM {table} EXCEPT ALL FROM {other}) LIMIT 5"
+        return database.execute(difference).fetchall()
 
     assert columns("actual") == columns("expected")
     unexpected, missing = only_in("actual", "expected"), only_in("expected", "actual")
