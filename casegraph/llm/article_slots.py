@@ -11,6 +11,7 @@ from casegraph.llm.wrappers import Term, expression_of, match_body
 
 LINK_SHARE = 0.8  # of the text of a menu
 TEMPLATE_COUNT = 5  # A text within the article belongs to the template once it has been the same so often.
+TITLE_WEIGHT = 3
 _TABLE_TAGS = frozenset(("table", "tr", "td", "th"))
 
 
@@ -22,7 +23,10 @@ def mark_article(wrapper: Term) -> Term:
     varies = any(term.token == TEXT and term.constant is None for member in members for term in layout.walk(member))
     layout.keep(members, varies)
     if not any(term.token.tag == "h1" for member in members for term in layout.walk(member)):
-        titles = [term for term in layout.walk(wrapper) if term.token.tag == "h1" and not _is_menu(term)]
+        # The title may stand in the article's own header, or apart from it.
+        headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
+        places = (term for around in (*headers, wrapper) for term in layout.walk(around))
+        titles = [term for term in places if term.token.tag == "h1" and not _is_menu(term)]
         own_titles = [title for title in titles if not (varies and any(_is_constant(text, 2) for text in title.body))]
         layout.keep(own_titles[:1], varies)
     return wrapper
@@ -115,10 +119,12 @@ class _Layout:
         return not term.repeated and (claims or any(map(self._is_marked, self._content(term))))
 
     def _weight(self, term: Term, parent: Term) -> float:
-        """Unlinked characters. A constant counts once, and a list of records like one of them."""
+        """Unlinked characters. A constant counts once, a list of records like one, and text under a title more."""
         if term.token == TEXT:
             return (term.chars - term.link_chars) / (1 if term.constant is None else term.count)
         total = sum(self._weight(child, term) for child in self._content(term))
+        if any(child.token.tag == "h1" and not _is_menu(child) for child in term.body):
+            return total * TITLE_WEIGHT
         return total * min(1, parent.count / term.count) if _is_record(term) else total
 
 

@@ -1,6 +1,7 @@
 """Reading a page as a well-nested stream of block tags and texts, however broken its markup is."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -46,11 +47,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _UNREAD_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in UNREAD_TAGS}
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 
 
 class Token(NamedTuple):
-    """What alignment compares of a tag: its name, its first class or id without digits, and its role."""
+    """What alignment compares of a tag: its name, its first class or id without numbers, and its role."""
 
     tag: str
     name: str = ""
@@ -97,9 +98,14 @@ def _token(tag: str, attributes: str) -> Token:
     role = ARIA_ROLES.get(values.get("role")) or TAG_ROLES.get(tag, "")
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         role = FURNITURE
-    elif role != FURNITURE and any(word.lower() in FURNITURE_WORDS for word in _NAME_WORD.findall(" ".join(names))):
+    elif role != FURNITURE and not FURNITURE_WORDS.isdisjoint(_words_of(" ".join(names))):
         role = HINTED
-    return Token(tag, "-".join(_NAME_WORD.findall(names[0]))[:40] if names else "", role)
+    return Token(tag, "-".join(_words_of(names[0]))[:40] if names else "", role)
+
+
+def _words_of(name: str) -> list[str]:
+    """``topAd-2`` has the words top and ad, but a generated name such as ``c3ad9`` is a single word."""
+    return list(filter(None, (word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(name))))
 
 
 class _OpenPage:

@@ -54,6 +54,9 @@ LAYOUTS = {
     "bare divs": """{maybe_notice}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div><p>{notice}</p></div>""",
     "a table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td colspan=3>{notice}</table>""",
+    "a header in the article": """<header><h1>Site</h1></header><article class="c3ad9"><header><h1>{title}</h1>
+        <p>{noise}</p></header><div>{body}</div><footer>{noise}</footer></article>""",
+    "long plain comments": """<div class="a"><h1>{title}</h1>{body}</div><div class="b">{chatter}</div>""",
     "no container": """<div>{menu}</div><h1>{title}</h1>{body}{comments}<div>{noise}</div>""",
 }
 
@@ -73,6 +76,7 @@ def site_page(layout, seed):
         "menu": "<ul>" + "".join(f'<li><a href="/x">{text(1, 2)}</a>' for _ in range(chance.randint(3, 7))) + "</ul>",
         "comments": "".join(f"<div>{remark}</div>" for remark in remarks),
         "articles": "".join(f"<article>{remark}</article>" for remark in remarks),
+        "chatter": "".join(f"<p>{text(20, 80)}</p>" for _ in range(9)),
         "noise": text(5, 25),
         "notice": prose(400),
         "maybe_notice": chance.choice(["", "<div>We are closed today.</div>"]),
