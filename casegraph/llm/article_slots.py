@@ -20,14 +20,14 @@ def mark_article(wrapper: Term) -> Term:
     layout = _Layout(wrapper)
     anchor, members = layout.article_in(wrapper)
     anchor.anchor, anchor.keep = True, len(members) == len(anchor.body)
-    varies = any(term.token == TEXT and term.constant is None for member in members for term in layout.walk(member))
+    varies = anchor.constant is None  # If not, the pages are copies, and that makes no text a part of the template.
     layout.keep(members, varies)
     if not any(term.token.tag == "h1" for member in members for term in layout.walk(member)):
         # The title may stand in the article's own header, or apart from it.
         headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
         places = (term for around in (*headers, wrapper) for term in layout.walk(around))
         titles = [term for term in places if term.token.tag == "h1" and not _is_menu(term)]
-        own_titles = [title for title in titles if not (varies and any(_is_constant(text, 2) for text in title.body))]
+        own_titles = [title for title in titles if not (varies and _is_constant(title, 2))]
         layout.keep(own_titles[:1], varies)
     return wrapper
 
@@ -47,7 +47,7 @@ def _read(node: Node, term: Term, blocks: list[str]) -> bool:
         if match is None:
             blocks += _unmarked_texts(child) if term.keep else []
         elif child.token != TEXT:
-            anchored |= child.token.role != FURNITURE and _read(child, match, blocks)
+            anchored |= _read(child, match, blocks)
         elif match.keep:
             blocks.append(child.text)
     return anchored
@@ -93,7 +93,7 @@ class _Layout:
             is_list = term.token.tag in ("ul", "ol") or term.token.tag not in PROSE_TAGS | _TABLE_TAGS
             trails = at > last_paragraph and term.token.tag not in PROSE_TAGS
             is_comments = trails and any(map(_is_record, self.walk(term)))
-            is_template = article_varies and _is_constant(term, TEMPLATE_COUNT)
+            is_template = article_varies and term.token == TEXT and _is_constant(term, TEMPLATE_COUNT)
             if not (self._is_furniture(term) or is_list and _is_menu(term) or is_comments or is_template):
                 term.keep = True
                 self.keep(term.body, article_varies and term.token.tag not in {"h1", "h2", "h3", *_TABLE_TAGS})

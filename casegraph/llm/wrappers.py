@@ -25,7 +25,7 @@ _EVIDENT_REPEATS = 8
 class Term:
     """An element or text of an expression, with totals over all ``count`` places that it has matched.
 
-    ``continues`` puts a repeated term into one group with the term before it. ``constant`` is the hash of a text
+    ``continues`` puts a repeated term into one group with the term before it. ``constant`` is the hash of content
     that has never differed; a text without one is a slot. ``keep`` and ``anchor`` are set on a finished wrapper.
     """
 
@@ -66,7 +66,9 @@ def expression_of(node: Node) -> Term:
     """The expression for one page, in which only evident repeats are folded."""
     if node.token == TEXT:
         return Term(TEXT, [], node.chars, node.link_chars, xxh3_64_intdigest(node.text.encode()))
-    return Term(node.token, _fold([expression_of(child) for child in node.body]), node.chars, node.link_chars)
+    body = [expression_of(child) for child in node.body]
+    content = hash(tuple(term.constant for term in body))
+    return Term(node.token, _fold(body), node.chars, node.link_chars, content)
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
