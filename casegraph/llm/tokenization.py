@@ -1,7 +1,9 @@
 """Encoding texts with a ``tokenizers`` file, each distinct word once per worker."""
 
 import os
+import re
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ from casegraph.session import UsageError
 TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 64 << 20
 _ENCODINGS_AT_ONCE = 512
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x400, 0x460)])))
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
 _PROBE = "It's one of the  best.\n\nWe'll pay 12,50 €, naïve \n friend...  \tOK, go(\"now\")!\n"
 
 
@@ -93,15 +97,45 @@ class DocumentEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._encode = SegmentMemo(self._ids, TOKEN_ID) if self._splits_words() else self._encode_whole
+        self._spelling = self._spelling_of_letters()
+        self._encode = SegmentMemo(self._segment_ids, TOKEN_ID) if self._splits_words() else self._encode_whole
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's bounds within them."""
         ids, bounds = self._encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _segment_ids(self, segments: list[str]) -> pa.Array:
+        """Most segments are a space and some letters. They skip normalizer and splitter, which cost the most."""
+        is_plain = np.array([bool(self._spelling and _PLAIN_WORD.fullmatch(segment)) for segment in segments])
+        plain, others = (list(compress(segments, chosen)) for chosen in (is_plain, ~is_plain))
+        ids = pa.concat_arrays([self._word_ids(plain, self._spelling), self._ids(others)])
+        return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _word_ids(self, words: list[str], spelling: dict[int, str]) -> pa.Array:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            bounds.append(len(ids))
+        return binary_runs(np.array(ids, TOKEN_ID), np.array(bounds))
+
+    def _spelling_of_letters(self) -> dict[int, str]:
+        """How the model gets to see a space and each of ``_LETTERS``; empty unless that alone makes a plain word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.content.strip().isalpha() for token in added):
+            return {}
+
+        def seen(text: str) -> str:
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            return "".join(piece for piece, _ in pieces)
+
+        spelling = {ord(" "): seen(" a")[:-1]} | {ord(own): seen(f" a{own}")[len(seen(" a")) :] for own in _LETTERS}
+        probes = [f" {_LETTERS}", " the", " THE", " McDonald", " iPhone", *(f" {own}s{own}" for own in _LETTERS)]
+        return spelling if self._word_ids(probes, spelling) == self._ids(probes) else {}
+
     def _ids(self, texts: list[str]) -> pa.Array:
-        parts = []
+        parts = [pa.array([], pa.large_binary())]
         for start in range(0, len(texts), _ENCODINGS_AT_ONCE):
             some = texts[start : start + _ENCODINGS_AT_ONCE]
             # The library encodes each "word" of such an input on its own, at less cost than a batch.
