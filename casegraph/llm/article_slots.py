@@ -22,7 +22,7 @@ def mark_article(wrapper: Term) -> Term:
     anchor.anchor, anchor.keep = True, len(members) == len(anchor.body)
     varies = anchor.constant is None  # If not, the pages are copies, and that makes no text a part of the template.
     layout.keep(members, varies)
-    if not any(term.token.tag == "h1" for member in members for term in layout.walk(member)):
+    if not any(term.token.tag == "h1" for member in members if member.keep for term in layout.walk(member)):
         # The title may stand in the article's own header, or apart from it.
         headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
         places = (term for around in (*headers, wrapper) for term in layout.walk(around))
