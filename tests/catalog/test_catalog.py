@@ -64,7 +64,7 @@ def test_a_new_source_needs_only_a_catalogue_file(spark, store, licences):
     }
     assert rows_of(store.quarantine("declared_mappings"), "text") == [(None,), ("Roe",)]
 
-    owners = typed_entity_table(spark, licences, "licences", "Owners")
+    owners = typed_entity_table(spark, licences, module="licences", set_name="Owners")
     assert owners.columns == ["id", "who_born", "who_name"]
     assert rows_of(owners) == [("Doe|1980-01-02", [date(1980, 1, 2)], ["Doe"])]
 

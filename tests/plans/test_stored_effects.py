@@ -265,7 +265,7 @@ def test_incident_locations_gather_their_beats(run, source, store):
     source.feed("incident_log", "1,,,,,,,,,1 A ST,north,", file_name="2016.csv")
     source.feed("incident_log", "2,,,,,,,,,1 A ST,east,", file_name="2017.csv")
     run("incident_log_upsert")
-    assert rows_of(store.read("incident_addresses")) == [("1 A ST", ["east", "north"])]
+    assert rows_of(store.graph("addresses"), "id", "value") == [("1 A ST", beat) for beat in (None, "east", "north")]
 
 
 def test_the_map_extract_is_a_csv_and_includes_the_border(run, source, store):

@@ -145,12 +145,13 @@ def test_each_load_keeps_its_own_quarantine_and_declares_its_sets(store, people)
     assert store.snapshot().catalog.type_of("knows").src == ("people",)
 
 
-def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
+def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark, tmp_path):
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
+        settings = {"spark.checkpoint.dir": folder}
+        return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
-    assert scratch_folder(session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/casegraph/x-")
+    assert scratch_folder(session("yarn", f"file:{tmp_path}/"), "x").startswith(f"file:{tmp_path}/casegraph-")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             scratch_folder(session(master, None), "x")

@@ -4,8 +4,10 @@ from datetime import datetime
 import pytest
 
 from casegraph.cli import main
+from casegraph.plans.jail.mappings import booking_mapping
 from casegraph.plans.registry import JOBS
 from casegraph.sources.feeds import HEADERS
+from casegraph.sources.tables import read_table
 from tests.support.tables import rows_of
 
 
@@ -41,7 +43,7 @@ def test_a_check_fails_once_a_new_version_has_left_edges_without_an_end(source,
     at_store = ["--store", store.folder.location]
     main(["run", "jail_charges_graph", "--source", source.path, *at_store])
     main(["check", *at_store])
-    main(["run", "jail_bookings_graph", "--source", source.path, *at_store])
+    store.replace("bookings", booking_mapping().apply(read_table(store.spark, source.path, "jail_bookings")))
     with pytest.raises(SystemExit, match="appears_in: 1 edge"):
         main(["check", *at_store])
 
