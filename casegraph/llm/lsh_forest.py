@@ -27,14 +27,14 @@ class Forest:
     Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at least
     ``threshold``. Everywhere, matches are shortened until a pair right at the threshold is found with probability
     ``recall``. Where a tree is sparse they are shortened by up to ``spare_digits`` more, for as long as at most
-    ``sparse_texts`` texts share the prefix. By default that misses 5 in 10,000 such borderline pairs in crowded
-    regions, and 5 in 100 million elsewhere.
+    ``sparse_texts`` texts share the prefix. By default that misses 1 in 80,000 such borderline pairs in crowded
+    regions, and next to none elsewhere.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    trees: int = 32
-    recall: float = 0.999
+    trees: int = 48
+    recall: float = 0.9999
     spare_digits: int = 3
     sparse_texts: int = 8
 

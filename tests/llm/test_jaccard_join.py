@@ -55,7 +55,7 @@ def test_shorter_prefixes_find_pairs_at_the_threshold_as_often_as_promised():
 
 
 def test_the_depth_follows_from_the_target_recall():
-    assert Forest().recall_at(Forest().depth) >= 0.999 > Forest().recall_at(Forest().depth + 1)
+    assert Forest().recall_at(Forest().depth) >= 0.9999 > Forest().recall_at(Forest().depth + 1)
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(threshold=0.1, trees=2)
 
