@@ -33,7 +33,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     ``doc_id, piece, start, length, ids, sequence_id, offset``, with ``ids`` as little-endian 32-bit integers.
     Sequence ids are distinct but not consecutive.
 
-    The whole corpus is packed as one instance, yet only its histogram of lengths reaches the driver (see
+    The whole corpus is packed as one instance, yet only its histogram of lengths is collected (see
     :class:`PackingPlan`). Texts are encoded once. Full pieces are sequences already and are never shuffled.
 
     A null or empty text is the end id alone. Each row is packed, whether its id is null or repeated. Among
