@@ -4,6 +4,8 @@ The pruning is that of Ding and Suel, "Faster Top-k Document Retrieval Using Blo
 is a *pivot*, and gets scored, only if the block maxima of the lists that may hold it reach the query's threshold,
 which is its k-th best score so far. Instead of moving one cursor at a time, a step takes a whole block of documents
 for many queries. A short list has hardly a posting per block, so each of its postings is its own maximum.
+
+Pivots are scored in single precision, and those that may still be among the best are then scored exactly.
 """
 
 from collections.abc import Iterator
@@ -12,12 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from casegraph.llm.batches import binary_runs, bounds_of, flat_bytes, ranges
+from casegraph.llm.batches import binary_runs, bounded_runs, bounds_of, ranges
 
 BLOCK_DOCUMENTS = 128
-LONG_LISTS = 768
+LONG_LISTS = 512
+POSTINGS_PER_ROW = 100  # Added to the size of each document and query, so that limits bound their number too.
 # Each term's share of a score is a multiple of this. Sums are then exact in any order, and so are ties.
 SCORE_UNIT = 2.0**-30
+# Thresholds yield this share, which is more than two sums over all long lists can be off in single precision.
+_TOLERANCE = LONG_LISTS * 2.0**-22
+_RESCORED_AT_ONCE = 128
+_POSTING = np.dtype([("document", np.int32), ("impact", np.float32)])
+
+Triples = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Shard(NamedTuple):
@@ -31,25 +40,45 @@ class Shard(NamedTuple):
     frequencies: np.ndarray
 
 
-def invert(doc_ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> Shard:
-    """Index documents whose hashed words lie end to end.
+class TermCounts(NamedTuple):
+    """Documents as runs of ``sizes[i]`` distinct ``terms`` with their ``frequencies``."""
 
-    They are numbered by their most frequent word and then by length. That puts alike documents into one block,
-    which keeps its maxima low.
-    """
-    coded = pa.array(words).dictionary_encode()
-    terms, numbers = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    uses = numbers[coded.indices.to_numpy()] * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)
-    postings, frequencies = np.unique(uses, return_counts=True)
-    term, document = np.divmod(postings, len(lengths))
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    commonest_terms: np.ndarray
+    sizes: np.ndarray
+    terms: np.ndarray
+    frequencies: np.ndarray
 
-    commonest = np.zeros(len(lengths), np.int64)
-    np.maximum.at(commonest, document, frequencies << 32 | term)
-    order = np.lexsort((-lengths, commonest & 0xFFFFFFFF))
-    document = np.argsort(order)[document]
-    by_document = np.argsort(term * len(lengths) + document)
-    sizes = np.bincount(term, minlength=len(terms))
-    return Shard(doc_ids[order], lengths[order], terms, sizes, document[by_document], frequencies[by_document])
+    @classmethod
+    def of(cls, doc_ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> "TermCounts":
+        """Count documents whose hashed words lie end to end."""
+        coded = pa.array(words).dictionary_encode()
+        vocabulary = np.append(coded.dictionary.to_numpy(), 0)
+        uses = np.repeat(np.arange(len(lengths)) << 32, lengths) | coded.indices.to_numpy()
+        postings, frequencies = np.unique(uses, return_counts=True)
+        document, term = postings >> 32, postings.astype(np.int32)
+        commonest = np.zeros(len(lengths), np.int64)
+        np.maximum.at(commonest, document, frequencies << 32 | term)
+        sizes, commonest = np.bincount(document, minlength=len(lengths)), vocabulary[commonest.astype(np.int32)]
+        return cls(doc_ids, lengths, commonest, sizes, vocabulary[term], frequencies.astype(np.int32))
+
+    def shards(self, shard_postings: int) -> Iterator[Shard]:
+        """Invert the documents in order of their most frequent term and their length.
+
+        Those in one shard or block then mostly share a language and a size, which keeps its maxima telling.
+        """
+        order, starts = np.lexsort((-self.lengths, self.commonest_terms)), bounds_of(self.sizes)
+        for run in bounded_runs(self.sizes[order] + POSTINGS_PER_ROW, shard_postings):
+            chosen = order[run]
+            places = ranges(starts[chosen], self.sizes[chosen])
+            coded = pa.array(self.terms[places]).dictionary_encode()
+            terms, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            ranks = ranks[coded.indices.to_numpy()]
+            by_term = np.sort(ranks << 32 | np.arange(len(ranks))).astype(np.int32)
+            documents = np.repeat(np.arange(len(chosen), dtype=np.int32), self.sizes[chosen])
+            postings = documents[by_term], self.frequencies[places][by_term]
+            yield Shard(self.doc_ids[chosen], self.lengths[chosen], terms, np.bincount(ranks), *postings)
 
 
 class Weighting(NamedTuple):
@@ -63,91 +92,107 @@ class Weighting(NamedTuple):
 
 
 class TopHits:
-    """The best ``k`` documents so far for a few queries, whose terms lie end to end as places in a weighting."""
+    """The best ``k`` documents so far for a few queries, whose terms lie end to end as places in a weighting.
+
+    ``found`` has their ``query, doc_id, score``. No document that scores below a query's threshold can join them.
+    """
 
     def __init__(self, terms: np.ndarray, sizes: np.ndarray, k: int):
         self.terms, self.sizes = terms, sizes
+        self.thresholds = np.full(len(sizes), SCORE_UNIT)
+        self.found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         self.documents_scored = 0
-        self._best = np.full((len(sizes), k), SCORE_UNIT)
-        self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-
-    @property
-    def thresholds(self) -> np.ndarray:
-        return self._best[:, 0]
+        self._best = np.zeros((len(sizes), k))
 
-    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+    def raise_thresholds(self, queries: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> Triples:
+        """Take in the rough scores of some documents; give ``query, document, score`` where they hold up."""
         self.documents_scored += scores.size
         improved = scores.max(axis=1) >= self.thresholds[queries]
         queries, scores = queries[improved], scores[improved]
-        self._best[queries] = np.sort(np.hstack([self._best[queries], scores]))[:, len(doc_ids) :]
+        self._best[queries] = best = np.sort(np.hstack([self._best[queries], scores]))[:, len(documents) :]
+        self.thresholds[queries] = np.maximum(best[:, 0] * (1 - _TOLERANCE), SCORE_UNIT)
         row, column = np.nonzero(scores >= self.thresholds[queries, None])
-        self._found.append((queries[row], doc_ids[column], scores[row, column]))
+        return queries[row], documents[column], scores[row, column]
 
-    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``query, doc_id, score`` of the best hits; the lower id wins a tie. All others are forgotten."""
-        query, doc_id, score = map(np.concatenate, zip(*self._found))
-        live = np.flatnonzero(score >= self.thresholds[query])
-        order = live[np.lexsort((doc_id[live], -score[live], query[live]))]
-        kept = order[ranges(0, np.bincount(query[live])) < self._best.shape[1]]
-        self._found = [(query[kept], doc_id[kept], score[kept])]
-        return self._found[0]
+    def add(self, *exact: np.ndarray) -> None:
+        """Keep the best of what is ``found`` and of these ``query, doc_id, score``. The lower id wins a tie."""
+        query, doc_id, score = map(np.concatenate, zip(self.found, exact))
+        kept = np.lexsort((doc_id, -score, query))[ranges(0, np.bincount(query)) < self._best.shape[1]]
+        self.found = query[kept], doc_id[kept], score[kept]
 
 
 class ShardSearcher:
     """A shard's postings as BM25 impacts, with the block maxima of its long lists."""
 
     def __init__(self, shard: Shard, weighting: Weighting):
-        self._doc_ids = shard.doc_ids
-        self._block_starts = np.arange(0, len(shard.doc_ids), BLOCK_DOCUMENTS)
-        _, asked, listed = np.intersect1d(weighting.terms, shard.terms, assume_unique=True, return_indices=True)
-        starts, sizes = np.zeros((2, len(weighting.terms)), np.int64)
-        starts[asked], sizes[asked] = bounds_of(shard.list_sizes)[listed], shard.list_sizes[listed]
-
-        def postings(terms: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-            places = ranges(starts[terms], sizes[terms])
-            documents, frequencies = shard.documents[places], shard.frequencies[places]
-            damping = weighting.k1 * (1 - weighting.b + weighting.b * shard.lengths / weighting.mean_length)
-            impacts = np.repeat(weighting.idf[terms] * (weighting.k1 + 1) / SCORE_UNIT, sizes[terms])
-            impacts *= frequencies / (frequencies + damping[documents])
-            return documents.astype(np.int32, copy=False), np.ceil(impacts) * SCORE_UNIT
-
-        long = np.flatnonzero(sizes > len(self._block_starts))
-        long = long[np.argsort(-sizes[long], kind="stable")[:LONG_LISTS]]
-        self._long_list_of = np.full(len(sizes), -1, np.int32)
-        self._long_list_of[long] = np.arange(len(long))
-        documents, impacts = postings(long)
-        self._long_impacts = np.zeros((len(shard.doc_ids), len(long)))
-        self._long_impacts[documents, np.repeat(np.arange(len(long)), sizes[long])] = impacts
-        self._block_maxima = np.stack([self._long_impacts[block].max(axis=0) for block in self._blocks()])
-
-        sizes[long] = 0
-        self._short_lists = [binary_runs(values, bounds_of(sizes)) for values in postings(slice(None))]
+        self._shard, self._block_starts = shard, np.arange(0, len(shard.doc_ids), BLOCK_DOCUMENTS)
+        places = np.searchsorted(weighting.terms, shard.terms)
+        asked = np.flatnonzero(places < len(weighting.terms))
+        asked = asked[weighting.terms[places[asked]] == shard.terms[asked]]
+        idf = np.zeros(len(shard.terms))
+        idf[asked] = weighting.idf[places[asked]]
+        impacts, starts = _impacts(shard, idf, weighting), bounds_of(shard.list_sizes)
+
+        long = asked[shard.list_sizes[asked] > len(self._block_starts)]
+        long = long[np.argsort(-shard.list_sizes[long], kind="stable")[:LONG_LISTS]]
+        # For each term of the weighting: its short list counted from 1, its long list counted from -1, or 0.
+        self._list_of = np.zeros(len(weighting.terms), np.int32)
+        self._list_of[places[asked]], self._list_of[places[long]] = 1 + np.arange(len(asked)), ~np.arange(len(long))
+        packed = np.rec.fromarrays([shard.documents, impacts], _POSTING)
+        self._lists = binary_runs(packed, starts).take(asked).to_numpy(zero_copy_only=False)
+
+        postings = ranges(starts[long], shard.list_sizes[long])
+        lists = np.repeat(np.arange(len(long)), shard.list_sizes[long])
+        self._long_impacts = np.zeros((len(shard.doc_ids), len(long)), np.float32)
+        self._long_impacts[shard.documents[postings], lists] = impacts[postings]
+        blocks = np.split(self._long_impacts, self._block_starts[1:])
+        self._block_maxima = np.stack([block.max(axis=0) for block in blocks])
+        # No document gains more than all its own postings are worth, which is the tighter bound for long queries.
+        self._block_totals = np.array([block.sum(axis=1).max() for block in blocks])
 
     def search(self, hits: TopHits) -> None:
         """Go through the blocks in order. Thresholds rise on the way, and carry over to the next shard."""
-        short_sums, long_list = self._short_sums(hits), self._long_list_of[hits.terms]
-        asks = np.zeros((len(hits.sizes), self._long_impacts.shape[1]))
-        asks[np.repeat(np.arange(len(hits.sizes)), hits.sizes)[long_list >= 0], long_list[long_list >= 0]] = 1
-        long_bounds = asks @ self._block_maxima.T
-        block_bounds = long_bounds + np.maximum.reduceat(short_sums, self._block_starts, axis=1)
-        for number, block in enumerate(self._blocks()):
-            if len(queries := np.flatnonzero(block_bounds[:, number] >= hits.thresholds)):
-                known, missing = short_sums[queries, block], hits.thresholds[queries] - long_bounds[queries, number]
-                reach = (known >= missing[:, None]).any(axis=0)
-                pivots = slice(None) if reach.all() else reach
+        lists, query_of = self._list_of.take(hits.terms), np.repeat(np.arange(len(hits.sizes)), hits.sizes)
+        short, long = np.flatnonzero(lists > 0), np.flatnonzero(lists < 0)
+        short_sums = self._short_sums(query_of[short], lists[short] - 1, len(hits.sizes))
+        asks = np.zeros((len(hits.sizes), self._long_impacts.shape[1]), np.float32)
+        asks[query_of[long], ~lists[long]] = 1
+        if passed := list(self._walk_blocks(hits, asks, short_sums)):
+            query, document, rough = map(np.concatenate, zip(*passed))
+            holds_up = rough >= hits.thresholds[query]
+            query, document = query[holds_up], document[holds_up]
+            scores = short_sums[query, document]
+            for start in range(0, len(scores), _RESCORED_AT_ONCE):
+                run = slice(start, start + _RESCORED_AT_ONCE)
+                scores[run] += (self._long_impacts[document[run]] * asks[query[run]]).sum(axis=1, dtype=np.float64)
+            hits.add(query, self._shard.doc_ids[document], scores)
+
+    def _walk_blocks(self, hits: TopHits, asks: np.ndarray, short_sums: np.ndarray) -> Iterator[Triples]:
+        """Score the pivots of each block for the queries whose bound there reaches their threshold."""
+        long_bounds = np.minimum(asks @ self._block_maxima.T, self._block_totals)
+        short_bounds = np.maximum.reduceat(short_sums, self._block_starts, axis=1)
+        for number, start in enumerate(self._block_starts):
+            block, missing = slice(start, start + BLOCK_DOCUMENTS), hits.thresholds - long_bounds[:, number]
+            if len(queries := np.flatnonzero(short_bounds[:, number] >= missing)):
+                known = short_sums[queries, block]
+                is_pivot = (known >= missing[queries, None]).any(axis=0)
+                pivots = slice(None) if is_pivot.all() else is_pivot
                 scores = known[:, pivots] + asks[queries] @ self._long_impacts[block][pivots].T
-                hits.offer(queries, self._doc_ids[block][pivots], scores)
-        hits.settle()
-
-    def _blocks(self) -> Iterator[slice]:
-        return (slice(start, start + BLOCK_DOCUMENTS) for start in self._block_starts)
-
-    def _short_sums(self, hits: TopHits) -> np.ndarray:
-        """By query and document, what the short lists add to the score."""
-        (documents, bounds), (impacts, _) = (flat_bytes(lists.take(hits.terms)) for lists in self._short_lists)
-        documents, impacts = documents.view(np.int32), impacts.view(np.float64)
-        bounds = (bounds[bounds_of(hits.sizes)] // documents.itemsize).tolist()
-        sums = np.empty((len(hits.sizes), len(self._doc_ids)))
+                yield hits.raise_thresholds(queries, start + np.flatnonzero(is_pivot), scores)
+
+    def _short_sums(self, queries: np.ndarray, lists: np.ndarray, n_queries: int) -> np.ndarray:
+        """By query and document, what the short ``lists`` add to the score."""
+        sums = np.empty((n_queries, len(self._shard.doc_ids)))
+        asked, bounds = self._lists.take(lists).tolist(), np.searchsorted(queries, np.arange(n_queries + 1)).tolist()
         for own, start, end in zip(sums, bounds, bounds[1:]):
-            own[:] = np.bincount(documents[start:end], impacts[start:end], len(own))
+            postings = np.frombuffer(b"".join(asked[start:end]), _POSTING)
+            own[:] = np.bincount(postings["document"], postings["impact"], len(own))
         return sums
+
+
+def _impacts(shard: Shard, idf: np.ndarray, weighting: Weighting) -> np.ndarray:
+    damping = weighting.k1 * (1 - weighting.b + weighting.b * shard.lengths / weighting.mean_length)
+    units = np.repeat(idf * (weighting.k1 + 1) / SCORE_UNIT, shard.list_sizes)
+    units *= shard.frequencies
+    units /= damping.take(shard.documents) + shard.frequencies
+    return np.ceil(units, out=units).astype(np.float32) * np.float32(SCORE_UNIT)

@@ -18,13 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from casegraph.folders import materialize, scratch_folder
 from casegraph.llm.batches import bounds_of, id_and_text, map_batches, text_function, text_slices, whole_text
-from casegraph.llm.block_max_wand import Shard, ShardSearcher, TopHits, Weighting, invert
+from casegraph.llm.block_max_wand import POSTINGS_PER_ROW, Shard, ShardSearcher, TermCounts, TopHits, Weighting
 from casegraph.llm.words import hashed_words
 
-TERM_SEPARATOR = r"[^\pL\pM\pN]+"
-SHARD_WORDS = 3_000_000
+SHARD_POSTINGS = 1_000_000
 BLOCK_TERMS = 4_000_000
-_WORDS_PER_ROW = 100  # Added to the size of each document and query, which bounds their number too.
+_SHARDS_SORTED_TOGETHER = 5
 _QUERIES_AT_ONCE = 256
 _POSTINGS = ("documents", "frequencies")
 _SHARDS = pa.schema({name: pa.binary() if name in _POSTINGS else pa.list_(pa.int64()) for name in Shard._fields})
@@ -42,23 +41,23 @@ class SearchIndex(NamedTuple):
     n_words: int
 
 
-def build_index(documents: DataFrame, shard_words: int = SHARD_WORDS) -> SearchIndex:
-    """Index every word of every text, in shards of about ``shard_words`` words.
+def build_index(documents: DataFrame, shard_postings: int = SHARD_POSTINGS) -> SearchIndex:
+    """Index every word of every text, in shards of at most ``shard_postings`` postings or one document.
 
     A term is a lower-cased run of letters and digits. A null or empty text is a document of length 0. Repeated
     rows are separate documents. A row with a null id could never be named as a hit, and is left out.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        def parts() -> Iterator[tuple[tuple, int]]:
-            for batch in text_slices(batches, shard_words):
-                words, bounds = hashed_words(batch["text"], TERM_SEPARATOR)
-                part = batch["doc_id"].to_numpy().copy(), np.diff(bounds), words.view(np.int64)
-                yield part, len(words) + _WORDS_PER_ROW * len(batch)
+        def counted() -> Iterator[tuple[TermCounts, int]]:
+            for batch in text_slices(batches):
+                words, bounds = hashed_words(batch["text"], alphanumeric=True)
+                counts = TermCounts.of(batch["doc_id"].to_numpy().copy(), np.diff(bounds), words.view(np.int64))
+                yield counts, len(counts.terms) + POSTINGS_PER_ROW * len(batch)
 
-        for group in _groups(parts(), shard_words):
-            shard = invert(*map(np.concatenate, zip(*group)))._asdict()
-            yield {name: [own.astype("<i4").tobytes() if name in _POSTINGS else own] for name, own in shard.items()}
+        for group in _groups(counted(), _SHARDS_SORTED_TOGETHER * shard_postings):
+            for shard in TermCounts(*map(np.concatenate, zip(*group))).shards(shard_postings):
+                yield {name: [own.tobytes() if name in _POSTINGS else own] for name, own in shard._asdict().items()}
 
     shards = materialize(map_batches(id_and_text(documents).where("doc_id IS NOT NULL"), index, _SHARDS))
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
@@ -81,14 +80,14 @@ def search(
     lower ``doc_id``. Only documents that share a term with it are hits, so a null or empty query has none, nor has
     any query in an empty index. Each row is answered on its own, whether its id is null or repeated.
 
-    The driver holds one block of about ``block_terms`` query terms at a time, and each block scans the index once.
+    One block of about ``block_terms`` query terms is collected at a time, and each block scans the index once.
     """
     spark, folder, answered = queries.sparkSession, scratch_folder(queries.sparkSession, "hits"), 0
     terms = text_function(_distinct_terms, pa.binary())(whole_text())
     asked = materialize(queries.select(F.col("query_id").cast("long").alias("query_id"), terms.alias("terms")))
     # A task that takes several shards starts each one with the thresholds that the earlier ones reached.
     shards = index.shards.coalesce(2 * spark.sparkContext.defaultParallelism)
-    sized = ((row, len(row.terms) // 8 + _WORDS_PER_ROW) for row in asked.toLocalIterator())
+    sized = ((row, len(row.terms) // 8 + POSTINGS_PER_ROW) for row in asked.toLocalIterator())
     for rows in _groups(sized, block_terms):
         block = spark.sparkContext.broadcast(_query_block(index, rows, k1, b))
         _best(_search_shards(shards, block, answered, k), k).write.mode("append").parquet(folder)
@@ -111,12 +110,15 @@ def _groups(sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[list[Item
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words, bounds = hashed_words(texts, TERM_SEPARATOR)
+    words, bounds = hashed_words(texts, alphanumeric=True)
     return pa.array([np.unique(own).tobytes() for own in np.split(words, bounds[1:-1])], pa.binary())
 
 
 def _query_block(index: SearchIndex, rows: list[Row], k1: float, b: float) -> dict:
-    """Some queries as plain arrays, with the weighting of their terms."""
+    """Some queries as plain arrays, with the weighting of their terms.
+
+    They are ordered by how common their terms are. Neighbours then tend to share a language, and so their lists.
+    """
     coded = pa.array(np.frombuffer(b"".join(row.terms for row in rows), np.int64)).dictionary_encode()
     terms, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
     wanted = index.terms.sparkSession.createDataFrame(pa.table({"term": terms}))
@@ -124,10 +126,13 @@ def _query_block(index: SearchIndex, rows: list[Row], k1: float, b: float) -> di
     counts = np.zeros(len(terms))
     counts[np.searchsorted(terms, known["term"].to_numpy())] = known["n_documents"].to_numpy()
     idf = np.log1p((index.n_documents - counts + 0.5) / (counts + 0.5))
+    places, sizes = places.astype(np.int32)[coded.indices.to_numpy()], np.array([len(row.terms) // 8 for row in rows])
+    own_terms = np.split(places, np.cumsum(sizes)[:-1])
+    order = np.argsort([counts[own].sum() / max(1, len(own)) for own in own_terms], kind="stable")
     return {
-        "query_ids": [row.query_id for row in rows],
-        "sizes": np.array([len(row.terms) // 8 for row in rows]),
-        "terms": places.astype(np.int32)[coded.indices.to_numpy()],
+        "query_ids": [rows[at].query_id for at in order],
+        "sizes": sizes[order],
+        "terms": np.concatenate([own_terms[at] for at in order]),
         "weighting": (terms, idf, max(1, index.n_words) / max(1, index.n_documents), k1, b),
     }
 
@@ -146,7 +151,7 @@ def _search_shards(shards: DataFrame, block: Broadcast, first_query: int, k: int
                 searcher.search(hits)
         query_ids = pa.array(query_ids, pa.int64())
         for first, hits in zip(firsts, groups):
-            query, doc_id, score = hits.settle()
+            query, doc_id, score = hits.found
             yield dict(zip(_HITS.names, (query_ids.take(first + query), first_query + first + query, doc_id, score)))
 
     return map_batches(shards, search_all, _HITS)

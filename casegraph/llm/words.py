@@ -1,5 +1,7 @@
 """The words of many texts at once, as 64-bit hashes."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,19 +10,27 @@ from xxhash import xxh3_64_intdigest
 from casegraph.llm.batches import binary_runs, bounds_of, flat_bytes, strings
 
 
-def hashed_words(texts: pa.Array, separator: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, alphanumeric: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased words of all texts in a row, and each text's bounds within them.
 
-    Words end at white space, and also at matches of the regular expression ``separator`` if there is one.
+    Words end at white space or, if ``alphanumeric``, at anything but letters and digits.
     """
     # Without the trim, Arrow can take white space at the very end of a batch for a word.
-    tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+    tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     coded = tokens.flatten().dictionary_encode()
-    words, token_bounds = coded.dictionary, np.arange(len(coded.dictionary) + 1)
-    if separator:
-        parts = pc.split_pattern_regex(words, separator)
+    words, token_bounds = pc.utf8_lower(coded.dictionary), np.arange(len(coded.dictionary) + 1)
+    if alphanumeric:
+        parts = _alphanumeric_runs(words)
         words, token_bounds = parts.flatten(), parts.offsets.to_numpy()
     filled = pc.binary_length(words).to_numpy() > 0
     hashes = np.fromiter(map(xxh3_64_intdigest, strings(words.filter(filled).cast(pa.large_binary()))), np.uint64)
     data, bounds = flat_bytes(binary_runs(hashes, bounds_of(filled)[token_bounds]).take(coded.indices))
     return data.view(np.uint64), bounds[tokens.offsets.to_numpy()] // hashes.itemsize
+
+
+def _alphanumeric_runs(tokens: pa.Array) -> pa.ListArray:
+    """Only the few tokens that are more than a word with punctuation need the slow regular expression."""
+    tokens = pc.ascii_trim(tokens, string.punctuation)
+    mixed = pc.invert(pc.utf8_is_alnum(tokens))
+    spaced = pc.replace_substring_regex(tokens.filter(mixed), r"[^\pL\pM\pN]+", " ")
+    return pc.split_pattern(pc.replace_with_mask(tokens, mixed, spaced), " ")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from casegraph.llm.block_max_wand import ShardSearcher, TopHits, Weighting, invert
+from casegraph.llm.block_max_wand import ShardSearcher, TermCounts, TopHits, Weighting
 from casegraph.llm.queries import most_relevant_documents
 from casegraph.llm.search import build_index, search
 from tests.llm.corpus import ODD_ROWS, documents, invented_words
@@ -50,7 +50,7 @@ def test_shards_query_blocks_and_ties_do_not_change_the_ranking(cluster_like):
     texts = [" ".join(chance.choices(vocabulary, weights, k=chance.randint(1, 40))) for _ in range(1400)]
     rows = list(enumerate(chance.sample([*texts, *[texts[0]] * 700], 2100)))
     queries = list(enumerate([texts[0], *(" ".join(chance.choices(vocabulary, weights, k=3)) for _ in range(400))]))
-    index = build_index(documents(cluster_like, rows), shard_words=40_000)
+    index = build_index(documents(cluster_like, rows), shard_postings=40_000)
     assert index.shards.count() > 3
     found = search(index, as_queries(cluster_like, queries), k=4, block_terms=30_000)
     assert rows_of(found) == list(by_scoring_everything(rows, queries, 4))
@@ -58,11 +58,11 @@ def test_shards_query_blocks_and_ties_do_not_change_the_ranking(cluster_like):
 
 def test_block_maxima_spare_most_documents_from_scoring():
     chance = np.random.default_rng(0)
-    shard = invert(np.arange(20_000), np.full(20_000, 30), chance.zipf(1.3, 600_000) % 5000)
+    (shard,) = TermCounts.of(np.arange(20_000), np.full(20_000, 30), chance.zipf(1.3, 600_000) % 5000).shards(10**7)
     idf = np.log1p((20_000 - shard.list_sizes + 0.5) / (shard.list_sizes + 0.5))
     hits = TopHits(np.array([1, 2, 700]), np.array([3]), k=5)
     ShardSearcher(shard, Weighting(shard.terms, idf, 30, 1.2, 0.75)).search(hits)
-    assert len(hits.settle()[0]) == 5 and shard.list_sizes[1] > 19_000 and hits.documents_scored < 2000
+    assert len(hits.found[0]) == 5 and shard.list_sizes[1] > 19_000 and hits.documents_scored < 2000
 
 
 def test_odd_rows_as_documents_and_as_queries(spark):
