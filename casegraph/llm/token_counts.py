@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.llm.batches import once_per_worker, text_function, whole_text
+from casegraph.llm.batches import once_per_worker, strings, text_function, whole_text
 from casegraph.llm.tokenization import SegmentMemo, load_tokenizer, read_tokenizer, stands_alone
 from casegraph.session import UsageError
 
@@ -74,7 +74,7 @@ class PrefixCounter:
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._pairs: dict[tuple[str, str], bool] = {}
         self._piece, self._last_tokens, self._counts = "", [""], [0]
-        self._steps_of = SegmentMemo(lambda new: pa.array(map(self._steps, new), pa.large_binary()), np.int16)
+        self._steps_of = SegmentMemo(lambda new: pa.array(map(self._steps, strings(new)), "large_binary"), np.int16)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the counts of all its prefixes."""

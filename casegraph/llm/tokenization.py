@@ -1,9 +1,7 @@
 """Encoding texts with a ``tokenizers`` file, each distinct word once per worker."""
 
 import os
-import re
 from collections.abc import Callable
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +15,6 @@ TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 64 << 20
 _ENCODINGS_AT_ONCE = 512
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x400, 0x460)])))
-_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
 _PROBE = "It's one of the  best.\n\nWe'll pay 12,50 €, naïve \n friend...  \tOK, go(\"now\")!\n"
 
 
@@ -44,15 +41,15 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     that follows an ASCII letter.
     """
     data, bounds = flat_bytes(texts)
-    starts = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    starts[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
-    is_mark = (here >= ord("!")) & (here <= ord(".")) & (here != ord("'")) & (here != ord("-"))
-    starts[1:-1] |= is_mark & ((before | 0x20) - np.uint8(ord("a")) < 26)
+    cuts = np.flatnonzero(data <= ord("."))
+    here, before, second, third = (data.take(cuts - back, mode="clip") for back in range(4))
+    is_space = (here == ord(" ")) | (here == ord("\n"))
     # All white space outside ASCII has one of these lead bytes, so there is no cut after such a character.
-    starts[2:] &= before != 0xC2
-    starts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    starts[bounds] = True
+    follows_visible = (before > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_mark = (here > ord(" ")) & (here != ord("'")) & (here != ord("-"))
+    follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    starts = np.zeros(len(data) + 1, bool)
+    starts[cuts], starts[bounds] = (is_space & follows_visible) | (is_mark & follows_letter), True
     cuts = np.flatnonzero(starts)
     return binary_runs(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
 
@@ -64,7 +61,7 @@ class SegmentMemo:
     are not remembered, and the memo is emptied when it exceeds ``MEMO_BYTES``.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], dtype: np.dtype):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], dtype: np.dtype):
         self._compute, self._dtype = compute, np.dtype(dtype)
         self._forget()
 
@@ -87,7 +84,7 @@ class SegmentMemo:
         if len(new := np.flatnonzero(places < 0)):
             new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
             places[new] = len(self._segments) + np.arange(len(new))
-            results = pa.concat_arrays([self._results, self._compute(strings(distinct.take(new)))])
+            results = pa.concat_arrays([self._results, self._compute(distinct.take(new))])
             self._segments, self._results = pa.concat_arrays([self._segments, distinct.take(new)]), results
         return self._results.take(places)
 
@@ -105,10 +102,10 @@ class DocumentEncoder:
         ids, bounds = self._encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _segment_ids(self, segments: list[str]) -> pa.Array:
+    def _segment_ids(self, segments: pa.Array) -> pa.Array:
         """Most segments are a space and some letters. They skip normalizer and splitter, which cost the most."""
-        is_plain = np.array([bool(self._spelling and _PLAIN_WORD.fullmatch(segment)) for segment in segments])
-        plain, others = (list(compress(segments, chosen)) for chosen in (is_plain, ~is_plain))
+        is_plain = np.asarray(pc.match_substring_regex(segments, rf"\A [{_LETTERS}]+\z")) & bool(self._spelling)
+        plain, others = (strings(segments.filter(chosen)) for chosen in (is_plain, ~is_plain))
         ids = pa.concat_arrays([self._word_ids(plain, self._spelling), self._ids(others)])
         return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
