@@ -51,7 +51,7 @@ def test_words_ignore_case_and_the_kind_of_white_space():
     texts = pa.array([" Émile\tran,\u2003far ", "", "émile ran, FAR", "émile ran far"])
     words, bounds = hashed_words(texts)
     assert bounds.tolist() == [0, 3, 3, 6, 9] and words[:3].tolist() == words[3:6].tolist() != words[6:].tolist()
-    words, _ = hashed_words(texts, separator=",")
+    words, _ = hashed_words(texts, alphanumeric=True)
     assert words[:3].tolist() == words[6:].tolist()
 
 
@@ -64,9 +64,11 @@ def test_the_prefilter_keeps_all_wanted_rows_and_few_others(spark):
     assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2100
 
 
-def test_the_majority_of_valid_labels_counts(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_the_majority_of_valid_labels_counts(spark, max_broadcast):
     given = labels(spark, [(0, 1), (0, 0), (0, 0), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 1)])
-    assert rows_of(with_labels(documents(spark, ["a", "b", "c", "d"]), given), "doc_id", "label") == [(0, 0), (1, 1)]
+    labelled = with_labels(documents(spark, ["a", "b", "c", "d"]), given, max_broadcast)
+    assert rows_of(labelled, "doc_id", "label") == [(0, 0), (1, 1)]
 
 
 def test_a_null_id_is_in_no_fold(spark):

@@ -31,7 +31,7 @@ def test_a_block_gives_back_its_ids_in_order_and_at_any_place(name):
 def test_frequent_ids_stop_at_the_first_level_and_save_space():
     ids = BLOCKS["skewed"]
     levels = encode_block(ids).levels
-    assert len(levels) > 1 and levels[1].size < len(ids) / 2
+    assert len(levels) > 1 and levels[1].size == np.sort(np.bincount(ids))[: -(1 << levels[0].width)].sum()
     assert 8 * sum(len(level.chunks + level.continues + level.ranks) for level in levels) < 8 * len(ids)
     assert best_widths(np.ones(256, int)) == [8]
 
