@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from casegraph.llm.keys import prefilter
 
 
-def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
     """The ``rows`` whose ``doc_id`` has a 0 or 1 in ``labels`` (``doc_id, label``), with that ``label``.
 
     Null ids and other labels are ignored. Where an id is labelled several times the majority wins, and 1 a tie.
+    Up to ``max_broadcast`` labels are sent to the rows; beyond that, the labelled rows are shuffled to them.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
-    votes = known.where(F.col("label").isin(0, 1)).groupBy("doc_id")
-    return prefilter(rows, known, "doc_id").join(votes.agg(majority("label").alias("label")), "doc_id")
+    votes = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(majority("label").alias("label"))
+    if known.count() <= max_broadcast:
+        return rows.join(F.broadcast(votes), "doc_id")
+    return prefilter(rows, known, "doc_id").join(votes, "doc_id")
 
 
 def majority(label: str) -> Column:
