@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.folders import materialize
 from casegraph.llm.batches import flat_bytes, id_and_text, text_function, whole_text
 from casegraph.llm.byte_network import ByteNetwork, Texts, train_network
 from casegraph.llm.labels import majority, with_labels
@@ -30,16 +29,17 @@ def fit_quality_model(
     """
     texts = id_and_text(documents).withColumn("draw", F.xxhash64("text", F.lit(seed)))
     sizes = with_labels(texts.select("doc_id", "draw", F.octet_length("text").alias("size")), labels)
-    distinct = materialize(
-        sizes.groupBy("draw", "size").agg(majority("label").alias("label"), F.min("doc_id").alias("doc_id"))
-    )
-    drawn = pa.concat_tables(_draw(distinct, label, max_texts // 2, max_bytes // 2) for label in (0, 1))
+    distinct = sizes.groupBy("draw", "size").agg(majority("label").alias("label"), F.min("doc_id").alias("doc_id"))
+    try:
+        counts = dict(distinct.persist().groupBy("label").count().collect())
+        drawn = pa.concat_tables(_draw(distinct, label, max_texts // 2, max_bytes // 2) for label in (0, 1))
+    finally:
+        distinct.unpersist()
     chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn))
     sample = texts.join(chosen, ["doc_id", "draw"]).select("draw", "label", "text").distinct().toArrow().sort_by("draw")
 
     examples = Texts(*flat_bytes(sample["text"].combine_chunks()))
     network = train_network(examples, sample["label"].to_numpy(), steps, seed)
-    counts = dict(distinct.groupBy("label").count().collect())
     return network._replace(output_bias=network.output_bias + math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
 
 
