@@ -23,7 +23,7 @@ POSTINGS_PER_ROW = 100  # Added to the size of each document and query, so that
 SCORE_UNIT = 2.0**-30
 # Thresholds yield this share, which is more than two sums over all long lists can be off in single precision.
 _TOLERANCE = LONG_LISTS * 2.0**-22
-_RESCORED_AT_ONCE = 128
+_RESCORED_AT_ONCE, _WEIGHED_AT_ONCE = 128, 1 << 15
 _POSTING = np.dtype([("document", np.int32), ("impact", np.float32)])
 
 Triples = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -191,8 +191,12 @@ class ShardSearcher:
 
 
 def _impacts(shard: Shard, idf: np.ndarray, weighting: Weighting) -> np.ndarray:
+    """What each posting adds to a score. A few lists at a time keep the intermediate arrays small."""
     damping = weighting.k1 * (1 - weighting.b + weighting.b * shard.lengths / weighting.mean_length)
-    units = np.repeat(idf * (weighting.k1 + 1) / SCORE_UNIT, shard.list_sizes)
-    units *= shard.frequencies
-    units /= damping.take(shard.documents) + shard.frequencies
-    return np.ceil(units, out=units).astype(np.float32) * np.float32(SCORE_UNIT)
+    impacts, starts = np.empty(len(shard.documents), np.float32), bounds_of(shard.list_sizes)
+    for lists in bounded_runs(shard.list_sizes, _WEIGHED_AT_ONCE):
+        own = slice(starts[lists.start], starts[lists.stop])
+        saturation = shard.frequencies[own] / (shard.frequencies[own] + damping[shard.documents[own]])
+        exact = np.repeat(idf[lists] * (weighting.k1 + 1), shard.list_sizes[lists]) * saturation
+        impacts[own] = np.ceil(exact / SCORE_UNIT) * SCORE_UNIT
+    return impacts

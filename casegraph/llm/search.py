@@ -22,7 +22,7 @@ from casegraph.llm.block_max_wand import POSTINGS_PER_ROW, Shard, ShardSearcher,
 from casegraph.llm.words import hashed_words
 
 SHARD_POSTINGS = 1_000_000
-BLOCK_TERMS = 4_000_000
+BLOCK_TERMS = 8_000_000
 _SHARDS_SORTED_TOGETHER = 5
 _QUERIES_AT_ONCE = 256
 _POSTINGS = ("documents", "frequencies")
@@ -57,7 +57,7 @@ def build_index(documents: DataFrame, shard_postings: int = SHARD_POSTINGS) -> S
 
         for group in _groups(counted(), _SHARDS_SORTED_TOGETHER * shard_postings):
             for shard in TermCounts(*map(np.concatenate, zip(*group))).shards(shard_postings):
-                yield {name: [own.tobytes() if name in _POSTINGS else own] for name, own in shard._asdict().items()}
+                yield {name: [_narrowed(own) if name in _POSTINGS else own] for name, own in shard._asdict().items()}
 
     shards = materialize(map_batches(id_and_text(documents).where("doc_id IS NOT NULL"), index, _SHARDS))
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
@@ -157,9 +157,18 @@ def _search_shards(shards: DataFrame, block: Broadcast, first_query: int, k: int
     return map_batches(shards, search_all, _HITS)
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """Non-negative integers in as few bytes each as the largest needs, followed by that width."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return values.astype(f"<u{width}").tobytes() + bytes([width])
+
+
 def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     def array(name: str, cell: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(cell.as_buffer(), "<i4") if name in _POSTINGS else cell.values.to_numpy()
+        if name not in _POSTINGS:
+            return cell.values.to_numpy()
+        data = np.frombuffer(cell.as_buffer(), np.uint8)
+        return data[:-1].view(f"<u{data[-1]}")
 
     for batch in batches:
         for row in range(len(batch)):
