@@ -43,20 +43,31 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
 def _read(node: Node, term: Term, blocks: list[str]) -> bool:
     """Append the kept texts below a node that ``term`` matches, and tell whether the anchor was met."""
     anchored = term.anchor
-    for child, match in zip(node.body, match_body(node.body, term.body)):
+    matches = match_body(node.body, term.body)
+    if (term.keep or term.anchor) and not all(matches):
+        matches = _completed(node, term, matches)
+    for child, match in zip(node.body, matches):
         if match is None:
-            blocks += _unmarked_texts(child) if term.keep else []
-        elif child.token != TEXT:
+            continue
+        if child.token != TEXT:
             anchored |= _read(child, match, blocks)
         elif match.keep:
             blocks.append(child.text)
     return anchored
 
 
-def _unmarked_texts(node: Node) -> list[str]:
-    if node.token.role in (FURNITURE, HINTED):
-        return []
-    return [node.text] if node.token == TEXT else [text for child in node.body for text in _unmarked_texts(child)]
+def _completed(node: Node, term: Term, matches: list[Term | None]) -> list[Term]:
+    """Give the unmatched children of a node terms of their own, kept by the same rules as those of the wrapper.
+
+    In an anchor that holds more than the article, the article runs from its first block on this page to its last.
+    """
+    layout = _Layout(term)
+    members = own = [Term(child.token) if match else expression_of(child) for child, match in zip(node.body, matches)]
+    if not term.keep:
+        places = [at for at, match in enumerate(matches) if (match.keep if match else layout.is_prose(own[at]))]
+        members = own[places[0] : places[-1] + 1] if places else []
+    layout.keep(members, False)
+    return [match or stand_in for match, stand_in in zip(matches, own)]
 
 
 class _Layout:
@@ -70,14 +81,15 @@ class _Layout:
         if term.token.role == ARTICLE:
             return term, term.body
         content = self._content(term)
-        prose = [child for child in content if child.token.tag in PROSE_TAGS and not _is_menu(child)]
+        prose = [child for child in content if self.is_prose(child)]
         containers = [child for child in content if child.token.tag not in PROSE_TAGS]
         weights = {id(child): self._weight(child, term) for child in content}
         marked = [child for child in containers if self._is_marked(child)]
         best = max(marked or containers, key=lambda child: weights[id(child)], default=None)
         if marked:
             return self.article_in(best)
-        if best and weights[id(best)] > 2 * sum(weights[id(child)] for child in prose if child.token.tag != "h1"):
+        prose_weight = term.forgotten_prose + sum(weights[id(child)] for child in prose if child.token.tag != "h1")
+        if best and weights[id(best)] > 2 * prose_weight:
             alike = [child for child in containers if child.token == best.token]
             parts = [child for child in alike if 2 * weights[id(child)] >= weights[id(best)]]
             if len(parts) == 1 and not best.repeated:
@@ -98,6 +110,9 @@ class _Layout:
                 term.keep = True
                 self.keep(term.body, article_varies and term.token.tag not in {"h1", "h2", "h3", *_TABLE_TAGS})
 
+    def is_prose(self, term: Term) -> bool:
+        return term.token.tag in PROSE_TAGS and not _is_menu(term) and not self._is_furniture(term)
+
     def walk(self, term: Term) -> Iterator[Term]:
         """A term and all below it that are not within furniture."""
         yield term
@@ -122,7 +137,7 @@ class _Layout:
         """Unlinked characters. A constant counts once, a list of records like one, and text under a title more."""
         if term.token == TEXT:
             return (term.chars - term.link_chars) / (1 if term.constant is None else term.count)
-        total = sum(self._weight(child, term) for child in self._content(term))
+        total = term.forgotten + sum(self._weight(child, term) for child in self._content(term))
         if any(child.token.tag == "h1" and not _is_menu(child) for child in term.body):
             return total * TITLE_WEIGHT
         return total * min(1, parent.count / term.count) if _is_record(term) else total

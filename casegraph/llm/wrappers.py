@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
-from casegraph.llm.html_tokens import PROSE_TAGS, TEXT, Node, Token
+from casegraph.llm.html_tokens import FURNITURE, HINTED, PROSE_TAGS, TEXT, Node, Token
 
-# Bounds on the size of an expression. What it has no term for is still extracted, as the element around it is.
+# Bounds on the size of an expression. Text that it has no term for still weighs in, and is judged page by page.
 MAX_BODY_TERMS, MAX_TERMS = 64, 2000
 RESEMBLANCE = 0.5
 _EVIDENT_REPEATS = 8
@@ -27,6 +27,7 @@ class Term:
 
     ``continues`` puts a repeated term into one group with the term before it. ``constant`` is the hash of content
     that has never differed; a text without one is a slot. ``keep`` and ``anchor`` are set on a finished wrapper.
+    ``forgotten`` is the weight of the children whose terms were dropped, ``forgotten_prose`` that of the prose ones.
     """
 
     token: Token
@@ -40,6 +41,8 @@ class Term:
     continues: bool = False
     keep: bool = False
     anchor: bool = False
+    forgotten: int = 0
+    forgotten_prose: int = 0
 
     def to_json(self) -> str:
         return json.dumps(self, default=lambda term: list(vars(term).values()), separators=(",", ":"))
@@ -68,7 +71,7 @@ def expression_of(node: Node) -> Term:
         return Term(TEXT, [], node.chars, node.link_chars, xxh3_64_intdigest(node.text.encode()))
     body = [expression_of(child) for child in node.body]
     content = hash(tuple(term.constant for term in body))
-    return Term(node.token, _fold(body), node.chars, node.link_chars, content)
+    return _bounded(Term(node.token, _fold(body), node.chars, node.link_chars, content))
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
@@ -76,6 +79,8 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     wrapper.count += sample.count
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
+    wrapper.forgotten += sample.forgotten
+    wrapper.forgotten_prose += sample.forgotten_prose
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.continues |= sample.continues
@@ -91,7 +96,7 @@ def generalise(wrapper: Term, sample: Term) -> Term:
             body += *_made_optional(wrapper.body[done:place]), generalise(wrapper.body[place], term)
             done = place + 1
     wrapper.body = _fold(body + _made_optional(wrapper.body[done:]))
-    return wrapper
+    return _bounded(wrapper)
 
 
 def align(items: Sequence[Node | Term], terms: list[Term], with_repeats: bool = False) -> list[int | None]:
@@ -152,7 +157,7 @@ def prune(wrapper: Term, max_terms: int = MAX_TERMS) -> int:
     if len(terms) > max_terms:
         kept = {id(term) for term in _commonest(terms, max_terms)}
         for term in terms:
-            term.body = _regrouped([child for child in term.body if id(child) in kept])
+            _forget_others(term, kept)
     return min(len(terms), max_terms)
 
 
@@ -164,7 +169,7 @@ def _fold(terms: list[Term]) -> list[Term]:
     """
     occurrences = Counter(term.token for term in terms) if len(terms) > 1 else {}
     if len(occurrences) in (0, len(terms)):
-        return _regrouped(_commonest(terms, MAX_BODY_TERMS))
+        return _regrouped(terms)
     folded, latest = [], {}
     for term in terms:
         place = latest.get(term.token)
@@ -177,7 +182,7 @@ def _fold(terms: list[Term]) -> list[Term]:
         first.optional, first.repeated = not required, True
         for between in folded[place + 1 :]:
             between.optional = between.repeated = between.continues = True
-    return _regrouped(_commonest(folded, MAX_BODY_TERMS))
+    return _regrouped(folded)
 
 
 def _recurs(since: list[Term], term: Term, is_frequent: bool) -> bool:
@@ -189,6 +194,28 @@ def _recurs(since: list[Term], term: Term, is_frequent: bool) -> bool:
     return disputed and (bool(term.token.name) or _overlap(outline(since[0]), outline(term)) >= RESEMBLANCE)
 
 
+def _bounded(term: Term) -> Term:
+    if len(term.body) > MAX_BODY_TERMS:
+        _forget_others(term, {id(child) for child in _commonest(term.body, MAX_BODY_TERMS)})
+    return term
+
+
+def _forget_others(term: Term, kept: set[int]) -> None:
+    """Drop the children whose ids are not in ``kept``. Their weight stays, so the article is still found there."""
+    for child in term.body:
+        if id(child) not in kept:
+            term.forgotten += (weight := _content_chars(child))
+            term.forgotten_prose += weight if child.token.tag in PROSE_TAGS and child.token.tag != "h1" else 0
+    term.body = _regrouped([child for child in term.body if id(child) in kept])
+
+
+def _content_chars(term: Term) -> int:
+    """Unlinked characters outside furniture. A constant counts once."""
+    if term.token == TEXT:
+        return (term.chars - term.link_chars) // (1 if term.constant is None else term.count)
+    return 0 if term.token.role in (FURNITURE, HINTED) else term.forgotten + sum(map(_content_chars, term.body))
+
+
 def _commonest(terms: list[Term], how_many: int) -> list[Term]:
     if len(terms) <= how_many:
         return terms

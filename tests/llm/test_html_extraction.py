@@ -5,6 +5,7 @@ import random
 import re
 import time
 from functools import reduce
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -129,6 +130,29 @@ def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     assert prune(wrapper, 20) == 20 and article_blocks(parse_page(page), mark_article(wrapper)) == words
 
 
+@pytest.mark.parametrize("max_terms", [2000, 30])
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<h2 id="{name}">{0}</h2><p>{1}</p>',
+        '<h2 id="{name}">{0}</h2><p id="{name}">{1}</p>',
+        '<h2>{0}</h2><ul id="{name}"><li><a href="/x">more</a></ul><div class="{name} ad">buy</div><p>{1}</p>',
+    ],
+)
+def test_a_host_with_hundreds_of_ids_and_no_article_element_loses_no_block(part, max_terms):
+    names = ("part-" + "".join(letters) for letters in product("bcdfghjklm", repeat=3))
+    pages, articles = [], []
+    for seed in range(200):
+        title, parts = prose(4, seed), [(prose(3, seed + at / 8), prose(30, seed + at / 16)) for at in (1, 3, 5)]
+        body = "".join(part.format(*texts, name=next(names)) for texts in parts)
+        aside = f'<div class="k">{prose(25, seed + 0.9)}</div>'
+        pages.append(f"<main><nav>menu</nav><h1>{title}</h1>{body}{aside}<footer>end</footer></main>")
+        articles.append([title, *(text for texts in parts for text in texts)])
+    prune(wrapper := wrapper_of(*pages), max_terms)
+    mark_article(wrapper)
+    assert sum(article_blocks(parse_page(page), wrapper) == own for page, own in zip(pages, articles)) == len(pages)
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample_tables):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", ""))
