@@ -4,6 +4,9 @@ Both sides are reduced to templates, in which such words are typed slots, and jo
 tokens. Windows that continue each other form an alignment. It counts only if its slots are filled consistently:
 one value of the item always stands for one value of the document, and the other way round.
 
+Windows with a fixed word, and literal copies, are the seeds of an alignment. A window of nothing but slots would fit
+any table of figures or list of names, so its template is compared only at the shifts that seeds have found.
+
 Everything here is built from Spark's own functions.
 """
 
@@ -43,6 +46,9 @@ class LeakRule:
     An alignment's consistency is the number of distinct slot values, on the side that has fewer, over the number
     of distinct pairs of values; it is 1 for a one-to-one renaming. An item shorter than ``window`` tokens is too
     common a phrase to look for inside texts, and matches only a document that consists of it.
+
+    Windows that are mostly slots may have other values if their alignment has half a ``window`` of fixed words in
+    all, or covers the whole item. An item without any fixed word has no wording to know it by, and needs its values.
     """
 
     window: int = 8
@@ -60,31 +66,39 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule =
     """
     items = materialize(_item_windows(benchmark, rule.window))
     texts = id_and_text(documents).withColumn("row_key", row_key(F.col("doc_id"), text_digest()))
-    # Nearly all windows end here, in the scan's own task, before anything is copied for them.
-    suspects = prefilter(_windows(texts, rule.window), items, "window").select(
-        "row_key", "doc_id", "window", "position", _in_window("values", rule.window).alias("doc_values")
-    )
     pair = ["row_key", "doc_id", "item_id", "item_digest", "item_tokens"]
-    tokens = splittable_join(suspects, items, "window").select(
+    tokens = _matching_windows(texts, items, rule.window).select(
         *pair,
+        "firm",
         F.expr("position - item_position AS shift"),
         F.inline(F.arrays_zip("places", "kinds", "item_values", "doc_values")).alias("place", "kind", "was", "now"),
     )
+    # The firm windows are also judged alone, so that a copied passage is not excused by other figures around it.
+    readings = F.when(F.col("firm"), F.lit([True, False])).otherwise(F.lit([False]))
+    tokens = tokens.withColumn("firm_only", F.explode(readings))
 
-    def in_slots(value: Column) -> Column:
-        return F.size(F.collect_set(F.when(F.col("kind") != FIXED, value)))
+    def distinct(value: Column, where: Column) -> Column:
+        return F.size(F.collect_set(F.when(where, value)))
 
-    alignments = tokens.groupBy(*pair, "shift").agg(
+    place, in_slot = F.col("place"), F.col("kind") != FIXED
+    alignments = tokens.groupBy(*pair, "shift", "firm_only").agg(
         F.collect_set("place").alias("places"),
-        F.least(in_slots(F.col("was")), in_slots(F.col("now"))).alias("slot_values"),
-        in_slots(F.xxhash64("was", "now")).alias("bindings"),
+        distinct(place, ~in_slot).alias("fixed_words"),
+        F.least(distinct(F.col("was"), in_slot), distinct(F.col("now"), in_slot)).alias("slot_values"),
+        distinct(F.xxhash64("was", "now"), in_slot).alias("bindings"),
         F.expr("bool_or(was != now) AS changed"),
     )
-    consistent = alignments.where(F.col("slot_values") >= rule.min_consistency * F.col("bindings"))
+    is_worded = F.col("fixed_words") >= F.when(F.size("places") == F.col("item_tokens"), 1).otherwise(rule.window / 2)
+    is_consistent = F.col("slot_values") >= rule.min_consistency * F.col("bindings")
+    # A literal copy of parallel clauses also aligns one clause further on, which does not make it a changed one.
+    is_changed = F.expr("bool_or(changed AND firm_only)") | (
+        F.size(F.collect_set("place")) > distinct(place, ~F.col("changed"))
+    )
     return (
-        consistent.select(*pair, "changed", F.explode("places").alias("place"))
+        alignments.where(is_consistent & (F.col("firm_only") | is_worded))
+        .select(*pair, "changed", "firm_only", F.explode("places").alias("place"))
         .groupBy(*pair)
-        .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
+        .agg(F.size(F.collect_set("place")).alias("matched_tokens"), is_changed.alias("reparameterised"))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
         .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share))
         .select("row_key", "doc_id", "item_id", "matched_tokens", "coverage", "reparameterised")
@@ -112,6 +126,26 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     return documents.withColumn(key, row_key(F.col("doc_id"), text_digest())).join(leaking, key, "left_anti").drop(key)
 
 
+def _matching_windows(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The seeds that texts share with items, and the rest of each item's windows that fit at a seed's shift."""
+
+    def suspects(among: DataFrame, wanted: DataFrame) -> DataFrame:
+        # Nearly all windows end here, in the scan's own task, before anything is copied for them.
+        return prefilter(_windows(among, size), wanted, "window").select(
+            "row_key", "doc_id", "window", "position", _in_window("values", size).alias("doc_values")
+        )
+
+    seeds, rest = items.where("seed"), items.where("NOT seed")
+    if rest.isEmpty():
+        return splittable_join(suspects(texts, seeds), seeds, "window")
+    seeded = splittable_join(materialize(suspects(texts, seeds)), seeds, "window")
+    shifts = seeded.selectExpr("row_key", "item_digest", "position - item_position AS shift")
+    shifts = materialize(prefilter(shifts, rest, "item_digest").distinct())
+    expected = splittable_join(shifts, rest, "item_digest").withColumn("position", F.expr("shift + item_position"))
+    found = suspects(prefilter(texts, shifts, "row_key"), rest)
+    return seeded.unionByName(splittable_join(found, expected.drop("shift"), ["row_key", "position", "window"]))
+
+
 def _kind(word: Column, lower: Column) -> Column:
     is_name = (word != lower) & word.rlike(r"^\p{Lu}\p{Ll}") & ~lower.isin(SENTENCE_OPENERS)
     is_number = F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
@@ -121,7 +155,8 @@ def _kind(word: Column, lower: Column) -> Column:
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """A row per ``position`` with the hash of its ``window``, beside the whole text's ``kinds`` and ``values``.
 
-    A window that is mostly slots would fit any table of figures or list of names, so it keeps its values.
+    A ``firm`` window is evidence by itself. One that is mostly slots is so only by its values, and gets a second row
+    for its template. All rows are a ``seed`` but for templates without a fixed word.
     """
     position = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("values") - size, F.lit(0))))
     rows = (
@@ -135,8 +170,11 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     kinds, values = ([F.get(name, F.col("position") + at) for at in range(size)] for name in ("kinds", "values"))
     template = [F.when(kind == FIXED, value).otherwise(kind) for kind, value in zip(kinds, values)]
     fixed_minus_slots = sum(F.when(kind == FIXED, 1).when(kind != FIXED, -1).otherwise(0) for kind in kinds)
-    window = F.when(fixed_minus_slots >= 0, F.xxhash64(*template)).otherwise(F.xxhash64(*values))
-    return rows.withColumn("window", window)
+    rows = rows.withColumn("worded", fixed_minus_slots >= 0)
+    rows = rows.withColumn("firm", F.explode(F.when(F.col("worded"), F.lit([True])).otherwise(F.lit([True, False]))))
+    window = F.when(F.expr("firm AND NOT worded"), F.xxhash64(*values)).otherwise(F.xxhash64(*template))
+    seed = F.col("firm") | F.array_contains(_in_window("kinds", size), FIXED)
+    return rows.withColumns({"window": window, "seed": seed})
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -148,6 +186,8 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
         windows.where(last_place >= 0)
         .select(
             "window",
+            "firm",
+            "seed",
             "item_id",
             "item_digest",
             F.size("values").alias("item_tokens"),

@@ -47,6 +47,48 @@ def test_a_leak_is_a_template_with_consistent_slots(flags, case):
     assert flags[case][1:] == (item is not None, int(item is not None), item, changed)
 
 
+def figures(first, count):
+    return " ".join(map(str, range(first, first + count)))
+
+
+RACE = "{} ran {} km in {} minutes and {} ran {} km in {} minutes."
+MEAN = "Find the mean of {}"
+LONG = "please add up all the numbers that follow and then write down what their sum is {}"
+RELAY = "Al swam 1 m by 2 h or Bo swam 3 m by 4 h or Cy swam 5 m by 6 h"
+RICH_ITEMS = [
+    RACE.format("Tom", 5, 30, "Ann", 8, 50) + " Who ran faster?",
+    MEAN.format(figures(1, 30)),
+    "Tom 5 kg, Ann 8 kg, Max 9 kg: who wins?",
+    LONG.format(figures(1, 20)),
+    f"which is the largest among {figures(1, 14)} and 15",
+    RELAY,
+]
+RICH_CASES = {
+    "few worded windows": (RACE.format("Bob", 7, 40, "Sue", 9, 55) + " Who ran faster?", (0, 18, True)),
+    "a part without a worded window": (RACE.format("Bob", 7, 40, "Sue", 9, 55), (0, 15, True)),
+    "a long run of slots": (f"{prose(40)} {MEAN.format(figures(100, 30))} {prose(40, 1)}", (1, 34, True)),
+    "an item without a worded window": (f"{prose(9)} Bo 1 lb, Al 2 lb, Jo 3 lb: who wins? yes", (2, 11, True)),
+    "copied wording before other figures": (LONG.format(figures(1, 4) + " 7" * 16), (3, 20, False)),
+    "parallel clauses as they are": (RELAY, (5, 23, False)),
+    "slots filled inconsistently": (RACE.format("Bob", 7, 7, "Bob", 7, 7) + " Who ran faster?", None),
+    "only a table of figures": (figures(100, 60), None),
+    "figures around one common word": (f"see pages {figures(100, 14)} and 200", None),
+}
+
+
+@pytest.fixture(scope="module")
+def rich_flags(spark):
+    corpus = documents(spark, [text for text, _ in RICH_CASES.values()])
+    flagged = flag_contaminated(corpus, benchmark(spark, RICH_ITEMS))
+    return dict(zip(RICH_CASES, rows_of(flagged, "doc_id", "n_items", "item_id", "matched_tokens", "reparameterised")))
+
+
+@pytest.mark.parametrize("case", RICH_CASES)
+def test_an_item_that_is_mostly_parameters_is_compared_as_a_whole_template(rich_flags, case):
+    _, match = RICH_CASES[case]
+    assert rich_flags[case][1:] == ((1, *match) if match else (0, None, None, None))
+
+
 def test_the_sample_agrees_with_a_search_for_shared_runs_of_words(spark, sample_tables, sample_texts):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.lower())
