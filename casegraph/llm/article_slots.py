@@ -6,11 +6,9 @@ linked nor the same on every page. Tags that name their role take precedence.
 
 from collections.abc import Iterator
 
-from casegraph.llm.html_tokens import ARTICLE, FURNITURE, HINTED, MAIN, PROSE_TAGS, TEXT, Node
-from casegraph.llm.wrappers import Term, expression_of, match_body
+from casegraph.llm.html_tokens import ARTICLE, MAIN, PROSE_TAGS, TEXT, Node
+from casegraph.llm.wrappers import TEMPLATE_COUNT, Term, expression_of, is_furniture, is_menu, match_body
 
-LINK_SHARE = 0.8  # of the text of a menu
-TEMPLATE_COUNT = 5  # A text within the article belongs to the template once it has been the same so often.
 TITLE_WEIGHT = 3
 _TABLE_TAGS = frozenset(("table", "tr", "td", "th"))
 
@@ -21,14 +19,16 @@ def mark_article(wrapper: Term) -> Term:
     anchor, members = layout.article_in(wrapper)
     anchor.anchor, anchor.keep = True, len(members) == len(anchor.body)
     varies = anchor.constant is None  # If not, the pages are copies, and that makes no text a part of the template.
-    layout.keep(members, varies)
+    layout.keep(members, _level_of(anchor, wrapper))
     if not any(term.token.tag == "h1" for member in members if member.keep for term in layout.walk(member)):
         # The title may stand in the article's own header, or apart from it.
         headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
         places = (term for around in (*headers, wrapper) for term in layout.walk(around))
-        titles = [term for term in places if term.token.tag == "h1" and not _is_menu(term)]
-        own_titles = [title for title in titles if not (varies and _is_constant(title, 2))]
-        layout.keep(own_titles[:1], varies)
+        titles = [term for term in places if term.token.tag == "h1" and term.chars and not is_menu(term)]
+        own_titles = [title for title in titles if not (varies and _is_shared(title, 0, 2))]
+        layout.keep(own_titles[:1], None)
+    for term in _all_terms(wrapper):
+        term.contexts = []  # The wrapper is sent along with every page, and reading needs none of these.
     return wrapper
 
 
@@ -66,7 +66,7 @@ def _completed(node: Node, term: Term, matches: list[Term | None]) -> list[Term]
     if not term.keep:
         places = [at for at, match in enumerate(matches) if (match.keep if match else layout.is_prose(own[at]))]
         members = own[places[0] : places[-1] + 1] if places else []
-    layout.keep(members, False)
+    layout.keep(members, None)
     return [match or stand_in for match, stand_in in zip(matches, own)]
 
 
@@ -98,20 +98,23 @@ class _Layout:
         places = [at for at, child in enumerate(term.body) if any(child is member for member in prose)]
         return term, term.body[places[0] : places[-1] + 1] if places else []
 
-    def keep(self, terms: list[Term], article_varies: bool) -> None:
-        """Keep terms of the article, but for furniture, menus, template texts, and records that trail its prose."""
+    def keep(self, terms: list[Term], level: int | None) -> None:
+        """Keep terms of the article, but for furniture, menus, template texts, and records that trail its prose.
+
+        ``level`` is the anchor's place in the ``contexts`` of a text. Without it no text counts as template.
+        """
         last_paragraph = max((at for at, term in enumerate(terms) if term.token.tag == "p"), default=len(terms))
         for at, term in enumerate(terms):
             is_list = term.token.tag in ("ul", "ol") or term.token.tag not in PROSE_TAGS | _TABLE_TAGS
             trails = at > last_paragraph and term.token.tag not in PROSE_TAGS
             is_comments = trails and any(map(_is_record, self.walk(term)))
-            is_template = article_varies and term.token == TEXT and _is_constant(term, TEMPLATE_COUNT)
-            if not (self._is_furniture(term) or is_list and _is_menu(term) or is_comments or is_template):
+            is_template = level is not None and term.token == TEXT and _is_shared(term, level, TEMPLATE_COUNT)
+            if not (self._is_furniture(term) or is_list and is_menu(term) or is_comments or is_template):
                 term.keep = True
-                self.keep(term.body, article_varies and term.token.tag not in {"h1", "h2", "h3", *_TABLE_TAGS})
+                self.keep(term.body, None if term.token.tag in {"h1", "h2", "h3", *_TABLE_TAGS} else level)
 
     def is_prose(self, term: Term) -> bool:
-        return term.token.tag in PROSE_TAGS and not _is_menu(term) and not self._is_furniture(term)
+        return term.token.tag in PROSE_TAGS and not is_menu(term) and not self._is_furniture(term)
 
     def walk(self, term: Term) -> Iterator[Term]:
         """A term and all below it that are not within furniture."""
@@ -123,10 +126,7 @@ class _Layout:
         return [child for child in term.body if not self._is_furniture(child)]
 
     def _is_furniture(self, term: Term) -> bool:
-        """A hint such as ``has-sidebar`` is overruled on an element with the title and most of the text."""
-        if term.token.role == HINTED and 2 * (term.chars - term.link_chars) > self._unlinked_chars:
-            return not any(below.token.tag == "h1" or below.token.role == MAIN for below in _all_terms(term))
-        return term.token.role in (FURNITURE, HINTED)
+        return is_furniture(term, self._unlinked_chars)
 
     def _is_marked(self, term: Term) -> bool:
         """Whether a tag at or below a term claims to be the one article or the main part of the page."""
@@ -138,7 +138,7 @@ class _Layout:
         if term.token == TEXT:
             return (term.chars - term.link_chars) / (1 if term.constant is None else term.count)
         total = term.forgotten + sum(self._weight(child, term) for child in self._content(term))
-        if any(child.token.tag == "h1" and not _is_menu(child) for child in term.body):
+        if any(child.token.tag == "h1" and not is_menu(child) for child in term.body):
             return total * TITLE_WEIGHT
         return total * min(1, parent.count / term.count) if _is_record(term) else total
 
@@ -157,9 +157,14 @@ def _is_record(term: Term) -> bool:
     return tags.count(TEXT.tag) > 1 and "h1" not in tags and "h2" not in tags
 
 
-def _is_menu(term: Term) -> bool:
-    return term.link_chars >= LINK_SHARE * term.chars > 0
+def _level_of(anchor: Term, wrapper: Term) -> int:
+    level, terms = 1, [wrapper]
+    while not any(term is anchor for term in terms):
+        level, terms = level + 1, [child for term in terms for child in term.body]
+    return level
 
 
-def _is_constant(term: Term, least_count: int) -> bool:
-    return term.constant is not None and term.count >= least_count
+def _is_shared(term: Term, level: int, least_count: int) -> bool:
+    """Whether a term was the same in so many different contents at a level. Copies count once."""
+    contexts = (below.contexts[level] for below in _all_terms(term) if below.contexts)
+    return term.constant is not None and any(len(seen) >= least_count for seen in contexts)

@@ -123,6 +123,28 @@ def test_copies_of_one_page_keep_their_article_and_a_page_of_another_layout_is_r
     assert ["\n".join(article_blocks(parse_page(own), wrapper)) for own in (page, stranger)] == [text, its_text]
 
 
+@pytest.mark.parametrize("copies", [4, 5, 300])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>menu</nav><article>{article}</article>",
+        '<div>{noise}</div><article>{article}<div class="ad">{noise}</div></article>',
+        "<main><nav>{noise}</nav>{article}<div>{noise}</div></main>",
+    ],
+)
+def test_a_text_is_template_only_if_different_articles_share_it(layout, copies):
+    def page(seed, own="", visit=0):
+        article = f'<h1>{prose(4, seed)}</h1><p>{prose(40, seed)}</p>{own}<p class="z">Thanks for reading.</p>'
+        return layout.format(article=article, noise=prose(5, visit))
+
+    copied = [page(99, "<blockquote>Said only here.</blockquote>", visit) for visit in range(copies)]
+    pages = [*map(page, range(8)), *copied]
+    wrapper = mark_article(reduce(generalise, (Term.from_json(wrapper_of(*pages[at::3]).to_json()) for at in range(3))))
+    expected = [[prose(4, seed), prose(40, seed)] for seed in range(8)]
+    expected += [[prose(4, 99), prose(40, 99), "Said only here."]] * copies
+    assert [article_blocks(parse_page(own), wrapper) for own in pages] == expected
+
+
 def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     words = invented_words(300)
     page = "<nav>menu</nav><article>" + "".join(f'<p class="{word}">{word}</p>' for word in words) + "</article>"
