@@ -7,7 +7,8 @@ the places that bind a name, reads the expression that follows, and propagates c
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
+from functools import cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
@@ -36,6 +37,7 @@ _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\.\.?|\|\||\\\n)\s*+|(?=["']))""")
 _INTERPOLATION = re.compile(r"\$\{(\w+)\}|\$([A-Z_][A-Z0-9_]*)\b")
 _FORMAT_FIELD = re.compile(r"\{([A-Za-z_][\w.]*)\}")
 _BINDING_SIGNS = ("=", ":", "<", "--", '("', "('", "#define", "ENV")
+_LINK_OPERANDS = 32
 
 
 class Literal(NamedTuple):
@@ -45,7 +47,10 @@ class Literal(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A name, the literals written in its value, and the earlier assignments that the value refers to."""
+    """A name, the literals written in its value, and the earlier assignments that the value refers to.
+
+    A concatenation is a chain: each link refers to the rest, an assignment without a name that others can share.
+    """
 
     name: str
     literals: list[Literal]
@@ -58,17 +63,32 @@ def assignments(text: str) -> list[Assignment]:
         return []
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = read_until = 0
+    rests: dict[int, int] = {}  # the assignment for the rest of a concatenation, by where that starts
+    quoted, position = _QuotedValues(), 0
     while binding := _BINDING.search(text, position):
-        # A quoted value may hold bindings itself. They get one operand each, so nothing is read over and over.
-        operands = list(islice(_operands(text, binding.end()), 1 if binding.end() < read_until else None))
-        parts = [part for operand in operands if not operand["call"] for part in _parts(text, operand, latest)]
-        literals, sources = ([part for part in parts if isinstance(part, kind)] for kind in (Literal, int))
-        assignment = Assignment(binding[binding.lastgroup], literals, sources)
-        position = operands[0].end("bare") if operands and operands[0]["bare"] else binding.end()
-        read_until = max(read_until, *(operand.end() for operand in operands), position)
-        latest[_variable(assignment.name)] = len(found)
-        found.append(assignment)
+        first = _OPERAND.match(text, binding.end())
+        name = binding[binding.lastgroup]
+        links, room = [(binding.end(), link := Assignment(name, [], []))], _LINK_OPERANDS
+        for operand in _operands(text, first, quoted.end_around(first)) if first else ():
+            # Where a value runs into one that was read before, it shares the rest, so nothing is read over and over.
+            if operand.start() in rests:
+                link.sources.append(rests[operand.start()])
+                break
+            if not room:
+                links.append((operand.start(), link := Assignment("", [], [])))
+                room = _LINK_OPERANDS
+            for part in _parts(text, operand, latest):
+                (link.literals if isinstance(part, Literal) else link.sources).append(part)
+            quoted.add(operand)
+            room = 0 if operand["bare"] else room - 1  # A binding in a bare operand joins the chain right after it.
+        for start, link in reversed(links):
+            if link is not links[-1][1]:
+                link.sources.append(len(found) - 1)
+            if not link.name:
+                rests[start] = len(found)
+            found.append(link)
+        latest[_variable(name)] = len(found) - 1
+        position = first.end("bare") if first and first["bare"] else binding.end()
     return found
 
 
@@ -79,6 +99,7 @@ def strongest_targets(bound: list[Assignment], weigh: Callable[[str], float]) ->
     """
     reached: dict[int, tuple[float, str]] = defaultdict(lambda: (0.0, ""))
     targets: dict[Literal, tuple[float, str]] = {}
+    weigh = cache(weigh) if bound else weigh
     for number in reversed(range(len(bound))):
         name, literals, sources = bound[number]
         best = max(reached[number], (weigh(name), name))
@@ -89,18 +110,41 @@ def strongest_targets(bound: list[Assignment], weigh: Callable[[str], float]) ->
     return targets
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match]:
-    """The operands of the concatenation that starts at ``position``, up to the first call or subscript."""
-    while operand := _OPERAND.match(text, position):
+class _QuotedValues:
+    """The quoted operands read so far. They may hold bindings themselves, whose values end with them."""
+
+    def __init__(self):
+        self._ahead: list[tuple[int, int]] = []
+        self._open_ends: list[int] = []
+        self._mispaired = False  # A value that breaks out of the quotes around it is too doubtful to end others.
+
+    def add(self, operand: re.Match) -> None:
+        if not (operand["bare"] or self._mispaired):
+            heappush(self._ahead, operand.span("block" if operand["quote"] else "line"))
+
+    def end_around(self, operand: re.Match) -> int:
+        """Where the innermost value that holds all of an operand ends, or else the text. Ask in the text's order."""
+        while self._ahead and self._ahead[0][0] <= operand.start():
+            self._open_ends.append(heappop(self._ahead)[1])
+        self._open_ends = [end for end in self._open_ends if end >= operand.start()]
+        self._mispaired = any(end < operand.end() for end in self._open_ends)
+        return min((end for end in self._open_ends if end >= operand.end()), default=len(operand.string))
+
+
+def _operands(text: str, operand: re.Match | None, end: int) -> Iterator[re.Match]:
+    """The operands of the concatenation that starts with ``operand``, up to ``end`` or the first call or subscript."""
+    while operand:
         yield operand
-        joiner = _JOINER.match(text, operand.end())
+        joiner = _JOINER.match(text, operand.end(), end)
         if not joiner or operand["call"] or (operand["bare"] and not joiner[0].strip()):
             return
-        position = joiner.end()
+        operand = _OPERAND.match(text, joiner.end(), end)
 
 
 def _parts(text: str, operand: re.Match, latest: dict[str, int]) -> Iterator[Literal | int]:
     """The literals in an operand, and the numbers of the assignments that it names or interpolates."""
+    if operand["call"]:
+        return
     if operand["bare"] and (variable := _variable(operand["bare"])) in latest:
         yield latest[variable]
         return

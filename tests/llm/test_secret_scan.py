@@ -45,6 +45,28 @@ def test_literals_are_followed_to_sensitive_names(text, literals, target):
     assert found_in(text) == [("literal", literal, target) for literal in literals]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "%s",
+        'code = """\n%s\nprint(1)"""',
+        '{"code": "%s", "user": "Bob12345"}',
+        'a = """b = `c = "%s"`"""',
+        'code = "x = 1; " + "%s" + Name_77x + "end"',
+    ],
+)
+def test_a_binding_within_a_quoted_value_is_read_to_its_end(around):
+    text = around % "pwd = 'Qx7a' + 'Zk81!mq0Lp' + 'Rr55#tt'"
+    assert found_in(text) == [("literal", literal, "pwd") for literal in ("Qx7a", "Zk81!mq0Lp", "Rr55#tt")]
+
+
+@pytest.mark.parametrize("unit", ["a=b + ", "'a=' + ", "a='b' + ", "a=`b='c' + 'd'` + "])
+def test_hostile_nested_bindings_take_linear_time(unit):
+    started = time.process_time()
+    find_secrets(f'x="""y={unit * 20_000}"""', 0.5)
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize(
     "text",
     [
