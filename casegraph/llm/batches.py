@@ -55,6 +55,20 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: pa.DataType
     return F.arrow_udf(apply, from_arrow_type(returns))
 
 
+def record_function(function: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
+    """Like :func:`text_function`, for a function of a text column and further columns of the same rows."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for records in batches:
+            for run in bounded_runs(pc.binary_length(records.field(0)).to_numpy(), SLICE_BYTES):
+                yield function(*records[run].flatten())
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(SparkSession.active())
+    applied = F.arrow_udf(apply, from_arrow_type(returns))
+    return lambda *columns: applied(F.struct(*(column.alias(f"_{at}") for at, column in enumerate(columns))))
+
+
 def once_per_worker(spark: SparkSession, definition: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
     """Broadcast a small ``definition``. In a task, the returned function gives ``build(definition)``.
 

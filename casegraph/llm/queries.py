@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casegraph.folders import scratch_folder
 from casegraph.llm.batches import whole_text
 from casegraph.llm.decontamination import flag_contaminated
+from casegraph.llm.fill_in_middle import Infilling, fill_in_middle, restored_text
 from casegraph.llm.html_extraction import extract_main_text, infer_wrappers
 from casegraph.llm.jaccard_join import jaccard_join
 from casegraph.llm.labels import in_fold
@@ -16,10 +17,15 @@ from casegraph.llm.secret_scan import SHAPES, scan_secrets
 from casegraph.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from casegraph.llm.token_files import read_token_documents, write_token_files
 from casegraph.llm.toxicity import fit_toxicity_model, score_toxicity
+from casegraph.llm.url_filter import ALLOW, BLOCK, common_rules, index_rules, judge_urls, rule_table, url_host, url_path
+from casegraph.llm.whitening import distinct_vectors, fit_whitening, identity_error, quantize, whiten
 
 CONTEXT_TOKENS = 1024
 BYTE_TOKENIZER, PACKED_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, STORED_END_ID = "word_bpe_49k.json", 1
+GRID_SCALE, GRID_OFFSET, WHITENED_COMPONENTS = 64, 1_000_000, 16
+SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+INFILLING = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
 
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -110,6 +116,51 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each usable embedding along each leading component of the distinct ones, with how well the fit whitens."""
+    vectors = quantize(read_corpus_table(spark, source_dir, "embeddings"), GRID_SCALE, GRID_OFFSET)
+    fitted = distinct_vectors(vectors)
+    model = fit_whitening(fitted, WHITENED_COMPONENTS)
+    entries = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return entries.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "at").alias("explained"),
+        F.lit(identity_error(fitted, model)).alias("identity_error"),
+    )
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the site ``rule`` that fits it, or else by a common ``pattern``."""
+    pages = read_corpus_table(spark, source_dir, "pages")
+    rules = rule_table(spark, [*(("site", *rule) for rule in SITE_RULES.items()), *common_rules()])
+    by_site = F.col("rule.kind") == "site"
+    return judge_urls(pages, index_rules(rules, pages)).select(
+        "page_id",
+        url_host().alias("host"),
+        url_path().alias("path"),
+        F.when(by_site, F.col("rule.pattern")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule.pattern")).alias("pattern"),
+    )
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of its output and of the text restored from that."""
+    return fill_in_middle(read_corpus_table(spark, source_dir, "documents"), INFILLING).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(INFILLING), 256).alias("restored_sha256"),
+    )
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
