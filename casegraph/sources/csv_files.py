@@ -8,7 +8,7 @@ import csv
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,6 +36,20 @@ def read_written_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return spark.read.options(**_DIALECT).schema(schema).csv(path)
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of every file below a folder, headers included, as :func:`join_lines` gives them.
+
+    The files need not share a header.
+    """
+    return join_lines(_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), [path]))
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, file_bytes`` as the file system lists them below a folder. No content is read."""
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listed.select(_file_name(spark, [path]), F.col("length").alias("file_bytes"))
+
+
 def read_delivered_csv(
     spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
@@ -47,7 +61,8 @@ def read_delivered_csv(
     """
     paths = [paths] if isinstance(paths, str) else paths
     scan = spark.read.text(paths, lineSep="\n")
-    header = next(csv.reader(row.value for row in scan.take(1)), list(columns or ()))
+    first_lines = scan.where("_metadata.file_block_start = 0").take(1)
+    header = next(csv.reader(row.value for row in first_lines), list(columns or ()))
     absent = [name for name in columns or () if name not in header]
     if absent:
         raise ValueError(f"{paths} lacks the columns {absent}; its header is {header}")
@@ -74,7 +89,11 @@ def read_csv_batch(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _lines(scan: DataFrame, paths: list[str]) -> DataFrame:
-    qualified = (Folder(scan.sparkSession, path).qualified() for path in paths)
+    named = scan.select(_file_name(scan.sparkSession, paths), "_metadata.file_block_start", "value")
+    return named.toDF("file_name", "split", "line")
+
+
+def _file_name(spark: SparkSession, paths: list[str]) -> Column:
+    qualified = (Folder(spark, path).qualified() for path in paths)
     shared = len(os.path.commonprefix([list(filter(None, path.split("/"))) for path in qualified]))
-    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{0,{shared}}}", "")
-    return scan.select(relative, "_metadata.file_block_start", "value").toDF("file_name", "split", "line")
+    return F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{0,{shared}}}", "").alias("file_name")

@@ -1,22 +1,20 @@
 """From the lines of CSV files to RFC 4180 records, and from records to cells. Nothing is repaired or lost."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
 from casegraph.functions.text import Cell, column, quoted, replace
 from casegraph.operators.cleaning import computed_once
+from casegraph.operators.joins import splittable_join
 from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, rejection
+from casegraph.operators.running import greatest_before, sum_before, with_running
 
-# The lines of a longer record are not joined, and so reach the quarantine one by one.
-MAX_RECORD_LINES = 5_000
-PAGE_LINES = 200_000
+PAGE_RUNS = 100_000
 _LINES_PER_FILE = 1 << 40
 
 # Every quantifier is possessive, so matching is linear and needs no stack however long the record is.
@@ -60,51 +58,106 @@ def place_in_file() -> Column:
     return F.col("record_id") % _LINES_PER_FILE
 
 
-def join_lines(
-    lines: DataFrame, width: int, page_lines: int = PAGE_LINES, max_lines: int = MAX_RECORD_LINES
-) -> DataFrame:
-    """``record_id, file_name, line_no, record_text`` from the scanned ``file_name, split, line`` of CSV files.
+def join_lines(lines: DataFrame, width: int | None = None, page_runs: int = PAGE_RUNS) -> DataFrame:
+    """The records in the scanned ``file_name, split, line`` of CSV files, however long they are.
 
-    A line that leaves a quote open is joined with those up to the next one that closes it, but only if that makes
-    a well-formed record of ``width`` cells. Otherwise it is a record alone, and takes no other with it.
-    ``record_id`` rises with the file's name and the line's number.
+    Gives ``record_id, file_name, record_no, line_no, lines, record_text`` and the file's ``width``, by default that
+    of its first line. ``record_id`` rises with the file's name and the line's number.
 
-    A file is worked on in pages, side by side. Each page also gets a margin of its neighbours' lines, from which
-    it learns whether a record crosses its ends.
+    A line with an odd number of quotes is a *turn*, and a record of several lines is a *run* from one turn to the
+    next. In a sound file every other run is a valid record, and is read as such whatever its width. In any other,
+    a record was cut off inside quotes. There a run is joined only if it is valid and has the file's width, so the
+    cut line is a record alone and takes no other with it.
+
+    The files are scanned once, so it does not matter how they are split, or if the cluster changes meanwhile.
     """
-    well_formed = re.compile(rf"{_CELL}(?:,{_CELL}){{{width - 1}}}")
-
-    def join_page(page: pa.Table) -> pa.Table:
-        page = page.sort_by("line_no")
-        texts, starts_record = page["line"].to_numpy(), np.ones(len(page), bool)
-        unbalanced = np.flatnonzero(pc.count_substring(page["line"], '"').to_numpy() % 2).tolist()
-        for opening, closing in zip(unbalanced, unbalanced[1:]):
-            if starts_record[opening] and closing - opening < max_lines:
-                joined = "\n".join(texts[opening : closing + 1])
-                if well_formed.fullmatch(joined.removesuffix("\r")):
-                    texts[opening], starts_record[opening + 1 : closing + 1] = joined, False
-        is_own = page["line_no"].to_numpy() // page_lines == page["page"].to_numpy()
-        records = page.drop_columns(["page", "line"]).append_column("text", pa.array(texts, pa.string()))
-        return records.filter(starts_record & is_own)
-
-    margin = 2 * max_lines
-    pages = F.expr(f"sequence((line_no - {margin}) DIV {page_lines}, (line_no + {margin}) DIV {page_lines})")
-    paged = _numbered(lines).withColumn("page", F.explode(pages)).groupBy("file_number", "page")
-    return paged.applyInArrow(join_page, "file_number long, file_name string, line_no long, text string").select(
-        (F.col("file_number") * _LINES_PER_FILE + F.col("line_no")).alias("record_id"),
+    numbered = _numbered(lines)
+    placed = splittable_join(numbered, materialize(_runs(numbered, width, page_runs)), ["file_number", "run"])
+    placed = placed.withColumn("start", F.expr("if(joined, opener, line_no)")).selectExpr(
+        f"file_number * {_LINES_PER_FILE} + start AS record_id",
         "file_name",
-        "line_no",
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
+        "start - absorbed AS record_no",
+        "start AS line_no",
+        "width",
+        "struct(line_no, line) AS piece",
+        "joined OR turns AS in_run",
     )
+    record = placed.columns[:5]
+    alone = placed.where("NOT in_run").selectExpr(*record, "1L AS lines", "piece.line AS record_text")
+    text = F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n")
+    records = alone.union(placed.where("in_run").groupBy(record).agg(F.count("*"), text))
+    return records.withColumn("record_text", _without_return("record_text"))
+
+
+def _without_return(line: Cell) -> Column:
+    text = column(line)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number files and lines from a count of each split. That table is no larger than the scan's list of splits."""
-    scanned = lines.withColumn("at", F.monotonically_increasing_id())
-    splits = scanned.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
-    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    number = F.dense_rank().over(Window.orderBy("file_name")).cast("long") - 1
-    shifts = splits.withColumns({"file_number": number, "shift": earlier + 1 - F.col("first")}).drop("first", "lines")
+    """Number files and lines, and give each line its ``run``: the number of turns before it in its file.
+
+    Each task counts along its own lines. A table no larger than the scan's list of splits then shifts those counts.
+    """
+
+    @F.arrow_udf("long")
+    def turns_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counts = [0]
+        for turns in batches:
+            counts = np.cumsum(np.append(counts[-1], turns.to_numpy(zero_copy_only=False)))
+            yield pa.array(counts[:-1])
+
+    quotes = F.octet_length("line") - F.octet_length(replace("line", '"', ""))
+    counted = lines.withColumn("turns", quotes % 2 == 1).withColumn("run", turns_before("turns"))
+    scanned = materialize(counted.withColumn("at", F.monotonically_increasing_id()))
+
+    totals = ("min(at) AS first_at", "min(run) AS first_run", "count(*) AS lines", "count_if(turns) AS turns")
+    in_file = "OVER (PARTITION BY file_name ORDER BY split)"
+    shifts = scanned.groupBy("file_name", "split").agg(*map(F.expr, totals)).select(
+        "file_name",
+        "split",
+        F.expr(f"sum(lines) {in_file} - lines - first_at + 1 AS line_shift"),
+        F.expr(f"sum(turns) {in_file} - turns - first_run AS run_shift"),
+        (F.dense_rank().over(Window.orderBy("file_name")).cast("long") - 1).alias("file_number"),
+    )
     return scanned.join(materialize(shifts), ["file_name", "split"]).selectExpr(
-        "file_number", "file_name", "at + shift AS line_no", "line"
+        "file_number", "file_name", "at + line_shift AS line_no", "run + run_shift AS run", "turns", "line"
+    )
+
+
+def _runs(numbered: DataFrame, width: int | None, page_runs: int) -> DataFrame:
+    """Per file and run: whether it is ``joined`` to its ``opener``, and how many lines earlier runs ``absorbed``.
+
+    A run is judged without being put together: it is valid if each of its lines is, once it is given the quotes
+    that are open at its ends. So the lines between two long records, which may be most of a file, never meet.
+    """
+    # A turn closes one run and opens the next. Lines without quotes do not bear on any run.
+    parts = numbered.where(F.col("line").contains('"') | (F.col("line_no") == 1)).selectExpr(
+        "*", "explode(if(turns, array(false, true), array(false))) AS opens"
+    )
+    opens, closes, quote = F.col("opens"), F.expr("turns AND NOT opens"), F.lit('"')
+    completed = (
+        F.when(opens, F.concat("line", quote))
+        .when(closes, F.concat(quote, _without_return("line")))
+        .otherwise(F.concat(quote, "line", quote))
+    )
+    header = F.lit(width) if width else F.array_size(split_record(_without_return("line")))
+    measured = computed_once(parts, commas=F.array_size(split_record(completed)) - 1)
+    runs = measured.groupBy("file_number", F.expr("run + int(opens) AS run")).agg(
+        F.min(F.when(opens, F.col("line_no"))).alias("opener"),
+        F.min(F.when(closes, F.col("line_no"))).alias("closer"),
+        F.when(F.every(F.isnotnull("commas")) & F.some(opens) & F.some(closes), F.sum("commas") + 1).alias("cells"),
+        F.min(F.when(F.col("line_no") == 1, header)).alias("header"),
+    )
+    files = runs.groupBy("file_number").agg(
+        F.expr("every(run % 2 = 0 OR cells IS NOT NULL) AS sound"), F.min("header").alias("width")
+    )
+    judged = splittable_join(runs, files, "file_number").selectExpr(
+        "*", "if(sound, run % 2 = 1, ifnull(cells = width, false)) AS fits"
     )
+    # Neighbouring runs share a turn, so of several that fit in a row, the first and then every other is taken.
+    order = (["file_number"], "run", page_runs)
+    streaks = with_running(materialize(judged), *order, misfit=greatest_before(F.expr("if(fits, NULL, run)")))
+    chosen = streaks.selectExpr("*", "fits AND (run - misfit) % 2 = 1 AS joined")
+    counted = with_running(chosen, *order, absorbed=sum_before(F.expr("if(joined, closer - opener, 0)")))
+    return counted.select("file_number", "run", "joined", "opener", "absorbed", "width")

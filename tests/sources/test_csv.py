@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -7,6 +8,7 @@ import pytest
 from casegraph.operators.rejects import accepted, rejected
 from casegraph.plans.open_data.arrests import state_arrests_load
 from casegraph.plans.open_data.places import airport_files_load
+from casegraph.plans.quality import folders
 from casegraph.sources.csv_files import read_delivered_csv, read_written_csv, write_csv
 from casegraph.sources.csv_records import join_lines, split_record
 from casegraph.sources.feeds import HEADERS, read_feed
@@ -101,7 +103,7 @@ def test_a_large_file_is_read_by_several_tasks_and_records_may_cross_splits_and_
     scan = session.read.text(str(tmp_path), lineSep="\n")
     lines = scan.selectExpr("'f' AS file_name", "_metadata.file_block_start AS split", "value AS line")
     assert lines.select("split").distinct().count() > 5
-    joined = rows_of(join_lines(lines, 4, page_lines=300, max_lines=20), "record_id", "record_text")
+    joined = rows_of(join_lines(lines, 4, page_runs=20), "record_id", "record_text")
     assert [text for _, text in joined] == ["n,a,b,c", *records]
     assert rejected(read_delivered_csv(session, str(tmp_path))).count() == records.count('cut,"off')
 
@@ -129,3 +131,53 @@ def test_surrogate_ids_survive_moving_the_folder_and_adding_earlier_files(spark,
 def test_the_known_headers_are_those_of_the_sample_deliveries(spark, sample_tables):
     first_lines = read_table(spark, sample_tables, "export_records").where("line_no = 1")
     assert rows_of(first_lines.select("feed", "record_text").distinct()) == sorted(HEADERS.items())
+
+
+def test_no_row_is_lost_if_the_splits_change_between_the_read_and_its_use(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,text\n" + "".join(f"{number},{'x' * 20}\n" for number in range(100_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+    rows = read_delivered_csv(session, str(tmp_path), strict=True)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    assert tuple(rows.selectExpr("count(*)", "count_if(record_id = n + 2)").first()) == (100_000, 100_000)
+
+
+def test_records_of_any_length_and_width_come_back_whole_with_their_places(spark, store, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    long_cell = "\n".join(["looks,sound"] * 12_000)
+    sound = [["a", "b"], ["1", long_cell], ["too", "\n", "wide,\nx"], [], ["2", " \\"]]
+    (folder / "sound.csv").write_text("\ufeff" + "".join(as_record(cells) + "\n" for cells in sound))
+    (folder / "cut.csv").write_bytes(f'a,b\r\n0,"cut\r\n1,"{long_cell}"\r\n2,x'.encode())
+    # Each line of this file could open a record as well as close one.
+    (folder / "quotes.csv.gz").write_bytes(gzip.compress(b"a\n" + b'"\n' * 5))
+    (folder / "empty.csv").touch()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    assert rows_of(folders.csv_folder_load(session, str(folder), store.folder.location)) == [
+        ("cut.csv", 2, 2, None, False),
+        ("cut.csv", 3, 3, ["1", long_cell], True),
+        ("cut.csv", 4, 12_003, ["2", "x"], True),
+        ("quotes.csv.gz", 2, 2, ["\n"], True),
+        ("quotes.csv.gz", 3, 4, ["\n"], True),
+        ("quotes.csv.gz", 4, 6, None, False),
+        ("sound.csv", 2, 2, sound[1], True),
+        ("sound.csv", 3, 12_002, sound[2], False),
+        ("sound.csv", 4, 12_005, [""], False),
+        ("sound.csv", 5, 12_006, sound[4], True),
+    ]
+    assert rows_of(store.quarantine("csv_folder"), "source", "source_row", "reason") == [
+        ("cut.csv", "2", "bad_quoting"),
+        ("quotes.csv.gz", "6", "bad_quoting"),
+        ("sound.csv", "12002", "wrong_width"),
+        ("sound.csv", "12005", "wrong_width"),
+    ]
+
+
+@pytest.mark.parametrize("kept", ["record_no != 2", "record_no != 3", "false"])
+def test_a_lost_line_stops_the_load(spark, store, tmp_path, monkeypatch, kept):
+    (tmp_path / "a.csv").write_text("x,y\nfirst,record\nsecond,record\n")
+    read = folders.read_csv_records
+    monkeypatch.setattr(folders, "read_csv_records", lambda *arguments: read(*arguments).where(kept))
+    with pytest.raises(folders.UnaccountedLines):
+        folders.csv_folder_load(spark, str(tmp_path / "a.csv"), store.folder.location)
+    assert store.snapshot().number == 0
