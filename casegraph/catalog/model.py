@@ -103,7 +103,12 @@ class Catalog:
 
     @classmethod
     def for_set(
-        cls, name: str, key: tuple[str, ...], datatypes: Mapping[str, str], ends: tuple[str, ...] = ()
+        cls,
+        name: str,
+        key: tuple[str, ...],
+        datatypes: Mapping[str, str],
+        ends: tuple[str, ...] = (),
+        bidirectional: bool = False,
     ) -> "Catalog":
         """Declare a set with a type and a property namespace of the same name.
 
@@ -112,7 +117,7 @@ class Catalog:
         name, ends = normal_name(name), _normal_names(ends)
         properties = {f"{name}.{normal_name(part)}": PropertyType(datatypes.get(part, "string")) for part in key}
         properties |= {f"{name}.{normal_name(part)}": PropertyType(kind) for part, kind in datatypes.items()}
-        declared = EntityType(tuple(properties)[: len(key)], tuple(properties), ends[:1], ends[1:])
+        declared = EntityType(tuple(properties)[: len(key)], tuple(properties), ends[:1], ends[1:], bidirectional)
         return cls(properties, {name: declared}, {name: EntitySet(name)})
 
     def type_of(self, set_name: str) -> EntityType | None:

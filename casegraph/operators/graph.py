@@ -17,7 +17,7 @@ ends come from the same row.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ from casegraph.operators.joins import union_all
 from casegraph.operators.merge import MergeRule
 from casegraph.operators.rejects import MISSING_ID, MISSING_KEY, REJECT, UNPARSABLE, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
+from casegraph.operators.tallies import COPIES, MAPPED, TALLY, Meter, with_mapped_flag, with_tallies
 
 FACT_COLUMNS = ("set_name", "id", "target", "property", "value")
 FACT_SCHEMA = ", ".join(f"{name} string" for name in FACT_COLUMNS)
@@ -89,7 +90,8 @@ class Edge(_Member):
     """An edge between two entities of the same row. It exists only where both of them do.
 
     Edges with the same ends merge into one, unless they differ in their ``key`` or their generated ``id``. The
-    parts of a key are properties too. An edge that lacks one of them, or its id, goes to quarantine.
+    parts of a key are properties too. An edge that lacks one of them, or its id, goes to quarantine. An edge set
+    that is declared ``bidirectional`` is stored once, and walked both ways.
     """
 
     set_name: str
@@ -97,6 +99,7 @@ class Edge(_Member):
     target: Entity
     key: Mapping[str, Cell] = field(default_factory=dict)
     id: Cell | None = None
+    bidirectional: bool = False
 
     @property
     def is_keyed(self) -> bool:
@@ -120,7 +123,7 @@ class Edge(_Member):
         """The set and type that this member implies."""
         datatypes = dict.fromkeys(self.property_names, "string")
         ends = (self.source.set_name, self.target.set_name)
-        return Catalog.for_set(self.set_name, ("id", "target", *self.key), datatypes, ends)
+        return Catalog.for_set(self.set_name, ("id", "target", *self.key), datatypes, ends, self.bidirectional)
 
 
 @dataclass(frozen=True)
@@ -163,14 +166,25 @@ class GraphMapping:
         """The distinct facts and the rejects of the rows."""
         return map_graph((self, rows))
 
+    def apply_counted(self, rows: DataFrame, where: Column | None = None) -> SetRows:
+        """Like :meth:`apply` for the rows that meet ``where`` as they came, with a meter that counts all of them."""
+        facts = _FanOut(self, with_mapped_flag(rows, where)).facts(tallied=True)
+        meter = Meter(member.set_name for member in self.members)
+        distinct = meter.watch(facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)))
+        return replace(_graph_rows(distinct, [self]), meter=meter)
+
 
 def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
     """Run several mappings, each over its own rows, into one graph with a single shuffle."""
     facts = union_all(_FanOut(mapping, rows).facts() for mapping, rows in inputs).distinct()
-    sets = dict.fromkeys(name for mapping, _ in inputs for name in mapping.sets)
-    catalog = reduce(Catalog.ensure, (mapping.declarations() for mapping, _ in inputs))
+    return _graph_rows(facts, [mapping for mapping, _ in inputs])
+
+
+def _graph_rows(facts: DataFrame, mappings: Sequence[GraphMapping]) -> SetRows:
+    sets = dict.fromkeys(name for mapping in mappings for name in mapping.sets)
+    catalog = reduce(Catalog.ensure, (mapping.declarations() for mapping in mappings))
     scope = column("scope") if "scope" in facts.columns else None
-    keyed = {edge.set_name for mapping, _ in inputs for edge in mapping.keyed_edges}
+    keyed = {edge.set_name for mapping in mappings for edge in mapping.keyed_edges}
     unkeyed = {name: FACT_RULE for name in sets if name not in keyed}
     rule = KEYED_FACT_RULE if keyed else FACT_RULE
     return SetRows(facts, column("set_name"), tuple(sets), rule, catalog, scope, unkeyed)
@@ -199,22 +213,36 @@ class _FanOut:
         self._types = {name.lower(): datatype for name, datatype in evaluated.dtypes}
         self._rows = clean_cells(evaluated, [slot for slot in self._slots if self._types[slot] == "string"])
 
-    def facts(self) -> DataFrame:
-        """The facts, with repeats, and the rejects. Rows that came in rejected pass through."""
+    def facts(self, tallied: bool = False) -> DataFrame:
+        """The facts, with repeats, and the rejects. Rows that came in rejected pass through.
+
+        If ``tallied``, only the rows flagged as mapped give facts, and every row gives a tally.
+        """
         mapping = self._mapping
         offers = F.array_compact(F.array(*(offer for member in mapping.members for offer in self._offers(member))))
         scope = [path_safe(mapping.scope).alias("scope")] if mapping.scope else []
-        offered = F.inline_outer(F.when(F.isnull(REJECT), offers)).alias(*_OFFER_FIELDS)
+        rows, gives_facts, tallies = self._rows, F.isnull(REJECT), []
+        if tallied:
+            rows, gives_facts, tallies = with_tallies(rows, map(self._emits, mapping.members)), column(MAPPED), [TALLY]
+        offered = F.inline_outer(F.when(gives_facts, offers)).alias(*_OFFER_FIELDS)
+        is_bare_fact = " OR ".join(f"{name} IS NOT NULL" for name in ("set_name", REJECT, *tallies))
         facts = (
-            self._rows.select(column(self._row_id).alias("row_id"), *scope, REJECT, offered)
+            rows.select(column(self._row_id).alias("row_id"), *scope, *tallies, REJECT, offered)
             .selectExpr("*", "ends[0] AS id", "ends[1] AS target", f"get(ends, 2) AS {EDGE_ID}")
             .selectExpr("*", "inline_outer(arrays_zip(properties, values)) AS (property, value)")
-            .where(f"value IS NOT NULL OR property IS NULL AND (set_name IS NOT NULL OR {REJECT} IS NOT NULL)")
+            .where(f"value IS NOT NULL OR property IS NULL AND ({is_bare_fact})")
         )
         reject = rejection(mapping.source, *map(column, ("row_id", "reason", "set_name", "property", "value")))
         columns = (KEYED_FACT_RULE if self._edge_ids else FACT_RULE).key
         kept = [*columns, "scope"] if mapping.scope else columns
-        return facts.select(*kept, F.nvl2("reason", reject, REJECT).alias(REJECT))
+        return facts.select(*kept, *tallies, F.nvl2("reason", reject, REJECT).alias(REJECT))
+
+    def _emits(self, member: Entity | Edge) -> Column:
+        """Whether a row gives the member: its conditions hold, and no id that it needs is missing."""
+        parts = [member] if isinstance(member, Entity) else [member, member.source, member.target]
+        conditions = [slot for part, slot in self._conditions.items() if part in parts]
+        ids = [f"{quoted(slot)} IS NOT NULL" for part, slot in (self._ids | self._edge_ids).items() if part in parts]
+        return F.expr(" AND ".join([*conditions, *ids]))
 
     def _offers(self, member: Entity | Edge) -> Iterator[Column]:
         """What one member takes from a row: itself with its values, then each cell that it could not parse."""

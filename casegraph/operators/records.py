@@ -22,6 +22,7 @@ from casegraph.operators.cleaning import clean_cells
 from casegraph.operators.merge import ORDER, MergeRule, Policy
 from casegraph.operators.rejects import MISSING_ID, REJECT, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
+from casegraph.operators.tallies import COPIES, MAPPED, TALLY, Meter, with_mapped_flag, with_tallies
 
 
 class Merged(NamedTuple):
@@ -83,20 +84,39 @@ class RecordMapping:
 
     def apply(self, rows: DataFrame) -> SetRows:
         """One record per key and the rejected rows, from one scan and one shuffle."""
+        mapped = self._evaluate(with_reject_column(rows))
+        checked = mapped.withColumn(REJECT, F.coalesce(REJECT, self._missing_key()))
+        return self._set_rows(self._rule.fold(checked, REJECT), mapped)
+
+    def apply_counted(self, rows: DataFrame, where: Column | None = None) -> SetRows:
+        """Like :meth:`apply` for the rows that meet ``where`` as they came, with a meter that counts all of them."""
+        mapped, is_mapped = self._evaluate(with_mapped_flag(rows, where), MAPPED), column(MAPPED)
+        # Only mapped rows keep their values, so that equal tallies fall into one group.
+        values = {name: F.when(is_mapped, column(name)) for name in (*self.key, *self.values)}
+        checked = with_tallies(mapped, [F.isnull(self._missing_key())]).withColumns(
+            {**values, REJECT: F.coalesce(REJECT, F.when(is_mapped, self._missing_key())), COPIES: F.lit(1)}
+        )
+        counting, meter = MergeRule(self._rule.key, self._rule.policies | {COPIES: Policy.SUM}), Meter([self.set_name])
+        folded = counting.fold(checked.where(is_mapped | F.isnotnull(REJECT) | F.isnotnull(TALLY)), REJECT, TALLY)
+        return self._set_rows(meter.watch(folded), mapped, meter)
+
+    @property
+    def _rule(self) -> MergeRule:
+        return MergeRule(tuple(self.key), {name: merged.policy for name, merged in self.values.items()})
+
+    def _evaluate(self, rows: DataFrame, *kept: str) -> DataFrame:
         row_id = rows.columns[0]
         fields = {**self.key, **{name: merged.value for name, merged in self.values.items()}}
-        inputs = [*fields.values(), row_id if self.order is None else self.order, row_id, REJECT]
-        mapped = clean_cells(with_reject_column(rows)).select(*map(column, inputs))
-        mapped = mapped.toDF(*fields, ORDER, "_row", REJECT)
-        checked = mapped.withColumn(REJECT, F.coalesce(REJECT, self._missing_key(list(fields))))
+        inputs = [*fields.values(), row_id if self.order is None else self.order, row_id, REJECT, *kept]
+        return clean_cells(rows).select(*map(column, inputs)).toDF(*fields, ORDER, "_row", REJECT, *kept)
 
-        rule = MergeRule(tuple(self.key), {name: merged.policy for name, merged in self.values.items()})
-        return SetRows(rule.fold(checked, REJECT), F.lit(self.set_name), (self.set_name,), rule, self._declare(mapped))
+    def _set_rows(self, states: DataFrame, mapped: DataFrame, meter: Meter | None = None) -> SetRows:
+        return SetRows(states, F.lit(self.set_name), (self.set_name,), self._rule, self._declare(mapped), meter=meter)
 
-    def _missing_key(self, fields: list[str]) -> Column:
+    def _missing_key(self) -> Column:
         """The reject of a row that lacks key parts: their names, and the row's values as JSON."""
         absent = F.concat_ws(",", *(F.when(F.isnull(column(name)), name) for name in self.key))
-        values = F.to_json(F.struct(*map(quoted, fields)))
+        values = F.to_json(F.struct(*map(quoted, {**self.key, **self.values})))
         reject = rejection(self.source or self.set_name, column("_row"), MISSING_ID, self.set_name, absent, values)
         return F.when(absent != "", reject)
 

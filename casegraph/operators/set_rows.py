@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casegraph.catalog.model import Catalog
 from casegraph.operators.merge import MergeRule
 from casegraph.operators.rejects import REJECT, accepted, rejected, with_reject_column
+from casegraph.operators.tallies import Meter
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,8 @@ class SetRows:
     ``destination`` names each row's set. ``sets`` lists those that exist even if no row goes there.
     ``rule`` says how the rows merge with others of their set; without one they are simply appended.
     With a ``scope``, each of its values has sets of its own, named ``<set>@<scope>``. A set in
-    ``narrower`` merges by a shorter key, and is read without the key columns that it lacks.
+    ``narrower`` merges by a shorter key, and is read without the key columns that it lacks. A ``meter``
+    counts the source's rows while these are written.
     """
 
     frame: DataFrame
@@ -28,6 +30,7 @@ class SetRows:
     catalog: Catalog = field(default_factory=Catalog)
     scope: Column | None = None
     narrower: Mapping[str, MergeRule] = field(default_factory=dict)
+    meter: Meter | None = None
 
     @classmethod
     def table(cls, name: str, frame: DataFrame) -> "SetRows":

@@ -5,23 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegraph.operators.graph import GraphMapping
 from casegraph.operators.graph_views import edge_ends, loose_ends
 from casegraph.operators.joins import count_reachable
+from casegraph.operators.set_rows import SetRows
 from casegraph.plans.jail.mappings import booking_mapping, charge_mapping
 from casegraph.plans.jail.photos import load_photos
+from casegraph.plans.run_log import log_run
 from casegraph.plans.steps import run_steps
 from casegraph.sources.tables import read_table
 from casegraph.store import Load, Snapshot, Store
 
 
-def load_bookings(load: Load, source_dir: str) -> None:
+def load_bookings(load: Load, source_dir: str, logged: bool = False) -> None:
     """Write subjects, bookings, records and officers as new versions, which keep the charges and photos."""
-    load.refresh(booking_mapping().apply(read_table(load.spark, source_dir, "jail_bookings")))
+    rows = _map_table(load, source_dir, booking_mapping(), logged)
+    load.refresh(rows)
+    if logged:
+        log_run(load, rows, "jail_bookings_graph")
 
 
-def load_charges(load: Load, source_dir: str) -> None:
+def load_charges(load: Load, source_dir: str, logged: bool = False) -> None:
     """Merge charges, offences and sentences, and what they add to bookings."""
-    load.merge(charge_mapping().apply(read_table(load.spark, source_dir, "jail_charges")))
+    rows = _map_table(load, source_dir, charge_mapping(), logged)
+    load.merge(rows)
+    if logged:
+        log_run(load, rows, "jail_charges_graph")
+
+
+def _map_table(load: Load, source_dir: str, mapping: GraphMapping, counted: bool) -> SetRows:
+    table = read_table(load.spark, source_dir, mapping.source)
+    return mapping.apply_counted(table) if counted else mapping.apply(table)
 
 
 LOADS = {"bookings": load_bookings, "charges": load_charges, "photos": load_photos}
@@ -50,19 +64,29 @@ def county_jail_run(
     return subject_summary(store.snapshot())
 
 
-def jail_bookings_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load wide booking rows as subjects, bookings, jail records and officers in four roles."""
+def jail_bookings_graph(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, logged: bool = False
+) -> DataFrame:
+    """Load wide booking rows as subjects, bookings, jail records and officers in four roles.
+
+    With ``logged``, the load's counts are added to the store's run log.
+    """
     store = Store(spark, store_dir)
     with store.load("bookings") as load:
-        load_bookings(load, source_dir)
+        load_bookings(load, source_dir, logged)
     return store.graph(*load.sets)
 
 
-def jail_charges_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Add charges, offences and sentences to the jail graph, and enrich the bookings that they name."""
+def jail_charges_graph(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, logged: bool = False
+) -> DataFrame:
+    """Add charges, offences and sentences to the jail graph, and enrich the bookings that they name.
+
+    With ``logged``, the load's counts are added to the store's run log.
+    """
     store = Store(spark, store_dir)
     with store.load("charges") as load:
-        load_charges(load, source_dir)
+        load_charges(load, source_dir, logged)
     return store.graph(*load.sets)
 
 

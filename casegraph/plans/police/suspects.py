@@ -8,10 +8,10 @@ from casegraph.functions.text import column
 from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import splittable_join
 from casegraph.operators.records import RecordMapping, last
-from casegraph.operators.rejects import accepted, keep_where
-from casegraph.operators.selection import filter_report
 from casegraph.plans.police.exports import DEPARTMENT_ZONE
+from casegraph.plans.run_log import log_run, written_counts
 from casegraph.sources.feeds import FEED_COLUMNS, read_feed
+from casegraph.sources.literals import literal_table
 from casegraph.sources.schemas import span
 from casegraph.store import Store
 
@@ -46,13 +46,22 @@ def city_suspect_mapping() -> GraphMapping:
     return GraphMapping("city_police", [suspect, arrest, Edge("arrested_in", suspect, arrest)])
 
 
-def city_suspects_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load only the suspects of the city police export; ``report.city_police`` has the share of rows kept."""
+def city_suspects_graph(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, logged: bool = False
+) -> DataFrame:
+    """Load only the suspects of the city police export; ``report.city_police`` has the share of rows kept.
+
+    With ``logged``, the load's counts are also added to the store's run log.
+    """
     store, mapping = Store(spark, store_dir), city_suspect_mapping()
-    records = read_feed(spark, source_dir, "city_police")
+    rows = mapping.apply_counted(read_feed(spark, source_dir, "city_police"), where=is_suspect())
     with store.load("city_police") as load:
-        load.put("report.city_police", filter_report(accepted(records), is_suspect()))
-        load.replace(mapping.apply(keep_where(records, is_suspect())))
+        load.replace(rows)
+        counts = written_counts(load, rows)
+        report = literal_table(spark, [(counts.well_formed, counts.rows_mapped)], "rows_read long, rows_kept long")
+        load.put("report.city_police", report.selectExpr("*", "try_divide(rows_kept, rows_read) AS ratio"))
+        if logged:
+            log_run(load, rows, "city_suspects_graph")
     return store.graph(*mapping.sets)
 
 
