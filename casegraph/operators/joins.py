@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Each has one plan for every size and reads nothing in advance. Spark chooses a broadcast by itself when it
-measures a side as small.
+Each has one plan for every size. Spark chooses a broadcast by itself when it measures a side as small.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casegraph.folders import materialize
+
+# A middle key with no more starts or ends than this has at most so many paths for each of its rows.
+HUB_SIZE = 32
+
 Keys = str | Sequence[str]
 
 
@@ -64,17 +68,32 @@ def with_group_size(rows: DataFrame, key: Keys, name: str) -> DataFrame:
 def count_reachable(first_hop: DataFrame, second_hop: DataFrame, name: str) -> DataFrame:
     """For distinct pairs ``(start, via)`` and ``(via, end)``, the number of distinct ends per start.
 
-    Joining the two hops would list every path, which is quadratic in a hot ``via``. Instead each start
-    takes the ready count of its widest ``via``, and lists only the ends that its other ones add.
+    Joining the two hops would list every path, which is quadratic in a *hub*: a ``via`` with many starts and many
+    ends. Instead, the starts with the same hubs form a *family*, whose ends are counted once: the ready count of its
+    widest hub, and those that its other hubs add. Only the paths through lesser keys are listed for each start.
     Starts that reach nothing are left out.
     """
-    start = first_hop.columns[0]
-    ends = second_hop.toDF("_via", "_end")
-    widths = ends.groupBy("_via").agg(F.count("*").alias("_width"))
-    hops = splittable_join(first_hop.toDF(start, "_via"), widths, "_via")
-    widest = hops.groupBy(start).agg(F.max(F.struct("_width", "_via")).alias("_widest"))
-
-    others = splittable_join(hops, widest, start).where("_via != _widest._via")
-    offered = splittable_join(ends, others, "_via").select(start, "_widest._via", "_end").distinct()
-    added = offered.join(ends, ["_via", "_end"], "left_anti").select(start, F.lit(1).alias("_width"))
-    return widest.select(start, "_widest._width").union(added).groupBy(start).agg(F.sum("_width").alias(name))
+    start, one = first_hop.columns[0], F.lit(1).alias("_ends")
+    ends, hops = materialize(second_hop.toDF("_via", "_end")), first_hop.toDF(start, "_via")
+    sides = ends.select("_via", F.lit(True).alias("_is_end")).union(hops.select("_via", F.lit(False)))
+    width, users = F.count_if("_is_end"), F.count_if(~F.col("_is_end"))
+    hubs = sides.groupBy("_via").agg(width.alias("_width"), F.least(width, users).alias("_lesser"))
+    hops = materialize(splittable_join(hops, hubs.where(F.col("_lesser") > HUB_SIZE), "_via", "left"))
+
+    to_hubs = hops.where("_width IS NOT NULL")
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "_via")) for seed in range(2))
+    family = F.struct(F.max(F.struct("_width", "_via")).alias("widest"), *digests).alias("_family")
+    members = to_hubs.groupBy(start).agg(family)
+
+    def beyond_widest(found: DataFrame) -> DataFrame:
+        return found.withColumn("_via", F.col("_family.widest._via")).join(ends, ["_via", "_end"], "left_anti")
+
+    other_hubs = splittable_join(to_hubs, members, start).where("_via != _family.widest._via")
+    shared = splittable_join(ends, other_hubs.select("_family", "_via").distinct(), "_via")
+    shared = beyond_widest(shared.select("_family", "_end").distinct()).drop("_via")
+    sizes = splittable_join(members, shared.groupBy("_family").count(), "_family", "left")
+    by_hubs = sizes.select(start, F.expr("_family.widest._width + zeroifnull(count) AS _ends"))
+
+    listed = splittable_join(ends, hops.where("_width IS NULL"), "_via").select(start, "_end").distinct()
+    own = beyond_widest(splittable_join(listed, members, start, "left")).join(shared, ["_family", "_end"], "left_anti")
+    return by_hubs.union(own.select(start, one)).groupBy(start).agg(F.sum("_ends").alias(name))

@@ -1,18 +1,18 @@
 """Similarity joins that find near-equal texts without comparing all pairs."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.functions.text import Cell, column
+from casegraph.functions.text import Cell, column, quoted
 from casegraph.operators.joins import splittable_join, with_group_size
 
 TILE_ROWS = 2_000
-SMALL_BLOCK = 32
-LONG_TEXT = 60
 
+_TILE_SLOTS = 1 << 20
 _SLACK = 1e-9
 
 
@@ -21,65 +21,60 @@ def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int =
 
     Adaptive execution measures skew by input bytes, but a bucket's work is the product of its two sides.
     So a crowded bucket's left rows are dealt into tiles, and its right rows are sent to each of them.
+
+    Buckets are counted once, and the crowded ones are hashed into a table of at most ``_TILE_SLOTS`` rows that both
+    sides get by broadcast. Another bucket that falls into such a slot is tiled too, which changes no pair.
     """
+    slot = F.pmod(F.xxhash64(bucket), _TILE_SLOTS).alias("_slot")
     sizes = left.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    crowded = materialize(sizes.where("_tiles > 1"))
+    crowded = F.broadcast(sizes.where("_tiles > 1").groupBy(slot).agg(F.max("_tiles").alias("_tiles")))
+    ours, theirs = (side.select("*", slot).join(crowded, "_slot", "left") for side in (left, right))
     tiles = F.ifnull("_tiles", F.lit(1))
-    dealt = splittable_join(left, crowded, bucket, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    copied = splittable_join(right, crowded, bucket, "left").withColumn("_tile", each_tile)
-    return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [bucket, "_tile"]).drop(bucket, "_tile")
+    dealt = ours.withColumn("_tile", F.when(tiles > 1, F.pmod(F.xxhash64(*left.columns), tiles)).otherwise(0))
+    copied = theirs.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_slot", "_tiles")
+    return dealt.drop("_slot", "_tiles").join(copied.hint("merge"), [bucket, "_tile"]).drop(bucket, "_tile")
 
 
 def edit_distance_join(
-    left: DataFrame,
-    right: DataFrame,
-    block: str,
-    texts: Sequence[str],
-    max_edits: int,
-    small_block: int = SMALL_BLOCK,
+    left: DataFrame, right: DataFrame, block: str, texts: Sequence[str], max_edits: int
 ) -> DataFrame:
     """All pairs with equal ``block`` whose ``texts`` differ by at most ``max_edits`` in total.
 
-    Both inputs hold distinct rows without nulls; the result is ``left, right`` (structs) and ``edits``.
-    A block in which either side is small is compared directly, which is linear in the other side. In a
-    crowded one, rows meet only if deleting up to ``max_edits`` characters from each leaves the same text.
-    Every true pair does, so nothing is missed.
+    Both inputs hold distinct rows without nulls; the result is ``left, right`` (structs) and ``edits``. Only the
+    :func:`segment_pairs` are measured, for blocks and texts of every size.
     """
-    sides = left.select(block, F.lit(True).alias("is_left")).union(right.select(block, F.lit(False)))
-    sizes = sides.groupBy(block).agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS _smaller"))
-    crowded = materialize(sizes.where(F.col("_smaller") > small_block))
-
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        keys = F.nvl2("_smaller", _deletion_keys(F.col("_text"), max_edits), F.array(F.lit(0).cast("bigint")))
-        sized = splittable_join(rows, crowded, block, "left").withColumn("_text", F.concat_ws("|", *texts))
-        listed = sized.select(block, F.struct(*rows.columns).alias(name), F.explode(keys).alias("_key"))
-        return listed.select(name, F.struct(block, "_key").alias("_bucket"))
-
     distances = [F.levenshtein(f"left.{text}", f"right.{text}", max_edits) for text in texts]
     edits = sum(F.nullif(distance, F.lit(-1)) for distance in distances)
-    pairs = tiled_join(materialize(keyed(left, "left")), keyed(right, "right"), "_bucket")
+    pairs = segment_pairs(left, right, block, F.concat_ws("|", *texts), max_edits)
     return pairs.select("left", "right", edits.alias("edits")).where(F.col("edits") <= max_edits).distinct()
 
 
-def _deletion_keys(text: Column, deletions: int) -> Column:
-    """Hashes of what is left of a text after deleting up to so many characters.
+def segment_pairs(left: DataFrame, right: DataFrame, block: str, text: Column, max_edits: int) -> DataFrame:
+    """The ``left, right`` rows of a block whose texts could be within ``max_edits``, some of them repeatedly.
 
-    A very long text would leave too many variants, so only their lengths stand for them. Texts near the
-    limit get both kinds of key, and so still meet partners on either side of it.
+    A left text is cut into one segment more than there may be edits, so one segment survives them all. There is
+    even one with no more edits before it than segments, and likewise after it. That leaves few places where it can
+    lie in a right text (Li et al., "Pass-Join", 2011), and a right row asks for each. No close pair is missed.
     """
-
-    def shorter(variant: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(variant) + 1)
-        return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, 1))
-
-    variants = F.array(text)
-    for _ in range(deletions):
-        variants = F.array_distinct(F.flatten(F.transform(variants, shorter)))
-    length = F.length(text).cast("bigint")
-    exact = F.when(length <= LONG_TEXT + deletions, F.transform(variants, lambda variant: F.xxhash64(variant)))
-    coarse = F.when(length > LONG_TEXT, F.sequence(length - deletions, length))
-    return F.concat(exact.otherwise(F.array()), coarse.otherwise(F.array()))
+    segments, slack = max_edits + 1, range(-max_edits, max_edits + 1)
+
+    def keyed(rows: DataFrame, name: str, probes: list[tuple[int, int, int]]) -> DataFrame:
+        keys = []
+        for segment, longer, shift in probes:
+            start, end = (f"int((_length - {longer}) * {at} DIV {segments})" for at in (segment, segment + 1))
+            piece = f"substring(_text, {start} + {shift + 1}, {end} - {start})"
+            keys.append(f"xxhash64({quoted(block)}, _length - {longer}, {segment}, {piece})")
+        measured = rows.withColumn("_text", text).withColumn("_length", F.length("_text"))
+        bucket = F.expr(f"explode(array_distinct(array({', '.join(keys)}))) AS _bucket")
+        return measured.select(F.struct(*rows.columns).alias(name), bucket)
+
+    places = [
+        (segment, longer, shift)
+        for segment, longer, shift in product(range(segments), slack, slack)
+        if abs(shift) <= segment and abs(longer - shift) <= max_edits - segment
+    ]
+    own = [(segment, 0, 0) for segment in range(segments)]
+    return tiled_join(keyed(left, "left", own), keyed(right, "right", places), "_bucket")
 
 
 def near_date_join(left: DataFrame, right: DataFrame, on: Sequence[str], day: str, max_days: int) -> DataFrame:

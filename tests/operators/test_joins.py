@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,24 @@ def test_reachable_ends_are_counted_once_each(spark):
     assert rows_of(count_reachable(*hops, "ends")) == expected
 
 
+def test_starts_that_share_several_hubs_list_no_path_through_them(spark):
+    # Listing them would take 2.5 billion rows. The hubs overlap by half, and each start has a key of its own.
+    starts, ends = spark.range(50_000), spark.range(50_000)
+    first_hop = starts.selectExpr("id", "explode(array(-1, -2, id))")
+    second_hop = ends.selectExpr("stack(3, -1L, id, -2L, id + 25000, id, id * 2)")
+    counted = count_reachable(first_hop, second_hop, "ends").groupBy("ends").agg(F.min("id"), F.count("*"))
+    assert rows_of(counted) == [(75_000, 0, 37_500), (75_001, 37_500, 12_500)]
+
+
+def test_hubs_and_lesser_keys_mix_in_any_way(spark):
+    chance = random.Random(3)
+    first_hop = {(chance.randrange(300), chance.randrange(chance.choice([5, 90]))) for _ in range(800)}
+    second_hop = {(chance.randrange(chance.choice([4, 80])), chance.randrange(150)) for _ in range(700)}
+    reached = {(start, end) for start, via in first_hop for other, end in second_hop if via == other}
+    hops = (spark.createDataFrame(sorted(hop), "a int, b int") for hop in (first_hop, second_hop))
+    assert rows_of(count_reachable(*hops, "ends")) == sorted(Counter(start for start, _ in reached).items())
+
+
 def test_an_outdated_version_does_not_stand_in_for_one_that_left_the_window(spark):
     rows = [(1, 1, "in"), (1, 2, None), (2, 1, "out"), (2, 2, "in"), (2, 2, "in")]
     extracts = spark.createDataFrame(rows, "id int, upsize_ts int, place string")

@@ -6,13 +6,14 @@ from functools import cache
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import (
-    LONG_TEXT,
     edit_distance_join,
     near_date_join,
     rare_gram_pairs,
+    segment_pairs,
     tiled_join,
     trigram_join,
     word_trigrams,
@@ -37,10 +38,10 @@ def mistyped(text, chance):
     return text
 
 
-@pytest.mark.parametrize("small_block", [0, 1000])
-def test_edit_distance_join_misses_no_pair_whether_blocks_count_as_crowded_or_not(spark, small_block):
+@pytest.mark.parametrize("max_edits", [0, 2, 3])
+def test_edit_distance_join_misses_no_pair_of_short_or_long_texts(spark, max_edits):
     chance = random.Random(5)
-    long_names = [("AL", "".join(chance.choices("ABCDEF", k=LONG_TEXT + extra))) for extra in (-4, -2, 20)]
+    long_names = [("AL", "".join(chance.choices("ABCDEF", k=length))) for length in (56, 58, 80)]
     originals = [("A", "B"), ("ANNA", "LEE"), ("ÉLISE", "BANNER"), *long_names]
     left, right = (
         sorted(
@@ -50,8 +51,14 @@ def test_edit_distance_join_misses_no_pair_whether_blocks_count_as_crowded_or_no
     )
     scored = [(a, b, edits(a[1], b[1]) + edits(a[2], b[2])) for a, b in product(left, right) if a[0] == b[0]]
     frames = (spark.createDataFrame(side, "born int, given string, surname string") for side in (left, right))
-    found = edit_distance_join(*frames, "born", ["given", "surname"], 2, small_block)
-    assert rows_of(found) == [pair for pair in scored if pair[2] <= 2]
+    found = edit_distance_join(*frames, "born", ["given", "surname"], max_edits)
+    assert rows_of(found) == [pair for pair in scored if pair[2] <= max_edits]
+
+
+@pytest.mark.parametrize("length", [20, 64])
+def test_the_texts_of_one_large_block_are_not_all_compared(spark, length):
+    rows = spark.range(3000).selectExpr("0 AS block", f"left(sha2(string(id), 256), {length}) AS text")
+    assert segment_pairs(rows, rows, "block", F.col("text"), 2).count() < 4 * 3000
 
 
 def test_near_date_join_matches_comparing_all_pairs(spark):
