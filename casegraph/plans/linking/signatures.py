@@ -31,20 +31,33 @@ def _details(system: str) -> tuple[Column, Column, Column, list[str]]:
     return clean("firstname"), clean("lastname"), short_us_date("dateofbirth"), ["agency", "arrest_number"]
 
 
-def person_mentions(spark: SparkSession, source_dir: str, system: str) -> DataFrame:
-    """``system, source_id, contact, signature`` for each row of a system that has a person id.
+def recorded_on(system: str) -> Column:
+    """The day on which a row entered its system: that of the booking, the visit or the police export."""
+    return {"jail": us_date("date_in"), "health": iso_date("visitdate"), "police": F.col("export_date")}[system]
+
+
+def person_rows(spark: SparkSession, source_dir: str, system: str) -> DataFrame:
+    """The rows of a system that have a person id, with ``system, source_id, identity, contact, signature`` added.
 
     ``contact`` identifies the booking, visit or arrest. ``signature`` is a struct of ``surname, given,
-    birth_date`` with names in upper case; it is null if a part is missing or the person is unidentified.
+    birth_date`` with names in upper case; it is null if a part is missing or the person is unidentified. Its
+    parts are also columns of their own.
     """
     given, surname, birth_date, contact = _details(system)
     rows = read_table(spark, source_dir, SYSTEM_TABLES[system]).withColumn("source_id", source_id(system))
     parts = {"surname": F.upper(surname), "given": F.upper(given), "birth_date": birth_date}
     parsed = rows.where("source_id IS NOT NULL").withColumns({"contact": F.array(*map(clean, contact)), **parts})
     complete = f"surname != '{UNIDENTIFIED}' AND given IS NOT NULL AND birth_date IS NOT NULL"
-    return parsed.selectExpr(
-        f"'{system}' AS system",
-        "source_id",
-        "if(element_at(contact, -1) IS NULL, NULL, contact) AS contact",
-        f"if({complete}, struct({', '.join(parts)}), NULL) AS signature",
+    return parsed.withColumns(
+        {
+            "system": F.lit(system),
+            "identity": F.concat(F.lit(f"{system}:"), "source_id"),
+            "contact": F.expr("if(element_at(contact, -1) IS NULL, NULL, contact)"),
+            "signature": F.expr(f"if({complete}, struct({', '.join(parts)}), NULL)"),
+        }
     )
+
+
+def person_mentions(spark: SparkSession, source_dir: str, system: str) -> DataFrame:
+    """Just ``system, source_id, contact, signature`` of the :func:`person_rows`."""
+    return person_rows(spark, source_dir, system).select("system", "source_id", "contact", "signature")
