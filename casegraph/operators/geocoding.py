@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegraph.functions.text import Cell, or_empty, squeeze, trim
+from casegraph.folders import materialize
+from casegraph.functions.text import Cell, column, matching, non_empty, or_empty, squeeze, trim
 from casegraph.operators.joins import lookup
+from casegraph.operators.running import nearest_join, with_neighbours
 
 POINT_COLUMNS = ("point_id", "formatted_address", "latitude", "longitude")
+LISTED, INTERPOLATED, NEAREST, UNPLACED = "listed", "interpolated", "nearest", "none"
+# How many house numbers of one street a task takes at most.
+STRETCH = 10_000
+EARTH_RADIUS_METRES = 6_371_008.8
+
+_STREET = ["_street", "_city"]
+_POSITION_TYPE = "struct<method:string,latitude:double,longitude:double,from_point:bigint,to_point:bigint,gap:int>"
 
 
 def _comparable(cell: Cell) -> Column:
@@ -31,3 +40,77 @@ def geocode(rows: DataFrame, gazetteer: DataFrame, number: Cell, street: Cell, c
     )
     keyed = rows.withColumns(dict(zip(keys, map(_comparable, (number, street, city, postcode)))))
     return lookup(keyed, points, keys, order="point_id").drop(*keys)
+
+
+def interpolate(
+    rows: DataFrame,
+    gazetteer: DataFrame,
+    number: Cell,
+    street: Cell,
+    city: Cell,
+    postcode: Cell,
+    stretch: int = STRETCH,
+) -> DataFrame:
+    """Add ``method, latitude, longitude, from_point, to_point, gap``: where each row lies, and how that was found.
+
+    A row that :func:`geocode` finds is ``listed``. Another with a house number of one to nine digits is
+    ``interpolated``, linearly between the nearest numbers below and above on its street, whatever their postcode or
+    side. If the gazetteer has that very number, or numbers on one side only, it takes the ``nearest``. ``gap`` is how
+    far the closest number is. All other rows have the method ``none``.
+    """
+    listed = materialize(geocode(rows, gazetteer, number, street, city, postcode))
+    asked = listed.withColumns(_house(F.when(F.isnull("point_id"), column(number)), street, city))
+    placed = nearest_join(asked, _anchors(gazetteer), _STREET, "_house", stretch)
+    as_listed = _position(LISTED, F.col("latitude"), F.col("longitude"), F.col("point_id"), gap=0)
+    at_anchor = _position(NEAREST, *(F.col("anchor")[name] for name in ("latitude", "longitude", "point_id")), gap=0)
+    position = F.when(F.isnotnull("point_id"), as_listed).when(F.isnotnull("anchor"), at_anchor).otherwise(_estimate())
+    return placed.withColumn("_position", position).select(*map(column, rows.columns), "_position.*")
+
+
+def interpolation_errors(gazetteer: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """``point_id, method, gap, metres``: how far each listed number is missed if only its neighbours place it."""
+    anchor = F.min(F.struct("_house", "point_id", "latitude", "longitude")).alias("anchor")
+    numbers = _anchors(gazetteer).groupBy(*_STREET, "_house").agg(anchor)
+    held_out = with_neighbours(numbers, _STREET, "_house", stretch).withColumn("guess", _estimate())
+    metres = _metres_between(F.col("anchor"), F.col("guess"))
+    return held_out.select("anchor.point_id", "guess.method", "guess.gap", metres.alias("metres"))
+
+
+def _house(number: Cell, street: Cell, city: Cell) -> dict[str, Column]:
+    names = (non_empty(_comparable(cell)) for cell in (street, city))
+    return {**dict(zip(_STREET, names)), "_house": matching(number, r"\d{1,9}").cast("int")}
+
+
+def _anchors(gazetteer: DataFrame) -> DataFrame:
+    finite = gazetteer.where((F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf")))
+    numbered = finite.withColumns(_house("house_number", "street", "city"))
+    return numbered.select(*_STREET, "_house", "point_id", "latitude", "longitude").dropna()
+
+
+def _position(
+    method: str,
+    latitude: Column | None = None,
+    longitude: Column | None = None,
+    from_point: Column | None = None,
+    to_point: Column | None = None,
+    gap: Column | int | None = None,
+) -> Column:
+    return F.struct(*map(F.lit, (method, latitude, longitude, from_point, to_point, gap))).cast(_POSITION_TYPE)
+
+
+def _estimate() -> Column:
+    """The position of ``_house`` by the anchors ``below`` and ``above`` it."""
+    house, low, high = F.col("_house"), F.col("below"), F.col("above")
+    gap, only = F.least(house - low["_house"], high["_house"] - house), F.ifnull(low, high)
+    share = (house - low["_house"]) / (high["_house"] - low["_house"])
+    between = (low[name] + share * (high[name] - low[name]) for name in ("latitude", "longitude"))
+    interpolated = _position(INTERPOLATED, *between, low["point_id"], high["point_id"], gap)
+    nearest = _position(NEAREST, only["latitude"], only["longitude"], only["point_id"], gap=gap)
+    return F.when(share.isNotNull(), interpolated).when(only.isNotNull(), nearest).otherwise(_position(UNPLACED))
+
+
+def _metres_between(one: Column, other: Column) -> Column:
+    """The great-circle distance of two structs with a latitude and a longitude."""
+    north, east = (F.sin(F.radians(one[name] - other[name]) / 2) ** 2 for name in ("latitude", "longitude"))
+    haversine = north + east * F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"]))
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(haversine))

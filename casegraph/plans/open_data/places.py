@@ -1,14 +1,14 @@
 """Airports, and addresses that need coordinates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.functions.numbers import decimal_number, whole_number
-from casegraph.operators.geocoding import POINT_COLUMNS, geocode
+from casegraph.operators.geocoding import POINT_COLUMNS, UNPLACED, geocode, interpolate, interpolation_errors
 from casegraph.operators.records import RecordMapping, first, last
 from casegraph.operators.rejects import REJECT, rejection, report_alongside
 from casegraph.plans.steps import replace_from_feed
-from casegraph.sources.feeds import read_feed, read_feed_files
+from casegraph.sources.feeds import FEED_COLUMNS, read_feed, read_feed_files
 from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
@@ -49,10 +49,9 @@ def address_geocode(spark: SparkSession, source_dir: str, store_dir: str | None
     stay in the result and are reported in the quarantine.
     """
     addresses = read_feed(spark, source_dir, "addresses")
-    query = F.format_string("%s %s %s, %s %s", "NUMBER", "STREET", "UNIT", "CITY", "POSTCODE")
     gazetteer = read_table(spark, source_dir, "address_points")
     located = geocode(addresses, gazetteer, "NUMBER", "STREET", "CITY", "POSTCODE").select(
-        "record_id", query.alias("query"), *POINT_COLUMNS, REJECT
+        "record_id", _address_line().alias("query"), *POINT_COLUMNS, REJECT
     )
     not_found = F.when(F.isnull("point_id"), rejection("addresses", F.col("record_id"), NO_MATCH, text=F.col("query")))
     point = {name: first(name) for name in ("point_id", "latitude", "longitude")}
@@ -63,3 +62,32 @@ def address_geocode(spark: SparkSession, source_dir: str, store_dir: str | None
         geocoded = load.preview().read("geocoded_addresses")
         load.replace(places.apply(geocoded.where("point_id IS NOT NULL")))
     return geocoded
+
+
+def address_interpolate(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Place the addresses that the gazetteer lacks between their neighbours, and say how each position was found.
+
+    They are stored as ``placed_addresses``, and those that stay unplaced are also reported in the quarantine. To
+    show how far each method can be trusted, every listed number is held out in turn and placed from the others;
+    ``report.interpolation_error`` has the misses in metres.
+    """
+    addresses, gazetteer = read_feed(spark, source_dir, "addresses"), read_table(spark, source_dir, "address_points")
+    placed = interpolate(addresses, gazetteer, "NUMBER", "STREET", "CITY", "POSTCODE")
+    reject = rejection("addresses", F.col("record_id"), NO_MATCH, text=_address_line())
+    reported = report_alongside(placed, [F.when(F.col("method") == UNPLACED, reject)])
+    errors = interpolation_errors(gazetteer).groupBy("method").agg(
+        F.count("*").alias("held_out"),
+        F.avg("metres").alias("mean_metres"),
+        F.percentile_approx("metres", 0.5).alias("median_metres"),
+        F.percentile_approx("metres", 0.95).alias("p95_metres"),
+        F.max("metres").alias("max_metres"),
+    )
+    store = Store(spark, store_dir)
+    with store.load("placed_addresses") as load:
+        load.put("placed_addresses", reported.drop("file_name", *FEED_COLUMNS["addresses"]))
+        load.put("report.interpolation_error", errors)
+    return store.read("placed_addresses")
+
+
+def _address_line() -> Column:
+    return F.format_string("%s %s %s, %s %s", "NUMBER", "STREET", "UNIT", "CITY", "POSTCODE")
