@@ -1,17 +1,19 @@
 """Validating and profiling the delivered CSV files, all feeds in one pass."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegraph.folders import materialize
 from casegraph.functions.codes import decode
 from casegraph.functions.text import trim
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.profiling import profile_cells
 from casegraph.operators.rejects import BAD_QUOTING, REJECT, WRONG_WIDTH, rejection, report_alongside
+from casegraph.operators.unique_columns import MAX_CANDIDATES, minimal_keys
 from casegraph.sources.csv_records import split_record
 from casegraph.sources.feeds import FEED_COLUMNS, HEADERS
 from casegraph.sources.literals import literal_table
@@ -83,10 +85,10 @@ def csv_feed_validation(spark: SparkSession, source_dir: str, store_dir: str | N
 
 
 def catalog_stubs(profile: DataFrame) -> DataFrame:
-    """``feed, text``: for each profiled feed, a YAML catalogue to edit, with its key still to be chosen."""
+    """``feed, text``: for each profiled feed, a YAML catalogue to edit, keyed by the columns marked ``in_key``."""
 
-    def listed(item: str) -> str:
-        return f"array_join(sort_array(collect_list(struct(position, {item} AS line))).line, '\\n')"
+    def listed(item: str, separator: str = r"\n") -> str:
+        return f"array_join(sort_array(collect_list(struct(position, {item} AS line))).line, '{separator}')"
 
     declaration = (
         "named_struct('datatype', datatype, 'piiField', false, 'analyzer', 'STANDARD',"
@@ -95,7 +97,8 @@ def catalog_stubs(profile: DataFrame) -> DataFrame:
     lines = [
         "'propertyTypes:'",
         listed(f"'- ' || to_json({declaration})"),
-        "'entityTypes:\\n- type: ' || feed || '.Record\\n  key: []\\n  properties:'",
+        "'entityTypes:\\n- type: ' || feed || '.Record'",
+        f"'  key: [' || {listed('if(in_key, fqn, NULL)', ', ')} || ']\\n  properties:'",
         listed("'  - ' || fqn"),
         "'entitySets:\\n- name: ' || feed || '\\n  type: ' || feed || '.Record'",
         "'mappings:\\n- alias: record\\n  set: ' || feed || '\\n  properties:'",
@@ -107,19 +110,52 @@ def catalog_stubs(profile: DataFrame) -> DataFrame:
 def source_scaffold_profile(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Draft a property for every column of every feed, with the profile needed to choose types and keys.
 
-    The export ``catalog_stubs`` has an editable catalogue for each feed.
+    The export ``catalog_stubs`` has an editable catalogue for each feed, with its key still to be chosen.
     """
+    with Store(spark, store_dir).load("feed_profile") as load:
+        load.put("report.feed_profile", _profile_feeds(_data_cells(spark, source_dir)))
+        profile = load.preview().read("report.feed_profile")
+        load.export("catalog_stubs", _stub_writer(profile.withColumn("in_key", F.lit(False))))
+    return profile
+
+
+def candidate_keys_discover(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, max_candidates: int = MAX_CANDIDATES
+) -> DataFrame:
+    """Find every minimal set of columns that identifies a feed's rows, and suggest one as its key.
+
+    Cells are trimmed, and rows that are then equal count once. The keys are kept as ``report.feed_keys``, and the
+    export ``catalog_stubs`` has a catalogue for each feed that is keyed by the suggested one.
+    """
+    rows = materialize(_data_cells(spark, source_dir).withColumn("cells", F.transform("cells", trim)))
+    names = literal_table(spark, FEED_COLUMNS.items(), "feed string, names array<string>")
+    with Store(spark, store_dir).load("feed_keys") as load:
+        load.put("report.feed_profile", _profile_feeds(rows))
+        found = minimal_keys(rows, max_candidates).withColumnRenamed("source", "feed").join(names, "feed")
+        headers = F.transform("key", lambda position: F.element_at("names", position))
+        load.put("report.feed_keys", found.withColumn("headers", headers).drop("names"))
+        profile, keys = map(load.preview().read, ("report.feed_profile", "report.feed_keys"))
+        keyed = profile.join(keys.where("suggested"), "feed")
+        load.export("catalog_stubs", _stub_writer(keyed.selectExpr("*", "array_contains(key, position) AS in_key")))
+    positions = F.array_join(F.col("key").cast("array<string>"), ",")
+    return keys.select("feed", positions.alias("positions"), "headers", "incomplete", "suggested")
+
+
+def _data_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     records = read_table(spark, source_dir, "export_records").where("line_no > 1")
     rows = computed_once(records, cells=split_record("record_text")).where(F.size("cells") == decode("feed", _WIDTHS))
+    return rows.select("feed", "cells")
+
+
+def _profile_feeds(rows: DataFrame) -> DataFrame:
     cells = rows.select("feed", F.posexplode("cells")).select("feed", F.col("pos") + 1, trim("col"))
     statistics = profile_cells(cells.toDF("feed", "position", "cell"), ["feed", "position"], "cell")
-
     listed = [(feed, at, name) for feed, names in FEED_COLUMNS.items() for at, name in enumerate(names, start=1)]
-    headers = literal_table(spark, listed, "feed string, position int, header string").withColumn(
+    headers = literal_table(rows.sparkSession, listed, "feed string, position int, header string").withColumn(
         "fqn", F.concat_ws(".", "feed", F.regexp_replace("header", "[^A-Za-z0-9]", ""))
     )
-    with Store(spark, store_dir).load("feed_profile") as load:
-        load.put("report.feed_profile", headers.join(statistics, ["feed", "position"]))
-        profile = load.preview().read("report.feed_profile")
-        load.export("catalog_stubs", catalog_stubs(profile).write.partitionBy("feed").text)
-    return profile
+    return headers.join(statistics, ["feed", "position"])
+
+
+def _stub_writer(profile: DataFrame) -> Callable[[str], None]:
+    return catalog_stubs(profile).write.partitionBy("feed").text
