@@ -38,7 +38,11 @@ def cad_mapping() -> GraphMapping:
     street = street_parts("address")
     parts = {"street_number": street.number, "street_name": street.name, "street_suffix": street.suffix, "apt": "apt"}
     location = Entity("locations", partial_id("|", *parts.values()), columns=["place_name"], derived=parts)
-    edges = [Edge("subject_in", subject, call), Edge("related_to", related, call), Edge("occurred_at", call, location)]
+    edges = [
+        Edge("subject_in", subject, call, bidirectional=True),
+        Edge("related_to", related, call, bidirectional=True),
+        Edge("occurred_at", call, location),
+    ]
     return GraphMapping("cad", [subject, related, call, location, *edges])
 
 
@@ -58,7 +62,7 @@ def custody_mapping() -> GraphMapping:
         columns=span(CLEAN_COLUMNS["custody"], "charge_sequence", "violation_count"),
         parsed={"released": _custody_time},
     )
-    edges = [Edge("was_booked", person, booking), Edge("charge_in", charge, booking)]
+    edges = [Edge("was_booked", person, booking), Edge("charge_in", charge, booking, bidirectional=True)]
     return GraphMapping("custody", [person, booking, charge, *edges])
 
 
@@ -83,7 +87,7 @@ def gang_mapping() -> GraphMapping:
     edges = [
         Edge("member_of", person, gang),
         Edge("has_member", gang, person),
-        Edge("lived_in", person, home),
+        Edge("lived_in", person, home, bidirectional=True),
         Edge("born_in", person, birthplace),
         Edge("has_warrant", person, warrant),
     ]
