@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from casegraph.functions.text import Cell, column, non_empty
 
 # The Metaphone rules (Philips, 1990) as ordered rewrites of an upper-case word. A finished sound is
-# written in lower case, so that no later rule takes it for a letter; "0" stands for TH.
+# written in lower case, so that no later rule takes it for a letter; "0" stands for TH. A silent G leaves
+# "-" until the end, so that its neighbours are not read as a pair.
 _METAPHONE_RULES = (
-    (r"([ABD-Z])\1+", "$1"),
+    (r"([^C])\1+", "$1"),
     (r"\A(?:[GKP](?=N)|A(?=E)|W(?=R))|(?<=\AW)H|(?<=M)B\z", ""),
-    (r"\AX|Z|S?C(?=[EY]|I(?!A))", "s"),
+    (r"\AX", "S"),
     (r"X", "ks"),
     (r"SCH", "sk"),
+    (r"Z|SC(?=[EIY])|C(?=[EY]|I(?!A))", "s"),
     (r"T?CH|SH|C(?=IA)|[ST](?=I[AO])", "x"),
-    (r"GH(?![AEIOU])|G(?=N(?:ED)?\z)", ""),
+    (r"GH(?=[^AEIOU])|G(?=N(?:ED)?\z)", "-"),
     (r"D?G(?=[EIY])", "j"),
     (r"CK?|GH?|Q", "k"),
     (r"PH|V", "f"),
     (r"TH", "0"),
     (r"D", "t"),
-    (r"[HWY](?![AEIOU])|(?<!\A)[AEIOU]", ""),
+    (r"[HWY](?![AEIOU])|(?<!\A)[AEIOU]|-", ""),
 )
 
 _BASE_LETTERS = {
@@ -42,6 +44,12 @@ def without_accents(text: Cell) -> Column:
     return F.translate(F.upper(column(text)), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
 
 
+def name_words(text: Cell) -> Column:
+    """The distinct words of two letters or more in a name: upper case, without accents and apostrophes."""
+    plain = F.regexp_replace(without_accents(text), r"['\p{M}]", "")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}{2,}+"), 0))
+
+
 def metaphone(word: Cell) -> Column:
     """The Metaphone key of one word in upper case: ``KNIGHT`` and ``NITE`` are both ``NT``."""
     key = column(word)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.functions.phonetics import metaphone, without_accents
+from casegraph.functions.phonetics import metaphone, name_words, without_accents
 from casegraph.functions.text import clean
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.joins import splittable_join
@@ -29,11 +29,10 @@ _KIND_OF_MATCH = """CASE WHEN whole > 1 THEN 'same_name' WHEN whole = 1 THEN 'na
 def name_forms(names: DataFrame) -> DataFrame:
     """The rows with a ``name``, and its ``form``: the plain ``text``, and its sorted ``words`` and ``sounds``."""
     text = without_accents(clean("name"))
-    spelled = F.regexp_extract_all(F.replace(text, F.lit("'")), F.lit(r"\p{L}{2,}+"), 0)
     # A word of only silent letters stands for itself.
     sounds = F.transform("_words", lambda word: F.regexp_replace(metaphone(word), F.lit(r"\A\z"), word))
     form = F.struct(text.alias("text"), F.sort_array("_words").alias("words"), F.sort_array(sounds).alias("sounds"))
-    worded = computed_once(names.where(F.isnotnull(clean("name"))), _words=F.array_distinct(spelled))
+    worded = computed_once(names.where(F.isnotnull(clean("name"))), _words=name_words("name"))
     return worded.select(*names.columns, form.alias("form"))
 
 

@@ -1,6 +1,6 @@
 """Finding people by name alone: by near-equal spelling, or by sound."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +64,13 @@ def surnames_like(store: Store, surname: str) -> DataFrame:
     return store.read(SOUNDEX_INDEX).where(F.col("code") == F.soundex(plain_letters(F.lit(surname))))
 
 
-def phonetic_people(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``person, name, mentions`` for every entity that has properties which the catalogue marks METAPHONE.
+def phonetic_names(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> DataFrame:
+    """``person, name`` for every mention of an entity that has properties which the catalogue marks METAPHONE.
 
     ``person`` is a struct of the entity's set and id, and a name is one row's values of those properties.
     """
     mentions = [literal_table(spark, [], "person struct<set_name: string, id: string>, name string")]
-    for table, catalog in read_modules(spark, source_dir, *SYSTEM_TABLES.values()).items():
+    for table, catalog in read_modules(spark, source_dir, *tables).items():
         rows = clean_cells(read_table(spark, source_dir, table))
         named = [
             F.struct(F.struct(F.lit(entity.set_name), entity.id), F.upper(F.concat_ws(" ", *values)))
@@ -79,8 +79,12 @@ def phonetic_people(spark: SparkSession, source_dir: str) -> DataFrame:
         ]
         if named:
             mentions.append(rows.select(F.inline(F.array(*named).cast(ArrayType(mentions[0].schema)))))
+    return union_all(mentions).where("person.id IS NOT NULL AND name != ''")
+
 
-    names = union_all(mentions).where("person.id IS NOT NULL AND name != ''").groupBy("person", "name").count()
+def phonetic_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct :func:`phonetic_names` of jail, health and police, each with its person's number of ``mentions``."""
+    names = phonetic_names(spark, source_dir, SYSTEM_TABLES.values()).groupBy("person", "name").count()
     totals = names.groupBy("person").agg(F.sum("count").alias("mentions"))
     return splittable_join(names, totals, "person").select("person", "name", "mentions")
 
