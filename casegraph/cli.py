@@ -17,10 +17,10 @@ from casegraph.operators.selection import BoundingBox
 from casegraph.plans.registry import JOBS, JOBS_BY_AREA, Job
 from casegraph.session import UsageError, build_session
 from casegraph.store import Store
-from casegraph.streaming import custody, dispatch
+from casegraph.streaming import custody, dispatch, open_calls
 from casegraph.streaming.runner import watch_extracts
 
-STREAMS = ("calls", "units", "officers", "parties", "custody")
+STREAMS = ("calls", "units", "officers", "parties", "open_calls", "end_open_calls", "custody")
 
 
 def _items(text: str) -> list[str]:
@@ -163,6 +163,10 @@ def _start_stream(name: str, source: str, store: Store, interval: str | None) ->
             return dispatch.stream_graph(extracts("dispatch_units"), dispatch.officer_mapping(), store, interval)
         case "parties":
             return dispatch.link_parties(extracts("dispatch_calls"), extracts("dispatch_persons"), store, interval)
+        case "open_calls":
+            return open_calls.follow_calls(extracts("dispatch_units"), store, interval)
+        case "end_open_calls":
+            return open_calls.end_input(extracts("dispatch_units"), store)
     return custody.load_custody_files(f"{source}/custody", store, interval)
 
 
