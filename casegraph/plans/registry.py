@@ -5,20 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casegraph.plans.courts import cases, justice, prosecutor, trace
-from casegraph.plans.dispatch import calls, center, county, extract, fields, organisations
+from casegraph.plans.dispatch import call_map, calls, center, county, extract, fields, history, organisations
 from casegraph.plans.health import assessments, visits
 from casegraph.plans.health import exports as health_exports
 from casegraph.plans.jail import encounters, intake, photos
 from casegraph.plans.jail import loads as jail_loads
 from casegraph.plans.jail import tables as jail_tables
-from casegraph.plans.linking import health_jail, learned, names, people
+from casegraph.plans.linking import health_jail, learned, name_index, names, people, person_index, timeline, unlabelled
 from casegraph.plans.metadata import catalogs, declared_loads, shared_loads, typed_loads
 from casegraph.plans.open_data import arrests, places, rosters
 from casegraph.plans.police import exports as police_exports
 from casegraph.plans.police import logs, races, suspects, town
-from casegraph.plans.quality import deliveries
+from casegraph.plans.quality import deliveries, folders, run_metrics
 from casegraph.plans.quality import loads as load_checks
-from casegraph.plans.sheriff import cleaning
+from casegraph.plans.sheriff import cleaning, connections
 from casegraph.plans.sheriff import loads as sheriff_loads
 
 Job = Callable[..., DataFrame]
@@ -45,6 +45,9 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         calls.call_merge_policies,
         calls.call_parent_roots,
         calls.calls_in_bounding_box,
+        call_map.calls_in_map_window,
+        call_map.calls_around_addresses,
+        history.call_history_as_of,
     ],
     "jail": [
         jail_loads.county_jail_run,
@@ -71,6 +74,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         cleaning.custody_export_clean,
         cleaning.gang_export_clean,
         cleaning.street_address_parts,
+        connections.graph_shortest_paths,
     ],
     "police": [
         police_exports.police_arrests_graph,
@@ -112,10 +116,14 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         places.airports_load,
         places.airport_files_load,
         places.address_geocode,
+        places.address_interpolate,
     ],
     "quality": [
         deliveries.csv_feed_validation,
         deliveries.source_scaffold_profile,
+        deliveries.candidate_keys_discover,
+        folders.csv_folder_load,
+        run_metrics.load_run_metrics,
         load_checks.load_reconciliation_report,
         load_checks.approx_key_profile,
         load_checks.dangling_edges,
@@ -133,12 +141,18 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
     "linking": [
         health_jail.link_health_jail_exact,
         health_jail.link_health_jail_fuzzy,
+        unlabelled.link_health_jail_unlabelled,
         people.person_identity_clusters,
         people.master_person_index,
+        person_index.person_index_incremental,
+        person_index.person_index_update,
+        timeline.person_contact_timeline,
         learned.link_dispatch_jail_learned,
         names.link_names_approx,
         names.phonetic_name_index,
         names.sound_alike_search,
+        name_index.metaphone_name_index,
+        name_index.logged_name_searches,
     ],
 }
 JOBS = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}
