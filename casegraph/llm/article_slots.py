@@ -1,120 +1,105 @@
 """Choosing the slots of a site's wrapper that hold its articles, and reading them from a page.
 
 The choice rests on totals over all the site's pages: an article is where most of the text lies that is neither
-linked nor the same on every page. Tags that name their role take precedence.
+linked nor the same on every page. The wrapper only tells where an article starts and ends. Within those bounds,
+nothing is left out for being repeated, and a block is read alike whether or not the wrapper has a term for it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from casegraph.llm.html_tokens import ARTICLE, MAIN, PROSE_TAGS, TEXT, Node
-from casegraph.llm.wrappers import TEMPLATE_COUNT, Term, expression_of, is_furniture, is_menu, match_body
+from casegraph.llm.html_tokens import ARTICLE, ASIDES, FURNITURE, HINTED, MAIN, PROSE_TAGS, TEXT, Node, Token
+from casegraph.llm.wrappers import Term, expression_of, is_menu, match_body
 
 TITLE_WEIGHT = 3
 _TABLE_TAGS = frozenset(("table", "tr", "td", "th"))
+_HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+Item = Node | Term
 
 
 def mark_article(wrapper: Term) -> Term:
-    """Set ``keep`` on the terms of the article, and ``anchor`` on the element that holds them."""
+    """Set ``anchor`` on the element with the article, ``keep`` on its title and parts, and ``skip`` on appendages."""
     layout = _Layout(wrapper)
-    anchor, members = layout.article_in(wrapper)
-    anchor.anchor, anchor.keep = True, len(members) == len(anchor.body)
-    varies = anchor.constant is None  # If not, the pages are copies, and that makes no text a part of the template.
-    layout.keep(members, _level_of(anchor, wrapper))
-    if not any(term.token.tag == "h1" for member in members if member.keep for term in layout.walk(member)):
-        # The title may stand in the article's own header, or apart from it.
-        headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
-        places = (term for around in (*headers, wrapper) for term in layout.walk(around))
-        titles = [term for term in places if term.token.tag == "h1" and term.chars and not is_menu(term)]
-        own_titles = [title for title in titles if not (varies and _is_shared(title, 0, 2))]
-        layout.keep(own_titles[:1], None)
-    for term in _all_terms(wrapper):
-        term.contexts = []  # The wrapper is sent along with every page, and reading needs none of these.
+    anchor, parts = layout.article_in(wrapper)
+    anchor.anchor = True
+    _skip_appendages(anchor)
+
+    # The title may also stand in the article's own header, or apart from it. The site's name is none.
+    headers = [term for term in anchor.body if anchor is not wrapper and "header" in "".join(term.token)]
+    places = (term for around in (anchor, *headers, wrapper) for term in layout.walk(around))
+    titles = (term for term in places if term.token.tag == "h1" and term.chars and not is_menu(term))
+    own_titles = [title for title in titles if anchor.constant is not None or not _is_template(title, anchor)]
+    for term in parts + own_titles[:1]:
+        term.keep = True
     return wrapper
 
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     """The blocks of a page's article. A page that lacks the wrapper's anchor is read by a wrapper of its own."""
     blocks: list[str] = []
-    if wrapper is None or not _read(page, wrapper, blocks):
-        _read(page, mark_article(expression_of(page)), blocks := [])
+    if wrapper is None or not _search(page, wrapper, blocks):
+        _search(page, mark_article(expression_of(page)), blocks := [])
     return blocks
 
 
-def _read(node: Node, term: Term, blocks: list[str]) -> bool:
-    """Append the kept texts below a node that ``term`` matches, and tell whether the anchor was met."""
-    anchored = term.anchor
-    matches = match_body(node.body, term.body)
-    if (term.keep or term.anchor) and not all(matches):
-        matches = _completed(node, term, matches)
-    for child, match in zip(node.body, matches):
-        if match is None:
-            continue
-        if child.token != TEXT:
-            anchored |= _read(child, match, blocks)
-        elif match.keep:
-            blocks.append(child.text)
-    return anchored
+def _search(node: Node, term: Term, blocks: list[str]) -> bool:
+    """Append the article's texts below a node that ``term`` matches, and tell whether the anchor was met."""
+    if term.anchor or term.keep:
+        _read(node, term, blocks, spanned=term.anchor and term.token.role != ARTICLE)
+        return term.anchor
+    matched = zip(node.body, match_body(node.body, term.body))
+    return any([_search(child, match, blocks) for child, match in matched if match])
 
 
-def _completed(node: Node, term: Term, matches: list[Term | None]) -> list[Term]:
-    """Give the unmatched children of a node terms of their own, kept by the same rules as those of the wrapper.
+def _read(node: Node, term: Term | None, blocks: list[str], spanned: bool = False, amid_prose: bool = False) -> None:
+    """Append the texts of a node of the article, or if ``spanned``, those from its first prose or part to its last.
 
-    In an anchor that holds more than the article, the article runs from its first block on this page to its last.
+    Furniture is left out, and so are lists of links, unless they stand between two paragraphs.
     """
-    layout = _Layout(term)
-    members = own = [Term(child.token) if match else expression_of(child) for child, match in zip(node.body, matches)]
-    if not term.keep:
-        places = [at for at, match in enumerate(matches) if (match.keep if match else layout.is_prose(own[at]))]
-        members = own[places[0] : places[-1] + 1] if places else []
-    layout.keep(members, None)
-    return [match or stand_in for match, stand_in in zip(matches, own)]
+    if node.token == TEXT:
+        return blocks.append(node.text)
+    matches = match_body(node.body, term.body) if term else [None] * len(node.body)
+    span = range(len(node.body))
+    if spanned:
+        is_part = (bool(match and match.keep) or _is_section(child) for child, match in zip(node.body, matches))
+        span = _span([part or _is_prose(child) for child, part in zip(node.body, is_part)])
+    paragraphs = _span(list(map(_has_paragraph, node.body)))
+    for at, (child, match) in enumerate(zip(node.body, matches)):
+        tag, is_amid = child.token.tag, amid_prose or at in paragraphs
+        is_list = tag in ("ul", "ol") or tag not in PROSE_TAGS | _TABLE_TAGS
+        # A hint cannot take away all the paragraphs that an article has.
+        is_body = child.token.role == HINTED and not (amid_prose or paragraphs) and _is_bulk_of(child, node, term)
+        is_aside = child.token.role in ASIDES and not is_body or is_list and not is_amid and is_menu(child)
+        if at in span and not is_aside and not (match and match.skip and not is_amid):
+            _read(child, match, blocks, amid_prose=is_amid)
+        elif match:
+            _search(child, match, blocks)
 
 
 class _Layout:
     """Judges the terms of one wrapper."""
 
     def __init__(self, wrapper: Term):
-        self._unlinked_chars = wrapper.chars - wrapper.link_chars
+        self._unlinked_chars = _varying_chars(wrapper)
 
     def article_in(self, term: Term) -> tuple[Term, list[Term]]:
-        """Follow the bulk of the text down to the element that holds the article, and name its terms there."""
+        """Follow the bulk of the text down to the element that holds the article, and name its containers there."""
         if term.token.role == ARTICLE:
-            return term, term.body
+            return term, []
         content = self._content(term)
-        prose = [child for child in content if self.is_prose(child)]
         containers = [child for child in content if child.token.tag not in PROSE_TAGS]
         weights = {id(child): self._weight(child, term) for child in content}
-        marked = [child for child in containers if self._is_marked(child)]
+        prose = (child for child in content if _is_prose(child) and child.token.tag != "h1")
+        prose_weight = term.forgotten_prose + sum(weights[id(child)] for child in prose)
+        fair_share = max([prose_weight, *(weights[id(child)] for child in containers)]) / 2
+        marked = [child for child in containers if self._is_marked(child, weights[id(child)] >= fair_share)]
         best = max(marked or containers, key=lambda child: weights[id(child)], default=None)
         if marked:
             return self.article_in(best)
-        prose_weight = term.forgotten_prose + sum(weights[id(child)] for child in prose if child.token.tag != "h1")
-        if best and weights[id(best)] > 2 * prose_weight:
-            alike = [child for child in containers if child.token == best.token]
-            parts = [child for child in alike if 2 * weights[id(child)] >= weights[id(best)]]
-            if len(parts) == 1 and not best.repeated:
-                return self.article_in(best)
-            prose += parts
-        places = [at for at, child in enumerate(term.body) if any(child is member for member in prose)]
-        return term, term.body[places[0] : places[-1] + 1] if places else []
-
-    def keep(self, terms: list[Term], level: int | None) -> None:
-        """Keep terms of the article, but for furniture, menus, template texts, and records that trail its prose.
-
-        ``level`` is the anchor's place in the ``contexts`` of a text. Without it no text counts as template.
-        """
-        last_paragraph = max((at for at, term in enumerate(terms) if term.token.tag == "p"), default=len(terms))
-        for at, term in enumerate(terms):
-            is_list = term.token.tag in ("ul", "ol") or term.token.tag not in PROSE_TAGS | _TABLE_TAGS
-            trails = at > last_paragraph and term.token.tag not in PROSE_TAGS
-            is_comments = trails and any(map(_is_record, self.walk(term)))
-            is_template = level is not None and term.token == TEXT and _is_shared(term, level, TEMPLATE_COUNT)
-            if not (self._is_furniture(term) or is_list and is_menu(term) or is_comments or is_template):
-                term.keep = True
-                self.keep(term.body, None if term.token.tag in {"h1", "h2", "h3", *_TABLE_TAGS} else level)
-
-    def is_prose(self, term: Term) -> bool:
-        return term.token.tag in PROSE_TAGS and not is_menu(term) and not self._is_furniture(term)
+        if not best or weights[id(best)] <= 2 * prose_weight or _is_section(best):
+            return term, []
+        parts = [child for child in containers if child.token == best.token and weights[id(child)] >= fair_share]
+        return self.article_in(best) if len(parts) == 1 and not best.repeated else (term, parts)
 
     def walk(self, term: Term) -> Iterator[Term]:
         """A term and all below it that are not within furniture."""
@@ -123,48 +108,108 @@ class _Layout:
             yield from self.walk(child)
 
     def _content(self, term: Term) -> list[Term]:
-        return [child for child in term.body if not self._is_furniture(child)]
-
-    def _is_furniture(self, term: Term) -> bool:
-        return is_furniture(term, self._unlinked_chars)
-
-    def _is_marked(self, term: Term) -> bool:
-        """Whether a tag at or below a term claims to be the one article or the main part of the page."""
-        claims = term.token.role in (ARTICLE, MAIN)
-        return not term.repeated and (claims or any(map(self._is_marked, self._content(term))))
+        return [child for child in term.body if child.token.role not in ASIDES or self._overrules_hint(child)]
+
+    def _overrules_hint(self, term: Term) -> bool:
+        """An element with a title and most of the text that varies holds the article, whatever its name suggests."""
+        role = term.token.role
+        if role == FURNITURE or 2 * _varying_chars(term) <= self._unlinked_chars:
+            return False
+        signs = ("h1", MAIN, "h2", ARTICLE) if role == HINTED else ("h1", MAIN)
+        return _has(term, lambda token: token.tag in signs or token.role in signs)
+
+    def _is_marked(self, term: Term, has_fair_share: bool) -> bool:
+        """Whether a tag at or below a term claims to be the main part, or the one article. A teaser's claim is void."""
+        if term.repeated:
+            return False
+        if term.token.role == ARTICLE:
+            return has_fair_share or _has(term, lambda token: token.tag == "h1")
+        return term.token.role == MAIN or any(self._is_marked(child, has_fair_share) for child in self._content(term))
 
     def _weight(self, term: Term, parent: Term) -> float:
         """Unlinked characters. A constant counts once, a list of records like one, and text under a title more."""
         if term.token == TEXT:
-            return (term.chars - term.link_chars) / (1 if term.constant is None else term.count)
+            return _varying_chars(term)
         total = term.forgotten + sum(self._weight(child, term) for child in self._content(term))
         if any(child.token.tag == "h1" and not is_menu(child) for child in term.body):
             return total * TITLE_WEIGHT
         return total * min(1, parent.count / term.count) if _is_record(term) else total
 
 
-def _all_terms(term: Term) -> Iterator[Term]:
-    yield term
-    for child in term.body:
-        yield from _all_terms(child)
+def _skip_appendages(term: Term) -> None:
+    """Mark the containers after the last paragraph that are the same on all pages, or that list reader comments."""
+    paragraphs = [at for at, child in enumerate(term.body) if child.token.tag == "p"]
+    for at, child in enumerate(term.body):
+        if paragraphs and at > paragraphs[-1] and child.token.tag not in PROSE_TAGS | _TABLE_TAGS:
+            is_fixed = term.body[paragraphs[-1]].constant is None and _is_template(child, term)
+            child.skip = is_fixed or any(map(_is_comment, _all_items(child)))
+        _skip_appendages(child)
+
+
+def _is_template(term: Term, around: Term) -> bool:
+    """Whether a term was there, and the same, in each of the several places that ``around`` has matched."""
+    return term.constant is not None and term.count >= around.count > 1
 
 
 def _is_record(term: Term) -> bool:
     """Whether a term repeats with several fields, as comments and teasers do, and is no section or table row."""
     if not term.repeated or term.token.tag not in ("div", "li", "article"):
         return False
-    tags = [below.token.tag for below in _all_terms(term)]
+    tags = [below.token.tag for below in _all_items(term)]
     return tags.count(TEXT.tag) > 1 and "h1" not in tags and "h2" not in tags
 
 
-def _level_of(anchor: Term, wrapper: Term) -> int:
-    level, terms = 1, [wrapper]
-    while not any(term is anchor for term in terms):
-        level, terms = level + 1, [child for term in terms for child in term.body]
-    return level
+def _is_comment(term: Term) -> bool:
+    """A nested article is one, and so is a record that neither a class nor a heading shows to be something else."""
+    return _is_record(term) and (term.token.tag == "article" or not term.token.name and not _is_headed(term))
+
+
+def _varying_chars(term: Term) -> float:
+    """Unlinked characters, of which those of a constant count once."""
+    if term.constant is not None or term.token == TEXT:
+        return (term.chars - term.link_chars) / (1 if term.constant is None else term.count)
+    return term.forgotten + sum(map(_varying_chars, term.body))
+
+
+def _is_bulk_of(child: Node, node: Node, term: Term | None) -> bool:
+    has_most = 2 * (child.chars - child.link_chars) > node.chars - node.link_chars
+    return bool(term and term.anchor) and has_most and any(map(_has_paragraph, child.body))
+
+
+def _is_prose(item: Item) -> bool:
+    return item.token.tag in PROSE_TAGS and item.token.role not in ASIDES and not is_menu(item)
+
+
+def _is_section(item: Item) -> bool:
+    """Whether it is one part of a longer text: a section with a subheading and paragraphs, whatever it is called."""
+    if item.token.tag != "section" or item.token.role:
+        return False
+    tags = {child.token.tag for child in item.body if _is_prose(child)}
+    return "p" in tags and "h1" not in tags and not tags.isdisjoint(_HEADING_TAGS)
+
+
+def _has_paragraph(node: Node) -> bool:
+    if node.token.role in ASIDES or node.token.role == ARTICLE or is_menu(node):
+        return False
+    return node.token.tag == "p" or node.token.tag == "section" and any(map(_has_paragraph, node.body))
+
+
+def _is_headed(term: Term) -> bool:
+    return _has(term, lambda token: token.tag in _HEADING_TAGS)
+
+
+def _has(item: Item, wanted: Callable[[Token], bool]) -> bool:
+    return any(wanted(below.token) for below in _all_items(item))
+
+
+def _all_items(item: Item) -> Iterator[Item]:
+    pending = [item]
+    while pending:
+        yield (item := pending.pop())
+        pending += item.body
 
 
-def _is_shared(term: Term, level: int, least_count: int) -> bool:
-    """Whether a term was the same in so many different contents at a level. Copies count once."""
-    contexts = (below.contexts[level] for below in _all_terms(term) if below.contexts)
-    return term.constant is not None and any(len(seen) >= least_count for seen in contexts)
+def _span(flags: Sequence[bool]) -> range:
+    """From the first true flag to the last."""
+    places = [at for at, flag in enumerate(flags) if flag]
+    return range(places[0], places[-1] + 1) if places else range(0)

@@ -15,7 +15,12 @@ _NAME = r"[A-Za-z_][\w.-]*+"
 _TYPE = r"(?:&?str|[Ss]tring|bytes|Final|Optional)(?:\[\w+\])?"
 _BINDING = re.compile(
     rf"""
-      (?<![\w.-]) -* (?P<assigned>{_NAME}) ["']?\]? (?:[ \t]*+:?[ \t]*+{_TYPE})? [ \t]*+ (?::=|=>|<-|=(?!=)|:(?![:/]))
+      (?<![\w.-]) (?:
+          (?i:name|key) [\\"']*+ [ \t]*+ [:=>] [ \t\\"']*+ (?P<entry>{_NAME}) (?:</\w+>)? [\s\\"',<]++
+          (?i:value) [\\"']*+ [ \t]*+ [:=>]
+        | -* (?P<assigned>{_NAME}) (?:\\*+["'])?[\])]? (?:[ \t]*+:?[ \t]*+{_TYPE})? [ \t]*+
+          (?::=|=>|<-|=(?!=)|(?<!\)):(?![:/]))
+      )
     | (?<![\w-]) -- (?P<option>{_NAME}) [ \t]
     | (?:\#define|\bENV) [ \t]++ (?P<defined>{_NAME}) [ \t]
     | \( ["'] (?P<argument>{_NAME}) ["'] ,
@@ -25,14 +30,25 @@ _BINDING = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-    [ \t]*+ (?:\(\s*+)? (?:
+    [ \t]*+
+    (?: (?:\\|[|>][+-]?)? \r?\n  # On the next line, a value must be all that the line holds.
+        (?= [ \t]*+ (?P<alone>["']) (?:\\.|(?!(?P=alone))[^\\\n])*+ (?P=alone) (?![ \t]*+[:=])
+          | [ \t]++ [^\s:]++ \r?(?:\n|\Z)) [ \t]*+ )?
+    (?:\(\s*+)? (?:
         (?P<prefix>[rbufRBUF]{0,2}) (?P<quote>\"\"\"|''') (?P<block>(?:(?!(?P=quote))[\s\S])*+) (?P=quote)
       | (?P<marks>[rbufRBUF]{0,2}) (?P<mark>["'`]) (?P<line>(?:\\.|(?!(?P=mark))[^\\\n])*+) (?P=mark)
+      | (?P<escape>\\++["']) (?P<escaped>(?:[^\\\n]|(?!(?P=escape))\\++)*+) (?P=escape)
       | (?:(?:Bearer|Basic)[ ])? (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++) (?P<call>[(\[])?
     )
     """,
     re.VERBOSE,
 )
+_UNPACKING = re.compile(
+    rf"^[ \t]*+(?:(?:var|let|const|local) )?[(\[]?({_NAME}(?:[ \t]*+,[ \t]*+{_NAME})++)[)\]]?[ \t]*+:?=[ \t]*+\[?",
+    re.MULTILINE | re.ASCII,
+)
+_COMMA = re.compile(r"[ \t]*+,")
+_VALUE_GROUPS = ("block", "line", "escaped", "bare")
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\.\.?|\|\||\\\n)\s*+|(?=["']))""")
 _INTERPOLATION = re.compile(r"\$\{(\w+)\}|\$([A-Z_][A-Z0-9_]*)\b")
 _FORMAT_FIELD = re.compile(r"\{([A-Za-z_][\w.]*)\}")
@@ -64,11 +80,9 @@ def assignments(text: str) -> list[Assignment]:
     found: list[Assignment] = []
     latest: dict[str, int] = {}
     rests: dict[int, int] = {}  # the assignment for the rest of a concatenation, by where that starts
-    quoted, position = _QuotedValues(), 0
-    while binding := _BINDING.search(text, position):
-        first = _OPERAND.match(text, binding.end())
-        name = binding[binding.lastgroup]
-        links, room = [(binding.end(), link := Assignment(name, [], []))], _LINK_OPERANDS
+    quoted = _QuotedValues()
+    for name, first in _bindings(text):
+        links, room = [(0, link := Assignment(name, [], []))], _LINK_OPERANDS
         for operand in _operands(text, first, quoted.end_around(first)) if first else ():
             # Where a value runs into one that was read before, it shares the rest, so nothing is read over and over.
             if operand.start() in rests:
@@ -88,7 +102,6 @@ def assignments(text: str) -> list[Assignment]:
                 rests[start] = len(found)
             found.append(link)
         latest[_variable(name)] = len(found) - 1
-        position = first.end("bare") if first and first["bare"] else binding.end()
     return found
 
 
@@ -120,7 +133,7 @@ class _QuotedValues:
 
     def add(self, operand: re.Match) -> None:
         if not (operand["bare"] or self._mispaired):
-            heappush(self._ahead, operand.span("block" if operand["quote"] else "line"))
+            heappush(self._ahead, operand.span(_value_group(operand)))
 
     def end_around(self, operand: re.Match) -> int:
         """Where the innermost value that holds all of an operand ends, or else the text. Ask in the text's order."""
@@ -131,6 +144,33 @@ class _QuotedValues:
         return min((end for end in self._open_ends if end >= operand.end()), default=len(operand.string))
 
 
+def _bindings(text: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each name that is bound, with the first operand of its value. In ``a, b = 1, 2`` each gets its own."""
+    unpackings, position = {names.end(1): names for names in _UNPACKING.finditer(text)}, 0
+    while binding := _BINDING.search(text, position):
+        names = unpackings.get(binding.end(binding.lastgroup))
+        bound = names and _unpacked(text, names) or [(binding[binding.lastgroup], _OPERAND.match(text, binding.end()))]
+        yield from bound
+        first = bound[0][1]
+        position = first.end("bare") if first and first["bare"] else binding.end()
+
+
+def _unpacked(text: str, unpacking: re.Match) -> list[tuple[str, re.Match]]:
+    """The names of a tuple with their values; nothing if those are too few, or are further arguments of a call."""
+    bound, separator = [], unpacking
+    for name in unpacking[1].split(","):
+        first = separator and _OPERAND.match(text, separator.end())
+        if not first or "=" in (first["bare"] or ""):
+            return []
+        bound.append((name.strip(), first))
+        separator = _COMMA.match(text, first.end())
+    return bound
+
+
+def _value_group(operand: re.Match) -> str:
+    return next(group for group in _VALUE_GROUPS if operand[group] is not None)
+
+
 def _operands(text: str, operand: re.Match | None, end: int) -> Iterator[re.Match]:
     """The operands of the concatenation that starts with ``operand``, up to ``end`` or the first call or subscript."""
     while operand:
@@ -148,7 +188,7 @@ def _parts(text: str, operand: re.Match, latest: dict[str, int]) -> Iterator[Lit
     if operand["bare"] and (variable := _variable(operand["bare"])) in latest:
         yield latest[variable]
         return
-    group = next(group for group in ("block", "line", "bare") if operand[group] is not None)
+    group = _value_group(operand)
     (start, end), quoted = operand.span(group), group != "bare"
     fields = _FORMAT_FIELD if "f" in (operand["prefix"] or operand["marks"] or "").lower() else _INTERPOLATION
     for field in fields.finditer(text, start, end):

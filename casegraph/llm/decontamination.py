@@ -7,9 +7,13 @@ one value of the item always stands for one value of the document, and the other
 Windows with a fixed word, and literal copies, are the seeds of an alignment. A window of nothing but slots would fit
 any table of figures or list of names, so its template is compared only at the shifts that seeds have found.
 
+A slot may be filled by several words, as in "Bob Smith", "two hundred" or "miles per hour". A text that has such a
+run is read twice, word by word and with each run as one token, so that copies in any spelling are still found.
+
 Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +28,9 @@ FIXED, NUMBER, UNIT, NAME = range(4)
 
 # A number, a word, a unit sign, or one character of a script that is written without spaces.
 _SPACELESS = r"\x{3040}-\x{9FFF}"
-TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_SPACELESS}]]]++|[0-9]++(?:[.,:/][0-9]++)*+|[%$€£¥°{_SPACELESS}]"
+_PIECE = rf"[a-z[\p{{L}}\p{{M}}&&[^{_SPACELESS}]]]++|[0-9]++(?:[.,:/][0-9]++)*+|[%$€£¥°{_SPACELESS}]"
+_JOINER = "\N{WORD JOINER}"
+TOKEN = f"(?:{_PIECE})(?:{_JOINER}[A-Za-z]++)*+"
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -37,6 +43,18 @@ UNITS = """% $ € £ ¥ ° percent dollar dollars euro euros cent cents mm cm m
 SENTENCE_OPENERS = """the an this that these those he she it we they you his her its their our my each every all some
     if when while after before then there how what which who why where in on at to of for from with by as and but or
     so is are was were do does did find calculate solve let given suppose""".split()
+TITLES = "Mr Mrs Ms Dr Prof".split()
+
+_AMOUNT_AFTER_SIGN = r"([$€£¥]) ?([0-9]++(?:[.,][0-9]++)*+(?: (?:thousand|million|billion)\b)?)"
+_NAME = r"\p{Lu}\p{Ll}\p{L}*+"
+_NO_NAME = rf"(?!(?i:{'|'.join(SENTENCE_OPENERS + NUMBER_WORDS + UNITS)})\b)"
+_NUMBER_WORD, _UNIT_WORD = "|".join(NUMBER_WORDS), "|".join(filter(str.isalpha, UNITS))
+# Rewrites that make one token of a run. A name keeps its first word, by which later mentions call it.
+_FOLDS = (
+    (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? (?=\p{{Lu}})|{_NO_NAME}({_NAME})(?:[ -]{_NAME})++)", "$1"),
+    (rf"[ -](?=(?:{_NUMBER_WORD})\b)(?<=(?:[0-9]|\b(?i:{_NUMBER_WORD})).)", _JOINER),
+    (rf"(?:/| per )(?=(?:{_UNIT_WORD})\b)(?<=\b(?:{_UNIT_WORD})(?:/| per ))", _JOINER),
+)
 
 
 @dataclass(frozen=True)
@@ -44,8 +62,8 @@ class LeakRule:
     """A document leaks an item if consistent alignments cover ``min_tokens`` or ``min_share`` of its tokens.
 
     An alignment's consistency is the number of distinct slot values, on the side that has fewer, over the number
-    of distinct pairs of values; it is 1 for a one-to-one renaming. An item shorter than ``window`` tokens is too
-    common a phrase to look for inside texts, and matches only a document that consists of it.
+    of distinct pairs of values; it is 1 for a one-to-one renaming. An item shorter than ``window`` tokens is looked
+    for whole, in windows of its own length; it needs its values unless it has half a ``window`` of fixed words.
 
     Windows that are mostly slots may have other values if their alignment has half a ``window`` of fixed words in
     all, or covers the whole item. An item without any fixed word has no wording to know it by, and needs its values.
@@ -62,7 +80,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule =
 
     The columns are ``row_key, doc_id, item_id, matched_tokens, coverage, reparameterised``. Case, punctuation
     and white space are ignored. Null and empty texts match nothing, on either side, and nor does an empty table.
-    Null ids are carried along. Repeated rows count once; rows that only share an id are kept apart.
+    A text of any length is searched to its end. Null ids are carried along and other columns ignored. Repeated rows
+    count once; rows that only share an id are kept apart.
     """
     items = materialize(_item_windows(benchmark, rule.window))
     texts = id_and_text(documents).withColumn("row_key", row_key(F.col("doc_id"), text_digest()))
@@ -70,18 +89,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule =
     tokens = _matching_windows(texts, items, rule.window).select(
         *pair,
         "firm",
+        "reading",
         F.expr("position - item_position AS shift"),
         F.inline(F.arrays_zip("places", "kinds", "item_values", "doc_values")).alias("place", "kind", "was", "now"),
     )
     # The firm windows are also judged alone, so that a copied passage is not excused by other figures around it.
     readings = F.when(F.col("firm"), F.lit([True, False])).otherwise(F.lit([False]))
-    tokens = tokens.withColumn("firm_only", F.explode(readings))
+    tokens = tokens.where("place IS NOT NULL").withColumn("firm_only", F.explode(readings))
 
     def distinct(value: Column, where: Column) -> Column:
         return F.size(F.collect_set(F.when(where, value)))
 
     place, in_slot = F.col("place"), F.col("kind") != FIXED
-    alignments = tokens.groupBy(*pair, "shift", "firm_only").agg(
+    alignments = tokens.groupBy(*pair, "reading", "shift", "firm_only").agg(
         F.collect_set("place").alias("places"),
         distinct(place, ~in_slot).alias("fixed_words"),
         F.least(distinct(F.col("was"), in_slot), distinct(F.col("now"), in_slot)).alias("slot_values"),
@@ -101,7 +121,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule =
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), is_changed.alias("reparameterised"))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
         .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share))
-        .select("row_key", "doc_id", "item_id", "matched_tokens", "coverage", "reparameterised")
+        .groupBy("row_key", "doc_id", "item_id", "item_digest")
+        .agg(F.max(F.struct("coverage", "matched_tokens", "reparameterised")).alias("best"))
+        .select("row_key", "doc_id", "item_id", "best.matched_tokens", "best.coverage", "best.reparameterised")
     )
 
 
@@ -128,50 +150,67 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
 def _matching_windows(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """The seeds that texts share with items, and the rest of each item's windows that fit at a seed's shift."""
+    shorter = [row[0] for row in items.select("item_tokens").where(F.col("item_tokens") < size).distinct().collect()]
 
     def suspects(among: DataFrame, wanted: DataFrame) -> DataFrame:
         # Nearly all windows end here, in the scan's own task, before anything is copied for them.
-        return prefilter(_windows(among, size), wanted, "window").select(
-            "row_key", "doc_id", "window", "position", _in_window("values", size).alias("doc_values")
+        return prefilter(_windows(among, size, shorter), wanted, "window").select(
+            "row_key", "doc_id", "window", "reading", "position", _in_window("values", size).alias("doc_values")
         )
 
     seeds, rest = items.where("seed"), items.where("NOT seed")
     if rest.isEmpty():
         return splittable_join(suspects(texts, seeds), seeds, "window")
     seeded = splittable_join(materialize(suspects(texts, seeds)), seeds, "window")
-    shifts = seeded.selectExpr("row_key", "item_digest", "position - item_position AS shift")
+    shifts = seeded.selectExpr("row_key", "reading", "item_digest", "position - item_position AS shift")
     shifts = materialize(prefilter(shifts, rest, "item_digest").distinct())
     expected = splittable_join(shifts, rest, "item_digest").withColumn("position", F.expr("shift + item_position"))
     found = suspects(prefilter(texts, shifts, "row_key"), rest)
-    return seeded.unionByName(splittable_join(found, expected.drop("shift"), ["row_key", "position", "window"]))
+    place = ["row_key", "reading", "position", "window"]
+    return seeded.unionByName(splittable_join(found, expected.drop("shift"), place))
+
+
+def _readings(text: Column) -> Column:
+    """The text as it is and, if that differs, with its runs folded. In both, a currency sign follows its amount."""
+    folded = text = F.regexp_replace(text, _AMOUNT_AFTER_SIGN, "$2 $1")
+    for pattern, replacement in _FOLDS:
+        folded = F.regexp_replace(folded, pattern, replacement)
+    return F.array_distinct(F.array(text, folded))
 
 
 def _kind(word: Column, lower: Column) -> Column:
+    first = F.substring_index(lower, _JOINER, 1)
     is_name = (word != lower) & word.rlike(r"^\p{Lu}\p{Ll}") & ~lower.isin(SENTENCE_OPENERS)
-    is_number = F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
-    return F.when(is_number, NUMBER).when(lower.isin(UNITS), UNIT).when(is_name, NAME).otherwise(FIXED)
+    is_number = F.ascii(word).between(ord("0"), ord("9")) | first.isin(NUMBER_WORDS)
+    return F.when(is_number, NUMBER).when(first.isin(UNITS), UNIT).when(is_name, NAME).otherwise(FIXED)
 
 
-def _windows(texts: DataFrame, size: int) -> DataFrame:
+def _windows(texts: DataFrame, size: int, shorter: Sequence[int] = ()) -> DataFrame:
     """A row per ``position`` with the hash of its ``window``, beside the whole text's ``kinds`` and ``values``.
 
     A ``firm`` window is evidence by itself. One that is mostly slots is so only by its values, and gets a second row
-    for its template. All rows are a ``seed`` but for templates without a fixed word.
+    for its template. All rows are a ``seed`` but for templates without a fixed word. Windows of the ``shorter``
+    lengths are listed too, and are always firm.
     """
-    position = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("values") - size, F.lit(0))))
+    position = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("values") - min([size, *shorter]), F.lit(0))))
     rows = (
-        texts.withColumn("words", F.regexp_extract_all("text", F.lit(TOKEN), 0))
+        texts.select(*texts.drop("text").columns, F.posexplode(_readings(F.col("text"))).alias("reading", "text"))
+        .withColumn("words", F.regexp_extract_all("text", F.lit(TOKEN), 0))
         .withColumn("lower", F.transform("words", lambda word: F.lower(word)))
         .withColumn("kinds", F.zip_with("words", "lower", _kind))
         .withColumn("values", F.transform("lower", lambda word: F.xxhash64(word)))
         .drop("text", "words", "lower")
         .withColumn("position", position)
     )
-    kinds, values = ([F.get(name, F.col("position") + at) for at in range(size)] for name in ("kinds", "values"))
+    rows = rows.withColumn("length", F.explode(F.lit([size, *shorter])) if shorter else F.lit(size))
+    kinds, values = (
+        [F.when(F.col("length") > at, F.get(name, F.col("position") + at)) for at in range(size)]
+        for name in ("kinds", "values")
+    )
     template = [F.when(kind == FIXED, value).otherwise(kind) for kind, value in zip(kinds, values)]
-    fixed_minus_slots = sum(F.when(kind == FIXED, 1).when(kind != FIXED, -1).otherwise(0) for kind in kinds)
-    rows = rows.withColumn("worded", fixed_minus_slots >= 0)
-    rows = rows.withColumn("firm", F.explode(F.when(F.col("worded"), F.lit([True])).otherwise(F.lit([True, False]))))
+    rows = rows.withColumn("worded", 2 * sum(kind.eqNullSafe(FIXED).cast("int") for kind in kinds) >= size)
+    only_firm = F.col("worded") | F.isnull(kinds[-1])
+    rows = rows.withColumn("firm", F.explode(F.when(only_firm, F.lit([True])).otherwise(F.lit([True, False]))))
     window = F.when(F.expr("firm AND NOT worded"), F.xxhash64(*values)).otherwise(F.xxhash64(*template))
     seed = F.col("firm") | F.array_contains(_in_window("kinds", size), FIXED)
     return rows.withColumns({"window": window, "seed": seed})

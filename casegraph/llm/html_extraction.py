@@ -56,8 +56,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. A page
     whose URL is null or has no host, whose host has no wrapper, or that its wrapper does not fit is read by a
-    wrapper inferred from it alone. Null or empty HTML gives an empty text. Ids are only carried along, repeated
-    rows stay repeated, no rows give no rows, and other columns are ignored.
+    wrapper inferred from it alone. Null or empty HTML gives an empty text, and a page of any length is read whole,
+    in linear time. Ids are only carried along, repeated rows stay repeated, no rows give no rows, and other columns
+    are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -2,13 +2,16 @@
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# What a tag says of its content: never part of the article, probably not, or the article itself.
-FURNITURE, HINTED, ARTICLE, MAIN = "furniture", "hinted", "article", "main"
+from xxhash import xxh3_64_hexdigest
+
+# What a tag says of its content: never part of the article, probably not, by readers, or the article itself.
+FURNITURE, HINTED, COMMENTS, ARTICLE, MAIN = "furniture", "hinted", "comments", "article", "main"
+ASIDES = frozenset((FURNITURE, HINTED, COMMENTS))
 
 PROSE_TAGS = frozenset("#text p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption".split())
 BLOCK_TAGS = PROSE_TAGS | frozenset(
@@ -26,13 +29,24 @@ ARIA_ROLES = {
     **dict.fromkeys("navigation banner contentinfo complementary search dialog alert menu".split(), FURNITURE),
     **{"article": ARTICLE, "main": MAIN},
 }
-# Words of a class or id that suggest a menu, notice, advert or reader comment.
+# Words of a class that mark a menu, notice, advert or reader comment.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner nav navbar navigation
-    menu breadcrumb breadcrumbs pagination header masthead topbar footer sidebar widget related recommended share
-    sharing social comment comments replies cookie cookies consent notice popup modal newsletter subscribe signup
-    login copyright""".split()
+    """ad ads advert adverts advertisement adsbygoogle sponsored promo nav navbar navigation breadcrumb breadcrumbs
+    pagination header masthead topbar footer sidebar widget cookie cookies popup modal newsletter subscribe signup
+    login""".split()
+)
+COMMENT_WORDS = frozenset("comment comments commentlist commentform replies disqus".split())
+# Words that do so only beside those for a place or a box: "share-bar" is furniture, but "share-price" is not.
+EVERYDAY_WORDS = frozenset(
+    "advertising sponsor banner menu related recommended share sharing social consent notice copyright".split()
+)
+LAYOUT_WORDS = frozenset(
+    """top bottom left right side main site page post entry article mobile primary secondary sub inner inline bar box
+    block area section panel row slot unit wrap wrapper container content list item items link links button buttons btn
+    icon icons tools media posts articles stories thread form text this user legal privacy gdpr""".split()
 )
+# First words of a class that describes its element instead of naming it, as in "has-sidebar" or "tag-cookies".
+DESCRIBING_WORDS = frozenset("has with without no category categories tag topic author".split())
 # Tags that end an open one without its end tag, and the tags that shield it from them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -48,10 +62,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _UNREAD_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in UNREAD_TAGS}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
+_HINT_WORDS = FURNITURE_WORDS | COMMENT_WORDS | EVERYDAY_WORDS
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them as a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Token(NamedTuple):
-    """What alignment compares of a tag: its name, its first class or id without numbers, and its role."""
+    """What alignment compares of a tag: its name, its role and a container's first class or id, without numbers."""
 
     tag: str
     name: str = ""
@@ -94,13 +111,22 @@ def _token(tag: str, attributes: str) -> Token:
     if not attributes:
         return Token(tag, "", TAG_ROLES.get(tag, ""))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    classes, own_id = list(map(_words_of, values.get("class", "").split())), _words_of(values.get("id", ""))
     role = ARIA_ROLES.get(values.get("role")) or TAG_ROLES.get(tag, "")
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         role = FURNITURE
-    elif role != FURNITURE and not FURNITURE_WORDS.isdisjoint(_words_of(" ".join(names))):
-        role = HINTED
-    return Token(tag, "-".join(_words_of(names[0]))[:40] if names else "", role)
+    elif role != FURNITURE and (hints := _hints(own_id, is_id=True).union(*map(_hints, classes))):
+        role = COMMENTS if hints & COMMENT_WORDS else HINTED
+    name = "" if tag in PROSE_TAGS else "-".join(classes[0] if classes else own_id)
+    return Token(tag, name if len(name) <= 40 else xxh3_64_hexdigest(name), role)
+
+
+def _hints(words: list[str], is_id: bool = False) -> frozenset[str]:
+    """The words by which a name marks furniture. An id may be made from any heading, so all its words are everyday."""
+    found = _HINT_WORDS.intersection(words)
+    if not found or LAYOUT_WORDS.issuperset(set(words) - found):
+        return found
+    return frozenset() if is_id or words[0] in DESCRIBING_WORDS else found - EVERYDAY_WORDS
 
 
 def _words_of(name: str) -> list[str]:
@@ -113,33 +139,36 @@ class _OpenPage:
 
     def __init__(self):
         self._open = [Node(PAGE)]
+        self._tags: list[tuple[str, bool]] = []  # all open block tags, and whether each has a node of its own
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._muted: Counter[str] = Counter()  # open inline tags, from one that is furniture on
 
     def add_text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-            if self._open[-1].token.tag == "p":
-                self._close(len(self._open) - 1)
+            self._close_nearest({"p"}, set())
             if tag in IMPLIED_ENDS:
                 self._close_nearest(*IMPLIED_ENDS[tag])
             token = _token(tag, attributes)
-            # As in a browser, absurdly deep elements become siblings. Those with a role get some more room.
-            if len(self._open) < MAX_DEPTH + 16 * bool(token.role):
+            # As in a browser, absurdly deep elements dissolve into their parent. Those that mean something go last.
+            if has_node := len(self._open) < MAX_DEPTH + 16 * (2 if token.role else tag in PROSE_TAGS):
                 self._open.append(Node(token))
+            self._depths[tag].append(len(self._tags))
+            self._tags.append((tag, has_node))
         elif tag in BREAK_TAGS:
             self._end_block()
         elif tag in INLINE_CONTAINERS:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             role = _token(tag, attributes).role
             # In highlighted code, a class such as "comment" marks content.
-            if self._muted or role == FURNITURE or role == HINTED and self._open[-1].token.tag != "pre":
+            if self._muted or role == FURNITURE or role in ASIDES and self._open[-1].token.tag != "pre":
                 self._muted[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -152,7 +181,7 @@ class _OpenPage:
 
     def finish(self) -> Node:
         self._end_block()
-        self._close(1)
+        self._close(0)
         return self._open[0]
 
     def _end_block(self) -> None:
@@ -168,12 +197,13 @@ class _OpenPage:
         parent.link_chars += node.link_chars
 
     def _close_nearest(self, tags: set[str], shields: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].token.tag in tags:
-                return self._close(depth)
-            if self._open[depth].token.tag in shields:
-                return
+        depth = max(self._depths[tag][-1] for tag in tags)
+        if depth >= 0 and all(self._depths[shield][-1] < depth for shield in shields):
+            self._close(depth)
 
     def _close(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._add(self._open.pop())
+        while len(self._tags) > depth:
+            tag, has_node = self._tags.pop()
+            self._depths[tag].pop()
+            if has_node:
+                self._add(self._open.pop())

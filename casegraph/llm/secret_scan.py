@@ -28,9 +28,10 @@ SENSITIVE_ENDINGS = {
     0.8: "pass auth bearer",
     0.55: "key salt signature",
 }
-# Last words that leave a name's meaning to the word before them, and words that make any name harmless.
+# Last words that leave a name's meaning to the word before them.
 NEUTRAL_WORDS = frozenset("value val str string text raw plain prod production live dev test old new b64 hex".split())
-HARMLESS_WORDS = frozenset("public pub primary foreign sort partition cache max min num next page".split())
+# Last words that have other meanings too, each with the words that show it to have one.
+HARMLESS_WITH = {"key": "public pub primary foreign sort partition cache", "token": "max min num next page"}
 PLACEHOLDER = re.compile(
     r"(?i)your[_ -]|example|change[_ -]?me|placeholder|redacted|dummy|xxxx|^[<\[{%].*[>\]}%]$|^(\w+://|[.~]?/)[^@]*$"
     r"|^(true|false|null|none|undefined|required|optional|string|password|secret|bearer |basic )$"
@@ -60,7 +61,8 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     that reaches a sensitive name, directly or through variables, if it scores ``min_score`` or more.
 
     Rows are scanned one by one, with no shuffle, so ids and repeats do not matter and no rows give no rows. A
-    null or empty text has an empty list. Other columns are kept, but one called ``secrets`` is replaced.
+    null or empty text has an empty list, and one of any length is read whole, in linear time. Other columns are
+    kept, but one called ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -108,7 +110,7 @@ def name_sensitivity(name: str) -> float:
     words = [word.lower() for word in _WORD_IN_NAME.findall(name)]
     while words and words[-1] in NEUTRAL_WORDS:
         words.pop()
-    if not words or HARMLESS_WORDS.intersection(words):
+    if not words or set(words[-2:-1]) & set(HARMLESS_WITH.get(words[-1], "").split()):
         return 0.0
 
     def ends_in(ending: str) -> bool:

@@ -13,13 +13,12 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
-from casegraph.llm.html_tokens import ARTICLE, FURNITURE, HINTED, MAIN, PROSE_TAGS, TEXT, Node, Token
+from casegraph.llm.html_tokens import ASIDES, PROSE_TAGS, TEXT, Node, Token
 
-# Bounds on the size of an expression. Text that it has no term for still weighs in, and is judged page by page.
+# Bounds on the size of an expression. Text that it has no term for still weighs in, and is read all the same.
 MAX_BODY_TERMS, MAX_TERMS = 64, 2000
 RESEMBLANCE = 0.5
 LINK_SHARE = 0.8  # of the text of a menu
-TEMPLATE_COUNT = 5  # A text within the article belongs to the template once so many different articles share it.
 _EVIDENT_REPEATS = 8
 
 
@@ -28,10 +27,8 @@ class Term:
     """An element or text of an expression, with totals over all ``count`` places that it has matched.
 
     ``continues`` puts a repeated term into one group with the term before it. ``constant`` is the hash of content
-    that has never differed; a text without one is a slot. ``keep`` and ``anchor`` are set on a finished wrapper.
+    that has never differed; a text without one is a slot. ``keep``, ``skip`` and ``anchor`` are set on a finished wrapper.
     ``forgotten`` is the weight of the children whose terms were dropped, ``forgotten_prose`` that of the prose ones.
-    ``contexts`` holds hashes of the different contents that a constant text was seen in, as many as make it template:
-    first those of the page, then those of the article that each element around it would hold, from the outermost in.
     """
 
     token: Token
@@ -44,10 +41,10 @@ class Term:
     repeated: bool = False
     continues: bool = False
     keep: bool = False
+    skip: bool = False
     anchor: bool = False
     forgotten: int = 0
     forgotten_prose: int = 0
-    contexts: list[list[int]] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(self, default=lambda term: list(vars(term).values()), separators=(",", ":"))
@@ -72,8 +69,11 @@ class Term:
 
 def expression_of(node: Node) -> Term:
     """The expression for one page, in which only evident repeats are folded."""
-    articles: dict[int, int] = {}
-    return _expression(node, [[_hash_content(node, node.chars - node.link_chars, articles)]], articles)
+    if node.token == TEXT:
+        return Term(TEXT, [], node.chars, node.link_chars, xxh3_64_intdigest(node.text.encode()))
+    body = list(map(expression_of, node.body))
+    content = hash(tuple(term.constant for term in body))
+    return _bounded(Term(node.token, _fold(body), node.chars, node.link_chars, content))
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
@@ -87,12 +87,7 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     wrapper.repeated |= sample.repeated
     wrapper.continues |= sample.continues
     if wrapper.constant != sample.constant:
-        wrapper.constant, wrapper.contexts = None, []
-    elif wrapper.contexts != sample.contexts:
-        wrapper.contexts = [
-            seen if len(seen) == TEMPLATE_COUNT or seen == more else sorted({*seen, *more})[:TEMPLATE_COUNT]
-            for seen, more in zip(wrapper.contexts, sample.contexts)
-        ]
+        wrapper.constant = None
     if not wrapper.body and not sample.body:
         return wrapper
     body, done = [], 0
@@ -172,50 +167,6 @@ def is_menu(item: Node | Term) -> bool:
     return item.link_chars >= LINK_SHARE * item.chars > 0
 
 
-def is_furniture(item: Node | Term, unlinked_chars: int) -> bool:
-    """A hint such as ``has-sidebar`` is overruled on an element with the title and most of ``unlinked_chars``."""
-    if item.token.role == HINTED and 2 * (item.chars - item.link_chars) > unlinked_chars:
-        return not _has_title_or_main(item)
-    return item.token.role in (FURNITURE, HINTED)
-
-
-def _has_title_or_main(item: Node | Term) -> bool:
-    return item.token.tag == "h1" or item.token.role == MAIN or any(map(_has_title_or_main, item.body))
-
-
-def _expression(node: Node, contexts: list[list[int]], articles: dict[int, int]) -> Term:
-    if node.token == TEXT:
-        return Term(TEXT, [], node.chars, node.link_chars, xxh3_64_intdigest(node.text.encode()), contexts=contexts)
-    contexts = [*contexts, [articles[id(node)]]]
-    body = [_expression(child, contexts, articles) for child in node.body]
-    content = hash(tuple(term.constant for term in body))
-    return _bounded(Term(node.token, _fold(body), node.chars, node.link_chars, content))
-
-
-def _hash_content(node: Node, unlinked_chars: int, articles: dict[int, int]) -> int:
-    """Hash a node without its furniture and menus, in which copies of one article may differ.
-
-    Which element holds the article is known only after all pages, so ``articles`` gets a hash for each, by its id.
-    """
-    if node.token == TEXT:
-        return xxh3_64_intdigest(node.text.encode())
-    hashes, places, prose_chars, largest_container = [], [], 0, 0
-    for child in node.body:
-        own, tag = _hash_content(child, unlinked_chars, articles), child.token.tag
-        is_list = tag in ("ul", "ol") or tag not in PROSE_TAGS
-        if not child.chars or is_furniture(child, unlinked_chars) or is_list and is_menu(child):
-            continue
-        if tag in PROSE_TAGS:
-            places.append(len(hashes))
-            prose_chars += child.chars if tag != "h1" else 0
-        else:
-            largest_container = max(largest_container, child.chars)
-        hashes.append(own)
-    is_span = places and node.token.role != ARTICLE and largest_container <= 2 * prose_chars
-    articles[id(node)] = hash(tuple(hashes[places[0] : places[-1] + 1] if is_span else hashes))
-    return hash(tuple(hashes))
-
-
 def _fold(terms: list[Term]) -> list[Term]:
     """Merge each term that recurs into its earlier self, and make what lies between them a repeated group.
 
@@ -268,7 +219,7 @@ def _content_chars(term: Term) -> int:
     """Unlinked characters outside furniture. A constant counts once."""
     if term.token == TEXT:
         return (term.chars - term.link_chars) // (1 if term.constant is None else term.count)
-    return 0 if term.token.role in (FURNITURE, HINTED) else term.forgotten + sum(map(_content_chars, term.body))
+    return 0 if term.token.role in ASIDES else term.forgotten + sum(map(_content_chars, term.body))
 
 
 def _commonest(terms: list[Term], how_many: int) -> list[Term]:

@@ -1,10 +1,11 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
 
 import pytest
 
-from casegraph.llm.decontamination import benchmark_leaks, drop_contaminated, flag_contaminated
+from casegraph.llm.decontamination import LeakRule, benchmark_leaks, drop_contaminated, flag_contaminated
 from casegraph.llm.queries import contaminated_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import physical_plan, rows_of
@@ -27,7 +28,9 @@ CASES = {
     "slots of the wrong type": (TEMPLATE.format(4, "Tom", "km", 5, "Ann", 4, 5), None, None),
     "only a phrase": ("We ask how far does Tom walk before Ann eats lunch.", None, None),
     "other figures": ("1 2 3 4 5 6 7 8 9 10 11", None, None),
-    "a short item within a text": ("People like to ask is water wet and then they argue.", None, None),
+    "a short item within a text": ("People like to ask is water wet and then they argue.", 2, False),
+    "a part of a short item": ("People like to ask is water dry or wet.", None, None),
+    "full names": (TEMPLATE.format("Dr. Bob Smith", 3, "km", "Mary-Jo Jones", "twenty five", "Bob", "Bob"), 0, True),
 }
 
 
@@ -62,6 +65,9 @@ RICH_ITEMS = [
     LONG.format(figures(1, 20)),
     f"which is the largest among {figures(1, 14)} and 15",
     RELAY,
+    "What is the capital of Australia?",
+    "Ann Lee pays 4 dollars for a pen. What do two cost?",
+    "Who is Tom?",
 ]
 RICH_CASES = {
     "few worded windows": (RACE.format("Bob", 7, 40, "Sue", 9, 55) + " Who ran faster?", (0, 18, True)),
@@ -70,6 +76,11 @@ RICH_CASES = {
     "an item without a worded window": (f"{prose(9)} Bo 1 lb, Al 2 lb, Jo 3 lb: who wins? yes", (2, 11, True)),
     "copied wording before other figures": (LONG.format(figures(1, 4) + " 7" * 16), (3, 20, False)),
     "parallel clauses as they are": (RELAY, (5, 23, False)),
+    "names of two words": (RACE.format("Bob Smith", 7, 40, "Mary Jones", 9, 55) + " Who ran faster?", (0, 18, True)),
+    "a short item in a quiz": ("Quiz. What is the capital of Australia? Canberra.", (6, 6, False)),
+    "a short item about another place": ("Quiz. What is the capital of New Zealand?", (6, 6, True)),
+    "an amount after its sign": ("Bo pays $6 for a pen. What do one hundred cost?", (7, 11, True)),
+    "a very short item about someone else": ("They ask: who is Ann?", None),
     "slots filled inconsistently": (RACE.format("Bob", 7, 7, "Bob", 7, 7) + " Who ran faster?", None),
     "only a table of figures": (figures(100, 60), None),
     "figures around one common word": (f"see pages {figures(100, 14)} and 200", None),
@@ -100,6 +111,33 @@ def test_the_sample_agrees_with_a_search_for_shared_runs_of_words(spark, sample_
     assert any(leaks for _, leaks in expected)
 
 
+def test_whole_matches_equal_sliding_each_template_over_each_text(spark):
+    chance = random.Random(1)
+    pools = {"name": ["Ann", "Bo", "Cy"], "number": ["1", "2", "3"], "unit": ["km", "kg"], "x": ["x"], "y": ["y"]}
+    kind_of = {word: kind for kind, words in pools.items() for word in words}
+
+    def filled(kinds):
+        return [chance.choice(pools[kind]) for kind in kinds]
+
+    def fits(item, run):
+        pairs = set(zip(item, run))
+        same_kinds = len(run) == len(item) and all(kind_of[was] == kind_of[now] for was, now in pairs)
+        return same_kinds and len(pairs) == len(set(item)) == len(set(run))
+
+    kinds = [[kind for _ in range(5) for kind in (chance.choice("xy"), chance.choice(list(pools)))] for _ in range(6)]
+    items = list(map(filled, kinds))
+    texts = [filled(chance.choices(list(pools), k=4) + chance.choice(kinds) + chance.choice(kinds)) for _ in range(200)]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if any(fits(item, text[at : at + len(item)]) for at in range(len(text)))
+    ]
+    corpus, questions = documents(spark, map(", ".join, texts)), benchmark(spark, map(", ".join, items))
+    leaks = benchmark_leaks(corpus, questions, LeakRule(window=10, min_consistency=1))
+    assert 50 < len(expected) < 350 and rows_of(leaks, "doc_id", "item_id") == expected
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = physical_plan(benchmark_leaks(documents(spark, [QUESTION]), benchmark(spark)))
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)

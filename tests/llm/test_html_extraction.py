@@ -10,6 +10,7 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
+from casegraph.llm import wrappers as wrapper_module
 from casegraph.llm.article_slots import article_blocks, mark_article
 from casegraph.llm.html_extraction import extract_main_text, infer_wrappers
 from casegraph.llm.html_tokens import parse_page
@@ -104,6 +105,8 @@ def test_a_wrapper_finds_the_articles_of_its_site(layout, first_seed):
         ("<article></article><footer>only this</footer>", []),
         ('<p hidden>no</p><p style="display: none">no</p></div></p><p>yes<a href="', ["yes"]),
         ("<div>" * 5000 + "<p>deep</p><nav>menu</nav>", ["deep"]),
+        ('<div class="ad">' + "<div>" * 500 + "</div>" * 500 + "buy</div><p>after", ["after"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", ["\ufffd A \ufffd"]),
     ],
 )
 def test_a_lone_page_with_any_markup(page, blocks):
@@ -132,7 +135,7 @@ def test_copies_of_one_page_keep_their_article_and_a_page_of_another_layout_is_r
         "<main><nav>{noise}</nav>{article}<div>{noise}</div></main>",
     ],
 )
-def test_a_text_is_template_only_if_different_articles_share_it(layout, copies):
+def test_prose_stays_however_many_articles_or_copies_share_it(layout, copies):
     def page(seed, own="", visit=0):
         article = f'<h1>{prose(4, seed)}</h1><p>{prose(40, seed)}</p>{own}<p class="z">Thanks for reading.</p>'
         return layout.format(article=article, noise=prose(5, visit))
@@ -140,11 +143,59 @@ def test_a_text_is_template_only_if_different_articles_share_it(layout, copies):
     copied = [page(99, "<blockquote>Said only here.</blockquote>", visit) for visit in range(copies)]
     pages = [*map(page, range(8)), *copied]
     wrapper = mark_article(reduce(generalise, (Term.from_json(wrapper_of(*pages[at::3]).to_json()) for at in range(3))))
-    expected = [[prose(4, seed), prose(40, seed)] for seed in range(8)]
-    expected += [[prose(4, 99), prose(40, 99), "Said only here."]] * copies
+    expected = [[prose(4, seed), prose(40, seed), "Thanks for reading."] for seed in range(8)]
+    expected += [[prose(4, 99), prose(40, 99), "Said only here.", "Thanks for reading."]] * copies
     assert [article_blocks(parse_page(own), wrapper) for own in pages] == expected
 
 
+# In these layouts {t} is a title and {p} a paragraph of the article, {x} other text, and [..] the same on all pages.
+IN_ARTICLE = "<nav>{x}</nav><article><h1>{t}</h1><p>{p}</p>%s</article><footer>{x}</footer>"
+ORDINARY_LAYOUTS = {
+    "a wrapper that has a sidebar": '<div class="layout has-sidebar"><h2>{t}</h2><p>{p}</p><p>{p}</p></div>',
+    "a wrapper named after its sidebar": '<div class="content-sidebar"><h2>{t}</h2><p>{p}</p><aside>{x}</aside></div>',
+    "a form around everything": "<form><nav>{x}</nav><div><h2>{t}</h2><p>{p}</p><p>{p}</p></div></form>",
+    "a form around the paragraphs": "<article><h1>{t}</h1><form><p>{p}</p><p>{p}</p></form></article>",
+    "a category": '<h1>{t}</h1><article class="post category-social"><p>{p}</p><p>{p}</p></article>',
+    "a teaser": "<h1>{t}</h1><div><p>{p}</p><p>{p}</p></div><article><p>{x}</p></article>",
+    "a heading's id": IN_ARTICLE % '<h2 id="related-work">[Related work]</h2><p>{p}</p>',
+    "a section's id": IN_ARTICLE % '<section id="social-impact"><h2>[Social impact]</h2><p>{p}</p></section>',
+    "an inline class": IN_ARTICLE % '<p>[It rose to <span class="share-price">12</span> today.]</p>',
+    "steps": IN_ARTICLE % ('<div class="step"><div>{t}</div><p>{p}</p></div>' * 9),
+    "links between paragraphs": IN_ARTICLE % '<ul><li><a href="/">{t}</a><li><a href="/">{t}</a></ul><p>{p}</p>',
+    "links after them": IN_ARTICLE % '<ul><li><a href="/">{x}</a><li><a href="/">{x}</a></ul>',
+    "a title with its own id": '<article><header><h1 id="{id}">{t}</h1><p>{x}</p></header><p>{p}</p></article>',
+    "a list of comments": IN_ARTICLE % '<ol class="commentlist"><li><p>{x}</p><li><p>{x}</p></ol>',
+    "nested comments": IN_ARTICLE % f"<section>{'<article><div>{x}</div><p>{x}</p></article>' * 9}</section>",
+    "shared prose": IN_ARTICLE % "<h4>[Ingredients]</h4><blockquote>[Well begun.]</blockquote><p>{p}</p>",
+    "furniture amid prose": IN_ARTICLE % '<div class="share-bar">{x}</div><p class="ad-spring">{x}</p><p>{p}</p>',
+    "a fixed appendage": IN_ARTICLE % '<div class="k">Follow us for more.</div>',
+    "many named sections": "<main><h1>{t}</h1>%s</main>" % ('<section id="{id}"><h2>{t}</h2><p>{p}</p></section>' * 3),
+    "long class names": f'<div class="{"x" * 50}a">{{x}}</div><div class="{"x" * 50}b"><h1>{{t}}</h1><p>{{p}}</p></div>',
+}
+
+
+def ordinary_page(layout, seed):
+    chance, blocks = random.Random(seed), []
+
+    def fill(slot):
+        text = slot[2] or prose({"t": 4, "p": 40, "x": 9, "id": 1}[slot[1]], chance.random())
+        blocks.extend([re.sub("<.*?>", "", text)] * (slot[1] not in ("x", "id")))
+        return text
+
+    return re.sub(r"\{(\w+)\}|\[(.*?)\]", fill, ORDINARY_LAYOUTS[layout]), blocks
+
+
+@pytest.mark.parametrize("layout", ORDINARY_LAYOUTS)
+@pytest.mark.parametrize(("size", "bounded"), [(4, True), (5, True), (500, True), (40, True), (40, False)])
+def test_an_article_is_whole_for_any_number_of_pages_and_any_bound(layout, size, bounded, monkeypatch):
+    if not bounded:
+        monkeypatch.setattr(wrapper_module, "MAX_BODY_TERMS", 10**9)
+    pages, articles = zip(*(ordinary_page(layout, seed) for seed in range(size)))
+    prune(wrapper := wrapper_of(*pages), 60 if bounded else 10**9)
+    mark_article(wrapper)
+    assert tuple(article_blocks(parse_page(page), wrapper) for page in pages) == articles
+
+
 def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     words = invented_words(300)
     page = "<nav>menu</nav><article>" + "".join(f'<p class="{word}">{word}</p>' for word in words) + "</article>"
@@ -169,7 +220,8 @@ def test_a_host_with_hundreds_of_ids_and_no_article_element_loses_no_block(part,
         body = "".join(part.format(*texts, name=next(names)) for texts in parts)
         aside = f'<div class="k">{prose(25, seed + 0.9)}</div>'
         pages.append(f"<main><nav>menu</nav><h1>{title}</h1>{body}{aside}<footer>end</footer></main>")
-        articles.append([title, *(text for texts in parts for text in texts)])
+        links = ["more"] * ("more" in part)
+        articles.append([title, *parts[0], *(text for heading, own in parts[1:] for text in (heading, *links, own))])
     prune(wrapper := wrapper_of(*pages), max_terms)
     mark_article(wrapper)
     assert sum(article_blocks(parse_page(page), wrapper) == own for page, own in zip(pages, articles)) == len(pages)

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 import time
 
@@ -39,6 +40,16 @@ def found_in(text):
         ("A=Zx81qq77\nexport DB_PWD=${A}", ["Zx81qq77"], "DB_PWD"),
         ('a = "Zx81qq77"\nauth = f"Bearer {a}"', ["Zx81qq77"], "auth"),
         ('a = "Old1value"\na = "New2value"\npwd = a\na = "Late3value"', ["New2value"], "pwd"),
+        ('PRIMARY_DB_PASSWORD = "Qx!7aZk81mq0Lp"', ["Qx!7aZk81mq0Lp"], "PRIMARY_DB_PASSWORD"),
+        ('- name: DB_PASSWORD\n  value: "Qx!7aZk81"', ["Qx!7aZk81"], "DB_PASSWORD"),
+        ('<add key="DbPassword" value="Qx!7aZk81"/>', ["Qx!7aZk81"], "DbPassword"),
+        ("<name>db.pwd</name>\n<value>Qx!7aZk81</value>", ["Qx!7aZk81"], "db.pwd"),
+        ('pwd =\n    "Qx!7aZk81"', ["Qx!7aZk81"], "pwd"),
+        ("pwd: >-\n  Qx!7aZk81\nauth:\n  user1: Bob12345", ["Qx!7aZk81"], "pwd"),
+        ('user, pwd, host = "Bob12345", "Qx!7aZk81", "h0st-Name1"', ["Qx!7aZk81"], "pwd"),
+        ('(user, pwd) = ("Bob12345", "Qx!7aZk81")', ["Qx!7aZk81"], "pwd"),
+        ('connect(\n    host, pwd="Qx!7aZk81", user="Bob12345")', ["Qx!7aZk81"], "pwd"),
+        (r'{"body": "{\"pwd\": \"Qx!7aZk81\", \"user\": \"Bob12345\"}"}', ["Qx!7aZk81"], "pwd"),
     ],
 )
 def test_literals_are_followed_to_sensitive_names(text, literals, target):
@@ -93,6 +104,26 @@ def test_names_are_judged_by_their_last_words():
     assert list(map(name_sensitivity, names)) == [1, 1, 1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_literals_are_those_that_running_the_program_puts_into_sensitive_names(seed):
+    chance, held, lines, reached = random.Random(seed), {}, [], set()
+    for _ in range(25):
+        terms = [chance.choice([*held, *[f'"Zx!{chance.getrandbits(40)}"'] * 4]) for _ in range(chance.randint(1, 3))]
+        names = chance.sample(["a", "b", "c", "d", "e", "db_pwd"], chance.choice([1, len(terms)]))
+        values = [held.get(term, {term.strip('"')}) for term in terms]
+        held |= dict(zip(names, values if len(names) > 1 else [set().union(*values)]))
+        lines.append(f"{', '.join(names)} = {(', ' if len(names) > 1 else ' + ').join(terms)}")
+        reached |= held.get("db_pwd", set())
+    assert {literal for _, literal, _ in found_in("\n".join(lines))} == reached
+
+
+@pytest.mark.parametrize("unit", ["a,", "a,b=", "\na,b=", "\\", 'a=\\"', "a=\n'", "a=\n b", "name=a ", 'name=\\"'])
+def test_hostile_tuples_and_escapes_take_linear_time(unit):
+    started = time.process_time()
+    find_secrets("x=\n" + unit * 50_000, 0.5)
+    assert time.process_time() - started < 5
+
+
 def shapes_in(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = {
