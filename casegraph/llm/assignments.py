@@ -16,7 +16,7 @@ _TYPE = r"(?:&?str|[Ss]tring|bytes|Final|Optional)(?:\[\w+\])?"
 _BINDING = re.compile(
     rf"""
       (?<![\w.-]) (?:
-          (?i:name|key) [\\"']*+ [ \t]*+ [:=>] [ \t\\"']*+ (?P<entry>{_NAME}) (?:</\w+>)? [\s\\"',<]++
+          <? (?i:name|key) [\\"']*+ [ \t]*+ [:=>] [ \t\\"']*+ (?P<entry>{_NAME}) (?:</\w+>)? [\s\\"',<]++
           (?i:value) [\\"']*+ [ \t]*+ [:=>]
         | -* (?P<assigned>{_NAME}) (?:\\*+["'])?[\])]? (?:[ \t]*+:?[ \t]*+{_TYPE})? [ \t]*+
           (?::=|=>|<-|=(?!=)|(?<!\)):(?![:/]))
@@ -81,7 +81,8 @@ def assignments(text: str) -> list[Assignment]:
     latest: dict[str, int] = {}
     rests: dict[int, int] = {}  # the assignment for the rest of a concatenation, by where that starts
     quoted = _QuotedValues()
-    for name, first in _bindings(text):
+
+    def read(name: str, first: re.Match | None) -> int:
         links, room = [(0, link := Assignment(name, [], []))], _LINK_OPERANDS
         for operand in _operands(text, first, quoted.end_around(first)) if first else ():
             # Where a value runs into one that was read before, it shares the rest, so nothing is read over and over.
@@ -101,7 +102,10 @@ def assignments(text: str) -> list[Assignment]:
             if not link.name:
                 rests[start] = len(found)
             found.append(link)
-        latest[_variable(name)] = len(found) - 1
+        return len(found) - 1
+
+    for statement in _statements(text):
+        latest.update({_variable(name): read(name, first) for name, first in statement})
     return found
 
 
@@ -144,13 +148,13 @@ class _QuotedValues:
         return min((end for end in self._open_ends if end >= operand.end()), default=len(operand.string))
 
 
-def _bindings(text: str) -> Iterator[tuple[str, re.Match | None]]:
-    """Each name that is bound, with the first operand of its value. In ``a, b = 1, 2`` each gets its own."""
+def _statements(text: str) -> Iterator[list[tuple[str, re.Match | None]]]:
+    """The names that are bound at once, as in ``a, b = b, 2``, each with the first operand of its value."""
     unpackings, position = {names.end(1): names for names in _UNPACKING.finditer(text)}, 0
     while binding := _BINDING.search(text, position):
         names = unpackings.get(binding.end(binding.lastgroup))
         bound = names and _unpacked(text, names) or [(binding[binding.lastgroup], _OPERAND.match(text, binding.end()))]
-        yield from bound
+        yield bound
         first = bound[0][1]
         position = first.end("bare") if first and first["bare"] else binding.end()
 
