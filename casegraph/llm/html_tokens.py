@@ -117,7 +117,8 @@ def _token(tag: str, attributes: str) -> Token:
         role = FURNITURE
     elif role != FURNITURE and (hints := _hints(own_id, is_id=True).union(*map(_hints, classes))):
         role = COMMENTS if hints & COMMENT_WORDS else HINTED
-    name = "" if tag in PROSE_TAGS else "-".join(classes[0] if classes else own_id)
+    # The id of a section is a target for links, made from its heading, and tells nothing of the layout.
+    name = "" if tag in PROSE_TAGS else "-".join(classes[0] if classes else own_id * (tag != "section"))
     return Token(tag, name if len(name) <= 40 else xxh3_64_hexdigest(name), role)
 
 

@@ -27,8 +27,9 @@ class Term:
     """An element or text of an expression, with totals over all ``count`` places that it has matched.
 
     ``continues`` puts a repeated term into one group with the term before it. ``constant`` is the hash of content
-    that has never differed; a text without one is a slot. ``keep``, ``skip`` and ``anchor`` are set on a finished wrapper.
-    ``forgotten`` is the weight of the children whose terms were dropped, ``forgotten_prose`` that of the prose ones.
+    that has never differed; a text without one is a slot. ``keep``, ``skip`` and ``anchor`` are set on a finished
+    wrapper. ``forgotten`` is the weight of the children whose terms were dropped, and ``forgotten_prose`` that of
+    the prose among them.
     """
 
     token: Token

@@ -170,7 +170,7 @@ ORDINARY_LAYOUTS = {
     "furniture amid prose": IN_ARTICLE % '<div class="share-bar">{x}</div><p class="ad-spring">{x}</p><p>{p}</p>',
     "a fixed appendage": IN_ARTICLE % '<div class="k">Follow us for more.</div>',
     "many named sections": "<main><h1>{t}</h1>%s</main>" % ('<section id="{id}"><h2>{t}</h2><p>{p}</p></section>' * 3),
-    "long class names": f'<div class="{"x" * 50}a">{{x}}</div><div class="{"x" * 50}b"><h1>{{t}}</h1><p>{{p}}</p></div>',
+    "long class names": f'<div id="{"x" * 50}a">{{x}}</div><div class="{"x" * 50}b"><h1>{{t}}</h1><p>{{p}}</p></div>',
 }
 
 
@@ -198,7 +198,7 @@ def test_an_article_is_whole_for_any_number_of_pages_and_any_bound(layout, size,
 
 def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     words = invented_words(300)
-    page = "<nav>menu</nav><article>" + "".join(f'<p class="{word}">{word}</p>' for word in words) + "</article>"
+    page = "<nav>menu</nav><article>" + "".join(f'<div id="{word}">{word}</div>' for word in words) + "</article>"
     wrapper = wrapper_of(page)
     assert prune(wrapper, 20) == 20 and article_blocks(parse_page(page), mark_article(wrapper)) == words
 
