@@ -25,6 +25,8 @@ from casegraph.llm.keys import prefilter, row_key, text_digest, unused_name
 from casegraph.operators.joins import splittable_join
 
 FIXED, NUMBER, UNIT, NAME = range(4)
+# The filter of item windows grows with the benchmark up to this size, at which ten million let 1 in 70 others pass.
+MAX_FILTER_WORDS = 1 << 21
 
 # A number, a word, a unit sign, or one character of a script that is written without spaces.
 _SPACELESS = r"\x{3040}-\x{9FFF}"
@@ -48,10 +50,10 @@ TITLES = "Mr Mrs Ms Dr Prof".split()
 _AMOUNT_AFTER_SIGN = r"([$€£¥]) ?([0-9]++(?:[.,][0-9]++)*+(?: (?:thousand|million|billion)\b)?)"
 _NAME = r"\p{Lu}\p{Ll}\p{L}*+"
 _NO_NAME = rf"(?!(?i:{'|'.join(SENTENCE_OPENERS + NUMBER_WORDS + UNITS)})\b)"
-_NUMBER_WORD, _UNIT_WORD = "|".join(NUMBER_WORDS), "|".join(filter(str.isalpha, UNITS))
+_NUMBER_WORD, _UNIT_WORD, _TITLE = "|".join(NUMBER_WORDS), "|".join(filter(str.isalpha, UNITS)), "|".join(TITLES)
 # Rewrites that make one token of a run. A name keeps its first word, by which later mentions call it.
 _FOLDS = (
-    (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? (?=\p{{Lu}})|{_NO_NAME}({_NAME})(?:[ -]{_NAME})++)", "$1"),
+    (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE})\.? (?=\p{{Lu}})|{_NO_NAME}({_NAME})(?:[ -]{_NAME})++)", "$1"),
     (rf"[ -](?=(?:{_NUMBER_WORD})\b)(?<=(?:[0-9]|\b(?i:{_NUMBER_WORD})).)", _JOINER),
     (rf"(?:/| per )(?=(?:{_UNIT_WORD})\b)(?<=\b(?:{_UNIT_WORD})(?:/| per ))", _JOINER),
 )
@@ -154,7 +156,7 @@ def _matching_windows(texts: DataFrame, items: DataFrame, size: int) -> DataFram
 
     def suspects(among: DataFrame, wanted: DataFrame) -> DataFrame:
         # Nearly all windows end here, in the scan's own task, before anything is copied for them.
-        return prefilter(_windows(among, size, shorter), wanted, "window").select(
+        return prefilter(_windows(among, size, shorter), wanted, "window", MAX_FILTER_WORDS).select(
             "row_key", "doc_id", "window", "reading", "position", _in_window("values", size).alias("doc_values")
         )
 

@@ -1,11 +1,13 @@
 """Identifying rows by their content, and thinning out rows before a join."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.llm.batches import whole_text
 
-FILTER_WORDS = 1 << 18
+FILTER_WORDS, BITS_PER_KEY = 1 << 18, 3
 
 
 def text_digest() -> Column:
@@ -26,15 +28,25 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = FILTER_WORDS) -> DataFrame:
     """Drop, without a shuffle, most of the ``rows`` whose key is not in ``wanted``, and never one whose key is.
 
-    The wanted keys set bits in a table of at most ``FILTER_WORDS`` 64-bit words, so the broadcast is bounded
-    however many they are. A full table lets all rows through to the exact join that must follow.
+    Each wanted key sets a few bits in one of ``max_words`` 64-bit words. Only the words in use are broadcast, so
+    the filter grows with the keys up to that bound. A full one lets all rows through to the exact join that must
+    follow.
     """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(*_bloom_filter(wanted, key, max_words), "left_semi")
+
+
+def surely_absent(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the rows that :func:`prefilter` drops."""
+    return rows.join(*_bloom_filter(wanted, key, max_words), "left_anti")
+
+
+def _bloom_filter(wanted: DataFrame, key: str, max_words: int) -> tuple[DataFrame, Column]:
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), F.lit(max_words))
+    places = (F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int") for at in range(BITS_PER_KEY))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    return F.broadcast(words), (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)

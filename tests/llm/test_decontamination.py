@@ -30,7 +30,8 @@ CASES = {
     "other figures": ("1 2 3 4 5 6 7 8 9 10 11", None, None),
     "a short item within a text": ("People like to ask is water wet and then they argue.", 2, False),
     "a part of a short item": ("People like to ask is water dry or wet.", None, None),
-    "full names": (TEMPLATE.format("Dr. Bob Smith", 3, "km", "Mary-Jo Jones", "twenty five", "Bob", "Bob"), 0, True),
+    "full names": (TEMPLATE.format("Dr. Bob Smith", 3, "km", "Mary-Jo Jones", "twenty five", "Bob", "Mary"), 0, True),
+    "full names made one": (TEMPLATE.format("Bob Smith", 3, "km", "Mary Jones", 25, "Bob", "Bob"), None, None),
 }
 
 
@@ -124,7 +125,8 @@ def test_whole_matches_equal_sliding_each_template_over_each_text(spark):
         same_kinds = len(run) == len(item) and all(kind_of[was] == kind_of[now] for was, now in pairs)
         return same_kinds and len(pairs) == len(set(item)) == len(set(run))
 
-    kinds = [[kind for _ in range(5) for kind in (chance.choice("xy"), chance.choice(list(pools)))] for _ in range(6)]
+    slots = ["name", "number", "unit", "x"]
+    kinds = [[kind for _ in range(5) for kind in (chance.choice("xy"), chance.choice(slots))] for _ in range(6)]
     items = list(map(filled, kinds))
     texts = [filled(chance.choices(list(pools), k=4) + chance.choice(kinds) + chance.choice(kinds)) for _ in range(200)]
     expected = [
