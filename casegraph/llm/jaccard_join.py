@@ -5,25 +5,28 @@ No pair of documents ever becomes a row:
 1. Equal texts are counted and go on as one.
 2. Counting the texts under each prefix of each tree settles where its leaves are. Most texts are alone in all
    their leaves, and are finished.
-3. The others are put into blocks of bounded size, near their likely partners. Two blocks that meet in a leaf
-   form a tile, so a crowded leaf is spread over many tasks.
-4. A tile checks its candidates exactly and reports one row per text: its number of links there, and the least
-   text that it is connected to. Each pair lies in one tile only, so the numbers add up.
+3. The others gather around hubs, near their likely partners. Where a hub has a crowd, each text is measured once
+   against a pivot. That proves most links among close copies, which are then counted without being listed.
+4. Texts are put into blocks of bounded size. Two blocks that meet in a leaf form a tile, unless the pivot has
+   proved all their links. So a crowded leaf is spread over many tasks.
+5. A tile checks its candidates exactly and reports one row per text: its number of links there, and the least
+   text that it is connected to. Each pair is proved or lies in one tile, never both, so the numbers add up.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.llm.batches import flat_bytes, id_and_text, text_function
-from casegraph.llm.keys import prefilter, row_key, text_digest, unused_name
-from casegraph.llm.lsh_forest import DIGIT, Forest
+from casegraph.llm.batches import flat_bytes, id_and_text, record_function, text_function
+from casegraph.llm.keys import prefilter, row_key, surely_absent, text_digest, unused_name
+from casegraph.llm.lsh_forest import DIGIT, FAR, RINGS, Forest
 from casegraph.operators.components import connected_components
 from casegraph.operators.joins import splittable_join
 
 BLOCK_BYTES = 2 << 20
+PIVOT_TEXTS = 15
 _BYTES_PER_TEXT = 2 << 10  # Added to each text's size, which bounds the number of texts in a block too.
 
 
@@ -35,22 +38,31 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), block_bytes: i
 
     A text of fewer words than a shingle is linked only to texts of the same words; so null, empty and blank
     texts form one class. Repeated rows are copies like any others. A row with a null id takes part, and a class
-    of only such rows has a null name. No rows give no rows. Other columns are ignored.
+    of only such rows has a null name. A text of any length is compared by all its shingles. No rows give no rows.
+    Other columns are ignored.
     """
     rows = _signed_rows(documents, forest)
-    classes = _classes_of_texts(documents, rows, forest, block_bytes).where("n_links > 0")
+    classes = _classes_of_texts(documents, rows, forest, block_bytes, count_links=True).where("n_links > 0")
     return splittable_join(rows.select("doc_id", "digest"), classes, "digest", "left").selectExpr(
         "doc_id", "ifnull(class_id, doc_id) AS class_id", "ifnull(n_links, 0) AS n_links"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Exactly one row of each class of :func:`jaccard_join`, one with the least ``doc_id``, with all its columns."""
-    classes = _classes_of_texts(documents, _signed_rows(documents, forest), forest, block_bytes)
-    key = unused_name(documents, "row_key")
+    """Exactly one row of each class of :func:`jaccard_join`, one with the least ``doc_id``, with all its columns.
+
+    No link is looked for between texts that are known to be in one class. Rows that a filter shows to be alone in
+    theirs are passed on without a shuffle.
+    """
+    rows = _signed_rows(documents, forest)
+    classes = materialize(_classes_of_texts(documents, rows, forest, block_bytes, count_links=False))
+    digest, key = unused_name(documents, "digest"), unused_name(documents, "row_key")
+    linked = classes.where("n_links > 0").select(F.col("digest").alias(digest))
     firsts = classes.where("leads_class").select(row_key(F.col("class_id"), F.col("digest")).alias(key))
-    keyed = documents.withColumn(key, row_key(F.col("doc_id"), text_digest()))
-    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    digested = documents.withColumn(digest, text_digest())
+    doubtful = prefilter(digested, linked, digest).withColumn(key, row_key(F.col("doc_id"), F.col(digest)))
+    leaders = doubtful.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    return surely_absent(digested, linked, digest).union(leaders).drop(digest)
 
 
 def _signed_rows(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -62,13 +74,17 @@ def _signed_rows(documents: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _classes_of_texts(documents: DataFrame, rows: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
-    """``digest, class_id, n_links, leads_class`` for each distinct text."""
+def _classes_of_texts(
+    documents: DataFrame, rows: DataFrame, forest: Forest, block_bytes: int, count_links: bool
+) -> DataFrame:
+    """``digest, class_id, n_links, leads_class`` for each distinct text. Uncounted links are only 0 or more."""
     kept = [F.any_value(name).alias(name) for name in ("size", "signature")]
     merged = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
     texts = materialize(rows.groupBy("digest").agg(*merged, *kept))
-    leaves = materialize(_shared_leaves(texts, forest))
-    found = materialize(_check_tiles(_tile_members(documents, texts, leaves, block_bytes), forest))
+    candidates = _candidates(documents, texts, forest)
+    seats = materialize(_seats(_with_rings(candidates, forest, block_bytes), block_bytes, count_links))
+    proved = seats.where("proved_links > 0").select("digest", "proved_links", "centre")
+    found = materialize(_check_tiles(_tile_members(candidates, seats), forest)).union(proved)
 
     components = connected_components(found.select("digest", "connected_to")).toDF("digest", "component")
     links = found.groupBy("digest").agg(F.sum("links").alias("links")).join(components, "digest", "left")
@@ -111,30 +127,82 @@ def _shared_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
     return splittable_join(nodes, eligible, "node").groupBy("digest", "size", "tree").agg(*leaf)
 
 
-def _tile_members(documents: DataFrame, texts: DataFrame, leaves: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text that shares a leaf, once for every tile ``low, high`` in which it has a candidate."""
-    homes = leaves.groupBy("digest", "size").agg(
-        F.max_by("least_member", F.struct("members", "node")).alias("hub"),
-        F.collect_list(F.struct("tree", "depth")).alias("matches"),
+def _candidates(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The texts that share a leaf, each with its ``matches`` and a ``hub``: the least text in its fullest leaves."""
+    leaves = _shared_leaves(texts, forest).groupBy("digest")
+    homes = leaves.agg(
+        F.collect_list(F.struct("tree", "depth", "node")).alias("matches"),
+        F.collect_set(F.struct("members", "least_member")).alias("leaves"),
+        F.max("members").alias("most"),
     )
-    parts = homes.groupBy("hub").agg(F.ceil(F.sum(F.col("size") + _BYTES_PER_TEXT) / block_bytes).alias("parts"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    blocks = materialize(splittable_join(homes, parts, "hub").select("digest", "matches", block.alias("block")))
-
-    seats = leaves.select("digest", "node").join(blocks.select("digest", "block"), "digest")
-    neighbours = seats.selectExpr("node", "block AS other").distinct()
-    meetings = splittable_join(seats, neighbours, "node").select("digest", "other").distinct()
+    hub = "array_min(filter(leaves, leaf -> 2 * leaf.members >= most).least_member) AS hub"
+    homes = materialize(homes.selectExpr("digest", "matches", hub))
 
-    wanted = blocks.join(texts, "digest").withColumn("row_key", row_key(F.col("first_id"), F.col("digest")))
-    bodies = prefilter(id_and_text(documents).withColumn("digest", text_digest()), blocks, "digest")
+    wanted = homes.join(texts, "digest").withColumn("row_key", row_key(F.col("first_id"), F.col("digest")))
+    bodies = prefilter(id_and_text(documents).withColumn("digest", text_digest()), homes, "digest")
     own_key = row_key(F.col("doc_id"), F.col("digest")).alias("row_key")
-    bodies = bodies.select(own_key, "text").dropDuplicates(["row_key"])
-    return (
-        wanted.join(meetings, "digest")
-        .join(bodies, "row_key")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("low", "high", "block", "digest", "copies", "signature", "matches", "text")
+    joined = wanted.join(bodies.select(own_key, "text").dropDuplicates(["row_key"]), "row_key")
+    return materialize(joined.withColumn("size", F.col("size") + _BYTES_PER_TEXT).drop("row_key", "first_id"))
+
+
+def _with_rings(candidates: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
+    """Each candidate's ``ring`` around the pivot of its hub. A hub that fits into one block needs no pivot."""
+
+    def pivot_of(sample: pa.Table) -> pa.Table:
+        return pa.table({"hub": sample["hub"][:1], "pivot": [forest.pivot(sample["text"].combine_chunks())]})
+
+    kept = ["digest", "hub", "size", "copies", F.col("matches.node").alias("nodes")]
+    crowded = materialize(candidates.groupBy("hub").agg(F.sum("size").alias("bytes")).where(f"bytes > {block_bytes}"))
+    others = splittable_join(candidates, crowded, "hub", "left_anti").select(*kept, F.lit(FAR).alias("ring"))
+    lot = F.pmod(F.hash("digest"), PIVOT_TEXTS)
+    lots = splittable_join(candidates, crowded, "hub", "left_semi").groupBy("hub", lot)
+    samples = lots.agg(F.min_by("text", "digest").alias("text"))
+    pivots = materialize(samples.groupBy("hub").applyInArrow(pivot_of, "hub long, pivot binary"))
+    ring = record_function(forest.rings, pa.int32())(F.col("text"), F.col("pivot"))
+    return others.union(splittable_join(candidates, pivots, "hub").select(*kept, ring))
+
+
+def _seats(ringed: DataFrame, block_bytes: int, count_links: bool) -> DataFrame:
+    """Give each text a ``zone`` and a ``block`` in it, its ``proved_links``, and its hub's innermost text.
+
+    A zone is a run of rings that fill about a block or more, named by the outermost. Two zones of a hub are linked
+    throughout if they add up to ``RINGS`` at most. Where links are not counted, all texts that are proved to be
+    linked to the ``centre`` can be one such zone.
+    """
+    totals = [F.sum("size").alias("bytes"), F.sum("copies").alias("rows"), F.min("digest").alias("first")]
+    rings, hub = ringed.groupBy("hub", "ring").agg(*totals), Window.partitionBy("hub")
+    if count_links:
+        stretch = F.floor((F.sum("bytes").over(hub.orderBy("ring")) - F.col("bytes")) / block_bytes)
+        rings, zone = rings.withColumn("stretch", stretch), F.max("ring").over(Window.partitionBy("hub", "stretch"))
+    else:
+        zone = F.when(F.col("ring") + F.min("ring").over(hub) <= RINGS, 0).otherwise(FAR)
+    in_reach = f"aggregate(zones, 0L, (total, it) -> total + if(it.zone + zone <= {RINGS}, it.rows, 0)) AS in_reach"
+    zones = rings.withColumn("zone", zone).withColumns(
+        {
+            "zones": F.collect_list(F.struct("zone", "rows")).over(hub),
+            "centre": F.min_by("first", "ring").over(hub),
+            "parts": F.ceil(F.sum("bytes").over(Window.partitionBy("hub", "zone")) / block_bytes),
+        }
+    )
+    zones = zones.selectExpr("hub", "ring", "zone", "centre", "parts", in_reach)
+    zoned = splittable_join(ringed, zones, ["hub", "ring"])
+    block = "xxhash64(hub, zone, pmod(xxhash64(digest), parts)) AS block"
+    proved_links = f"in_reach - if(2 * zone <= {RINGS}, copies, 0) AS proved_links"
+    return zoned.selectExpr("digest", "nodes", "struct(hub, zone) AS area", block, proved_links, "centre")
+
+
+def _tile_members(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each text once for every tile ``low, high`` in which it shares a leaf with one that it may not be linked to."""
+    places = seats.select("digest", "area", "block", F.explode("nodes").alias("node"))
+    present = materialize(places.drop("digest").distinct())
+    neighbours = present.selectExpr("node", "area AS there", "block AS other")
+    unproved = splittable_join(present.select("node", "area").distinct(), neighbours, "node").where(
+        f"area.hub != there.hub OR area.zone + there.zone > {RINGS}"
     )
+    meetings = splittable_join(places, unproved, ["node", "area"]).select("digest", "block", "other").distinct()
+    tiles = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    members = candidates.join(meetings, "digest").withColumns(tiles)
+    return members.select(*tiles, "block", "digest", "copies", "signature", "matches.tree", "matches.depth", "text")
 
 
 def _check_tiles(members: DataFrame, forest: Forest) -> DataFrame:
@@ -142,9 +210,8 @@ def _check_tiles(members: DataFrame, forest: Forest) -> DataFrame:
 
     def check(tile: pa.Table) -> pa.Table:
         (tile,) = tile.sort_by("digest").combine_chunks().to_batches()
-        depths, matches = np.full((len(tile), forest.trees), forest.depth), tile["matches"]
-        trees, lengths = (field.to_numpy() for field in matches.flatten().flatten())
-        depths[matches.value_parent_indices().to_numpy(), trees] = lengths
+        depths, trees = np.full((len(tile), forest.trees), forest.depth), tile["tree"]
+        depths[trees.value_parent_indices().to_numpy(), trees.flatten().to_numpy()] = tile["depth"].flatten()
         leaves = forest.leaves(flat_bytes(tile["signature"])[0].view(DIGIT), depths)
         sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else tile["block"].to_numpy()
 

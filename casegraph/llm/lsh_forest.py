@@ -5,17 +5,20 @@ each tree a text is labelled by a string of MinHash digits, and two texts of sim
 ``d`` digits with probability ``s ** d``. So each digit by which a match is shortened raises the recall.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from casegraph.llm.batches import binary_runs, bounds_of, ranges
+from casegraph.llm.batches import binary_runs, bounds_of, ranges, strings
 from casegraph.llm.words import hashed_words
 
 DIGIT = np.dtype("<u2")
 MAX_DIGITS = 16
+RINGS = 64
+FAR = RINGS + 1
 _WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
 
@@ -90,6 +93,28 @@ class Forest:
         leaves[order[1:]] = np.cumsum(shared_digits < depths.ravel()[order[1:]])
         return leaves.reshape(depths.shape)
 
+    def pivot(self, texts: pa.Array) -> bytes:
+        """The sorted shingles that most of the texts have: for edited copies, those of their original."""
+        shingles, bounds = self.shingles(texts)
+        held = np.concatenate([_distinct(own) for own in np.split(shingles, bounds[1:-1])])
+        distinct, holders = np.unique(held, return_counts=True)
+        return distinct[2 * holders > len(texts)].tobytes()
+
+    def rings(self, texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        """How far each text is from its pivot. Two whose rings add up to ``RINGS`` at most are surely linked.
+
+        At worst, two texts lack different shingles of a pivot and add different ones. Their similarity is then
+        ``(pivot - lacking - lacking') / (pivot + added + added')``. That reaches the threshold ``t`` as long as
+        their two ``lacking + t * added`` share ``(1 - t) * pivot``; a ring is one text's part of this, rounded up.
+        """
+        (shingles, bounds), rings = self.shingles(texts), []
+        for own, pivot in zip(map(_distinct, np.split(shingles, bounds[1:-1])), strings(pivots)):
+            pivot = np.frombuffer(pivot, np.uint64)
+            common = len(own) + len(pivot) - len(_distinct(np.concatenate([own, pivot])))
+            used, slack = len(pivot) - common + self.threshold * (len(own) - common), (1 - self.threshold) * len(pivot)
+            rings.append(math.ceil(RINGS * used / slack) if used < slack else FAR)
+        return pa.array(rings, pa.int32())
+
     def links(self, texts: pa.Array, leaves: np.ndarray, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each text with those on a later side that share a leaf with it and truly reach the threshold."""
         shingles, bounds = self.shingles(texts)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from casegraph.llm import jaccard_join as join_module
 from casegraph.llm.batches import flat_bytes
 from casegraph.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from casegraph.llm.lsh_forest import DIGIT, Forest
+from casegraph.llm.lsh_forest import DIGIT, RINGS, Forest
 from casegraph.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, invented_words, prose
 from tests.support.tables import rows_of
@@ -42,7 +43,39 @@ def test_a_crowd_of_copies_a_chain_and_borderline_pairs_lose_no_link_across_tile
     texts = dict(enumerate([*crowd, *chain, *borderline, crowd[0].upper().replace(" ", "\n ")]))
     expected = by_all_pairs(texts)
     assert [links for *_, links in expected[230:234]] == [1, 1, 0, 0] and expected[229][1] == 200
-    assert rows_of(jaccard_join(documents(cluster_like, list(texts.items())), block_bytes=40_000)) == expected
+    corpus = documents(cluster_like, list(texts.items()))
+    assert rows_of(jaccard_join(corpus, block_bytes=40_000)) == expected
+    leaders = sorted({(class_id,) for _, class_id, _ in expected})
+    assert rows_of(drop_near_duplicates(corpus, block_bytes=40_000), "doc_id") == leaders
+
+
+def edited_copies(count, most_edits, words=200):
+    chance, original = random.Random(count), invented_words(words)
+    edits = [set(chance.sample(range(words), chance.randint(1, most_edits))) for _ in range(count)]
+    return [" ".join(f"x{n}" if at in own else word for at, word in enumerate(original)) for n, own in enumerate(edits)]
+
+
+def test_rings_prove_most_links_of_a_crowd_and_never_a_false_one():
+    forest, texts = Forest(), pa.array([*edited_copies(150, most_edits=5), prose(170), prose(230), ""])
+    rings = forest.rings(texts, pa.array([forest.pivot(texts[:15])] * len(texts))).to_pylist()
+    everyone = forest.links(texts, np.zeros((len(texts), 1)), np.arange(len(texts)))
+    linked = {(text, other) for text, others in everyone for other in others.tolist()}
+    proved = {(one, other) for one, other in combinations(range(len(texts)), 2) if rings[one] + rings[other] <= RINGS}
+    assert proved <= linked and 0.8 * len(linked) < len(proved) and len(linked) < 5000
+
+
+def test_close_copies_are_compared_with_their_pivot_and_not_with_each_other(spark, monkeypatch):
+    check_tiles, compared = join_module._check_tiles, []
+
+    def counting(members, forest):
+        compared.append(sum(row["count"] ** 2 for row in members.groupBy("low", "high").count().collect()))
+        return check_tiles(members, forest)
+
+    monkeypatch.setattr(join_module, "_check_tiles", counting)
+    for count in (500, 2000):
+        classes = jaccard_join(documents(spark, edited_copies(count, most_edits=2) * 2), block_bytes=100_000)
+        assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(0, 2 * count - 1, 2 * count)]
+    assert compared == [0, 0]
 
 
 def test_shorter_prefixes_find_pairs_at_the_threshold_as_often_as_promised():
