@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casegraph.session import submit
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -42,6 +49,10 @@ class Folder:
         """The qualified location with special characters escaped."""
         return self._files.makeQualified(self._path(self.location)).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The location as PyArrow's file systems name it, for tasks that open files themselves."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def new_temporary(self, prefix: str) -> str:
         """Make a subfolder under a name of its own, which goes again when this program ends."""
         made = self.path(f"{prefix}-{uuid.uuid4().hex}")
@@ -49,6 +60,16 @@ class Folder:
         self._files.deleteOnExit(self._path(made))
         return made
 
+    @contextmanager
+    def short_lived(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a name of its own, which goes again when the block ends."""
+        made = self.path(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path(made))
+        try:
+            yield made
+        finally:
+            self._files.delete(self._path(made), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.path(name)))
         try:
@@ -74,6 +95,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Scratch tables hold personal data, so they lie in a folder of this run that is removed when the run ends.
     Only a local session falls back on a temporary folder; on a cluster, executors would not share it.
     """
+    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread makes in it. A stream must not pile them up."""
+    with Folder(spark, _run_folder(spark)).short_lived("scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -83,7 +119,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         root = context.getCheckpointDir()
     if root not in _own_folders:
         _own_folders[root] = Folder(spark, root).new_temporary("casegraph")
-    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
+    return _own_folders[root]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -95,3 +131,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        running = [submit(pool, frame.sparkSession, copy_context().run, materialize, frame) for frame in frames]
+    return [future.result() for future in running]

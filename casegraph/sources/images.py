@@ -26,7 +26,7 @@ def read_files(spark: SparkSession, source: str, subfolder: str, wanted: Column
     """
     folder, wanted = Folder(spark, source), F.lit(True) if wanted is None else wanted
     if folder.exists(subfolder):
-        root = folder.uri().replace("s3a://", "s3://", 1)
+        root = folder.arrow_uri()
         return _read_listed(_list_files(spark, root, subfolder).where(wanted), root)
     packed = read_table(spark, source, "photo_files")
     return packed.where(F.col("file_path").startswith(f"{subfolder}/") & wanted).select("file_path", "file_bytes")

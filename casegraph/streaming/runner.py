@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from casegraph.folders import scratch_scope
 from casegraph.sources.schemas import TABLES
 from casegraph.store import Load, Store
 
@@ -28,7 +29,8 @@ def stream_loads(
     """Run ``apply`` on each micro-batch as one atomic load.
 
     Spark replays the last batch after a stop. The batch's number is committed together with its rows, so a
-    replay of a batch that did reach the store is recognised and skipped; even counts stay exact.
+    replay of a batch that did reach the store is recognised and skipped; even counts stay exact. The scratch tables
+    of a batch go when it ends.
     """
     position = f"stream.{name}"
 
@@ -36,7 +38,7 @@ def stream_loads(
         # The stream's id tells a replay from a fresh start after its checkpoint was lost.
         stream_id = json.loads(store.folder.read_text(f"streams/{name}/metadata"))["id"]
         if store.snapshot().notes.get(position) != [stream_id, number]:
-            with store.load(name) as load:
+            with scratch_scope(store.spark), store.load(name) as load:
                 apply(load, batch)
                 load.note(position, [stream_id, number])
 

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casegraph import Store
+from casegraph.folders import Folder, materialize, materialize_all
 from casegraph.operators.selection import id_ranges
+from casegraph.operators.set_rows import SetRows
 from casegraph.sources.feeds import HEADERS
 from casegraph.streaming import custody, dispatch
-from casegraph.streaming.runner import watch_extracts
+from casegraph.streaming.runner import stream_loads, watch_extracts
 from tests.support.tables import arrow_table, rows_of
 
 
@@ -120,3 +122,18 @@ def test_no_custody_file_counts_twice_even_if_the_stream_dies_just_after_storing
     assert rows_of(custody.custody_bookings(store)) == [("9", ["1", "3"], ["PC 1"], 2, 2)]
     reasons = [reason for (reason,) in rows_of(store.quarantine("custody_files"), "reason")]
     assert reasons == ["bad_quoting", "bad_quoting", "missing_id", "wrong_width"]
+
+
+def test_the_scratch_tables_of_a_batch_go_with_it_and_others_stay(spark, store, drop_folder):
+    calls, earlier, made = drop_folder("dispatch_calls"), materialize(spark.range(3)), []
+
+    def apply(load, batch):
+        tables = [materialize(batch), *materialize_all(spark.range(1), spark.range(2))]
+        made.extend(table.inputFiles()[0] for table in tables)
+        load.merge(SetRows.table("calls", tables[0]))
+
+    for _ in range(2):
+        calls.drop({}, {})
+        stream_loads(calls.stream, store, "calls", apply).awaitTermination()
+    assert len(made) == 6 and not any(Folder(spark, path).exists("") for path in made)
+    assert store.read("calls").count() == 4 and earlier.count() == 3
