@@ -88,10 +88,12 @@ def fit_link_model(
 ) -> LinkModel:
     """Learn from two tables of :func:`with_rarities`, and the distinct ``left, right`` pairs that may match.
 
-    No step depends on the order or partitioning of rows, so a rerun learns the same model.
+    A candidate with a column ``pairs`` stands for that many that agree as it does. No step depends on the order or
+    partitioning of rows, so a rerun learns the same model.
     """
-    patterns = candidates.groupBy(*(field.level() for field in fields), _shared_rarity(fields)).count()
-    counted = np.array(sorted(patterns.collect()), float).reshape(-1, len(fields) + 2)
+    pairs = F.sum("pairs" if "pairs" in candidates.columns else F.lit(1)).alias("pairs")
+    patterns = candidates.groupBy(*(field.level() for field in fields), _shared_rarity(fields)).agg(pairs)
+    counted = np.array(sorted(patterns.where("pairs > 0").collect()), float).reshape(-1, len(fields) + 2)
     totals = _agreement_totals(left, right, fields, partners)
     return expectation_maximisation(counted[:, :-2].astype(int), counted[:, -2], counted[:, -1], totals)
 

@@ -1,13 +1,13 @@
 """Similarity joins that find near-equal texts without comparing all pairs."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.functions.text import Cell, column, quoted
+from casegraph.functions.text import Cell, column
+from casegraph.operators.blocking import Blocking, within_days, within_edits
 from casegraph.operators.joins import splittable_join, with_group_size
 
 TILE_ROWS = 2_000
@@ -35,62 +35,42 @@ def tiled_join(left: DataFrame, right: DataFrame, bucket: str, tile_rows: int =
     return dealt.drop("_slot", "_tiles").join(copied.hint("merge"), [bucket, "_tile"]).drop(bucket, "_tile")
 
 
-def edit_distance_join(
-    left: DataFrame, right: DataFrame, block: str, texts: Sequence[str], max_edits: int
-) -> DataFrame:
-    """All pairs with equal ``block`` whose ``texts`` differ by at most ``max_edits`` in total.
+def blocked_pairs(left: DataFrame, right: DataFrame, *blockings: Blocking) -> DataFrame:
+    """The ``left, right`` rows, as structs, that share a key of any of the blockings; once for each such key."""
 
-    Both inputs hold distinct rows without nulls; the result is ``left, right`` (structs) and ``edits``. Only the
-    :func:`segment_pairs` are measured, for blocks and texts of every size.
-    """
-    distances = [F.levenshtein(f"left.{text}", f"right.{text}", max_edits) for text in texts]
-    edits = sum(F.nullif(distance, F.lit(-1)) for distance in distances)
-    pairs = segment_pairs(left, right, block, F.concat_ws("|", *texts), max_edits)
-    return pairs.select("left", "right", edits.alias("edits")).where(F.col("edits") <= max_edits).distinct()
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        keys = F.posexplode(F.array(*(getattr(blocking, side) for blocking in blockings))).alias("_at", "_keys")
+        listed = rows.select(F.struct(*map(column, rows.columns)).alias(side), keys)
+        hashed = listed.select(side, "_at", F.explode(F.array_distinct("_keys")).alias("_key"))
+        return hashed.select(side, F.xxhash64("_at", "_key").alias("_bucket"))
 
+    return tiled_join(keyed(left, "left"), keyed(right, "right"), "_bucket")
 
-def segment_pairs(left: DataFrame, right: DataFrame, block: str, text: Column, max_edits: int) -> DataFrame:
-    """The ``left, right`` rows of a block whose texts could be within ``max_edits``, some of them repeatedly.
 
-    A left text is cut into one segment more than there may be edits, so one segment survives them all. There is
-    even one with no more edits before it than segments, and likewise after it. That leaves few places where it can
-    lie in a right text (Li et al., "Pass-Join", 2011), and a right row asks for each. No close pair is missed.
-    """
-    segments, slack = max_edits + 1, range(-max_edits, max_edits + 1)
-
-    def keyed(rows: DataFrame, name: str, probes: list[tuple[int, int, int]]) -> DataFrame:
-        keys = []
-        for segment, longer, shift in probes:
-            start, end = (f"int((_length - {longer}) * {at} DIV {segments})" for at in (segment, segment + 1))
-            piece = f"substring(_text, {start} + {shift + 1}, {end} - {start})"
-            keys.append(f"xxhash64({quoted(block)}, _length - {longer}, {segment}, {piece})")
-        measured = rows.withColumn("_text", text).withColumn("_length", F.length("_text"))
-        bucket = F.expr(f"explode(array_distinct(array({', '.join(keys)}))) AS _bucket")
-        return measured.select(F.struct(*rows.columns).alias(name), bucket)
-
-    places = [
-        (segment, longer, shift)
-        for segment, longer, shift in product(range(segments), slack, slack)
-        if abs(shift) <= segment and abs(longer - shift) <= max_edits - segment
-    ]
-    own = [(segment, 0, 0) for segment in range(segments)]
-    return tiled_join(keyed(left, "left", own), keyed(right, "right", places), "_bucket")
+def total_edits(texts: Sequence[str], max_edits: int) -> Column:
+    """By how many edits the ``texts`` of the structs ``left`` and ``right`` differ; null beyond ``max_edits``."""
+    distances = (F.levenshtein(F.col("left")[text], F.col("right")[text], max_edits) for text in texts)
+    # A distance beyond the limit comes as -1, which this turns into one more than the limit.
+    total = sum(F.pmod(distance, max_edits + 2) for distance in distances)
+    return F.when(total <= max_edits, total)
 
 
-def near_date_join(left: DataFrame, right: DataFrame, on: Sequence[str], day: str, max_days: int) -> DataFrame:
-    """All pairs equal in ``on`` whose dates are at most ``max_days`` apart: ``left, right, day_gap``.
+def edit_distance_join(
+    left: DataFrame, right: DataFrame, block: str, texts: Sequence[str], max_edits: int
+) -> DataFrame:
+    """All pairs with equal ``block`` whose ``texts`` differ by at most ``max_edits`` in total.
 
-    Dates are cut into periods just longer than the gap, so a row meets only three periods of its key.
+    Both inputs hold distinct rows; the result is ``left, right`` (structs) and ``edits``. Only the pairs that share
+    a segment are measured, for blocks and texts of every size.
     """
-    period = F.floor(F.unix_date(day) / (max_days + 1))
+    pairs = blocked_pairs(left, right, within_edits(block, texts, max_edits))
+    return pairs.withColumn("edits", total_edits(texts, max_edits)).dropna(subset="edits").distinct()
 
-    def keyed(rows: DataFrame, name: str, periods: Column) -> DataFrame:
-        listed = rows.dropna(subset=[*on, day]).withColumn("_period", F.explode(periods))
-        return listed.select(F.struct(*rows.columns).alias(name), F.struct(*on, "_period").alias("_bucket"))
 
-    ours, theirs = keyed(left, "left", F.array(period)), keyed(right, "right", F.sequence(period - 1, period + 1))
-    gap = F.abs(F.datediff(f"left.{day}", f"right.{day}"))
-    return tiled_join(ours, theirs, "_bucket").where(gap <= max_days).select("left", "right", gap.alias("day_gap"))
+def near_date_join(left: DataFrame, right: DataFrame, on: Sequence[str], day: str, max_days: int) -> DataFrame:
+    """All pairs equal in ``on`` whose dates are at most ``max_days`` apart: ``left, right, day_gap``."""
+    gap = F.abs(F.datediff(F.col("left")[day], F.col("right")[day]))
+    return blocked_pairs(left, right, within_days(on, day, max_days)).where(gap <= max_days).withColumn("day_gap", gap)
 
 
 def word_trigrams(text: Cell) -> Column:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
+from casegraph.operators.blocking import within_days, within_edits
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import splittable_join, union_all
-from casegraph.operators.similarity import edit_distance_join, near_date_join
+from casegraph.operators.similarity import blocked_pairs, total_edits
 from casegraph.plans.health.visits import patient_id
 from casegraph.plans.linking.signatures import person_mentions
 from casegraph.store import Store
@@ -58,9 +59,11 @@ def link_health_jail_fuzzy(
     subjects = signed.where("system = 'jail'").selectExpr("source_id AS mni_no", "signature AS right")
     ours, theirs = patients.select("left.*").distinct(), subjects.select("right.*").distinct()
 
-    misspelt = edit_distance_join(ours, theirs, "birth_date", ["given", "surname"], max_edits)
-    misdated = near_date_join(ours, theirs, ["given", "surname"], "birth_date", max_day_gap).where("day_gap > 0")
-    matches = union_all([misspelt, misdated]).fillna(0)
+    names = ["given", "surname"]
+    misspelt, misdated = within_edits("birth_date", names, max_edits), within_days(names, "birth_date", max_day_gap)
+    edits, day_gap = total_edits(names, max_edits), F.abs(F.datediff("left.birth_date", "right.birth_date"))
+    pairs = blocked_pairs(ours, theirs, misspelt, misdated).withColumns({"edits": edits, "day_gap": day_gap})
+    matches = pairs.where(f"day_gap <= {max_day_gap} AND edits <= if(day_gap = 0, {max_edits}, 0)")
     linked = splittable_join(splittable_join(matches, patients, "left"), subjects, "right")
     best = linked.groupBy("subject_id", "mni_no").agg(F.min(F.struct("day_gap", "edits")).alias("best"))
     return best.select("subject_id", "mni_no", "best.edits", "best.day_gap")

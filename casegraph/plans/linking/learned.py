@@ -8,10 +8,10 @@ the key was. Only ids meet under the keys, and a crowded key is spread over many
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casegraph.folders import materialize
+from casegraph.folders import materialize, materialize_all
 from casegraph.functions.dates import database_date, short_us_date, us_date, utc_clock
 from casegraph.functions.descriptions import height_inches
 from casegraph.functions.names import Name, split_either_order, split_surname_first
@@ -122,10 +122,10 @@ def describe_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def index_subjects(bookings: DataFrame) -> DataFrame:
-    """Per match ``key`` and subject: their last ``row_id`` and number of ``bookings`` there, and all ``namesakes``.
+    """Per match ``key`` and subject: their last ``row_id`` and number of ``bookings`` there.
 
     Subjects whose descriptions are equal score equally with every party, and then the one booked most often
-    wins. So that one stands for them all, which cannot change any winner.
+    wins. So that one stands for all who are ``alike``, which cannot change any winner.
     """
     subjects = (
         bookings.withColumn("key", F.explode(_match_keys()))
@@ -138,15 +138,16 @@ def index_subjects(bookings: DataFrame) -> DataFrame:
         .groupBy("key", "looks")
         .agg(F.max(F.struct("bookings", "mni_no", "row_id")).alias("usual"), F.count("*").alias("alike"))
     )
-    crowds = subjects.groupBy("key").agg(F.sum("alike").alias("namesakes"))
-    return splittable_join(subjects, crowds, "key").select("key", "usual.row_id", "usual.bookings", "namesakes")
+    return subjects.select("key", "usual.row_id", "usual.bookings", "alike")
 
 
 def propose_subjects(parties: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each party with each subject that shares a key with it, compared. A party with none has a null ``mni_no``."""
-    keyed = parties.select("person_row_id", F.explode(_match_keys()).alias("key"))
+    keyed = parties.select("person_row_id", F.explode(_match_keys()).alias("key")).withColumn("own_key", F.col("key"))
     pairs = (
         tiled_join(keyed, index_subjects(bookings), "key")
+        .repartition("person_row_id")
+        .withColumn("namesakes", F.sum("alike").over(Window.partitionBy("person_row_id", "own_key")))
         .groupBy("person_row_id", "row_id")
         .agg(F.min("namesakes").alias("namesakes"), F.max("bookings").alias("bookings"))
     )
@@ -191,8 +192,8 @@ def link_dispatch_jail_learned(
     saved = store.snapshot().notes.get(MODEL_NOTE)
     if not retrain and not saved:
         raise UsageError("the store holds no model yet; run with retrain first")
-    parties = materialize(describe_parties(read_table(spark, source_dir, "dispatch_persons")))
-    proposals = materialize(propose_subjects(parties, materialize(describe_bookings(bookings))))
+    parties = describe_parties(read_table(spark, source_dir, "dispatch_persons"))
+    proposals = materialize(propose_subjects(*materialize_all(parties, describe_bookings(bookings))))
     models = train(proposals) if retrain else saved
 
     with store.load("party_links") as load:

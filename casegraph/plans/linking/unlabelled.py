@@ -1,18 +1,26 @@
-"""Linking patients to jail subjects by a model that the two tables teach themselves."""
+"""Linking patients to jail subjects by a model that the two tables teach themselves.
+
+Two records may match if they share a birth date and part of a name, or the whole name. The namesakes of a common
+name grow with the square of the tables, so they are not listed. Unless their birth dates are close, all that the
+model can tell of two namesakes is their *kinds*: name, sex, and whether there is a birth date. So kinds are paired
+and counted, and only a pair of kinds that is likely to match, as with a rare name, is expanded to its records.
+"""
 
 import logging
 import math
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegraph.folders import materialize
+from casegraph.folders import materialize, materialize_all
 from casegraph.functions.text import extract
+from casegraph.operators.blocking import equal_in, within_days
 from casegraph.operators.fellegi_sunter import LEVELS, Field, LinkModel, fit_link_model, with_rarities
 from casegraph.operators.graph import Edge, Entity, GraphMapping
 from casegraph.operators.joins import splittable_join, union_all
-from casegraph.operators.similarity import tiled_join
+from casegraph.operators.similarity import blocked_pairs
 from casegraph.plans.health.visits import patient_id
 from casegraph.plans.linking.health_jail import MAX_DAY_GAP, MAX_EDITS
 from casegraph.plans.linking.signatures import UNIDENTIFIED, person_rows
@@ -24,6 +32,12 @@ MIN_PROBABILITY = 0.5
 MODEL_NOTE = "model.health_jail_links"
 WEIGHTS_REPORT = "report.health_jail_weights"
 LINK_SET = "probably_same_person"
+YEAR_SLIPS = (-366, -365, 365, 366)
+
+_NAME = ("given", "surname")
+_NAMESAKES = "left.given = right.given AND left.surname = right.surname"
+# Each side's stand-in for any birth date. The two are neither equal nor close.
+_SOME_DAY = {"left": date(2000, 1, 1), "right": date(2005, 6, 15)}
 
 _log = logging.getLogger(__name__)
 
@@ -32,11 +46,14 @@ def _misspelt(one: Column, other: Column) -> Column:
     return F.levenshtein(one, other, MAX_EDITS) >= 0
 
 
+def _swapped(day: Column) -> Column:
+    return F.when(F.day(day) <= 12, F.make_date(F.year(day), F.day(day), F.month(day)))
+
+
 def _misdated(one: Column, other: Column) -> Column:
     """Off by up to a month or by just a year, or with day and month swapped."""
-    gap = F.abs(F.datediff(one, other))
-    swapped = (F.year(one) == F.year(other)) & (F.month(one) == F.day(other)) & (F.day(one) == F.month(other))
-    return (gap <= MAX_DAY_GAP) | gap.between(365, 366) | swapped
+    gap = F.datediff(one, other)
+    return (F.abs(gap) <= MAX_DAY_GAP) | gap.isin(*YEAR_SLIPS) | one.eqNullSafe(_swapped(other))
 
 
 FIELDS = (
@@ -46,14 +63,6 @@ FIELDS = (
     Field("sex"),
 )
 
-# Two records are compared if they are equal in all the parts of any of these.
-_BLOCKS = (
-    ("given", "surname"),
-    ("birth_date", "given"),
-    ("birth_date", "surname"),
-    ("birth_date", "left(given, 1)", "left(surname, 1)"),
-)
-
 
 def describe_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """``system, source_id`` with each distinct combination of the ``FIELDS`` that its rows have, gaps included."""
@@ -65,19 +74,43 @@ def describe_people(spark: SparkSession, source_dir: str) -> DataFrame:
     return known.withColumn("sex", extract(F.upper("sex"), r"\A[\x00-\x20]*+([FM])")).distinct()
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The ``left, right`` records that share a block. A pair is kept in the first that it shares, so none repeats."""
-    keys = F.array(
-        *(
-            F.expr(f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({at}, {', '.join(parts)}))")
-            for at, parts in enumerate(_BLOCKS)
-        )
-    )
-    ours = left.select(F.struct("*").alias("left"), keys.alias("ours"), F.posexplode(keys).alias("at", "block"))
-    theirs = right.select(F.struct("*").alias("right"), keys.alias("theirs"), F.explode(keys).alias("block"))
-    first_shared = F.coalesce(*(F.when(F.col("ours")[at] == F.col("theirs")[at], at) for at in range(len(_BLOCKS))))
-    pairs = tiled_join(ours.dropna(subset="block"), theirs.dropna(subset="block"), "block")
-    return pairs.where(F.col("at") == first_shared).select("left", "right")
+class Candidates:
+    """The pairs of two tables of records that may match: those ``listed``, and all other namesakes by their kinds."""
+
+    def __init__(self, left: DataFrame, right: DataFrame):
+        self._records = {"left": left, "right": right}
+        born = F.col("birth_date")
+        slips = [_swapped(born), *(F.date_add(born, days) for days in YEAR_SLIPS)]
+        blockings = [
+            within_days(_NAME, born, MAX_DAY_GAP, or_on=slips),
+            equal_in(born, *(F.left(part, F.lit(1)) for part in _NAME)),
+            *(equal_in(born, part) for part in _NAME),
+        ]
+        ours, theirs = (self._members(side).groupBy(side).agg(F.count("*").alias(f"{side}s")) for side in _SOME_DAY)
+        kinds = ours.join(theirs, F.expr(_NAMESAKES)).selectExpr("left", "right", "lefts * rights AS pairs")
+        self.listed, self._kinds = materialize_all(blocked_pairs(left, right, *blockings).distinct(), kinds)
+
+    def counted(self) -> DataFrame:
+        """``left, right, pairs``, in which every candidate counts once: a listed namesake is taken off its kinds."""
+        namesakes = self.listed.where(_NAMESAKES)
+        taken_off = namesakes.select(*(_kind(F.col(side), side) for side in self._records), F.lit(-1))
+        return self._kinds.union(taken_off).union(self.listed.select("left", "right", F.lit(1)))
+
+    def likely(self, probability: Column, at_least: float) -> DataFrame:
+        """``left, right, probability`` for all candidates that reach a probability, some of them twice."""
+        expanded = self._kinds.where(probability >= at_least).select("left", "right")
+        for side in self._records:
+            expanded = splittable_join(expanded, self._members(side), side).drop(side).withColumnRenamed("record", side)
+        return self.listed.unionByName(expanded).where(probability >= at_least).withColumn("probability", probability)
+
+    def _members(self, side: str) -> DataFrame:
+        """Each ``record`` of a side, with its kind in a column named like the side."""
+        return self._records[side].selectExpr("struct(*) AS record").withColumn(side, _kind(F.col("record"), side))
+
+
+def _kind(record: Column, side: str) -> Column:
+    undated = record.withField("birth_date", F.when(record["birth_date"].isNotNull(), _SOME_DAY[side]))
+    return undated.withField("birth_date_rarity", F.lit(None).cast("double"))
 
 
 def weights_report(spark: SparkSession, model: LinkModel) -> DataFrame:
@@ -113,14 +146,13 @@ def link_health_jail_unlabelled(
     people = materialize(describe_people(spark, source_dir))
     records = with_rarities(people.drop("source_id").distinct(), FIELDS)
     left, right = (records.where(F.col("system") == system).drop("system") for system in ("health", "jail"))
-    candidates = candidate_pairs(left, right)
-    model = fit_link_model(left, right, candidates, FIELDS) if retrain else LinkModel(**saved)
+    candidates = Candidates(left, right)
+    model = fit_link_model(left, right, candidates.counted(), FIELDS) if retrain else LinkModel(**saved)
     if not model.converged:
         _log.warning("the link weights still moved after %d iterations", model.iterations)
 
     descriptions = (F.struct(*(f"{side}.{name}" for name in names)).alias(side) for side in ("left", "right"))
-    likely = candidates.select(*descriptions, model.probability(FIELDS).alias("probability"))
-    likely = likely.where(F.col("probability") >= min_probability)
+    likely = candidates.likely(model.probability(FIELDS), min_probability).select(*descriptions, "probability")
     for system, side, end in (("health", "left", "subject_id"), ("jail", "right", "mni_no")):
         ids = people.where(F.col("system") == system).select("source_id", F.struct(*names)).toDF(end, side)
         likely = splittable_join(likely, ids, side)

@@ -8,12 +8,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from casegraph.operators.blocking import equal_in, within_days, within_edits
 from casegraph.operators.name_search import search_names
 from casegraph.operators.similarity import (
+    blocked_pairs,
     edit_distance_join,
     near_date_join,
     rare_gram_pairs,
-    segment_pairs,
     tiled_join,
     trigram_join,
     word_trigrams,
@@ -58,7 +59,7 @@ def test_edit_distance_join_misses_no_pair_of_short_or_long_texts(spark, max_edi
 @pytest.mark.parametrize("length", [20, 64])
 def test_the_texts_of_one_large_block_are_not_all_compared(spark, length):
     rows = spark.range(3000).selectExpr("0 AS block", f"left(sha2(string(id), 256), {length}) AS text")
-    assert segment_pairs(rows, rows, "block", F.col("text"), 2).count() < 4 * 3000
+    assert blocked_pairs(rows, rows, within_edits("block", ["text"], 2)).count() < 4 * 3000
 
 
 def test_near_date_join_matches_comparing_all_pairs(spark):
@@ -70,6 +71,15 @@ def test_near_date_join_matches_comparing_all_pairs(spark):
     assert rows_of(near_date_join(frame, frame, ["name"], "day", 31)) == [pair for pair in gaps if pair[2] <= 31]
 
 
+def test_one_join_serves_several_blockings_and_missing_parts_meet_nothing(spark):
+    day = date(2000, 1, 1)
+    rows = [(1, "a", day), (2, "a", day + timedelta(500)), (3, None, day), (4, "b", None), (5, None, None)]
+    frame = spark.createDataFrame(rows, "id int, name string, day date")
+    blockings = equal_in("day"), within_days(["name"], "day", 3, or_on=[F.date_add("day", 500)])
+    met = rows_of(blocked_pairs(frame, frame, *blockings).distinct(), "left.id", "right.id")
+    assert met == [(1, 1), (1, 3), (2, 1), (2, 2), (3, 1), (3, 3)]
+
+
 def test_tiling_a_crowded_bucket_changes_no_pair(spark):
     left = spark.range(60).selectExpr("id AS a", "if(id < 40, 0, id) AS bucket")
     right = spark.range(50).selectExpr("id AS b", "if(id < 10, 0, id) AS bucket")

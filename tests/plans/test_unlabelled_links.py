@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from casegraph.operators.fellegi_sunter import FIRST_GUESS, RARITY_STEPS, Field, fit_link_model, with_rarities
-from casegraph.plans.linking.unlabelled import LINK_SET, MODEL_NOTE, WEIGHTS_REPORT, link_health_jail_unlabelled
+from casegraph.plans.linking.unlabelled import (
+    FIELDS,
+    LINK_SET,
+    MODEL_NOTE,
+    WEIGHTS_REPORT,
+    Candidates,
+    link_health_jail_unlabelled,
+)
 from casegraph.session import UsageError
 from casegraph.sources.literals import literal_table
 from tests.support.expected import STATEMENTS, expected_rows
@@ -67,6 +74,38 @@ def test_the_fit_equals_a_plain_em_over_all_pairs(spark):
     assert [row[2] for row in scored] == pytest.approx(chances, abs=1e-5)
 
 
+def test_namesakes_are_counted_and_linked_as_if_all_their_pairs_were_listed(spark):
+    chance = random.Random(3)
+
+    def person(number):
+        name = ("JOHN", "SMITH") if number % 3 == 0 else (chance.choice([*"ABCDEFG", None]), f"S{number**3}")
+        return *name, date(1950, 1, 1) + timedelta(chance.randrange(20_000)), chance.choice(["F", "M", None])
+
+    def recorded(given, surname, born, sex):
+        swapped = born.replace(month=born.day, day=born.month) if born.day <= 12 else born
+        slips = [None, swapped, *(born + timedelta(days) for days in (-366, -31, 32, 365, 4000))]
+        return given, surname, chance.choice([born] * 10 + slips), sex
+
+    people = list(map(person, range(600)))
+    rows = {("health", *own) for own in people[:450]} | {("jail", *recorded(*own)) for own in people[150:]}
+    schema = "system string, given string, surname string, birth_date date, sex string"
+    records = with_rarities(literal_table(spark, rows, schema), FIELDS)
+    left, right = (records.where(F.col("system") == system).drop("system") for system in ("health", "jail"))
+    everyone = left.selectExpr("struct(*) AS left").crossJoin(right.selectExpr("struct(*) AS right"))
+    pairs = everyone.where(
+        """left.given = right.given AND left.surname = right.surname OR left.birth_date = right.birth_date AND (
+               left.given = right.given OR left.surname = right.surname
+               OR left(left.given, 1) = left(right.given, 1) AND left(left.surname, 1) = left(right.surname, 1))"""
+    )
+
+    candidates, model = Candidates(left, right), fit_link_model(left, right, pairs, FIELDS)
+    assert fit_link_model(left, right, candidates.counted(), FIELDS) == model
+    probability = model.probability(FIELDS)
+    likely = set(candidates.likely(probability, 0.5).collect())
+    assert likely == set(pairs.select("*", probability).where(probability >= 0.5).collect())
+    assert candidates.listed.count() < pairs.count() / 20 and any(not row.right.birth_date for row in likely)
+
+
 def deliver(source, patients, subjects):
     source.table(
         "health_visits",
@@ -93,7 +132,8 @@ def test_planted_links_are_found_and_the_model_serves_later_loads(spark, source,
     givens, surnames = [word() for _ in range(80)], [word() for _ in range(900)] + ["COMMON"] * 100
 
     def person(surname=None):
-        return chance.choice(givens), surname or chance.choice(surnames), date(1950, 1, 1) + timedelta(chance.randrange(20_000))
+        name = chance.choice(givens), surname or chance.choice(surnames)
+        return *name, date(1950, 1, 1) + timedelta(chance.randrange(20_000))
 
     def changed(given, surname, born):
         slips = [(given, word(), born), (given[1:], surname, born), (given, surname, born + timedelta(365))]
@@ -103,7 +143,8 @@ def test_planted_links_are_found_and_the_model_serves_later_loads(spark, source,
     alike = {"rare": ("JO", "SELDOM", date(1940, 1, 1)), "common": ("JO", "COMMON", date(1945, 1, 1))}
     skipped = {"unknown": ("X", "UNKNOWN", date(1970, 1, 1)), " ": person()}
     patients = {f"patient{number}": person() for number in range(700)} | shared
-    subjects = {f"subject{number}": person() for number in range(700)} | {key: changed(*it) for key, it in shared.items()}
+    subjects = {f"subject{number}": person() for number in range(700)}
+    subjects |= {key: changed(*it) for key, it in shared.items()}
     deliver(source, patients | alike | skipped, subjects | alike | skipped)
 
     location = store.folder.location
@@ -115,7 +156,8 @@ def test_planted_links_are_found_and_the_model_serves_later_loads(spark, source,
     assert 1 >= links["rare", "rare"] > links["common", "common"] >= 0.5 <= min(links.values())
     assert store.graph(LINK_SET).where("property = 'probability'").count() == len(links)
     weights = store.read(WEIGHTS_REPORT).where("field = 'surname' AND level != 'close'")
-    assert rows_of(weights, "level", F.col("bits") > 0, "converged") == [("different", False, True), ("equal", True, True)]
+    signs = rows_of(weights, "level", F.col("bits") > 0, "converged")
+    assert signs == [("different", False, True), ("equal", True, True)]
 
     model = store.snapshot().notes[MODEL_NOTE]
     deliver(source, alike, {"rare": alike["rare"]})
@@ -126,8 +168,8 @@ def test_planted_links_are_found_and_the_model_serves_later_loads(spark, source,
 def test_the_sample_links_cover_the_fixed_rules_and_go_beyond_them(spark, sample_tables):
     links = {row[:2] for row in link_health_jail_unlabelled(spark, sample_tables).collect()}
     by_rules = {row[:2]: row[3] for row in expected_rows(sample_tables, "link_health_jail_fuzzy")}
-    parts = {}
-    for name, *values in expected_rows(sample_tables, f"SELECT id, born, given, surname FROM ({STATEMENTS['person_rows']})"):
+    parts, described = {}, f"SELECT id, born, given, surname FROM ({STATEMENTS['person_rows']})"
+    for name, *values in expected_rows(sample_tables, described):
         parts.setdefault(name, set()).update(part for part in enumerate(values) if part[1])
     shared = [{at for at, _ in parts[patient] & parts[subject]} for patient, subject in links]
 
