@@ -1,4 +1,4 @@
-"""The command line: ``python -m casegraph list | run | stream | show | history | check``."""
+"""The command line: ``python -m casegraph list | run | stream | show | history | check | runs``."""
 
 import argparse
 import inspect
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casegraph.operators.graph_views import loose_ends
 from casegraph.operators.selection import BoundingBox
 from casegraph.plans.registry import JOBS, JOBS_BY_AREA, Job
+from casegraph.plans.run_log import RUN_LOG, describe_findings, unusual_runs
 from casegraph.session import UsageError, build_session
 from casegraph.store import Store
 from casegraph.streaming import custody, dispatch, open_calls
@@ -87,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--store", required=True)
     show.add_argument("--version", type=int)
 
-    for name, action in (("history", _history), ("check", _check)):
+    for name, action in (("history", _history), ("check", _check), ("runs", _runs)):
         command(name, action).add_argument("--store", required=True)
     return parser
 
@@ -195,3 +196,16 @@ def _check(chosen: argparse.Namespace) -> None:
     if loose:
         raise SystemExit("\n".join(f"{name}: {edges} edge(s) without a {side}" for name, side, edges in sorted(loose)))
     print("every edge has both its ends")
+
+
+def _runs(chosen: argparse.Namespace) -> None:
+    """Print the counts of each load's latest logged run, and fail if any is far from the usual."""
+    stored = Store(_session(), chosen.store).snapshot()
+    if RUN_LOG not in stored:
+        raise UsageError("the store has no run log; run a load with logged=true")
+    log = stored.read(RUN_LOG)
+    latest = log.groupBy("load_name").max("run").toDF("load_name", "run")
+    entries, unusual = log.join(latest, latest.columns), unusual_runs(log)
+    entries.orderBy("load_name", "set_name").show(entries.count(), truncate=False)
+    if findings := describe_findings(unusual.join(latest, latest.columns).select(unusual.columns)):
+        raise SystemExit(findings)

@@ -168,10 +168,7 @@ class GraphMapping:
 
     def apply_counted(self, rows: DataFrame, where: Column | None = None) -> SetRows:
         """Like :meth:`apply` for the rows that meet ``where`` as they came, with a meter that counts all of them."""
-        facts = _FanOut(self, with_mapped_flag(rows, where)).facts(tallied=True)
-        meter = Meter(member.set_name for member in self.members)
-        distinct = meter.watch(facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)))
-        return replace(_graph_rows(distinct, [self]), meter=meter)
+        return map_graph_counted((self, rows), where=where)
 
 
 def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
@@ -180,6 +177,16 @@ def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
     return _graph_rows(facts, [mapping for mapping, _ in inputs])
 
 
+def map_graph_counted(*inputs: tuple[GraphMapping, DataFrame], where: Column | None = None) -> SetRows:
+    """Like :func:`map_graph` for the rows that meet ``where``, with a meter that counts all rows of each input."""
+    mappings = [mapping for mapping, _ in inputs]
+    fanned = (_FanOut(mapping, with_mapped_flag(rows, where)) for mapping, rows in inputs)
+    facts = union_all(fan_out.facts(tally_source=number) for number, fan_out in enumerate(fanned))
+    meter = Meter(*([member.set_name for member in mapping.members] for mapping in mappings))
+    distinct = meter.watch(facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)))
+    return replace(_graph_rows(distinct, mappings), meter=meter)
+
+
 def _graph_rows(facts: DataFrame, mappings: Sequence[GraphMapping]) -> SetRows:
     sets = dict.fromkeys(name for mapping in mappings for name in mapping.sets)
     catalog = reduce(Catalog.ensure, (mapping.declarations() for mapping in mappings))
@@ -213,17 +220,18 @@ class _FanOut:
         self._types = {name.lower(): datatype for name, datatype in evaluated.dtypes}
         self._rows = clean_cells(evaluated, [slot for slot in self._slots if self._types[slot] == "string"])
 
-    def facts(self, tallied: bool = False) -> DataFrame:
+    def facts(self, tally_source: int | None = None) -> DataFrame:
         """The facts, with repeats, and the rejects. Rows that came in rejected pass through.
 
-        If ``tallied``, only the rows flagged as mapped give facts, and every row gives a tally.
+        With a ``tally_source``, only the rows flagged as mapped give facts, and every row gives a tally.
         """
         mapping = self._mapping
         offers = F.array_compact(F.array(*(offer for member in mapping.members for offer in self._offers(member))))
         scope = [path_safe(mapping.scope).alias("scope")] if mapping.scope else []
         rows, gives_facts, tallies = self._rows, F.isnull(REJECT), []
-        if tallied:
-            rows, gives_facts, tallies = with_tallies(rows, map(self._emits, mapping.members)), column(MAPPED), [TALLY]
+        if tally_source is not None:
+            rows = with_tallies(rows, map(self._emits, mapping.members), tally_source)
+            gives_facts, tallies = column(MAPPED), [TALLY]
         offered = F.inline_outer(F.when(gives_facts, offers)).alias(*_OFFER_FIELDS)
         is_bare_fact = " OR ".join(f"{name} IS NOT NULL" for name in ("set_name", REJECT, *tallies))
         facts = (

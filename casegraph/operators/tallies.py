@@ -8,6 +8,7 @@ where each partition counts exactly once, and are dropped there.
 
 from collections import Counter
 from collections.abc import Iterable
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -40,35 +41,42 @@ def with_mapped_flag(rows: DataFrame, where: Column | None) -> DataFrame:
     return with_reject_column(rows).withColumn(MAPPED, F.isnull(REJECT) & wanted)
 
 
-def with_tallies(flagged: DataFrame, emits: Iterable[Column]) -> DataFrame:
+def with_tallies(flagged: DataFrame, emits: Iterable[Column], source: int = 0) -> DataFrame:
     """Follow each row by a copy that is neither mapped nor rejected, but has its tally.
 
-    ``emits`` tells for each member of the mapping whether the row gives it.
+    ``emits`` tells for each member of the mapping whether the row gives it. ``source`` numbers the mappings that
+    share a shuffle.
     """
     mapped, is_original = F.col(MAPPED), F.isnull(TALLY)
-    tally = F.array(F.isnull(REJECT), mapped, *(mapped & emitted.eqNullSafe(True) for emitted in emits))
+    flags = F.array(F.isnull(REJECT), mapped, *(mapped & emitted.eqNullSafe(True) for emitted in emits))
+    tally = F.struct(F.lit(source).alias("source"), flags.alias("flags"))
     doubled = flagged.withColumn(TALLY, F.explode(F.array(F.lit(None), tally)))
     return doubled.withColumns({MAPPED: mapped & is_original, REJECT: F.when(is_original, F.col(REJECT))})
 
 
 class Meter:
-    """The counts of one application of a mapping whose members fill the given sets, in order."""
+    """The counts of mappings that are applied together, each given by the sets that its members fill, in order."""
 
-    def __init__(self, member_sets: Iterable[str]):
-        self._member_sets = list(member_sets)
+    def __init__(self, *member_sets: Iterable[str]):
+        self._member_sets = [list(sets) for sets in member_sets]
         self._observation = Observation()
 
     def watch(self, aggregated: DataFrame) -> DataFrame:
-        """Take the tallies, with their number of copies, out of the mapping's aggregated rows."""
-        flags = [F.isnotnull(TALLY), *(F.col(TALLY)[at] for at in range(2 + len(self._member_sets)))]
-        sums = (F.sum(F.when(flag, F.col(COPIES))).alias(f"sum{at}") for at, flag in enumerate(flags))
+        """Take the tallies, with their number of copies, out of the mappings' aggregated rows."""
+        sums = (
+            F.expr(f"sum(if({TALLY}.source = {source} AND {flag}, {COPIES}, 0)) AS sum_{source}_{at}")
+            for source, sets in enumerate(self._member_sets)
+            for at, flag in enumerate(["true", *(f"get({TALLY}.flags, {place})" for place in range(2 + len(sets)))])
+        )
         return aggregated.observe(self._observation, *sums).where(F.isnull(TALLY)).drop(TALLY, COPIES)
 
-    def counts(self) -> Counts:
-        """What the first action on the rows counted. This waits until there has been one."""
-        read, well_formed, mapped, *by_member = (total or 0 for total in self._observation.get.values())
-        emitted, dropped = Counter(), Counter()
-        for name, total in zip(self._member_sets, by_member):
-            emitted[name] += total
-            dropped[name] += mapped - total
-        return Counts(read, well_formed, mapped, dict(emitted), dict(dropped))
+    def counts(self) -> list[Counts]:
+        """What the first action on the rows counted for each mapping. This waits until there has been one."""
+        totals, counts = (total or 0 for total in self._observation.get.values()), []
+        for sets in self._member_sets:
+            (read, well_formed, mapped), emitted, dropped = islice(totals, 3), Counter(), Counter()
+            for name, total in zip(sets, totals):
+                emitted[name] += total
+                dropped[name] += mapped - total
+            counts.append(Counts(read, well_formed, mapped, dict(emitted), dict(dropped)))
+        return counts

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casegraph.operators.graph import GraphMapping, map_graph
+from casegraph.operators.graph import GraphMapping, map_graph, map_graph_counted
 from casegraph.operators.graph_views import set_summary
 from casegraph.plans.dispatch import mappings
+from casegraph.plans.run_log import log_run
 from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
@@ -12,17 +13,26 @@ from casegraph.store import Store
 REPLACED_SETS = ("units", "unit_in")
 
 
-def load_dispatch(store: Store, source_dir: str, *selected: GraphMapping) -> DataFrame:
+def load_dispatch(store: Store, source_dir: str, *selected: GraphMapping, logged: bool = False) -> DataFrame:
     """Run mappings over every row version of their tables as one load; return the sets that they fill."""
-    graph = map_graph(*((mapping, read_table(store.spark, source_dir, mapping.source)) for mapping in selected))
-    store.merge("dispatch", graph, replacing=REPLACED_SETS)
+    inputs = [(mapping, read_table(store.spark, source_dir, mapping.source)) for mapping in selected]
+    graph = map_graph_counted(*inputs) if logged else map_graph(*inputs)
+    with store.load("dispatch") as load:
+        load.merge(graph, replacing=REPLACED_SETS)
+        if logged:
+            log_run(load, graph)
     return store.graph(*graph.sets)
 
 
-def county_dispatch_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all four dispatch tables into one stored graph, and summarise each of its sets."""
+def county_dispatch_load(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, logged: bool = False
+) -> DataFrame:
+    """Merge all four dispatch tables into one stored graph, and summarise each of its sets.
+
+    With ``logged``, the load's counts are added to the store's run log.
+    """
     everything = (mappings.staff_mapping(), mappings.call_mapping(), mappings.unit_mapping(), mappings.party_mapping())
-    return set_summary(load_dispatch(Store(spark, store_dir), source_dir, *everything))
+    return set_summary(load_dispatch(Store(spark, store_dir), source_dir, *everything, logged=logged))
 
 
 def dispatch_staff_graph(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def city_suspects_graph(
     rows = mapping.apply_counted(read_feed(spark, source_dir, "city_police"), where=is_suspect())
     with store.load("city_police") as load:
         load.replace(rows)
-        counts = written_counts(load, rows)
+        (counts,) = written_counts(load, rows)
         report = literal_table(spark, [(counts.well_formed, counts.rows_mapped)], "rows_read long, rows_kept long")
         load.put("report.city_police", report.selectExpr("*", "try_divide(rows_kept, rows_read) AS ratio"))
         if logged:

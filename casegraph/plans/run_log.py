@@ -2,23 +2,36 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.operators.graph import FACT_RULE, KEYED_FACT_RULE
 from casegraph.operators.set_rows import SetRows
 from casegraph.operators.tallies import Counts
+from casegraph.session import setting
 from casegraph.sources.literals import literal_table
 from casegraph.store import Load, Snapshot
 
 RUN_LOG = "report.run_log"
+# A count is unusual if it is off the median of the recent runs by this factor, and by so many standard deviations.
+RECENT_RUNS, USUAL_FACTOR, USUAL_DEVIATIONS = 9, 2.0, 4.0
 
 _ENTRY = """run bigint, logged_at timestamp, load_name string, set_name string,
             rows_read bigint, rows_mapped bigint, emitted bigint, dropped bigint"""
+# Each count that is watched, what it is a share of, and whether a fall and a rise of it are cause for concern.
+_MEASURES = """stack(4,
+    'rows_read', rows_read, 1L, true, true,
+    'rows_unmapped', rows_read - rows_mapped, rows_read, false, true,
+    'dropped', dropped, emitted + dropped, false, true,
+    'stored', stored, 1L, true, false) AS (measure, count, base, may_not_fall, may_not_rise)"""
 
 
-def written_counts(load: Load, rows: SetRows) -> Counts:
-    """Wait until a load has written rows from a mapping's ``apply_counted``, and give what was counted meanwhile."""
+class UnusualRun(ValueError):
+    """A load was not committed, because its counts are far from those of its earlier runs."""
+
+
+def written_counts(load: Load, rows: SetRows) -> list[Counts]:
+    """Wait until a load has written counted rows, and give what was counted meanwhile for each of their sources."""
     if rows.meter is None or not load.finished_parts():
         raise ValueError("only rows from apply_counted that were handed to the load have counts")
     return rows.meter.counts()
@@ -27,20 +40,51 @@ def written_counts(load: Load, rows: SetRows) -> Counts:
 def log_run(load: Load, rows: SetRows, name: str | None = None) -> None:
     """Append a row per set of the counted rows to the run log, by default under the load's name.
 
-    The entries are committed with the load, so one that fails leaves none. ``run`` is the number of that commit,
-    and ``stored`` the members that the set's current version has with it.
+    A set's counts are those of all the sources that fill it. The entries are committed with the load, so one that
+    fails leaves none. ``run`` is the number of that commit, and ``stored`` the members that the set's current version
+    has with it. If the setting ``run_log.refuse_unusual`` is true, one of the :func:`unusual_runs` fails.
     """
-    counts, after = written_counts(load, rows), load.preview()
-    run = (after.number + 1, datetime.now(UTC), name or load.name)
-    entries = [
-        (*run, set_name, counts.rows_read, counts.rows_mapped, counts.emitted[set_name], counts.dropped[set_name])
-        for set_name in rows.sets
-    ]
+    sources, after = written_counts(load, rows), load.preview()
+    number, entries = after.number + 1, []
+    for set_name in rows.sets:
+        own = (counts for counts in sources if set_name in counts.emitted)
+        figures = zip(*((it.rows_read, it.rows_mapped, it.emitted[set_name], it.dropped[set_name]) for it in own))
+        entries.append((number, datetime.now(UTC), name or load.name, set_name, *map(sum, figures)))
     sizes = _members(after, rows).groupBy("set_name").agg(F.count("*").alias("stored"))
     logged = literal_table(load.spark, entries, _ENTRY)
     sized = logged.join(sizes, "set_name", "left").select(*logged.columns, F.zeroifnull("stored").alias("stored"))
     load.merge(SetRows.table(RUN_LOG, sized.repartition(1)))
 
+    if (setting(load.spark, "run_log.refuse_unusual") or "").lower() == "true":
+        if findings := describe_findings(unusual_runs(load.preview().read(RUN_LOG)).where(F.col("run") == number)):
+            raise UnusualRun(findings)
+
+
+def unusual_runs(log: DataFrame) -> DataFrame:
+    """``run, load_name, set_name, measure, count, expected`` for each count that is far from the load's usual.
+
+    That is a source of under half or over twice its size, as after a cut-off or doubled export; twice the usual
+    share of rows unmapped or of members dropped, as when a column was renamed or emptied; or a set that lost half its
+    members. Usual is the median of the runs before, so one bad run does not excuse the next. A first run is never
+    unusual, and nor is a difference that chance explains in small numbers.
+    """
+    before = Window.partitionBy("load_name", "set_name", "measure").orderBy("run").rowsBetween(-RECENT_RUNS, -1)
+    usual = F.percentile(F.try_divide("count", "base"), 0.5).over(before)
+    measured = log.selectExpr("run", "load_name", "set_name", _MEASURES).withColumn("expected", usual * F.col("base"))
+
+    def exceeds(high: str, low: str) -> str:
+        return f"{high} > {USUAL_FACTOR} * {low} AND {high} - {low} > {USUAL_DEVIATIONS} * sqrt({high})"
+
+    fell, rose = exceeds("expected", "count"), exceeds("count", "expected")
+    unusual = measured.where(f"may_not_fall AND {fell} OR may_not_rise AND {rose}")
+    return unusual.selectExpr("run", "load_name", "set_name", "measure", "count", "bigint(round(expected)) AS expected")
+
+
+def describe_findings(unusual: DataFrame) -> str:
+    """A line for each row of :func:`unusual_runs`."""
+    line = "run {} of {}, set {}: {} is {}, but about {} was expected"
+    return "\n".join(line.format(*row) for row in sorted(unusual.collect()))
+
 
 def _members(stored: Snapshot, rows: SetRows) -> DataFrame:
     if rows.rule in (FACT_RULE, KEYED_FACT_RULE):

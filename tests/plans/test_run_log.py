@@ -1,12 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from casegraph import Edge, Entity, GraphMapping, RecordMapping
+from casegraph import Edge, Entity, GraphMapping, RecordMapping, Store
+from casegraph.cli import main
+from casegraph.operators.graph import map_graph, map_graph_counted
 from casegraph.operators.records import every, row_count
 from casegraph.operators.rejects import keep_where
+from casegraph.plans.dispatch.county import county_dispatch_load
 from casegraph.plans.quality.run_metrics import load_run_metrics
-from casegraph.plans.run_log import RUN_LOG, log_run, written_counts
+from casegraph.plans.run_log import RUN_LOG, UnusualRun, log_run, unusual_runs, written_counts
 from casegraph.sources.feeds import read_feed
+from casegraph.sources.literals import literal_table
+from tests.support.expected import assert_equals_statement, expected_rows
 from tests.support.tables import rows_of, same_rows
 
 COUNTS = ["set_name", "rows_read", "rows_mapped", "emitted", "dropped", "stored"]
@@ -36,7 +41,7 @@ def test_any_mapping_logs_its_counts_and_writes_what_it_would_without(spark, sou
     with store.load("photos") as load:
         load.merge(rows)
         log_run(load, rows)
-    assert rows_of(store.read(RUN_LOG), *COUNTS) == logged and rows.meter.counts().well_formed == 6
+    assert rows_of(store.read(RUN_LOG), *COUNTS) == logged and rows.meter.counts()[0].well_formed == 6
     uncounted = mapping.apply(keep_where(records, wanted))
     assert same_rows(rows.rows, uncounted.rows) and same_rows(rows.rejects, uncounted.rejects)
 
@@ -73,3 +78,69 @@ def test_earlier_runs_stay_in_the_log_and_stored_counts_what_they_left(spark, so
     assert rows_of(latest.where("set_name = 'officers'"), *COUNTS) == [("officers", 1, 1, 1, 3, 1)]
     bookings = store.read(RUN_LOG).where("set_name = 'bookings'")
     assert rows_of(bookings, "run", "emitted", "stored") == [(2, 1, 1), (3, 1, 2), (5, 1, 2), (6, 1, 3)]
+
+
+def test_mappings_that_share_a_shuffle_are_counted_apart_and_logged_by_set(spark, source, store):
+    source.feed("photo_index", "1,a", "2,", "3,b")
+    source.feed("photo_list", "1,x.jpg", ",y.jpg", "short", "4,z.jpg")
+    mappings = photo_graph(), GraphMapping("photo_list", [Entity("images", "Image_ID", columns=["ExtractFilePath"])])
+    inputs = [(mapping, read_feed(spark, source.path, mapping.source)) for mapping in mappings]
+    rows = map_graph_counted(*inputs)
+    with store.load("photos") as load:
+        load.merge(rows)
+        log_run(load, rows)
+    assert [counts[:3] for counts in rows.meter.counts()] == [(3, 3, 3), (4, 3, 3)]
+    logged = [("images", 7, 6, 5, 1, 4), ("people", 3, 3, 2, 1, 2), ("shows", 3, 3, 2, 1, 2)]
+    assert rows_of(store.read(RUN_LOG), *COUNTS) == logged and same_rows(rows.rows, map_graph(*inputs).rows)
+
+
+def test_the_log_of_the_whole_dispatch_load_equals_a_recount(spark, sample_tables, store):
+    summary = county_dispatch_load(spark, sample_tables, store.folder.location, logged=True)
+    assert_equals_statement(summary.toArrow(), sample_tables, "county_dispatch_load")
+    log = store.read(RUN_LOG)
+    assert rows_of(log, "set_name", "stored") == rows_of(summary, "set_name", "members")
+    recount = expected_rows(sample_tables, "SELECT count(*), count(zone_id) FROM dispatch_calls")
+    assert rows_of(log.where("set_name = 'zones'"), "rows_read", "emitted") == recount
+
+
+def test_a_run_is_unusual_by_the_median_of_those_before_it(spark):
+    runs = [
+        (1000, 990, 970, 20, 900),
+        (1100, 1080, 1060, 20, 1800),
+        (900, 890, 880, 10, 2500),
+        (300, 297, 290, 7, 2700),
+        (1000, 990, 0, 990, 0),
+        (1000, 500, 490, 10, 3000),
+        (4000, 3960, 3880, 80, 6000),
+    ]
+    small = [(4, 4, 4, 0, 4), (12, 9, 6, 3, 1)]
+    entries = [(at, name, "s", *run) for name, own in (("large", runs), ("small", small)) for at, run in enumerate(own)]
+    schema = f"run long, load_name string, set_name string, {', '.join(f'{name} long' for name in COUNTS[1:])}"
+    assert rows_of(unusual_runs(literal_table(spark, entries, schema)), "run", "measure", "count", "expected") == [
+        (3, "rows_read", 300, 1000),
+        (4, "dropped", 990, 19),
+        (4, "stored", 0, 2150),
+        (5, "rows_unmapped", 500, 10),
+        (6, "rows_read", 4000, 1000),
+    ]
+
+
+def test_a_cut_off_export_is_refused_on_request_and_otherwise_reported(spark, store, capsys):
+    guarded = spark.newSession()
+    guarded.conf.set("spark.casegraph.run_log.refuse_unusual", "true")
+
+    def load_export(session, size):
+        table = session.range(size).selectExpr("id", "string(id) AS Image_ID", "'a' AS Index_ID")
+        rows = photo_records().apply_counted(table)
+        with Store(session, store.folder.location).load("photos") as load:
+            load.replace(rows)
+            log_run(load, rows)
+
+    load_export(guarded, 1000)
+    with pytest.raises(UnusualRun, match="rows_read is 100, but about 1000"):
+        load_export(guarded, 100)
+    assert store.read("photos").count() == 1000 and store.read(RUN_LOG).count() == 1
+    load_export(spark, 100)
+    with pytest.raises(SystemExit, match="run 2 of photos, set photos: rows_read is 100"):
+        main(["runs", "--store", store.folder.location])
+    assert "rows_mapped" in capsys.readouterr().out
