@@ -72,10 +72,21 @@ def interpolation_errors(gazetteer: DataFrame, stretch: int = STRETCH) -> DataFr
     anchor = F.min(F.struct("_house", "point_id", "latitude", "longitude")).alias("anchor")
     numbers = _anchors(gazetteer).groupBy(*_STREET, "_house").agg(anchor)
     held_out = with_neighbours(numbers, _STREET, "_house", stretch).withColumn("guess", _estimate())
-    metres = _metres_between(F.col("anchor"), F.col("guess"))
+    metres = metres_between(F.col("anchor"), F.col("guess"))
     return held_out.select("anchor.point_id", "guess.method", "guess.gap", metres.alias("metres"))
 
 
+def error_summary(misses: DataFrame) -> DataFrame:
+    """How many ``metres`` each ``method`` is off: on average, for half and for most of its rows, and at worst."""
+    return misses.groupBy("method").agg(
+        F.count("*").alias("held_out"),
+        F.avg("metres").alias("mean_metres"),
+        F.percentile_approx("metres", 0.5).alias("median_metres"),
+        F.percentile_approx("metres", 0.95).alias("p95_metres"),
+        F.max("metres").alias("max_metres"),
+    )
+
+
 def _house(number: Cell, street: Cell, city: Cell) -> dict[str, Column]:
     names = (non_empty(_comparable(cell)) for cell in (street, city))
     return {**dict(zip(_STREET, names)), "_house": matching(number, r"\d{1,9}").cast("int")}
@@ -109,7 +120,7 @@ def _estimate() -> Column:
     return F.when(share.isNotNull(), interpolated).when(only.isNotNull(), nearest).otherwise(_position(UNPLACED))
 
 
-def _metres_between(one: Column, other: Column) -> Column:
+def metres_between(one: Column, other: Column) -> Column:
     """The great-circle distance of two structs with a latitude and a longitude."""
     north, east = (F.sin(F.radians(one[name] - other[name]) / 2) ** 2 for name in ("latitude", "longitude"))
     haversine = north + east * F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"]))

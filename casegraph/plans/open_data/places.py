@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.functions.numbers import decimal_number, whole_number
-from casegraph.operators.geocoding import POINT_COLUMNS, UNPLACED, geocode, interpolate, interpolation_errors
+from casegraph.operators.geocoding import (
+    POINT_COLUMNS,
+    UNPLACED,
+    error_summary,
+    geocode,
+    interpolate,
+    interpolation_errors,
+)
 from casegraph.operators.records import RecordMapping, first, last
-from casegraph.operators.rejects import REJECT, rejection, report_alongside
+from casegraph.operators.rejects import NO_MATCH, REJECT, rejection, report_alongside
 from casegraph.plans.steps import replace_from_feed
 from casegraph.sources.feeds import FEED_COLUMNS, read_feed, read_feed_files
 from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
-NO_MATCH = "no_match"
-
 
 def airport_mapping() -> RecordMapping:
     """The smallest complete mapping. Header names are exact, so their leading spaces count."""
@@ -75,17 +80,10 @@ def address_interpolate(spark: SparkSession, source_dir: str, store_dir: str | N
     placed = interpolate(addresses, gazetteer, "NUMBER", "STREET", "CITY", "POSTCODE")
     reject = rejection("addresses", F.col("record_id"), NO_MATCH, text=_address_line())
     reported = report_alongside(placed, [F.when(F.col("method") == UNPLACED, reject)])
-    errors = interpolation_errors(gazetteer).groupBy("method").agg(
-        F.count("*").alias("held_out"),
-        F.avg("metres").alias("mean_metres"),
-        F.percentile_approx("metres", 0.5).alias("median_metres"),
-        F.percentile_approx("metres", 0.95).alias("p95_metres"),
-        F.max("metres").alias("max_metres"),
-    )
     store = Store(spark, store_dir)
     with store.load("placed_addresses") as load:
         load.put("placed_addresses", reported.drop("file_name", *FEED_COLUMNS["addresses"]))
-        load.put("report.interpolation_error", errors)
+        load.put("report.interpolation_error", error_summary(interpolation_errors(gazetteer)))
     return store.read("placed_addresses")
 
 

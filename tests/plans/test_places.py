@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from casegraph.operators.selection import BoundingBox
 from casegraph.operators.spatial import GLOBE, MAX_RANGES, box_join, place_of, place_ranges
 from casegraph.plans.dispatch.call_map import calls_in_map_window, placed_calls
+from casegraph.plans.dispatch.locations import ERROR_REPORT, LOCATIONS, call_locations_complete
 from casegraph.plans.open_data.places import address_interpolate
 from casegraph.sources.literals import literal_table
 from tests.support.tables import rows_of
@@ -37,6 +38,31 @@ def test_addresses_are_placed_between_their_neighbours_and_misses_are_reported(s
     assert report == [("interpolated", 1, 111), ("nearest", 2, 445)]
 
 
+def test_a_call_without_coordinates_is_placed_by_the_best_source_that_knows_its_address(spark, source, store):
+    street = {"street": "Elm St", "city": "ASH", "longitude": -100.0}
+    source.table("address_points", [{**street, "house_number": str(n), "latitude": 40 + n / 1e4} for n in (10, 30)])
+    calls = {
+        ("10 ELM ST", "40.002"): ("reported", 40.002),
+        (" 10  elm st", "0"): ("listed", 40.001),
+        ("20 ELM ST", "n/a"): ("interpolated", 40.002),
+        ("40 ELM ST", "91"): ("nearest", 40.003),
+        ("25 ELM ST", "40.0025"): ("reported", 40.0025),
+        ("25 ELM ST", None): ("other_calls", 40.0025),
+        ("OAK ST/ELM ST", "41"): ("reported", 41),
+        ("OAK ST/ELM ST", "41.0"): ("reported", 41),
+        ("OAK ST/ELM ST", "42"): ("reported", 42),
+        ("elm st / oak st", "NaN"): ("other_calls", 41),
+        ("10 FIR ST", ""): ("none", None),
+        (None, None): ("none", None),
+    }
+    rows = [{"laddress": line, "lcity": "Ash", "latitude": at, "longitude": "-100"} for line, at in calls]
+    source.table("dispatch_calls", [*rows, {**rows[0], "dis_id": 2, "upsize_ts": 0}])
+    located = call_locations_complete(spark, source.path, store.folder.location)
+    assert [row[1:] for row in rows_of(located, "dis_id", "method", F.round("latitude", 6))] == list(calls.values())
+    assert rows_of(store.quarantine(LOCATIONS), "text") == [(None,), ("ASH, 10 FIR ST",)]
+    assert rows_of(store.read(ERROR_REPORT), "method", F.round("max_metres")) == [("interpolated", 0), ("listed", 111)]
+
+
 def test_the_ranges_of_a_box_hold_all_its_points_and_few_others(spark):
     chance = random.Random(1)
     spots = [(chance.uniform(-2, 2), chance.uniform(-2, 2)) for _ in range(2000)] + [(180.0, 90.0), (-180.0, -90.0)]
