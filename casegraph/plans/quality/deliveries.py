@@ -113,7 +113,7 @@ def source_scaffold_profile(spark: SparkSession, source_dir: str, store_dir: str
     The export ``catalog_stubs`` has an editable catalogue for each feed, with its key still to be chosen.
     """
     with Store(spark, store_dir).load("feed_profile") as load:
-        load.put("report.feed_profile", _profile_feeds(_data_cells(spark, source_dir)))
+        load.put("report.feed_profile", _profile_feeds(data_cells(spark, source_dir)))
         profile = load.preview().read("report.feed_profile")
         load.export("catalog_stubs", _stub_writer(profile.withColumn("in_key", F.lit(False))))
     return profile
@@ -127,7 +127,7 @@ def candidate_keys_discover(
     Cells are trimmed, and rows that are then equal count once. The keys are kept as ``report.feed_keys``, and the
     export ``catalog_stubs`` has a catalogue for each feed that is keyed by the suggested one.
     """
-    rows = materialize(_data_cells(spark, source_dir).withColumn("cells", F.transform("cells", trim)))
+    rows = materialize(data_cells(spark, source_dir).withColumn("cells", F.transform("cells", trim)))
     names = literal_table(spark, FEED_COLUMNS.items(), "feed string, names array<string>")
     with Store(spark, store_dir).load("feed_keys") as load:
         load.put("report.feed_profile", _profile_feeds(rows))
@@ -141,7 +141,8 @@ def candidate_keys_discover(
     return keys.select("feed", positions.alias("positions"), "headers", "incomplete", "suggested")
 
 
-def _data_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``feed, cells`` for the well-formed records below the headers of all feeds."""
     records = read_table(spark, source_dir, "export_records").where("line_no > 1")
     rows = computed_once(records, cells=split_record("record_text")).where(F.size("cells") == decode("feed", _WIDTHS))
     return rows.select("feed", "cells")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casegraph.plans.courts import cases, justice, prosecutor, trace
-from casegraph.plans.dispatch import call_map, calls, center, county, extract, fields, history, organisations
+from casegraph.plans.dispatch import call_map, calls, center, county, extract, fields, history, locations, organisations
 from casegraph.plans.health import assessments, visits
 from casegraph.plans.health import exports as health_exports
 from casegraph.plans.jail import encounters, intake, photos
@@ -16,7 +16,7 @@ from casegraph.plans.metadata import catalogs, declared_loads, shared_loads, typ
 from casegraph.plans.open_data import arrests, places, rosters
 from casegraph.plans.police import exports as police_exports
 from casegraph.plans.police import logs, races, suspects, town
-from casegraph.plans.quality import deliveries, folders, run_metrics
+from casegraph.plans.quality import deliveries, folders, references, run_metrics
 from casegraph.plans.quality import loads as load_checks
 from casegraph.plans.sheriff import cleaning, connections
 from casegraph.plans.sheriff import loads as sheriff_loads
@@ -47,6 +47,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         calls.calls_in_bounding_box,
         call_map.calls_in_map_window,
         call_map.calls_around_addresses,
+        locations.call_locations_complete,
         history.call_history_as_of,
     ],
     "jail": [
@@ -122,6 +123,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         deliveries.csv_feed_validation,
         deliveries.source_scaffold_profile,
         deliveries.candidate_keys_discover,
+        references.shared_keys_discover,
         folders.csv_folder_load,
         run_metrics.load_run_metrics,
         load_checks.load_reconciliation_report,
