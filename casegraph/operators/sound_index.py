@@ -20,6 +20,8 @@ from casegraph.operators.similarity import tiled_join
 from casegraph.sources.bucketed import BucketedTable
 
 LANES = 16
+# A name of more words, such as pasted text, is filed whole under each of its sounds instead of under each two.
+MOST_PAIRED_WORDS = 8
 
 _BUCKET_KEY = ["key", "lane"]
 _SCHEMA = "key string, lane int, words array<struct<sound: string, word: string>>, set_name string, id string"
@@ -35,8 +37,9 @@ class SoundIndex:
     def add(self, names: DataFrame) -> None:
         """File ``set_name, id, name`` rows. Those that were filed before change nothing."""
         sounded = _with_words(names.select("set_name", "id", "name").dropna().distinct(), "name")
-        keyed = sounded.select("*", F.posexplode(F.concat("words.sound", _sound_pairs())).alias("at", "key"))
-        # Under a single sound stands only its word, and under a pair the whole name.
+        whole = F.when(F.size("words") <= MOST_PAIRED_WORDS, _sound_pairs()).otherwise(F.array_distinct("words.sound"))
+        keyed = sounded.select("*", F.posexplode(F.concat("words.sound", whole)).alias("at", "key"))
+        # Under each of the first keys stands only its word, and under the others the whole name.
         words = F.expr("if(at < size(words), slice(words, at + 1, 1), words)")
         lane = F.pmod(F.xxhash64("set_name", "id"), LANES).cast("int")
         self._table.add(keyed.withColumns({"words": words, "lane": lane}))

@@ -66,7 +66,8 @@ def test_the_rewrites_equal_reading_a_word_from_left_to_right(spark):
 
 def test_a_later_session_adds_names_once_and_searches_without_moving_the_index(spark, tmp_path):
     # Made-up names, one of which most entities share.
-    first = [("a", f"{number:03}", "JOHN SMITH") for number in range(400)] + [("a", "z", "Zoë O'Neil"), ("b", "1", "WY")]
+    first = [("a", f"{number:03}", "JOHN SMITH") for number in range(400)]
+    first += [("a", "z", "Zoë O'Neil"), ("b", "1", "WY")]
     later = [("a", "z", "ZOE SMYTHE"), ("b", "2", "SMYTH, JON"), ("a", "007", "JOHN SMITH"), ("b", None, "NO ID")]
     SoundIndex(spark, str(tmp_path / "it's here"), buckets=5).add(names_table(spark, first))
     for table in spark.catalog.listTables(pattern="casegraph_*"):
@@ -78,7 +79,8 @@ def test_a_later_session_adds_names_once_and_searches_without_moving_the_index(s
     for _ in range(2):
         index.add(names_table(session, later))
     names = first + later[:-1]
-    assert rows_of(index.entries()) == sorted({(*row[:2], it, sound_of(it)) for row in names for it in words_of(row[2])})
+    entries = {(*row[:2], word, sound_of(word)) for row in names for word in words_of(row[2])}
+    assert rows_of(index.entries()) == sorted(entries)
 
     queries = ["jon smyth", "Smith", "zoë oneil and others", "ONEIL SMYTHE", "???", None]
     found = index.search(literal_table(session, zip(queries), "text string"), 3)
@@ -90,6 +92,17 @@ def test_a_later_session_adds_names_once_and_searches_without_moving_the_index(s
     assert stored.select("lane").distinct().count() == LANES
 
 
+def test_a_very_long_name_is_filed_in_as_many_rows_as_it_has_words_and_found_whole(spark, tmp_path):
+    pasted = ["".join(letters) for letters in product("BKLMR", "AO", "FLNRT", "EI", "KMPS")]
+    names = [("a", "long", " ".join(pasted)), ("a", "short", " ".join(pasted[:4])), ("a", "other", "JOHN SMITH")]
+    index = SoundIndex(spark, str(tmp_path / "index"), buckets=2)
+    index.add(names_table(spark, names))
+    assert spark.read.parquet(str(tmp_path / "index")).where("id = 'long'").count() <= 2 * len(pasted)
+    queries = [pasted[0], " ".join(pasted[:3]), " ".join(pasted[2:40:3]), f"{pasted[99]} SMITH {pasted[200]}"]
+    found = index.search(literal_table(spark, zip(queries), "text string"), 3)
+    assert rows_of(found) == sorted(compared_with_everyone(zip(queries, queries), names, 3))
+
+
 def test_all_logged_searches_are_answered_from_the_index_as_by_brute_force(spark, sample_tables, source, store):
     names = set(rows_of(phonetic_names(spark, sample_tables, INDEXED_TABLES), "person.*", "name"))
     entries = metaphone_name_index(spark, sample_tables, store.folder.location)
