@@ -23,19 +23,23 @@ def organisation_mapping() -> GraphMapping:
 def dispatch_organisations_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the organisations named in calls, and list each name with its spellings, calls, roles and addresses.
 
-    One party may bear several names over time, so what goes with each name is kept in ``organisation_names``.
+    One party may bear several names over time, so what goes with each name is kept in ``organisation_names``, and
+    who bore it in ``organisation_parties``.
     """
     mentions = {
         "spellings": every(organisation_name("oname")),
-        "parties": every(party_id()),
         "calls": every("dis_id"),
         "roles": every(decode("person_type", PARTY_ROLES)),
         "addresses": every(home_address().id),
     }
-    names = RecordMapping("organisation_names", {"organisation": F.upper("oname")}, mentions, source="dispatch_persons")
+    key = {"organisation": F.upper("oname")}
+    names = RecordMapping("organisation_names", key, mentions, source="dispatch_persons")
+    bearers = RecordMapping("organisation_parties", key | {"party": party_id()}, source="dispatch_persons")
     rows = read_table(spark, source_dir, "dispatch_persons").where(is_organisation("oname"))
     store = Store(spark, store_dir)
     with store.load("organisations") as load:
-        load.merge(organisation_mapping().apply(rows))
-        load.merge(names.apply(rows))
-    return store.read(names.set_name).withColumn("parties", F.size("parties").cast("bigint"))
+        for mapping in (organisation_mapping(), names, bearers):
+            load.merge(mapping.apply(rows))
+    parties = store.read(bearers.set_name).groupBy(*key).agg(F.count("*").alias("parties"))
+    spellings, *lists = mentions
+    return store.read(names.set_name).join(parties, list(key)).select(*key, spellings, "parties", *lists)
