@@ -31,8 +31,8 @@ class Changes(NamedTuple):
 def with_current_groups(entries: DataFrame, redirects: DataFrame) -> DataFrame:
     """Add each entry's ``current`` group, and the ``former_ids`` that it had, oldest first."""
     redirected = splittable_join(entries, redirects.withColumnRenamed("retired", "joined"), "joined", "left")
-    none = F.array().cast("array<string>")
-    return redirected.withColumns({"current": F.ifnull("current", "joined"), "former_ids": F.ifnull("former_ids", none)})
+    former_ids = F.ifnull("former_ids", F.array().cast("array<string>"))
+    return redirected.withColumns({"current": F.ifnull("current", "joined"), "former_ids": former_ids})
 
 
 def add_memberships(entries: DataFrame, redirects: DataFrame, memberships: DataFrame, step: int) -> Changes:
@@ -66,4 +66,5 @@ def add_memberships(entries: DataFrame, redirects: DataFrame, memberships: DataF
         "retired", "survivor", "array_append(former_ids, current.id)"
     )
     new_redirects = merges.selectExpr("*", "array(retired.id) AS former_ids").union(onward)
-    return Changes(new_entries, new_redirects, merges.selectExpr("retired.id AS retired_id", "current.id AS surviving_id"))
+    logged = merges.selectExpr("retired.id AS retired_id", "current.id AS surviving_id")
+    return Changes(new_entries, new_redirects, logged)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.folders import scratch_folder
+from casegraph.functions.text import quoted
 from casegraph.operators.incremental_components import (
     ENTRY_SCHEMA,
     REDIRECT_SCHEMA,
     add_memberships,
     with_current_groups,
 )
-from casegraph.operators.joins import union_all
+from casegraph.operators.joins import splittable_join, union_all
 from casegraph.operators.records import whole_rows
 from casegraph.operators.set_rows import SetRows
 from casegraph.plans.linking.signatures import SYSTEM_TABLES, person_rows, recorded_on
@@ -51,7 +52,20 @@ def indexed_people(store: Store) -> DataFrame:
     )
 
 
-def person_index_update(spark: SparkSession, source_dir: str, store_dir: str | None = None, batch: int = 1) -> DataFrame:
+def with_current_person_ids(store: Store, rows: DataFrame, column: str = "person_id") -> DataFrame:
+    """Bring the ids that another system has kept up to date, however many merges ago they were retired.
+
+    Ids that are still current, unknown or null stay as they are.
+    """
+    _, redirects = _index_tables(store.spark, store.snapshot())
+    moves = redirects.select(F.col("retired.id").alias(column), F.col("current.id").alias("_current"))
+    moved = splittable_join(rows, moves, column, "left")
+    return moved.withColumn(column, F.ifnull("_current", column)).select(*map(quoted, rows.columns))
+
+
+def person_index_update(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batch: int = 1
+) -> DataFrame:
     """Apply all jail, health and police rows of one delivery to the stored person index, as the given batch."""
     store = Store(spark, store_dir)
     apply_person_batch(store, batch, _dated_mentions(spark, source_dir))

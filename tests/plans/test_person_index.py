@@ -12,6 +12,7 @@ from casegraph.plans.linking.person_index import (
     indexed_people,
     person_index_incremental,
     person_index_update,
+    with_current_person_ids,
 )
 from casegraph.plans.linking.timeline import person_contact_timeline, timeline_of
 from casegraph.sources.literals import literal_table
@@ -56,6 +57,9 @@ def test_the_oldest_id_survives_and_a_merge_writes_only_redirects(store):
     assert ("n9", 1, "z", ["n0", "m"]) in index and rows_of(indexed_people(store)) == index
     assert rows_of(store.read(MERGE_LOG)) == merges == [(2, "m", "z"), (4, "n0", "m")]
     assert store.read(ENTRIES).count() == len(index) + 4 and store.snapshot().read_unmerged(REDIRECTS).count() == 3
+    kept = literal_table(store.spark, enumerate(["n0", "m", "z", "loner", "stranger", None]), "row int, id string")
+    current = rows_of(with_current_person_ids(store, kept, "id"))
+    assert current == list(enumerate(["z", "z", "z", "loner", "stranger", None]))
 
 
 def test_batches_in_any_order_give_the_people_of_one_full_run(store):
@@ -75,9 +79,11 @@ def test_a_stopped_batch_leaves_no_trace_and_a_delivery_needs_no_earlier_rows(sp
     source.table("jail_bookings", [{"mni_no": "7", "jname": "DOE, JO", "dob": "1/2/1980"}])
     person_index_update(spark, source.path, store.folder.location, batch=1)
     with pytest.raises(Exception, match="stopped"):
-        apply_person_batch(store, 2, mentions_of(store, [("x", "X")]).where("assert_true(identity = '', 'stopped') IS NULL"))
+        failing = mentions_of(store, [("x", "X")]).where("assert_true(identity = '', 'stopped') IS NULL")
+        apply_person_batch(store, 2, failing)
     source.table("jail_bookings", [])
-    source.table("health_visits", [{"subject_id": "1", "firstname": "Jo", "lastname": "Doe", "birthdate": "1980-01-02"}])
+    visit = {"subject_id": "1", "firstname": "Jo", "lastname": "Doe", "birthdate": "1980-01-02"}
+    source.table("health_visits", [visit])
     assert rows_of(person_index_update(spark, source.path, store.folder.location, batch=2)) == [
         ("health:1", 2, "jail:7", []),
         ("jail:7", 1, "jail:7", []),
@@ -85,9 +91,11 @@ def test_a_stopped_batch_leaves_no_trace_and_a_delivery_needs_no_earlier_rows(sp
 
 
 def test_the_sample_index_equals_a_replay_of_its_four_batches(spark, sample_tables):
-    cuts = " + ".join(f"coalesce(recorded >= '{cut}', true)::INTEGER" for cut in ("2016-07-01", "2017-01-01", "2017-07-01"))
+    days = ("2016-07-01", "2017-01-01", "2017-07-01")
+    cuts = " + ".join(f"coalesce(recorded >= '{day}', true)::INTEGER" for day in days)
     signature = "CASE WHEN signed THEN (given, surname, born)::VARCHAR END"
-    rows = expected_rows(sample_tables, f"SELECT 1 + {cuts}, system || ':' || id, {signature} FROM ({STATEMENTS['person_rows']})")
+    mentions = f"SELECT 1 + {cuts}, system || ':' || id, {signature} FROM ({STATEMENTS['person_rows']})"
+    rows = expected_rows(sample_tables, mentions)
     index, merges = replayed((batch, {row[1:] for row in rows if row[0] == batch}) for batch in (1, 2, 3, 4))
     assert merges and rows_of(person_index_incremental(spark, sample_tables)) == index
 
