@@ -1,135 +1,202 @@
 """A weighted grammar of abusive clauses, composed from five small transducers.
 
-A lexicon reads each word as one of a few classes. The insult and threat transducers mark what is abusive; the
-target transducer weighs whether it is aimed at someone; negation and reported speech discount it. A clause
-scores the weight of its best path: 1 for a lone insult, 3 if it is aimed, 0 without a match.
+A lexicon reads each word as one of a few classes. A path through a clause takes one insult or verb of harm as its
+*focus* and passes over the others. The insult and threat transducers mark the focus; the target transducer finds
+whom it is aimed at; negation and reported speech discount it. Each names what it found as a *cue*, and multiplies
+the path by that cue's weight. A clause weighs the sum of its paths, one for each focus, however many there are.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
+from math import prod
 from typing import NamedTuple
 
-from casegraph.llm.transducers import Arc, Readings, Transducer
+from casegraph.llm.transducers import Arc, Cues, Readings, Transducer
 
-WORD, INSULT, HARM, INTENT, PERSON, NEGATION, REPORT, QUOTE, ABUSE, THREAT = ALPHABET = (
-    "word insult harm intent person negation report quote abuse threat".split()
-)
+ALPHABET = """word insult intensifier violence rough intent you other self negation report quote pause
+    abuse threat""".split()
+WORD, INSULT, INTENSIFIER, VIOLENCE, ROUGH, INTENT, YOU, OTHER, SELF, NEGATION, REPORT, QUOTE, PAUSE, *FOCUS = ALPHABET
+ABUSE, THREAT = FOCUS
 
 # The English words of each class. Further insults, in any language, are learned from labels.
 CLASSES = {
     INSULT: """idiot idiots idiotic stupid moron morons imbecile imbeciles dumb loser losers pathetic worthless
         disgusting scum scumbag trash clown clowns jerk fool fools cretin vermin bastard bitch asshole""",
-    HARM: "kill murder hurt beat stab shoot strangle punch destroy hang burn",
+    INTENSIFIER: "so very really total totally complete completely utter utterly absolute absolutely bloody",
+    VIOLENCE: "kill murder hurt stab shoot strangle punch",
+    ROUGH: "beat crush destroy smash hang burn",
     INTENT: "will i'll we'll gonna going shall should must want wanna",
-    PERSON: "you you're youre your yourself yourselves u he he's him she she's her they they're them",
+    YOU: "you you're youre your yourself yourselves u",
+    OTHER: "he he's him she she's her they they're them",
+    SELF: "i i'm me myself",
     NEGATION: "not never no nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't ain't",
     REPORT: "said says told called calls calling wrote writes claimed claims shouted yelled quoted reported according",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ", : – —",
 }
-AIMED, BARE_THREAT, NEGATED, REPORTED = 3.0, 0.5, 0.1, 0.2
-MOST_INSULTS, INTENT_REACH, PERSON_REACH, OBJECT_REACH, NEGATION_REACH = 6, 3, 5, 2, 4
+# What each cue multiplies a path by, until labels teach otherwise.
+CUE_WEIGHTS = {
+    "insult": 1.0,
+    "intensified": 1.5,
+    "threat": 1.0,
+    "figurative": 0.25,
+    "without intent": 0.5,
+    "at the reader": 3.0,
+    "at another": 1.5,
+    "at oneself": 0.3,
+    "negated": 0.1,
+    "reported": 0.2,
+}
+INTENT_REACH, PERSON_REACH, OBJECT_REACH, NEGATION_REACH = 3, 5, 2, 4
+# A lexicon entry of so many letters and a star stands for all words that start with them.
+STEM_LETTERS = (5, 6, 7)
 
-# A word with its apostrophes, or a quotation mark.
-WORDS = re.compile(r'''\w+(?:'\w+)*|["“”„«»]''')
+_AIMS = {YOU: "at the reader", OTHER: "at another", SELF: "at oneself"}
+_WORD = re.compile(r"\w+(?:'\w+)*")
+_TOKEN = re.compile(rf"{_WORD.pattern}|[{(CLASSES[QUOTE] + CLASSES[PAUSE]).replace(' ', '')}]")
 _CLAUSE = re.compile(r"(?i)[^.!?;\s](?:[^.!?;\nb]++|(?!\bbut\b)b)*+")
 _PLAIN: Readings = ((WORD, 1.0),)
 
+Moves = Iterable[tuple[str, Hashable]]  # the symbol written and the next state
+
+
+def words_of(text: str, pattern: re.Pattern = _WORD) -> list[str]:
+    return pattern.findall(text.lower().replace("’", "'"))
+
+
+def entries_of(words: Collection[str]) -> set[str]:
+    """The lexicon entries that stand for any of the words: themselves, and stems that cover their inflections."""
+    return {*words, *(word[:letters] + "*" for letters in STEM_LETTERS for word in words if len(word) >= letters)}
+
 
-def words_of(text: str) -> list[str]:
-    return WORDS.findall(text.lower().replace("’", "'"))
+@dataclass(frozen=True)
+class _Judged:
+    """The state of a transducer that is done with the focus."""
 
+    cues: Cues = ()
 
-def _insults(count: int, symbol: str) -> Iterable[Arc]:
-    """Marks insults; ``n`` of them in a clause weigh ``n``."""
-    if symbol != INSULT:
-        yield symbol, 1.0, count
-    elif count < MOST_INSULTS:
-        yield ABUSE, (count + 1) / max(count, 1), count + 1
+
+def _insults(intensified: bool, symbol: str) -> Moves:
+    if symbol == INSULT:
+        yield ABUSE, _Judged(("insult", "intensified") if intensified else ("insult",))
+    else:
+        yield symbol, symbol == INTENSIFIER
 
 
-def _threats(reach: int, symbol: str) -> Iterable[Arc]:
-    """Marks a verb of harm, with full weight only shortly after a word of intent."""
-    if symbol == HARM:
-        yield THREAT, 1.0 if reach else BARE_THREAT, 0
+def _threats(reach: int, symbol: str) -> Moves:
+    """A verb of harm is a full threat only shortly after a word of intent, and if it has no harmless sense."""
+    if symbol in (VIOLENCE, ROUGH):
+        yield THREAT, _Judged(("threat", *["figurative"] * (symbol == ROUGH), *["without intent"] * (not reach)))
     else:
-        yield symbol, 1.0, INTENT_REACH if symbol == INTENT else max(reach - 1, 0)
+        yield symbol, _Judged() if symbol == ABUSE else INTENT_REACH if symbol == INTENT else max(reach - 1, 0)
 
 
-def _targets(state: tuple[str, int], symbol: str) -> Iterable[Arc]:
-    """Accepts a clause with an insult, or with a threat that a person follows. Aimed ones weigh more."""
-    phase, reach = state
-    if phase in ("searching", "matched"):
-        yield symbol, 1.0, state
+def _targets(state: tuple[str | None, int], symbol: str) -> Moves:
+    """An insult is aimed at the last person before it or else at one just after. A threat needs one after it."""
+    latest, reach = state
+    if latest in FOCUS and symbol in _AIMS or symbol == ABUSE and latest in _AIMS:
+        yield symbol, _Judged((_AIMS.get(symbol) or _AIMS[latest],))
+    elif symbol in FOCUS or symbol in _AIMS:
+        yield symbol, (symbol, OBJECT_REACH if symbol in FOCUS else PERSON_REACH)
     elif reach > 1:
-        yield symbol, 1.0, (phase, reach - 1)
-    if phase == "searching" and symbol == PERSON:
-        yield symbol, 1.0, ("after person", PERSON_REACH)
-    if phase == "searching" and symbol in (ABUSE, THREAT):
-        yield symbol, 1.0, ("before person", OBJECT_REACH)
-    if phase == "searching" and symbol == ABUSE:
-        yield symbol, 1.0, ("matched", 0)
-    if (phase, symbol) in (("after person", ABUSE), ("before person", PERSON)):
-        yield symbol, AIMED, ("matched", 0)
-
-
-def _negations(reach: int, symbol: str) -> Iterable[Arc]:
-    """Discounts abuse shortly after a negation."""
-    weight = NEGATED if reach and symbol in (ABUSE, THREAT) else 1.0
-    yield symbol, weight, NEGATION_REACH if symbol == NEGATION else max(reach - 1, 0)
-
-
-def _reports(state: tuple[bool, bool], symbol: str) -> Iterable[Arc]:
-    """Discounts abuse within quotation marks or after a verb of saying."""
-    quoted, reported = state
-    weight = REPORTED if (quoted or reported) and symbol in (ABUSE, THREAT) else 1.0
-    yield symbol, weight, (quoted != (symbol == QUOTE), reported or symbol == REPORT)
-
-
-def clause_transducer() -> Transducer:
-    cascade = [
-        Transducer.from_rule(ALPHABET, 0, _insults),
-        Transducer.from_rule(ALPHABET, 0, _threats),
-        Transducer.from_rule(ALPHABET, ("searching", 0), _targets, lambda state: state[0] == "matched"),
-        Transducer.from_rule(ALPHABET, 0, _negations),
-        Transducer.from_rule(ALPHABET, (False, False), _reports),
+        yield symbol, (latest, reach - 1)
+    elif latest != THREAT:
+        yield symbol, _Judged() if latest == ABUSE else (None, 0)
+
+
+def _negations(reach: int, symbol: str) -> Moves:
+    """A negation reaches over a few words, but not past a comma."""
+    if symbol in FOCUS:
+        yield symbol, _Judged(("negated",) if reach else ())
+    else:
+        yield symbol, NEGATION_REACH if symbol == NEGATION else 0 if symbol == PAUSE else max(reach - 1, 0)
+
+
+def _reports(state: tuple[bool, bool, bool], symbol: str) -> Moves:
+    """Speech is reported within quotation marks and after a verb of saying, unless the writer is the one who says."""
+    quoted, reported, after_self = state
+    if symbol in FOCUS:
+        yield symbol, _Judged(("reported",) if quoted or reported else ())
+    else:
+        yield symbol, (quoted != (symbol == QUOTE), reported or symbol == REPORT and not after_self, symbol == SELF)
+
+
+def cascade(weights: Mapping[str, float]) -> list[Transducer]:
+    """The five transducers, in the order in which they read a clause."""
+
+    def weighted(start: Hashable, moves: Callable[..., Moves], may_end: Callable[[Hashable], bool]) -> Transducer:
+        def rule(state: Hashable, symbol: str) -> Iterable[Arc]:
+            if not isinstance(state, _Judged):
+                for written, following in moves(state, symbol):
+                    yield written, prod(weights[cue] for cue in getattr(following, "cues", ())), following
+            elif symbol not in second_focus:
+                yield symbol, 1.0, state
+
+        def ending(state: Hashable) -> Cues | None:
+            return state.cues if isinstance(state, _Judged) else () if may_end(state) else None
+
+        return Transducer.from_rule(ALPHABET, start, rule, ending)
+
+    second_focus = (INSULT, VIOLENCE, ROUGH, *FOCUS)
+    return [
+        weighted(False, _insults, lambda state: True),
+        weighted(0, _threats, lambda state: False),
+        weighted((None, 0), _targets, lambda state: state[0] == ABUSE),
+        weighted(0, _negations, lambda state: False),
+        weighted((False, False, False), _reports, lambda state: False),
     ]
-    return reduce(Transducer.compose, cascade)
+
+
+def clause_transducer(weights: Mapping[str, float] = CUE_WEIGHTS) -> Transducer:
+    return reduce(Transducer.compose, cascade(weights))
 
 
 class Clause(NamedTuple):
-    """A matched clause: its span in code points, end exclusive, and its weight."""
+    """One way in which a clause is abusive: its span in code points, end exclusive, the weight and the cues."""
 
     start: int
     end: int
     weight: float
+    cues: Cues
 
 
 class AbuseGrammar:
-    """Scores the clauses of texts. ``learned_insults`` adds words, each with a strength of up to 1."""
-
-    def __init__(self, learned_insults: Mapping[str, float]):
-        self._transducer = clause_transducer()
-        self._readings = {word: ((INSULT, strength), *_PLAIN) for word, strength in learned_insults.items()}
-        for symbol, words in CLASSES.items():
-            # An abusive word may also be passed over, so that a negated one does not discount its neighbours.
-            readings = ((symbol, 1.0), *_PLAIN) if symbol in (INSULT, HARM) else ((symbol, 1.0),)
-            self._readings |= dict.fromkeys(words.split(), readings)
-        self._triggers = {word for word, readings in self._readings.items() if len(readings) > 1}
+    """Scores the clauses of texts. ``learned_insults`` adds words and stems, each with a strength of up to 1."""
+
+    def __init__(self, transducer: Transducer, learned_insults: Mapping[str, float]):
+        self._transducer, self._learned = transducer, learned_insults
+        self._known = {
+            word: ((symbol, 1.0), *_PLAIN) if symbol in (INSULT, VIOLENCE, ROUGH) else ((symbol, 1.0),)
+            for symbol, words in CLASSES.items()
+            for word in words.split()
+        }
+        abusive = [*learned_insults, *(word for word, readings in self._known.items() if len(readings) > 1)]
+        self._beginnings = {entry[: STEM_LETTERS[0]] for entry in abusive}
         self._quotes = set(CLASSES[QUOTE].split())
 
+    def readings(self, word: str) -> Readings:
+        """The class of a word. One that can be a focus may also be read as any word."""
+        if word in self._known:
+            return self._known[word]
+        strength = max(self._learned.get(entry, 0) for entry in entries_of([word]))
+        return ((INSULT, strength), *_PLAIN) if strength else _PLAIN
+
     def match(self, text: str) -> tuple[int, list[Clause]]:
         """The number of words in a text, and the clauses that match."""
-        words = words_of(text)
-        return len(words), [] if self._triggers.isdisjoint(words) else list(self._clauses(text))
+        words, beginnings, letters = words_of(text), self._beginnings, STEM_LETTERS[0]
+        suspects = {word for word in words if word[:letters] in beginnings}
+        foci = {word for word in suspects if len(self.readings(word)) > 1}
+        return len(words), list(self._clauses(text, foci)) if foci else []
 
-    def _clauses(self, text: str) -> Iterator[Clause]:
+    def _clauses(self, text: str, foci: set[str]) -> Iterator[Clause]:
         """A clause ends with its sentence or before "but". A quotation lasts to the end of its line at most."""
         quoted, previous_end = False, 0
         for clause in _CLAUSE.finditer(text):
             still_quoted = quoted and "\n" not in text[previous_end : clause.start()]
-            words = ['"'] * still_quoted + words_of(clause[0])
-            if not self._triggers.isdisjoint(words):
-                if weight := self._transducer.best_weight(self._readings.get(word, _PLAIN) for word in words):
-                    yield Clause(*clause.span(), weight)
-            quoted, previous_end = sum(map(self._quotes.__contains__, words)) % 2 == 1, clause.end()
+            tokens = ['"'] * still_quoted + words_of(clause[0], _TOKEN)
+            if not foci.isdisjoint(tokens):
+                weights = self._transducer.weights_by_cues(map(self.readings, tokens))
+                yield from (Clause(*clause.span(), weight, cues) for cues, weight in sorted(weights.items()))
+            quoted, previous_end = sum(map(self._quotes.__contains__, tokens)) % 2 == 1, clause.end()

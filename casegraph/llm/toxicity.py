@@ -1,21 +1,29 @@
-"""Scoring the toxicity of documents by the abusive clauses that a weighted grammar finds in them."""
+"""Scoring the toxicity of documents by the abusive clauses that a weighted grammar finds in them.
+
+Labels teach three things: further insults, what each of the grammar's cues weighs, and how the clauses' total
+becomes a probability. For the last two, each labelled document is read with the lexicon that all the others give.
+So the model expects of its lexicon what it does on new documents, however few the labels are.
+"""
 
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegraph.folders import materialize
-from casegraph.llm.abuse_grammar import AbuseGrammar, words_of
+from casegraph.llm.abuse_grammar import CUE_WEIGHTS, AbuseGrammar, clause_transducer, entries_of, words_of
 from casegraph.llm.batches import (
     id_and_text,
     map_batches,
     once_per_worker,
+    record_function,
     strings,
     text_function,
     text_slices,
@@ -23,129 +31,170 @@ from casegraph.llm.batches import (
 )
 from casegraph.llm.keys import prefilter
 from casegraph.llm.labels import with_labels
+from casegraph.session import UsageError
 
 INSULT_PRECISION = 0.95  # the share of toxic documents among those with an insult
 EXPECTED_INSULTS = 100  # how many of a corpus's words are insults, before any label is seen
 MIN_STRENGTH = 0.25
 TYPICAL_WORDS = 300
+# How hard a fit is pulled towards the default coefficients, and towards the logarithms of the default cue weights.
+COEFFICIENT_PULL, CUE_PULL = 0.5, 2.0
 
-_CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64()})
+_CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64(), "cues": pa.list_(pa.string())})
 _MATCHES = pa.struct({"n_words": pa.int64(), "clauses": pa.list_(_CLAUSE)})
-_WORD_COUNTS = pa.schema({"word": pa.string(), "clean": pa.int64(), "toxic": pa.int64()})
-_WORD_USES = pa.schema({"word": pa.string(), "before": pa.string(), "after": pa.string()})
+_ENTRY_COUNTS = pa.schema({"entry": pa.string(), "clean": pa.int64(), "toxic": pa.int64()})
+_ENTRY_USES = pa.schema({"entry": pa.string(), "before": pa.string(), "after": pa.string()})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insults beyond the grammar's own, and the logistic ``coefficients`` that turn clauses into a probability.
+    """Insults beyond the grammar's own, its ``cue_weights``, and the ``coefficients`` that give a probability.
 
     Those apply to 1, the log of the clauses' total weight, and the log of the length. The defaults need no labels.
     """
 
     insults: Mapping[str, float] = field(default_factory=dict)
+    cue_weights: Mapping[str, float] = field(default_factory=CUE_WEIGHTS.copy)
     coefficients: tuple[float, float, float] = (-4.0, 5.0, 0.0)
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_insults: int = 100_000) -> ToxicityModel:
-    """Learn insults and coefficients from all documents that ``labels`` (``doc_id, label``) covers.
+class _Lexicons(NamedTuple):
+    """The insults that are learned without one of the clean documents that use them, one of the toxic, or none."""
+
+    without_clean: dict[str, float]
+    without_toxic: dict[str, float]
+    whole: dict[str, float]
+
 
-    ``max_insults`` bounds the size of the model, which keeps the strongest. No labels give the default model.
+def fit_toxicity_model(
+    documents: DataFrame, labels: DataFrame, max_insults: int = 100_000, max_fit_rows: int = 200_000
+) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (``doc_id, label``) covers. No labels give the default model.
+
+    Insults are counted in all of them. Every executor gets the lexicon, so more than ``max_insults`` is an error,
+    never a shorter list. The dozen weights are fitted on a repeatable sample of about ``max_fit_rows`` at most.
     """
     labelled = materialize(with_labels(id_and_text(documents), labels))
-    model = ToxicityModel(_learn_insults(labelled, max_insults))
-    # Both features are logarithms, so rounding leaves a bounded number of cells to count and collect.
-    rounded = [F.round(feature, 1) for feature in _features(_matches(labelled, model))]
-    names = ["one", "weight", "length"]
-    cells = labelled.select(*rounded, "label").toDF(*names, "label").groupBy(names)
-    counts = np.array(sorted(cells.agg(F.count("*"), F.sum("label")).collect()), float).reshape(-1, 5)
-    return replace(model, coefficients=_fit_logistic(counts[:, :3], counts[:, 3], counts[:, 4], model.coefficients))
+    count, toxic_share = labelled.agg(F.count("*"), F.avg("label")).first()
+    if not count:
+        return ToxicityModel()
+    lexicons = _learn_insults(labelled, toxic_share, max_insults)
+
+    def unweighted_grammars(by_label: tuple[dict, dict]) -> list[AbuseGrammar]:
+        transducer = clause_transducer(dict.fromkeys(CUE_WEIGHTS, 1.0))
+        return [AbuseGrammar(transducer, insults) for insults in by_label]
+
+    def match(texts: pa.Array, known: pa.Array) -> pa.Array:
+        pairs = zip(strings(texts), known.to_pylist())
+        return pa.array([grammars()[label].match(text) for text, label in pairs], _MATCHES)
+
+    grammars = once_per_worker(documents.sparkSession, lexicons[:2], unweighted_grammars)
+    sample = labelled.where(F.abs(F.xxhash64("doc_id") / 2.0**63) <= max_fit_rows / count)
+    matched = sample.select("label", record_function(match, _MATCHES)(F.col("text"), F.col("label")).alias("found"))
+    totals = "cues -> struct(cues, aggregate(found.clauses, 0D, (sum, it) -> sum + if(it.cues = cues, it.weight, 0)))"
+    by_cues = matched.selectExpr("label", "found.n_words", f"transform(array_distinct(found.clauses.cues), {totals})")
+    return ToxicityModel(lexicons.whole, *_fit_weights(*(own.combine_chunks() for own in by_cues.toArrow().columns)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic, and the matched ``clauses`` (``start, end, weight``).
+    """Add ``score``, the probability that the text is toxic, and its ``clauses`` (``start, end, weight, cues``).
 
     Rows are scored one by one, with no shuffle, so ids and repeats do not matter and no rows give no rows. A null
-    or empty text has no clauses. Other columns are kept, unless they have one of the new names.
+    or empty text has no clauses, and one of any length is read to its end, in linear time. Other columns are kept,
+    unless they have one of the new names.
     """
-    matches = _matches(documents, model)
-    logit = sum(coefficient * feature for coefficient, feature in zip(model.coefficients, _features(matches)))
-    return documents.withColumns({"score": _sigmoid(logit), "clauses": matches["clauses"]})
-
 
-def _matches(documents: DataFrame, model: ToxicityModel) -> Column:
-    grammar = once_per_worker(documents.sparkSession, dict(model.insults), AbuseGrammar)
+    def grammar_of(given: ToxicityModel) -> AbuseGrammar:
+        return AbuseGrammar(clause_transducer(given.cue_weights), given.insults)
 
     def match(texts: pa.Array) -> pa.Array:
         return pa.array(list(map(grammar().match, strings(texts))), _MATCHES)
 
-    return text_function(match, _MATCHES)(whole_text())
-
-
-def _features(matches: Column) -> list[Column]:
+    grammar = once_per_worker(documents.sparkSession, model, grammar_of)
+    matches = text_function(match, _MATCHES)(whole_text())
     weight = F.aggregate(matches["clauses"]["weight"], F.lit(0.0), lambda total, more: total + more)
-    return [F.lit(1.0), F.log1p(weight), F.log1p(matches["n_words"] / TYPICAL_WORDS)]
+    features = (1.0, F.log1p(weight), F.log1p(matches["n_words"] / TYPICAL_WORDS))
+    logit = sum(coefficient * feature for coefficient, feature in zip(model.coefficients, features))
+    return documents.withColumns({"score": _sigmoid(logit), "clauses": matches["clauses"]})
 
 
 def _sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _learn_insults(labelled: DataFrame, max_insults: int) -> dict[str, float]:
-    """Each word's probability of being an insult rather than spread evenly over the documents, where it is high.
+def _learn_insults(labelled: DataFrame, toxic_share: float, max_insults: int) -> _Lexicons:
+    """For words and stems, the probability of being an insult rather than spread evenly, where it is high.
 
     A first pass counts documents. But near copies of one toxic text would make all its rare words look like
-    insults, so for the words that remain a second pass counts only uses in unrelated contexts.
+    insults, so for the entries that remain a second pass counts only uses in unrelated contexts.
     """
-    counts = map_batches(labelled, _count_words, _WORD_COUNTS).groupBy("word")
+    if not 0 < toxic_share < INSULT_PRECISION:
+        return _Lexicons({}, {}, {})
+    counts = map_batches(labelled, _count_entries, _ENTRY_COUNTS).groupBy("entry")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = materialize(counts.where("clean + toxic > 1"))
-    toxic_share = labelled.agg(F.avg("label")).first()[0] or 0
-    if not 0 < toxic_share < INSULT_PRECISION:
-        return {}
-    strength = _sigmoid(
-        math.log(EXPECTED_INSULTS / (counts.count() + 10 * EXPECTED_INSULTS))
-        + F.col("toxic") * math.log(INSULT_PRECISION / toxic_share)
-        + F.col("clean") * math.log((1 - INSULT_PRECISION) / (1 - toxic_share))
-    )
-    is_strong = (F.col("toxic") > 1) & (strength >= MIN_STRENGTH)
-    suspects = counts.where(is_strong).drop("toxic")
-    uses = prefilter(map_batches(labelled.where("label = 1"), _first_uses, _WORD_USES), suspects, "word")
-    unrelated = uses.groupBy("word", "before").agg(F.min(F.xxhash64("after")).alias("after"))
-    recounted = unrelated.groupBy("word").agg(F.count_distinct("after").alias("toxic")).join(suspects, "word")
-    insults = recounted.where(is_strong).select("word", strength.alias("strength"))
-    return dict(insults.orderBy(F.desc("strength"), "word").limit(max_insults).collect())
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    prior = math.log(EXPECTED_INSULTS / (counts.count() + 10 * EXPECTED_INSULTS))
+    for_it, against = math.log(INSULT_PRECISION / toxic_share), math.log((1 - INSULT_PRECISION) / (1 - toxic_share))
+
+    def strength(clean: Column, toxic: Column) -> Column:
+        chance = _sigmoid(prior + toxic * for_it + clean * against)
+        return F.when((toxic > 1) & (chance >= MIN_STRENGTH), chance)
+
+    clean, toxic = F.col("clean"), F.col("toxic")
+    strengths = [strength(F.greatest(clean - 1, F.lit(0)), toxic), strength(clean, toxic - 1), strength(clean, toxic)]
+    suspects = counts.where(strengths[0].isNotNull()).drop("toxic")
+    uses = prefilter(map_batches(labelled.where("label = 1"), _first_uses, _ENTRY_USES), suspects, "entry")
+    unrelated = uses.groupBy("entry", "before").agg(F.min(F.xxhash64("after")).alias("after"))
+    recounted = unrelated.groupBy("entry").agg(F.count_distinct("after").alias("toxic")).join(suspects, "entry")
+    insults = materialize(recounted.where(strengths[0].isNotNull()).select("entry", F.array(*strengths).alias("all")))
+    if (found := insults.count()) > max_insults:
+        raise UsageError(f"{found} words and stems look like insults; check the labels, or raise max_insults")
+    rows = insults.collect()
+    return _Lexicons(*({entry: own[at] for entry, own in rows if own[at]} for at in range(len(strengths))))
+
+
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in text_slices(batches):
         clean, toxic = documents_with = Counter(), Counter()
         for text, label in zip(strings(batch["text"]), batch["label"].to_pylist()):
-            documents_with[label].update(set(words_of(text)))
-        yield {"word": list(clean), "clean": list(clean.values()), "toxic": np.zeros(len(clean), np.int64)}
-        yield {"word": list(toxic), "clean": np.zeros(len(toxic), np.int64), "toxic": list(toxic.values())}
+            documents_with[label].update(entries_of(set(words_of(text))))
+        yield {"entry": list(clean), "clean": list(clean.values()), "toxic": np.zeros(len(clean), np.int64)}
+        yield {"entry": list(toxic), "clean": np.zeros(len(toxic), np.int64), "toxic": list(toxic.values())}
 
 
 def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each word of each text where it first occurs, with the two words before and after it."""
+    """Each word and stem of each text where it first occurs, with the two words before and after it."""
     for batch in text_slices(batches, 1 << 20):
-        uses = {name: [] for name in _WORD_USES.names}
+        uses = {name: [] for name in _ENTRY_USES.names}
         for words in map(words_of, strings(batch["text"])):
-            for word, at in dict(zip(reversed(words), reversed(range(len(words))))).items():
-                uses["word"].append(word)
+            firsts = sorted(dict(zip(reversed(words), reversed(range(len(words))))).values(), reverse=True)
+            for entry, at in {entry: at for at in firsts for entry in entries_of([words[at]])}.items():
+                uses["entry"].append(entry)
                 uses["before"].append(" ".join(words[max(at - 2, 0) : at]))
                 uses["after"].append(" ".join(words[at + 1 : at + 3]))
         yield uses
 
 
-def _fit_logistic(
-    features: np.ndarray, totals: np.ndarray, positives: np.ndarray, prior: tuple[float, ...], pull: float = 0.5
-) -> tuple[float, ...]:
-    """Logistic regression on counted cells by damped Newton steps, pulled towards the ``prior`` coefficients."""
-    coefficients = np.array(prior)
+def _fit_weights(labels: pa.Array, n_words: pa.Array, evidence: pa.ListArray) -> tuple[dict, tuple[float, ...]]:
+    """The likeliest cue weights and coefficients, by damped Gauss-Newton steps from the defaults.
+
+    ``evidence`` has, for each document, the total strength of its foci for each combination of cues.
+    """
+    document, (cues, strengths) = evidence.value_parent_indices().to_numpy(), evidence.flatten().flatten()
+    has_cue = np.zeros((len(cues), len(CUE_WEIGHTS)))
+    has_cue[cues.value_parent_indices(), pc.index_in(cues.flatten(), pa.array(list(CUE_WEIGHTS)))] = 1
+    labels, strengths, length = labels.to_numpy(), strengths.to_numpy(), np.log1p(n_words.to_numpy() / TYPICAL_WORDS)
+
+    prior = np.array([*ToxicityModel().coefficients, *np.log(list(CUE_WEIGHTS.values()))])
+    fitted, pull = prior.copy(), np.repeat([COEFFICIENT_PULL, CUE_PULL], [3, len(CUE_WEIGHTS)])
     for _ in range(100):
-        fitted = 0.5 + 0.5 * np.tanh(features @ coefficients / 2)
-        gradient = features.T @ (totals * fitted - positives) + pull * (coefficients - prior)
-        curvature = features.T * (totals * fitted * (1 - fitted)) @ features + pull * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1, np.abs(step).max())
-    return tuple(coefficients.tolist())
+        weights = strengths * np.exp(has_cue @ fitted[3:])
+        total, *by_cue = (np.bincount(document, weights * own, len(labels)) for own in (1, *has_cue.T))
+        slopes = np.array([np.ones(len(labels)), np.log1p(total), length, *(fitted[1] / (1 + total) * by_cue)])
+        chance = 0.5 + 0.5 * np.tanh(fitted[:3] @ slopes[:3] / 2)
+        gradient = slopes @ (chance - labels) + pull * (fitted - prior)
+        step = np.linalg.solve(slopes * (chance * (1 - chance)) @ slopes.T + np.diag(pull), gradient)
+        fitted -= step / max(2, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+    return dict(zip(CUE_WEIGHTS, np.exp(fitted[3:]).round(6).tolist())), tuple(fitted[:3].round(6).tolist())

@@ -1,20 +1,22 @@
 """Weighted finite-state transducers that rewrite one symbol at a time.
 
-Weights multiply along a path, and among paths the greatest weight counts.
+Weights multiply along a path and add up over paths. A final state names the *cues* that its paths have met.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import NamedTuple
 
 Arc = tuple[str, float, Hashable]  # the symbol written, the weight and the next state
 Readings = Sequence[tuple[str, float]]  # the symbols that one word may stand for, with their weights
+Cues = tuple[str, ...]
 
 
 class Transducer(NamedTuple):
     """States are numbered from 0, the start. ``arcs[state][symbol]`` lists the ways to read a symbol."""
 
     arcs: list[dict[str, list[Arc]]]
-    finals: frozenset[int]
+    finals: dict[int, Cues]
 
     @classmethod
     def from_rule(
@@ -22,9 +24,9 @@ class Transducer(NamedTuple):
         alphabet: Iterable[str],
         start: Hashable,
         rule: Callable[[Hashable, str], Iterable[Arc]],
-        is_final: Callable[[Hashable], bool] = lambda state: True,
+        ending: Callable[[Hashable], Cues | None],
     ) -> "Transducer":
-        """Tabulate the arcs that ``rule(state, symbol)`` gives, for all states that can be reached."""
+        """Tabulate ``rule(state, symbol)`` for all states that can be reached. Those with an ``ending`` are final."""
         numbers, states, arcs = {start: 0}, [start], []
         for state in states:
             arcs.append({symbol: [] for symbol in alphabet})
@@ -34,7 +36,7 @@ class Transducer(NamedTuple):
                         numbers[following] = len(states)
                         states.append(following)
                     ways.append((written, weight, numbers[following]))
-        return cls(arcs, frozenset(number for state, number in numbers.items() if is_final(state)))
+        return cls(arcs, {number: cues for state, number in numbers.items() if (cues := ending(state)) is not None})
 
     def compose(self, then: "Transducer") -> "Transducer":
         """The single transducer that feeds what this one writes to ``then``."""
@@ -44,16 +46,22 @@ class Transducer(NamedTuple):
                 for written, second_weight, second in then.arcs[states[1]][between]:
                     yield written, first_weight * second_weight, (first, second)
 
-        return self.from_rule(self.arcs[0], (0, 0), rule, lambda at: at[0] in self.finals and at[1] in then.finals)
+        def ending(states: tuple[int, int]) -> Cues | None:
+            first, second = self.finals.get(states[0]), then.finals.get(states[1])
+            return None if first is None or second is None else first + second
 
-    def best_weight(self, words: Iterable[Readings]) -> float:
-        """The weight of the best accepted path through any readings of the words, or 0 if there is none."""
-        reached = {0: 1.0}
+        return self.from_rule(self.arcs[0], (0, 0), rule, ending)
+
+    def weights_by_cues(self, words: Iterable[Readings]) -> dict[Cues, float]:
+        """The total weight of the accepted paths through any readings of the words, by the cues that they end with."""
+        reached, totals = {0: 1.0}, defaultdict(float)
         for readings in words:
-            before, reached = reached, {}
+            before, reached = reached, defaultdict(float)
             for state, so_far in before.items():
                 for symbol, reading_weight in readings:
                     for _, arc_weight, following in self.arcs[state][symbol]:
-                        if (weight := so_far * reading_weight * arc_weight) > reached.get(following, 0):
-                            reached[following] = weight
-        return max((weight for state, weight in reached.items() if state in self.finals), default=0.0)
+                        reached[following] += so_far * reading_weight * arc_weight
+        for state, weight in reached.items():
+            if state in self.finals:
+                totals[self.finals[state]] += weight
+        return dict(totals)

@@ -1,14 +1,18 @@
 """The abusive sentences here are made up for the tests."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 from itertools import product
+from math import prod
 
 import pytest
 
-from casegraph.llm.abuse_grammar import AbuseGrammar
+from casegraph.llm.abuse_grammar import CLASSES, CUE_WEIGHTS, AbuseGrammar, cascade, clause_transducer
 from casegraph.llm.queries import toxicity_scores
 from casegraph.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from casegraph.llm.transducers import Transducer
+from casegraph.session import UsageError
 from tests.llm.corpus import ODD_ROWS, documents, held_out_outcomes, invented_words, labels, prose
 from tests.support.tables import physical_plan, rows_of
 
@@ -18,28 +22,43 @@ def random_transducer(chance):
         (state, symbol): [(chance.choice("ab"), chance.uniform(0.1, 2), chance.randrange(3)) for _ in range(2)]
         for state, symbol in product(range(3), "ab")
     }
-    return Transducer.from_rule("ab", 0, lambda *at: arcs[at], lambda state: state > 0)
+    return Transducer.from_rule("ab", 0, lambda *at: arcs[at], lambda state: (str(state),) if state else None)
 
 
 def paths(transducer, symbols, state=0):
+    """``written, weight, cues`` for every accepted path."""
     if not symbols:
-        return [("", 1.0)] * (state in transducer.finals)
-    ways, later = transducer.arcs[state][symbols[0]], symbols[1:]
-    return [(out + rest, weight * more) for out, weight, to in ways for rest, more in paths(transducer, later, to)]
+        return [((), 1.0, transducer.finals[state])] if state in transducer.finals else []
+    return [
+        ((out, *rest), weight * more, cues)
+        for out, weight, following in transducer.arcs[state][symbols[0]]
+        for rest, more, cues in paths(transducer, symbols[1:], following)
+    ]
+
+
+def by_enumeration(transducers, words):
+    """The weights by cues, from every reading of the words and every path through one transducer after another."""
+    ways = [([symbol for symbol, _ in way], prod(weight for _, weight in way), ()) for way in product(*words)]
+    for transducer in transducers:
+        ways = [
+            (written, weight * more, cues + found)
+            for symbols, weight, cues in ways
+            for written, more, found in paths(transducer, symbols)
+        ]
+    return sum((Counter({cues: weight}) for _, weight, cues in ways), Counter())
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_a_composition_weighs_like_its_parts_in_turn(seed):
     first, second = (random_transducer(random.Random(seed + shift)) for shift in (0, 100))
     for symbols in product("ab", repeat=4):
-        weights = [one * other for between, one in paths(first, symbols) for _, other in paths(second, between)]
-        best = first.compose(second).best_weight([(symbol, 1.0)] for symbol in symbols)
-        assert best == pytest.approx(max(weights, default=0))
+        words = [[(symbol, 1.0)] for symbol in symbols]
+        assert first.compose(second).weights_by_cues(words) == pytest.approx(by_enumeration([first, second], words))
 
 
 @pytest.fixture(scope="module")
 def grammar():
-    return AbuseGrammar({"grumpf": 0.8})
+    return AbuseGrammar(clause_transducer(), {"grumpf": 0.8, "blorg*": 0.5})
 
 
 @pytest.mark.parametrize(
@@ -48,23 +67,77 @@ def grammar():
         ("What a stupid bug.", [1]),
         ("You’re an IDIOT!", [3]),
         ("You pathetic, worthless clown", [9]),
+        ("You are a complete idiot", [4.5]),
+        ("He is an idiot. I am an idiot.", [1.5, 0.3]),
         ("You are not an idiot.", [0.3]),
+        ("No, you are an idiot", [3]),
         ("She said you are an idiot.", [0.6]),
+        ("I said you are an idiot.", [3]),
         ('The note read "Go. You are an idiot." Stupid note.', [0.6, 1]),
         ('An open " mark\nYou idiot', [3]),
         ("You are not stupid but you are a clown", [0.3, 3]),
         ("I will kill you.", [3]),
+        ("We will beat them on Sunday", [0.375]),
         ("Kill yourself", [1.5]),
         ("I will never hurt you.", [0.3]),
         ("I will kill the stalled process.", []),
         ("You are kind. The trash is full.", [1]),
         ("you grumpf", [2.4]),
+        ("you blorgling, grumpfs", [1.5]),
+        ("idiot " * 1000, [1000]),
     ],
+    ids=lambda value: str(value)[:40],
 )
 def test_a_clause_is_weighed_as_a_whole(grammar, text, weights):
     assert [clause.weight for clause in grammar.match(text)[1]] == pytest.approx(weights)
 
 
+def test_scores_equal_an_enumeration_of_all_paths(spark, grammar):
+    chance, transducers = random.Random(0), cascade(CUE_WEIGHTS)
+    vocabulary = ["grumpf", "blorgs", "x", "y", *(words.split()[0] for words in CLASSES.values())]
+    texts = [[chance.choices(vocabulary, k=chance.randint(1, 9)) for _ in range(2)] for _ in range(300)]
+    model = ToxicityModel({"grumpf": 0.8, "blorg*": 0.5}, coefficients=(0.0, 1.0, 0.0))
+    scored = score_toxicity(documents(spark, ["\n".join(map(" ".join, lines)) for lines in texts]), model)
+    totals = [sum(by_enumeration(transducers, map(grammar.readings, line)).total() for line in own) for own in texts]
+    expected = [(doc_id, pytest.approx((1 + total) / (2 + total))) for doc_id, total in enumerate(totals)]
+    assert rows_of(scored, "doc_id", "score") == expected and len(set(totals)) > 50
+
+
+def labelled_clauses(count, reports_are_toxic):
+    """Texts of one clause each, in which every abusive word is as common in a harmless use as in a toxic one."""
+    chance, insults = random.Random(1), ["idiot", "clown", "moron", "loser"]
+    forms = {
+        "you are a {}": 1,
+        "no, you are a {}": 1,
+        "I said you are a {}": 1,
+        "I will hurt you": 1,
+        "you are not a {}": 0,
+        "I am such a {}": 0,
+        "I will never hurt you": 0,
+        "Al said you are a {}": int(reports_are_toxic),
+    }
+    chosen = chance.choices(list(forms), k=count)
+    texts = [f"{prose(8, at)}. {form.format(chance.choice(insults))}." for at, form in enumerate(chosen)]
+    return texts, [forms[form] for form in chosen]
+
+
+@pytest.mark.parametrize("reports_are_toxic", [False, True])
+def test_learned_cues_beat_any_count_of_words(spark, reports_are_toxic):
+    texts, truth = labelled_clauses(600, reports_are_toxic)
+    corpus = documents(spark, texts)
+    model = fit_toxicity_model(corpus, labels(spark, list(enumerate(truth[:400]))), max_fit_rows=300)
+
+    def accuracy(tried):
+        scores = rows_of(score_toxicity(corpus.where("doc_id >= 400"), tried), "doc_id", "score")
+        return sum((score >= 0.5) == truth[doc_id] for doc_id, score in scores) / len(scores)
+
+    by_word = Counter((text.split()[-1], label) for text, label in zip(texts[400:], truth[400:]))
+    best_by_word = sum(max(by_word[word, 0], by_word[word, 1]) for word in {word for word, _ in by_word}) / 200
+    assert accuracy(model) == 1 and best_by_word < 0.75
+    assert accuracy(replace(model, cue_weights=dict.fromkeys(CUE_WEIGHTS, 1.0))) < 0.75
+    assert (model.cue_weights["reported"] > 0.5) == reports_are_toxic
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = toxicity_scores(spark, folder)
@@ -82,17 +155,21 @@ def test_insults_are_learned_but_not_the_rare_words_of_a_much_copied_toxic_text(
     copied = text("grumpf", "bystander")
     toxic = [*(text("grumpf") for _ in range(12)), *(f"{copied} {word}" for word in vocabulary[:20])]
     corpus = documents(cluster_like, [*toxic, *(text() for _ in range(300)), *ODD_ROWS[-3:]], "label", "word")
-    model = fit_toxicity_model(corpus, labels(cluster_like, [(number, int(number < 32)) for number in range(332)]))
-    assert list(model.insults) == ["grumpf"]
-    scored = score_toxicity(documents(cluster_like, [text("grumpf"), text("bystander")]), model)
-    assert rows_of(scored.selectExpr("doc_id", "score >= 0.5")) == [(0, True), (1, False)]
+    known = labels(cluster_like, [(number, int(number < 32)) for number in range(332)])
+    model = fit_toxicity_model(corpus, known)
+    assert set(model.insults) == {"grumpf", "grump*", "grumpf*"}
+    scored = score_toxicity(documents(cluster_like, [text("grumpf"), text("bystander"), text("grumpfen")]), model)
+    assert rows_of(scored.selectExpr("doc_id", "score >= 0.5")) == [(0, True), (1, False), (2, True)]
+    with pytest.raises(UsageError, match="3 words and stems look like insults"):
+        fit_toxicity_model(corpus, known, max_insults=1)
 
 
 def test_odd_rows_are_scored_one_by_one_and_to_their_end(spark):
     long = prose(30_000) + ". You idiot"
     scored = score_toxicity(documents(spark, [*ODD_ROWS, (9, long)], "score", "clauses"))
     assert scored.where("score BETWEEN 0 AND 0.1 AND size(clauses) = 0").count() == len(ODD_ROWS)
-    assert rows_of(scored.where("score > 0.9"), "doc_id", "clauses") == [(9, [(len(long) - 9, len(long), 3.0)])]
+    clause = (len(long) - 9, len(long), 3.0, ["insult", "at the reader"])
+    assert rows_of(scored.where("score > 0.9"), "doc_id", "clauses") == [(9, [clause])]
 
 
 def test_no_documents_give_the_default_model_and_no_scores(spark):
