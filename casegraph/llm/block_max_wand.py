@@ -2,13 +2,18 @@
 
 The pruning is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011): a document
 is a *pivot*, and gets scored, only if the block maxima of the lists that may hold it reach the query's threshold,
-which is its k-th best score so far. Instead of moving one cursor at a time, a step takes a whole block of documents
-for many queries. A short list has hardly a posting per block, so each of its postings is its own maximum.
-
-Pivots are scored in single precision, and those that may still be among the best are then scored exactly.
+which is its k-th best score so far. Instead of moving one cursor at a time, a step takes a block of documents for
+each of many queries. There are three levels:
+
+1. A query whose lists' maxima cannot reach its threshold in any block reads no posting of the shard.
+2. Otherwise it reads its short lists. They have few postings per block, so each is its own maximum. With the block
+   maxima of its long lists, which hold most of its postings, that rules out whole blocks.
+3. The other blocks are taken best first, so that the rare terms seed the threshold. The long lists are read only
+   at the query's own pivots.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +22,13 @@ import pyarrow as pa
 from casegraph.llm.batches import binary_runs, bounded_runs, bounds_of, ranges
 
 BLOCK_DOCUMENTS = 128
-LONG_LISTS = 512
+LONG_LISTS = 48
 POSTINGS_PER_ROW = 100  # Added to the size of each document and query, so that limits bound their number too.
 # Each term's share of a score is a multiple of this. Sums are then exact in any order, and so are ties.
 SCORE_UNIT = 2.0**-30
-# Thresholds yield this share, which is more than two sums over all long lists can be off in single precision.
-_TOLERANCE = LONG_LISTS * 2.0**-22
-_RESCORED_AT_ONCE, _WEIGHED_AT_ONCE = 128, 1 << 15
+_SCORED_AT_ONCE, _WEIGHED_AT_ONCE = 512, 1 << 15
 _POSTING = np.dtype([("document", np.int32), ("impact", np.float32)])
 
-Triples = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 class Shard(NamedTuple):
     """The postings of ``terms[i]`` are the next ``list_sizes[i]`` entries of ``documents`` and ``frequencies``."""
@@ -101,31 +102,25 @@ class TopHits:
         self.terms, self.sizes = terms, sizes
         self.thresholds = np.full(len(sizes), SCORE_UNIT)
         self.found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        self.documents_scored = 0
-        self._best = np.zeros((len(sizes), k))
-
-    def raise_thresholds(self, queries: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> Triples:
-        """Take in the rough scores of some documents; give ``query, document, score`` where they hold up."""
-        self.documents_scored += scores.size
-        improved = scores.max(axis=1) >= self.thresholds[queries]
-        queries, scores = queries[improved], scores[improved]
-        self._best[queries] = best = np.sort(np.hstack([self._best[queries], scores]))[:, len(documents) :]
-        self.thresholds[queries] = np.maximum(best[:, 0] * (1 - _TOLERANCE), SCORE_UNIT)
-        row, column = np.nonzero(scores >= self.thresholds[queries, None])
-        return queries[row], documents[column], scores[row, column]
-
-    def add(self, *exact: np.ndarray) -> None:
+        self.documents_scored = self.postings_read = 0
+        self._k = k
+
+    def add(self, *scored: np.ndarray) -> None:
         """Keep the best of what is ``found`` and of these ``query, doc_id, score``. The lower id wins a tie."""
-        query, doc_id, score = map(np.concatenate, zip(self.found, exact))
-        kept = np.lexsort((doc_id, -score, query))[ranges(0, np.bincount(query)) < self._best.shape[1]]
-        self.found = query[kept], doc_id[kept], score[kept]
+        self.documents_scored += len(scored[0])
+        if (holds_up := scored[2] >= self.thresholds[scored[0]]).any():
+            query, doc_id, score = (np.append(kept, new[holds_up]) for kept, new in zip(self.found, scored))
+            order, rank = np.lexsort((doc_id, -score, query)), ranges(0, np.bincount(query))
+            kept, last = order[rank < self._k], order[rank == self._k - 1]
+            self.found = query[kept], doc_id[kept], score[kept]
+            self.thresholds[query[last]] = score[last]
 
 
 class ShardSearcher:
     """A shard's postings as BM25 impacts, with the block maxima of its long lists."""
 
     def __init__(self, shard: Shard, weighting: Weighting):
-        self._shard, self._block_starts = shard, np.arange(0, len(shard.doc_ids), BLOCK_DOCUMENTS)
+        self._shard, self._blocks = shard, -(-len(shard.doc_ids) // BLOCK_DOCUMENTS)
         places = np.searchsorted(weighting.terms, shard.terms)
         asked = np.flatnonzero(places < len(weighting.terms))
         asked = asked[weighting.terms[places[asked]] == shard.terms[asked]]
@@ -133,61 +128,64 @@ class ShardSearcher:
         idf[asked] = weighting.idf[places[asked]]
         impacts, starts = _impacts(shard, idf, weighting), bounds_of(shard.list_sizes)
 
-        long = asked[shard.list_sizes[asked] > len(self._block_starts)]
+        long = asked[shard.list_sizes[asked] > self._blocks]
         long = long[np.argsort(-shard.list_sizes[long], kind="stable")[:LONG_LISTS]]
         # For each term of the weighting: its short list counted from 1, its long list counted from -1, or 0.
         self._list_of = np.zeros(len(weighting.terms), np.int32)
         self._list_of[places[asked]], self._list_of[places[long]] = 1 + np.arange(len(asked)), ~np.arange(len(long))
         packed = np.rec.fromarrays([shard.documents, impacts], _POSTING)
         self._lists = binary_runs(packed, starts).take(asked).to_numpy(zero_copy_only=False)
+        self._list_maxima = np.maximum.reduceat(impacts, starts[:-1])[asked]
 
         postings = ranges(starts[long], shard.list_sizes[long])
         lists = np.repeat(np.arange(len(long)), shard.list_sizes[long])
-        self._long_impacts = np.zeros((len(shard.doc_ids), len(long)), np.float32)
+        self._long_impacts = np.zeros((self._blocks * BLOCK_DOCUMENTS, len(long)))
         self._long_impacts[shard.documents[postings], lists] = impacts[postings]
-        blocks = np.split(self._long_impacts, self._block_starts[1:])
-        self._block_maxima = np.stack([block.max(axis=0) for block in blocks])
+        self._block_maxima = self._long_impacts.reshape(self._blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1)
         # No document gains more than all its own postings are worth, which is the tighter bound for long queries.
-        self._block_totals = np.array([block.sum(axis=1).max() for block in blocks])
+        self._long_totals = self._long_impacts.sum(axis=1).reshape(self._blocks, -1)
+        totals = np.bincount(shard.documents, impacts, len(self._long_impacts)).reshape(self._blocks, -1)
+        self._short_totals = (totals - self._long_totals).max(axis=1)
 
     def search(self, hits: TopHits) -> None:
-        """Go through the blocks in order. Thresholds rise on the way, and carry over to the next shard."""
+        """Add the shard's hits. Thresholds rise on the way, and carry over to the next shard."""
         lists, query_of = self._list_of.take(hits.terms), np.repeat(np.arange(len(hits.sizes)), hits.sizes)
         short, long = np.flatnonzero(lists > 0), np.flatnonzero(lists < 0)
-        short_sums = self._short_sums(query_of[short], lists[short] - 1, len(hits.sizes))
-        asks = np.zeros((len(hits.sizes), self._long_impacts.shape[1]), np.float32)
+        asks = np.zeros((len(hits.sizes), self._long_impacts.shape[1]))
         asks[query_of[long], ~lists[long]] = 1
-        if passed := list(self._walk_blocks(hits, asks, short_sums)):
-            query, document, rough = map(np.concatenate, zip(*passed))
-            holds_up = rough >= hits.thresholds[query]
-            query, document = query[holds_up], document[holds_up]
-            scores = short_sums[query, document]
-            for start in range(0, len(scores), _RESCORED_AT_ONCE):
-                run = slice(start, start + _RESCORED_AT_ONCE)
-                scores[run] += (self._long_impacts[document[run]] * asks[query[run]]).sum(axis=1, dtype=np.float64)
-            hits.add(query, self._shard.doc_ids[document], scores)
-
-    def _walk_blocks(self, hits: TopHits, asks: np.ndarray, short_sums: np.ndarray) -> Iterator[Triples]:
-        """Score the pivots of each block for the queries whose bound there reaches their threshold."""
-        long_bounds = np.minimum(asks @ self._block_maxima.T, self._block_totals)
-        short_bounds = np.maximum.reduceat(short_sums, self._block_starts, axis=1)
-        for number, start in enumerate(self._block_starts):
-            block, missing = slice(start, start + BLOCK_DOCUMENTS), hits.thresholds - long_bounds[:, number]
-            if len(queries := np.flatnonzero(short_bounds[:, number] >= missing)):
-                known = short_sums[queries, block]
-                is_pivot = (known >= missing[queries, None]).any(axis=0)
-                pivots = slice(None) if is_pivot.all() else is_pivot
-                scores = known[:, pivots] + asks[queries] @ self._long_impacts[block][pivots].T
-                yield hits.raise_thresholds(queries, start + np.flatnonzero(is_pivot), scores)
-
-    def _short_sums(self, queries: np.ndarray, lists: np.ndarray, n_queries: int) -> np.ndarray:
-        """By query and document, what the short ``lists`` add to the score."""
-        sums = np.empty((n_queries, len(self._shard.doc_ids)))
-        asked, bounds = self._lists.take(lists).tolist(), np.searchsorted(queries, np.arange(n_queries + 1)).tolist()
-        for own, start, end in zip(sums, bounds, bounds[1:]):
+        long_bounds = np.minimum(asks @ self._block_maxima.T, self._long_totals.max(axis=1))
+        short_maxima = np.bincount(query_of[short], self._list_maxima[lists[short] - 1], len(hits.sizes))
+        is_live = (long_bounds + np.minimum.outer(short_maxima, self._short_totals)).max(axis=1) >= hits.thresholds
+
+        queries, short = np.flatnonzero(is_live), short[is_live[query_of[short]]]
+        known = self._short_sums(hits, np.searchsorted(query_of[short], [*queries, len(is_live)]), lists[short] - 1)
+        bounds = known.max(axis=2) + long_bounds[queries]
+        best_first = np.argsort(-bounds, axis=1, kind="stable")
+        for blocks in np.split(best_first, [4**step for step in range((self._blocks.bit_length() + 1) // 2)], axis=1):
+            row, place = np.nonzero(np.take_along_axis(bounds, blocks, 1) >= hits.thresholds[queries, None])
+            query, block = queries[row], blocks[row, place]
+            sums, most = known[row, block], np.minimum(self._long_totals[block], long_bounds[query, block, None])
+            cell, offset = np.nonzero(sums + most >= hits.thresholds[query, None])
+            self._score_pivots(hits, asks, query[cell], block[cell] * BLOCK_DOCUMENTS + offset, sums[cell, offset])
+
+    def _short_sums(self, hits: TopHits, bounds: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """By query, block and document, what each query's run of short ``lists`` adds to the score."""
+        sums, asked = np.empty((len(bounds) - 1, len(self._long_impacts))), self._lists.take(lists).tolist()
+        for own, (start, end) in zip(sums, pairwise(bounds.tolist())):
             postings = np.frombuffer(b"".join(asked[start:end]), _POSTING)
             own[:] = np.bincount(postings["document"], postings["impact"], len(own))
-        return sums
+            hits.postings_read += len(postings)
+        return sums.reshape(len(sums), self._blocks, BLOCK_DOCUMENTS)
+
+    def _score_pivots(
+        self, hits: TopHits, asks: np.ndarray, query: np.ndarray, document: np.ndarray, scores: np.ndarray
+    ) -> None:
+        """Complete the ``scores`` by looking each document up in the long lists that its query ``asks`` for."""
+        for start in range(0, len(scores), _SCORED_AT_ONCE):
+            run = slice(start, start + _SCORED_AT_ONCE)
+            scores[run] += np.vecdot(self._long_impacts.take(document[run], axis=0), asks.take(query[run], axis=0))
+        hits.postings_read += int(asks.sum(axis=1)[query].sum())
+        hits.add(query, self._shard.doc_ids[document], scores)
 
 
 def _impacts(shard: Shard, idf: np.ndarray, weighting: Weighting) -> np.ndarray:

@@ -1,28 +1,34 @@
 """Exact top-k BM25 search for many queries over a sharded inverted index.
 
-Each task indexes the texts that it reads, so the corpus is never shuffled. Queries are broadcast in blocks of a
-bounded size, together with the corpus-wide statistics of their terms. Scores from different shards are therefore
-comparable, and the best ``k`` of all tasks' best ``k`` are exact.
+Each task indexes the texts that it reads, so the corpus is never shuffled. Queries are written to shared scratch
+space in blocks of a bounded size, together with the corpus-wide statistics of their terms. A search task reads one
+block and one split of the index, so it is as large for any corpus, and no query passes through the driver. Scores
+from different shards are comparable, so the best ``k`` of all tasks' best ``k`` are exact.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casegraph.folders import materialize, scratch_folder
-from casegraph.llm.batches import bounds_of, id_and_text, map_batches, text_function, text_slices, whole_text
+from casegraph.folders import Folder, materialize, scratch_folder
+from casegraph.llm.batches import id_and_text, map_batches, ranges, text_function, text_slices, whole_text
 from casegraph.llm.block_max_wand import POSTINGS_PER_ROW, Shard, ShardSearcher, TermCounts, TopHits, Weighting
 from casegraph.llm.words import hashed_words
+from casegraph.operators.joins import splittable_join, union_all
 
 SHARD_POSTINGS = 1_000_000
-BLOCK_TERMS = 8_000_000
+BLOCK_TERMS = 2_000_000
+_BLOCKS_PER_JOB = 16
 _SHARDS_SORTED_TOGETHER = 5
 _QUERIES_AT_ONCE = 256
 _POSTINGS = ("documents", "frequencies")
@@ -45,7 +51,8 @@ def build_index(documents: DataFrame, shard_postings: int = SHARD_POSTINGS) -> S
     """Index every word of every text, in shards of at most ``shard_postings`` postings or one document.
 
     A term is a lower-cased run of letters and digits. A null or empty text is a document of length 0. Repeated
-    rows are separate documents. A row with a null id could never be named as a hit, and is left out.
+    rows are separate documents. A row with a null id could never be named as a hit, and is left out. Other columns
+    are ignored.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -78,23 +85,22 @@ def search(
 
     A query is the set of all its terms, and a term weighs ``ln(1 + (N - n + 0.5) / (n + 0.5))``. Ties go to the
     lower ``doc_id``. Only documents that share a term with it are hits, so a null or empty query has none, nor has
-    any query in an empty index. Each row is answered on its own, whether its id is null or repeated.
+    any query in an empty index. Each row is answered on its own, whether its id is null or repeated, and by all its
+    terms, however long it is. Other columns are ignored.
 
-    One block of about ``block_terms`` query terms is collected at a time, and each block scans the index once.
+    Each block of about ``block_terms`` query terms scans the index once. Tasks open the blocks themselves, so the
+    scratch folder must be on a file system that PyArrow can open.
     """
-    spark, folder, answered = queries.sparkSession, scratch_folder(queries.sparkSession, "hits"), 0
-    terms = text_function(_distinct_terms, pa.binary())(whole_text())
-    asked = materialize(queries.select(F.col("query_id").cast("long").alias("query_id"), terms.alias("terms")))
-    # A task that takes several shards starts each one with the thresholds that the earlier ones reached.
-    shards = index.shards.coalesce(2 * spark.sparkContext.defaultParallelism)
-    sized = ((row, len(row.terms) // 8 + POSTINGS_PER_ROW) for row in asked.toLocalIterator())
-    for rows in _groups(sized, block_terms):
-        block = spark.sparkContext.broadcast(_query_block(index, rows, k1, b))
-        _best(_search_shards(shards, block, answered, k), k).write.mode("append").parquet(folder)
-        block.destroy()
-        answered += len(rows)
+    spark = queries.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "search"))
+    blocks = _write_query_blocks(index, queries, folder, block_terms)
+    bm25 = (max(1, index.n_words) / max(1, index.n_documents), k1, b)
+    for first in range(0, len(blocks), _BLOCKS_PER_JOB):
+        some = blocks[first : first + _BLOCKS_PER_JOB]
+        found = union_all(_search_shards(index.shards, folder.arrow_uri(), block, bm25, k) for block in some)
+        _best(found, k).write.mode("append").parquet(folder.path("hits"))
     schema = from_arrow_schema(_HITS).add("rank", "integer")
-    hits = spark.read.schema(schema).parquet(folder) if answered else spark.createDataFrame([], schema)
+    hits = spark.read.schema(schema).parquet(folder.path("hits")) if blocks else spark.createDataFrame([], schema)
     return hits.select("query_id", "rank", "doc_id", "score")
 
 
@@ -111,52 +117,60 @@ def _groups(sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[list[Item
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words, bounds = hashed_words(texts, alphanumeric=True)
-    return pa.array([np.unique(own).tobytes() for own in np.split(words, bounds[1:-1])], pa.binary())
-
-
-def _query_block(index: SearchIndex, rows: list[Row], k1: float, b: float) -> dict:
-    """Some queries as plain arrays, with the weighting of their terms.
-
-    They are ordered by how common their terms are. Neighbours then tend to share a language, and so their lists.
-    """
-    coded = pa.array(np.frombuffer(b"".join(row.terms for row in rows), np.int64)).dictionary_encode()
-    terms, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    wanted = index.terms.sparkSession.createDataFrame(pa.table({"term": terms}))
-    known = index.terms.join(wanted, "term", "left_semi").toArrow()
-    counts = np.zeros(len(terms))
-    counts[np.searchsorted(terms, known["term"].to_numpy())] = known["n_documents"].to_numpy()
-    idf = np.log1p((index.n_documents - counts + 0.5) / (counts + 0.5))
-    places, sizes = places.astype(np.int32)[coded.indices.to_numpy()], np.array([len(row.terms) // 8 for row in rows])
-    own_terms = np.split(places, np.cumsum(sizes)[:-1])
-    order = np.argsort([counts[own].sum() / max(1, len(own)) for own in own_terms], kind="stable")
-    return {
-        "query_ids": [rows[at].query_id for at in order],
-        "sizes": sizes[order],
-        "terms": np.concatenate([own_terms[at] for at in order]),
-        "weighting": (terms, idf, max(1, index.n_words) / max(1, index.n_documents), k1, b),
-    }
-
-
-def _search_shards(shards: DataFrame, block: Broadcast, first_query: int, k: int) -> DataFrame:
+    return pa.array(list(map(np.unique, np.split(words.view(np.int64), bounds[1:-1]))), pa.list_(pa.int64()))
+
+
+def _write_query_blocks(index: SearchIndex, queries: DataFrame, folder: Folder, block_terms: int) -> list[str]:
+    """Write the ``queries`` of each block and their ``terms`` with their statistics, and name the blocks."""
+    terms = text_function(_distinct_terms, pa.list_(pa.int64()))(whole_text()).alias("terms")
+    query_id, number = F.col("query_id").cast("long").alias("query_id"), F.monotonically_increasing_id().alias("query")
+    asked = materialize(queries.select(query_id, number, terms)).where("size(terms) > 0")
+    (size,) = asked.select(F.sum(F.size("terms") + POSTINGS_PER_ROW)).first()
+    if not size:
+        return []
+    dealt = asked.withColumn("block", F.pmod(F.xxhash64("query"), math.ceil(size / block_terms)))
+    wanted = dealt.select("block", F.explode("terms").alias("term")).distinct()
+    counted, holders = splittable_join(wanted, index.terms, "term", "left").fillna(0), F.col("n_documents")
+    weighted = counted.withColumn("idf", F.log1p((index.n_documents - holders + 0.5) / (holders + 0.5)))
+    for name, rows in (("queries", dealt), ("terms", weighted)):
+        rows.repartition("block").write.partitionBy("block").parquet(folder.path(name))
+    return [name for name in folder.children("queries") if name.startswith("block=")]
+
+
+def _search_shards(shards: DataFrame, uri: str, block: str, bm25: tuple[float, float, float], k: int) -> DataFrame:
     """Each task's best hits for each query of a block."""
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        query_ids, sizes, terms, weighting = block.value.values()
-        firsts = range(0, len(sizes), _QUERIES_AT_ONCE)
-        own_terms, own_sizes = np.split(terms, bounds_of(sizes)[firsts[1:]]), np.split(sizes, firsts[1:])
-        groups = [TopHits(*queries, k) for queries in zip(own_terms, own_sizes)]
+        files, base = FileSystem.from_uri(uri)
+        queries, terms = (pq.read_table(f"{base}/{name}/{block}", filesystem=files) for name in ("queries", "terms"))
+        terms = terms.sort_by("term")
+        weighting = Weighting(terms["term"].to_numpy(), terms["idf"].to_numpy(), *bm25)
+        groups = list(_query_groups(queries, terms, k))
         for shard in _read_shards(batches):
-            searcher = ShardSearcher(shard, Weighting(*weighting))
-            for hits in groups:
+            searcher = ShardSearcher(shard, weighting)
+            for _, hits in groups:
                 searcher.search(hits)
-        query_ids = pa.array(query_ids, pa.int64())
-        for first, hits in zip(firsts, groups):
+        for rows, hits in groups:
             query, doc_id, score = hits.found
-            yield dict(zip(_HITS.names, (query_ids.take(first + query), first_query + first + query, doc_id, score)))
+            named = {name: queries[name].take(rows[query]).combine_chunks() for name in ("query_id", "query")}
+            yield named | {"doc_id": doc_id, "score": score}
 
     return map_batches(shards, search_all, _HITS)
 
 
+def _query_groups(queries: pa.Table, terms: pa.Table, k: int) -> Iterator[tuple[np.ndarray, TopHits]]:
+    """The rows of a few queries at a time, with their hits to come.
+
+    They are ordered by how common their terms are. Neighbours then tend to share a language, and so their lists.
+    """
+    asked = queries["terms"].combine_chunks()
+    places, sizes = pc.index_in(asked.flatten(), terms["term"]).to_numpy(), asked.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    order = np.argsort(np.add.reduceat(terms["n_documents"].to_numpy()[places], starts) / sizes, kind="stable")
+    for rows in np.split(order, range(_QUERIES_AT_ONCE, len(order), _QUERIES_AT_ONCE)):
+        yield rows, TopHits(places[ranges(starts[rows], sizes[rows])], sizes[rows], k)
+
+
 def _narrowed(values: np.ndarray) -> bytes:
     """Non-negative integers in as few bytes each as the largest needs, followed by that width."""
     width = np.min_scalar_type(values.max(initial=0)).itemsize

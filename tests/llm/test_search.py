@@ -5,11 +5,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from casegraph.llm.block_max_wand import ShardSearcher, TermCounts, TopHits, Weighting
 from casegraph.llm.queries import most_relevant_documents
-from casegraph.llm.search import build_index, search
+from casegraph.llm.search import SHARD_POSTINGS, build_index, search
+from casegraph.llm.words import hashed_words
 from tests.llm.corpus import ODD_ROWS, documents, invented_words
 from tests.support.tables import rows_of
 
@@ -65,6 +67,28 @@ def test_block_maxima_spare_most_documents_from_scoring():
     assert len(hits.found[0]) == 5 and shard.list_sizes[1] > 19_000 and hits.documents_scored < 2000
 
 
+def test_whole_documents_as_queries_score_few_documents_and_skip_many_postings(data_dir):
+    (corpus,) = pq.read_table(data_dir / "sf0.1" / "documents.parquet").combine_chunks().to_batches()
+    words, bounds = hashed_words(corpus["text"].fill_null(""), alphanumeric=True)
+    counts = TermCounts.of(corpus["doc_id"].to_numpy(), np.diff(bounds), words.view(np.int64))
+    terms, places, holders = np.unique(counts.terms, return_inverse=True, return_counts=True)
+    idf, asked = np.log1p((len(corpus) - holders + 0.5) / (holders + 0.5)), places[: counts.sizes[:500].sum()]
+    hits = TopHits(asked, counts.sizes[:500], k=10)
+    for shard in counts.shards(SHARD_POSTINGS):
+        ShardSearcher(shard, Weighting(terms, idf, counts.lengths.mean(), 1.2, 0.75)).search(hits)
+    assert hits.documents_scored < 0.05 * 500 * len(corpus) and hits.postings_read < 0.6 * holders[asked].sum()
+
+
+def test_a_query_reads_nothing_of_a_shard_that_cannot_reach_its_threshold():
+    counts = TermCounts.of(np.arange(200), np.full(200, 2), np.array([1, 2] * 100 + [1, 3] * 100))
+    weighting, hits = Weighting(np.array([1, 2]), np.ones(2), 2, 1.2, 0.75), TopHits(np.arange(2), np.array([2]), k=5)
+    read = []
+    for shard in counts.shards(10_200):
+        ShardSearcher(shard, weighting).search(hits)
+        read.append(hits.postings_read)
+    assert read == [200, 200] and hits.found[1].tolist() == [0, 1, 2, 3, 4]
+
+
 def test_odd_rows_as_documents_and_as_queries(spark):
     index = build_index(documents(spark, ODD_ROWS, "terms", "score"))
     queries = [(None, "ROW"), (1, None), (2, "?!"), (3, "unknown"), (4, ODD_ROWS[3][1]), (5, "text"), (5, "text")]
