@@ -32,7 +32,8 @@ def count_prefix_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     Store the result to answer :func:`tokens_in_prefix` and :func:`longest_prefix_within` without a tokenizer.
 
     Rows are counted one by one, with no shuffle, so ids and repeats do not matter and no rows give no rows. A
-    null or empty text has the counts ``[0]``. Other columns are kept, unless they have one of the new names.
+    null or empty text has the counts ``[0]``, and one of any length is counted whole. Other columns are kept, unless
+    they have one of the new names.
     """
     definition = read_tokenizer(tokenizer)
     _require_byte_level_bpe(definition)

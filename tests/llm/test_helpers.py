@@ -6,7 +6,7 @@ import pytest
 
 from casegraph.llm import tokenization
 from casegraph.llm.batches import bounded_runs, id_and_text
-from casegraph.llm.keys import prefilter
+from casegraph.llm.keys import prefilter, surely_absent
 from casegraph.llm.labels import in_fold, with_labels
 from casegraph.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from casegraph.llm.tokenization import DocumentEncoder, load_tokenizer, read_tokenizer
@@ -64,6 +64,12 @@ def test_the_prefilter_keeps_all_wanted_rows_and_few_others(spark):
     assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2100
 
 
+def test_a_crowded_filter_still_splits_the_rows_in_two_and_loses_no_wanted_one(spark):
+    rows, wanted = spark.range(5000), spark.range(0, 5000, 10)
+    passed, absent = (rows_of(part(rows, wanted, "id", max_words=16)) for part in (prefilter, surely_absent))
+    assert sorted(passed + absent) == rows_of(rows) and set(rows_of(wanted)) < set(passed) and absent
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_the_majority_of_valid_labels_counts(spark, max_broadcast):
     given = labels(spark, [(0, 1), (0, 0), (0, 0), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 1)])

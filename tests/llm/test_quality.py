@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from casegraph.llm.byte_network import ByteNetwork, Texts
+from casegraph.llm.byte_network import ECHO_BYTES, ECHO_REACH, FILTER_BYTES, HALF_BYTES, PADDING, ByteNetwork, Texts
 from casegraph.llm.quality import fit_quality_model, score_quality
 from casegraph.llm.queries import quality_scores
 from tests.llm.corpus import ODD_ROWS, documents, held_out_outcomes, invented_words, labels, prose
@@ -13,6 +13,32 @@ def random_network():
     return ByteNetwork(*(random.normal(0, 0.2, weights.shape) for weights in ByteNetwork.untrained(random)))
 
 
+def by_plain_loops(network, text):
+    def inputs(at):
+        ahead = text[at : at + ECHO_BYTES]
+        earlier = (text[start : start + ECHO_BYTES] for start in range(max(0, at - ECHO_REACH), at))
+        echoes = len(ahead) == ECHO_BYTES and ahead in earlier
+        return [*network.embedding[text[at] if at < len(text) else PADDING], 2 * echoes]
+
+    def responses(at):
+        window = [value for offset in range(FILTER_BYTES) for value in inputs(at + offset)]
+        return [np.dot(window, weights) for weights in network.filters.T]
+
+    votes = []
+    for start in range(0, max(1, len(text) - HALF_BYTES), HALF_BYTES):
+        pooled = [max(own) for own in zip(*map(responses, range(start, start + 2 * HALF_BYTES)))]
+        hidden = [max(0, np.dot(pooled, unit) + bias) for unit, bias in zip(network.hidden.T, network.hidden_bias)]
+        votes.append(np.dot(hidden, network.output))
+    return 1 / (1 + np.exp(-np.mean(votes) - network.output_bias[0]))
+
+
+def test_scores_equal_those_of_plain_loops():
+    network, long = random_network(), (prose(300) + " né là 😀" * 9 + prose(250, 1)).encode()
+    texts = [b"", b"a", b"aaaaaaa", b"again " * 30, *(long[:size] for size in (32, 64, 65, 96, 97)), long]
+    expected = [by_plain_loops(network, text) for text in texts]
+    assert network.probabilities(Texts.of(texts)) == pytest.approx(expected, rel=1e-9)
+
+
 def test_gradients_are_those_of_the_scores():
     network, truth = random_network(), np.array([1, 0])
     texts = Texts.of([prose(8).encode()[:60], b"again again again again"])
