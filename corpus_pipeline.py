@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, source_dir)``. All but the last return the columns that they were
-given. How null, empty and repeated rows fare is told by the operator that each stage calls.
+given, whatever their names. Each reads texts of any length whole, takes a null text as empty, and gives no rows
+for no rows.
 
 Run it as ``spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR``.
 """
@@ -23,29 +24,44 @@ from casegraph.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that a network trained on the quality labels rejects. Without labels all stay."""
+    """Drop the documents that a network trained on the quality labels rejects. Without labels all stay.
+
+    Every row is judged by its text alone, an empty one too, so repeated rows stay or go together.
+    """
     network, score = fit_quality_model(docs, read_labels(spark, source_dir, "quality")), unused_name(docs, "quality")
     return score_quality(docs, network, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all null, empty and blank texts. A null id counts as the greatest.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark, as written or with other parameters."""
+    """Drop the documents that contain an item of the benchmark, as written or with other parameters.
+
+    Null and empty texts stay. Repeated rows stay or go together, and rows that only share an id are judged apart.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, source_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` brought up to date."""
+    """Keep every document, with its secrets masked and ``n_chars`` brought up to date.
+
+    A null text stays null, and repeated rows stay repeated.
+    """
     masked = redact_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids, their checksum and its place in a training sequence."""
+    """Each piece of each document with its token ids, their checksum and its place in a training sequence.
+
+    A null or empty text is the end id alone, a long one is cut into pieces, and every row is packed, repeats too.
+    """
     pieces = pack_documents(docs, BYTE_TOKENIZER, PACKED_END_ID, CONTEXT_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
