@@ -79,7 +79,7 @@ def write_by_place(points: DataFrame, path: str, rows_per_file: int = ROWS_PER_F
 def index_files(stored: DataFrame) -> DataFrame:
     """For each file that :func:`write_by_place` wrote: its ``rows``, range of places and extent on the map."""
     extents = {PLACE: ("first_place", "last_place"), "longitude": ("west", "east"), "latitude": ("south", "north")}
-    bounds = (end(name).alias(alias) for name, aliases in extents.items() for end, alias in zip((F.min, F.max), aliases))
+    bounds = (end(name).alias(alias) for name, pair in extents.items() for end, alias in zip((F.min, F.max), pair))
     return stored.groupBy("_metadata.file_name").agg(F.count("*").alias("rows"), *bounds)
 
 
@@ -111,7 +111,8 @@ class PlacedTable(NamedTuple):
         def overlaps(least: str, greatest: str, low: float, high: float) -> Column:
             return (F.col(least) <= high) & (F.col(greatest) >= low)
 
-        on_curve = reduce(or_, (overlaps("first_place", "last_place", *ends) for ends in place_ranges(box)), F.lit(False))
+        in_ranges = (overlaps("first_place", "last_place", *ends) for ends in place_ranges(box))
+        on_curve = reduce(or_, in_ranges, F.lit(False))
         return on_curve & overlaps("west", "east", *box[:2]) & overlaps("south", "north", *box[2:])
 
 

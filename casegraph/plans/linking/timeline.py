@@ -16,7 +16,9 @@ YEAR_DAYS = 365
 
 
 def with_timeline(contacts: DataFrame, span_days: int = YEAR_DAYS) -> DataFrame:
-    """Add ``position, days_since, contacts_year, kinds_year`` to distinct ``person_id, kind, contact_id, contact_date``.
+    """Add ``position, days_since, contacts_year, kinds_year`` to the contacts of people.
+
+    Those are distinct rows of ``person_id, kind, contact_id, contact_date``.
 
     The rolling counts cover the ``span_days`` that end with a contact's day. They are taken over one row per person
     and day, so the calendar bounds a person's window however many contacts they have. Undated contacts get nulls.

@@ -32,7 +32,8 @@ def test_a_nearest_join_equals_a_search_through_all_anchors(spark):
         below = max((anchor for anchor in own if anchor[0] < at), key=lambda anchor: anchor[0], default=None)
         return below, next((it for it in own if it[0] == at), None), next((it for it in own if it[0] > at), None)
 
-    frames = literal_table(spark, rows, "row int, key string, at int"), literal_table(spark, anchors, "key string, at int, n int")
+    asking = literal_table(spark, rows, "row int, key string, at int")
+    frames = asking, literal_table(spark, anchors, "key string, at int, n int")
     assert rows_of(nearest_join(*frames, ["key"], "at", 10)) == [(*row, *neighbours(*row[1:])) for row in rows]
 
 

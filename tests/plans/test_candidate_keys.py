@@ -52,7 +52,8 @@ def test_too_many_candidates_are_an_error():
 
 def test_the_sample_feeds_get_all_their_keys_and_keyed_stubs(spark, sample_tables, store):
     rows, found = defaultdict(set), defaultdict(list)
-    for feed, cells in expected_rows(sample_tables, f"SELECT feed, [trimmed(c) FOR c IN cells] FROM ({STATEMENTS['data_rows']})"):
+    trimmed_rows = f"SELECT feed, [trimmed(c) FOR c IN cells] FROM ({STATEMENTS['data_rows']})"
+    for feed, cells in expected_rows(sample_tables, trimmed_rows):
         rows[feed].add(tuple(cells))
     for row in candidate_keys_discover(spark, sample_tables, store.folder.location).collect():
         key = list(map(int, row.positions.split(",")))

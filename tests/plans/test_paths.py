@@ -64,7 +64,8 @@ def test_the_catalogue_decides_directions_and_the_sets_of_ends(spark, store):
         sets={"staff": EntitySet("person"), "guests": EntitySet("person"), "knows": EntitySet("knows")},
     )
     staff, guest, room = Entity("staff", "a"), Entity("guests", "b"), Entity("rooms", "b")
-    mapping = GraphMapping("visits", [staff, guest, room, Edge("knows", staff, guest), Edge("has", room, guest)], catalog)
+    edges = Edge("knows", staff, guest), Edge("has", room, guest)
+    mapping = GraphMapping("visits", [staff, guest, room, *edges], catalog)
     store.merge("visits", mapping.apply(literal_table(spark, [("1", "2")], "a string, b string")))
     assert rows_of(search_store(store.snapshot(), entities(spark, ("guests", "2")), ["Knows", "has"])) == [
         ("guests", "2", 0, "2", None, None),
