@@ -3,13 +3,15 @@
 The pruning is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011): a document
 is a *pivot*, and gets scored, only if the block maxima of the lists that may hold it reach the query's threshold,
 which is its k-th best score so far. Instead of moving one cursor at a time, a step takes a block of documents for
-each of many queries. There are three levels:
+each of many queries, and reads their lists from the rarest up:
 
-1. A query whose lists' maxima cannot reach its threshold in any block reads no posting of the shard.
-2. Otherwise it reads its short lists. They have few postings per block, so each is its own maximum. With the block
-   maxima of its long lists, which hold most of its postings, that rules out whole blocks.
-3. The other blocks are taken best first, so that the rare terms seed the threshold. The long lists are read only
-   at the query's own pivots.
+1. A *short* list has hardly a posting per block, so each of its postings is its own maximum. They are read unless
+   the maxima of all the query's lists rule out the whole shard.
+2. The *medium* lists are read in the blocks that the short lists and the block maxima of the others leave open.
+3. The few *long* lists hold half of a query's postings, and are read only at its own pivots. Blocks are taken best
+   first, so that the rarer terms seed the threshold.
+
+Pivots are scored in single precision, and those that may still be among the best are then scored exactly.
 """
 
 from collections.abc import Iterator
@@ -22,11 +24,13 @@ import pyarrow as pa
 from casegraph.llm.batches import binary_runs, bounded_runs, bounds_of, ranges
 
 BLOCK_DOCUMENTS = 128
-LONG_LISTS = 48
+LONG_LISTS, DENSE_LISTS = 48, 512  # The dense lists, which are held in a matrix, are the long and the medium ones.
 POSTINGS_PER_ROW = 100  # Added to the size of each document and query, so that limits bound their number too.
 # Each term's share of a score is a multiple of this. Sums are then exact in any order, and so are ties.
 SCORE_UNIT = 2.0**-30
-_SCORED_AT_ONCE, _WEIGHED_AT_ONCE = 512, 1 << 15
+# Thresholds yield this share, which is more than two sums over all dense lists can be off in single precision.
+_TOLERANCE = DENSE_LISTS * 2.0**-22
+_SCORED_AT_ONCE, _WEIGHED_AT_ONCE = 1 << 16, 1 << 15
 _POSTING = np.dtype([("document", np.int32), ("impact", np.float32)])
 
 
@@ -100,24 +104,28 @@ class TopHits:
 
     def __init__(self, terms: np.ndarray, sizes: np.ndarray, k: int):
         self.terms, self.sizes = terms, sizes
-        self.thresholds = np.full(len(sizes), SCORE_UNIT)
+        self.thresholds = np.full(len(sizes), SCORE_UNIT, np.float32)
         self.found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         self.documents_scored = self.postings_read = 0
-        self._k = k
+        self._best = np.zeros((len(sizes), k), np.float32)
+
+    def raise_thresholds(self, query: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the rough scores of some documents, which come in order of their query."""
+        improved, counts = np.unique(query, return_counts=True)
+        offered = np.zeros((len(improved), counts.max(initial=0)), np.float32)
+        offered[np.arange(offered.shape[1]) < counts[:, None]] = scores
+        self._best[improved] = best = np.sort(np.hstack([self._best[improved], offered]))[:, offered.shape[1] :]
+        self.thresholds[improved] = np.maximum(best[:, 0] * (1 - _TOLERANCE), SCORE_UNIT)
 
-    def add(self, *scored: np.ndarray) -> None:
+    def add(self, *exact: np.ndarray) -> None:
         """Keep the best of what is ``found`` and of these ``query, doc_id, score``. The lower id wins a tie."""
-        self.documents_scored += len(scored[0])
-        if (holds_up := scored[2] >= self.thresholds[scored[0]]).any():
-            query, doc_id, score = (np.append(kept, new[holds_up]) for kept, new in zip(self.found, scored))
-            order, rank = np.lexsort((doc_id, -score, query)), ranges(0, np.bincount(query))
-            kept, last = order[rank < self._k], order[rank == self._k - 1]
-            self.found = query[kept], doc_id[kept], score[kept]
-            self.thresholds[query[last]] = score[last]
+        query, doc_id, score = map(np.concatenate, zip(self.found, exact))
+        kept = np.lexsort((doc_id, -score, query))[ranges(0, np.bincount(query)) < self._best.shape[1]]
+        self.found = query[kept], doc_id[kept], score[kept]
 
 
 class ShardSearcher:
-    """A shard's postings as BM25 impacts, with the block maxima of its long lists."""
+    """A shard's postings as BM25 impacts, with the maxima of its lists and the block maxima of the long ones."""
 
     def __init__(self, shard: Shard, weighting: Weighting):
         self._shard, self._blocks = shard, -(-len(shard.doc_ids) // BLOCK_DOCUMENTS)
@@ -128,64 +136,93 @@ class ShardSearcher:
         idf[asked] = weighting.idf[places[asked]]
         impacts, starts = _impacts(shard, idf, weighting), bounds_of(shard.list_sizes)
 
-        long = asked[shard.list_sizes[asked] > self._blocks]
-        long = long[np.argsort(-shard.list_sizes[long], kind="stable")[:LONG_LISTS]]
-        # For each term of the weighting: its short list counted from 1, its long list counted from -1, or 0.
-        self._list_of = np.zeros(len(weighting.terms), np.int32)
-        self._list_of[places[asked]], self._list_of[places[long]] = 1 + np.arange(len(asked)), ~np.arange(len(long))
+        dense = asked[shard.list_sizes[asked] > self._blocks]
+        dense = dense[np.argsort(-shard.list_sizes[dense], kind="stable")[:DENSE_LISTS]]
+        # For each term of the weighting: its list, or -1. The dense lists come first, from the longest down.
+        lists = np.append(dense, np.setdiff1d(asked, dense, assume_unique=True))
+        self._list_of = np.full(len(weighting.terms), -1, np.int32)
+        self._list_of[places[lists]] = np.arange(len(lists))
         packed = np.rec.fromarrays([shard.documents, impacts], _POSTING)
-        self._lists = binary_runs(packed, starts).take(asked).to_numpy(zero_copy_only=False)
-        self._list_maxima = np.maximum.reduceat(impacts, starts[:-1])[asked]
-
-        postings = ranges(starts[long], shard.list_sizes[long])
-        lists = np.repeat(np.arange(len(long)), shard.list_sizes[long])
-        self._long_impacts = np.zeros((self._blocks * BLOCK_DOCUMENTS, len(long)))
-        self._long_impacts[shard.documents[postings], lists] = impacts[postings]
-        self._block_maxima = self._long_impacts.reshape(self._blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1)
+        self._short = binary_runs(packed, starts).take(lists[len(dense) :]).to_numpy(zero_copy_only=False)
+        self._list_maxima = np.maximum.reduceat(impacts, starts[:-1])[lists]
+
+        postings = ranges(starts[dense], shard.list_sizes[dense])
+        columns, self._list_sizes = np.repeat(np.arange(len(dense)), shard.list_sizes[dense]), shard.list_sizes[lists]
+        self._dense = np.zeros((self._blocks * BLOCK_DOCUMENTS, len(dense)), np.float32)
+        self._dense[shard.documents[postings], columns] = impacts[postings]
+        self._long = self._dense[:, :LONG_LISTS].copy()
+        by_block = self._dense.reshape(self._blocks, BLOCK_DOCUMENTS, len(dense))
+        self._block_maxima, self._block_sizes = by_block.max(axis=1), (by_block > 0).sum(axis=1, dtype=np.float32)
         # No document gains more than all its own postings are worth, which is the tighter bound for long queries.
-        self._long_totals = self._long_impacts.sum(axis=1).reshape(self._blocks, -1)
-        totals = np.bincount(shard.documents, impacts, len(self._long_impacts)).reshape(self._blocks, -1)
-        self._short_totals = (totals - self._long_totals).max(axis=1)
+        self._long_totals, self._dense_totals = by_block[:, :, :LONG_LISTS].sum(axis=2), by_block.sum(axis=2)
 
     def search(self, hits: TopHits) -> None:
         """Add the shard's hits. Thresholds rise on the way, and carry over to the next shard."""
-        lists, query_of = self._list_of.take(hits.terms), np.repeat(np.arange(len(hits.sizes)), hits.sizes)
-        short, long = np.flatnonzero(lists > 0), np.flatnonzero(lists < 0)
-        asks = np.zeros((len(hits.sizes), self._long_impacts.shape[1]))
-        asks[query_of[long], ~lists[long]] = 1
-        long_bounds = np.minimum(asks @ self._block_maxima.T, self._long_totals.max(axis=1))
-        short_maxima = np.bincount(query_of[short], self._list_maxima[lists[short] - 1], len(hits.sizes))
-        is_live = (long_bounds + np.minimum.outer(short_maxima, self._short_totals)).max(axis=1) >= hits.thresholds
-
-        queries, short = np.flatnonzero(is_live), short[is_live[query_of[short]]]
-        known = self._short_sums(hits, np.searchsorted(query_of[short], [*queries, len(is_live)]), lists[short] - 1)
-        bounds = known.max(axis=2) + long_bounds[queries]
-        best_first = np.argsort(-bounds, axis=1, kind="stable")
-        for blocks in np.split(best_first, [4**step for step in range((self._blocks.bit_length() + 1) // 2)], axis=1):
-            row, place = np.nonzero(np.take_along_axis(bounds, blocks, 1) >= hits.thresholds[queries, None])
-            query, block = queries[row], blocks[row, place]
-            sums, most = known[row, block], np.minimum(self._long_totals[block], long_bounds[query, block, None])
-            cell, offset = np.nonzero(sums + most >= hits.thresholds[query, None])
-            self._score_pivots(hits, asks, query[cell], block[cell] * BLOCK_DOCUMENTS + offset, sums[cell, offset])
-
-    def _short_sums(self, hits: TopHits, bounds: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        """By query, block and document, what each query's run of short ``lists`` adds to the score."""
-        sums, asked = np.empty((len(bounds) - 1, len(self._long_impacts))), self._lists.take(lists).tolist()
+        lists, n_long, n_dense = self._list_of.take(hits.terms), self._long.shape[1], self._dense.shape[1]
+        query_of = np.repeat(np.arange(len(hits.sizes)), hits.sizes)
+        dense, short = np.flatnonzero((lists >= 0) & (lists < n_dense)), np.flatnonzero(lists >= n_dense)
+        asks = np.zeros((len(hits.sizes), n_dense), np.float32)
+        asks[query_of[dense], lists[dense]] = 1
+        dense_bounds = np.minimum(asks @ self._block_maxima.T, self._dense_totals.max(axis=1))
+        short_bounds = np.bincount(query_of[short], self._list_maxima[lists[short]], len(asks))
+        is_live = dense_bounds.max(axis=1) + short_bounds >= hits.thresholds
+
+        queries, short, asks = np.flatnonzero(is_live), short[is_live[query_of[short]]], asks[is_live]
+        short_sums = self._short_sums(np.searchsorted(query_of[short], [*queries, len(is_live)]), lists[short])
+        by_block = short_sums.reshape(len(queries), self._blocks, BLOCK_DOCUMENTS)
+        is_open = by_block.max(axis=2) + dense_bounds[queries] >= hits.thresholds[queries, None]
+        known, medium = np.full(by_block.shape, -np.inf, np.float32), asks[:, n_long:]
+        for block, impacts in enumerate(np.split(self._dense[:, n_long:], self._blocks)):
+            rows = slice(None) if is_open[:, block].all() else is_open[:, block]
+            known[rows, block] = by_block[rows, block].astype(np.float32) + medium[rows] @ impacts.T
+        medium_read = (medium @ self._block_sizes[:, n_long:].T)[is_open].sum()
+        hits.postings_read += int(self._list_sizes[lists[short]].sum() + medium_read)
+
+        walk = self._walk_blocks(hits, queries, asks[:, :n_long].copy(), known)
+        row, document, rough = map(np.concatenate, zip(*walk))
+        holds_up = rough >= hits.thresholds[queries[row]]
+        row, document = row[holds_up], document[holds_up]
+        scores = short_sums[row, document] + _asked_sums(self._dense, document, asks, row, np.float64)
+        hits.add(queries[row], self._shard.doc_ids[document], scores)
+
+    def _walk_blocks(self, hits: TopHits, queries: np.ndarray, asks: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+        """``row, document, rough score`` of the pivots that hold up, from ever more of each query's best blocks."""
+        long_bounds = np.minimum(asks @ self._block_maxima[:, :LONG_LISTS].T, self._long_totals.max(axis=1))
+        bounds = known.max(axis=2) + long_bounds
+        steps = [4**step for step in range((self._blocks.bit_length() + 1) // 2)]
+        for blocks in np.split(np.argsort(-bounds, axis=1), steps, axis=1):
+            thresholds = hits.thresholds[queries]
+            row, place = np.nonzero(np.take_along_axis(bounds, blocks, 1) >= thresholds[:, None])
+            block = blocks[row, place]
+            sums, most = known[row, block], np.minimum(self._long_totals[block], long_bounds[row, block, None])
+            pivots = np.flatnonzero(sums + most >= thresholds[row, None])
+            cell, offset = np.divmod(pivots, BLOCK_DOCUMENTS)
+            row, document = row[cell], block[cell] * BLOCK_DOCUMENTS + offset
+            scores = sums.take(pivots) + _asked_sums(self._long, document, asks, row, np.float32)
+            holds_up = np.flatnonzero(scores >= thresholds[row])
+            hits.documents_scored += len(pivots)
+            hits.postings_read += int(asks.sum(axis=1) @ np.bincount(row, minlength=len(asks)))
+            hits.raise_thresholds(queries[row[holds_up]], scores[holds_up])
+            yield row[holds_up], document[holds_up], scores[holds_up]
+
+    def _short_sums(self, bounds: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """By query and document, what each query's run of short ``lists`` adds to the score."""
+        sums = np.empty((len(bounds) - 1, len(self._dense)))
+        asked = self._short.take(lists - self._dense.shape[1]).tolist()
         for own, (start, end) in zip(sums, pairwise(bounds.tolist())):
             postings = np.frombuffer(b"".join(asked[start:end]), _POSTING)
             own[:] = np.bincount(postings["document"], postings["impact"], len(own))
-            hits.postings_read += len(postings)
-        return sums.reshape(len(sums), self._blocks, BLOCK_DOCUMENTS)
-
-    def _score_pivots(
-        self, hits: TopHits, asks: np.ndarray, query: np.ndarray, document: np.ndarray, scores: np.ndarray
-    ) -> None:
-        """Complete the ``scores`` by looking each document up in the long lists that its query ``asks`` for."""
-        for start in range(0, len(scores), _SCORED_AT_ONCE):
-            run = slice(start, start + _SCORED_AT_ONCE)
-            scores[run] += np.vecdot(self._long_impacts.take(document[run], axis=0), asks.take(query[run], axis=0))
-        hits.postings_read += int(asks.sum(axis=1)[query].sum())
-        hits.add(query, self._shard.doc_ids[document], scores)
+        return sums
+
+
+def _asked_sums(
+    impacts: np.ndarray, documents: np.ndarray, asks: np.ndarray, rows: np.ndarray, kind: type
+) -> np.ndarray:
+    """For each document, the sum of its impacts in the lists that its row of ``asks`` has, in the given precision."""
+    sums, at_once = np.empty(len(rows), kind), _SCORED_AT_ONCE // max(1, asks.shape[1])
+    for run in (slice(start, start + at_once) for start in range(0, len(rows), at_once)):
+        sums[run] = np.vecdot(impacts.take(documents[run], axis=0), asks.take(rows[run], axis=0), dtype=kind)
+    return sums
 
 
 def _impacts(shard: Shard, idf: np.ndarray, weighting: Weighting) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Each task indexes the texts that it reads, so the corpus is never shuffled. Queries are written to shared scratch
 space in blocks of a bounded size, together with the corpus-wide statistics of their terms. A search task reads one
-block and one split of the index, so it is as large for any corpus, and no query passes through the driver. Scores
+block and a few shards, so it is no larger for a larger corpus, and no query passes through the driver. Scores
 from different shards are comparable, so the best ``k`` of all tasks' best ``k`` are exact.
 """
 
@@ -27,7 +27,8 @@ from casegraph.llm.words import hashed_words
 from casegraph.operators.joins import splittable_join, union_all
 
 SHARD_POSTINGS = 1_000_000
-BLOCK_TERMS = 2_000_000
+BLOCK_TERMS = 3_000_000
+SHARDS_PER_TASK = 12
 _BLOCKS_PER_JOB = 16
 _SHARDS_SORTED_TOGETHER = 5
 _QUERIES_AT_ONCE = 256
@@ -95,9 +96,12 @@ def search(
     folder = Folder(spark, scratch_folder(spark, "search"))
     blocks = _write_query_blocks(index, queries, folder, block_terms)
     bm25 = (max(1, index.n_words) / max(1, index.n_documents), k1, b)
+    # A task that takes several shards starts each one with the thresholds that the earlier ones reached.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(index.shards.count() / SHARDS_PER_TASK))
+    shards = index.shards.coalesce(tasks)
     for first in range(0, len(blocks), _BLOCKS_PER_JOB):
         some = blocks[first : first + _BLOCKS_PER_JOB]
-        found = union_all(_search_shards(index.shards, folder.arrow_uri(), block, bm25, k) for block in some)
+        found = union_all(_search_shards(shards, folder.arrow_uri(), block, bm25, k) for block in some)
         _best(found, k).write.mode("append").parquet(folder.path("hits"))
     schema = from_arrow_schema(_HITS).add("rank", "integer")
     hits = spark.read.schema(schema).parquet(folder.path("hits")) if blocks else spark.createDataFrame([], schema)
