@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casegraph.functions.text import Cell, column, quoted, text_literal
+from casegraph.functions.text import Cell, column, quoted
 
 
 class Blocking(NamedTuple):
@@ -35,15 +35,16 @@ def within_edits(block: str, texts: Sequence[str], max_edits: int) -> Blocking:
     lie in a right text (Li et al., "Pass-Join", 2011), and a right row asks for each.
     """
     segments, slack = max_edits + 1, range(-max_edits, max_edits + 1)
-    text = f"concat_ws({text_literal('|')}, {', '.join(map(quoted, texts))})"
+    text = f"concat_ws('|', {', '.join(map(quoted, texts))})"
 
     def keys(probes: list[tuple[int, int, int]]) -> Column:
         listed = ", ".join(f"named_struct('segment', {at}, 'longer', {by}, 'shift', {to})" for at, by, to in probes)
-        length = f"(length({text}) - it.longer)"
-        start, end = (f"int({length} * (it.segment + {step}) DIV {segments})" for step in (0, 1))
-        piece = f"substring({text}, {start} + it.shift + 1, {end} - {start})"
-        hashes = F.expr(f"transform(array({listed}), it -> xxhash64({quoted(block)}, {length}, it.segment, {piece}))")
-        return _if_filled([block, *texts], hashes)
+        start, end = (f"int((own.size - it.longer) * (it.segment + {step}) DIV {segments})" for step in (0, 1))
+        piece = f"substring(own.text, {start} + it.shift + 1, {end} - {start})"
+        hashes = f"transform(array({listed}), it -> xxhash64(own.block, own.size - it.longer, it.segment, {piece}))"
+        # As the argument of a lambda, the text is put together once for all its keys.
+        own = f"struct({quoted(block)} AS block, {text} AS text, length({text}) AS size)"
+        return _if_filled([block, *texts], F.expr(f"transform(array({own}), own -> {hashes})[0]"))
 
     places = [
         (segment, longer, shift)

@@ -39,7 +39,7 @@ def blocked_pairs(left: DataFrame, right: DataFrame, *blockings: Blocking) -> Da
     """The ``left, right`` rows, as structs, that share a key of any of the blockings; once for each such key."""
 
     def keyed(rows: DataFrame, side: str) -> DataFrame:
-        keys = F.posexplode(F.array(*(getattr(blocking, side) for blocking in blockings))).alias("_at", "_keys")
+        keys = F.posexplode_outer(F.array(*(getattr(blocking, side) for blocking in blockings))).alias("_at", "_keys")
         listed = rows.select(F.struct(*map(column, rows.columns)).alias(side), keys)
         hashed = listed.select(side, "_at", F.explode(F.array_distinct("_keys")).alias("_key"))
         return hashed.select(side, F.xxhash64("_at", "_key").alias("_bucket"))
