@@ -18,10 +18,10 @@ from casegraph.plans.registry import JOBS, JOBS_BY_AREA, Job
 from casegraph.plans.run_log import RUN_LOG, describe_findings, unusual_runs
 from casegraph.session import UsageError, build_session
 from casegraph.store import Store
-from casegraph.streaming import custody, dispatch, open_calls
+from casegraph.streaming import custody, dispatch, open_calls, unit_timers
 from casegraph.streaming.runner import watch_extracts
 
-STREAMS = ("calls", "units", "officers", "parties", "open_calls", "end_open_calls", "custody")
+STREAMS = ("calls", "units", "officers", "parties", "open_calls", "end_open_calls", "timers", "end_timers", "custody")
 
 
 def _items(text: str) -> list[str]:
@@ -82,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="a folder with a drop folder per table or feed")
     stream.add_argument("--store", required=True)
     stream.add_argument("--interval", help="keep watching at this interval, such as '15 minutes'")
+    stream.add_argument("--lateness", default=dispatch.RESEND_HORIZON, help="how long the timers wait for late rows")
 
     show = command("show", _show)
     show.add_argument("set", nargs="?", help="the set to print; without it, all sets are listed")
@@ -148,10 +149,11 @@ def _run(chosen: argparse.Namespace) -> None:
 
 def _stream(chosen: argparse.Namespace) -> None:
     """Load what has arrived in drop folders, once or continuously."""
-    _start_stream(chosen.name, chosen.source, Store(_session(), chosen.store), chosen.interval).awaitTermination()
+    store = Store(_session(), chosen.store)
+    _start_stream(chosen.name, chosen.source, store, chosen.interval, chosen.lateness).awaitTermination()
 
 
-def _start_stream(name: str, source: str, store: Store, interval: str | None) -> StreamingQuery:
+def _start_stream(name: str, source: str, store: Store, interval: str | None, lateness: str) -> StreamingQuery:
     def extracts(table: str) -> DataFrame:
         return watch_extracts(store.spark, f"{source}/{table}", table)
 
@@ -168,6 +170,10 @@ def _start_stream(name: str, source: str, store: Store, interval: str | None) ->
             return open_calls.follow_calls(extracts("dispatch_units"), store, interval)
         case "end_open_calls":
             return open_calls.end_input(extracts("dispatch_units"), store)
+        case "timers":
+            return unit_timers.run_timers(extracts("dispatch_units"), store, interval, lateness=lateness)
+        case "end_timers":
+            return unit_timers.run_out_timers(extracts("dispatch_units"), store, lateness=lateness)
     return custody.load_custody_files(f"{source}/custody", store, interval)
 
 

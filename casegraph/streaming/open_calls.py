@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casegraph.operators.joins import union_all
 from casegraph.operators.versions import ROW_VERSION
 from casegraph.store import Store
 from casegraph.streaming.dispatch import RESEND_HORIZON
-from casegraph.streaming.runner import start
+from casegraph.streaming.runner import declare_end, start, watermarked_until_end
 
 SILENCE = "2 hours"
 
 _NAME = "call_spells"
-_TABLE, _END_MARKS = f"tables/{_NAME}", f"streams/{_NAME}-end"
-_END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
+_TABLE = f"tables/{_NAME}"
 _SCHEMA = """dis_id bigint, first_seen timestamp, last_seen timestamp, assignments bigint,
              open_assignments array<bigint>, status string"""
 
@@ -48,12 +46,8 @@ def follow_calls(units: DataFrame, store: Store, interval: str | None = None) ->
     The state holds the unfinished spells of each call. A late row extends or joins them, and the watermark, which
     the rows of all calls move, times them out: a spell is written and forgotten even if its call never sends again.
     """
-    if not store.folder.exists(_END_MARKS):
-        store.folder.publish_text(f"{_END_MARKS}/_started", "")
-    ends = store.spark.readStream.text(store.folder.path(_END_MARKS)).selectExpr(f"{_END_OF_TIME} AS snapshot_at")
     rows = units.dropna(subset="dis_id").select("dis_id", "dispatch_type_id", ROW_VERSION, "snapshot_at", "timecomp")
-    # An end mark moves the watermark past every spell, and is then dropped.
-    timed = union_all([rows, ends]).withWatermark("snapshot_at", RESEND_HORIZON).where(f"snapshot_at < {_END_OF_TIME}")
+    timed = watermarked_until_end(rows, store, _NAME, RESEND_HORIZON)
     writer = call_spells(timed).writeStream.format("parquet").option("path", store.folder.path(_TABLE))
     return start(writer, store, _NAME, interval)
 
@@ -64,8 +58,7 @@ def end_input(units: DataFrame, store: Store) -> StreamingQuery:
     The stream must not be running. Afterwards it treats every row as too late.
     """
     follow_calls(units, store).awaitTermination()
-    if not store.folder.exists(f"{_END_MARKS}/ended"):
-        store.folder.publish_text(f"{_END_MARKS}/ended", "ended\n")
+    declare_end(store, _NAME)
     return follow_calls(units, store)
 
 

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casegraph.folders import scratch_scope
+from casegraph.operators.joins import union_all
 from casegraph.sources.schemas import TABLES
 from casegraph.store import Load, Store
 
+_END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
+
 
 def watch_extracts(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet extracts of a table as they are dropped into a folder, oldest first."""
@@ -23,6 +26,22 @@ def start(writer: DataStreamWriter, store: Store, name: str, interval: str | Non
     return writer.option("checkpointLocation", store.folder.path(f"streams/{name}")).trigger(**trigger).start()
 
 
+def watermarked_until_end(rows: DataFrame, store: Store, name: str, lateness: str) -> DataFrame:
+    """The rows with a watermark on ``snapshot_at``, which :func:`declare_end` moves past all of them."""
+    marks = f"streams/{name}-end"
+    if not store.folder.exists(marks):
+        store.folder.publish_text(f"{marks}/_started", "")
+    ends = store.spark.readStream.text(store.folder.path(marks)).selectExpr(f"{_END_OF_TIME} AS snapshot_at")
+    return union_all([rows, ends]).withWatermark("snapshot_at", lateness).where(f"snapshot_at < {_END_OF_TIME}")
+
+
+def declare_end(store: Store, name: str) -> None:
+    """Mark the input of a stream as ended, so that its next run closes all that is still open."""
+    mark = f"streams/{name}-end/ended"
+    if not store.folder.exists(mark):
+        store.folder.publish_text(mark, "ended\n")
+
+
 def stream_loads(
     rows: DataFrame, store: Store, name: str, apply: Callable[[Load, DataFrame], None], interval: str | None = None
 ) -> StreamingQuery:
