@@ -1,4 +1,4 @@
-"""Putting calls on the map that came without usable coordinates."""
+"""Putting calls on the map that came without usable coordinates, and finding an address for those that have them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from casegraph.folders import materialize
 from casegraph.functions.numbers import decimal_number
 from casegraph.functions.text import clean, extract, squeeze
 from casegraph.operators.cleaning import computed_once
-from casegraph.operators.geocoding import LISTED, error_summary, interpolate, metres_between
+from casegraph.operators.geocoding import LISTED, error_summary, geocode, interpolate, metres_between
 from casegraph.operators.joins import splittable_join
+from casegraph.operators.nearest_points import with_nearest_point
 from casegraph.operators.rejects import NO_MATCH, rejection, report_alongside
 from casegraph.operators.spatial import GLOBE
 from casegraph.operators.versions import newest
@@ -18,6 +19,7 @@ from casegraph.store import Store
 LOCATIONS = "call_locations"
 ERROR_REPORT = "report.call_location_error"
 REPORTED, OTHER_CALLS = "reported", "other_calls"
+TOLERANCE_METRES = 250.0
 
 _HOUSE = r"\A(\d[^ /]*+) ([^/]++)\z"
 
@@ -78,3 +80,31 @@ def call_locations_complete(spark: SparkSession, source_dir: str, store_dir: str
         load.put(LOCATIONS, report_alongside(located, [F.when(F.isnull("latitude"), reject)]).drop("place"))
         load.put(ERROR_REPORT, error_summary(misses))
     return store.read(LOCATIONS)
+
+
+def call_nearest_addresses(spark: SparkSession, source_dir: str, tolerance: float = TOLERANCE_METRES) -> DataFrame:
+    """Give each call with coordinates the nearest address of the gazetteer, and check the address that it states.
+
+    The nearest is ``point_id`` and ``formatted_address``, so many ``metres`` away. If the gazetteer lists the stated
+    address, as ``stated_point``, the ``verdict`` is that it ``agrees`` when ``stated_metres`` are within the
+    ``tolerance``, and else that it ``conflicts``. A corner or any other place is ``unlisted``.
+    """
+    calls = call_places(read_table(spark, source_dir, "dispatch_calls")).dropna(subset="reported")
+    gazetteer = read_table(spark, source_dir, "address_points").where(GLOBE.holds("longitude", "latitude"))
+    stated = geocode(calls, gazetteer, "number", "street", "city", F.lit("")).select(
+        "dis_id",
+        "reported.*",
+        F.col("point_id").alias("stated_point"),
+        metres_between(F.col("reported"), F.struct("latitude", "longitude")).alias("stated_metres"),
+    )
+    points = gazetteer.select("point_id", "formatted_address", "longitude", "latitude")
+    verdict = F.when(F.isnull("stated_point"), "unlisted").when(F.col("stated_metres") <= tolerance, "agrees")
+    return with_nearest_point(materialize(stated), points).select(
+        "dis_id",
+        "nearest.point_id",
+        "nearest.formatted_address",
+        "metres",
+        "stated_point",
+        "stated_metres",
+        verdict.otherwise("conflicts").alias("verdict"),
+    )

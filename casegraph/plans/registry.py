@@ -5,7 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casegraph.plans.courts import cases, justice, prosecutor, trace
-from casegraph.plans.dispatch import call_map, calls, center, county, extract, fields, history, locations, organisations
+from casegraph.plans.dispatch import (
+    call_map,
+    calls,
+    center,
+    county,
+    extract,
+    fields,
+    history,
+    locations,
+    organisations,
+    timers,
+)
 from casegraph.plans.health import assessments, visits
 from casegraph.plans.health import exports as health_exports
 from casegraph.plans.jail import encounters, intake, photos
@@ -48,7 +59,9 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         call_map.calls_in_map_window,
         call_map.calls_around_addresses,
         locations.call_locations_complete,
+        locations.call_nearest_addresses,
         history.call_history_as_of,
+        timers.unit_status_timers,
     ],
     "jail": [
         jail_loads.county_jail_run,
