@@ -6,10 +6,11 @@ characteristic polynomial modulo many primes, and then each component from its r
 :mod:`casegraph.llm.exact_spectrum`. What the driver holds depends on the dimension alone, never on the rows.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
@@ -29,6 +30,7 @@ from casegraph.llm.exact_spectrum import (
     sufficient_primes,
 )
 from casegraph.llm.keys import unused_name
+from casegraph.session import UsageError
 
 # Any two entries below this differ by a number that fits a long.
 GRID_LIMIT = 2.0**61
@@ -38,6 +40,43 @@ _DIGIT_BITS = 12
 _STEPS_PER_TASK = 10**8
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs of some vectors: their ``count`` and ``sums``, and the sums of their outer ``products``.
+
+    They are exact, so those of a new delivery can be added, and those of a withdrawn one subtracted, without reading
+    the rest again. The fit is then the same, to the last digit, as one over the vectors that remain.
+    """
+
+    count: int
+    sums: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        if not len(self.sums) or not len(other.sums):
+            return self if len(self.sums) else other
+        if len(self.sums) != len(other.sums):
+            raise UsageError(f"vectors of {len(self.sums)} and of {len(other.sums)} entries cannot share a fit")
+        return Moments(self.count + other.count, self.sums + other.sums, self.products + other.products)
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        return self + Moments(-other.count, -other.sums, -other.products)
+
+    @property
+    def scatter(self) -> np.ndarray:
+        """The covariance times the square of the count."""
+        return self.count * self.products - np.outer(self.sums, self.sums)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Moments":
+        saved = json.loads(text)
+        sums = np.array(saved["sums"], object)
+        return cls(saved["count"], sums, np.array(saved["products"], object).reshape(len(sums), len(sums)))
+
+
 @dataclass(frozen=True)
 class Whitening:
     """What was learned from ``count`` vectors with the exact ``sums``.
@@ -69,6 +108,17 @@ class Whitening:
         estimate = np.square(offsets * float(self.count) - remainders).sum(axis=1)
         return pa.array(modulo_64_bits, mask=(estimate > 1.5 * 2**63) | (modulo_64_bits < 0))
 
+    def to_json(self) -> str:
+        """The model without any rounding, so that later vectors, such as those of queries, are whitened alike."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        saved = json.loads(text)
+        sums, variances = tuple(saved["sums"]), np.array(saved["variances"], float)
+        components = np.array(saved["components"], float).reshape(len(variances), len(sums))
+        return cls(saved["count"], sums, components, variances, saved["total_variance"])
+
     def _from_mean(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole, remainders = np.array([divmod(total, self.count) for total in self.sums], np.int64).reshape(-1, 2).T
         return vectors - whole, remainders
@@ -96,11 +146,16 @@ def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
     and those with a null entry are left out, as are those of another length than the commonest (on a tie, the
     longest). With fewer than two different vectors there are no components.
     """
-    count, sums, scatter = _integer_scatter(vectors.select("vector"))
+    return fit_to_moments(vectors.sparkSession, integer_moments(vectors), components)
+
+
+def fit_to_moments(spark: SparkSession, moments: Moments, components: int) -> Whitening:
+    """Like :func:`fit_whitening`, from the moments of the vectors alone."""
+    count, sums, scatter = moments.count, tuple(moments.sums), moments.scatter
     if components < 1 or not scatter.any():
         return Whitening(count, sums, np.zeros((0, len(sums))), np.zeros(0), 0.0)
 
-    spark, primes = vectors.sparkSession, sufficient_primes(scatter)
+    primes = sufficient_primes(scatter)
     residues = _side_by_side(spark, lambda at: polynomial_modulo(scatter, primes[at]), len(primes), len(sums))
     roots = largest_roots(from_residues(primes, residues.astype(np.int64).tolist()), components)
     directions = _side_by_side(spark, lambda at: null_vector(scatter, roots[at], at), len(roots), len(sums))
@@ -153,17 +208,18 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
     return float(abs(covariance - np.eye(size - 1)).max(initial=0))
 
 
-def _integer_scatter(vectors: DataFrame) -> tuple[int, tuple[int, ...], np.ndarray]:
-    """The number of vectors, their sums, and their covariance times the square of their number.
+def integer_moments(vectors: DataFrame) -> Moments:
+    """The moments of the rows that :func:`fit_whitening` would use.
 
     Entries are measured from one of the vectors and split into as many short digits as they need, mostly one. A
     task multiplies the digits as doubles, and Spark adds up the tasks' products by cell and place value.
     """
+    vectors = vectors.select("vector")
     complete = vectors.where("size(vector) > 0 AND forall(vector, entry -> entry IS NOT NULL)")
     examples = complete.groupBy(F.size("vector")).agg(F.count("*"), F.min("vector")).toDF("length", "rows", "example")
     commonest = examples.orderBy(F.desc("rows"), F.desc("length")).first()
     if commonest is None:
-        return 0, (), np.zeros((0, 0), object)
+        return Moments(0, np.zeros(0, object), np.zeros((0, 0), object))
     origin = np.array(commonest.example, np.int64)
     size = len(origin) + 1
 
@@ -183,8 +239,9 @@ def _integer_scatter(vectors: DataFrame) -> tuple[int, tuple[int, ...], np.ndarr
     for cell, shift, value in zip(*summed.to_pydict().values()):
         moments.flat[cell] += int(value) << shift
     moments += np.triu(moments, 1).T
-    count, offsets = moments[0, 0], moments[0, 1:]
-    return count, tuple(offsets + count * origin.astype(object)), count * moments[1:, 1:] - np.outer(offsets, offsets)
+    count, offsets, start = moments[0, 0], moments[0, 1:], origin.astype(object)
+    sums = offsets + count * start
+    return Moments(count, sums, moments[1:, 1:] + np.outer(offsets, start) + np.outer(start, sums))
 
 
 def _signed_digits(rows: np.ndarray) -> dict[int, np.ndarray]:

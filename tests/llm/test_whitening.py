@@ -16,7 +16,18 @@ from casegraph.llm.exact_spectrum import (
     sufficient_primes,
 )
 from casegraph.llm.queries import whitened_embeddings
-from casegraph.llm.whitening import distinct_vectors, fit_whitening, identity_error, quantize, whiten
+from casegraph.llm.whitening import (
+    Moments,
+    Whitening,
+    distinct_vectors,
+    fit_to_moments,
+    fit_whitening,
+    identity_error,
+    integer_moments,
+    quantize,
+    whiten,
+)
+from casegraph.session import UsageError
 from casegraph.sources.literals import literal_table
 from tests.support.tables import physical_plan, rows_of
 
@@ -140,3 +151,20 @@ def test_without_two_different_vectors_there_is_no_component(spark, rows):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     literal_table(spark, [], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_saved_moments_of_deliveries_add_up_to_the_very_fit_of_all_their_vectors(spark):
+    rows = (np.random.default_rng(5).integers(-9000, 9000, (90, 5)) + 2**55).tolist()
+    deliveries = (rows[:50], rows[50:], rows[:10], [])
+    old, new, withdrawn, none = (Moments.from_json(integer_moments(vectors(spark, it)).to_json()) for it in deliveries)
+    kept, remaining = none + old + new - withdrawn - none, np.array(rows[10:], object)
+    assert kept.products.tolist() == (remaining.T @ remaining).tolist()
+    assert fit_to_moments(spark, kept, 3).to_json() == fit_whitening(vectors(spark, rows[10:]), 3).to_json()
+    with pytest.raises(UsageError, match="cannot share"):
+        kept + integer_moments(vectors(spark, [[1, 2]]))
+
+
+@pytest.mark.parametrize("rows", [[[1, 2**60], [5, 2**60 + 3], [9, 2**60 - 4]], [[1, 2]], []])
+def test_a_saved_model_whitens_exactly_as_the_fitted_one(spark, rows):
+    model, later = fit_whitening(vectors(spark, rows), 2), vectors(spark, [[3, 2**60 + 1], None])
+    assert rows_of(whiten(later, Whitening.from_json(model.to_json()))) == rows_of(whiten(later, model))
