@@ -14,7 +14,7 @@ from casegraph.llm.packing import pack_documents
 from casegraph.llm.quality import fit_quality_model, score_quality
 from casegraph.llm.search import build_index, search
 from casegraph.llm.secret_scan import SHAPES, scan_secrets
-from casegraph.llm.token_counts import count_prefix_tokens, longest_prefix_within
+from casegraph.llm.token_counts import count_against_budget
 from casegraph.llm.token_files import read_token_documents, write_token_files
 from casegraph.llm.toxicity import fit_toxicity_model, score_toxicity
 from casegraph.llm.url_filter import ALLOW, BLOCK, common_rules, index_rules, judge_urls, rule_table, url_host, url_path
@@ -107,12 +107,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's size, whether it exceeds the context, and how many of its code points fit."""
-    return count_prefix_tokens(read_corpus_table(spark, source_dir, "documents"), BYTE_TOKENIZER).select(
+    documents = read_corpus_table(spark, source_dir, "documents")
+    return count_against_budget(documents, BYTE_TOKENIZER, CONTEXT_TOKENS).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         F.col("n_tokens").cast("long").alias("n_tokens"),
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-        longest_prefix_within(CONTEXT_TOKENS).alias("chars_within_limit"),
+        F.col("chars_within_budget").alias("chars_within_limit"),
     )
 
 

@@ -9,20 +9,23 @@ vocabulary that may follow the last token of what precedes it, and ``count[end]
 import json
 import re
 from array import array
+from collections.abc import Callable
 from itertools import accumulate
 from operator import sub
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.llm.batches import once_per_worker, strings, text_function, whole_text
+from casegraph.llm.keys import unused_name
 from casegraph.llm.tokenization import SegmentMemo, load_tokenizer, read_tokenizer, stands_alone
 from casegraph.session import UsageError
 
 # Pieces of the byte-level split pattern that fall in two when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+_ANSWERS = pa.struct({"n_tokens": pa.int32(), "chars_within_budget": pa.int32()})
 
 
 def count_prefix_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -35,13 +38,23 @@ def count_prefix_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     null or empty text has the counts ``[0]``, and one of any length is counted whole. Other columns are kept, unless
     they have one of the new names.
     """
-    definition = read_tokenizer(tokenizer)
-    _require_byte_level_bpe(definition)
-    counter = once_per_worker(documents.sparkSession, definition, PrefixCounter)
+    counter = _counter_in_tasks(documents.sparkSession, tokenizer)
     counts = text_function(lambda texts: counter()(texts), pa.list_(pa.int32()))(whole_text())
     return documents.withColumn("prefix_tokens", counts).withColumn("n_tokens", F.element_at("prefix_tokens", -1))
 
 
+def count_against_budget(documents: DataFrame, tokenizer: str, budget: int) -> DataFrame:
+    """Add ``n_tokens`` and ``chars_within_budget``, the :func:`longest_prefix_within` a budget known beforehand.
+
+    Both are read off the prefix counts in the task that makes them, which saves handing on four bytes for each code
+    point. Null, empty and long texts, repeats and other columns fare as in :func:`count_prefix_tokens`.
+    """
+    counter, result = _counter_in_tasks(documents.sparkSession, tokenizer), unused_name(documents, "answers")
+    answers = text_function(lambda texts: _answers(counter()(texts), budget), _ANSWERS)(whole_text())
+    answered = documents.withColumn(result, answers)
+    return answered.withColumns({name: F.col(result)[name] for name in _ANSWERS.names}).drop(result)
+
+
 def tokens_in_prefix(n_chars: Column | int) -> Column:
     """The token count of a counted text's first ``n_chars`` code points, or of all if it is shorter."""
     return F.get("prefix_tokens", F.least(F.lit(n_chars).cast("int"), F.size("prefix_tokens") - 1))
@@ -141,6 +154,20 @@ class PrefixCounter:
         return allowed
 
 
+def _counter_in_tasks(spark: SparkSession, tokenizer: str) -> Callable[[], PrefixCounter]:
+    definition = read_tokenizer(tokenizer)
+    _require_byte_level_bpe(definition)
+    return once_per_worker(spark, definition, PrefixCounter)
+
+
+def _answers(prefix_tokens: pa.ListArray, budget: int) -> pa.StructArray:
+    counts, offsets = prefix_tokens.values.to_numpy(), prefix_tokens.offsets.to_numpy()
+    totals, fitting = counts[offsets[1:] - 1], np.diff(offsets) - 1
+    for row in np.flatnonzero(totals > budget):
+        fitting[row] = np.flatnonzero(counts[offsets[row] : offsets[row + 1]] <= max(budget, 0))[-1]
+    return pa.StructArray.from_arrays([totals, fitting], fields=list(_ANSWERS))
+
+
 def _require_byte_level_bpe(definition: str) -> None:
     settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}

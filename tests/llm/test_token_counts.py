@@ -4,6 +4,7 @@ import pytest
 from casegraph.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, document_token_counts
 from casegraph.llm.token_counts import (
     PrefixCounter,
+    count_against_budget,
     count_prefix_tokens,
     longest_prefix_within,
     tokens_in_prefix,
@@ -53,6 +54,15 @@ def test_odd_rows_are_counted_one_by_one(spark, byte_tokenizer):
     assert count_prefix_tokens(documents(spark, []), BYTE_TOKENIZER).collect() == []
 
 
+@pytest.mark.parametrize("budget", [-1, 2, 1024])
+def test_answers_from_within_the_task_equal_those_from_stored_counts(spark, budget):
+    rows = documents(spark, [*ODD_ROWS, "an extraordinarily long day", *tricky_texts(50)], "answers", "N_TOKENS")
+    answered, stored = count_against_budget(rows, BYTE_TOKENIZER, budget), count_prefix_tokens(rows, BYTE_TOKENIZER)
+    assert answered.columns == ["doc_id", "text", "answers", "n_tokens", "chars_within_budget"]
+    assert rows_of(answered) == rows_of(stored, *answered.columns[:-1], longest_prefix_within(budget))
+    assert count_against_budget(documents(spark, []), BYTE_TOKENIZER, budget).collect() == []
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(UsageError, match="byte-level"):
         count_prefix_tokens(documents(spark, []), WORD_TOKENIZER)
