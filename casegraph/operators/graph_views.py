@@ -21,10 +21,13 @@ def edge_ends(facts: DataFrame) -> DataFrame:
 def set_summary(facts: DataFrame) -> DataFrame:
     """Per set: its ``kind``, ``members``, ``property_values``, and members with a ``multi_valued`` property."""
     member = [name for name in ("id", "target", EDGE_ID) if name in facts.columns]
-    counted = facts.groupBy("set_name", *member, "property").agg(F.count("value").alias("held"))
+    # Members themselves need only be counted, so their ids stay out of the shuffle.
+    owner = (F.when(F.isnotnull("property"), F.col(name)).alias(name) for name in member)
+    counts = (F.count(of).alias(name) for of, name in (("*", "facts"), ("value", "held"), ("target", "ends")))
+    counted = facts.groupBy("set_name", *owner, "property").agg(*counts)
     return counted.groupBy("set_name").agg(
-        F.expr("if(count(target) > 0, 'edge', 'entity') AS kind"),
-        F.expr("count_if(property IS NULL) AS members"),
+        F.expr("if(sum(ends) > 0, 'edge', 'entity') AS kind"),
+        F.expr("sum(if(property IS NULL, facts, 0)) AS members"),
         F.expr("sum(held) AS property_values"),
         F.expr(f"count(DISTINCT if(held > 1, struct({', '.join(member)}), NULL)) AS multi_valued"),
     )

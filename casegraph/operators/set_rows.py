@@ -1,7 +1,7 @@
 """What a mapping produces: rows bound for named sets, together with the rejects of the same pass."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,17 @@ class SetRows:
         """Rows to be stored as they are, each in the set that ``destination`` names."""
         return cls(frame, destination, tuple(sets))
 
+    def gathered(self) -> "SetRows":
+        """The same rows, brought together by set, so that a write makes a few full files for each.
+
+        Otherwise every task writes a file for every set. This costs a shuffle, in which adaptive execution splits
+        large sets by size. Counted rows stay as they are, since their meter is exact only in the stage that writes.
+        """
+        if self.meter:
+            return self
+        by_set = self.frame.withColumn("_destination", self.destination).hint("rebalance", "_destination")
+        return replace(self, frame=by_set.drop("_destination"))
+
     @property
     def finished(self) -> DataFrame:
         """The rows in their final form, rejected ones included, as input for a further mapping."""

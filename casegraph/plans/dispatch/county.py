@@ -18,7 +18,7 @@ def load_dispatch(store: Store, source_dir: str, *selected: GraphMapping, logged
     inputs = [(mapping, read_table(store.spark, source_dir, mapping.source)) for mapping in selected]
     graph = map_graph_counted(*inputs) if logged else map_graph(*inputs)
     with store.load("dispatch") as load:
-        load.merge(graph, replacing=REPLACED_SETS)
+        load.merge(graph.gathered(), replacing=REPLACED_SETS)
         if logged:
             log_run(load, graph)
     return store.graph(*graph.sets)

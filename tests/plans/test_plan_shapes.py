@@ -1,6 +1,7 @@
 """What the jobs' physical plans must look like for them to hold up on large tables."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -31,6 +32,14 @@ def test_the_whole_dispatch_graph_takes_one_scan_per_table_and_one_shuffle(sessi
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 1)
 
 
+def test_a_small_dispatch_set_is_one_file_and_a_large_one_is_split(session, sample_tables):
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    written = JOBS["dispatch_call_graph"](session, sample_tables).inputFiles()
+    files = Counter(re.search("/set=([^/]+)", path)[1] for path in written)
+    assert min(files.values()) == 1 and files["calls"] > 1
+
+
 def test_a_mapping_reads_only_the_columns_that_it_uses(session, sample_tables):
     graph = mappings.vehicle_mapping().apply(read_table(session, sample_tables, "dispatch_persons"))
     (read,) = re.findall("ReadSchema: (.*)", physical_plan(graph.frame))
