@@ -6,7 +6,10 @@ from casegraph.sources.literals import literal_table
 from tests.support.tables import physical_plan, rows_of
 
 # All lists and URLs here are made up.
-HOSTS = "\ufeff# hosts\r\n127.0.0.1 localhost localhost.localdomain\r\n::1 me\r\n0.0.0.0\tads.a.test  B.test # c.test\r\n"
+HOSTS = (
+    "\ufeff# hosts\r\n127.0.0.1 localhost localhost.localdomain\r\n::1 me\r\n"
+    "0.0.0.0\tads.a.test  B.test # c.test\r\n"
+)
 SITES = "####\n\nshop.test/cart/\n  d.test  # a remark\n"
 PATTERNS = "[Adblock]\n! a remark\n||e.test^*/banner\n@@||e.test/news/banner-day\n"
 
