@@ -13,7 +13,7 @@ from casegraph.llm.labels import in_fold
 from casegraph.llm.packing import pack_documents
 from casegraph.llm.quality import fit_quality_model, score_quality
 from casegraph.llm.search import build_index, search
-from casegraph.llm.secret_scan import SHAPES, scan_secrets
+from casegraph.llm.secret_scan import KINDS, SHAPES, scan_secrets
 from casegraph.llm.token_counts import count_against_budget
 from casegraph.llm.token_files import read_token_documents, write_token_files
 from casegraph.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -81,13 +81,22 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those known by their shape."""
+    """Where each document holds secrets, with counts and a digest of those known by their shape.
+
+    A span is the whole match, so that of an ``assign`` runs from its keyword to the end of its value.
+    """
+
+    def matched(secret: Column) -> Column:
+        place = F.array_position(F.lit(list(KINDS)), secret["kind"]).alias("place")
+        end, kind = (secret[name].alias(name) for name in ("end", "kind"))
+        return F.struct(secret["match_start"].alias("start"), place, end, kind)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        matches = F.sort_array(F.transform(secrets, matched))
+        spans = F.transform(matches, lambda match: F.concat_ws(":", match["kind"], match["start"], match["end"]))
         return F.array_join(spans, ",")
 
     return scan_secrets(read_corpus_table(spark, source_dir, "documents")).select(

@@ -127,7 +127,7 @@ def test_hostile_tuples_and_escapes_take_linear_time(unit):
 def shapes_in(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -148,7 +148,7 @@ def test_every_shape_is_reported_by_code_points(spark, tmp_path, sample_texts):
         expected_counts, listed = shapes_in(texts.pop(doc_id))
         assert (counts, digest) == (expected_counts, hashlib.sha256(listed.encode()).hexdigest())
         assert ",".join(span for span in spans.split(",") if not span.startswith("literal")) == listed
-    assert not texts and spans == "literal:5:13,assign:34:46" and physical_plan(scanned).count("EvalPython") == 1
+    assert not texts and spans == "literal:5:13,assign:25:46" and physical_plan(scanned).count("EvalPython") == 1
 
 
 @pytest.mark.parametrize(
@@ -168,3 +168,12 @@ def test_odd_rows_are_scanned_and_redacted_one_by_one(spark):
     expected = documents(spark, [*ODD_ROWS, (9, 'token="[REDACTED]" and [REDACTED].')], "secrets")
     assert rows_of(redacted) == rows_of(expected) and scan_secrets(redacted).where("size(secrets) > 0").isEmpty()
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_masked(spark, tmp_path):
+    corpus = documents(spark, [(1, f'é my_token = "{HEX}"')])
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:5:46,hex:14:46"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listed)]
+    assert rows_of(redact_secrets(corpus), "text") == [('é my_token = "[REDACTED]"',)]
