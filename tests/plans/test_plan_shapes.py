@@ -10,7 +10,7 @@ import pytest
 from casegraph.operators.graph import map_graph
 from casegraph.operators.selection import LookBack
 from casegraph.plans.dispatch import mappings
-from casegraph.plans.dispatch.center import recent_units
+from casegraph.plans.dispatch.center import recent_calls, recent_persons, recent_units
 from casegraph.plans.registry import JOBS
 from casegraph.sources.tables import read_table
 from tests.support.expected import assert_equals_statement
@@ -53,6 +53,14 @@ def test_a_window_filters_the_wide_scan_and_reads_only_versions_of_the_rest(sess
     assert narrow.endswith("struct<dispatch_type_id:bigint,upsize_ts:bigint>")
 
 
+def test_a_window_broadcasts_neither_versions_nor_call_ids(session, sample_tables):
+    tables = ("dispatch_calls", "dispatch_units", "dispatch_persons")
+    calls, units, persons = (read_table(session, sample_tables, name) for name in tables)
+    window = LookBack(date(2018, 1, 1), 90)
+    for recent in (recent_calls(calls, window), recent_units(units, window), recent_persons(persons, calls, window)):
+        assert recent.collect() and "Broadcast" not in physical_plan(recent)
+
+
 @pytest.mark.parametrize(
     "job",
     [
