@@ -1,6 +1,13 @@
-"""Running the mappings of all modules against the one catalogue that the store holds."""
+"""Running the mappings of all modules against the one catalogue that the store holds.
 
+Many modules map the same cells by the same keys, each into sets of its own. Such facts are made distinct and checked
+once, as a *strand*, and are copied to the sets that use them only as those are written.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +18,7 @@ from casegraph.catalog.model import Catalog, DeclaredMapping, EntitySet
 from casegraph.folders import materialize
 from casegraph.functions.datatypes import fits_datatype
 from casegraph.operators.graph import FACT_COLUMNS, FACT_RULE, FACT_SCHEMA, Edge, Entity, GraphMapping, map_graph
+from casegraph.operators.joins import union_all
 from casegraph.operators.rejects import REJECT, UNPARSABLE, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
 from casegraph.plans.metadata.catalogs import catalog_ensure
@@ -21,6 +29,65 @@ from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
 _MAPPINGS = "entry_id bigint, module_name string, set_name string, loaded boolean, names array<string>"
+_USES = "entry_id bigint, module_name string, set_name string, property string, strand int"
+_ROUTES = "strand int, set_name string, property string, modules array<string>"
+# A writing task sorts its facts by set, and so many of them fit in memory.
+_FACTS_PER_TASK = 1_000_000
+
+
+class _Strand(NamedTuple):
+    """The items that the ``keys`` of an entity, or of an edge's ends, give; with ``cells``, their values of those."""
+
+    table: str
+    keys: tuple[tuple[str, ...], ...]
+    cells: tuple[str, ...] = ()
+    datatype: str | None = None
+
+
+class _Use(NamedTuple):
+    """A mapping takes a strand for one of its properties or, without one, for its items."""
+
+    entry_id: int
+    module_name: str
+    set_name: str
+    property: str | None
+    strand: int
+
+
+class _Strands:
+    """The strands that mappings use, and the members that make them, with numbers for set and property names."""
+
+    def __init__(self):
+        self.numbers: dict[_Strand, int] = {}
+        self._members: dict[_Strand, Entity | Edge] = {}
+
+    def add(self, module: str, table: str, catalog: Catalog, usable: list[Entity | Edge]) -> Iterator[_Use]:
+        """Take in a module's resolved members, which are named by their mappings' ids, entities first."""
+        declared = {str(mapping.entry_id): mapping for mapping in catalog.mappings}
+        for member in usable:
+            mapping = declared[member.set_name]
+            ends = [member] if isinstance(member, Entity) else [member.source, member.target]
+            items = _Strand(table, tuple(_key_cells(declared[end.set_name], catalog) for end in ends))
+            maker = self._maker(items, member)
+            yield _Use(mapping.entry_id, module, mapping.set_name, None, self._number(items))
+            for fqn, value in member.derived.items():
+                datatype = catalog.properties[fqn].datatype if fqn in catalog.properties else None
+                number = self._number(items._replace(cells=_cells(mapping, fqn), datatype=datatype))
+                maker.derived[str(number)] = value
+                yield _Use(mapping.entry_id, module, mapping.set_name, fqn, number)
+
+    def members(self, table: str) -> list[Entity | Edge]:
+        return [member for items, member in self._members.items() if items.table == table]
+
+    def _maker(self, items: _Strand, member: Entity | Edge) -> Entity | Edge:
+        maker = replace(member, set_name=str(self._number(items)), derived={})
+        if isinstance(member, Edge):
+            source, target = (self._members[_Strand(items.table, (key,))] for key in items.keys)
+            maker = replace(maker, source=source, target=target)
+        return self._members.setdefault(items, maker)
+
+    def _number(self, strand: _Strand) -> int:
+        return self.numbers.setdefault(strand, len(self.numbers))
 
 
 def shared_catalog_run(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -35,24 +102,26 @@ def shared_catalog_run(spark: SparkSession, source_dir: str, store_dir: str | No
     clashes = conflicts.join(read_entries(spark, source_dir).select("entry_id", "module_name"), "entry_id")
     shared = store.snapshot().catalog
 
-    members, described, skipped = {table: [] for table in DECLARED_MODULES}, [], {}
+    strands, uses, described, skipped = _Strands(), [], [], {}
     for module, own in read_modules(spark, source_dir).items():
         table, catalog = _table_of(own), replace(shared, mappings=own.mappings)
         usable, skipped[module] = resolve_mappings(catalog, TABLES[table].names, lambda mapping: str(mapping.entry_id))
-        members[table] += usable
+        uses += strands.add(module, table, catalog, usable)
         loaded = {int(member.set_name) for member in usable}
         for mapping in own.mappings:
             names = _names_used(mapping, shared)
             described.append((mapping.entry_id, module, mapping.set_name or None, mapping.entry_id in loaded, names))
     mappings = literal_table(spark, described, _MAPPINGS)
-    facts = materialize(_checked(_facts_by_mapping(spark, source_dir, members), mappings, shared))
+    facts = materialize(_checked(_facts_by_strand(spark, source_dir, strands), strands))
+    made = materialize(_counted(facts, uses))
+    (total,) = made.selectExpr("ifnull(sum(facts), 0)").first()
 
     with store.load("shared_catalog") as load:
         sets = tuple(dict.fromkeys(set_name for _, _, set_name, is_loaded, _ in described if is_loaded))
-        load.replace(SetRows(facts.drop("entry_id").distinct(), F.col("set_name"), sets, FACT_RULE))
+        load.replace(SetRows(_facts_by_set(facts, uses, total), F.col("set_name"), sets, FACT_RULE))
         load.put("report.catalog_clashes", clashes)
         load.note("skipped_mappings", skipped)
-    return _summary(mappings, facts, store.read("report.catalog_clashes"))
+    return _summary(mappings, made, store.read("report.catalog_clashes"))
 
 
 def _table_of(module: Catalog) -> str:
@@ -66,34 +135,70 @@ def _names_used(mapping: DeclaredMapping, shared: Catalog) -> list[str]:
     return [mapping.set_name, type_name, *(fqn for fqn, _ in mapping.members)]
 
 
-def _facts_by_mapping(spark: SparkSession, source_dir: str, members: dict[str, list[Entity | Edge]]) -> DataFrame:
-    """The facts and rejects of all mappings from one scan of each table, with the mapping's id as ``set_name``."""
+def _cells(mapping: DeclaredMapping, fqn: str) -> tuple[str, ...]:
+    return tuple(source for mapped, source in mapping.members if mapped == fqn)
+
+
+def _key_cells(mapping: DeclaredMapping, catalog: Catalog) -> tuple[str, ...]:
+    return tuple(_cells(mapping, fqn)[0] for fqn in catalog.type_of(mapping.set_name).key)
+
+
+def _facts_by_strand(spark: SparkSession, source_dir: str, strands: _Strands) -> DataFrame:
+    """The distinct facts and rejects of all strands, from one scan of each table."""
+    members = {table: strands.members(table) for table in DECLARED_MODULES}
     inputs = [(GraphMapping(table, own), read_table(spark, source_dir, table)) for table, own in members.items() if own]
     return map_graph(*inputs).frame if inputs else with_reject_column(literal_table(spark, [], FACT_SCHEMA))
 
 
-def _checked(facts: DataFrame, mappings: DataFrame, shared: Catalog) -> DataFrame:
-    """Name each fact's set, and reject values that do not fit. What is broadcast came from the bounded catalogue."""
-    declared = [(fqn, held.datatype) for fqn, held in shared.properties.items()]
-    datatypes = literal_table(facts.sparkSession, declared, "property string, datatype string")
-    named = (
-        facts.selectExpr("bigint(set_name) AS entry_id", "* EXCEPT (set_name)")
-        .join(F.broadcast(mappings.select("entry_id", "module_name", "set_name")), "entry_id")
-        .join(F.broadcast(datatypes), "property", "left")
+def _checked(facts: DataFrame, strands: _Strands) -> DataFrame:
+    """Give each fact its ``strand``, and mark each ``misfit``. What is broadcast came from the bounded catalogue."""
+    declared = [(number, strand.datatype) for strand, number in strands.numbers.items()]
+    datatypes = literal_table(facts.sparkSession, declared, "strand int, datatype string")
+    typed = facts.withColumn("strand", F.expr("int(ifnull(property, set_name))")).join(F.broadcast(datatypes), "strand")
+    misfit = F.isnull(REJECT) & F.ifnull(~fits_datatype("value", "datatype"), F.lit(False))
+    maker = F.col("set_name").cast("int").alias("maker")
+    return typed.select(maker, "strand", "id", "target", "value", misfit.alias("misfit"), REJECT)
+
+
+def _counted(facts: DataFrame, uses: list[_Use]) -> DataFrame:
+    """Per mapping, the number of its ``facts``, ``items`` and ``rejected`` values, and its ``first_id``."""
+    is_item = f"{REJECT} IS NULL AND value IS NULL"
+    by_strand = facts.groupBy("strand").agg(
+        F.count("*").alias("facts"), F.expr(f"count_if({is_item}) AS items"), F.count_if("misfit").alias("rejected")
     )
+    firsts = facts.where(is_item).groupBy("strand").agg(F.min("id").alias("first_id"))
+    used = union_all([by_strand, firsts]).join(F.broadcast(literal_table(facts.sparkSession, uses, _USES)), "strand")
+    sums = (F.sum(name).alias(name) for name in ("facts", "items", "rejected"))
+    return used.groupBy("entry_id").agg(*sums, F.min("first_id").alias("first_id"))
+
+
+def _facts_by_set(facts: DataFrame, uses: list[_Use], total: int) -> DataFrame:
+    """The distinct facts and rejects of every set, about ``total`` in all.
+
+    Only where several strands fill one property of a set can copies repeat, so no others are shuffled. Facts in order
+    of their ids take much less room in the store.
+    """
+    modules = defaultdict(set)
+    for use in uses:
+        modules[use.strand, use.set_name, use.property].add(use.module_name)
+    feeders, alone, together = Counter(route[1:] for route in modules), [], []
+    for route, names in modules.items():
+        (alone if feeders[route[1:]] == 1 else together).append((*route, sorted(names)))
+    order = ("maker", "id", "target", "strand", "value", f"{REJECT}.source_row")
+    in_order = facts.repartitionByRange(total // _FACTS_PER_TASK + 1, *order).sortWithinPartitions(*order)
+    return _copied(in_order, alone).union(_copied(facts, together).distinct())
+
+
+def _copied(facts: DataFrame, routes: list[tuple]) -> DataFrame:
+    """Each fact for each set and property that takes its strand. A misfit is rejected once for each module."""
+    routed = facts.join(F.broadcast(literal_table(facts.sparkSession, routes, _ROUTES)), "strand")
+    blamed = routed.withColumn("module_name", F.explode_outer(F.when(F.col("misfit"), F.col("modules"))))
     misfit = rejection(F.col("module_name"), F.col("id"), UNPARSABLE, *map(F.col, ("set_name", "property", "value")))
-    earlier = F.col(REJECT).withField("set_name", F.col("set_name"))
-    reject = F.ifnull(earlier, F.when(~fits_datatype("value", "datatype"), misfit))
-    return named.select("entry_id", *FACT_COLUMNS, reject.alias(REJECT))
+    earlier = F.col(REJECT).withField("set_name", F.col("set_name")).withField("field", F.col("property"))
+    return blamed.select(*FACT_COLUMNS, F.when(F.col("misfit"), misfit).otherwise(earlier).alias(REJECT))
 
 
-def _summary(mappings: DataFrame, facts: DataFrame, clashes: DataFrame) -> DataFrame:
-    is_item = f"{REJECT} IS NULL AND property IS NULL"
-    made = facts.groupBy("entry_id").agg(
-        F.expr(f"count_if({is_item}) AS items"),
-        F.expr(f"min(id) FILTER (WHERE {is_item}) AS first_id"),
-        F.expr(f"count_if({REJECT}.reason = '{UNPARSABLE}') AS rejected"),
-    )
+def _summary(mappings: DataFrame, made: DataFrame, clashes: DataFrame) -> DataFrame:
     used = mappings.withColumn("name", F.explode("names")).join(clashes, ["module_name", "name"], "left_semi")
     clashing = used.groupBy("entry_id").agg(F.sort_array(F.collect_set("name")).alias("clashes"))
     return mappings.join(clashing, "entry_id", "left").join(made, "entry_id", "left").selectExpr(

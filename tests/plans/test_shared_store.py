@@ -6,6 +6,7 @@ import pytest
 
 from casegraph import Entity, GraphMapping
 from casegraph.catalog.model import Catalog
+from casegraph.folders import materialize
 from casegraph.plans.registry import JOBS
 from casegraph.store.images import IMAGE_SET
 from tests.support.tables import rows_of
@@ -144,6 +145,28 @@ def test_a_load_obeys_the_catalogue_that_an_earlier_run_stored(run, source, stor
     assert rejects == [("visits", "missing_id", "q"), ("visits", "unparsable", "NA")]
 
 
+def test_facts_that_many_modules_map_are_made_once_and_stored_in_each_set(run, source, store, monkeypatch):
+    def agency(name, set_name):
+        renamed = ({key: set_name for key, value in entry.items() if value == "Visits"} for entry in entries)
+        return [{**entry, **names, "module_name": name} for entry, names in zip(entries, renamed)]
+
+    def kept(frame):
+        scratch.append(materialize(frame))
+        return scratch[-1]
+
+    entries, scratch = module("", "v.visit_id", "Int16"), []
+    sets = {"a": "east", "b": "west", "c": "west", "d": "north"}
+    monkeypatch.setattr("casegraph.plans.metadata.shared_loads.materialize", kept)
+    source.table("catalog_entries", [entry for named in sets.items() for entry in agency(*named)])
+    source.table("health_visits", [{"visit_id": "v", "subject_id": "p", "age": "NA"}] * 2)
+    assert rows_of(run("shared_catalog_run"), "items", "first_id", "rejected") == [(1, "v", 1)] * 4
+    assert max(table.count() for table in scratch) == 4
+    for set_name in ("east", "west", "north"):
+        assert values_in(store, set_name) == [("v", "v.subject_id", "p"), ("v", "v.visit_id", "v")]
+    rejects = rows_of(store.quarantine("shared_catalog"), "source", "set_name", "field", "text")
+    assert rejects == [(*named, "v.age", "NA") for named in sets.items()]
+
+
 def test_what_a_load_declared_holds_and_a_load_that_clashes_is_reported(run, spark, source, store):
     rows = spark.sql("SELECT 'a' AS code")
     for name, key in (("first", "code"), ("second", "name")):
