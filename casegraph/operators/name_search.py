@@ -4,36 +4,47 @@ A hit is ranked by how much of the whole name matches: the very text, then all i
 by sound, then by the number of words that sound alike and that are spelled alike. Among equal hits, the name
 with fewer other words and then the person who is mentioned more often comes first.
 
-Every name that shares two sounds with a query, or all of them, is compared with it in full. That leaves the
-names with a single word in common, which are very many. But their order does not depend on the query, so one
-that is not among the first ``top`` under that word cannot be among the query's first ``top`` either.
+The order of names that have the same in common with a query does not depend on that query. So a person who is not
+among the first ``top`` under that pattern (see :mod:`casegraph.operators.name_patterns`) cannot be among the query's
+first ``top`` either. Two names are compared in full only where no pattern states their overlap: if they share two
+sounds, and one of them is long or both repeat a sound.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casegraph.folders import materialize
+from casegraph.folders import materialize, materialize_all
 from casegraph.functions.phonetics import metaphone, name_words, without_accents
 from casegraph.functions.text import clean
 from casegraph.operators.cleaning import computed_once
-from casegraph.operators.joins import splittable_join
+from casegraph.operators.joins import splittable_join, union_all
+from casegraph.operators.name_patterns import by_query, first_few, is_long, patterns, under_shared_keys
 from casegraph.operators.similarity import tiled_join
 
 _WHOLE_MATCH = """CASE WHEN asked.text = filed.text THEN 3 WHEN asked.words = filed.words THEN 2
                        WHEN asked.sounds = filed.sounds THEN 1 ELSE 0 END"""
+_WHOLE_PATTERN = "coalesce(whole, if(sounds = asked_length AND sounds = length, 1 + int(spelled = sounds), 0))"
 _KIND_OF_MATCH = """CASE WHEN whole > 1 THEN 'same_name' WHEN whole = 1 THEN 'name_sounds_alike'
                          WHEN sounds > 1 THEN if(words = sounds, 'same_words', 'words_sound_alike')
                          ELSE if(words = 1, 'same_word', 'word_sounds_alike') END"""
+# Two names are compared in full if their kinds add up to that of a long one.
+_PLAIN, _REPEATING, _LONG = range(3)
 
 
 def name_forms(names: DataFrame) -> DataFrame:
-    """The rows with a ``name``, and its ``form``: the plain ``text``, and its sorted ``words`` and ``sounds``."""
-    text = without_accents(clean("name"))
-    # A word of only silent letters stands for itself.
-    sounds = F.transform("_words", lambda word: F.regexp_replace(metaphone(word), F.lit(r"\A\z"), word))
-    form = F.struct(text.alias("text"), F.sort_array("_words").alias("words"), F.sort_array(sounds).alias("sounds"))
-    worded = computed_once(names.where(F.isnotnull(clean("name"))), _words=name_words("name"))
-    return worded.select(*names.columns, form.alias("form"))
+    """The rows with a ``name``, and its ``form``: the plain ``text``, and its sorted ``words`` and ``sounds``.
+
+    The column ``words`` has each ``sound, word`` together, and ``length`` is their number.
+    """
+
+    def sounded(word: Column) -> Column:
+        # A word of only silent letters stands for itself.
+        return F.struct(F.regexp_replace(metaphone(word), F.lit(r"\A\z"), word).alias("sound"), word.alias("word"))
+
+    text, words = without_accents(clean("name")), F.sort_array(F.transform(name_words("name"), sounded))
+    form = F.struct(text.alias("text"), F.sort_array("words.word").alias("words"), F.col("words.sound").alias("sounds"))
+    worded = computed_once(names.where(F.isnotnull(clean("name"))), words=words)
+    return worded.withColumns({"form": form, "length": F.size("words")})
 
 
 def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> DataFrame:
@@ -42,29 +53,79 @@ def search_names(people: DataFrame, queries: DataFrame | None, top: int) -> Data
     ``people`` has ``person, name, mentions``, where ``mentions`` is the person's total. Without ``queries``
     their own names are searched for.
     """
-    known = materialize(name_forms(people))
-    wanted = known.select("name", "form") if queries is None else name_forms(queries.select("name").distinct())
-    asked = materialize(wanted.distinct()).toDF("query", "asked")
-    filed = known.withColumnRenamed("form", "filed")
+    known = _numbered(people)
+    wanted = known if queries is None else name_forms(queries.select("name").distinct())
+    asked = wanted.select("name", "words", "form", "length").distinct()
+    owned = known.withColumn("owner", F.struct("person", "mentions")).drop("person", "mentions")
+    owners = owned.groupBy("owner").agg(F.min("entry").alias("standing"), F.count("*").alias("names"))
+    asked, filed = materialize_all(
+        asked.withColumn("number", F.monotonically_increasing_id()),
+        splittable_join(owned, owners.hint("merge"), "owner").drop("owner"),
+    )
+
+    hits = _hits_by_pattern(asked, filed, top).unionByName(_hits_by_comparison(asked, filed, top))
+    fit = F.struct("whole", "sounds", "words", -F.col("length"), (-F.col("entry")).alias("earliness"))
+    best = by_query(hits, top * asked.count()).groupBy("number", "standing").agg(F.max(fit).alias("fit"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy(F.desc("fit"))))
+    first = ranked.where(F.col("rank") <= top).select("number", "rank", "fit.*")
+    found = first.join(asked.selectExpr("number", "name AS query").hint("merge"), "number").selectExpr(
+        "query", "rank", "-earliness AS entry", f"{_KIND_OF_MATCH} AS match"
+    )
+    named = splittable_join(found, known.select("entry", "person", "name", "mentions").hint("merge"), "entry")
+    return named.select("query", "rank", "person", "name", "match", "mentions")
+
 
-    close = tiled_join(
-        asked.withColumn("key", _close_keys("asked")), filed.withColumn("key", _close_keys("filed")), "key"
+def _numbered(people: DataFrame) -> DataFrame:
+    """The forms of people's names, each with an ``entry`` number. Among equal hits, the least one comes first."""
+    in_order = people.select("person", "name", "mentions").orderBy(F.desc("mentions"), "person", F.desc("name"))
+    return materialize(name_forms(in_order.withColumn("entry", F.monotonically_increasing_id())))
+
+
+def _hits_by_pattern(asked: DataFrame, filed: DataFrame, top: int) -> DataFrame:
+    """For each key of each query, the first ``top`` people under it, each with their best name there."""
+    only_names = _keys(filed.where("names = 1"), "standing", "entry").select("key", "standing", "length", "entry")
+    by_person = _keys(filed.where("names > 1"), "standing", "entry").groupBy("key", "standing")
+    best_names = by_person.agg(F.min(F.struct("length", "entry")).alias("best")).select("key", "standing", "best.*")
+    leaders = first_few(only_names.union(best_names), top, ["key"], "length", "entry")
+    keys = _keys(asked, "number").withColumnRenamed("length", "asked_length")
+    return splittable_join(keys, leaders.hint("merge"), "key").selectExpr(
+        "number", "standing", "entry", f"{_WHOLE_PATTERN} AS whole", "sounds", "spelled AS words", "length"
     )
-    distant = splittable_join(asked.withColumn("key", _word_keys("asked")), _first_under_each_word(filed, top), "key")
-    hits = close.unionByName(distant.drop("key")).selectExpr(
-        "query",
-        "person",
-        "mentions",
-        "name",
-        f"""struct({_WHOLE_MATCH} + int(name = query) AS whole, {_shared("sounds")} AS sounds,
-                   {_shared("words")} AS words, -size(filed.words) AS brevity) AS fit""",
+
+
+def _keys(names: DataFrame, *kept: str) -> DataFrame:
+    """A row for each pattern, and one each for the plain and the very text, which say how ``whole`` a match is."""
+    counts = ("length", "length AS sounds", "length AS spelled")
+    texts = (
+        names.selectExpr(*kept, *counts, f"'{whole}:' || {text} AS key", f"{whole} AS whole")
+        for whole, text in ((3, "form.text"), (4, "name"))
     )
-    best = hits.groupBy("query", "person", "mentions").agg(F.max(F.struct("fit", "name")).alias("best"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("best.fit"), F.desc("mentions"), "person"))
-    ranked = best.select("query", rank.alias("rank"), "person", "best.name", "best.fit.*", "mentions")
-    return ranked.where(F.col("rank") <= top).selectExpr(
-        "query", "rank", "person", "name", f"{_KIND_OF_MATCH} AS match", "mentions"
+    return union_all([patterns(names, *kept, "length"), *texts])
+
+
+def _hits_by_comparison(asked: DataFrame, filed: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` people for each query and fit, among the pairs whose overlap no pattern states."""
+    repeats = F.size(F.array_distinct("form.sounds")) < F.col("length")
+    kind = F.when(is_long("form.sounds"), _LONG).when(repeats, _REPEATING).otherwise(_PLAIN)
+
+    def keys(names: DataFrame, number: str, kinds: Column) -> DataFrame:
+        keyed = names.withColumn("kind", kinds).withColumn("key", _close_keys("form"))
+        return keyed.select(number, F.xxhash64("key", "kind").alias("key"))
+
+    offered = keys(filed, "entry", kind)
+    sought = keys(asked, "number", F.explode(F.sequence(_LONG - kind, F.lit(_LONG))))
+    left = under_shared_keys(asked.selectExpr("number", "name AS query", "form AS asked"), sought, offered)
+    right = under_shared_keys(filed.selectExpr("entry", "standing", "length", "name", "form AS filed"), offered, left)
+    hits = tiled_join(left, right, "key").selectExpr(
+        "number",
+        "standing",
+        "entry",
+        f"{_WHOLE_MATCH} + int(name = query) AS whole",
+        f"{_shared('sounds')} AS sounds",
+        f"{_shared('words')} AS words",
+        "length",
     )
+    return first_few(hits, top, ["number", "whole", "sounds", "words", "length"], "standing")
 
 
 def _close_keys(form: str) -> Column:
@@ -75,20 +136,6 @@ def _close_keys(form: str) -> Column:
     return F.expr(f"explode(array_distinct(array_append(flatten({pairs}), {whole})))")
 
 
-def _word_keys(form: str) -> Column:
-    """A row for each word as spelled, and one for each by sound."""
-    keys = (f"transform({form}.{part}, item -> xxhash64('{part}', item))" for part in ("words", "sounds"))
-    return F.expr(f"explode(array_union({', '.join(keys)}))")
-
-
-def _first_under_each_word(filed: DataFrame, top: int) -> DataFrame:
-    keyed = filed.withColumn("key", _word_keys("filed")).groupBy("key", "person", "mentions")
-    shortest = keyed.agg(F.expr("max(struct(-size(filed.words) AS brevity, name, filed)) AS own"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("own.brevity"), F.desc("mentions"), "person"))
-    first = shortest.withColumn("place", place).where(F.col("place") <= top)
-    return first.select("key", "person", "mentions", "own.name", "own.filed")
-
-
 def _shared(part: str) -> str:
     """SQL for how many words or sounds the two names have in common."""
     sides = (("asked", "filed"), ("filed", "asked"))

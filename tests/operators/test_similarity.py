@@ -19,7 +19,7 @@ from casegraph.operators.similarity import (
     trigram_join,
     word_trigrams,
 )
-from tests.support.tables import rows_of
+from tests.support.tables import joined_rows, rows_of
 
 
 @cache
@@ -168,3 +168,37 @@ def test_search_ranks_by_kind_of_match_then_by_mentions(spark):
 def test_words_without_a_sound_do_not_all_sound_alike(spark):
     known = spark.createDataFrame([(1, "WY", 1), (2, "HY", 1)], "person int, name string, mentions int")
     assert rows_of(search_names(known, None, 5), "query", "person") == [("HY", 2), ("WY", 1)]
+
+
+def test_namesakes_are_not_all_compared_with_each_other(spark):
+    # Made-up names that differ only in the middle.
+    middles = map("".join, product("BKLMR", "AO", "FLNRT", "EI", "KMPS"))
+    people = [(number, f"JOHN {middle} SMITH", 1) for number, middle in enumerate(middles)]
+    found = search_names(spark.createDataFrame(people, "person int, name string, mentions int"), None, 2)
+    assert joined_rows(found) < 60 * len(people) < len(people) ** 2 / 5
+
+
+def test_long_names_and_repeated_sounds_rank_as_by_comparing_all(spark):
+    # Made-up names, from words that share their sounds.
+    groups = ["ANN ANNE AN", "SMITH SMYTH", "JON JOHN", "LEE LI", "KIM", "RAY", "OTT", "BO"]
+    sound = {word: group for group in groups for word in group.split()}
+    chance = random.Random(5)
+    names = {(chance.randrange(90), " ".join(chance.sample(list(sound), chance.randint(1, 7)))) for _ in range(160)}
+
+    def fit(query, name):
+        words = [sorted(text.split()) for text in (query, name)]
+        asked, filed = (sorted(map(sound.get, own)) for own in words)
+        whole = 4 if query == name else 2 if words[0] == words[1] else int(asked == filed)
+        shared = min(sum(item in filed for item in asked), sum(item in asked for item in filed))
+        return whole, shared, len(set(words[0]) & set(words[1])), -len(filed)
+
+    expected = []
+    for query in {name for _, name in names}:
+        ranked = sorted(((fit(query, name), person % 4, -person, name) for person, name in names), reverse=True)
+        best = {}
+        for (_, shared, *_), _, person, name in ranked:
+            if shared:
+                best.setdefault(-person, name)
+        expected += [(query, rank, *hit) for rank, hit in enumerate(list(best.items())[:3], start=1)]
+    known = spark.createDataFrame([(*row, row[0] % 4) for row in names], "person int, name string, mentions int")
+    assert rows_of(search_names(known, None, 3), "query", "rank", "person", "name") == sorted(expected)

@@ -65,5 +65,20 @@ def results_of(spark, function, texts):
     return {text: tuple(value) if several else value for text, value in rows}
 
 
+def joined_rows(frame):
+    """Run a frame, and count the rows that its largest join gave."""
+
+    def largest(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return largest(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return largest(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
+        return max([own, *(largest(node.children().apply(at)) for at in range(node.children().size()))])
+
+    frame.collect()
+    return largest(frame._jdf.queryExecution().executedPlan())
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
