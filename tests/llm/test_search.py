@@ -89,6 +89,23 @@ def test_a_query_reads_nothing_of_a_shard_that_cannot_reach_its_threshold():
     assert read == [200, 200] and hits.found[1].tolist() == [0, 1, 2, 3, 4]
 
 
+def test_a_score_reached_elsewhere_spares_a_shard_but_loses_no_tie():
+    (shard,) = TermCounts.of(np.arange(200), np.full(200, 2), np.array([1, 2] * 200)).shards(10**6)
+    searcher = ShardSearcher(shard, Weighting(np.array([1, 2]), np.ones(2), 2, 1.2, 0.75))
+    tied, beaten = (TopHits(np.arange(2), np.array([2]), 3, np.array([floor])) for floor in (2.0, 2.1))
+    for hits in (tied, beaten):
+        searcher.search(hits)
+    assert tied.found[1].tolist() == [0, 1, 2] and (beaten.postings_read, beaten.found[1].tolist()) == (0, [])
+
+
+def test_long_documents_are_searched_first_without_changing_the_ranking(spark):
+    chance, vocabulary = random.Random(1), invented_words(600)
+    rows = [(number, " ".join(chance.choices(vocabulary, k=20 if number % 25 else 900))) for number in range(300)]
+    index = build_index(documents(spark, rows))
+    assert rows_of(index.tiers[0].selectExpr("explode(doc_ids)")) == [(number,) for number in range(0, 300, 25)]
+    assert rows_of(search(index, as_queries(spark, rows[:60]), k=3)) == list(by_scoring_everything(rows, rows[:60], 3))
+
+
 def test_odd_rows_as_documents_and_as_queries(spark):
     index = build_index(documents(spark, ODD_ROWS, "terms", "score"))
     queries = [(None, "ROW"), (1, None), (2, "?!"), (3, "unknown"), (4, ODD_ROWS[3][1]), (5, "text"), (5, "text")]
