@@ -6,7 +6,8 @@ search sends its keys to every lane, and the index itself is never shuffled.
 
 An entity's score for a search is that of its best name: how many sounds they share, then under how many of those
 they share a word as spelled. Ties go to the least set and id. Entities that are filed with the same words tie for
-every search, so only the first few of them can be among anyone's best, however common the name is.
+every search, so only the first few of them can be among anyone's best, however common the name is. Of those, a search
+meets only the first few under each of its patterns (see :mod:`casegraph.operators.name_patterns`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from casegraph.folders import materialize
 from casegraph.functions.phonetics import metaphone, name_words
 from casegraph.operators.cleaning import computed_once
 from casegraph.operators.joins import splittable_join
+from casegraph.operators.name_patterns import by_query, first_few, is_long, patterns, under_shared_keys
 from casegraph.operators.similarity import tiled_join
 from casegraph.sources.bucketed import BucketedTable
 
@@ -24,6 +26,7 @@ LANES = 16
 MOST_PAIRED_WORDS = 8
 
 _BUCKET_KEY = ["key", "lane"]
+_ENTITY = ("set_name", "id")
 _SCHEMA = "key string, lane int, words array<struct<sound: string, word: string>>, set_name string, id string"
 
 
@@ -56,13 +59,12 @@ class SoundIndex:
         """
         sounded = _with_words(queries.toDF("query").distinct(), "query")
         asked = materialize(sounded.withColumn("number", F.monotonically_increasing_id()))
-        keys = asked.select("number", F.explode(F.array_union("words.sound", _sound_pairs())).alias("key"))
-        found = tiled_join(keys, materialize(self.leaders(keys, top)), "key").withColumnRenamed("words", "filed")
-        score = """max(struct(size(array_intersect(words.sound, filed.sound)) AS sounds,
-                              size(array_distinct(array_intersect(words, filed).sound)) AS spelled)) AS score"""
-        hits = splittable_join(found, asked.drop("query"), "number").groupBy("number", "set_name", "id")
-        best = _first(hits.agg(F.expr(score)), top, ["number"], F.desc("score"))
-        return best.join(asked, "number").select("query", "rank", "set_name", "id", "score.*")
+        filed = materialize(self.leaders(asked.select(_asked_keys()), top))
+        hits = _hits_by_pattern(asked, filed, top).unionByName(_hits_by_comparison(asked, filed, top))
+        by_entity = by_query(hits, top * asked.count()).groupBy("number", "set_name", "id")
+        scored = by_entity.agg(F.max(F.struct("sounds", "spelled")).alias("score"))
+        best = _first(scored, top, ["number"], F.desc("score"))
+        return best.join(asked.hint("merge"), "number").select("query", "rank", "set_name", "id", "score.*")
 
     def leaders(self, keys: DataFrame, top: int) -> DataFrame:
         """``key, words, set_name, id`` for the first ``top`` entities of each wording under the asked keys."""
@@ -73,6 +75,35 @@ class SoundIndex:
         return _first(in_lane, top, ["key", "words"]).drop("lane", "rank")
 
 
+def _hits_by_pattern(asked: DataFrame, filed: DataFrame, top: int) -> DataFrame:
+    """For each pattern of each search, the first ``top`` entities that have it."""
+    names = filed.where(~is_long("words")).select(*_ENTITY, "words").distinct()
+    held = patterns(names.withColumn("length", F.size("words")), *_ENTITY, "length")
+    # Each word of a name is also filed alone.
+    leaders = first_few(held.where("sounds > 1 OR length = 1").select("key", *_ENTITY), top, ["key"], *_ENTITY)
+    return splittable_join(patterns(asked, "number"), leaders.hint("merge"), "key").drop("key")
+
+
+def _hits_by_comparison(asked: DataFrame, filed: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` entities for each search and score, among the pairs in which the search or name is long."""
+    names = filed.where("size(words) > 1").withColumn("key", F.xxhash64("key", is_long("words")))
+    sought = asked.withColumn("long_names", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long("words")))))
+    keys = sought.select("*", _asked_keys()).select("number", F.xxhash64("key", "long_names").alias("key"))
+    searches = under_shared_keys(asked.drop("query"), keys, names)
+    hits = tiled_join(searches, names.withColumnRenamed("words", "filed"), "key").selectExpr(
+        "number",
+        *_ENTITY,
+        "size(array_intersect(words.sound, filed.sound)) AS sounds",
+        "size(array_distinct(array_intersect(words, filed).sound)) AS spelled",
+    )
+    return first_few(hits, top, ["number", "sounds", "spelled"], *_ENTITY)
+
+
+def _asked_keys() -> Column:
+    """A row for each ``key`` under which the names that share a sound with the ``words`` are filed."""
+    return F.explode(F.array_union("words.sound", _sound_pairs())).alias("key")
+
+
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
     """Add the sorted ``words`` of a text, each with its sound, leaving out those that are wholly silent."""
     words = F.transform(name_words(text), lambda word: F.struct(metaphone(word).alias("sound"), word.alias("word")))

@@ -39,6 +39,9 @@ class BucketedTable:
         So adding rows twice changes nothing, and an addition that was stopped midway is completed by repeating it.
         """
         stored = self.read()
+        if stored.isEmpty():
+            rows.select(stored.columns).repartition(self.buckets, *self._key).distinct().write.insertInto(self._name)
+            return
         new = materialize(rows.select(stored.columns).distinct())
         # Only stored rows that are among the new ones go on, so a small addition does not shuffle the table.
         held = stored.join(new, stored.columns, "left_semi")

@@ -12,7 +12,7 @@ from casegraph.operators.sound_index import LANES, SoundIndex
 from casegraph.plans.linking.name_index import INDEXED_TABLES, logged_name_searches, metaphone_name_index
 from casegraph.plans.linking.names import phonetic_names
 from casegraph.sources.literals import literal_table
-from tests.support.tables import physical_plan, results_of, rows_of
+from tests.support.tables import joined_rows, physical_plan, results_of, rows_of
 
 # Metaphone as it is usually stated: at each place, the first rule that fits.
 BEGINNINGS = {"KN": "N", "GN": "N", "PN": "N", "AE": "E", "WR": "R", "WH": "W", "X": "S"}
@@ -103,6 +103,18 @@ def test_a_very_long_name_is_filed_in_as_many_rows_as_it_has_words_and_found_who
     assert rows_of(found) == sorted(compared_with_everyone(zip(queries, queries), names, 3))
 
 
+def test_a_search_meets_only_a_few_of_its_namesakes(spark, tmp_path):
+    # Made-up names that differ only in the middle.
+    texts = [f"JOHN {''.join(letters)} SMITH" for letters in product("BKLMR", "AO", "FLNRT", "EI", "KMPS")]
+    texts += ["JON JOHN BAFEK BOFIK SMYTH", "JOHN KALEM MONIP RATES LOFIS SMYTH", "JON KALEM MONIP RATES LAFIS SMYTH"]
+    names = [("a", f"{number:03}", text) for number, text in enumerate(texts)]
+    index = SoundIndex(spark, str(tmp_path / "index"), buckets=2)
+    index.add(names_table(spark, names))
+    found = index.search(literal_table(spark, zip(texts), "text string"), 2)
+    assert joined_rows(found) < 60 * len(texts) < len(texts) ** 2 / 5
+    assert rows_of(found) == sorted(compared_with_everyone(zip(texts, texts), names, 2))
+
+
 def test_all_logged_searches_are_answered_from_the_index_as_by_brute_force(spark, sample_tables, source, store):
     names = set(rows_of(phonetic_names(spark, sample_tables, INDEXED_TABLES), "person.*", "name"))
     entries = metaphone_name_index(spark, sample_tables, store.folder.location)
