@@ -32,6 +32,19 @@ def clean_cells(frame: DataFrame, columns: Collection[str] | None = None) -> Dat
     return _rewrite(frame, columns, clean_sql)
 
 
+def clean_padded_cells(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """:func:`clean_cells`, but faster where few cells are padded, as a look at both ends spares the others the trim.
+
+    It reads each cell several times, and so would a filter that Spark pushes below it.
+    """
+
+    def cleaned(cell: str) -> str:
+        is_bare = f"{cell} >= '!' AND substring(binary({cell}), -1) > X'20'"
+        return f"if({is_bare}, {cell}, {clean_sql(cell)})"
+
+    return _rewrite(frame, columns, cleaned)
+
+
 def squeeze_cells(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Trim text cells and shrink their runs of spaces to one."""
     return _rewrite(frame, columns, lambda cell: f"regexp_replace({trim_sql(cell)}, ' {{2,}}', ' ')")

@@ -14,11 +14,14 @@ Merging graphs is then a plain ``DISTINCT``. It pre-aggregates before the shuffl
 whole fact, so an entity with millions of mentions or values is never gathered in one task. However many
 sets a mapping fills, it costs one scan and one shuffle, and edges need no join because both of their
 ends come from the same row.
+
+Until they are unpacked, the facts that a row gives one member travel together, as a *bundle*. Large loads
+can merge these bundles instead of single facts; see :func:`map_graph`.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +29,11 @@ from pyspark.sql import functions as F
 from casegraph.catalog.model import Catalog
 from casegraph.functions.identifiers import hashed_id, path_safe
 from casegraph.functions.text import Cell, clean, column, quoted, text_literal
-from casegraph.operators.cleaning import clean_cells
+from casegraph.operators.cleaning import clean_padded_cells, text_columns
 from casegraph.operators.joins import union_all
 from casegraph.operators.merge import MergeRule
 from casegraph.operators.rejects import MISSING_ID, MISSING_KEY, REJECT, UNPARSABLE, rejection, with_reject_column
-from casegraph.operators.set_rows import SetRows
+from casegraph.operators.set_rows import Packed, SetRows
 from casegraph.operators.tallies import COPIES, MAPPED, TALLY, Meter, with_mapped_flag, with_tallies
 
 FACT_COLUMNS = ("set_name", "id", "target", "property", "value")
@@ -41,7 +44,11 @@ KEYED_FACT_RULE = MergeRule((*FACT_COLUMNS, EDGE_ID))
 
 Parser = Callable[[str], Column]
 
-_OFFER_FIELDS = ("set_name", "ends", "reason", "properties", "values")
+_OFFER_FIELDS = ("set_name", "id", "target", EDGE_ID, "reason", "bundle")
+
+# A member is crowded if a sample of the rows gives it this many different bundles: some 2,000 in all of them.
+_SAMPLED_SHARE = 0.01
+_CROWDED_IN_SAMPLE = 20
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -171,17 +178,29 @@ class GraphMapping:
         return map_graph_counted((self, rows), where=where)
 
 
-def map_graph(*inputs: tuple[GraphMapping, DataFrame]) -> SetRows:
-    """Run several mappings, each over its own rows, into one graph with a single shuffle."""
-    facts = union_all(_FanOut(mapping, rows).facts() for mapping, rows in inputs).distinct()
-    return _graph_rows(facts, [mapping for mapping, _ in inputs])
+def map_graph(*inputs: tuple[GraphMapping, DataFrame], by_member: bool = False) -> SetRows:
+    """Run several mappings, each over its own rows, into one graph with a single shuffle.
+
+    ``by_member`` gives the same facts, but shuffles a row per member rather than per fact, here and in
+    :meth:`SetRows.gathered`, and leaves each member's facts side by side. It suits large inputs that are cheap to
+    read twice, since a sample of them must first show which members have too many values for one row.
+    """
+    mappings = [mapping for mapping, _ in inputs]
+    packing = _Packing(mappings)
+    fanned = [_FanOut(mapping, rows, packing) for mapping, rows in inputs]
+    mentions = union_all(fan_out.mentions() for fan_out in fanned)
+    if not by_member:
+        return _graph_rows(packing.unpack(mentions).distinct(), mappings)
+    merged = _merge_bundles(mentions, union_all(fan_out.sampled_mentions() for fan_out in fanned))
+    return replace(_graph_rows(packing.unpack(merged), mappings), packed=Packed(merged, packing.unpack))
 
 
 def map_graph_counted(*inputs: tuple[GraphMapping, DataFrame], where: Column | None = None) -> SetRows:
     """Like :func:`map_graph` for the rows that meet ``where``, with a meter that counts all rows of each input."""
     mappings = [mapping for mapping, _ in inputs]
-    fanned = (_FanOut(mapping, with_mapped_flag(rows, where)) for mapping, rows in inputs)
-    facts = union_all(fan_out.facts(tally_source=number) for number, fan_out in enumerate(fanned))
+    packing = _Packing(mappings)
+    fanned = (_FanOut(mapping, with_mapped_flag(rows, where), packing) for mapping, rows in inputs)
+    facts = packing.unpack(union_all(fan_out.mentions(tally_source=number) for number, fan_out in enumerate(fanned)))
     meter = Meter(*([member.set_name for member in mapping.members] for mapping in mappings))
     distinct = meter.watch(facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)))
     return replace(_graph_rows(distinct, mappings), meter=meter)
@@ -197,15 +216,69 @@ def _graph_rows(facts: DataFrame, mappings: Sequence[GraphMapping]) -> SetRows:
     return SetRows(facts, column("set_name"), tuple(sets), rule, catalog, scope, unkeyed)
 
 
+def _merge_bundles(mentions: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Bundles that hold each fact once: one per member, or one per fact of a member that is crowded in the sample.
+
+    The sample only decides how the work is spread. Whatever it holds, equal facts meet in one group.
+    """
+    member = [name for name in mentions.columns if name != "bundle"]
+    digest = F.xxhash64(*member).alias("digest")
+    variety = sampled.select(digest, F.xxhash64("bundle")).distinct().groupBy("digest").count()
+    crowded = variety.where(F.col("count") >= _CROWDED_IN_SAMPLE).selectExpr("digest", "true AS crowded")
+    spread = (
+        mentions.select("*", digest)
+        .join(F.broadcast(crowded), "digest", "left")
+        .selectExpr("*", "explode_outer(if(crowded, bundle, NULL)) AS single")
+        .withColumns({"digest": F.xxhash64("digest", "single"), "bundle": F.expr("if(crowded, array(single), bundle)")})
+    )
+    # Spark sorts to collect, and is much faster at it when the first key tells most groups apart.
+    groups = spread.groupBy("digest", *member, "single")
+    return groups.agg(F.array_distinct(F.flatten(F.collect_set("bundle"))).alias("bundle")).drop("digest", "single")
+
+
+class _Packing:
+    """The form of a bundle: an array of texts, each the number of a property followed by its value.
+
+    Number 0 is the fact that the member exists. Null items stand for no fact.
+    """
+
+    def __init__(self, mappings: Sequence[GraphMapping]):
+        names = (name for mapping in mappings for member in mapping.members for name in member.property_names)
+        self._numbers = {name: number for number, name in enumerate([None, *dict.fromkeys(names)])}
+        self._width = len(str(len(self._numbers)))
+
+    def prefix(self, name: str | None) -> str:
+        """The digits that the values of a property start with."""
+        return str(self._numbers[name]).zfill(self._width)
+
+    def unpack(self, bundles: DataFrame) -> DataFrame:
+        """A row for each fact. Those of a rejected member go into its reject as well."""
+        number = f"int(substring(item, 1, {self._width}))"
+        # Cut as bytes, since a value need not be valid UTF-8.
+        value = f"string(substring(binary(item), {self._width + 1}))"
+        facts = (
+            bundles.selectExpr("*", "explode_outer(bundle) AS item")
+            .where("item IS NOT NULL")
+            .withColumn("property", F.get(_constants(list(self._numbers)), F.expr(number)))
+            .selectExpr("*", f"if(property IS NULL, NULL, {value}) AS value")
+        )
+        came = F.col(REJECT)
+        filled = rejection(came.source, came.source_row, came.reason, *map(column, ("set_name", "property", "value")))
+        reject = F.when(F.isnotnull(REJECT) & F.isnotnull("set_name"), filled).otherwise(came).alias(REJECT)
+        others = [name for name in bundles.columns if name not in (*FACT_COLUMNS, "bundle")]
+        return facts.select(*FACT_COLUMNS, *(reject if name == REJECT else name for name in others))
+
+
 class _FanOut:
-    """One mapping applied to one frame: each row fans out into its members, and each member into its facts.
+    """One mapping applied to one frame: each row fans out into its members, each with the bundle of its facts.
 
     Every expression is first evaluated into a column of its own (a *slot*). That way an id is computed once
     for an entity and all its edges, and Spark shares the work that, say, the parts of a name have in common.
     """
 
-    def __init__(self, mapping: GraphMapping, rows: DataFrame):
+    def __init__(self, mapping: GraphMapping, rows: DataFrame, packing: _Packing):
         self._mapping = mapping
+        self._packing = packing
         self._row_id = rows.columns[0]
         self._slots: dict[str, Column] = {}
         members = mapping.members
@@ -216,34 +289,48 @@ class _FanOut:
             member: {name: self._slot(value) for name, value in member.properties().items()} for member in members
         }
 
-        evaluated = clean_cells(with_reject_column(rows)).withColumns(self._slots)
-        self._types = {name.lower(): datatype for name, datatype in evaluated.dtypes}
-        self._rows = clean_cells(evaluated, [slot for slot in self._slots if self._types[slot] == "string"])
+        self._source_rows = rows
+        self._rows = self._evaluated(rows)
+        self._types = {name.lower(): datatype for name, datatype in self._rows.dtypes}
 
-    def facts(self, tally_source: int | None = None) -> DataFrame:
-        """The facts, with repeats, and the rejects. Rows that came in rejected pass through.
+    def mentions(self, tally_source: int | None = None) -> DataFrame:
+        """The members with their bundles, with repeats, and the rejects. Rows that came in rejected pass through.
 
         With a ``tally_source``, only the rows flagged as mapped give facts, and every row gives a tally.
         """
+        return self._mentions(self._rows, tally_source)
+
+    def sampled_mentions(self) -> DataFrame:
+        """The mentions in a small sample of the rows. The other rows are not parsed."""
+        return self._mentions(self._evaluated(self._source_rows.sample(fraction=_SAMPLED_SHARE, seed=0)))
+
+    def _evaluated(self, rows: DataFrame) -> DataFrame:
+        evaluated = clean_padded_cells(with_reject_column(rows)).withColumns(self._slots)
+        return clean_padded_cells(evaluated, [name for name in text_columns(evaluated) if name in self._slots])
+
+    @cached_property
+    def _all_offers(self) -> Column:
+        return F.array(*(offer for member in self._mapping.members for offer in self._offers(member)))
+
+    def _mentions(self, rows: DataFrame, tally_source: int | None = None) -> DataFrame:
         mapping = self._mapping
-        offers = F.array_compact(F.array(*(offer for member in mapping.members for offer in self._offers(member))))
         scope = [path_safe(mapping.scope).alias("scope")] if mapping.scope else []
-        rows, gives_facts, tallies = self._rows, F.isnull(REJECT), []
+        gives_facts, tallies = F.isnull(REJECT), []
         if tally_source is not None:
             rows = with_tallies(rows, map(self._emits, mapping.members), tally_source)
             gives_facts, tallies = column(MAPPED), [TALLY]
-        offered = F.inline_outer(F.when(gives_facts, offers)).alias(*_OFFER_FIELDS)
-        is_bare_fact = " OR ".join(f"{name} IS NOT NULL" for name in ("set_name", REJECT, *tallies))
-        facts = (
+        # In a column of their own the offers are compiled, whereas a generator may interpret its argument.
+        offered = F.when(gives_facts, self._all_offers).alias("offers")
+        mentions = (
             rows.select(column(self._row_id).alias("row_id"), *scope, *tallies, REJECT, offered)
-            .selectExpr("*", "ends[0] AS id", "ends[1] AS target", f"get(ends, 2) AS {EDGE_ID}")
-            .selectExpr("*", "inline_outer(arrays_zip(properties, values)) AS (property, value)")
-            .where(f"value IS NOT NULL OR property IS NULL AND ({is_bare_fact})")
+            .select("*", F.inline_outer("offers").alias(*_OFFER_FIELDS))
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in ("set_name", REJECT, *tallies)))
         )
-        reject = rejection(mapping.source, *map(column, ("row_id", "reason", "set_name", "property", "value")))
-        columns = (KEYED_FACT_RULE if self._edge_ids else FACT_RULE).key
+        reject = rejection(mapping.source, *map(column, ("row_id", "reason", "set_name")))
+        columns = ["set_name", "id", "target", *([EDGE_ID] if self._edge_ids else [])]
         kept = [*columns, "scope"] if mapping.scope else columns
-        return facts.select(*kept, *tallies, F.nvl2("reason", reject, REJECT).alias(REJECT))
+        bundle = F.expr(f"ifnull(bundle, array('{self._packing.prefix(None)}')) AS bundle")
+        return mentions.select(*kept, *tallies, F.nvl2("reason", reject, REJECT).alias(REJECT), bundle)
 
     def _emits(self, member: Entity | Edge) -> Column:
         """Whether a row gives the member: its conditions hold, and no id that it needs is missing."""
@@ -263,21 +350,26 @@ class _FanOut:
         reason = F.expr(f"if({quoted(ids[0])} IS NULL, '{MISSING_ID}', NULL)")
         if edge_id := self._edge_ids.get(member):
             ids, reason = [*ids, edge_id], F.expr(f"if({quoted(edge_id)} IS NULL, '{MISSING_KEY}', NULL)")
-        yield _offer(applies, member.set_name, ids, reason, *self._properties_and_values(member))
+        yield _offer(applies, member.set_name, ids, reason, self._bundle(member))
         for name, (cell, _) in member.parsers().items():
             refused = [*applies, f"{quoted(self._values[member][name])} IS NULL", f"{quoted(cell)} IS NOT NULL"]
-            yield _offer(refused, member.set_name, [], F.lit(UNPARSABLE), _constants([name]), _texts([cell]))
+            bundle = F.expr(f"array({self._item(name, cell)})")
+            yield _offer(refused, member.set_name, [], F.lit(UNPARSABLE), bundle)
 
-    def _properties_and_values(self, member: Entity | Edge) -> tuple[Column, Column]:
-        """Two arrays of equal length. Their leading nulls become the fact that the member exists."""
+    def _bundle(self, member: Entity | Edge) -> Column:
+        """The fact that the member exists, and then its values."""
         slots = self._values[member]
         single = [name for name, slot in slots.items() if not self._type(slot).startswith("array")]
-        properties, values = _constants([None, *single]), _texts([None, *(slots[name] for name in single)])
-        for name in (name for name in slots if name not in single):
-            items = F.ifnull(column(slots[name]), F.array())
-            properties = F.concat(properties, F.array_repeat(F.lit(name), F.size(items)))
-            values = F.concat(values, F.transform(items, lambda item: clean(item.cast("string"))))
-        return properties, values
+        items = [f"'{self._packing.prefix(None)}'", *(self._item(name, slots[name]) for name in single)]
+        lists = (self._items(name, slot) for name, slot in slots.items() if name not in single)
+        return reduce(F.concat, lists, F.expr(f"array({', '.join(items)})"))
+
+    def _item(self, name: str, slot: str) -> str:
+        return f"concat('{self._packing.prefix(name)}', string({quoted(slot)}))"
+
+    def _items(self, name: str, slot: str) -> Column:
+        prefix = F.lit(self._packing.prefix(name))
+        return F.transform(F.ifnull(column(slot), F.array()), lambda item: F.concat(prefix, clean(item.cast("string"))))
 
     def _slot(self, value: Cell) -> str:
         if isinstance(value, str):
@@ -297,15 +389,9 @@ def _constants(texts: list[str | None]) -> Column:
     return F.expr(f"array({', '.join('string(NULL)' if text is None else text_literal(text) for text in texts)})")
 
 
-def _texts(columns: list[str | None]) -> Column:
-    """An array of the named columns as text, with null for ``None``."""
-    items = ("NULL" if name is None else quoted(name) for name in columns)
-    return F.expr(f"array({', '.join(f'string({item})' for item in items)})")
-
-
-def _offer(
-    conditions: list[str], set_name: str, ids: list[str], reason: Column, properties: Column, values: Column
-) -> Column:
+def _offer(conditions: list[str], set_name: str, ids: list[str], reason: Column, bundle: Column) -> Column:
     """One member of one row as a struct, or null unless all the SQL conditions hold."""
-    offer = F.struct(F.lit(set_name), _texts([*ids, None, None][: max(2, len(ids))]), reason, properties, values)
+    ends = (F.expr(f"string({end})") for end in [*map(quoted, ids), "NULL", "NULL", "NULL"][:3])
+    parts = (F.lit(set_name), *ends, reason, bundle)
+    offer = F.struct(*(part.alias(name) for part, name in zip(parts, _OFFER_FIELDS)))
     return F.when(F.expr(" AND ".join(conditions)), offer) if conditions else offer

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegraph.catalog.model import Catalog
@@ -21,15 +21,21 @@ def edge_ends(facts: DataFrame) -> DataFrame:
 def set_summary(facts: DataFrame) -> DataFrame:
     """Per set: its ``kind``, ``members``, ``property_values``, and members with a ``multi_valued`` property."""
     member = [name for name in ("id", "target", EDGE_ID) if name in facts.columns]
+    # A set has only as many properties as its mappings name. With a bit for each, one row per member (and 64
+    # properties) tells whether the member has more values than properties.
+    named = facts.where("property IS NOT NULL").select("set_name", "property").distinct()
+    numbered = named.withColumn("place", F.row_number().over(Window.partitionBy("set_name").orderBy("property")) - 1)
+    bits = numbered.selectExpr("set_name", "property", "place DIV 64 AS word", "shiftleft(1L, place % 64) AS bit")
     # Members themselves need only be counted, so their ids stay out of the shuffle.
     owner = (F.when(F.isnotnull("property"), F.col(name)).alias(name) for name in member)
     counts = (F.count(of).alias(name) for of, name in (("*", "facts"), ("value", "held"), ("target", "ends")))
-    counted = facts.groupBy("set_name", *owner, "property").agg(*counts)
+    marked = facts.join(F.broadcast(bits), ["set_name", "property"], "left")
+    counted = marked.groupBy("set_name", *owner, "word").agg(*counts, F.bit_count(F.bit_or("bit")).alias("properties"))
     return counted.groupBy("set_name").agg(
         F.expr("if(sum(ends) > 0, 'edge', 'entity') AS kind"),
-        F.expr("sum(if(property IS NULL, facts, 0)) AS members"),
+        F.expr("sum(if(word IS NULL, facts, 0)) AS members"),
         F.expr("sum(held) AS property_values"),
-        F.expr(f"count(DISTINCT if(held > 1, struct({', '.join(member)}), NULL)) AS multi_valued"),
+        F.expr(f"count(DISTINCT if(held > properties, struct({', '.join(member)}), NULL)) AS multi_valued"),
     )
 
 

@@ -1,7 +1,8 @@
 """What a mapping produces: rows bound for named sets, together with the rejects of the same pass."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from casegraph.operators.rejects import REJECT, accepted, rejected, with_reject_
 from casegraph.operators.tallies import Meter
 
 
+class Packed(NamedTuple):
+    """A frame in which each row stands for several rows of one set, and the way to get those rows."""
+
+    frame: DataFrame
+    unpack: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class SetRows:
     """Lazy rows for one or more sets. Use ``rows`` and ``rejects`` directly, or hand it to a store.
@@ -20,7 +28,8 @@ class SetRows:
     ``rule`` says how the rows merge with others of their set; without one they are simply appended.
     With a ``scope``, each of its values has sets of its own, named ``<set>@<scope>``. A set in
     ``narrower`` merges by a shorter key, and is read without the key columns that it lacks. A ``meter``
-    counts the source's rows while these are written.
+    counts the source's rows while these are written. ``packed`` holds the same rows as ``frame``, in a form
+    that is cheaper to shuffle.
     """
 
     frame: DataFrame
@@ -31,6 +40,7 @@ class SetRows:
     scope: Column | None = None
     narrower: Mapping[str, MergeRule] = field(default_factory=dict)
     meter: Meter | None = None
+    packed: Packed | None = None
 
     @classmethod
     def table(cls, name: str, frame: DataFrame) -> "SetRows":
@@ -50,8 +60,10 @@ class SetRows:
         """
         if self.meter:
             return self
-        by_set = self.frame.withColumn("_destination", self.destination).hint("rebalance", "_destination")
-        return replace(self, frame=by_set.drop("_destination"))
+        rows = self.packed.frame if self.packed else self.frame
+        by_set = rows.withColumn("_destination", self.destination).hint("rebalance", "_destination")
+        moved = by_set.drop("_destination")
+        return replace(self, frame=self.packed.unpack(moved) if self.packed else moved)
 
     @property
     def finished(self) -> DataFrame:

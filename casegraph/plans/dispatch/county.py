@@ -6,6 +6,7 @@ from casegraph.operators.graph import GraphMapping, map_graph, map_graph_counted
 from casegraph.operators.graph_views import set_summary
 from casegraph.plans.dispatch import mappings
 from casegraph.plans.run_log import log_run
+from casegraph.session import short_generated_methods
 from casegraph.sources.tables import read_table
 from casegraph.store import Store
 
@@ -16,8 +17,8 @@ REPLACED_SETS = ("units", "unit_in")
 def load_dispatch(store: Store, source_dir: str, *selected: GraphMapping, logged: bool = False) -> DataFrame:
     """Run mappings over every row version of their tables as one load; return the sets that they fill."""
     inputs = [(mapping, read_table(store.spark, source_dir, mapping.source)) for mapping in selected]
-    graph = map_graph_counted(*inputs) if logged else map_graph(*inputs)
-    with store.load("dispatch") as load:
+    graph = map_graph_counted(*inputs) if logged else map_graph(*inputs, by_member=True)
+    with short_generated_methods(store.spark), store.load("dispatch") as load:
         load.merge(graph.gathered(), replacing=REPLACED_SETS)
         if logged:
             log_run(load, graph)

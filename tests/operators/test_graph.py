@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 from casegraph import Edge, Entity, GraphMapping, map_graph
 from casegraph.functions.dates import us_date
 from casegraph.functions.text import words
+from casegraph.operators.cleaning import clean_cells, clean_padded_cells
+from casegraph.operators.graph import FACT_SCHEMA
 from casegraph.operators.graph_views import entity_table, loose_ends, set_summary
-from tests.support.tables import physical_plan, rows_of
+from tests.support.tables import physical_plan, rows_of, same_rows
 
 SCHEMA = "row_id int, `Person #` string, `born.on` string, tags string, case string"
 
@@ -66,6 +68,34 @@ def test_any_number_of_sets_costs_one_scan_and_one_shuffle(mapping, rows):
     assert "Join" not in plan and "EvalPython" not in plan
 
 
+def test_merging_by_member_gives_the_same_facts_and_rejects_from_a_row_per_member(mapping, rows, spark):
+    details = GraphMapping("court", [Entity("people", "who", derived={"tag": "note"})])
+    inputs = (mapping, rows.union(rows)), (details, spark.createDataFrame([("p1", "a"), ("p1", "7é")], ["who", "note"]))
+    graph = map_graph(*inputs, by_member=True)
+    assert same_rows(graph.gathered().frame, map_graph(*inputs).frame)
+    assert rows_of(graph.packed.frame.where("reject IS NULL"), "set_name") == [("cases",), ("named_in",), ("people",)]
+
+
+def test_a_member_with_very_many_values_is_not_merged_into_one_row(spark):
+    rows = spark.range(30_000).selectExpr("id", "'desk' AS login", "id % 10000 AS ticket")
+    graph = map_graph((GraphMapping("log", [Entity("logins", "login", columns=["ticket"])]), rows), by_member=True)
+    assert rows_of(graph.packed.frame.selectExpr("max(size(bundle))")) == [(1,)]
+    assert rows_of(graph.rows.selectExpr("count(*)", "count(DISTINCT value)")) == [(10_001, 10_000)]
+
+
+def test_sparing_bare_cells_the_trim_cleans_them_alike(spark):
+    cells = [None, "", " ", "!", "a", " a", "a\t", "\x00a\x1f", "a b", "é", "é ", "\u00a0a\u00a0", "\x7f"]
+    frame = spark.createDataFrame(list(enumerate(cells)), "row int, cell string")
+    assert same_rows(clean_padded_cells(frame), clean_cells(frame))
+
+
+def test_the_summary_tells_apart_more_properties_than_a_long_has_bits(spark):
+    values = [(who, f"p{number:03}", "x") for who in "ab" for number in range(130)]
+    held = [("a", None, None), ("b", None, None), *values, ("b", "p000", "y"), ("b", "p129", "y")]
+    facts = spark.createDataFrame([("wide", who, None, name, value) for who, name, value in held], FACT_SCHEMA)
+    assert rows_of(set_summary(facts)) == [("wide", "entity", 2, 262, 1)]
+
+
 def test_an_edge_to_an_entity_outside_the_mapping_is_refused():
     inside, outside = Entity("a", "x"), Entity("b", "y")
     with pytest.raises(ValueError, match="not a member"):

@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from casegraph.operators.graph import map_graph
@@ -40,6 +42,14 @@ def test_a_small_dispatch_set_is_one_file_and_a_large_one_is_split(session, samp
     assert min(files.values()) == 1 and files["calls"] > 1
 
 
+def test_the_facts_of_a_call_travel_and_are_stored_together(session, sample_tables, tmp_path):
+    JOBS["dispatch_call_graph"](session, sample_tables, str(tmp_path))
+    files = tmp_path.glob("data/*/set=calls/*.parquet")
+    ids = [call for path in files for call in pq.ParquetFile(path).read(["id"])["id"].to_pylist()]
+    assert len(ids) > len(set(ids)) == len(list(groupby(ids)))
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None
+
+
 def test_a_mapping_reads_only_the_columns_that_it_uses(session, sample_tables):
     graph = mappings.vehicle_mapping().apply(read_table(session, sample_tables, "dispatch_persons"))
     (read,) = re.findall("ReadSchema: (.*)", physical_plan(graph.frame))
