@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casegraph.catalog.entries import read_entries, read_modules
@@ -18,7 +18,6 @@ from casegraph.catalog.model import Catalog, DeclaredMapping, EntitySet
 from casegraph.folders import materialize
 from casegraph.functions.datatypes import fits_datatype
 from casegraph.operators.graph import FACT_COLUMNS, FACT_RULE, FACT_SCHEMA, Edge, Entity, GraphMapping, map_graph
-from casegraph.operators.joins import union_all
 from casegraph.operators.rejects import REJECT, UNPARSABLE, rejection, with_reject_column
 from casegraph.operators.set_rows import SetRows
 from casegraph.plans.metadata.catalogs import catalog_ensure
@@ -112,9 +111,10 @@ def shared_catalog_run(spark: SparkSession, source_dir: str, store_dir: str | No
             names = _names_used(mapping, shared)
             described.append((mapping.entry_id, module, mapping.set_name or None, mapping.entry_id in loaded, names))
     mappings = literal_table(spark, described, _MAPPINGS)
-    facts = materialize(_checked(_facts_by_strand(spark, source_dir, strands), strands))
+    checked, written = _checked(_facts_by_strand(spark, source_dir, strands), strands), Observation()
+    facts = materialize(checked.observe(written, F.sum(_copies(strands, uses)).alias("total")))
     made = materialize(_counted(facts, uses))
-    (total,) = made.selectExpr("ifnull(sum(facts), 0)").first()
+    total = written.get["total"] or 0
 
     with store.load("shared_catalog") as load:
         sets = tuple(dict.fromkeys(set_name for _, _, set_name, is_loaded, _ in described if is_loaded))
@@ -160,15 +160,23 @@ def _checked(facts: DataFrame, strands: _Strands) -> DataFrame:
     return typed.select(maker, "strand", "id", "target", "value", misfit.alias("misfit"), REJECT)
 
 
+def _copies(strands: _Strands, uses: list[_Use]) -> Column:
+    """How many times the mappings take a fact."""
+    taken = Counter(use.strand for use in uses)
+    return F.get(F.lit([taken[number] for number in strands.numbers.values()]), "strand")
+
+
 def _counted(facts: DataFrame, uses: list[_Use]) -> DataFrame:
-    """Per mapping, the number of its ``facts``, ``items`` and ``rejected`` values, and its ``first_id``."""
-    is_item = f"{REJECT} IS NULL AND value IS NULL"
-    by_strand = facts.groupBy("strand").agg(
-        F.count("*").alias("facts"), F.expr(f"count_if({is_item}) AS items"), F.count_if("misfit").alias("rejected")
+    """Per mapping that made any, the number of its ``items`` and ``rejected`` values, and its ``first_id``."""
+    # The least of texts takes a sort, so the many values that fit are left out first.
+    wanted = facts.where(f"misfit OR {REJECT} IS NULL AND value IS NULL")
+    by_strand = wanted.groupBy("strand").agg(
+        F.expr("count_if(NOT misfit) AS items"),
+        F.expr("count_if(misfit) AS rejected"),
+        F.expr("min(if(misfit, NULL, id)) AS first_id"),
     )
-    firsts = facts.where(is_item).groupBy("strand").agg(F.min("id").alias("first_id"))
-    used = union_all([by_strand, firsts]).join(F.broadcast(literal_table(facts.sparkSession, uses, _USES)), "strand")
-    sums = (F.sum(name).alias(name) for name in ("facts", "items", "rejected"))
+    used = by_strand.join(F.broadcast(literal_table(facts.sparkSession, uses, _USES)), "strand")
+    sums = (F.sum(name).alias(name) for name in ("items", "rejected"))
     return used.groupBy("entry_id").agg(*sums, F.min("first_id").alias("first_id"))
 
 

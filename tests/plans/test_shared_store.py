@@ -9,7 +9,7 @@ from casegraph.catalog.model import Catalog
 from casegraph.folders import materialize
 from casegraph.plans.registry import JOBS
 from casegraph.store.images import IMAGE_SET
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, scratch_reads
 
 
 @pytest.fixture
@@ -167,6 +167,34 @@ def test_facts_that_many_modules_map_are_made_once_and_stored_in_each_set(run, s
     assert rejects == [(*named, "v.age", "NA") for named in sets.items()]
 
 
+def test_shared_facts_are_counted_in_one_pass_over_items_and_misfits(run, spark, source, monkeypatch):
+    taken = scratch_reads(spark, monkeypatch, "casegraph.plans.metadata.shared_loads")
+    source.table("catalog_entries", module("first", "v.visit_id", "Int16"))
+    source.table("health_visits", [{"visit_id": visit, "subject_id": "p", "age": "NA"} for visit in ("é", "z", "Z")])
+    assert rows_of(run("shared_catalog_run"), "items", "first_id", "rejected") == [(3, "Z", 3)]
+    facts, items_and_misfits, mappings = 12, 6, 1
+    assert taken.value == facts + items_and_misfits + mappings
+
+
+def test_shared_counts_are_zero_if_every_mapping_is_skipped(run, source):
+    source.table("catalog_entries", module("first", "v.unmapped", "Int16"))
+    assert rows_of(run("shared_catalog_run"), "loaded", "items", "first_id", "rejected") == [(False, 0, None, 0)]
+
+
+@pytest.mark.parametrize(
+    "visits, counts",
+    [
+        ([], (0, None, 0)),
+        ([{"age": "NA"}, {"visit_id": " "}], (0, None, 0)),
+        ([{"visit_id": "é", "age": age} for age in ("NA", "NA", "?", "7", None)] + [{"age": "NA"}], (1, "é", 2)),
+    ],
+)
+def test_shared_counts_leave_out_repeats_and_visits_without_id(run, source, visits, counts):
+    source.table("catalog_entries", module("first", "v.visit_id", "Int16"))
+    source.table("health_visits", visits)
+    assert rows_of(run("shared_catalog_run"), "items", "first_id", "rejected") == [counts]
+
+
 def test_what_a_load_declared_holds_and_a_load_that_clashes_is_reported(run, spark, source, store):
     rows = spark.sql("SELECT 'a' AS code")
     for name, key in (("first", "code"), ("second", "name")):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from casegraph.folders import materialize
 from casegraph.sources.feeds import HEADERS
 from casegraph.sources.literals import literal_table
 from casegraph.sources.schemas import TABLES
@@ -80,5 +81,18 @@ def joined_rows(frame):
     return largest(frame._jdf.queryExecution().executedPlan())
 
 
+def scratch_reads(spark, monkeypatch, module):
+    """An accumulator of the rows that a module takes back from its scratch tables from now on."""
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def counted():
+        taken.add(1)
+        return True
+
+    monkeypatch.setattr(f"{module}.materialize", lambda frame, **how: materialize(frame, **how).where(counted()))
+    return taken
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
