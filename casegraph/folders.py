candidate_keys_discover: read in each pass only what the search still needs

Symptom: The job read 16.6 million rows for 0.7 million records, and shuffled the same rows again in every pass.
Evidence: Each of six passes scanned all coded rows three times and shuffled them twice, also for feeds whose keys were already known. One more scan only found each feed's width.
Fix: Both joins of a pass share one scan and shuffle. Finished feeds are filtered out at the scan, sets whose agreeing pairs have all been seen are not tested again, and widths are observed while the rows are stored.
Effect: at 1 GB of input CPU 1645 -> 1667 s, shuffle 10.48 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.23 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 8111 -> 7337 s, shuffle 59.14 -> 39.02 GB, spill 5.21 -> 3.63 GB, read 36.46 -> 19.63 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 919 -> 919 MB; with hot keys, at 1 GB of input CPU 1648 -> 1666 s, shuffle 11.20 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.24 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -133,6 +133,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_paged(frame: DataFrame, page_rows: int) -> DataFrame:
+    """:func:`materialize` in short Parquet pages, which a filter can skip if rows come in the order of its column."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    frame.write.option("parquet.page.row.count.limit", page_rows).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent frames side by side."""
     with ThreadPoolExecutor(len(frames)) as pool:

@@ -5,18 +5,20 @@ Any two rows differ in some columns, and every key has one of those. The *fronti
 so for all pairs seen so far; at first, the single columns. One aggregation tests a whole frontier against all
 rows. The sets that pass are minimal keys. Each of the others yields pairs of rows that refute it, and these lift
 the frontier to its next level, often by many columns at once (Birnick et al., "Hitting set enumeration with
-partial information for unique column combination discovery", 2020).
+partial information for unique column combination discovery", 2020). Where the pairs are all that agree on a set,
+the sets lifted from it are keys without a test. Each pass reads only the tables that still have sets to test.
 
 Only sets of columns reach the driver, as the bits of an integer. Rows never do.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from casegraph.folders import materialize
+from casegraph.folders import materialize, materialize_paged
 from casegraph.functions.text import column
 from casegraph.operators.joins import splittable_join
 from casegraph.session import UsageError
@@ -27,6 +29,15 @@ REFUTATIONS_PER_SET = 16
 
 # How many leading columns the bits of a long can stand for.
 _MASK_BITS = 63
+# Coded rows leave their aggregation table by table. In short pages, those of finished tables can be skipped.
+_PAGE_ROWS = 1_000
+
+
+class _Refuted(NamedTuple):
+    """The ``differences`` that a pass found in a table, and the sets for which they stand for every agreeing pair."""
+
+    differences: set[int]
+    exhausted: list[int]
 
 
 def as_cell_rows(frame: DataFrame, name: str) -> DataFrame:
@@ -42,16 +53,18 @@ def minimal_keys(rows: DataFrame, max_candidates: int = MAX_CANDIDATES) -> DataF
     cell in it. The ``suggested`` key is the shortest, then the most complete, then the first. A table can have
     exponentially many keys; more than ``max_candidates`` sets in all is an error, never a shorter result.
     """
-    distinct = rows.toDF("source", "cells").distinct()
-    numbered = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
-    widths = numbered.groupBy("source").agg(F.max(F.size("cells"))).collect()
-    frontiers = {source: [1 << at for at in range(width)] for source, width in widths}
-    coded, tested = materialize(_encode(numbered)), set()
-    while untested := {(source, columns) for source, sets in frontiers.items() for columns in sets} - tested:
-        tested |= untested
-        for source, differences in _refutations(coded, untested).items():
+    distinct, written = rows.toDF("source", "cells").distinct(), Observation()
+    shapes = F.expr("sort_array(collect_set(struct(source, size(cells)))) AS shapes")
+    numbered = materialize(distinct.withColumn("row", F.monotonically_increasing_id()).observe(written, shapes))
+    widths = dict(written.get["shapes"])
+    frontiers = {source: [1 << at for at in range(width)] for source, width in widths.items()}
+    coded, settled = materialize_paged(_encode(numbered), _PAGE_ROWS), set()
+    while untested := {(source, columns) for source, sets in frontiers.items() for columns in sets} - settled:
+        settled |= untested
+        for source, (differences, exhausted) in _refutations(coded, untested).items():
             room = max_candidates - sum(len(sets) for other, sets in frontiers.items() if other != source)
-            frontiers[source] = lift_frontier(frontiers[source], differences, room)
+            lifted = frontiers[source] = lift_frontier(frontiers[source], differences, room)
+            settled |= {(source, columns) for columns in lifted if any(part & columns == part for part in exhausted)}
 
     found = [(source, [at + 1 for at in _bits(columns)]) for source, sets in frontiers.items() for columns in sets]
     keys = _with_incomplete_rows(literal_table(rows.sparkSession, found, "source string, key array<int>"), numbered)
@@ -92,29 +105,37 @@ def _encode(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _refutations(coded: DataFrame, candidates: Iterable[tuple[str, int]]) -> dict[str, set[int]]:
+def _refutations(coded: DataFrame, candidates: Collection[tuple[str, int]]) -> dict[str, _Refuted]:
     """For each set that is no key, the columns in which some pairs of rows differ although they agree on it.
 
     A row is not even tried against a set in which it has a unique cell, which leaves few rows at higher levels. Of
     the pairs that refute a set, those that differ least say the most.
     """
+    by_number = dict(enumerate(candidates))
     listed = [
-        (source, number, _bits(columns), columns % (1 << _MASK_BITS))
-        for number, (source, columns) in enumerate(candidates)
+        (source, number, _bits(columns), columns % (1 << _MASK_BITS)) for number, (source, columns) in by_number.items()
     ]
     sets = literal_table(coded.sparkSession, listed, "source string, candidate int, columns array<int>, mask long")
+    coded = coded.where(F.col("source").isin({source for source, _ in candidates}))
     tried = coded.join(F.broadcast(sets), "source").where("mask & unique = 0")
     agreeing = tried.groupBy("candidate", F.expr("transform(columns, at -> codes[at])"))
-    pairs = agreeing.agg(F.min("row").alias("one"), F.max("row").alias("other")).where("one != other")
-    pairs = splittable_join(pairs, coded.selectExpr("row AS one", "codes AS ours", "source"), "one")
+    groups = agreeing.agg(F.min("row").alias("one"), F.max("row").alias("other"), F.count("*").alias("rows"))
+    # Both joins take the same columns, so that they share one scan and one shuffle.
+    pairs = splittable_join(groups.where("rows > 1"), coded.selectExpr("row AS one", "codes AS ours"), "one")
     pairs = splittable_join(pairs, coded.selectExpr("row AS other", "codes AS theirs"), "other")
-    differing = "filter(sequence(0, size(ours) - 1), at -> ours[at] != theirs[at]) AS difference"
+    differing = F.expr("filter(sequence(0, size(ours) - 1), at -> ours[at] != theirs[at]) AS difference")
+    kinds = pairs.select("candidate", differing, "rows").groupBy("candidate", "difference")
     rank = F.row_number().over(Window.partitionBy("candidate").orderBy(F.size("difference"), F.hash("difference")))
-    ranked = pairs.selectExpr("source", "candidate", differing).distinct().withColumn("rank", rank)
-
-    found = defaultdict(set)
-    for row in ranked.where(F.col("rank") <= REFUTATIONS_PER_SET).select("source", "difference").toArrow().to_pylist():
-        found[row["source"]].add(sum(1 << at for at in row["difference"]))
+    ranked = kinds.agg(F.max("rows").alias("rows")).withColumn("rank", rank)
+
+    against = defaultdict(list)
+    for pair in ranked.where(F.col("rank") <= REFUTATIONS_PER_SET).drop("rank").toArrow().to_pylist():
+        against[by_number[pair["candidate"]]].append(pair)
+    found = defaultdict(lambda: _Refuted(set(), []))
+    for (source, columns), refuting in against.items():
+        found[source].differences.update(sum(1 << at for at in pair["difference"]) for pair in refuting)
+        if len(refuting) < REFUTATIONS_PER_SET and all(pair["rows"] == 2 for pair in refuting):
+            found[source].exhausted.append(columns)
     return found
 
 

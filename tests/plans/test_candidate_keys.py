@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,7 @@ from casegraph.session import UsageError
 from casegraph.sources.feeds import FEED_COLUMNS
 from casegraph.sources.literals import literal_table
 from tests.support.expected import STATEMENTS, expected_rows
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, scratch_reads
 
 
 def is_key(rows, columns):
@@ -39,6 +39,31 @@ def test_the_search_equals_trying_every_set_of_columns(spark):
     assert rows_of(found) == sorted((name, *key) for name, rows in tables.items() for key in exhaustive_keys(rows))
 
 
+def keys_of(spark, tables):
+    listed = [(name, list(row)) for name, rows in tables.items() for row in rows]
+    return rows_of(minimal_keys(literal_table(spark, listed, "source string, cells array<string>")))
+
+
+def test_a_table_whose_keys_are_known_is_left_out_of_later_passes(spark, monkeypatch):
+    taken = scratch_reads(spark, monkeypatch, "casegraph.operators.unique_columns")
+    chain = [(str(row // 2), str((row + 1) // 2)) for row in range(500)]
+    found = keys_of(spark, {"chain": chain, "cube": list(product("ab", repeat=3))})
+    assert found == [("chain", [1, 2], 0, True), ("cube", [1, 2, 3], 0, True)]
+    # Twice to code it, twice in its only pass, and once for its incomplete rows.
+    assert taken.value // len(chain) == 5
+
+
+def test_sets_are_still_tested_if_some_agreeing_pairs_went_unseen(spark, monkeypatch):
+    monkeypatch.setattr("casegraph.operators.unique_columns.REFUTATIONS_PER_SET", 2)
+    twins = [tuple(f"{pair}{mark * (at == pair)}" for at in range(6)) for pair in range(1, 6) for mark in ("", "*")]
+    assert keys_of(spark, {"twins": twins}) == [("twins", [2, 3, 4, 5, 6], 0, True)]
+
+
+def test_null_and_empty_cells_differ_while_repeated_rows_and_nameless_tables_do_not_count(spark):
+    odd = [(None, "a"), ("", "a"), (None, None), (None, None)]
+    assert keys_of(spark, {"odd": odd, None: odd}) == [("odd", [1, 2], 3, True)]
+
+
 def test_any_table_is_accepted_however_wide(spark):
     constants = (f"DATE '2020-01-01' AS `c.{at}`" for at in range(68))
     table = spark.range(12).selectExpr("id % 3 AS first", *constants, "id % 4 = 0 AS flag", "id DIV 3 AS last")

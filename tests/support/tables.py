@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from casegraph.folders import materialize
+from casegraph.folders import materialize, materialize_paged
 from casegraph.sources.feeds import HEADERS
 from casegraph.sources.literals import literal_table
 from casegraph.sources.schemas import TABLES
@@ -90,7 +90,11 @@ def scratch_reads(spark, monkeypatch, module):
         taken.add(1)
         return True
 
-    monkeypatch.setattr(f"{module}.materialize", lambda frame, **how: materialize(frame, **how).where(counted()))
+    def watched(write):
+        return lambda *arguments: write(*arguments).where(counted())
+
+    for write in (materialize, materialize_paged):
+        monkeypatch.setattr(f"{module}.{write.__name__}", watched(write), raising=False)
     return taken
 
 
